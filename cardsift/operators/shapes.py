@@ -1,9 +1,18 @@
-"""Reports with a fixed set of rows, which must be complete even if the input is empty."""
+"""Small tables, for reports whose rows are fixed and must be there even if the input is empty."""
 
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a local relation. Spark would start Python workers to read a plain list."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
 
 
 def labels(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:

@@ -1,12 +1,12 @@
 """A copy for analysts, in which cards stay linkable but neither they nor their holders are named."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.config import Settings
 from cardsift.functions.parsing import parse_date
 from cardsift.layout import TIME
+from cardsift.operators.shapes import small_table
 from cardsift.sources import datasets
 
 # Only what is listed here is passed on, so a new personal column cannot slip through.
@@ -19,7 +19,7 @@ SHORTEST_CARD_WITH_LAST4 = 8
 def mask(transactions: DataFrame, secret: str) -> DataFrame:
     """Replace the card number by a keyed token, and the holder by a year of birth."""
     # A literal would show in query plans, and through them in logs; a one-row table does not.
-    key = transactions.sparkSession.createDataFrame(pa.table({"secret": [secret]})).scalar()
+    key = small_table(transactions.sparkSession, [(secret,)], "secret string").scalar()
     card = F.col("cc_num")
     return transactions.select(
         "trans_num",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.measures import band_number, fraud_counts, is_fraud, percent, total
 from cardsift.operators import outliers
 from cardsift.operators.joins import lookup
-from cardsift.operators.shapes import aggregate_to_rows
+from cardsift.operators.shapes import aggregate_to_rows, small_table
 from cardsift.operators.timeline import SUM, Timeline
 from cardsift.sources.workspace import checkpoint
 
@@ -100,7 +100,8 @@ def repeated_trim(transactions: DataFrame, threshold: float = 3) -> DataFrame:
         if not removed:
             break
         now = after
-    return transactions.sparkSession.createDataFrame(
+    return small_table(
+        transactions.sparkSession,
         steps,
         "round int, rows_in bigint, amt_mean double, amt_stddev double, "
         "rows_removed bigint, fraud_removed bigint",
