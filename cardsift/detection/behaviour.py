@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import DAY, HOUR, just_after, plus_seconds
 from cardsift.functions.measures import cents
 from cardsift.layout import TIME
+from cardsift.operators import skew
 from cardsift.operators.joins import lookup
 from cardsift.operators.timeline import MAX, PREVIOUS, SUM, Timeline
 from cardsift.sources.workspace import checkpoint, materialize
@@ -125,15 +126,14 @@ def inactive_use(transactions: DataFrame, status_log: DataFrame) -> DataFrame:
 
     Of log rows that take effect together, the one with the greatest `event_id` holds.
     """
-    # The input partition tells apart the rows of one card and instant, even identical ones.
-    dated = transactions.where(F.col(TIME).isNotNull()).withColumn("origin", F.spark_partition_id())
+    dated = transactions.where(F.col(TIME).isNotNull()).select("*", skew.origin())
     entries = status_log.select(
         "cc_num",
         F.col("effective_at").alias(TIME),
         F.struct("effective_at", "event_id", "status").alias("entry"),
     )
     both = dated.unionByName(entries, allowMissingColumns=True)
-    matched = Timeline(both, ["cc_num"], [TIME, "origin"]).as_of(dated, entries, {"entry": MAX})
+    matched = Timeline(both, ["cc_num"], [TIME, skew.ORIGIN]).as_of(dated, entries, {"entry": MAX})
     return matched.select(
         *transactions.columns,
         F.coalesce("entry.status", F.lit("unknown")).alias("status"),

@@ -12,8 +12,7 @@ from cardsift.operators.timeline import PREVIOUS, Timeline
 
 def gaps(transactions: DataFrame) -> DataFrame:
     """Each distinct card, id and `unix_time`, with the seconds since the card's previous one."""
-    rows = transactions.select("cc_num", "trans_num", "unix_time")
-    return with_time_diff(rows.distinct(), like=rows)
+    return with_time_diff(transactions.select("cc_num", "trans_num", "unix_time"), distinct=True)
 
 
 def impossible_travel(
@@ -27,7 +26,7 @@ def impossible_travel(
     order = [TIME, "trans_num", "merch_lat", "merch_long"]
     located = F.col(TIME).isNotNull() & is_known_position(lat, long)
     sales = transactions.where(located).select("cc_num", *order)
-    hops = Timeline(sales, ["cc_num"], order).with_previous(sales.distinct())
+    hops = Timeline(sales, ["cc_num"], order).with_previous(sales, distinct=True)
     reach = F.col("gap_seconds") * (max_km_per_hour / HOUR)
     return hops.select(
         "cc_num",

@@ -19,8 +19,7 @@ _RULE_NAMES = {
 
 def rule_scores(transactions: DataFrame, rules: Rules) -> DataFrame:
     """Hits, false alarms, misses, precision and recall of each rule, and of 'any' of them."""
-    rows = transactions.distinct() if rules.duplicate_check else transactions
-    flagged = screening.add_flags(rows, rules, like=transactions)
+    flagged = screening.add_flags(transactions, rules)
     raised = {name: F.col(flag) == 1 for flag, name in _RULE_NAMES.items() if flag in flagged.columns}
     raised["any"] = reduce(Column.__or__, raised.values(), F.lit(False))
 

@@ -5,6 +5,7 @@ them) and depend on session settings, so each value must first have the right sh
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +27,13 @@ def column(name: str) -> Column:
 
 def empty_as_null(text: Column) -> Column:
     """Null for empty text; spaces are a value."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
+
+
+def fingerprint(names: Sequence[str]) -> Column:
+    """128 bits that stand in for the text of these columns, with null and empty text alike."""
+    texts = [F.coalesce(column(name), F.lit("")) for name in names]
+    return F.struct(*(F.xxhash64(F.lit(seed), *texts) for seed in range(2)))
 
 
 def is_finite(number: Column) -> Column:
@@ -47,12 +54,19 @@ def parse_double(text: Column) -> Column:
 
 def parse_timestamp(text: Column, pattern: str = TIME_FORMAT) -> Column:
     """A UTC time that follows `pattern` digit for digit and exists in the calendar."""
-    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(pattern + "X"))
+    in_utc = F.concat(text, F.lit("Z"))
+    # A cast reads the standard format about twice as fast as a pattern does.
+    if pattern == TIME_FORMAT:
+        instant = in_utc.try_cast("timestamp")
+    else:
+        instant = F.try_to_timestamp(in_utc, F.lit(pattern + "X"))
     return F.when(text.rlike(_shape_of(pattern)), instant)
 
 
 def parse_date(text: Column, pattern: str = DATE_FORMAT) -> Column:
     """A date that follows `pattern` digit for digit and exists in the calendar."""
+    if pattern == DATE_FORMAT:
+        return F.when(text.rlike(_shape_of(pattern)), text.try_cast("date"))
     return utc_date(parse_timestamp(text, pattern))
 
 

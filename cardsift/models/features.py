@@ -10,10 +10,11 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import HOUR, just_after, seconds_between, utc_hour
+from cardsift.functions.clock import just_after, seconds_between, utc_hour
 from cardsift.functions.geo import km_from_home
 from cardsift.functions.measures import band_number
 from cardsift.layout import TIME
+from cardsift.operators import skew
 from cardsift.operators.timeline import MAX, Timeline
 
 UNKNOWN = "unknown"
@@ -29,10 +30,10 @@ _KM_EDGES = (3, 10, 25, 60, 150, 500, 1500)
 _PAUSE_MINUTE_EDGES = (1, 10, 60, 3 * 60, 12 * 60, 48 * 60)
 
 
-def with_row_features(transactions: DataFrame, keep: Sequence[str | Column]) -> DataFrame:
+def with_row_features(transactions: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns `keep`, and a struct `features` of the `ROW_FEATURES`."""
-    bands = _row_bands()
-    return transactions.select(*keep, F.struct(*bands).alias("features"))
+    measured = transactions.withColumns({"hour": utc_hour(F.col(TIME)), "km": km_from_home()})
+    return measured.select(*keep, F.struct(*_row_bands()).alias("features"))
 
 
 def with_all_features(transactions: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -41,23 +42,25 @@ def with_all_features(transactions: DataFrame, keep: Sequence[str]) -> DataFrame
     The pause goes back to a strictly earlier time, so that copies of a row get the same one.
     """
     time = F.col(TIME)
-    rows = with_row_features(transactions, list(dict.fromkeys([*keep, "cc_num", TIME])))
-    # The input partition tells apart the rows of one card and instant, even identical ones.
-    rows = rows.withColumn("origin", F.spark_partition_id())
+    rows = transactions.select(
+        *dict.fromkeys([*keep, "cc_num", TIME, "amt", "category"]),
+        km_from_home().alias("km"),
+        skew.origin(),
+    )
     uses = transactions.where(time.isNotNull()).select(
         "cc_num", just_after(time).alias(TIME), time.alias("used_at")
     )
-    paced = Timeline(rows, ["cc_num"], [TIME, "origin"]).as_of(rows, uses, {"used_at": MAX})
-    minutes = seconds_between(F.col("used_at"), time) * 60 / HOUR
-    pause = _band(minutes, _PAUSE_MINUTE_EDGES, " min")
-    return paced.select(*keep, F.col("features").withField("pause", pause).alias("features"))
+    paced = Timeline(rows, ["cc_num"], [TIME, skew.ORIGIN]).as_of(rows, uses, {"used_at": MAX})
+    pause = _band(F.col("minutes"), _PAUSE_MINUTE_EDGES, " min").alias("pause")
+    measures = {"hour": utc_hour(time), "minutes": seconds_between(F.col("used_at"), time) / 60}
+    return paced.withColumns(measures).select(*keep, F.struct(*_row_bands(), pause).alias("features"))
 
 
 def _row_bands() -> list[Column]:
     return [
         _band(F.col("amt"), _AMOUNT_EDGES).alias("amount"),
-        _band(utc_hour(F.col(TIME)), _HOUR_EDGES, " h").alias("hour"),
-        _band(km_from_home(), _KM_EDGES, " km").alias("distance"),
+        _band(F.col("hour"), _HOUR_EDGES, " h").alias("hour"),
+        _band(F.col("km"), _KM_EDGES, " km").alias("distance"),
         F.coalesce("category", F.lit(UNKNOWN)).alias("category"),
     ]
 

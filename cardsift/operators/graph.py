@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.operators.joins import lookup
-from cardsift.sources.workspace import materialize
+from cardsift.sources.workspace import checkpoint, materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("node").agg(F.min("root").alias("smallest")))
+    return checkpoint(links.groupBy("node").agg(F.min("root").alias("smallest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

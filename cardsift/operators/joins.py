@@ -49,9 +49,8 @@ class SaltedRows:
         sampled = skew.sizing_sample(rows.select(*on)).groupBy(*on).agg(salts)
         # There are no more large keys than shares, so this broadcast is bounded.
         self._large_keys = F.broadcast(checkpoint(sampled.where(F.col(_SALTS) > 1)))
-        # The input partition separates even identical rows, and is the same when a task is redone.
         # Rows without a key match nothing, so they can go anywhere.
-        origin = F.spark_partition_id()
+        origin = skew.origin()
         no_key = reduce(Column.__or__, (F.col(name).isNull() for name in on))
         salt = F.when(no_key, origin).otherwise(F.pmod(origin, F.coalesce(_SALTS, F.lit(1))))
         self.rows = rows.join(self._large_keys, self._on, "left").withColumn(_SALT, salt).drop(_SALTS)

@@ -32,53 +32,47 @@ def has_several_states(placeholder: str = UNKNOWN_PLACE) -> Column:
 
 
 def with_time_diff(
-    rows: DataFrame, ties: Sequence[str] = ("trans_num",), like: DataFrame | None = None
+    rows: DataFrame, ties: Sequence[str] = ("trans_num",), distinct: bool = False
 ) -> DataFrame:
     """Add `time_diff`, the seconds since the card's previous row by `unix_time`, then by `ties`.
 
-    It is null on a card's first row. Rows without a time get null and precede nothing. Remove
-    copies first, or each looks like an instant repeat. `like` is passed to the `Timeline`.
+    It is null on a card's first row. Rows without a time get null and precede nothing. Without
+    `distinct`, which keeps one of each set of identical rows, a copy looks like an instant repeat.
     """
-    timeline = Timeline(rows if like is None else like, ["cc_num"], ["unix_time", *ties])
+    timeline = Timeline(rows, ["cc_num"], ["unix_time", *ties])
     gap = F.col("unix_time").cast("bigint") - F.col(PREVIOUS)["unix_time"]
-    return timeline.with_previous(rows).withColumn("time_diff", gap).drop(PREVIOUS)
+    return timeline.with_previous(rows, distinct).withColumn("time_diff", gap).drop(PREVIOUS)
 
 
 def flag_high_value(rows: DataFrame, threshold: float) -> DataFrame:
     return rows.withColumn(HIGH_VALUE, as_flag(F.col("amt") > threshold))
 
 
-def flag_fast(rows: DataFrame, seconds: float, like: DataFrame | None = None) -> DataFrame:
+def flag_fast(rows: DataFrame, seconds: float, distinct: bool = False) -> DataFrame:
     """Flag rows that follow the card's previous row by less than `seconds`."""
     ties = [name for name in ("trans_num", "amt", "is_fraud") if name in rows.columns]
-    timed = with_time_diff(rows, ties, like)
+    timed = with_time_diff(rows, ties, distinct)
     return timed.withColumn(FAST, as_flag(F.col("time_diff") < seconds)).drop("time_diff")
 
 
 def flag_multi_state(
-    rows: DataFrame, placeholder: str = UNKNOWN_PLACE, like: DataFrame | None = None
+    rows: DataFrame, evidence: DataFrame, placeholder: str = UNKNOWN_PLACE
 ) -> DataFrame:
-    """Flag all rows of the cards with several known states. `like` may still hold copies."""
-    cards = (
-        (rows if like is None else like)
-        .groupBy("cc_num")
-        .agg(has_several_states(placeholder).alias(MULTI_STATE))
-        .where(MULTI_STATE)
-    )
-    flagged = lookup(rows, checkpoint(cards), ["cc_num"])
+    """Flag all rows of the cards for which `evidence` shows several known states."""
+    cards = evidence.groupBy("cc_num").agg(has_several_states(placeholder).alias(MULTI_STATE))
+    flagged = lookup(rows, checkpoint(cards.where(MULTI_STATE)), ["cc_num"])
     return flagged.select(*rows.columns, as_flag(F.col(MULTI_STATE)).alias(MULTI_STATE))
 
 
-def add_flags(rows: DataFrame, rules: Rules, like: DataFrame | None = None) -> DataFrame:
-    """Add a flag for each fraud rule that is switched on.
-
-    If `rows` are costly to compute because copies were removed, pass the rows before that as `like`.
-    """
-    like = rows if like is None else like
+def add_flags(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Drop copies if the duplicate check is on, and add a flag for each fraud rule that is."""
+    flagged = rows
     if rules.high_value_threshold is not None:
-        rows = flag_high_value(rows, rules.high_value_threshold)
+        flagged = flag_high_value(flagged, rules.high_value_threshold)
     if rules.fast_seconds is not None:
-        rows = flag_fast(rows, rules.fast_seconds, like)
+        flagged = flag_fast(flagged, rules.fast_seconds, distinct=rules.duplicate_check)
+    elif rules.duplicate_check:
+        flagged = flagged.distinct()
     if rules.multi_state_check:
-        rows = flag_multi_state(rows, rules.defaults.get("state", UNKNOWN_PLACE), like)
-    return rows
+        flagged = flag_multi_state(flagged, rows, rules.defaults.get("state", UNKNOWN_PLACE))
+    return flagged

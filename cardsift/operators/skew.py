@@ -5,12 +5,23 @@ fixed number of rows per share then shows how many shares each key fills. The sa
 how work is divided: results never depend on it, and always come from all rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARES_PER_PARTITION = 8
 MAX_SHARES = 65_536
 SAMPLE_ROWS_PER_SHARE = 16
 
+ORIGIN = "_origin"
+
+
+def origin() -> Column:
+    """The input partition of a row, for dealing out rows that nothing else tells apart.
+
+    Unlike a random number, it is the same when the task is run again after an executor is lost.
+    """
+    return F.spark_partition_id().alias(ORIGIN)
+
 
 def share_count(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,20 +3,21 @@
 A window partitioned by card sends all rows of a company card to one task. A `Timeline` cuts each
 large key into consecutive slices of about equal size and runs the window per slice. What a slice
 needs to know about the slices before it is aggregated separately and added in, so the results are
-exactly those of the plain window.
+exactly those of the plain window, and the rows are still shuffled only once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardsift.operators import skew
-from cardsift.sources.workspace import checkpoint
 
 PREVIOUS = "previous"
 
+_FIRST_CUT = "_first_cut"
 _CUTS = "_cuts"
 _SLICE = "_slice"
 _CARRIED = "_carried"
@@ -37,32 +38,41 @@ MAX = Total(F.max, F.greatest)
 class Timeline:
     """The order of rows within each key, ascending with nulls first.
 
-    The cuts are chosen from `like`, which only has to resemble the rows that are processed later.
-    Pass the plain scan rather than something costly that is derived from it. Rows that are equal
-    in all `order` columns share a slice, so collapse copies or add a column that tells them apart.
+    The cuts are chosen from `like`, which only has to resemble the rows that are processed later,
+    so it may be the plain scan that they are derived from. Rows that are equal in all `order`
+    columns share a slice: collapse copies, or add a column that tells them apart.
     """
 
     def __init__(self, like: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
         self._key = list(key)
         self._order = list(order)
-        self._search_steps = skew.share_count(like.sparkSession).bit_length()
-        rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-        ends_share = F.pmod(rank, F.lit(skew.SAMPLE_ROWS_PER_SHARE)) == 0
-        cuts = (
-            skew.sizing_sample(like.select(*key, *order))
-            .select(*key, F.when(ends_share, self._position()).alias(_CUTS))
-            .dropna(subset=[_CUTS])
-            .groupBy(*key)
-            .agg(F.sort_array(F.collect_set(_CUTS)).alias(_CUTS))
-        )
-        # One cut per share at most, so the cuts and the totals per slice are safe to broadcast.
-        self._cuts = checkpoint(cuts)
-
-    def with_previous(self, rows: DataFrame) -> DataFrame:
-        """Add `previous`, a struct of the preceding row's `order` columns; null on a first row."""
+        # There is one cut per share at most, so everything about large keys is safe to broadcast.
+        found = self._find_large_keys(like).toArrow()
+        self._has_large_tie = any(found["has_large_tie"].to_pylist())
+        self._has_large_instant = any(found["has_large_instant"].to_pylist())
+        self._slice_key = [*key, _SLICE] if len(found) else self._key
+
+        # All cuts go into one constant array, and a key only notes its stretch of it. Joining the
+        # cuts themselves to the rows would copy them once per row.
+        spark, cuts = like.sparkSession, found["cuts"].combine_chunks()
+        stretches = found.select(self._key).append_column(_FIRST_CUT, cuts.offsets[:-1])
+        self._large_keys = spark.createDataFrame(stretches.append_column(_CUTS, cuts.value_lengths()))
+        everything = pa.ListArray.from_arrays([0, len(cuts.values)], cuts.values)
+        self._cuts = spark.createDataFrame(pa.table({"cuts": everything})).scalar()
+        self._search_steps = max(cuts.value_lengths().to_pylist(), default=0).bit_length()
+
+    def with_previous(self, rows: DataFrame, distinct: bool = False) -> DataFrame:
+        """Add `previous`, a struct of the preceding row's `order` columns; null on a first row.
+
+        With `distinct`, identical rows count once. They meet in the window's shuffle anyway, so
+        they get one of their own only if there are too many of them for a task.
+        """
+        placed = self._placed(rows.distinct() if distinct and self._has_large_tie else rows)
+        if distinct:
+            placed = placed.distinct()
         positions = rows.withColumn(PREVIOUS, self._position())
         before = F.coalesce(F.lag(self._position()).over(self._window()), F.col(_CARRIED)[PREVIOUS])
-        carried = self._with_carried(rows, positions, {PREVIOUS: MAX})
+        carried = self._with_carried(placed, positions, {PREVIOUS: MAX})
         return carried.select(*rows.columns, before.alias(PREVIOUS))
 
     def with_running(self, rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
@@ -80,13 +90,32 @@ class Timeline:
         The first `order` column is the time; events need no other. Totals of no events are null.
         Both sides are sorted together, so the cost does not depend on how many events a row sees.
         """
-        moments = events.groupBy(*self._key, self._order[0]).agg(*_aggregates(totals))
-        # An event's missing order columns are null, which puts it ahead of the rows of its time.
-        moments = moments.withColumns(
-            {name: F.lit(None).cast(rows.schema[name].dataType) for name in self._order[1:]}
+        time, *ties = self._order
+        # Null in the other order columns puts an event ahead of the rows of its time.
+        nulls = [F.lit(None).cast(rows.schema[name].dataType).alias(name) for name in ties]
+        events = events.select(*self._key, time, *nulls, *totals)
+        merged = events
+        if self._has_large_instant:
+            merged = events.groupBy(*self._key, *self._order).agg(*_aggregates(totals))
+        both = rows.withColumn(_IS_ROW, F.lit(True)).unionByName(merged, allowMissingColumns=True)
+        return self._accumulate(both, events, totals, self._up_to_row()).where(_IS_ROW).drop(_IS_ROW)
+
+    def _find_large_keys(self, like: DataFrame) -> DataFrame:
+        """The keys that fill a share or more, with the positions at which their shares end."""
+        rank = F.row_number().over(Window.partitionBy(*self._key).orderBy(*self._order))
+        ends_share = F.pmod(rank, F.lit(skew.SAMPLE_ROWS_PER_SHARE)) == 0
+        cuts, instants = F.collect_set("end"), F.collect_set(F.struct(F.col("end")[self._order[0]]))
+        return (
+            skew.sizing_sample(like.select(*self._key, *self._order))
+            .select(*self._key, F.when(ends_share, self._position()).alias("end"))
+            .dropna(subset=["end"])
+            .groupBy(*self._key)
+            .agg(
+                F.sort_array(cuts).alias("cuts"),
+                (F.size(cuts) < F.count("*")).alias("has_large_tie"),
+                (F.size(instants) < F.count("*")).alias("has_large_instant"),
+            )
         )
-        both = rows.withColumn(_IS_ROW, F.lit(True)).unionByName(moments, allowMissingColumns=True)
-        return self._accumulate(both, moments, totals, self._up_to_row()).where(_IS_ROW).drop(_IS_ROW)
 
     def _accumulate(
         self,
@@ -99,43 +128,46 @@ class Timeline:
             name: total.merge(F.col(_CARRIED)[name], total.aggregate(name).over(frame))
             for name, total in totals.items()
         }
-        carried = self._with_carried(rows, contributors, totals)
+        carried = self._with_carried(self._placed(rows), contributors, totals)
         return carried.withColumns(running).select(*rows.columns)
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return self._sliced(rows, "left").repartition(*self._slice_key)
+
     def _with_carried(
-        self, rows: DataFrame, contributors: DataFrame, totals: Mapping[str, Total]
+        self, placed: DataFrame, contributors: DataFrame, totals: Mapping[str, Total]
     ) -> DataFrame:
-        """Add each row's slice, and the totals of the contributors in its key's earlier slices."""
-        slices = F.explode(F.sequence(F.lit(0), F.size(_CUTS))).alias(_SLICE)
+        """Add to each row the totals of the contributors in the earlier slices of its key."""
+        every_slice = F.explode(F.sequence(F.lit(0), _CUTS)).alias(_SLICE)
         per_slice = (
             self._sliced(contributors, "inner")
             .select(*self._key, _SLICE, *totals)
-            .unionByName(self._cuts.select(*self._key, slices), allowMissingColumns=True)
+            .unionByName(self._large_keys.select(*self._key, every_slice), allowMissingColumns=True)
             .groupBy(*self._key, _SLICE)
             .agg(*_aggregates(totals))
         )
         earlier = Window.partitionBy(*self._key).orderBy(_SLICE)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         sums = (total.aggregate(name).over(earlier).alias(name) for name, total in totals.items())
-        carried = per_slice.select(*self._key, _SLICE, F.struct(*sums).alias(_CARRIED))
-        # Joining after the shuffle keeps the carried totals out of it.
-        sliced = self._sliced(rows, "left").repartition(*self._key, _SLICE)
-        return sliced.join(F.broadcast(carried), [*self._key, _SLICE], "left")
+        carried = per_slice.select(*self._slice_key, F.struct(*sums).alias(_CARRIED))
+        return placed.join(F.broadcast(carried), self._slice_key, "left")
 
     def _sliced(self, rows: DataFrame, how: str) -> DataFrame:
         """Number each row's slice by a binary search for the cuts before it; uncut keys get 0."""
-        rows = rows.join(F.broadcast(self._cuts), self._key, how).withColumn(_SLICE, F.lit(0))
+        rows = rows.join(F.broadcast(self._large_keys), self._key, how).withColumn(_SLICE, F.lit(0))
+        current, position = F.col(_SLICE), self._position()
         for power in reversed(range(self._search_steps)):
-            further = F.col(_SLICE) + 2**power
-            is_past = F.get(_CUTS, further - 1) < self._position()
-            rows = rows.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
-        return rows.drop(_CUTS)
+            further = current + 2**power
+            cut = F.get(self._cuts, F.col(_FIRST_CUT) + further - 1)
+            is_past = (further <= F.col(_CUTS)) & (cut < position)
+            rows = rows.withColumn(_SLICE, F.when(is_past, further).otherwise(current))
+        return rows.drop(_FIRST_CUT, _CUTS)
 
     def _position(self) -> Column:
         return F.struct(*self._order)
 
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._key, _SLICE).orderBy(*self._order)
+        return Window.partitionBy(*self._slice_key).orderBy(*self._order)
 
     def _up_to_row(self) -> WindowSpec:
         return self._window().rangeBetween(Window.unboundedPreceding, Window.currentRow)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsift.layout import TIME, UNKNOWN_PLACE
 from cardsift.operators.timeline import PREVIOUS, SUM, Timeline
-from cardsift.sources.workspace import checkpoint
+from cardsift.sources.workspace import checkpoint, materialize
 
 
 def address_history(transactions: DataFrame) -> DataFrame:
@@ -16,12 +16,12 @@ def address_history(transactions: DataFrame) -> DataFrame:
     """
     sightings = transactions.dropna(subset=[TIME, "street"]).where(F.col("state") != UNKNOWN_PLACE)
     address = F.struct("street", "state")
-    moments = (
+    moments = materialize(
         sightings.groupBy("cc_num", TIME)
         .agg(F.max(address).alias("address"))
         .select("cc_num", TIME, "address.*")
     )
-    timeline = Timeline(sightings, ["cc_num"], [TIME, "street", "state"])
+    timeline = Timeline(moments, ["cc_num"], [TIME, "street", "state"])
     has_moved = ~address.eqNullSafe(F.col(PREVIOUS).dropFields(TIME))
     moves = checkpoint(timeline.with_previous(moments).where(has_moved).drop(PREVIOUS))
     versions = checkpoint(timeline.with_running(moves.withColumn("version", F.lit(1)), {"version": SUM}))

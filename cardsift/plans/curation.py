@@ -6,10 +6,12 @@ shown that the input can be read.
 """
 
 import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.config import (
@@ -44,8 +46,7 @@ def run(
     settings = load_settings(settings_file, **overrides)
     rules, schema = load_rules(rules_file), load_schema(schema_file)
     source, target = settings.require("raw_data_path"), settings.require("optimized_data_path")
-    if storage.contains(spark, target, source):
-        raise ConfigError(f"publishing to {target} would erase the deliveries in {source}")
+    storage.refuse_overlap(spark, source, target)
     if settings.mixed_headers:
         delivered = landing.read_mixed_deliveries(spark, source, schema.names, settings.csv_options)
     else:
@@ -66,13 +67,22 @@ def publish(delivered: DataFrame, settings: Settings, rules: Rules, schema: Sche
 
 def curate(delivered: DataFrame, settings: Settings, rules: Rules, schema: Schema) -> DataFrame:
     """Type the rows, drop the incomplete, fill gaps, trim outliers and add time features."""
+    if not settings.use_z_score_filter:
+        rules = replace(rules, outlier_thresholds={})
     typed = conform(delivered, schema, settings.strict_types)
-    thresholds = rules.outlier_thresholds if settings.use_z_score_filter else {}
-    # Strict types fail where a column is evaluated, so then this pass looks at all of them.
-    probes = [F.count(column(name)) for name in typed.columns if settings.strict_types]
-    measured = cleaning.mark_incomplete(typed, rules).agg(
-        *cleaning.intake_counts(), *cleaning.spreads_of_complete(thresholds), *probes
-    ).first()
+    spreads = measure(typed, rules, every_column=settings.strict_types)
+    return clean(typed, rules, spreads, settings.partition_keys)
+
+
+def measure(typed: DataFrame, rules: Rules, every_column: bool = False) -> dict[str, Column]:
+    """The first pass: log the rows that will be dropped, and return the spreads of the rest.
+
+    Strict types fail only where a column is evaluated; `every_column` makes that happen here.
+    """
+    names = list(rules.outlier_thresholds)
+    probes = [F.count(column(name)) for name in typed.columns if every_column]
+    aggregates = [*cleaning.intake_counts(), *cleaning.spreads_of_complete(names), *probes]
+    measured = cleaning.mark_incomplete(typed, rules).agg(*aggregates).first()
     log.log(
         logging.WARNING if measured["rows_dropped"] else logging.INFO,
         "Dropped %d of %d rows for nulls in the critical columns %s",
@@ -80,13 +90,21 @@ def curate(delivered: DataFrame, settings: Settings, rules: Rules, schema: Schem
         measured["rows_in"],
         list(rules.critical),
     )
-    spreads = {name: outliers.as_constant(measured[cleaning.spread_name(name)]) for name in thresholds}
-    kept = cleaning.complete_rows(typed, rules).where(outliers.within_bounds(spreads, thresholds))
-    return finish(kept, rules, settings)
+    return {name: outliers.as_constant(measured[cleaning.spread_name(name)]) for name in names}
 
 
-def finish(kept: DataFrame, rules: Rules, settings: Settings | None = None) -> DataFrame:
-    """Give cleaned rows their published form. Data without a time gets no time features."""
+def clean(
+    typed: DataFrame,
+    rules: Rules,
+    spreads: Mapping[str, Column],
+    partition_keys: Sequence[str] = (),
+) -> DataFrame:
+    """The second pass, which looks at each row alone and so also works on a stream.
+
+    Data without a time gets no time features.
+    """
+    inlier = outliers.within_bounds(spreads, rules.outlier_thresholds)
+    kept = cleaning.complete_rows(typed, rules).where(inlier)
     if TIME in kept.columns:
         kept = cleaning.add_time_features(kept, rules.periods)
-    return cleaning.for_publication(kept, (settings or Settings()).partition_keys)
+    return cleaning.for_publication(kept, partition_keys)

@@ -11,7 +11,7 @@ from cardsift.config import Rules, Schema
 from cardsift.functions.clock import utc_date
 from cardsift.functions.measures import fraud_counts, summed, total
 from cardsift.layout import TIME
-from cardsift.operators import cleaning, outliers
+from cardsift.operators import cleaning
 from cardsift.operators.conform import conform
 from cardsift.operators.joins import lookup
 from cardsift.plans import curation
@@ -67,13 +67,10 @@ class DeliveryDataset:
         number = self._ledger.begin(entries)
         if number is None:
             return
-        spreads = {name: F.col(cleaning.spread_name(name)) for name in thresholds}
-        kept = (
-            lookup(cleaning.complete_rows(typed, rules), entries, ["source_file"], "inner")
-            .where(outliers.within_bounds(spreads, thresholds))
-            .select(typed.columns)
-        )
-        self._batches.write(number, curation.finish(kept, rules), ["category"])
+        spreads = {name: F.col("_entry")[cleaning.spread_name(name)] for name in thresholds}
+        by_file = entries.select("source_file", F.struct("*").alias("_entry"))
+        curated = curation.clean(lookup(typed, by_file, ["source_file"], "inner"), rules, spreads)
+        self._batches.write(number, curated.drop("_entry"), ["category"])
 
     def read(self) -> DataFrame:
         return self._batches.read().drop(BATCH)

@@ -1,6 +1,8 @@
 """Checks at the door: set aside single rows, or whole deliveries, for their sender to repair."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.config import Rules, Schema
@@ -13,36 +15,38 @@ from cardsift.sources import datasets
 from cardsift.sources.workspace import checkpoint
 
 
-def with_rejection_reason(delivered: DataFrame, rules: Rules, schema: Schema) -> DataFrame:
-    """Add the first `reason` for which curation would reject a row; null if it would not.
+def rejection_reason(
+    delivered: DataFrame, rules: Rules, schema: Schema, spreads: Mapping[str, Column]
+) -> Column:
+    """The first reason for which curation rejects a delivered row; null if it does not.
 
     The reasons are `missing_<column>` and `malformed_<column>` for each critical column in turn,
-    then `outlier`. All other columns stay as delivered.
+    then `outlier`.
     """
-    reasons = []
+    reasons = [F.lit(None).cast("string")]
     for name in rules.critical:
         value = delivered_value(delivered, schema.field(name))
         reasons.append(F.when(delivered_text(delivered, name).isNull(), f"missing_{name}"))
         reasons.append(F.when(value.isNull(), f"malformed_{name}"))
-    complete = cleaning.complete_rows(conform(delivered, schema), rules)
     for name, threshold in rules.outlier_thresholds.items():
-        value = F.coalesce(
-            delivered_value(delivered, schema.field(name)), F.lit(rules.defaults.get(name))
-        )
-        spread = outliers.measure_spread(complete, name)
-        reasons.append(F.when(~outliers.is_inlier(value, spread, threshold), "outlier"))
-    return delivered.withColumn("reason", F.coalesce(*reasons, F.lit(None).cast("string")))
+        value = delivered_value(delivered, schema.field(name))
+        filled = F.coalesce(value, F.lit(rules.defaults.get(name)))
+        reasons.append(F.when(~outliers.is_inlier(filled, spreads[name], threshold), "outlier"))
+    return F.coalesce(*reasons)
 
 
 def quarantine(
     delivered: DataFrame, accepted_path: str, rejected_path: str, rules: Rules, schema: Schema
 ) -> DataFrame:
-    """Write the accepted rows curated and the rejected ones unchanged; return the rejected."""
-    judged = with_rejection_reason(delivered, rules, schema)
-    accepted = conform(judged.where(F.col("reason").isNull()).drop("reason"), schema)
-    curated = curation.finish(cleaning.fill_defaults(accepted, rules.defaults), rules)
-    datasets.write_dataset(curated, accepted_path, ["category"])
-    return datasets.rewrite_and_read(judged.where(F.col("reason").isNotNull()), rejected_path)
+    """Write the accepted rows curated, and the rejected as delivered with their `reason`.
+
+    Both are judged by the same measured bounds, so each row goes to exactly one. Returns the rejected.
+    """
+    typed = conform(delivered, schema)
+    spreads = curation.measure(typed, rules)
+    datasets.write_dataset(curation.clean(typed, rules, spreads), accepted_path, ["category"])
+    judged = delivered.withColumn("reason", rejection_reason(delivered, rules, schema, spreads))
+    return datasets.rewrite_and_read(judged.dropna(subset=["reason"]), rejected_path)
 
 
 def judge_deliveries(

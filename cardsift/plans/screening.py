@@ -7,9 +7,9 @@ amounts that the high-value rule looks for.
 from pyspark.sql import DataFrame
 
 from cardsift.config import Rules, Schema
+from cardsift.functions.parsing import fingerprint
 from cardsift.layout import ARRIVAL_COLUMNS
 from cardsift.operators.cleaning import usable_rows
-from cardsift.operators.conform import without_empty_text
 from cardsift.operators.screening import add_flags
 
 
@@ -18,7 +18,7 @@ def screen(delivered: DataFrame, rules: Rules, schema: Schema) -> DataFrame:
 
     With the duplicate check on, rows of identical text count once, whichever files brought them.
     """
-    text = without_empty_text(delivered.drop(*ARRIVAL_COLUMNS))
-    with_copies = usable_rows(text, schema, rules)
-    rows = usable_rows(text.distinct(), schema, rules) if rules.duplicate_check else with_copies
-    return add_flags(rows, rules, like=with_copies)
+    text = delivered.drop(*ARRIVAL_COLUMNS)
+    # Typing makes '5.0' and '5.00' equal; the fingerprint remembers that they were not copies.
+    spelled = text.withColumn("_spelling", fingerprint(text.columns))
+    return add_flags(usable_rows(spelled, schema, rules), rules).drop("_spelling")

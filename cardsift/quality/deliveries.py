@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsift.config import Rules, Schema
 from cardsift.functions.clock import utc_date
 from cardsift.functions.measures import percent, total
-from cardsift.functions.parsing import parse_date
+from cardsift.functions.parsing import fingerprint, parse_date
 from cardsift.layout import ARRIVAL_COLUMNS, EXPORT_FIELDS
 from cardsift.operators import cleaning, outliers
 from cardsift.operators.conform import conform, without_empty_text
@@ -72,8 +72,8 @@ def duplicate_keys(delivered: DataFrame, key: Sequence[str] = ("trans_num",)) ->
 
     One version means plain copies; more mean that the sender contradicts itself.
     """
-    # A digest stands in for the row, which keeps the shuffle to a fraction of the input.
-    content = F.unhex(F.sha2(F.to_json(F.struct(*_fields(delivered))), 256))
+    # Shuffling a fingerprint in place of the row moves a fraction of the input.
+    content = fingerprint(_fields(delivered))
     return (
         without_empty_text(delivered)
         .dropna(subset=list(key))

@@ -40,11 +40,12 @@ def cube(transactions: DataFrame) -> DataFrame:
 
 def by_age_and_gender(transactions: DataFrame) -> DataFrame:
     """Fraud per gender and decade of the holder's age on the day of the transaction."""
-    age = completed_years(F.col("born"), utc_date(F.col(TIME)))
+    age = F.col("age")
     decade = F.floor(age / 10) * 10
     band = F.when(age >= 0, F.concat(decade.cast("string"), F.lit("-"), (decade + 9).cast("string")))
     return (
         transactions.withColumn("born", parse_date(F.col("dob")))
+        .withColumn("age", completed_years(F.col("born"), utc_date(F.col(TIME))))
         .groupBy(
             F.coalesce(band, F.lit(UNKNOWN)).alias("age_band"),
             F.coalesce("gender", F.lit(UNKNOWN)).alias("gender"),

@@ -7,7 +7,6 @@ from cardsift.functions.measures import is_fraud
 from cardsift.layout import TIME
 from cardsift.operators.cleaning import add_time_features
 from cardsift.operators.ranking import top_per_group
-from cardsift.sources.workspace import checkpoint
 
 REVIEW_COLUMNS = ("trans_num", "cc_num", "category", "amt", "is_fraud")
 
@@ -25,7 +24,7 @@ def review_sample(transactions: DataFrame, size: int = 50, seed: int = 0) -> Dat
     order. `weight` says how many transactions of its stratum a drawn one stands for.
     """
     stratum = ["category", "fraud"]
-    candidates = checkpoint(
+    candidates = (
         transactions.where(F.col("trans_num").isNotNull())
         .select(*REVIEW_COLUMNS, is_fraud().alias("fraud"))
         .distinct()

@@ -145,7 +145,7 @@ def _pick_columns(
         .csv(_deliveries(spark, folder))
         .select(_file_name(spark, folder), F.array(*slots).alias("fields"))
     )
-    picked = (F.get("fields", F.col("places")[at]).alias(name) for at, name in enumerate(columns))
+    picked = (F.get("fields", F.get("places", at)).alias(name) for at, name in enumerate(columns))
     return lookup(rows, layouts, ["file_name"], "inner").select("file_name", *picked)
 
 

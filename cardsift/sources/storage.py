@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from cardsift.config import ConfigError
+
 
 def join(folder: str, *names: str) -> str:
     """Extend a path or URI without normalising it."""
@@ -24,9 +26,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def contains(spark: SparkSession, folder: str, path: str) -> bool:
-    """Whether `path` is `folder` or lies anywhere below it."""
-    return join(qualified(spark, path), "").startswith(join(qualified(spark, folder), ""))
+def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
+    """Fail if replacing the folder `target` would erase `source`, which a job still has to read."""
+    if join(qualified(spark, source), "").startswith(join(qualified(spark, target), "")):
+        raise ConfigError(f"writing to {target} would erase the input in {source}")
 
 
 def depth(spark: SparkSession, path: str) -> int:

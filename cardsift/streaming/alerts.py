@@ -35,8 +35,9 @@ def fast_repeats(job: StreamJob, transactions: DataFrame, seconds: float) -> Dat
         earlier = alerts.numbers()
         if earlier:
             neighbours, days = _neighbours(rows, seen.read(earlier), seconds)
-            rows = checkpoint(rows.union(neighbours).distinct())
-        raised = with_time_diff(rows).where(F.col("time_diff") < seconds).select(_TRANSACTION)
+            rows = rows.union(checkpoint(neighbours))
+        gaps = with_time_diff(rows, distinct=True)
+        raised = gaps.where(F.col("time_diff") < seconds).select(_TRANSACTION)
         if earlier:
             known = alerts.read(earlier).where(F.col("day").isin(days))
             raised = raised.join(known, _TRANSACTION, "left_anti")

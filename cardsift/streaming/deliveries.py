@@ -24,10 +24,8 @@ def curate(
 
     A stream has no mean of its own, so the outlier bounds are measured on `history` at each start.
     """
-    thresholds = rules.outlier_thresholds
-    spreads = {name: outliers.measure_spread(history, name) for name in thresholds}
-    complete = cleaning.complete_rows(conform(delivered.drop(*ARRIVAL_COLUMNS), schema), rules)
-    curated = curation.finish(complete.where(outliers.within_bounds(spreads, thresholds)), rules)
+    spreads = {name: outliers.measure_spread(history, name) for name in rules.outlier_thresholds}
+    curated = curation.clean(conform(delivered.drop(*ARRIVAL_COLUMNS), schema), rules, spreads)
     read = job.append("transactions", curated, ["category"])
     job.wait()
     return read()
@@ -57,16 +55,16 @@ def hourly_fraud(
     A row is too late by its own `delivered_at`, more than `patience` seconds after its time. Unlike
     a watermark, that does not depend on which other rows happen to have been read.
     """
-    dated = cleaning.usable_rows(delivered, schema, rules).where(F.col(TIME).isNotNull())
+    usable = cleaning.usable_rows(delivered, schema, rules)
     too_late = seconds_between(F.col(TIME), F.col("delivered_at")) > patience
     hours = (
-        dated.where(~too_late)
+        usable.where(~too_late)
         .groupBy(F.window(TIME, "1 hour"))
         .agg(*fraud_counts(), F.max("amt").alias("max_amt"))
         .select(F.col("window.start").alias("window_start"), "transactions", "total_fraud", "max_amt")
     )
     read = job.upsert("hours", hours, ["window_start"])
-    job.append("late", dated.where(too_late))
+    job.append("late", usable.where(too_late))
     job.wait()
     return read()
 
