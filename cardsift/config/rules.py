@@ -7,6 +7,7 @@ from pathlib import Path
 from typing import Any
 
 from cardsift.config.loading import ConfigError, read_config, shipped
+from cardsift.config.schema import FIELD_TYPES
 
 # The published names of the four six-hour periods: small hours, morning, afternoon and night.
 QUARTERS_OF_THE_DAY = {
@@ -16,14 +17,15 @@ QUARTERS_OF_THE_DAY = {
     "Noite": range(18, 24),
 }
 
+# The sections of a rules file, with their entries where those are fixed.
 _SECTIONS = {
-    "missing_values",
-    "type_validation",
-    "outlier_detection",
-    "fraud_detection",
-    "duplicates",
-    "transaction_period_mapping",
-    "transaction_period_default",
+    "missing_values": {"critical", "non_critical"},
+    "type_validation": {"integer", *FIELD_TYPES},
+    "outlier_detection": None,
+    "fraud_detection": {"high_value_threshold", "fast_transaction_time", "multi_state_check"},
+    "duplicates": {"check"},
+    "transaction_period_mapping": None,
+    "transaction_period_default": None,
 }
 
 
@@ -63,8 +65,7 @@ class Rules:
         if "validation" not in content:
             raise ConfigError("rules belong under a top-level 'validation' section")
         sections = {name: body for name, body in (content["validation"] or {}).items() if body}
-        if unknown := sorted(set(sections) - _SECTIONS):
-            raise ConfigError(f"unknown rule sections: {unknown}")
+        _refuse_unknown_names(sections)
         missing = sections.get("missing_values", {})
         fraud = sections.get("fraud_detection", {})
         return cls(
@@ -95,6 +96,15 @@ def load_rules(path: str | Path | None = None) -> Rules:
     return Rules.from_mapping(read_config(path or shipped("rules")))
 
 
+def _refuse_unknown_names(sections: Mapping[str, Any]) -> None:
+    """A misspelled rule would otherwise be switched off without a word."""
+    for name, body in sections.items():
+        if name not in _SECTIONS:
+            raise ConfigError(f"unknown rule section {name!r}")
+        if _SECTIONS[name] and (unknown := sorted(set(body) - _SECTIONS[name])):
+            raise ConfigError(f"unknown entries under {name}: {unknown}")
+
+
 def _z_threshold(column: str, rule: Mapping[str, Any]) -> float:
     method, threshold = rule.get("method"), rule.get("threshold")
     if method != "zscore":

@@ -31,6 +31,7 @@ class Settings:
     def __post_init__(self) -> None:
         if isinstance(self.partition_keys, str):
             raise ConfigError("partition_keys must be a list of column names")
+        object.__setattr__(self, "partition_keys", tuple(self.partition_keys))
 
     def require(self, name: str) -> str:
         """The value of a setting that has no usable default."""

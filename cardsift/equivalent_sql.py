@@ -6,6 +6,7 @@ on a query.
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 
 def with_shared_views(statement: str) -> str:
@@ -14,7 +15,14 @@ def with_shared_views(statement: str) -> str:
     return f"{views}\nSELECT * FROM (\n{statement}\n)"
 
 
+def exists(package: str, query: str) -> bool:
+    return _path(package, query).is_file()
+
+
 def load(package: str, query: str) -> str:
     """The complete statement for a query of a package such as `reports`."""
-    path = files(f"cardsift.{package}") / "sql" / f"{query}.sql"
-    return with_shared_views(path.read_text(encoding="utf-8"))
+    return with_shared_views(_path(package, query).read_text(encoding="utf-8"))
+
+
+def _path(package: str, query: str) -> Traversable:
+    return files(f"cardsift.{package}") / "sql" / f"{query}.sql"

@@ -7,6 +7,7 @@ SESSION_SETTINGS = {
     # Jobs compute in UTC under any setting; this one makes printed times agree with them.
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM never compiles a longer method, so Spark had better split its code for wide rows.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams keep state for as long as a late row may come, which is more than a heap holds.

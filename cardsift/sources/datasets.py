@@ -32,7 +32,9 @@ def write_dataset(
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         .parquet(path, partitionBy=list(partition_by))
     )
-    storage.write_text(spark, storage.join(path, SCHEMA_FILE), rows.schema.json())
+    in_files = [field for field in rows.schema if field.name not in partition_by]
+    schema = StructType(in_files + [rows.schema[name] for name in partition_by])
+    storage.write_text(spark, storage.join(path, SCHEMA_FILE), schema.json())
     storage.write_text(spark, storage.join(path, COMPLETE_MARKER), "")
 
 

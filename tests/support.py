@@ -2,18 +2,22 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardsift.sources import datasets, storage
 from cardsift.sources.tables import ALL_TABLES, Table
 
 
@@ -24,6 +28,8 @@ def start_session() -> SparkSession:
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -56,8 +62,39 @@ def add_file(table: Table, data_dir: Path | str, rows: Iterable[dict]) -> None:
     """Add one Parquet file to a table's folder."""
     folder = Path(table.path(str(data_dir)))
     folder.mkdir(parents=True, exist_ok=True)
-    name = f"part-{len(list(folder.iterdir()))}.parquet"
-    pq.write_table(arrow_table(table.schema, rows), folder / name)
+    # A running stream must not see the file before it is whole.
+    hidden = folder / ".incoming"
+    pq.write_table(arrow_table(table.schema, rows), hidden)
+    hidden.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+@contextmanager
+def stop_before_commit(path_part: str, raises: type[Exception] = InterruptedError) -> Iterator[None]:
+    """Stop the job when it has written a dataset at such a path, but has not marked it complete."""
+    write_text = storage.write_text
+
+    def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if path_part in path and path.endswith(datasets.COMPLETE_MARKER):
+            raise InterruptedError(path)
+        write_text(spark, path, text)
+
+    with mock.patch.object(storage, "write_text", write_or_stop), pytest.raises(raises):
+        yield
+
+
+def lose_last_commit(job_dir: Path) -> None:
+    """Leave a streaming job as if it had stopped after writing a batch, but before noting that."""
+    for commits in job_dir.glob("checkpoints/*/commits"):
+        last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+        for file in (commits / str(last), commits / f".{last}.crc"):
+            file.unlink(missing_ok=True)
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
