@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import DAY, HOUR, just_after, plus_seconds
 from cardsift.functions.measures import cents
 from cardsift.layout import TIME
-from cardsift.operators import skew
 from cardsift.operators.joins import lookup
 from cardsift.operators.timeline import MAX, PREVIOUS, SUM, Timeline
 from cardsift.sources.workspace import checkpoint, materialize
@@ -121,25 +120,5 @@ def amount_anomalies(transactions: DataFrame, min_past: int = 10, threshold: flo
     )
 
 
-def inactive_use(transactions: DataFrame, status_log: DataFrame) -> DataFrame:
-    """Transactions made while the card's latest log row was not 'active', or before it had one.
-
-    Of log rows that take effect together, the one with the greatest `event_id` holds.
-    """
-    dated = transactions.where(F.col(TIME).isNotNull()).select("*", skew.origin())
-    entries = status_log.select(
-        "cc_num",
-        F.col("effective_at").alias(TIME),
-        F.struct("effective_at", "event_id", "status").alias("entry"),
-    )
-    both = dated.unionByName(entries, allowMissingColumns=True)
-    matched = Timeline(both, ["cc_num"], [TIME, skew.ORIGIN]).as_of(dated, entries, {"entry": MAX})
-    return matched.select(
-        *transactions.columns,
-        F.coalesce("entry.status", F.lit("unknown")).alias("status"),
-        "entry.event_id",
-    ).where(F.col("status") != "active")
-
-
 def _dated(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col(TIME).isNotNull()).select("cc_num", "trans_num", TIME, "amt")

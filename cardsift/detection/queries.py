@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.config import load_rules
-from cardsift.detection import behaviour, incidents, sequences, tuning
+from cardsift.detection import accounts, behaviour, incidents, sequences, tuning
 from cardsift.layout import TIME
 from cardsift.sources.tables import CARD_STATUS_LOG, HISTORY
 
@@ -43,7 +43,24 @@ def card_amount_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def inactive_card_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions on cards that the issuer did not list as active at the time."""
     status_log = CARD_STATUS_LOG.read(spark, data_dir)
-    return behaviour.inactive_use(HISTORY.read(spark, data_dir).select(*_LISTED), status_log)
+    return accounts.inactive_use(HISTORY.read(spark, data_dir).select(*_LISTED), status_log)
+
+
+def credit_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a card's spend went over its credit limit."""
+    status_log = CARD_STATUS_LOG.read(spark, data_dir)
+    return accounts.limit_breaches(HISTORY.read(spark, data_dir), status_log)
+
+
+def unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds of more than the merchant ever charged the card."""
+    return accounts.unbacked_refunds(HISTORY.read(spark, data_dir))
+
+
+def card_block_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each defrauded card stayed open, and what was lost meanwhile."""
+    status_log = CARD_STATUS_LOG.read(spark, data_dir)
+    return accounts.block_response(HISTORY.read(spark, data_dir), status_log)
 
 
 def fraud_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +20,18 @@ def labels(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
 
 
+def with_empty_days(days: DataFrame) -> DataFrame:
+    """Complete a table of one row per `day` with rows of zeros for the days in between."""
+    eve_of_next = F.date_sub(F.lead("day").over(Window.orderBy("day")), 1)
+    spans = days.withColumn("until", F.coalesce(eve_of_next, "day"))
+    is_own = F.col("each_day") == F.col("day")
+    measures = [name for name in days.columns if name != "day"]
+    return spans.withColumn("each_day", F.explode(F.sequence("day", "until"))).select(
+        F.col("each_day").alias("day"),
+        *(F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in measures),
+    )
+
+
 def aggregate_to_rows(rows: DataFrame, lines: Iterable[Sequence[Column]]) -> DataFrame:
     """Compute several lines of like-named aggregates in one pass, and return a row per line."""
     everything = F.array(*(F.struct(*line) for line in lines))

@@ -12,6 +12,7 @@ from cardsift.functions.parsing import fingerprint, parse_date
 from cardsift.layout import ARRIVAL_COLUMNS, EXPORT_FIELDS
 from cardsift.operators import cleaning, outliers
 from cardsift.operators.conform import conform, without_empty_text
+from cardsift.operators.shapes import with_empty_days
 from cardsift.sources import landing
 
 
@@ -112,5 +113,29 @@ def lateness(delivered: DataFrame) -> DataFrame:
     return per_delay.withColumn("cumulative_pct", percent(arrived, everything))
 
 
+def calendar(delivered: DataFrame, weeks: int = 4, factor: float = 1.5) -> DataFrame:
+    """Each day of arrival with its files and rows, and whether that is as usual.
+
+    Usual is the median of the same weekday in the `weeks` before. A day without rows is 'missing'
+    unless that is usual; one that is off by more than `factor` is 'short' or 'swollen'.
+    """
+    days = delivered.groupBy(utc_date(F.col("delivered_at")).alias("day")).agg(
+        F.count_distinct("source_file").alias("files"), F.count("*").alias("rows_in")
+    )
+    weeks_before = Window.partitionBy(F.dayofweek("day")).orderBy("day").rowsBetween(-weeks, -1)
+    rows_in, usual = F.col("rows_in"), F.col("usual_rows")
+    verdict = (
+        F.when((rows_in == 0) & ~usual.eqNullSafe(0), "missing")
+        .when(rows_in * factor < usual, "short")
+        .when(rows_in > usual * factor, "swollen")
+        .otherwise("usual")
+    )
+    return (
+        with_empty_days(days)
+        .withColumn("usual_rows", F.percentile(rows_in, 0.5).over(weeks_before))
+        .withColumn("verdict", verdict)
+    )
+
+
 def _fields(delivered: DataFrame) -> list[str]:
     return [name for name in delivered.columns if name not in ARRIVAL_COLUMNS]

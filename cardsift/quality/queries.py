@@ -49,6 +49,11 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lateness(DELIVERIES.read(spark, data_dir))
 
 
+def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's arrivals, marked where they are missing, short or swollen."""
+    return deliveries.calendar(DELIVERIES.read(spark, data_dir))
+
+
 def consistency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows whose values are well typed but cannot be true."""
     return stored.consistency_violations(HISTORY.read(spark, data_dir))
@@ -60,6 +65,11 @@ def impute_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.impute_category(rows).drop("category")
 
 
+def merchant_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odd spellings of merchant names, each with the usual one."""
+    return stored.merchant_spellings(HISTORY.read(spark, data_dir))
+
+
 def reconcile_provider_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the antifraud provider's report and the stored transactions differ."""
     reports = PROVIDER_REPORTS.read(spark, data_dir)

@@ -1,4 +1,4 @@
-"""Reports on stored transactions: impossible values, unknown categories and outside accounts."""
+"""Reports on stored transactions: impossible values, doubtful names and outside accounts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardsift.config import Schema
 from cardsift.functions.clock import utc_date
 from cardsift.functions.geo import on_globe
+from cardsift.functions.names import comparable_name
 from cardsift.functions.parsing import parse_date
 from cardsift.layout import TIME, UNKNOWN_CATEGORY, UNKNOWN_MERCHANT
 from cardsift.operators.conform import conform
@@ -56,6 +57,27 @@ def impute_category(transactions: DataFrame) -> DataFrame:
     )
 
 
+def merchant_spellings(transactions: DataFrame) -> DataFrame:
+    """Merchant names that differ from a commoner one only in case, spacing or Unicode form.
+
+    Reports that compare names exactly split such a merchant; this is the table to mend them with.
+    """
+    spellings = checkpoint(
+        transactions.groupBy("merchant")
+        .agg(F.count("*").alias("transactions"))
+        .withColumn("name", comparable_name(F.col("merchant")))
+    )
+    usual = commonest(F.col("merchant"), F.col("transactions"))
+    names = spellings.groupBy("name").agg(
+        usual["value"].alias("usual_spelling"), usual["count"].alias("usual_transactions")
+    )
+    return (
+        lookup(spellings, checkpoint(names), ["name"], "inner")
+        .where(F.col("merchant") != F.col("usual_spelling"))
+        .drop("name")
+    )
+
+
 def reconcile(transactions: DataFrame, reports: DataFrame, schema: Schema) -> DataFrame:
     """Compare a provider's report with the stored rows, one `status` per transaction id.
 

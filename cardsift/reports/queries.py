@@ -37,6 +37,12 @@ def label_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.label_delay(HISTORY.read(spark, data_dir), LABEL_UPDATES.read(spark, data_dir))
 
 
+def restated_fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How later verdicts change each category's fraud count and rate."""
+    updates = LABEL_UPDATES.read(spark, data_dir)
+    return trends.restated_by_category(HISTORY.read(spark, data_dir), updates)
+
+
 def fraud_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud by category, state and month, with every subtotal."""
     return breakdowns.cube(HISTORY.read(spark, data_dir))

@@ -16,26 +16,20 @@ from cardsift.functions.clock import (
 )
 from cardsift.functions.measures import fraud_counts, fraud_rate, is_fraud, percent, summed, total
 from cardsift.layout import TIME
-from cardsift.operators.shapes import labels
+from cardsift.operators.shapes import labels, with_empty_days
+from cardsift.plans.corrections import relabel
 
 
 def daily_trend(transactions: DataFrame) -> DataFrame:
     """Every day from the first to the last, with the fraud rate of the seven days up to it."""
     days = (
         transactions.where(F.col(TIME).isNotNull())
-        .groupBy(utc_date(F.col(TIME)).alias("busy_day"))
+        .groupBy(utc_date(F.col(TIME)).alias("day"))
         .agg(*fraud_counts(), total(F.col("amt"), where=is_fraud()).alias("fraud_amt"))
     )
-    # Each day with rows also stands in for the empty days that follow it.
-    eve_of_next = F.date_sub(F.lead("busy_day").over(Window.orderBy("busy_day")), 1)
-    spans = days.withColumn("until", F.coalesce(eve_of_next, "busy_day"))
-    own = F.col("day") == F.col("busy_day")
-    calendar = spans.withColumn("day", F.explode(F.sequence("busy_day", "until"))).select(
-        "day", *(F.when(own, F.col(name)).otherwise(0).alias(name) for name in days.columns[1:])
-    )
     week = Window.orderBy("day").rowsBetween(-6, 0)
     rate = percent(F.sum("total_fraud").over(week), F.sum("transactions").over(week))
-    return calendar.withColumn("fraud_rate_7d_pct", rate)
+    return with_empty_days(days).withColumn("fraud_rate_7d_pct", rate)
 
 
 def weekday_hour_grid(transactions: DataFrame) -> DataFrame:
@@ -81,3 +75,22 @@ def label_delay(
             (F.avg(delay) / DAY).alias("mean_delay_days"),
         )
     )
+
+
+def restated_by_category(transactions: DataFrame, updates: DataFrame) -> DataFrame:
+    """The category report as first reported and after the latest verdicts, with what moved."""
+    labelled = transactions.select("trans_num", "category", "is_fraud")
+    was_fraud = F.col("previous_is_fraud") == 1
+    return (
+        relabel(labelled, updates)
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("transactions"),
+            F.count_if(was_fraud).alias("reported_fraud"),
+            F.count_if(~was_fraud & is_fraud()).alias("newly_found"),
+            F.count_if(was_fraud & ~is_fraud()).alias("cleared"),
+            F.count_if(is_fraud()).alias("total_fraud"),
+        )
+        .withColumn("reported_rate_pct", percent("reported_fraud", "transactions"))
+        .select("*", fraud_rate())
+    )

@@ -165,7 +165,11 @@ def status_log(history: list[dict], seed: int = 4) -> list[dict]:
     replaced += [(f"heir {n}", CARDS[10]) for n in range(40)] + [("heir 0", "a1")]
     events += [(card, at("2020-01-01 00:00:00"), "active", before) for card, before in replaced]
     names = ("event_id", "cc_num", "effective_at", "status", "previous_cc_num")
-    return [dict(zip(names, (number, *event))) for number, event in enumerate(events)]
+    limits = (None, 100.0, 250.0, 1000.0)
+    return [
+        dict(zip(names, (number, *event)), credit_limit=draw.choice(limits))
+        for number, event in enumerate(events)
+    ]
 
 
 def provider_reports(history: list[dict], seed: int = 5) -> list[dict]:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from cardsift.config import Rules, Schema, load_rules, load_schema
 from cardsift.sources.tables import ALL_TABLES
 from tests import awkward
-from tests.support import add_file, start_session
+from tests.support import add_file, session_setting, start_session
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +42,5 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Treat every table as too large to broadcast, as most are in production."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield

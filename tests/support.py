@@ -38,6 +38,15 @@ def start_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def sample_data(scale: str) -> str:
     """The folder of generated tables at a scale such as `sf0.01`."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -14,7 +14,13 @@ from cardsift.config.settings import SECRET_VARIABLE
 from cardsift.layout import EXPORT_FIELDS
 from cardsift.plans import curation
 from cardsift.sources import datasets
-from tests.support import assert_same_rows, sample_data, stop_before_commit, write_files
+from tests.support import (
+    assert_same_rows,
+    sample_data,
+    session_setting,
+    stop_before_commit,
+    write_files,
+)
 
 USUAL = {
     "ssn": "900-00-0001",
@@ -99,11 +105,8 @@ def test_the_command_line_curates_and_reports(spark, settings_file, capsys):
 
 def test_a_rerun_leaves_nothing_of_the_earlier_output(spark, settings_file, tmp_path):
     curation.run(spark, settings_file)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         published = curation.run(spark, settings_file, shipped("rules_strict"))
-    finally:
-        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert partitions(tmp_path / "published") == {"category=fuel", "category=007"}
     assert published.count() == 31
 

@@ -1,31 +1,44 @@
 """Each query gives the same rows as its plain SQL statement in DuckDB."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from cardsift import catalog, equivalent_sql
-from tests.support import assert_matches_sql, sample_data
-
-QUERIES = catalog.all_queries()
-STATED = [query for query in QUERIES.values() if equivalent_sql.exists(query.package, query.name)]
-
-each_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.name)
-
-
-def check(spark, query, data_dir):
-    statement = equivalent_sql.load(query.package, query.name)
-    assert_matches_sql(query.run(spark, data_dir), data_dir, statement)
-
-
-@each_query
-def test_on_generated_tables(spark, query):
-    check(spark, query, sample_data("sf0.01"))
-
-
-@each_query
-def test_on_awkward_tables_with_salted_joins(spark, query, awkward_dir, no_broadcast):
-    check(spark, query, awkward_dir)
-
-
-@each_query
-def test_on_empty_tables(spark, query, empty_dir):
-    check(spark, query, empty_dir)
+from tests.support import assert_matches_sql, sample_data, session_setting
+
+STATED = {
+    name: query
+    for name, query in catalog.all_queries().items()
+    if equivalent_sql.exists(query.package, name)
+}
+
+
+@pytest.fixture(scope="module", params=["generated", "awkward", "empty"])
+def comparisons(request, spark, awkward_dir, empty_dir) -> Iterator[dict[str, Future]]:
+    """The selected comparisons on one set of tables, run side by side as each is mostly latency.
+
+    The awkward tables are joined without broadcasts, so that both ways of joining are covered.
+    """
+    tables = request.param
+    folders = {"generated": sample_data("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["comparisons"] == tables
+    ]
+
+    def compare(name: str) -> None:
+        statement = equivalent_sql.load(STATED[name].package, name)
+        assert_matches_sql(STATED[name].run(spark, folders[tables]), folders[tables], statement)
+
+    threshold = "-1" if tables == "awkward" else "10m"
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", threshold):
+        with ThreadPoolExecutor(6) as pool:
+            yield {name: pool.submit(compare, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

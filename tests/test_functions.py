@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardsift.config import PeriodMap
 from cardsift.functions import clock, geo, measures, parsing
 from cardsift.functions.names import comparable_name
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, rows_of, session_setting
 
 
 def mapped(spark, kind, values, function):
@@ -24,9 +24,8 @@ def check(spark, function, cases, kind="string"):
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def either_cast_mode(request, spark):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+    with session_setting(spark, "spark.sql.ansi.enabled", request.param):
+        yield
 
 
 def test_integers(spark, either_cast_mode):

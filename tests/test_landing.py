@@ -9,7 +9,7 @@ from cardsift.layout import TIME
 from cardsift.operators.conform import conform
 from cardsift.quality.deliveries import audit_files
 from cardsift.sources import landing
-from tests.support import assert_same_rows, write_files
+from tests.support import assert_same_rows, session_setting, write_files
 
 NO_DELIVERIES = {
     "notes.txt": "a|b\nno|no",
@@ -61,14 +61,11 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 def test_a_long_file_is_read_by_many_tasks(spark, tmp_path, no_broadcast):
     body = "".join(f"{n}|{-n}\n" for n in range(3000))
     folder = write_files(tmp_path, {"long.csv": "b|a\n" + body, "short.csv": "a|b\nx|y"})
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
         rows = landing.read_by_header(spark, folder, ["a", "b"]).drop("file_name")
         assert_same_rows(rows, [(str(-n), str(n)) for n in range(3000)] + [("x", "y")])
         audit = audit_files(landing.read_lines(spark, folder), ["a", "b"])
         assert_same_rows(audit, [("long.csv", True, 3000, 0, 0, "", ""), ("short.csv", True, 1, 0, 0, "", "")])
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_the_header_decides_how_the_time_is_spelled(spark, tmp_path, schema):
