@@ -90,7 +90,7 @@ def _print_json(report: DataFrame) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cardsift", description="Curate card transactions and analyse fraud.")
+    parser = argparse.ArgumentParser(prog="cardsift", description="Card transactions and fraud.")
     commands = parser.add_subparsers(required=True)
     settings = argparse.ArgumentParser(add_help=False)
     settings.add_argument("--settings", help="settings file (TOML, JSON or YAML)")
@@ -104,7 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("report", choices=REPORTS)
     report.set_defaults(action=_report)
 
-    audit = commands.add_parser("audit", parents=[settings], help="check the landing folder's files")
+    audit = commands.add_parser("audit", parents=[settings], help="check the landing files")
     audit.set_defaults(action=_audit)
 
     mask = commands.add_parser("mask", parents=[settings], help="copy the published data, masked")

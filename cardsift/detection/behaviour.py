@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.clock import DAY, HOUR, just_after, plus_seconds
 from cardsift.functions.measures import cents
+from cardsift.functions.parsing import is_finite
 from cardsift.layout import TIME
 from cardsift.operators.joins import lookup
 from cardsift.operators.timeline import MAX, PREVIOUS, SUM, Timeline
@@ -32,18 +33,20 @@ def velocity(transactions: DataFrame, windows: Mapping[str, int] = VELOCITY_WIND
     dated = _dated(transactions)
     payments = materialize(dated.distinct())
     amounts = {"count": F.lit(1).cast("bigint"), "cents": cents(F.col("amt"))}
-    names = [f"{measure}_{window}" for window in windows for measure in amounts]
 
     def event(after_seconds: int, signs: Mapping[str, int]) -> Column:
-        changes = (amount * signs.get(window, 0) for window in windows for amount in amounts.values())
-        at = plus_seconds(F.col(TIME), after_seconds).alias(TIME)
-        return F.struct(at, *(change.alias(name) for change, name in zip(changes, names)))
+        changes = (
+            (amount * signs.get(window, 0)).alias(f"{measure}_{window}")
+            for window in windows
+            for measure, amount in amounts.items()
+        )
+        return F.struct(plus_seconds(F.col(TIME), after_seconds).alias(TIME), *changes)
 
     entry = event(0, dict.fromkeys(windows, 1))
     exits = (event(seconds, {window: -1}) for window, seconds in windows.items())
     events = payments.select("cc_num", F.inline(F.array(entry, *exits)))
-    timeline = Timeline(payments, ["cc_num"], _PAYMENT)
-    return timeline.as_of(payments, events, dict.fromkeys(names, SUM))
+    totals = dict.fromkeys(events.drop("cc_num", TIME).columns, SUM)
+    return Timeline(payments, ["cc_num"], _PAYMENT).as_of(payments, events, totals)
 
 
 def card_testing(
@@ -66,22 +69,22 @@ def card_testing(
     def expiry(test_time: Column) -> Column:
         return just_after(plus_seconds(test_time, within_seconds))
 
-    def event(at: Column, change: int, oldest: Column) -> Column:
-        return F.struct(at.alias(TIME), F.lit(change).alias("test_charges"), oldest.alias("first_test_at"))
+    def event(at: Column, change: int = 0, oldest: Column | None = None) -> Column:
+        first = F.lit(oldest).cast("timestamp").alias("first_test_at")
+        return F.struct(at.alias(TIME), F.lit(change).alias("test_charges"), first)
 
     # A test becomes the oldest one in the window at the moment when the one before it expires.
     takes_over = F.coalesce(expiry(F.col(PREVIOUS)[TIME]), time)
-    no_time = F.lit(None).cast("timestamp")
-    changes = F.array(
-        event(just_after(time), 1, no_time), event(expiry(time), -1, no_time), event(takes_over, 0, time)
-    )
-    events = tests.select("cc_num", F.inline(changes))
+    changes = event(just_after(time), +1), event(expiry(time), -1), event(takes_over, oldest=time)
+    events = tests.select("cc_num", F.inline(F.array(*changes)))
     totals = {"test_charges": SUM, "first_test_at": MAX}
     seen = timeline.as_of(payments.where(is_large), events, totals)
     return seen.where(F.col("test_charges") >= min_tests)
 
 
-def amount_anomalies(transactions: DataFrame, min_past: int = 10, threshold: float = 3) -> DataFrame:
+def amount_anomalies(
+    transactions: DataFrame, min_past: int = 10, threshold: float = 3
+) -> DataFrame:
     """Rows whose amount is over `threshold` deviations above all that the card spent earlier.
 
     Amounts are summed as offsets from the card's first one. That keeps the variance precise when
@@ -106,7 +109,7 @@ def amount_anomalies(transactions: DataFrame, min_past: int = 10, threshold: flo
         "top_amt",
         count.alias("past_count"),
         (F.col("first_amt") + offsets / count).alias("past_mean"),
-        F.when(variance > 0, F.sqrt(variance)).alias("past_stddev"),
+        F.when((variance > 0) & is_finite(variance), F.sqrt(variance)).alias("past_stddev"),
     )
 
     def z_score(amount: str) -> Column:

@@ -20,7 +20,8 @@ _RULE_NAMES = {
 def rule_scores(transactions: DataFrame, rules: Rules) -> DataFrame:
     """Hits, false alarms, misses, precision and recall of each rule, and of 'any' of them."""
     flagged = screening.add_flags(transactions, rules)
-    raised = {name: F.col(flag) == 1 for flag, name in _RULE_NAMES.items() if flag in flagged.columns}
+    flags = [flag for flag in _RULE_NAMES if flag in flagged.columns]
+    raised = {_RULE_NAMES[flag]: F.col(flag) == 1 for flag in flags}
     raised["any"] = reduce(Column.__or__, raised.values(), F.lit(False))
 
     def line(name: str, alarm: Column) -> list[Column]:

@@ -10,7 +10,7 @@ from importlib.resources.abc import Traversable
 
 
 def with_shared_views(statement: str) -> str:
-    """Make the views `history`, `delivered`, `typed`, `clean` and `curated` known to a statement."""
+    """Define the views `history`, `delivered`, `typed`, `clean` and `curated` for a statement."""
     views = (files("cardsift.sources") / "sql" / "shared_views.sql").read_text(encoding="utf-8")
     return f"{views}\nSELECT * FROM (\n{statement}\n)"
 

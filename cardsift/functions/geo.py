@@ -22,7 +22,7 @@ def distance_km(lat_a: Column, long_a: Column, lat_b: Column, long_b: Column) ->
     north = F.sin(F.radians(lat_b - lat_a) / 2)
     east = F.sin(F.radians(long_b - long_a) / 2)
     haversine = north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2
-    # Floating point can leave the value for opposite points a hair above 1, where asin is undefined.
+    # For opposite points the value can come out a hair above 1, where asin is undefined.
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 

@@ -5,40 +5,52 @@ the bands that it falls into are rare. Amounts are held against their own catego
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsift.models.features import ALL_FEATURES, UNKNOWN, with_all_features
+from cardsift.models.features import UNKNOWN, with_all_features
 from cardsift.operators.joins import lookup
 from cardsift.sources.workspace import checkpoint, materialize
 
-# The features whose bands are few and the same for all categories.
-_COMMON = [name for name in ALL_FEATURES if name not in ("amount", "category")]
+# These features have one histogram each, of a few bands, for all categories together.
+_SHARED_FEATURES = ("hour", "distance", "pause")
 
 
 def anomaly_scores(transactions: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The columns `keep` with a `score`: the surprise of the row's features, in nats."""
+    """The columns `keep` with a `score`: the summed surprise of the row's features, in nats."""
     rows = materialize(with_all_features(transactions, keep))
     cells = checkpoint(rows.groupBy("features").count().select("features.*", "count"))
-    amounts = cells.groupBy("category", "amount").agg(F.sum("count").alias("count"))
+    features = F.col("features")
+    score = F.col("amount_surprise")
+    for name, histogram in _histograms(cells).items():
+        score += _surprise(features[name], histogram)
+    amount_key = ["category", "amount"]
+    keyed = rows.withColumns({name: features[name] for name in amount_key})
+    scored = lookup(keyed, _amount_surprises(cells), amount_key, "inner")
+    return scored.select(*keep, score.alias("score"))
+
+
+def _amount_surprises(cells: DataFrame) -> DataFrame:
+    bands = cells.groupBy("category", "amount").agg(F.sum("count").alias("count"))
     share = F.col("count") / F.sum("count").over(Window.partitionBy("category"))
-    amount_surprise = checkpoint(amounts.select("category", "amount", (-F.ln(share)).alias("surprise")))
-
-    counts: dict[str, dict[str, int]] = {name: {} for name in _COMMON}
-    bands = cells.unpivot(["count"], _COMMON, "feature", "band").groupBy("feature", "band").sum("count")
-    for name, band, count in bands.collect():
-        counts[name][band] = count
-    score = sum((_surprise(F.col("features")[name], counts[name]) for name in _COMMON), F.col("surprise"))
-    keyed = rows.withColumns({name: F.col("features")[name] for name in ("category", "amount")})
-    return lookup(keyed, amount_surprise, ["category", "amount"], "inner").select(*keep, score.alias("score"))
-
-
-def _surprise(band: Column, counts: dict[str, int]) -> Column:
-    """Minus the log share of a band. A missing value is no sign of fraud, so it gets the average."""
-    known = {name: count for name, count in sorted(counts.items()) if name != UNKNOWN}
-    rows = sum(known.values())
-    surprise = {name: math.log(rows / count) for name, count in known.items()}
-    average = sum((surprise[name] * count / rows for name, count in known.items()), 0.0)
-    return F.coalesce(*(F.when(band == name, value) for name, value in surprise.items()), F.lit(average))
+    return checkpoint(bands.withColumn("amount_surprise", -F.ln(share)).drop("count"))
+
+
+def _histograms(cells: DataFrame) -> dict[str, dict[str, int]]:
+    """The rows per known band of each shared feature."""
+    bands = cells.unpivot(["count"], list(_SHARED_FEATURES), "feature", "band")
+    counted = bands.where(F.col("band") != UNKNOWN).groupBy("feature", "band").sum("count")
+    histograms = {name: {} for name in _SHARED_FEATURES}
+    for name, band, count in sorted(counted.collect()):
+        histograms[name][band] = count
+    return histograms
+
+
+def _surprise(band: Column, histogram: Mapping[str, int]) -> Column:
+    """Minus the log share of a band. A missing value is no sign of fraud, and gets the average."""
+    shares = {name: count / sum(histogram.values()) for name, count in histogram.items()}
+    average = -math.fsum(share * math.log(share) for share in shares.values())
+    known = (F.when(band == name, -math.log(share)) for name, share in shares.items())
+    return F.coalesce(*known, F.lit(average))

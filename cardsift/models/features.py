@@ -19,11 +19,6 @@ from cardsift.operators.timeline import MAX, Timeline
 
 UNKNOWN = "unknown"
 
-# These need only the row itself, so a stream can be scored on them in any order.
-ROW_FEATURES = ("amount", "hour", "distance", "category")
-# `pause` is the time since the card's previous transaction.
-ALL_FEATURES = (*ROW_FEATURES, "pause")
-
 _AMOUNT_EDGES = (0, 1, 3, 6, 12, 25, 50, 100, 200, 400, 800, 1600, 3200)
 _HOUR_EDGES = (3, 6, 9, 12, 15, 18, 21)
 _KM_EDGES = (3, 10, 25, 60, 150, 500, 1500)
@@ -31,13 +26,16 @@ _PAUSE_MINUTE_EDGES = (1, 10, 60, 3 * 60, 12 * 60, 48 * 60)
 
 
 def with_row_features(transactions: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The columns `keep`, and a struct `features` of the `ROW_FEATURES`."""
+    """The columns `keep`, and a struct `features` of amount, hour, distance and category.
+
+    These need only the row itself, so a stream can be scored on them in any order.
+    """
     measured = transactions.withColumns({"hour": utc_hour(F.col(TIME)), "km": km_from_home()})
     return measured.select(*keep, F.struct(*_row_bands()).alias("features"))
 
 
 def with_all_features(transactions: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The columns `keep`, and a struct `features` of `ALL_FEATURES`.
+    """Like `with_row_features`, plus the `pause` since the card's previous transaction.
 
     The pause goes back to a strictly earlier time, so that copies of a row get the same one.
     """
@@ -53,7 +51,8 @@ def with_all_features(transactions: DataFrame, keep: Sequence[str]) -> DataFrame
     paced = Timeline(rows, ["cc_num"], [TIME, skew.ORIGIN]).as_of(rows, uses, {"used_at": MAX})
     pause = _band(F.col("minutes"), _PAUSE_MINUTE_EDGES, " min").alias("pause")
     measures = {"hour": utc_hour(time), "minutes": seconds_between(F.col("used_at"), time) / 60}
-    return paced.withColumns(measures).select(*keep, F.struct(*_row_bands(), pause).alias("features"))
+    features = F.struct(*_row_bands(), pause).alias("features")
+    return paced.withColumns(measures).select(*keep, features)
 
 
 def _row_bands() -> list[Column]:

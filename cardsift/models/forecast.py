@@ -1,10 +1,10 @@
 """Expected daily volume per category, against which short or swollen deliveries stand out.
 
 All categories together give a trend and a weekly rhythm. Each category takes its share of that,
-adjusted by its own rhythm as far as it has the rows to show one.
+adjusted by its own rhythm as far as it has the rows to show one. Days are numbered from the epoch.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +18,10 @@ from cardsift.sources.workspace import checkpoint
 # How many days before the forecast are learned from.
 MEMORY_DAYS = 26 * 7
 
-# A category's own weekday rhythm counts for half once it has this many rows on the weekday.
+# With fewer days than this, a trend cannot be told from noise.
+TREND_DAYS = 28
+
+# A category's own rhythm counts for half once it has this many rows on a weekday.
 RHYTHM_ROWS = 200
 
 # A day with this many times more or fewer rows than its weekday usually has is not learned from.
@@ -27,57 +30,59 @@ ABNORMAL_FACTOR = 3
 
 def backtest_volume(transactions: DataFrame, days: int = 14) -> DataFrame:
     """Forecast the last `days` days from those before, with the `actual` counts beside."""
-    counts = checkpoint(
-        transactions.where(F.col(TIME).isNotNull())
-        .groupBy("category", interval_number(F.col(TIME), DAY).cast("int").alias("day"))
-        .count()
-    )
-    first, last = counts.agg(F.min("day"), F.max("day")).first()
-    start = (last or 0) - days + 1
-    memory = range(max(first or 0, start - MEMORY_DAYS), start)
-    day, count = F.col("day"), F.col("count")
-    past = counts.where(day < start)
-    totals = dict(past.where(day >= memory.start).groupBy("day").sum("count").collect())
-    normal, expected = _overall_volume(totals, memory, range(start, start + days))
-
-    weekday_totals = [sum(totals.get(each, 0) for each in normal if each % 7 == weekday) for weekday in range(7)]
-    learned = day.isin(normal)
-    by_weekday = F.array(*(total(count, learned & (F.pmod(day, F.lit(7)) == weekday)) for weekday in range(7)))
-    categories = past.groupBy("category").agg(
-        (total(count, learned) / max(sum(weekday_totals), 1)).alias("share"), by_weekday.alias("seen")
-    )
-    weekday = F.pmod(day, F.lit(7))
-    usual = F.col("share") * F.lit([float(rows) for rows in weekday_totals])[weekday]
-    own_rhythm = (F.col("seen")[weekday] + RHYTHM_ROWS) / (usual + RHYTHM_ROWS)
-    forecasts = categories.withColumn("day", F.explode(F.lit(list(range(start, start + days))))).select(
-        "category", "day", (F.lit(expected)[day - start] * F.col("share") * own_rhythm).alias("forecast")
-    )
+    day = interval_number(F.col(TIME), DAY).cast("int").alias("day")
+    counts = checkpoint(transactions.dropna(subset=[TIME]).groupBy("category", day).count())
+    first, last = (bound or 0 for bound in counts.agg(F.min("day"), F.max("day")).first())
+    horizon = range(last - days + 1, last + 1)
+    memory = range(max(first, horizon.start - MEMORY_DAYS), horizon.start)
+    forecasts = _forecast(counts.where(F.col("day") < horizon.start), memory, horizon)
     return forecasts.join(counts, ["category", "day"], "left").select(
         "category",
         F.date_from_unix_date("day").alias("day"),
-        F.coalesce(count, F.lit(0)).alias("actual"),
+        F.coalesce("count", F.lit(0)).alias("actual"),
         "forecast",
     )
 
 
-def _overall_volume(
-    totals: Mapping[int, int], memory: range, horizon: range
-) -> tuple[list[int], list[float]]:
-    """The normal days of `memory`, and the rows expected over all categories on each `horizon` day."""
-    days = np.array(memory, dtype=int)
-    rows = np.array([totals.get(day, 0) for day in memory], dtype=float)
-    typical = np.array([np.median(rows[days % 7 == day % 7]) for day in memory])
-    # One row is added so that weekdays with next to no rows have no abnormal days.
-    is_normal = np.abs(np.log((rows + 1) / (typical + 1))) <= np.log(ABNORMAL_FACTOR)
-    days, rows = days[is_normal], rows[is_normal]
-    if not rows.any():
-        return days.tolist(), [0.0] * len(horizon)
-
-    level = np.array([rows[days % 7 == weekday].mean() if weekday in days % 7 else rows.mean() for weekday in range(7)])
-    busy = level[days % 7] > 0
-    # A trend needs a few weeks to be told from noise.
-    trend = (0.0, 1.0)
-    if busy.sum() >= 28:
-        trend = np.polyfit(days[busy] - horizon.start, rows[busy] / level[days[busy] % 7], 1)
-    ahead = np.array(horizon)
-    return days.tolist(), (level[ahead % 7] * np.polyval(trend, ahead - horizon.start).clip(0)).tolist()
+def _forecast(counts: DataFrame, memory: range, horizon: range) -> DataFrame:
+    day, count = F.col("day"), F.col("count")
+    recent = dict(counts.where(day >= memory.start).groupBy("day").sum("count").collect())
+    totals = _normal_days({each: recent.get(each, 0) for each in memory})
+    overall = F.lit(_overall_forecast(totals, horizon))[day - horizon.start]
+
+    weekday, learned = F.pmod(day, F.lit(7)), day.isin(list(totals))
+    seen = F.array(*(total(count, learned & (weekday == each)) for each in range(7)))
+    share = total(count, learned) / max(sum(totals.values()), 1)
+    categories = counts.groupBy("category").agg(share.alias("share"), seen.alias("seen"))
+
+    all_seen = F.lit([float(sum(rows)) for rows in _by_weekday(totals)])
+    usual = F.col("share") * all_seen[weekday]
+    own_rhythm = (F.col("seen")[weekday] + RHYTHM_ROWS) / (usual + RHYTHM_ROWS)
+    return categories.withColumn("day", F.explode(F.lit(list(horizon)))).select(
+        "category", "day", (overall * F.col("share") * own_rhythm).alias("forecast")
+    )
+
+
+def _normal_days(totals: Mapping[int, int]) -> dict[int, int]:
+    """Leave out short and swollen days. One row is added, so that idle weekdays have none."""
+    usual = [np.median(rows or 0) + 1 for rows in _by_weekday(totals)]
+    return {
+        day: rows
+        for day, rows in totals.items()
+        if 1 / ABNORMAL_FACTOR <= (rows + 1) / usual[day % 7] <= ABNORMAL_FACTOR
+    }
+
+
+def _overall_forecast(totals: Mapping[int, int], horizon: Sequence[int]) -> list[float]:
+    """The rows of all categories on each day ahead: its weekday's mean times a linear trend."""
+    any_day = list(totals.values()) or [0]
+    level = [np.mean(rows or any_day) for rows in _by_weekday(totals)]
+    relative = {day: rows / level[day % 7] for day, rows in totals.items() if level[day % 7]}
+    if len(relative) < TREND_DAYS:
+        return [float(level[day % 7]) for day in horizon]
+    trend = np.polynomial.Polynomial.fit(list(relative), list(relative.values()), deg=1)
+    return [float(level[day % 7] * max(trend(day), 0)) for day in horizon]
+
+
+def _by_weekday(totals: Mapping[int, int]) -> list[list[int]]:
+    return [[rows for day, rows in totals.items() if day % 7 == each] for each in range(7)]

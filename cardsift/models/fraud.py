@@ -1,6 +1,7 @@
 """Train, apply, judge and explain the fraud scorecard."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +14,6 @@ from cardsift.models import scorecard
 from cardsift.models.features import with_all_features, with_row_features
 from cardsift.models.scorecard import Scorecard
 from cardsift.operators import cleaning
-from cardsift.operators.conform import conform
 from cardsift.sources import datasets, storage
 from cardsift.sources.workspace import materialize
 from cardsift.streaming.job import StreamJob
@@ -41,7 +41,7 @@ def backtest(transactions: DataFrame, split: datetime, folder: str) -> tuple[Sco
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row: how well `score` ranks fraud (`auc`, `average_precision`) and estimates it (`brier`).
+    """How well `score` ranks fraud (`auc`, `average_precision`) and estimates it (`brier`).
 
     Scores are ranked to six decimal places, so the window sees a million rows at most.
     """
@@ -67,19 +67,22 @@ def quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def explain(scored: DataFrame, model: Scorecard, min_score: float = 0.1, reasons: int = 3) -> DataFrame:
+def explain(
+    scored: DataFrame, model: Scorecard, min_score: float = 0.1, reasons: int = 3
+) -> DataFrame:
     """For each row that scores `min_score` or more, the features that raise its score the most.
 
     One row per reason, strongest first. `odds_factor` is how many times likelier the `value` makes
     fraud than an average one; since the model is additive, that is exact and no approximation.
     """
     features = F.col("features")
-    candidates = [
-        F.struct(points.alias("points"), F.lit(name).alias("feature"), features[name].alias("value"))
-        for name, points in model.contributions(features).items()
-    ]
-    typed = F.array(*candidates).cast("array<struct<points: double, feature: string, value: string>>")
-    strongest = F.slice(F.sort_array(typed, asc=False), 1, reasons)
+    terms = (
+        F.struct(term.alias("points"), F.lit(name).alias("feature"), features[name].alias("value"))
+        for name, term in model.contributions(features).items()
+    )
+    # The cast gives the fields also to the empty array of a model without terms.
+    candidates = F.array(*terms).cast("array<struct<points:double,feature:string,value:string>>")
+    strongest = F.slice(F.sort_array(candidates, asc=False), 1, reasons)
     return (
         scored.where(F.col("score") >= min_score)
         .select("*", F.posexplode(strongest).alias("place", "reason"))
@@ -107,11 +110,10 @@ def score_stream(
         scorecard.train(with_row_features(history, ["is_fraud"])).save(job.spark, path)
     model = Scorecard.load(job.spark, path)
     # The id is wrapped so that typing leaves it as delivered.
-    typed = conform(delivered.withColumn("delivered", F.struct("trans_num")), schema)
-    payments = cleaning.fill_defaults(cleaning.drop_incomplete(typed, ["cc_num", "amt"]), rules.defaults)
-    rows = with_row_features(
-        cleaning.for_publication(payments), ["delivered.trans_num", "cc_num", "amt", "is_fraud"]
-    )
-    read = job.append("scores", rows.withColumn("score", model.score(F.col("features"))).drop("features"))
+    wrapped = delivered.withColumn("delivered", F.struct("trans_num"))
+    payments = cleaning.usable_rows(wrapped, schema, replace(rules, critical=("cc_num", "amt")))
+    rows = with_row_features(payments, ["delivered.trans_num", "cc_num", "amt", "is_fraud"])
+    scores = rows.withColumn("score", model.score(F.col("features"))).drop("features")
+    read = job.append("scores", scores)
     job.wait()
     return read()

@@ -5,12 +5,13 @@ scoring is a plain column expression, in batch or on a stream, and every score e
 """
 
 import math
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.measures import is_fraud, total
@@ -52,18 +53,18 @@ class Scorecard:
         return 1 / (1 + F.exp(-log_odds))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        entries = [(_BASELINE, "", self.baseline)] + [
-            (name, value, points) for name in self.points for value, points in self.points[name].items()
-        ]
+        entries = [(_BASELINE, "", self.baseline)]
+        for name, values in self.points.items():
+            entries += [(name, value, points) for value, points in values.items()]
         table = small_table(spark, entries, "feature string, value string, points double")
         datasets.write_dataset(table.coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorecard":
-        points: dict[str, dict[str, float]] = {}
-        for name, value, value_points in datasets.read_dataset(spark, path).collect():
-            points.setdefault(name, {})[value] = value_points
-        return cls(points.pop(_BASELINE)[""], points)
+        points = defaultdict(dict)
+        for entry in datasets.read_dataset(spark, path).collect():
+            points[entry.feature][entry.value] = entry.points
+        return cls(points.pop(_BASELINE)[""], dict(points))
 
 
 def train(labelled: DataFrame) -> Scorecard:
@@ -72,31 +73,38 @@ def train(labelled: DataFrame) -> Scorecard:
     The rows are read once, to count each combination of values and label. Fitting to those counts
     as weights gives the same model as fitting to the rows.
     """
-    names = labelled.schema["features"].dataType.names
-    cells = checkpoint(labelled.groupBy("features", is_fraud().cast("double").alias("label")).count())
-    rows, fraud = cells.agg(total(F.col("count")), total(F.col("count"), F.col("label") == 1)).first()
+    label, count = is_fraud().cast("double").alias("label"), F.col("count")
+    cells = checkpoint(labelled.groupBy("features", label).count())
+    rows, fraud = cells.agg(total(count), total(count, where=F.col("label") == 1)).first()
     if fraud in (0, rows):
         return Scorecard(math.log((fraud + 0.5) / (rows - fraud + 0.5)), {})
-
-    values = cells.select("features.*", "count").unpivot(["count"], names, "feature", "value")
-    sizes = values.groupBy("feature", "value").agg(F.sum("count").alias("rows"))
-    known = top_per_group(sizes, ["feature"], [F.desc("rows"), "value"], VALUES_PER_FEATURE).collect()
-    known.sort()
-    encoder = CountVectorizerModel.from_vocabulary(
-        [f"{each.feature}={each.value}" for each in known], "terms", "vector"
-    )
-    terms = F.array(*(F.concat(F.lit(f"{name}="), F.col("features")[name]) for name in names))
+    terms = _commonest_values(cells)
     regression = LogisticRegression(
         featuresCol="vector", weightCol="count", regParam=SHRINKAGE / rows, standardization=False
     )
-    model = regression.fit(encoder.transform(cells.withColumn("terms", terms)))
+    model = regression.fit(_one_hot(cells, terms))
 
     # Shift each feature's points to an average of zero, so that they read as 'compared with usual'.
-    weights = model.coefficients.toArray().tolist()
-    average = dict.fromkeys(names, 0.0)
-    for each, weight in zip(known, weights):
-        average[each.feature] += weight * each.rows / rows
-    points: dict[str, dict[str, float]] = {name: {} for name in names}
-    for each, weight in zip(known, weights):
-        points[each.feature][each.value] = weight - average[each.feature]
-    return Scorecard(model.intercept + sum(average.values()), points)
+    weighted = list(zip(terms, model.coefficients.toArray().tolist()))
+    average, points = defaultdict(float), defaultdict(dict)
+    for term, weight in weighted:
+        average[term.feature] += weight * term.rows / rows
+    for term, weight in weighted:
+        points[term.feature][term.value] = weight - average[term.feature]
+    return Scorecard(model.intercept + sum(average.values()), dict(points))
+
+
+def _commonest_values(cells: DataFrame) -> list[Row]:
+    """The `feature` and `value` of each term of the model, and the `rows` that have it."""
+    values = cells.select("features.*", "count").unpivot(["count"], None, "feature", "value")
+    sizes = values.groupBy("feature", "value").agg(F.sum("count").alias("rows"))
+    top = top_per_group(sizes, ["feature"], [F.desc("rows"), "value"], VALUES_PER_FEATURE)
+    return sorted(top.collect())
+
+
+def _one_hot(cells: DataFrame, terms: Sequence[Row]) -> DataFrame:
+    names = cells.schema["features"].dataType.names
+    tokens = F.array(*(F.concat(F.lit(f"{name}="), F.col("features")[name]) for name in names))
+    vocabulary = [f"{term.feature}={term.value}" for term in terms]
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "vector")
+    return encoder.transform(cells.withColumn("tokens", tokens))

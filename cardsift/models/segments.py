@@ -32,7 +32,9 @@ def card_segments(transactions: DataFrame, count: int = 5, attempts: int = 2) ->
     names = habits.columns[1:]
     spreads = habits.agg(*(spread_of(F.col(name)) for name in names)).first()
     standardised = [
-        (F.col(name) - spread.mean) / spread.stddev for name, spread in zip(names, spreads) if spread.stddev
+        (F.col(name) - spread.mean) / spread.stddev
+        for name, spread in zip(names, spreads)
+        if spread.stddev
     ]
     if not standardised:
         return habits.withColumn("segment", F.lit(0))
@@ -41,4 +43,5 @@ def card_segments(transactions: DataFrame, count: int = 5, attempts: int = 2) ->
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return best.transform(points).select(*habits.columns, numbers[F.col("prediction")].alias("segment"))
+    segment = numbers[F.col("prediction")].alias("segment")
+    return best.transform(points).select(*habits.columns, segment)

@@ -15,9 +15,8 @@ def linked_groups(transactions: DataFrame) -> DataFrame:
     A group is named after its smallest card number. Cards that share something are linked to the
     smallest of them only, so an address with a million cards makes a million links.
     """
-    holders = materialize(
-        transactions.groupBy("cc_num", "ssn", "street", "zip").agg(F.bool_or(is_fraud()).alias("fraud"))
-    )
+    has_fraud = F.bool_or(is_fraud()).alias("fraud")
+    holders = materialize(transactions.groupBy("cc_num", "ssn", "street", "zip").agg(has_fraud))
     person = F.concat(F.lit("ssn "), "ssn")
     address = F.concat(F.lit("address "), F.col("zip").cast("string"), F.lit(" "), "street")
     traits = holders.select("cc_num", F.explode(F.array(person, address)).alias("trait")).dropna()
@@ -38,11 +37,12 @@ def linked_groups(transactions: DataFrame) -> DataFrame:
     groups = cards.groupBy("group_id").agg(
         F.count("*").alias("group_cards"), F.count_if("fraud").alias("group_fraud_cards")
     )
-    return lookup(cards, checkpoint(groups), ["group_id"], "inner").select("cc_num", *groups.columns)
+    members = lookup(cards, checkpoint(groups), ["group_id"], "inner")
+    return members.select("cc_num", *groups.columns)
 
 
 def reissue_chains(status_log: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each logged card with its original card, the reissues since, and the fraud on earlier numbers.
+    """Each logged card with its original, the reissues since, and the fraud on earlier numbers.
 
     A card's predecessor is the first one that the log names for it. If following predecessors
     runs in a circle, the three values are null.

@@ -13,7 +13,8 @@ def linked_card_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_reissue_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card traced back through its replacements, with the fraud on earlier numbers."""
-    return cards.reissue_chains(CARD_STATUS_LOG.read(spark, data_dir), HISTORY.read(spark, data_dir))
+    status_log = CARD_STATUS_LOG.read(spark, data_dir)
+    return cards.reissue_chains(status_log, HISTORY.read(spark, data_dir))
 
 
 def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,8 @@ def propagate_risk(transactions: DataFrame, passes: int = 10, inherited: float =
     ):
         for _ in range(passes):
             merchants = to_merchants(cards)
-            cards = to_cards(merchants).join(bases, "cc_num").select("cc_num", blended.alias("risk"))
-            cards = materialize(cards)
+            reached = to_cards(merchants).join(bases, "cc_num")
+            cards = materialize(reached.select("cc_num", blended.alias("risk")))
     named = [
         nodes.select(F.lit(kind).alias("kind"), F.col(name).alias("name"), "risk")
         for kind, name, nodes in (("card", "cc_num", cards), ("merchant", "merchant", merchants))

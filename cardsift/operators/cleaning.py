@@ -6,7 +6,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from cardsift.config import ConfigError, PeriodMap, Rules, Schema
 from cardsift.functions.clock import period_of, utc_hour, weekday_name
@@ -22,7 +21,7 @@ def is_incomplete(rows: DataFrame, critical: Sequence[str]) -> Column:
     """Whether a row has null or NaN in a critical column."""
     if absent := [name for name in critical if name not in rows.columns]:
         raise ConfigError(f"the input lacks the critical columns {absent}")
-    floats = {each.name for each in rows.schema if isinstance(each.dataType, DoubleType | FloatType)}
+    floats = {name for name, kind in rows.dtypes if kind in ("double", "float")}
     missing = (
         (F.nanvl(column(name), F.lit(None)) if name in floats else column(name)).isNull()
         for name in critical
@@ -85,7 +84,7 @@ def for_publication(rows: DataFrame, partition_keys: Sequence[str] = ()) -> Data
 
     A folder name cannot tell null from empty text, so both get the placeholder.
     """
-    text = {each.name for each in rows.schema if isinstance(each.dataType, StringType)}
+    text = {name for name, kind in rows.dtypes if kind == "string"}
     named = {
         name: F.coalesce(empty_as_null(column(name)), F.lit(UNKNOWN_CATEGORY))
         for name in ("category", *partition_keys)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from cardsift.config import Field, Schema
 from cardsift.functions.parsing import column, empty_as_null, parse_as
@@ -41,7 +40,8 @@ def conform(rows: DataFrame, schema: Schema, strict: bool = False) -> DataFrame:
     columns that are absent are skipped; undeclared ones and those that are typed already pass.
     """
     rows = merge_time(rows)
-    return rows.withColumns({name: _typed(schema.field(name), strict) for name in _text_fields(rows)})
+    typed = {name: _typed(schema.field(name), strict) for name in _text_fields(rows)}
+    return rows.withColumns(typed)
 
 
 def in_declared_order(rows: DataFrame, schema: Schema) -> DataFrame:
@@ -59,8 +59,7 @@ def _has_time_parts(rows: DataFrame) -> bool:
 
 
 def _text_fields(rows: DataFrame) -> list[str]:
-    text = (field.name for field in rows.schema if isinstance(field.dataType, StringType))
-    return [name for name in text if name not in ARRIVAL_COLUMNS]
+    return [name for name, kind in rows.dtypes if kind == "string" and name not in ARRIVAL_COLUMNS]
 
 
 def _typed(field: Field, strict: bool) -> Column:

@@ -1,6 +1,6 @@
 """Graph algorithms on edge tables. Each needs a logarithmic number of passes, not one per hop."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.operators.joins import lookup
@@ -15,8 +15,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     It never adds edges and never gathers a node's neighbours, so hubs are harmless.
     """
     left, right = (F.col(name) for name in edges.columns)
-    ends = [F.greatest(left, right).alias("node"), F.least(left, right).alias("root")]
-    links = materialize(edges.where(left != right).select(*ends).distinct())
+    links = _as_links(edges.where(left != right), F.greatest(left, right), F.least(left, right))
     while not _is_star_forest(links):
         links = _small_star(_large_star(links))
     return links
@@ -29,10 +28,8 @@ def follow_to_origin(steps: DataFrame) -> DataFrame:
     `weight`, and leaves out nodes whose path runs into a circle. Each pass replaces a node's parent
     by its parent's parent, and only unfinished paths take part.
     """
-    start = steps.select(
-        "node", "parent", F.lit(1).cast("bigint").alias("hops"), "weight", F.lit(False).alias("done")
-    )
-    paths = materialize(start)
+    start = {"hops": F.lit(1).cast("bigint"), "done": F.lit(False)}
+    paths = materialize(steps.select("node", "parent", "weight").withColumns(start))
     unfinished = paths.count()
     while unfinished:
         paths = materialize(_doubled(paths))
@@ -67,14 +64,18 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link from its lower end to that end's smallest neighbour, if that is lower still."""
+    """Move each link from its lower end to that end's smallest neighbour, if that is lower."""
     lower = _smallest_neighbours(links).withColumnRenamed("node", "root")
     moved = lookup(links, lower, ["root"])
-    return materialize(moved.select("node", F.coalesce("smallest", "root").alias("root")).distinct())
+    return _as_links(moved, F.col("node"), F.coalesce("smallest", "root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its lower neighbours, to the lowest of them."""
     joined = lookup(links, _smallest_neighbours(links), ["node"], "inner")
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return materialize(joined.select(node.alias("node"), F.col("smallest").alias("root")).distinct())
+    return _as_links(joined, node, F.col("smallest"))
+
+
+def _as_links(rows: DataFrame, higher: Column, lower: Column) -> DataFrame:
+    return materialize(rows.select(higher.alias("node"), lower.alias("root")).distinct())

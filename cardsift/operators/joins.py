@@ -53,7 +53,7 @@ class SaltedRows:
         origin = skew.origin()
         no_key = reduce(Column.__or__, (F.col(name).isNull() for name in on))
         salt = F.when(no_key, origin).otherwise(F.pmod(origin, F.coalesce(_SALTS, F.lit(1))))
-        self.rows = rows.join(self._large_keys, self._on, "left").withColumn(_SALT, salt).drop(_SALTS)
+        self.rows = self._with_salt(rows, salt)
 
     def keep_partitioned(self) -> "SaltedRows":
         """Shuffle and cache the rows, so that repeated joins move only their tables."""
@@ -64,8 +64,11 @@ class SaltedRows:
 
     def join(self, table: DataFrame, how: str) -> DataFrame:
         every_salt = F.sequence(F.lit(0), F.coalesce(_SALTS, F.lit(1)) - 1)
-        copies = table.join(self._large_keys, self._on, "left").withColumn(_SALT, F.explode(every_salt))
-        return self.rows.join(copies.drop(_SALTS), [*self._on, _SALT], how).drop(_SALT)
+        copies = self._with_salt(table, F.explode(every_salt))
+        return self.rows.join(copies, [*self._on, _SALT], how).drop(_SALT)
+
+    def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(self._large_keys, self._on, "left").withColumn(_SALT, salt).drop(_SALTS)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

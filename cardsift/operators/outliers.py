@@ -10,7 +10,7 @@ from cardsift.functions.parsing import column, is_finite
 
 
 def spread_of(value: Column) -> Column:
-    """Aggregate finite values to a struct of their `mean` and sample `stddev`, null if undefined."""
+    """Aggregate finite values to a struct of `mean` and sample `stddev`, null if undefined."""
     finite = F.when(is_finite(value), value.cast("double"))
     stddev = F.stddev_samp(finite)
     # Merging partial results can leave equal values with a deviation just above zero.
@@ -23,7 +23,8 @@ def spread_of(value: Column) -> Column:
 
 def as_constant(spread: Row) -> Column:
     """A measured spread as a literal, so that every later step compares with the same bounds."""
-    return F.struct(*(F.lit(spread[name]).cast("double").alias(name) for name in ("mean", "stddev")))
+    values = spread.asDict().items()
+    return F.struct(*(F.lit(value).cast("double").alias(name) for name, value in values))
 
 
 def measure_spread(rows: DataFrame, name: str) -> Column:

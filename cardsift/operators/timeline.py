@@ -56,7 +56,8 @@ class Timeline:
         # cuts themselves to the rows would copy them once per row.
         spark, cuts = like.sparkSession, found["cuts"].combine_chunks()
         stretches = found.select(self._key).append_column(_FIRST_CUT, cuts.offsets[:-1])
-        self._large_keys = spark.createDataFrame(stretches.append_column(_CUTS, cuts.value_lengths()))
+        stretches = stretches.append_column(_CUTS, cuts.value_lengths())
+        self._large_keys = spark.createDataFrame(stretches)
         everything = pa.ListArray.from_arrays([0, len(cuts.values)], cuts.values)
         self._cuts = spark.createDataFrame(pa.table({"cuts": everything})).scalar()
         self._search_steps = max(cuts.value_lengths().to_pylist(), default=0).bit_length()
@@ -98,7 +99,8 @@ class Timeline:
         if self._has_large_instant:
             merged = events.groupBy(*self._key, *self._order).agg(*_aggregates(totals))
         both = rows.withColumn(_IS_ROW, F.lit(True)).unionByName(merged, allowMissingColumns=True)
-        return self._accumulate(both, events, totals, self._up_to_row()).where(_IS_ROW).drop(_IS_ROW)
+        accumulated = self._accumulate(both, events, totals, self._up_to_row())
+        return accumulated.where(_IS_ROW).drop(_IS_ROW)
 
     def _find_large_keys(self, like: DataFrame) -> DataFrame:
         """The keys that fill a share or more, with the positions at which their shares end."""

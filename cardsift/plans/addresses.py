@@ -24,7 +24,8 @@ def address_history(transactions: DataFrame) -> DataFrame:
     timeline = Timeline(moments, ["cc_num"], [TIME, "street", "state"])
     has_moved = ~address.eqNullSafe(F.col(PREVIOUS).dropFields(TIME))
     moves = checkpoint(timeline.with_previous(moments).where(has_moved).drop(PREVIOUS))
-    versions = checkpoint(timeline.with_running(moves.withColumn("version", F.lit(1)), {"version": SUM}))
+    numbered = timeline.with_running(moves.withColumn("version", F.lit(1)), {"version": SUM})
+    versions = checkpoint(numbered)
     ends = versions.select(
         "cc_num", (F.col("version") - 1).alias("version"), F.col(TIME).alias("valid_to")
     )

@@ -33,7 +33,7 @@ def merge_deliveries(
         stored = stored.withColumn("delivered_at", F.lit(None).cast("timestamp"))
     has_id = F.col("trans_num").isNotNull()
     versions = usable_rows(delivered, schema, rules).where(has_id).select(stored.columns)
-    # The remaining columns settle what PRECEDENCE leaves open, so that every run picks the same row.
+    # The other columns settle what PRECEDENCE leaves open, so that every run picks the same row.
     order = [*PRECEDENCE, *(name for name in stored.columns if name not in PRECEDENCE)]
     best = top_per_group(versions, ["trans_num"], [F.desc(name) for name in order], 1)
     known = stored.where(has_id).groupBy("trans_num").agg(

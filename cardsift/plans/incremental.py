@@ -79,11 +79,12 @@ class DeliveryDataset:
         """Per delivery, how many rows came, were dropped, were trimmed and are in the dataset."""
         published = self.read().groupBy("source_file").agg(*fraud_counts())
         found = self._ledger.entries().join(published, "source_file", "left").fillna(0)
+        trimmed = F.col("rows_in") - F.col("rows_dropped") - F.col("transactions")
         return found.select(
             "source_file",
             "rows_in",
             "rows_dropped",
-            (F.col("rows_in") - F.col("rows_dropped") - F.col("transactions")).alias("rows_trimmed"),
+            trimmed.alias("rows_trimmed"),
             F.col("transactions").alias("rows_published"),
             F.col("total_fraud").alias("fraud_published"),
         )

@@ -38,9 +38,9 @@ def rejection_reason(
 def quarantine(
     delivered: DataFrame, accepted_path: str, rejected_path: str, rules: Rules, schema: Schema
 ) -> DataFrame:
-    """Write the accepted rows curated, and the rejected as delivered with their `reason`.
+    """Write the accepted rows curated; write and return the rejected as delivered, with a `reason`.
 
-    Both are judged by the same measured bounds, so each row goes to exactly one. Returns the rejected.
+    Both are judged by the same measured bounds, so each row goes to exactly one side.
     """
     typed = conform(delivered, schema)
     spreads = curation.measure(typed, rules)
@@ -52,7 +52,7 @@ def quarantine(
 def judge_deliveries(
     delivered: DataFrame, rules: Rules, schema: Schema, max_bad_pct: float = 10
 ) -> DataFrame:
-    """One verdict per `source_file`: it passes if at most `max_bad_pct` of its rows are unusable."""
+    """One verdict per `source_file`: it passes with at most `max_bad_pct` unusable rows."""
     marked = cleaning.mark_incomplete(conform(delivered, schema), rules)
     counts = marked.groupBy("source_file").agg(*cleaning.intake_counts())
     rows_in, rows_bad = F.col("rows_in"), F.col("rows_dropped")

@@ -1,4 +1,4 @@
-"""A copy for analysts, in which cards stay linkable but neither they nor their holders are named."""
+"""A copy for analysts, in which cards stay linkable but no card or holder is named."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

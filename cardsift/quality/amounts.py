@@ -95,8 +95,8 @@ def repeated_trim(transactions: DataFrame, threshold: float = 3) -> DataFrame:
             low, high = max(now.low, now.mean - reach), min(now.high, now.mean + reach)
             if (low, high) != (now.low, now.high):
                 after = _describe(amounts.where(F.col("amt").between(low, high)), now.mean)
-        removed = now.rows - after.rows
-        steps.append((len(steps) + 1, now.rows, now.mean, now.stddev, removed, now.fraud - after.fraud))
+        removed, fraud_removed = now.rows - after.rows, now.fraud - after.fraud
+        steps.append((len(steps) + 1, now.rows, now.mean, now.stddev, removed, fraud_removed))
         if not removed:
             break
         now = after
@@ -108,7 +108,9 @@ def repeated_trim(transactions: DataFrame, threshold: float = 3) -> DataFrame:
     )
 
 
-def drift(history: DataFrame, delivered: DataFrame, edges: Sequence[float] = DRIFT_EDGES) -> DataFrame:
+def drift(
+    history: DataFrame, delivered: DataFrame, edges: Sequence[float] = DRIFT_EDGES
+) -> DataFrame:
     """The population stability index of the amounts, per category that both sides have.
 
     As a rule of thumb, under 0.1 is stable and over 0.25 a real shift. One row is added to every
@@ -144,7 +146,7 @@ class _Amounts(NamedTuple):
 
 
 def _describe(amounts: DataFrame, centre: float, refine: bool = True) -> _Amounts:
-    """Describe counted amounts in one pass, from their sums of offsets and squares about `centre`."""
+    """Describe counted amounts in one pass, from sums of offsets and squares about `centre`."""
     count, offset = F.col("transactions"), F.col("amt") - centre
     rows, fraud, low, high, offsets, squares = amounts.agg(
         total(count),

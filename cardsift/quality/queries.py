@@ -83,8 +83,8 @@ def outlier_filter_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts over three deviations from the mean of their own category."""
-    rows = HISTORY.read(spark, data_dir).select("trans_num", "cc_num", "category", "amt", "is_fraud")
-    return amounts.category_outliers(rows)
+    listed = ["trans_num", "cc_num", "category", "amt", "is_fraud"]
+    return amounts.category_outliers(HISTORY.read(spark, data_dir).select(listed))
 
 
 def robust_amount_fences(spark: SparkSession, data_dir: str) -> DataFrame:

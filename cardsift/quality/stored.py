@@ -31,7 +31,7 @@ def consistency_violations(transactions: DataFrame) -> DataFrame:
     """Per rule of `impossibilities`, the rows and the cards that break it."""
     rules = impossibilities()
     verdicts = F.array(*(F.when(is_broken, name) for name, is_broken in rules.items()))
-    broken = transactions.select(F.explode(verdicts).alias("rule"), "cc_num").dropna(subset=["rule"])
+    broken = transactions.select(F.explode(verdicts).alias("rule"), "cc_num").dropna()
     every_rule = labels(transactions.sparkSession, "rule", list(rules))
     return (
         broken.unionByName(every_rule, allowMissingColumns=True)

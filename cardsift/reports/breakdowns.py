@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsift.config import PeriodMap
 from cardsift.functions.clock import completed_years, period_of, utc_date, utc_hour, utc_month
-from cardsift.functions.measures import fraud_counts, fraud_rate, summed, total
+from cardsift.functions.measures import fraud_counts, fraud_rate, summed
 from cardsift.functions.parsing import parse_date
 from cardsift.layout import TIME
 from cardsift.sources.workspace import checkpoint
@@ -42,7 +42,7 @@ def by_age_and_gender(transactions: DataFrame) -> DataFrame:
     """Fraud per gender and decade of the holder's age on the day of the transaction."""
     age = F.col("age")
     decade = F.floor(age / 10) * 10
-    band = F.when(age >= 0, F.concat(decade.cast("string"), F.lit("-"), (decade + 9).cast("string")))
+    band = F.when(age >= 0, F.concat_ws("-", decade.cast("string"), (decade + 9).cast("string")))
     return (
         transactions.withColumn("born", parse_date(F.col("dob")))
         .withColumn("age", completed_years(F.col("born"), utc_date(F.col(TIME))))
@@ -83,7 +83,7 @@ def fraud_patterns(
     names = list(attributes)
     keys = (value.alias(name) for name, value in attributes.items())
     cells = checkpoint(transactions.groupBy(*keys).agg(*fraud_counts()))
-    all_rows, all_fraud = cells.agg(total(F.col("transactions")), total(F.col("total_fraud"))).first()
+    all_rows, all_fraud = cells.agg(*summed("transactions", "total_fraud")).first()
     subsets = [subset for size in range(max_attributes) for subset in combinations(names, size + 1)]
     fixes_null = sum(((F.grouping(name) == 0) & F.col(name).isNull()).cast("int") for name in names)
     patterns = cells.groupingSets(subsets, *names).agg(

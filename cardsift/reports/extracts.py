@@ -33,4 +33,5 @@ def review_sample(transactions: DataFrame, size: int = 50, seed: int = 0) -> Dat
     drawn = top_per_group(candidates, stratum, [lot, *REVIEW_COLUMNS], size)
     sizes = candidates.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return drawn.join(sizes, stratum).select(*REVIEW_COLUMNS, "stratum_size", weight.alias("weight"))
+    sample = drawn.join(sizes, stratum)
+    return sample.select(*REVIEW_COLUMNS, "stratum_size", weight.alias("weight"))

@@ -38,8 +38,8 @@ def hotspots(transactions: DataFrame) -> DataFrame:
         .agg(*fraud_counts())
     )
     around = (
-        F.struct((F.col("lat") + north).alias("cell_lat"), (F.col("long") + east).alias("cell_long"))
-        for north, east in product((-1, 0, 1), repeat=2)
+        F.struct((F.col("lat") + up).alias("cell_lat"), (F.col("long") + right).alias("cell_long"))
+        for up, right in product((-1, 0, 1), repeat=2)
     )
     own = (F.col("lat") == F.col("cell_lat")) & (F.col("long") == F.col("cell_long"))
     return (

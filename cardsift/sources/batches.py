@@ -44,8 +44,8 @@ class BatchFolder:
         numbers = self.numbers() if numbers is None else numbers
         if not numbers:
             raise datasets.NotPublishedError(f"No batch is complete at {self.path}.")
-        schema = datasets.stored_schema(self.spark, self._folder(numbers[-1])).add(BATCH, LongType())
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        schema = datasets.stored_schema(self.spark, self._folder(numbers[-1]))
+        reader = self.spark.read.schema(schema.add(BATCH, LongType())).option("basePath", self.path)
         return reader.parquet(*map(self._folder, numbers))
 
     def latest(self) -> DataFrame:

@@ -45,7 +45,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Read a complete dataset. Partition columns come last."""
     if not is_complete(spark, path):
-        raise NotPublishedError(f"No data is published at {path}. Run the job that writes it first.")
+        raise NotPublishedError(f"No data is published at {path}. Run the job that writes it.")
     return spark.read.schema(stored_schema(spark, path)).parquet(path)
 
 
@@ -65,6 +65,5 @@ def stored_schema(spark: SparkSession, path: str) -> StructType:
     if storage.exists(spark, schema_file):
         return StructType.fromJson(json.loads(storage.read_text(spark, schema_file)))
     guessed = spark.read.parquet(path).schema
-    return StructType(
-        [StructField(each.name, StringType()) if each.name == "category" else each for each in guessed]
-    )
+    as_text = StructField("category", StringType())
+    return StructType([as_text if field.name == as_text.name else field for field in guessed])

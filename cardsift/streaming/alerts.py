@@ -1,4 +1,4 @@
-"""Alerts on the stream of stored transactions. Each job returns its output as it stands at the end."""
+"""Alerts on the stream of stored transactions. Each job returns its output when it ends."""
 
 from collections.abc import Sequence
 
@@ -16,10 +16,13 @@ from cardsift.sources.workspace import checkpoint
 from cardsift.streaming.job import StreamJob, thin_copies
 
 _TRANSACTION = ["cc_num", "trans_num", "unix_time"]
+_OVERTURNED = [
+    "update_id", "trans_num", "cc_num", "amt", "previous_is_fraud", "is_fraud", "decided_at"
+]
 
 
 def fast_repeats(job: StreamJob, transactions: DataFrame, seconds: float) -> DataFrame:
-    """Append an alert, once, for each transaction less than `seconds` after the card's previous one.
+    """Append an alert, once, for each transaction under `seconds` after the card's previous one.
 
     A late row can make an alert of one that came long before, so every transaction is remembered,
     in a table. A batch is screened together with just its remembered neighbours in time. An alert
@@ -85,13 +88,14 @@ def merchant_spikes(
     length: str = "24 hours",
     slide: str = "6 hours",
 ) -> DataFrame:
-    """Keep a table of the sliding windows in which a merchant has at least `min_fraud` fraud rows."""
+    """Keep a table of the sliding windows in which a merchant has `min_fraud` or more frauds."""
     spikes = (
         transactions.where(F.col(TIME).isNotNull() & (F.col("merchant") != UNKNOWN_MERCHANT))
         .groupBy("merchant", F.window(TIME, length, slide))
         .agg(*fraud_counts())
         .where(F.col("total_fraud") >= min_fraud)
-        .select("merchant", F.col("window.start").alias("window_start"), "transactions", "total_fraud")
+        .withColumn("window_start", F.col("window.start"))
+        .select("merchant", "window_start", "transactions", "total_fraud")
     )
     read = job.upsert("spikes", spikes, ["merchant", "window_start"])
     job.wait()
@@ -114,14 +118,15 @@ def overturned_labels(
         "trans_num", "cc_num", "amt", F.col("is_fraud").alias("previous_is_fraud"), TIME
     )
     verdicts = updates.select("update_id", "trans_num", "is_fraud", "decided_at").dropna()
-    stored = thin_copies(stored).withColumn("salt", F.pmod(F.xxhash64(*stored.columns), F.lit(salts)))
+    own_salt = F.pmod(F.xxhash64(*stored.columns), F.lit(salts))
     every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1)))
+    stored = thin_copies(stored).withColumn("salt", own_salt)
     verdicts = thin_copies(verdicts).dropDuplicates().withColumn("salt", every_salt)
     in_time = seconds_between(F.col(TIME), F.col("decided_at")).between(0, within_days * DAY)
     matches = (
         stored.join(verdicts, ["trans_num", "salt"])
         .where(in_time & (F.col("is_fraud") != F.col("previous_is_fraud")))
-        .select("update_id", "trans_num", "cc_num", "amt", "previous_is_fraud", "is_fraud", "decided_at")
+        .select(_OVERTURNED)
     )
     read = job.append("matches", matches.dropDuplicates())
     job.wait()
@@ -136,7 +141,7 @@ def _filed_by_day(rows: DataFrame) -> DataFrame:
 def _neighbours(
     arrived: DataFrame, seen: DataFrame, seconds: float
 ) -> tuple[DataFrame, Sequence[int]]:
-    """The seen rows that may be within `seconds` of an arrived row of their card, and their days."""
+    """The seen rows that may be within `seconds` of an arrival on their card, and their days."""
     time = F.col("unix_time")
     cell = _span(time, seconds)
     around = F.explode(F.array(cell - 1, cell, cell + 1)).alias(CELL)

@@ -39,10 +39,13 @@ def deduplicate(job: StreamJob, delivered: DataFrame) -> DataFrame:
     return read()
 
 
-def category_report(job: StreamJob, delivered: DataFrame, rules: Rules, schema: Schema) -> DataFrame:
+def category_report(
+    job: StreamJob, delivered: DataFrame, rules: Rules, schema: Schema
+) -> DataFrame:
     """Keep size, fraud count and fraud rate per category current."""
     usable = cleaning.usable_rows(delivered, schema, rules)
-    read = job.upsert("report", headline.per_group(usable, F.col("category"), "category"), ["category"])
+    report = headline.per_group(usable, F.col("category"), "category")
+    read = job.upsert("report", report, ["category"])
     job.wait()
     return read()
 
@@ -61,7 +64,8 @@ def hourly_fraud(
         usable.where(~too_late)
         .groupBy(F.window(TIME, "1 hour"))
         .agg(*fraud_counts(), F.max("amt").alias("max_amt"))
-        .select(F.col("window.start").alias("window_start"), "transactions", "total_fraud", "max_amt")
+        .withColumn("window_start", F.col("window.start"))
+        .select("window_start", "transactions", "total_fraud", "max_amt")
     )
     read = job.upsert("hours", hours, ["window_start"])
     job.append("late", usable.where(too_late))
@@ -70,7 +74,7 @@ def hourly_fraud(
 
 
 def card_state(job: StreamJob, delivered: DataFrame, rules: Rules, schema: Schema) -> DataFrame:
-    """Keep one row per card: its count, its latest payment by `unix_time`, and the multi-state flag."""
+    """Keep one row per card: its count, latest payment by `unix_time`, and multi-state flag."""
     payment = F.when(F.col("unix_time").isNotNull(), F.struct("unix_time", "amt"))
     several_states = screening.has_several_states(rules.defaults.get("state", UNKNOWN_PLACE))
     cards = cleaning.usable_rows(delivered, schema, rules).groupBy("cc_num").agg(

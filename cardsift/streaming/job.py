@@ -40,7 +40,7 @@ class StreamJob:
 
         def store(changed: DataFrame, number: int) -> None:
             if table.changes.has(number):
-                # A replayed batch is stored already, but must still be computed to update the state.
+                # A replayed batch is stored already, but the state only advances if it is computed.
                 changed.write.format("noop").mode("overwrite").save()
             else:
                 table.upsert(number, changed)
@@ -69,7 +69,7 @@ class StreamJob:
             self._running.clear()
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", storage.join(self._folder, "checkpoints", name))
+        writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
         self._running.append(writer.trigger(**self._trigger).start())
 
 

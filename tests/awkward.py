@@ -18,7 +18,9 @@ STEPS = (0, 0, 0, 1, 9, 10, 11, 299, 300, 301, 900, HOUR - 1, HOUR, HOUR + 1)
 LONG_STEPS = (DAY - 1, DAY, 2 * DAY, 2 * DAY + 1, 9 * DAY, 30 * DAY, 30 * DAY + 1)
 AMOUNTS = (-5.0, 0.0, 0.005, 0.5, 1.005, 2.675, 2.99, 3.0, 10.0, 25.0, 99.99, 100.0, 200.0, 250.0)
 LARGE_AMOUNTS = (1000.0, 10_000.0, 10_000.01, 20_000.0, 20_000.5)
-CARDS = ("0042", "00420000", "Z9", "a1", "é7", "😀8", "～9", *(f"99000000000000{n:02}" for n in range(24)))
+CARDS = (
+    "0042", "00420000", "Z9", "a1", "é7", "😀8", "～9", *(f"99000000000000{n:02}" for n in range(24))
+)
 BUSY_CARD = "9900000000000000"
 CATEGORIES = ("007", "food/drink", "fee=late", "fuel ", "fuel", "Fuel", "saúde", "desconhecido")
 MERCHANTS = (
@@ -29,9 +31,20 @@ POSITIONS = (
     (40.5, -70.2), (40.6, -70.25), (41.0, -71.0), (42.2, -71.0), (-33.9, 151.2), (33.9, -28.8),
     (90.0, 180.0), (-90.0, -180.0), (0.0, -70.0), (40.0, 0.0), (999.0, 999.0),
 )
-BIRTHS = ("1980-02-29", "2004-02-29", "1994-03-01", "1901-12-31", "2030-01-01", "1990-13-40", "1990-1-1", None)
+BIRTHS = (
+    "1980-02-29",
+    "2004-02-29",
+    "1994-03-01",
+    "1901-12-31",
+    "2030-01-01",
+    "1990-13-40",
+    "1990-1-1",
+    None,
+)
 BAD_INTEGERS = (" 1 ", "+1", "007", "-0", "1.0", "1,200", "2147483648", "Y", " ", "\t1", "١")
-BAD_DECIMALS = (" 5.5 ", "+.5", "5.", "1e2", "12,50", "$5", "NaN", "Infinity", "1e999", "1d", "0x1p3", " ")
+BAD_DECIMALS = (
+    " 5.5 ", "+.5", "5.", "1e2", "12,50", "$5", "NaN", "Infinity", "1e999", "1d", "0x1p3", " "
+)
 BAD_DATES = ("2024-09-31", "2023-02-29", "15/10/2024", "2024-3-01", " 2024-03-01", "0000-01-01")
 BAD_TIMES = ("24:00:00", "7:15:00", "23:59:60", "10:15", "10:15:00.5", "10:15:00 ")
 
@@ -43,16 +56,22 @@ def history_rows(seed: int = 1, count: int = 900) -> list[dict]:
     rows = []
     for number in range(count):
         card = BUSY_CARD if number % 3 == 0 else draw.choice(CARDS)
-        clocks[card] += timedelta(seconds=draw.choice(LONG_STEPS if draw.random() < 0.06 else STEPS))
+        clocks[card] += timedelta(
+            seconds=draw.choice(LONG_STEPS if draw.random() < 0.06 else STEPS)
+        )
+        # The first cards form a chain, linked in turn by a shared holder and a shared house.
         holder = CARDS.index(card)
+        house = (holder + 1) // 2 if holder < 9 else holder
         home, sale = (draw.choice(POSITIONS[: draw.choice((2, 2, None))]) for _ in range(2))
         row = {
             "ssn": f"900-00-{holder // 2 if holder < 12 else holder:04}",
             "cc_num": card,
             "gender": draw.choice(("F", "M", "f", None)),
-            "street": f"{(holder + 1) // 2 if holder < 9 else holder} {draw.choice(('Lane',) * 5 + ('Row',))}",
+            "street": f"{house} {draw.choice(('Lane',) * 5 + ('Row',))}",
             "city": "Dweplo",
-            "state": draw.choice(("AA", "Não informado", "AA" if holder % 3 else "aa", "AA" if holder % 4 else "BB")),
+            "state": draw.choice(
+                ("AA", "Não informado", "AA" if holder % 3 else "aa", "AA" if holder % 4 else "BB")
+            ),
             "zip": draw.choice((1234, 1234, None)),
             "lat": home[0],
             "long": home[1],
@@ -60,7 +79,9 @@ def history_rows(seed: int = 1, count: int = 900) -> list[dict]:
             "trans_num": f"t{draw.randrange(count * 2)}",
             "unix_time": int(clocks[card].timestamp()) + draw.choice((0,) * 12 + (-7,)),
             "amt": draw.choice(LARGE_AMOUNTS if draw.random() < 0.03 else AMOUNTS),
-            "is_fraud": draw.choice((0, 0, 0, 0, 0, 2, 1 if holder % 5 != 1 else 0, int(sale[0] < 40))),
+            "is_fraud": draw.choice(
+                (0, 0, 0, 0, 0, 2, 1 if holder % 5 != 1 else 0, int(sale[0] < 40))
+            ),
             "merchant": draw.choice(MERCHANTS[: draw.choice((2, None))]),
             "merch_lat": sale[0],
             "merch_long": sale[1],
@@ -72,8 +93,13 @@ def history_rows(seed: int = 1, count: int = 900) -> list[dict]:
                 row[name] = None
         rows.append(row)
     restated = [row | {"amt": 77.0, "is_fraud": 1} for row in draw.sample(rows, 20)]
-    copied = next(row for row in rows[count // 2 :] if row["is_fraud"] == 1 and None not in row.values())
-    steady = [rows[1] | {"cc_num": "steady", "amt": 0.1, TIME: at(f"2024-03-01 00:{n:02}:00")} for n in range(14)]
+    copied = next(
+        row for row in rows[count // 2 :] if row["is_fraud"] == 1 and None not in row.values()
+    )
+    steady = [
+        rows[1] | {"cc_num": "steady", "amt": 0.1, TIME: at(f"2024-03-01 00:{n:02}:00")}
+        for n in range(14)
+    ]
     spike = steady[0] | {"amt": 50.0, TIME: at("2024-03-02 00:00:00")}
     rows += [*draw.sample(rows, 40), *restated, *[copied] * 120, *steady, spike]
     draw.shuffle(rows)
@@ -86,11 +112,24 @@ def delivery_rows(seed: int = 2) -> list[dict]:
     rows = []
     for stored in history_rows(seed, 600):
         time: datetime = stored[TIME] or at("2024-03-01 00:00:00")
-        row = {name: None if stored.get(name) is None else str(stored[name]) for name in EXPORT_FIELDS}
-        row |= {"trans_date": f"{time:%Y-%m-%d}", "trans_time": f"{time:%H:%M:%S}", "acct_num": "77"}
-        row["source_file"] = draw.choice(("big.csv", "big.csv", "a.csv", "A.csv", "b c.csv", "bad.csv"))
-        row["delivered_at"] = time + timedelta(seconds=draw.choice((-DAY, 0, 3 * DAY, 3 * DAY + 1, 20 * DAY)))
-        damage = {"amt": BAD_DECIMALS, "lat": BAD_DECIMALS, "trans_date": BAD_DATES, "trans_time": BAD_TIMES}
+        row = {
+            name: None if stored.get(name) is None else str(stored[name]) for name in EXPORT_FIELDS
+        }
+        row |= {
+            "trans_date": f"{time:%Y-%m-%d}", "trans_time": f"{time:%H:%M:%S}", "acct_num": "77"
+        }
+        row["source_file"] = draw.choice(
+            ("big.csv", "big.csv", "a.csv", "A.csv", "b c.csv", "bad.csv")
+        )
+        row["delivered_at"] = time + timedelta(
+            seconds=draw.choice((-DAY, 0, 3 * DAY, 3 * DAY + 1, 20 * DAY))
+        )
+        damage = {
+            "amt": BAD_DECIMALS,
+            "lat": BAD_DECIMALS,
+            "trans_date": BAD_DATES,
+            "trans_time": BAD_TIMES,
+        }
         damage |= dict.fromkeys(("is_fraud", "unix_time", "zip"), BAD_INTEGERS)
         for name in EXPORT_FIELDS:
             if draw.random() < (0.2 if row["source_file"] == "bad.csv" else 0.012):
@@ -102,13 +141,17 @@ def delivery_rows(seed: int = 2) -> list[dict]:
 
 
 def landing_lines(deliveries: list[dict]) -> list[dict]:
-    """A landing folder of files with different headers, ragged lines and things that are no deliveries."""
+    """A landing folder with different headers, ragged lines and files that are no deliveries."""
+
+    def quoted(text: str) -> str:
+        return '"' + text.replace('"', '\\"') + '"' if "|" in text or '"' in text else text
 
     def line(values: list[str | None]) -> str:
-        quoted = ('"' + v.replace('"', '\\"') + '"' if v and {"|", '"'} & set(v) else v or "" for v in values)
-        return "|".join(quoted)
+        return "|".join(quoted(value or "") for value in values)
 
-    one_time = [TIME if name == "trans_date" else name for name in EXPORT_FIELDS if name != "trans_time"]
+    one_time = [
+        TIME if name == "trans_date" else name for name in EXPORT_FIELDS if name != "trans_time"
+    ]
     layouts = {
         "plain.csv": EXPORT_FIELDS,
         "reversed +50%.csv": EXPORT_FIELDS[::-1],
@@ -123,7 +166,9 @@ def landing_lines(deliveries: list[dict]) -> list[dict]:
     for place, (name, header) in enumerate(layouts.items()):
         timed = (row | {TIME: "2024-11-05 06:07:08"} for row in deliveries[place * 60 :][:60])
         body = [line([row.get(field) for field in header]) for row in timed]
-        files[name] = [line(header), *body, "", "   ", "short|line", body[0] + "|x|y", line(header), body[1]]
+        files[name] = [
+            line(header), *body, "", "   ", "short|line", body[0] + "|x|y", line(header), body[1]
+        ]
     return [
         {"file_name": name, "line_no": 10 * number - 30, "line": text}
         for name, lines in files.items()
@@ -139,12 +184,13 @@ def label_updates(history: list[dict], seed: int = 3) -> list[dict]:
     for number in range(200):
         row = draw.choice(judged)
         delay = draw.choice((-1, 0, 0, 7 * DAY, 7 * DAY + 1, 30 * DAY, 30 * DAY + 1, 91 * DAY))
+        is_dated = row[TIME] and number % 11
         updates.append(
             {
                 "update_id": draw.randrange(1000) * 1000 + number,
                 "trans_num": draw.choice((row["trans_num"],) * 10 + (None, "nowhere")),
                 "is_fraud": draw.choice((0, 1, 1, 2, None)),
-                "decided_at": row[TIME] + timedelta(seconds=delay) if row[TIME] and number % 11 else None,
+                "decided_at": row[TIME] + timedelta(seconds=delay) if is_dated else None,
                 "received_at": at("2024-09-01 00:00:00") - timedelta(days=number),
             }
         )
@@ -178,7 +224,9 @@ def provider_reports(history: list[dict], seed: int = 5) -> list[dict]:
         {
             "trans_num": draw.choice((row["trans_num"],) * 6 + ("", f"p{draw.randrange(9)}")),
             "cc_num": draw.choice((row["cc_num"],) * 9 + ("",)),
-            TIME: draw.choice(("2024-03-01 05:59:59", "2024-03-01 06:00:00", "2024-03-01", "", None)),
+            TIME: draw.choice(
+                ("2024-03-01 05:59:59", "2024-03-01 06:00:00", "2024-03-01", "", None)
+            ),
             "category": draw.choice((row["category"], "", None)),
             "amt": draw.choice((str(row["amt"]),) * 40 + BAD_DECIMALS),
             "is_fraud": draw.choice((str(row["is_fraud"]),) * 40 + BAD_INTEGERS),
@@ -190,7 +238,12 @@ def provider_reports(history: list[dict], seed: int = 5) -> list[dict]:
 
 
 def registry() -> list[dict]:
-    entries = [(9, "café um", "Late"), (2, "CAFÉ UM  ", "Early"), (3, "shop  1", None), (4, "Shop 1", "Late")]
+    entries = [
+        (9, "café um", "Late"),
+        (2, "CAFÉ UM  ", "Early"),
+        (3, "shop  1", None),
+        (4, "Shop 1", "Late"),
+    ]
     entries += [(5, "Shop 2", "Early"), (6, "Never used", "Idle"), (7, "Shop 3", "early")]
     return [dict(zip(("merchant_id", "merchant", "merchant_group"), entry)) for entry in entries]
 

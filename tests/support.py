@@ -85,7 +85,9 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
 
 
 @contextmanager
-def stop_before_commit(path_part: str, raises: type[Exception] = InterruptedError) -> Iterator[None]:
+def stop_before_commit(
+    path_part: str, raises: type[Exception] = InterruptedError
+) -> Iterator[None]:
     """Stop the job when it has written a dataset at such a path, but has not marked it complete."""
     write_text = storage.write_text
 

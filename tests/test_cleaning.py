@@ -22,7 +22,9 @@ def kept_amounts(spark, amounts, threshold=3):
 
 def test_each_quarter_of_the_day_has_its_period(spark):
     times = [at(f"2024-07-01 {hour:02}:40:00") for hour in (0, 5, 6, 11, 12, 17, 18, 23)]
-    enriched = cleaning.add_time_features(frame(spark, f"{TIME} timestamp", [(time,) for time in times]))
+    enriched = cleaning.add_time_features(
+        frame(spark, f"{TIME} timestamp", [(time,) for time in times])
+    )
     assert [row[-1] for row in rows_of(enriched)] == [
         period for period in ("Madrugada", "Manhã", "Tarde", "Noite") for _ in range(2)
     ]
@@ -34,7 +36,11 @@ def test_a_row_without_a_time_counts_as_night(spark):
 
 
 def test_null_or_nan_in_a_critical_column_drops_the_row(spark):
-    rows = frame(spark, "cc_num string, amt double", [("1", 50.0), (None, 75.0), ("3", float("nan")), ("", 1.0)])
+    rows = frame(
+        spark,
+        "cc_num string, amt double",
+        [("1", 50.0), (None, 75.0), ("3", float("nan")), ("", 1.0)],
+    )
     assert rows_of(cleaning.drop_incomplete(rows, ["cc_num", "amt"])) == [("1", 50.0), ("", 1.0)]
     assert cleaning.drop_incomplete(rows, []).count() == 4
 
@@ -45,7 +51,9 @@ def test_an_absent_critical_column_is_an_error(spark):
 
 
 def test_defaults_fill_only_gaps_and_skip_absent_columns(spark, rules):
-    rows = frame(spark, "merchant string, lat double", [("Shop", 1.5), (None, None), ("Shop", float("nan"))])
+    rows = frame(
+        spark, "merchant string, lat double", [("Shop", 1.5), (None, None), ("Shop", float("nan"))]
+    )
     filled = cleaning.fill_defaults(rows, rules.defaults)
     assert rows_of(filled) == [("Shop", 1.5), ("Desconhecido", 0.0), ("Shop", 0.0)]
 
@@ -75,7 +83,8 @@ def test_bounds_are_measured_after_incomplete_rows_are_gone(spark, rules, schema
     rows = [("1", "75", "0")] * 20 + [("1", "9000", "0")] + [(None, "1e9", "0")]
     delivered = frame(spark, "cc_num string, amt string, is_fraud string", rows)
     assert curation.curate(delivered, Settings(), rules, schema).count() == 20
-    assert curation.curate(delivered, Settings(use_z_score_filter=False), rules, schema).count() == 21
+    unfiltered = Settings(use_z_score_filter=False)
+    assert curation.curate(delivered, unfiltered, rules, schema).count() == 21
 
 
 def test_any_numeric_columns_can_have_an_outlier_rule(spark, schema):
@@ -87,22 +96,34 @@ def test_any_numeric_columns_can_have_an_outlier_rule(spark, schema):
 
 def test_date_and_time_fields_win_over_a_ready_made_time(spark, schema):
     layout = f"trans_date string, trans_time string, {TIME} string"
-    rows = [("2024-01-02", "03:04:05", "2020-01-01 00:00:00"), ("", "03:04:05", "2020-01-01 00:00:00")]
-    assert rows_of(conform(frame(spark, layout, rows), schema)) == [(datetime(2024, 1, 2, 3, 4, 5),), (None,)]
+    rows = [
+        ("2024-01-02", "03:04:05", "2020-01-01 00:00:00"), ("", "03:04:05", "2020-01-01 00:00:00")
+    ]
+    assert rows_of(conform(frame(spark, layout, rows), schema)) == [
+        (datetime(2024, 1, 2, 3, 4, 5),), (None,)
+    ]
 
 
 def test_undeclared_columns_pass_as_text_whatever_their_names(spark, schema):
-    typed = conform(frame(spark, "`till.no` string, zip string", [("007", "007"), ("", "")]), schema)
+    typed = conform(
+        frame(spark, "`till.no` string, zip string", [("007", "007"), ("", "")]), schema
+    )
     assert typed.columns == ["till.no", "zip"] and rows_of(typed) == [("007", 7), (None, None)]
 
 
 def test_strict_types_stop_at_malformed_text_but_not_at_gaps(spark, schema):
-    assert rows_of(conform(frame(spark, "zip string", [("",), (None,)]), schema, strict=True)) == [(None,)] * 2
+    gaps = frame(spark, "zip string", [("",), (None,)])
+    assert rows_of(conform(gaps, schema, strict=True)) == [(None,), (None,)]
     with pytest.raises(PySparkException, match="zip holds a value that is no valid int"):
         conform(frame(spark, "zip string", [("1.5",)]), schema, strict=True).collect()
 
 
 def test_publication_hides_internal_columns_and_names_every_partition(spark):
-    layout = "category string, job string, last string, acct_num string, profile string, time_diff int"
-    published = cleaning.for_publication(frame(spark, layout, [("", None, None, "1", "p", 5)]), ["job"])
-    assert published.first().asDict() == {"category": "desconhecido", "job": "desconhecido", "last": None}
+    layout = "category string, job string, last string, "
+    layout += "acct_num string, profile string, time_diff int"
+    published = cleaning.for_publication(
+        frame(spark, layout, [("", None, None, "1", "p", 5)]), ["job"]
+    )
+    assert published.first().asDict() == {
+        "category": "desconhecido", "job": "desconhecido", "last": None
+    }

@@ -50,7 +50,10 @@ def test_a_section_that_is_left_out_is_no_rule():
         ({"missing_values": {"critcal": ["amt"]}}, "critcal"),
         ({"fraud_detection": {"high_value": 5}}, "high_value"),
         ({"type_validation": {"number": ["amt"]}}, "number"),
-        ({"transaction_period_mapping": {"early": [1, 2], "late": [2, 3]}}, "hour 2 more than once"),
+        (
+            {"transaction_period_mapping": {"early": [1, 2], "late": [2, 3]}},
+            "hour 2 more than once",
+        ),
         ({"transaction_period_mapping": {"early": [1, 1]}}, "hour 1 more than once"),
         ({"transaction_period_mapping": {"late": [24]}}, "24"),
     ],
@@ -67,8 +70,12 @@ def test_period_map_comes_with_its_default():
 
 def test_yaml_and_json_say_the_same(tmp_path):
     yaml = pytest.importorskip("yaml")
-    content = {"validation": {"missing_values": {"critical": ["amt"], "non_critical": {"city": "Não"}}}}
-    (tmp_path / "rules.yaml").write_text(yaml.safe_dump(content, allow_unicode=True), encoding="utf-8")
+    content = {
+        "validation": {"missing_values": {"critical": ["amt"], "non_critical": {"city": "Não"}}}
+    }
+    (tmp_path / "rules.yaml").write_text(
+        yaml.safe_dump(content, allow_unicode=True), encoding="utf-8"
+    )
     (tmp_path / "rules.json").write_text(json.dumps(content))
     expected = Rules(critical=("amt",), defaults={"city": "Não"})
     assert load_rules(tmp_path / "rules.yaml") == load_rules(tmp_path / "rules.json") == expected
@@ -84,7 +91,9 @@ def test_mistakes_in_a_schema_are_refused(tmp_path, fields):
 
 
 def test_settings_of_other_tools_are_skipped_and_uris_kept(tmp_path):
-    (tmp_path / "settings.toml").write_text('environment = "local"\noptimized_data_path = "s3a://b/out/"')
+    (tmp_path / "settings.toml").write_text(
+        'environment = "local"\noptimized_data_path = "s3a://b/out/"'
+    )
     assert load_settings(tmp_path / "settings.toml").optimized_data_path == "s3a://b/out/"
 
 

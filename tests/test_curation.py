@@ -65,7 +65,10 @@ def partitions(folder: Path) -> set[str]:
 
 
 def codecs(folder: Path) -> set[str]:
-    return {pq.read_metadata(file).row_group(0).column(0).compression for file in folder.rglob("*.parquet")}
+    return {
+        pq.read_metadata(file).row_group(0).column(0).compression
+        for file in folder.rglob("*.parquet")
+    }
 
 
 def printed(capsys, *arguments: str) -> list[tuple]:
@@ -77,11 +80,15 @@ def test_deliveries_are_published_by_category(spark, settings_file, tmp_path, ca
     with caplog.at_level(logging.WARNING):
         published = curation.run(spark, settings_file)
     assert "Dropped 2 of 35 rows" in caplog.text
-    assert partitions(tmp_path / "published") == {"category=fuel", "category=007", "category=desconhecido"}
+    assert partitions(tmp_path / "published") == {
+        "category=fuel", "category=007", "category=desconhecido"
+    }
     assert codecs(tmp_path / "published") == {"SNAPPY"}
     assert len(published.columns) == 26 and not {"acct_num", "profile"} & set(published.columns)
     row = published.where("category = '007'").first()
-    assert (row.cc_num, row.merchant, row.state, row.lat) == (USUAL["cc_num"], "Desconhecido", "Não informado", 0)
+    assert (row.cc_num, row.merchant, row.state, row.lat) == (
+        USUAL["cc_num"], "Desconhecido", "Não informado", 0
+    )
     assert (row.hour_of_day, row.day_of_week, row.transaction_period) == (None, "Unknown", "Noite")
 
 
@@ -96,7 +103,9 @@ def test_the_command_line_curates_and_reports(spark, settings_file, capsys):
         ("fuel", 1, 3.33),
         ("desconhecido", 0, 0.0),
     ]
-    assert printed(capsys, "report", "by-period", *settings) == [("Manhã", 1, 3.23), ("Noite", 1, 100.0)]
+    assert printed(capsys, "report", "by-period", *settings) == [
+        ("Manhã", 1, 3.23), ("Noite", 1, 100.0)
+    ]
     assert [row[:3] for row in printed(capsys, "audit", *settings)] == [
         ("monday.csv", True, 31),
         ("tuesday.csv", True, 4),
@@ -121,7 +130,9 @@ def test_a_stopped_run_is_not_read_and_the_next_one_replaces_it(spark, settings_
 
 def test_input_that_cannot_be_read_leaves_the_published_data_alone(spark, settings_file, tmp_path):
     curation.run(spark, settings_file)
-    write_files(tmp_path / "landing", {"monday.csv": export({"zip": "n/a"}), "tuesday.csv": export()})
+    write_files(
+        tmp_path / "landing", {"monday.csv": export({"zip": "n/a"}), "tuesday.csv": export()}
+    )
     with pytest.raises(PySparkException, match="zip"):
         curation.run(spark, settings_file, strict_types=True)
     with pytest.raises(ConfigError, match="branch"):
@@ -144,11 +155,15 @@ def test_layout_codec_filter_and_uri_come_from_the_settings(spark, settings_file
 
 
 def test_mixed_headers(spark, settings_file, tmp_path):
-    narrow = export({"category": "narrow"}, header=["terminal", "is_fraud", "category", "amt", "cc_num"])
+    narrow = export(
+        {"category": "narrow"}, header=["terminal", "is_fraud", "category", "amt", "cc_num"]
+    )
     write_files(tmp_path / "landing", {"wednesday.csv": narrow})
     published = curation.run(spark, settings_file, mixed_headers=True)
     assert published.count() == 33 and len(published.columns) == 26
-    assert_same_rows(published.where("category = 'narrow'").select("amt", "day_of_week"), [(10.0, "Unknown")])
+    assert_same_rows(
+        published.where("category = 'narrow'").select("amt", "day_of_week"), [(10.0, "Unknown")]
+    )
 
 
 def test_the_job_refuses_to_publish_over_its_input(spark, settings_file, tmp_path):
@@ -164,7 +179,8 @@ def test_masking_needs_a_secret_and_hides_the_holder(spark, settings_file, tmp_p
     monkeypatch.setenv(SECRET_VARIABLE, "made-up")
     assert cli.main(command) == 0
     masked = datasets.read_dataset(spark, str(tmp_path / "masked"))
-    assert masked.first().card_last4 == "5678" and not {"ssn", "cc_num", "dob"} & set(masked.columns)
+    assert masked.first().card_last4 == "5678"
+    assert not {"ssn", "cc_num", "dob"} & set(masked.columns)
 
 
 def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):

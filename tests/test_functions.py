@@ -30,13 +30,29 @@ def either_cast_mode(request, spark):
 
 def test_integers(spark, either_cast_mode):
     valid = {"01234": 1234, " -7 ": -7, "+0": 0, "2147483647": 2**31 - 1, "-2147483648": -(2**31)}
-    malformed = ["1.0", "1.5", "1,200", "2147483648", "abc", "", " ", "\t1", "1\n", "١", "1e3", "+", None]
+    malformed = [
+        "1.0", "1.5", "1,200", "2147483648", "abc", "", " ", "\t1", "1\n", "١", "1e3", "+", None
+    ]
     check(spark, parsing.parse_int, valid | dict.fromkeys(malformed))
 
 
 def test_decimals(spark, either_cast_mode):
     valid = {"12.50": 12.5, " -.5 ": -0.5, "+5.": 5.0, "9.38e+01": 93.8, "1E2": 100.0}
-    malformed = ["12,50", "$5", "NaN", "Infinity", "-inf", "1e999", "1d", "0x1p3", ".", "1e", "1 2", " ", None]
+    malformed = [
+        "12,50",
+        "$5",
+        "NaN",
+        "Infinity",
+        "-inf",
+        "1e999",
+        "1d",
+        "0x1p3",
+        ".",
+        "1e",
+        "1 2",
+        " ",
+        None,
+    ]
     check(spark, parsing.parse_double, valid | dict.fromkeys(malformed))
 
 
@@ -57,23 +73,37 @@ def test_dates(spark):
 
 
 def test_other_formats(spark):
-    times = {"31/12/2024T23.05": datetime(2024, 12, 31, 23, 5), "1/12/2024T23.05": None, "31/12/2024T23x05": None}
+    times = {
+        "31/12/2024T23.05": datetime(2024, 12, 31, 23, 5),
+        "1/12/2024T23.05": None,
+        "31/12/2024T23x05": None,
+    }
     check(spark, lambda text: parsing.parse_timestamp(text, "dd/MM/yyyy'T'HH.mm"), times)
-    check(spark, lambda text: parsing.parse_date(text, "yyyyMMdd"), {"20240229": date(2024, 2, 29), "20230229": None})
+    check(
+        spark,
+        lambda text: parsing.parse_date(text, "yyyyMMdd"),
+        {"20240229": date(2024, 2, 29), "20230229": None},
+    )
     with pytest.raises(ValueError, match="MMM"):
         parsing.parse_date(F.col("x"), "dd MMM yyyy")
 
 
 def test_fingerprints_tell_where_a_value_stands(spark):
-    rows = frame(spark, "a string, b string", [("x", None), ("x", ""), (None, "x"), ("xy", ""), ("x", "y")])
+    rows = frame(
+        spark, "a string, b string", [("x", None), ("x", ""), (None, "x"), ("xy", ""), ("x", "y")]
+    )
     prints = [str(value) for (value,) in rows_of(rows.select(parsing.fingerprint(["a", "b"])))]
     assert prints[0] == prints[1] and len(set(prints)) == 4
 
 
 def test_two_places_agrees_with_python(spark):
     draw = random.Random(0)
-    values = [3.125, 2.675, -2.675, 1234567.895, 0.0, *(draw.randrange(10**6) / 1000 for _ in range(5000))]
-    assert mapped(spark, "double", values, measures.two_places) == [round(value, 2) for value in values]
+    values = [
+        3.125, 2.675, -2.675, 1234567.895, 0.0, *(draw.randrange(10**6) / 1000 for _ in range(5000))
+    ]
+    assert mapped(spark, "double", values, measures.two_places) == [
+        round(value, 2) for value in values
+    ]
 
 
 def test_cents_take_halves_away_from_zero(spark):
@@ -95,16 +125,28 @@ def test_calendar_is_utc_also_before_the_epoch(spark):
 
 def test_unlisted_hours_take_the_default_period(spark):
     periods = PeriodMap({"night": [23, 0]}, "day")
-    check(spark, lambda hour: clock.period_of(hour, periods), {23: "night", 0: "night", 1: "day", None: "day"}, "int")
+    check(
+        spark,
+        lambda hour: clock.period_of(hour, periods),
+        {23: "night", 0: "night", 1: "day", None: "day"},
+        "int",
+    )
 
 
 def test_a_leap_day_birthday_falls_on_the_first_of_march(spark):
-    ages = {date(2023, 2, 28): 18, date(2023, 3, 1): 19, date(2024, 2, 29): 20, date(2004, 2, 28): -1}
+    ages = {
+        date(2023, 2, 28): 18, date(2023, 3, 1): 19, date(2024, 2, 29): 20, date(2004, 2, 28): -1
+    }
     check(spark, lambda day: clock.completed_years(F.lit(date(2004, 2, 29)), day), ages, "date")
 
 
 def test_distances(spark):
-    points = [(10.0, 20.0, 10.0, 20.0), (0.0, 179.5, 0.0, -179.5), (33.9, -28.8, -33.9, 151.2), (None, 1.0, 1.0, 1.0)]
+    points = [
+        (10.0, 20.0, 10.0, 20.0),
+        (0.0, 179.5, 0.0, -179.5),
+        (33.9, -28.8, -33.9, 151.2),
+        (None, 1.0, 1.0, 1.0),
+    ]
     rows = frame(spark, "a double, b double, c double, d double", points)
     found = [km for (km,) in rows_of(rows.select(geo.distance_km(*map(F.col, "abcd"))))]
     half_circle = math.pi * geo.EARTH_RADIUS_KM

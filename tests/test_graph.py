@@ -9,7 +9,13 @@ from tests.support import assert_same_rows, frame
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     draw = random.Random(0)
     chain = draw.sample(range(1000, 1300), 300)
-    edges = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(4000, 4300)), (7, 7), (8, 9), (9, 8)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((5000, leaf) for leaf in range(4000, 4300)),
+        (7, 7),
+        (8, 9),
+        (9, 8),
+    ]
     edges += [(draw.randrange(100, 400), draw.randrange(100, 400)) for _ in range(160)]
     groups = {node: {node} for edge in edges for node in edge}
     for left, right in edges:
@@ -33,4 +39,6 @@ def test_paths_of_any_depth_end_and_circles_do_not(spark):
         if node not in parents:
             expected.append((start, node, len(visited), sum(each % 7 for each in visited)))
     steps = [(node, parent, node % 7) for node, parent in parents.items()]
-    assert_same_rows(follow_to_origin(frame(spark, "node int, parent int, weight bigint", steps)), expected)
+    assert_same_rows(
+        follow_to_origin(frame(spark, "node int, parent int, weight bigint", steps)), expected
+    )

@@ -21,7 +21,9 @@ NO_DELIVERIES = {
 
 
 def test_all_deliveries_and_nothing_else_are_read_as_text(spark, tmp_path):
-    folder = write_files(tmp_path, {"x.csv": "a|b\n007|\n1", "y.csv": "a|b\n1|2|3\n\n", **NO_DELIVERIES})
+    folder = write_files(
+        tmp_path, {"x.csv": "a|b\n007|\n1", "y.csv": "a|b\n1|2|3\n\n", **NO_DELIVERIES}
+    )
     assert_same_rows(landing.read_folder(spark, folder), [("007", None), ("1", None), ("1", "2")])
 
 
@@ -53,8 +55,17 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         "empty.csv": "",
         "folder.csv/inside.csv": "a|b\nno|no",
     }
-    rows = landing.read_by_header(spark, write_files(tmp_path / "my landing", files | NO_DELIVERIES), ["a", "b"])
-    expected = [("1", "2"), ("short", None), ("1", "2"), ("a", "b"), ("p|q", 'say "hi" \\\\ there'), (" ", None)]
+    rows = landing.read_by_header(
+        spark, write_files(tmp_path / "my landing", files | NO_DELIVERIES), ["a", "b"]
+    )
+    expected = [
+        ("1", "2"),
+        ("short", None),
+        ("1", "2"),
+        ("a", "b"),
+        ("p|q", 'say "hi" \\\\ there'),
+        (" ", None),
+    ]
     assert_same_rows(rows, [("x.csv", *row) for row in expected] + [("y 50%+é.csv", None, "2")])
 
 
@@ -65,25 +76,36 @@ def test_a_long_file_is_read_by_many_tasks(spark, tmp_path, no_broadcast):
         rows = landing.read_by_header(spark, folder, ["a", "b"]).drop("file_name")
         assert_same_rows(rows, [(str(-n), str(n)) for n in range(3000)] + [("x", "y")])
         audit = audit_files(landing.read_lines(spark, folder), ["a", "b"])
-        assert_same_rows(audit, [("long.csv", True, 3000, 0, 0, "", ""), ("short.csv", True, 1, 0, 0, "", "")])
+        assert_same_rows(
+            audit, [("long.csv", True, 3000, 0, 0, "", ""), ("short.csv", True, 1, 0, 0, "", "")]
+        )
 
 
 def test_the_header_decides_how_the_time_is_spelled(spark, tmp_path, schema):
     ready = "2020-01-01 00:00:00"
     files = {
-        "parts.csv": f"zip|trans_date|trans_time|{TIME}\n1|2024-01-02|03:04:05|{ready}\n2||03:04:05|{ready}",
+        "parts.csv": (
+            f"zip|trans_date|trans_time|{TIME}\n1|2024-01-02|03:04:05|{ready}\n2||03:04:05|{ready}"
+        ),
         "ready.csv": f"zip|trans_date|{TIME}\n3|2024-01-02|{ready}",
     }
     rows = landing.read_mixed_deliveries(spark, write_files(tmp_path, files), ["zip", TIME])
-    assert_same_rows(conform(rows, schema), [(1, datetime(2024, 1, 2, 3, 4, 5)), (2, None), (3, datetime(2020, 1, 1))])
+    assert_same_rows(
+        conform(rows, schema),
+        [(1, datetime(2024, 1, 2, 3, 4, 5)), (2, None), (3, datetime(2020, 1, 1))],
+    )
 
 
 def test_another_separator(spark, tmp_path):
     folder = write_files(tmp_path, {"x.csv": "b;a\n1|2;3"})
-    assert_same_rows(landing.read_by_header(spark, folder, ["a", "b"], {"sep": ";"}), [("x.csv", "3", "1|2")])
+    assert_same_rows(
+        landing.read_by_header(spark, folder, ["a", "b"], {"sep": ";"}), [("x.csv", "3", "1|2")]
+    )
 
 
 def test_the_audit_sees_every_file_below_the_folder(spark, tmp_path):
     files = {"x.csv": 'b|z|z|"c|d"\n1|2|3|"4|5"\n1\n\n1|2|3|4|5', "archive/old.csv": "a|b"}
     audit = audit_files(landing.read_lines(spark, write_files(tmp_path, files)), ["b", "a"])
-    assert_same_rows(audit, [("x.csv", True, 3, 1, 1, "a", "c|d,z"), ("archive/old.csv", False, *[None] * 5)])
+    assert_same_rows(
+        audit, [("x.csv", True, 3, 1, 1, "a", "c|d,z"), ("archive/old.csv", False, *[None] * 5)]
+    )

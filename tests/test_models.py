@@ -68,27 +68,45 @@ def test_a_saved_scorecard_loads_unchanged(spark, backtest):
 def test_reasons_are_the_largest_terms_of_the_score(backtest):
     _, model, scored = backtest
     expected = []
-    for trans_num, features, score in rows_of(scored.where("score >= 0.3").select("trans_num", "features", "score")):
-        terms = sorted(((model.points[name].get(value, 0), name, value) for name, value in features.items()), reverse=True)
-        assert math.log(score / (1 - score)) == pytest.approx(model.baseline + sum(term[0] for term in terms))
+    high = scored.where("score >= 0.3").select("trans_num", "features", "score")
+    for trans_num, features, score in rows_of(high):
+        terms = sorted(
+            ((model.points[name].get(value, 0), name, value) for name, value in features.items()),
+            reverse=True,
+        )
+        assert math.log(score / (1 - score)) == pytest.approx(
+            model.baseline + sum(term[0] for term in terms)
+        )
         raising = [term for term in terms[:3] if term[0] > 0]
-        expected += [(trans_num, n + 1, name, value, math.exp(points)) for n, (points, name, value) in enumerate(raising)]
+        expected += [
+            (trans_num, n + 1, name, value, math.exp(points))
+            for n, (points, name, value) in enumerate(raising)
+        ]
     reasons = fraud.explain(scored, model, min_score=0.3)
     assert expected
-    assert_same_rows(reasons.select("trans_num", "position", "feature", "value", "odds_factor"), expected)
+    assert_same_rows(
+        reasons.select("trans_num", "position", "feature", "value", "odds_factor"), expected
+    )
 
 
 def test_labels_of_scored_rows_change_no_score(spark, awkward_dir, tmp_path):
     history = HISTORY.read(spark, awkward_dir)
-    flipped = history.withColumn("is_fraud", F.when(F.col(TIME) >= SPLIT, 1).otherwise(F.col("is_fraud")))
-    runs = (fraud.backtest(rows, SPLIT, str(tmp_path / str(n)))[1] for n, rows in enumerate((history, flipped)))
+    flipped = history.withColumn(
+        "is_fraud", F.when(F.col(TIME) >= SPLIT, 1).otherwise(F.col("is_fraud"))
+    )
+    runs = (
+        fraud.backtest(rows, SPLIT, str(tmp_path / str(n)))[1]
+        for n, rows in enumerate((history, flipped))
+    )
     first, second = (np.sort(as_pandas(scored).score) for scored in runs)
     assert len(first) > 100 and first == pytest.approx(second, abs=1e-6)
 
 
 @pytest.mark.parametrize("labels", [[], [0, 2], [1]], ids=["no rows", "no fraud", "only fraud"])
 def test_one_class_gives_a_constant_probability(spark, labels, tmp_path):
-    rows = frame(spark, "is_fraud int, features struct<a: string>", [(label, {"a": "x"}) for label in labels])
+    rows = frame(
+        spark, "is_fraud int, features struct<a: string>", [(label, {"a": "x"}) for label in labels]
+    )
     scorecard.train(rows).save(spark, str(tmp_path))
     model = Scorecard.load(spark, str(tmp_path))
     scored = frame(spark, "features struct<a: string>", [({"a": "unseen"},)])
@@ -157,9 +175,13 @@ def test_habits_and_fewer_kinds_of_cards_than_segments(spark):
     night, noon = at("2024-01-01 05:59:59"), at("2024-01-01 12:00:00")
     twins = [(card, amt, time) for card in "ab" for amt, time in ((-3.0, night), (0.0, noon))]
     habits = (math.log(2), 0.5, 0.0, 0.5, 0.0)
-    assert_same_rows(segments.card_segments(frame(spark, layout, twins)), [("a", *habits, 0), ("b", *habits, 0)])
+    assert_same_rows(
+        segments.card_segments(frame(spark, layout, twins)), [("a", *habits, 0), ("b", *habits, 0)]
+    )
     mixed = frame(spark, layout, [*twins, ("c", 90.0, noon), ("timeless", 1.0, None)])
-    assert_same_rows(segments.card_segments(mixed).select("cc_num", "segment"), [("a", 0), ("b", 0), ("c", 1)])
+    assert_same_rows(
+        segments.card_segments(mixed).select("cc_num", "segment"), [("a", 0), ("b", 0), ("c", 1)]
+    )
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
@@ -172,20 +194,37 @@ def test_the_forecast_beats_repeating_last_week(spark, scale):
     assert len(found) == 14 * days[days[TIME].dt.date < start].category.nunique()
     keys = list(zip(found.category, found.day))
     assert list(found.actual) == [counts.get(key, 0) for key in keys]
-    last_week = [counts.get((category, start + timedelta((day - start).days % 7 - 7)), 0) for category, day in keys]
-    assert (found.actual - found.forecast).abs().sum() < 0.85 * (found.actual - last_week).abs().sum()
+    last_week = [
+        counts.get((category, start + timedelta((day - start).days % 7 - 7)), 0)
+        for category, day in keys
+    ]
+    error, naive_error = ((found.actual - each).abs().sum() for each in (found.forecast, last_week))
+    assert error < 0.85 * naive_error
 
 
 def test_the_forecast_ignores_a_swollen_day_and_the_held_out_days(spark):
     first = at("2024-01-01 12:00:00")
-    sizes = {day: (20 if day % 7 == 5 else 10) for day in range(70)} | {30: 900} | dict.fromkeys(range(60, 70), 1)
+    sizes = {day: 20 if day % 7 == 5 else 10 for day in range(70)}
+    sizes |= {30: 900} | dict.fromkeys(range(60, 70), 1)
     rows = [("fuel", first + timedelta(day)) for day, size in sizes.items() for _ in range(size)]
     rows += [("new", first + timedelta(69)), ("timeless", None)]
     found = forecast.backtest_volume(frame(spark, f"category string, {TIME} timestamp", rows))
-    expected = [("fuel", (first + timedelta(day)).date(), sizes[day], 20.0 if day % 7 == 5 else 10.0) for day in range(56, 70)]
+    expected = [
+        ("fuel", (first + timedelta(day)).date(), sizes[day], 20.0 if day % 7 == 5 else 10.0)
+        for day in range(56, 70)
+    ]
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("name", ["fraud_classifier", "explain_fraud_scores", "anomaly_scores", "card_segments", "volume_forecast"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fraud_classifier",
+        "explain_fraud_scores",
+        "anomaly_scores",
+        "card_segments",
+        "volume_forecast",
+    ],
+)
 def test_models_of_an_empty_history_are_empty(spark, empty_dir, name):
     assert getattr(queries, name)(spark, empty_dir).isEmpty()

@@ -30,11 +30,13 @@ def test_only_the_label_one_is_fraud(spark):
 
 def test_what_is_undefined_is_null(spark):
     assert rows_of(headline.summary(frame(spark, LAYOUT, []))) == [(0, 0, None, None, None)]
-    assert rows_of(headline.summary(frame(spark, LAYOUT, [("a", 5.0, 0)]))) == [(1, 0, 0.0, 5.0, None)]
+    no_fraud = frame(spark, LAYOUT, [("a", 5.0, 0)])
+    assert rows_of(headline.summary(no_fraud)) == [(1, 0, 0.0, 5.0, None)]
 
 
 def test_categories_come_by_fraud_count_then_by_name(spark):
-    rows = [("b", 1.0, 1)] + [("b", 1.0, 0)] * 31 + [("z", 1.0, 1)] * 2 + [("B", 1.0, 1), ("a", 1.0, 0), (None, 1.0, 1)]
+    rows = [("b", 1.0, 1)] + [("b", 1.0, 0)] * 31 + [("z", 1.0, 1)] * 2
+    rows += [("B", 1.0, 1), ("a", 1.0, 0), (None, 1.0, 1)]
     report = headline.by_category(frame(spark, LAYOUT, rows))
     assert rows_of(report) == [("z", 2, 100.0), ("B", 1, 100.0), ("b", 1, 3.12), ("a", 0, 0.0)]
 
@@ -55,10 +57,14 @@ def test_the_three_reports_add_up_alike(spark, awkward_dir):
 
 
 def test_reports_read_only_their_columns_and_partitions(spark, awkward_dir, tmp_path):
-    published = datasets.rewrite_and_read(HISTORY.read(spark, awkward_dir), str(tmp_path), ["category"])
+    published = datasets.rewrite_and_read(
+        HISTORY.read(spark, awkward_dir), str(tmp_path), ["category"]
+    )
     assert "ReadSchema: struct<amt:double,is_fraud:int>" in plan_of(headline.summary(published))
     assert "ReadSchema: struct<is_fraud:int>" in plan_of(headline.by_category(published))
-    assert "PartitionFilters: [isnotnull(category" in plan_of(headline.summary(published.where("category = '007'")))
+    assert "PartitionFilters: [isnotnull(category" in plan_of(
+        headline.summary(published.where("category = '007'"))
+    )
     assert "EqualTo(is_fraud,1)" in plan_of(extracts.fraud_rows(published))
 
 
@@ -76,7 +82,9 @@ def trimmed_by_hand(rows: list[tuple]) -> list[tuple]:
 
 
 def test_repeated_trim(history):
-    assert_same_rows(amounts.repeated_trim(history), trimmed_by_hand(rows_of(history.select("amt", "is_fraud"))))
+    assert_same_rows(
+        amounts.repeated_trim(history), trimmed_by_hand(rows_of(history.select("amt", "is_fraud")))
+    )
 
 
 @pytest.mark.parametrize(
@@ -86,7 +94,9 @@ def test_repeated_trim(history):
 )
 def test_repeated_trim_stays_precise(spark, values):
     rows = [(value, 1) for value in values]
-    assert_same_rows(amounts.repeated_trim(frame(spark, "amt double, is_fraud int", rows)), trimmed_by_hand(rows))
+    assert_same_rows(
+        amounts.repeated_trim(frame(spark, "amt double, is_fraud int", rows)), trimmed_by_hand(rows)
+    )
 
 
 def test_estimated_quantiles_have_nearly_the_right_rank(history):
@@ -105,7 +115,8 @@ def test_estimated_quantiles_have_nearly_the_right_rank(history):
 
 def test_estimated_card_counts_are_close(history):
     groups = defaultdict(list)
-    for category, time, card, label in rows_of(history.select("category", TIME, "cc_num", "is_fraud")):
+    uses = rows_of(history.select("category", TIME, "cc_num", "is_fraud"))
+    for category, time, card, label in uses:
         for month in (f"{time:%Y-%m}" if time else "unknown", "all"):
             groups[category, month].append((card, label))
     found = rows_of(estimates.distinct_cards(history))
@@ -135,7 +146,8 @@ def test_busiest_keys(history):
 
 def test_busiest_keys_among_far_more_keys_than_counters(spark):
     number = F.col("id")
-    card = F.when(number % 200 == 0, -1).when(number % 401 == 0, -2).when(number % 3 == 0, -3).otherwise(number)
+    busy = F.when(number % 200 == 0, -1).when(number % 401 == 0, -2).when(number % 3 == 0, -3)
+    card = busy.otherwise(number)
     keys = [card.cast("string").alias("cc_num"), (number % 200).cast("string").alias("merchant")]
     check_busiest_keys(spark.range(0, 200_000, numPartitions=5).select(*keys))
 

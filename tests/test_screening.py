@@ -21,7 +21,9 @@ def test_each_rule_at_its_limit(spark, rules):
         ("2", "earliest", -(2**31), 1.0, "AA"),
         ("2", "latest", 2**31 - 1, 1.0, "aa"),
     ]
-    flagged = add_flags(frame(spark, LAYOUT, rows), rules).select("trans_num", HIGH_VALUE, FAST, MULTI_STATE)
+    flagged = add_flags(frame(spark, LAYOUT, rows), rules).select(
+        "trans_num", HIGH_VALUE, FAST, MULTI_STATE
+    )
     expected = [(0, 0, 0), (1, 0, 0), (0, 1, 0), (0, 0, 0), (0, 0, 1), (0, 0, 1)]
     assert_same_rows(flagged, [(row[1], *flags) for row, flags in zip(rows, expected)])
 
@@ -30,19 +32,33 @@ def test_rules_are_switched_and_tuned_by_configuration(spark, rules):
     rows = frame(spark, LAYOUT, [("1", "t", 100, 60.0, "AA")] * 2)
     assert add_flags(rows, Rules()).columns == rows.columns
     assert add_flags(rows, Rules(duplicate_check=True)).count() == 1
-    assert rows_of(add_flags(rows, Rules(high_value_threshold=50)).select(HIGH_VALUE)) == [(1,), (1,)]
-    assert_same_rows(add_flags(rows, replace(rules, duplicate_check=False)).select(FAST), [(0,), (1,)])
+    low_threshold = Rules(high_value_threshold=50)
+    assert rows_of(add_flags(rows, low_threshold).select(HIGH_VALUE)) == [(1,), (1,)]
+    assert_same_rows(
+        add_flags(rows, replace(rules, duplicate_check=False)).select(FAST), [(0,), (1,)]
+    )
     assert_same_rows(add_flags(rows, rules).select(FAST), [(0,)])
 
 
 def test_only_identical_text_is_a_copy(spark, rules, schema):
-    layout = "source_file string, cc_num string, unix_time string, amt string, is_fraud string, state string"
-    rows = [("a", "1", "5", "20000", "0", None), ("b", "1", "5", "20000", "0", ""), ("b", "1", "5", "2e4", "0", "")]
-    assert_same_rows(screen(frame(spark, layout, rows), rules, schema).select(HIGH_VALUE, FAST), [(1, 0), (1, 1)])
+    names = ("source_file", "cc_num", "unix_time", "amt", "is_fraud", "state")
+    layout = ", ".join(f"{name} string" for name in names)
+    rows = [
+        ("a", "1", "5", "20000", "0", None),
+        ("b", "1", "5", "20000", "0", ""),
+        ("b", "1", "5", "2e4", "0", ""),
+    ]
+    assert_same_rows(
+        screen(frame(spark, layout, rows), rules, schema).select(HIGH_VALUE, FAST), [(1, 0), (1, 1)]
+    )
 
 
 def test_amount_anomalies_stay_precise_for_large_close_amounts(spark):
     amounts = [1e9 + n % 2 / 4 for n in range(10)] + [1e9 + 1]
     rows = [("1", at(f"2024-01-{day + 1:02}"), amt) for day, amt in enumerate(amounts)]
-    found = behaviour.amount_anomalies(frame(spark, f"cc_num string, {TIME} timestamp, amt double", rows))
-    assert_same_rows(found.select("past_count", "z_score"), [(10, 0.875 / (0.125 * (10 / 9) ** 0.5))])
+    found = behaviour.amount_anomalies(
+        frame(spark, f"cc_num string, {TIME} timestamp, amt double", rows)
+    )
+    assert_same_rows(
+        found.select("past_count", "z_score"), [(10, 0.875 / (0.125 * (10 / 9) ** 0.5))]
+    )

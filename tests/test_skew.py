@@ -25,7 +25,8 @@ def made_up_rows(shape: str) -> list[tuple]:
 
     def any_row(card: str) -> tuple:
         time = draw.choice((None, *range(200)))
-        return card, time, draw.choice((None, "é", "z", str(draw.random()))), draw.choice((None, 1, -2, 30))
+        name = draw.choice((None, "é", "z", str(draw.random())))
+        return card, time, name, draw.choice((None, 1, -2, 30))
 
     large = {
         "no large key": lambda n: any_row(f"d{n % 300}"),
@@ -33,7 +34,9 @@ def made_up_rows(shape: str) -> list[tuple]:
         "large instant": lambda n: ("big", 100, f"id{n}", 1),
         "many copies": lambda n: ("big", 100, "same", 1),
     }[shape]
-    spread = [any_row("big" if n < 20 and shape != "no large key" else f"c{n % 400}") for n in range(2000)]
+    spread = [
+        any_row("big" if n < 20 and shape != "no large key" else f"c{n % 400}") for n in range(2000)
+    ]
     return draw.sample([*map(large, range(1000)), *spread], 3000)
 
 
@@ -49,14 +52,18 @@ def largest_share(rows, *key) -> float:
 def test_previous(rows):
     rows = rows.drop("amt")
     found = Timeline(rows, ["card"], ["time", "id"]).with_previous(rows, distinct=True)
-    expected = rows.distinct().withColumn("previous", F.lag(F.struct("time", "id")).over(in_order()))
+    expected = rows.distinct().withColumn(
+        "previous", F.lag(F.struct("time", "id")).over(in_order())
+    )
     assert_same_rows(found, rows_of(expected))
 
 
 def test_running_totals_include_ties(rows):
     rows = rows.withColumn("top", F.col("amt"))
     found = Timeline(rows, ["card"], ["time", "id"]).with_running(rows, {"amt": SUM, "top": MAX})
-    expected = rows.withColumns({"amt": F.sum("amt").over(in_order()), "top": F.max("top").over(in_order())})
+    expected = rows.withColumns(
+        {"amt": F.sum("amt").over(in_order()), "top": F.max("top").over(in_order())}
+    )
     assert_same_rows(found, rows_of(expected))
 
 
@@ -99,18 +106,24 @@ def test_salted_lookups_equal_plain_joins(spark, how, no_broadcast):
 
 
 def test_salting_spreads_copies_and_null_keys(spark):
-    rows = spark.range(0, 6000, numPartitions=12).select(F.nullif(F.col("id") % 2, F.lit(0)).alias("key"))
+    rows = spark.range(0, 6000, numPartitions=12).select(
+        F.nullif(F.col("id") % 2, F.lit(0)).alias("key")
+    )
     assert largest_share(SaltedRows(rows, ["key"]).rows, "key", "_salt") < 0.05
 
 
 def test_only_a_table_of_few_bytes_is_broadcast(spark):
     def table(length: int):
-        return spark.range(100).select(F.struct(F.array(F.repeat(F.lit("x"), length))).alias("nested"))
+        return spark.range(100).select(
+            F.struct(F.array(F.repeat(F.lit("x"), length))).alias("nested")
+        )
 
     assert fits_broadcast(table(10))
     assert not fits_broadcast(table(200_000))
 
 
 def test_top_rows_are_picked_before_the_shuffle(spark):
-    plan = plan_of(top_per_group(frame(spark, LAYOUT, made_up_rows("large card")), ["card"], ["amt"], 3))
+    plan = plan_of(
+        top_per_group(frame(spark, LAYOUT, made_up_rows("large card")), ["card"], ["amt"], 3)
+    )
     assert "WindowGroupLimit" in plan.split("Exchange")[1]

@@ -14,7 +14,12 @@ LAYOUT = "amt int, category string"
 
 @pytest.mark.parametrize(
     "categories",
-    [["007"], ["2024-01-01"], ["food/drink", "fee=late", "fuel ", "fuel", "Fuel", "%41", "_x", "..", "null", "é"], []],
+    [
+        ["007"],
+        ["2024-01-01"],
+        ["food/drink", "fee=late", "fuel ", "fuel", "Fuel", "%41", "_x", "..", "null", "é"],
+        [],
+    ],
     ids=["digits", "date", "special characters", "no rows"],
 )
 def test_partition_values_come_back_exactly(spark, tmp_path, categories):
@@ -25,7 +30,8 @@ def test_partition_values_come_back_exactly(spark, tmp_path, categories):
 
 
 def test_a_dataset_of_another_writer_is_read_with_text_categories(spark, tmp_path):
-    frame(spark, LAYOUT, [(1, "007")]).write.partitionBy("category").parquet(str(tmp_path / "theirs"))
+    rows = frame(spark, LAYOUT, [(1, "007")])
+    rows.write.partitionBy("category").parquet(str(tmp_path / "theirs"))
     assert_same_rows(datasets.read_dataset(spark, str(tmp_path / "theirs")), [(1, "007")])
 
 
@@ -45,7 +51,9 @@ def test_only_complete_batches_count(spark, tmp_path):
 
 def test_a_keyed_table_shows_the_newest_row_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["category"], snapshot_every=3)
-    changes = [{"a": 1, "b": 1, None: 1}, {"a": None}, {}, {"c": 4}, {"b": 5, None: 5}, {"a": 6}, {"c": 7}]
+    changes = [
+        {"a": 1, "b": 1, None: 1}, {"a": None}, {}, {"c": 4}, {"b": 5, None: 5}, {"a": 6}, {"c": 7}
+    ]
     expected = {}
     for number, change in enumerate(changes):
         table.upsert(number, frame(spark, LAYOUT, [(amt, key) for key, amt in change.items()]))

@@ -1,4 +1,4 @@
-"""Streaming jobs over several runs, with rows out of order, and a stop before a batch is committed."""
+"""Streaming jobs over several runs, with rows out of order and stops before a commit."""
 
 import threading
 import time
@@ -41,7 +41,9 @@ def test_restarts_and_replays_neither_lose_nor_double_rows(spark, tmp_path, quer
     assert_matches_sql(result, str(data_dir), equivalent_sql.load("streaming", query.name))
 
 
-@pytest.mark.parametrize("name, stop_at", [("stream_card_state", "cards/"), ("stream_fast_alerts", "alerts/")])
+@pytest.mark.parametrize(
+    "name, stop_at", [("stream_card_state", "cards/"), ("stream_fast_alerts", "alerts/")]
+)
 def test_a_batch_that_fails_while_it_is_stored_is_done_again(spark, tmp_path, name, stop_at):
     job, data_dir, job_dir = getattr(queries, name), tmp_path / "data", str(tmp_path / "job")
     awkward.write_part(data_dir, 0, 2)
@@ -49,12 +51,18 @@ def test_a_batch_that_fails_while_it_is_stored_is_done_again(spark, tmp_path, na
     awkward.write_part(data_dir, 1, 2)
     with stop_before_commit(stop_at, StreamingQueryException):
         job(spark, str(data_dir), job_dir)
-    assert_matches_sql(job(spark, str(data_dir), job_dir), str(data_dir), equivalent_sql.load("streaming", name))
+    assert_matches_sql(
+        job(spark, str(data_dir), job_dir), str(data_dir), equivalent_sql.load("streaming", name)
+    )
 
 
 def test_a_late_row_raises_the_alert_for_an_earlier_arrival_across_midnight(spark, tmp_path):
     def arrive(*times: int) -> list[tuple]:
-        add_file(HISTORY, tmp_path, [{"cc_num": "1", "trans_num": f"t{at}", "unix_time": at} for at in times])
+        add_file(
+            HISTORY,
+            tmp_path,
+            [{"cc_num": "1", "trans_num": f"t{at}", "unix_time": at} for at in times],
+        )
         alerts = queries.stream_fast_alerts(spark, str(tmp_path), str(tmp_path / "job"))
         return sorted(rows_of(alerts.select("unix_time")))
 
@@ -65,7 +73,10 @@ def test_a_late_row_raises_the_alert_for_an_earlier_arrival_across_midnight(spar
 
 def test_rows_that_are_too_late_go_to_a_side_output(spark, awkward_dir, tmp_path):
     queries.stream_hourly_fraud(spark, awkward_dir, str(tmp_path))
-    too_late = "SELECT trans_num, amt FROM clean WHERE delivered_at > trans_date_trans_time + INTERVAL 72 HOUR"
+    too_late = """
+        SELECT trans_num, amt FROM clean
+        WHERE delivered_at > trans_date_trans_time + INTERVAL 72 HOUR
+    """
     late = spark.read.parquet(str(tmp_path / "late")).select("trans_num", "amt")
     assert late.count() > 0
     assert_matches_sql(late, awkward_dir, equivalent_sql.with_shared_views(too_late))
@@ -104,5 +115,7 @@ def test_a_table_without_files_gives_no_rows_and_a_missing_one_an_error(spark, t
 
 
 def test_copies_are_thinned_within_each_task(spark):
-    rows = spark.range(0, 9000, numPartitions=3).selectExpr("nullif(id % 2, 0) AS odd", "'x' AS text")
+    rows = spark.range(0, 9000, numPartitions=3).selectExpr(
+        "nullif(id % 2, 0) AS odd", "'x' AS text"
+    )
     assert_same_rows(thin_copies(rows), [(None, "x"), (1, "x")] * 3)
