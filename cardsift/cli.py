@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cardsift import catalog
-from cardsift.config import ConfigError, load_settings
-from cardsift.plans import curation, masking
-from cardsift.quality.deliveries import audit_files
+from cardsift.config import ConfigError, load_rules, load_schema, load_settings
+from cardsift.plans import curation, masking, screening
+from cardsift.quality import deliveries, fields
 from cardsift.reports import headline
 from cardsift.session import open_session
 from cardsift.sources import datasets, landing, storage
+from cardsift.sources.tables import ALL_TABLES
 
 REPORTS = {
     "summary": headline.summary,
@@ -22,6 +23,14 @@ REPORTS = {
     "by-period": headline.by_period,
 }
 
+# Reports on the landing folder, as functions of its rows, the rules and the schema.
+CHECKS = {
+    "nulls": lambda rows, _, schema: fields.null_violations(rows, schema),
+    "types": lambda rows, rules, schema: fields.type_violations(rows, schema, rules),
+    "profile": lambda rows, *_: fields.column_profile(rows, rows.columns),
+    "cleaning": deliveries.cleaning_audit,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A mistake that the user can mend ends in a message and status 2."""
@@ -29,7 +38,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cardsift").setLevel(logging.INFO)
     try:
-        arguments.action(arguments)
+        with landing.explaining_header_errors():
+            arguments.action(arguments)
     except (ConfigError, FileNotFoundError) as error:
         print(f"cardsift: {error}", file=sys.stderr)
         return 2
@@ -47,13 +57,31 @@ def _report(arguments: argparse.Namespace) -> None:
 
 def _audit(arguments: argparse.Namespace) -> None:
     folder = load_settings(arguments.settings).require("raw_data_path")
-    _print_json(audit_files(landing.read_lines(open_session(), folder)).orderBy("file_name"))
+    lines = landing.read_lines(open_session(), folder)
+    _print_json(deliveries.audit_files(lines).orderBy("file_name"))
+
+
+def _check(arguments: argparse.Namespace) -> None:
+    rules, schema = load_rules(arguments.rules), load_schema(arguments.schema)
+    delivered = curation.read_deliveries(open_session(), load_settings(arguments.settings), schema)
+    _print_json(CHECKS[arguments.check](delivered, rules, schema))
+
+
+def _screen(arguments: argparse.Namespace) -> None:
+    spark, settings = open_session(), load_settings(arguments.settings)
+    rules, schema = load_rules(arguments.rules), load_schema(arguments.schema)
+    storage.refuse_overlap(spark, settings.require("raw_data_path"), arguments.target)
+    if settings.optimized_data_path:
+        storage.refuse_nesting(spark, settings.optimized_data_path, arguments.target)
+    screened = screening.screen(curation.read_deliveries(spark, settings, schema), rules, schema)
+    datasets.write_dataset(screened, arguments.target, compression=settings.compression)
+    _print_json(screening.flag_counts(datasets.read_dataset(spark, arguments.target)))
 
 
 def _mask(arguments: argparse.Namespace) -> None:
     spark, settings = open_session(), load_settings(arguments.settings)
     source = settings.require("optimized_data_path")
-    storage.refuse_overlap(spark, source, arguments.target)
+    storage.refuse_nesting(spark, source, arguments.target)
     masking.publish_masked(datasets.read_dataset(spark, source), arguments.target, settings)
 
 
@@ -74,8 +102,10 @@ def _run(arguments: argparse.Namespace) -> None:
         raise ConfigError(f"{query.name} keeps no files, so it takes no --job-dir")
     spark = open_session(query.name)
     if arguments.output:
-        for needed in filter(None, (arguments.data_dir, arguments.job_dir)):
-            storage.refuse_overlap(spark, needed, arguments.output)
+        for table in ALL_TABLES:
+            storage.refuse_nesting(spark, table.path(arguments.data_dir), arguments.output)
+        if arguments.job_dir:
+            storage.refuse_nesting(spark, arguments.job_dir, arguments.output)
     folders = [arguments.job_dir] if query.keeps_files else []
     result = query.run(spark, arguments.data_dir, *folders)
     if arguments.output:
@@ -94,10 +124,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     settings = argparse.ArgumentParser(add_help=False)
     settings.add_argument("--settings", help="settings file (TOML, JSON or YAML)")
+    all_files = argparse.ArgumentParser(add_help=False, parents=[settings])
+    all_files.add_argument("--rules", help="rules file")
+    all_files.add_argument("--schema", help="schema file")
 
-    curate = commands.add_parser("curate", parents=[settings], help="publish the landing folder")
-    curate.add_argument("--rules", help="rules file")
-    curate.add_argument("--schema", help="schema file")
+    curate = commands.add_parser("curate", parents=[all_files], help="publish the landing folder")
     curate.set_defaults(action=_curate)
 
     report = commands.add_parser("report", parents=[settings], help="report on the published data")
@@ -107,6 +138,14 @@ def _parser() -> argparse.ArgumentParser:
     audit = commands.add_parser("audit", parents=[settings], help="check the landing files")
     audit.set_defaults(action=_audit)
 
+    check = commands.add_parser("check", parents=[all_files], help="check the delivered values")
+    check.add_argument("check", choices=CHECKS)
+    check.set_defaults(action=_check)
+
+    screen = commands.add_parser("screen", parents=[all_files], help="flag the delivered rows")
+    screen.add_argument("target", help="folder of the flagged rows; it is replaced")
+    screen.set_defaults(action=_screen)
+
     mask = commands.add_parser("mask", parents=[settings], help="copy the published data, masked")
     mask.add_argument("target", help="folder of the copy; it is replaced")
     mask.set_defaults(action=_mask)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.config import Rules
-from cardsift.functions.measures import is_fraud, summed, total
+from cardsift.functions.measures import alarm_scores, is_fraud, summed, total
 from cardsift.operators import screening
 from cardsift.operators.shapes import aggregate_to_rows
 
@@ -23,19 +23,8 @@ def rule_scores(transactions: DataFrame, rules: Rules) -> DataFrame:
     flags = [flag for flag in _RULE_NAMES if flag in flagged.columns]
     raised = {_RULE_NAMES[flag]: F.col(flag) == 1 for flag in flags}
     raised["any"] = reduce(Column.__or__, raised.values(), F.lit(False))
-
-    def line(name: str, alarm: Column) -> list[Column]:
-        hits = F.count_if(alarm & is_fraud())
-        return [
-            F.lit(name).alias("rule"),
-            hits.alias("true_positives"),
-            F.count_if(alarm & ~is_fraud()).alias("false_positives"),
-            F.count_if(~alarm & is_fraud()).alias("false_negatives"),
-            F.try_divide(hits, F.count_if(alarm)).alias("precision"),
-            F.try_divide(hits, F.count_if(is_fraud())).alias("recall"),
-        ]
-
-    return aggregate_to_rows(flagged, (line(name, alarm) for name, alarm in raised.items()))
+    lines = ([F.lit(name).alias("rule"), *alarm_scores(alarm)] for name, alarm in raised.items())
+    return aggregate_to_rows(flagged, lines)
 
 
 def threshold_curve(transactions: DataFrame, step: int = 100, highest: int = 20_000) -> DataFrame:

@@ -9,7 +9,7 @@ EARTH_RADIUS_KM = 6371.0
 
 
 def on_globe(lat: Column, long: Column) -> Column:
-    return lat.between(-90, 90) & long.between(-180, 180)
+    return (F.abs(lat) <= 90) & (F.abs(long) <= 180)
 
 
 def is_known_position(lat: Column, long: Column) -> Column:
@@ -23,7 +23,8 @@ def distance_km(lat_a: Column, long_a: Column, lat_b: Column, long_b: Column) ->
     east = F.sin(F.radians(long_b - long_a) / 2)
     haversine = north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2
     # For opposite points the value can come out a hair above 1, where asin is undefined.
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    angle = 2 * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    return F.when((lat_a + long_a + lat_b + long_b).isNotNull(), EARTH_RADIUS_KM * angle)
 
 
 def km_from_home() -> Column:

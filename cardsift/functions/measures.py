@@ -36,6 +36,18 @@ def fraud_rate() -> Column:
     return percent("total_fraud", "transactions").alias("fraud_rate_pct")
 
 
+def alarm_scores(alarm: Column) -> list[Column]:
+    """Aggregates that hold an alarm against the label: hits, errors, precision and recall."""
+    hits = F.count_if(alarm & is_fraud())
+    return [
+        hits.alias("true_positives"),
+        F.count_if(alarm & ~is_fraud()).alias("false_positives"),
+        F.count_if(~alarm & is_fraud()).alias("false_negatives"),
+        F.try_divide(hits, F.count_if(alarm)).alias("precision"),
+        F.try_divide(hits, F.count_if(is_fraud())).alias("recall"),
+    ]
+
+
 def two_places(number: Column) -> Column:
     """Two decimal places, half-even on the exact binary value, as Python prints a float.
 
@@ -51,4 +63,7 @@ def cents(amount: Column) -> Column:
 
 def band_number(value: Column, edges: Sequence[float]) -> Column:
     """How many of the ascending `edges` lie at or below a value; null for null."""
-    return sum(((value >= edge).cast("int") for edge in edges), F.lit(0))
+    number = F.when(value.isNull(), None)
+    for passed, edge in enumerate(edges):
+        number = number.when(value < edge, passed)
+    return number.otherwise(len(edges))

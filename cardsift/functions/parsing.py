@@ -32,8 +32,8 @@ def empty_as_null(text: Column) -> Column:
 
 def fingerprint(names: Sequence[str]) -> Column:
     """128 bits that stand in for the text of these columns, with null and empty text alike."""
-    texts = [F.coalesce(column(name), F.lit("")) for name in names]
-    return F.struct(*(F.xxhash64(F.lit(seed), *texts) for seed in range(2)))
+    texts = F.array(*(F.coalesce(column(name), F.lit("")) for name in names))
+    return F.struct(*(F.xxhash64(F.lit(seed), texts) for seed in range(2)))
 
 
 def is_finite(number: Column) -> Column:

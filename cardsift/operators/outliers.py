@@ -1,5 +1,6 @@
 """The z-score filter: values too many standard deviations from the mean are outliers."""
 
+import sys
 from collections.abc import Mapping
 from functools import reduce
 
@@ -45,7 +46,11 @@ def is_outlier(value: Column, spread: Column, threshold: float | Column) -> Colu
 
 def is_inlier(value: Column, spread: Column, threshold: float | Column) -> Column:
     """A finite value that is no outlier; this is what the filter keeps."""
-    return F.coalesce(is_finite(value), F.lit(False)) & ~is_outlier(value, spread, threshold)
+    # One range says both. Spark parses delivered text again for each mention of it in a filter.
+    low, high = (F.when(spread["stddev"] > 0, bound) for bound in bounds(spread, threshold))
+    largest = F.lit(sys.float_info.max)
+    within = value.between(F.greatest(low, -largest), F.least(high, largest))
+    return F.coalesce(within, F.lit(False))
 
 
 def within_bounds(spreads: Mapping[str, Column], thresholds: Mapping[str, float]) -> Column:

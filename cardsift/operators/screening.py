@@ -14,6 +14,7 @@ from cardsift.sources.workspace import checkpoint
 HIGH_VALUE = "possible_fraud_high_value"
 FAST = "possible_fraud_fast_transactions"
 MULTI_STATE = "possible_fraud_multi_state"
+FLAGS = (HIGH_VALUE, FAST, MULTI_STATE)
 
 
 def as_flag(condition: Column) -> Column:

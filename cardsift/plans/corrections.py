@@ -64,19 +64,23 @@ def verdicts_of(updates: DataFrame) -> DataFrame:
     return updates.dropna(subset=["trans_num", "is_fraud"])
 
 
-def relabel(history: DataFrame, updates: DataFrame) -> DataFrame:
-    """Give each row the label of its latest verdict, whatever the order of their arrival.
-
-    The stored label moves to `previous_is_fraud`, and `update_id` names the verdict, if any.
-    """
+def latest_verdicts(updates: DataFrame) -> DataFrame:
+    """Per transaction, the `update_id` and `new_label` decided last, whenever they arrived."""
     latest = F.max(F.struct("decided_at", "update_id", "is_fraud")).alias("verdict")
-    winners = (
+    return (
         verdicts_of(updates)
         .groupBy("trans_num")
         .agg(latest)
         .select("trans_num", "verdict.update_id", F.col("verdict.is_fraud").alias("new_label"))
     )
-    judged = lookup(history, checkpoint(winners), ["trans_num"])
+
+
+def relabel(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """Give each row the label of its latest verdict.
+
+    The stored label moves to `previous_is_fraud`, and `update_id` names the verdict, if any.
+    """
+    judged = lookup(history, checkpoint(latest_verdicts(updates)), ["trans_num"])
     return judged.withColumns(
         {"previous_is_fraud": F.col("is_fraud"), "is_fraud": F.coalesce("new_label", "is_fraud")}
     ).select(*history.columns, "previous_is_fraud", "update_id")

@@ -47,11 +47,15 @@ def run(
     rules, schema = load_rules(rules_file), load_schema(schema_file)
     source, target = settings.require("raw_data_path"), settings.require("optimized_data_path")
     storage.refuse_overlap(spark, source, target)
+    return publish(read_deliveries(spark, settings, schema), settings, rules, schema)
+
+
+def read_deliveries(spark: SparkSession, settings: Settings, schema: Schema) -> DataFrame:
+    """The rows of the landing folder that the settings name, as text."""
+    folder = settings.require("raw_data_path")
     if settings.mixed_headers:
-        delivered = landing.read_mixed_deliveries(spark, source, schema.names, settings.csv_options)
-    else:
-        delivered = landing.read_folder(spark, source, settings.csv_options)
-    return publish(delivered, settings, rules, schema)
+        return landing.read_mixed_deliveries(spark, folder, schema.names, settings.csv_options)
+    return landing.read_folder(spark, folder, settings.csv_options)
 
 
 def publish(delivered: DataFrame, settings: Settings, rules: Rules, schema: Schema) -> DataFrame:

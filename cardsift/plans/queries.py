@@ -11,11 +11,26 @@ from cardsift.config import load_rules, load_schema, load_settings, shipped
 from cardsift.functions.measures import fraud_counts
 from cardsift.layout import ARRIVAL_COLUMNS
 from cardsift.operators.conform import conform, in_declared_order
-from cardsift.operators.screening import FAST, HIGH_VALUE, MULTI_STATE
-from cardsift.plans import addresses, corrections, curation, incremental, intake, masking, screening
+from cardsift.operators.screening import FLAGS
+from cardsift.plans import (
+    addresses,
+    corrections,
+    curation,
+    incremental,
+    intake,
+    masking,
+    retention,
+    screening,
+)
 from cardsift.sources import datasets
 from cardsift.sources.storage import join
-from cardsift.sources.tables import DELIVERIES, HISTORY, LABEL_UPDATES, PROVIDER_REPORTS
+from cardsift.sources.tables import (
+    CARD_STATUS_LOG,
+    DELIVERIES,
+    HISTORY,
+    LABEL_UPDATES,
+    PROVIDER_REPORTS,
+)
 from cardsift.sources.workspace import job_folder
 
 
@@ -68,9 +83,8 @@ def screen_transactions(
     """Store the deliveries, without copies, with the three fraud flags; return the flags."""
     target = join(job_folder(spark, job_dir, "screening"), "screened")
     screened = screening.screen(DELIVERIES.read(spark, data_dir), load_rules(), load_schema())
-    return datasets.rewrite_and_read(screened, target).select(
-        "trans_num", "cc_num", "unix_time", "amt", HIGH_VALUE, FAST, MULTI_STATE
-    )
+    stored = datasets.rewrite_and_read(screened, target)
+    return stored.select("trans_num", "cc_num", "unix_time", "amt", *FLAGS)
 
 
 def quarantine_rejected_rows(
@@ -154,6 +168,18 @@ def publish_masked_transactions(
     return masking.publish_masked(HISTORY.read(spark, data_dir), target, settings)
 
 
+def erase_closed_cardholders(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None
+) -> DataFrame:
+    """Write the history without the personal data of cards that were closed over a year ago."""
+    target = join(job_folder(spark, job_dir, "retention"), "transactions")
+    status_log = CARD_STATUS_LOG.read(spark, data_dir)
+    retained = retention.erase_holders(HISTORY.read(spark, data_dir), status_log)
+    return datasets.rewrite_and_read(retained, target).select(
+        "trans_num", "cc_num", "amt", *retention.ERASED_VALUES, "erased"
+    )
+
+
 def cardholder_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's addresses, with the times from and until which they were valid."""
     return addresses.address_history(HISTORY.read(spark, data_dir))

@@ -5,12 +5,14 @@ amounts that the high-value rule looks for.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsift.config import Rules, Schema
+from cardsift.functions.measures import summed
 from cardsift.functions.parsing import fingerprint
 from cardsift.layout import ARRIVAL_COLUMNS
 from cardsift.operators.cleaning import usable_rows
-from cardsift.operators.screening import add_flags
+from cardsift.operators.screening import FLAGS, add_flags
 
 
 def screen(delivered: DataFrame, rules: Rules, schema: Schema) -> DataFrame:
@@ -22,3 +24,9 @@ def screen(delivered: DataFrame, rules: Rules, schema: Schema) -> DataFrame:
     # Typing makes '5.0' and '5.00' equal; the fingerprint remembers that they were not copies.
     spelled = text.withColumn("_spelling", fingerprint(text.columns))
     return add_flags(usable_rows(spelled, schema, rules), rules).drop("_spelling")
+
+
+def flag_counts(screened: DataFrame) -> DataFrame:
+    """One row: the screened transactions, and how many of them carry each flag."""
+    flags = [name for name in FLAGS if name in screened.columns]
+    return screened.agg(F.count("*").alias("transactions"), *summed(*flags))

@@ -5,8 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.config import load_rules, load_schema
 from cardsift.layout import EXPORT_FIELDS
 from cardsift.operators.cleaning import usable_rows
-from cardsift.quality import amounts, deliveries, fields, stored
-from cardsift.sources.tables import DELIVERIES, HISTORY, LANDING_LINES, PROVIDER_REPORTS
+from cardsift.quality import amounts, deliveries, fields, labels, resends, stored
+from cardsift.sources.tables import (
+    DELIVERIES,
+    HISTORY,
+    LABEL_UPDATES,
+    LANDING_LINES,
+    PROVIDER_REPORTS,
+)
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +50,16 @@ def drop_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.drop_exact_copies(DELIVERIES.read(spark, data_dir))
 
 
+def restated_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that change when a transaction is delivered again, and how often."""
+    return resends.restated_fields(DELIVERIES.read(spark, data_dir))
+
+
+def unrepaired_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that were delivered, but never in a usable form."""
+    return resends.unrepaired(DELIVERIES.read(spark, data_dir), load_rules(), load_schema())
+
+
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days rows take to arrive, to judge when a day's figures are complete."""
     return deliveries.lateness(DELIVERIES.read(spark, data_dir))
@@ -76,6 +92,17 @@ def reconcile_provider_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.reconcile(HISTORY.read(spark, data_dir), reports, load_schema())
 
 
+def provider_label_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the antifraud provider's labels, per sales channel."""
+    reports = PROVIDER_REPORTS.read(spark, data_dir)
+    return labels.provider_scores(HISTORY.read(spark, data_dir), reports, load_schema())
+
+
+def verdict_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the verdicts of each origin are overturned, and how late they arrive."""
+    return labels.verdict_reliability(LABEL_UPDATES.read(spark, data_dir))
+
+
 def outlier_filter_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud that the outlier filter would hide at thresholds of one to five deviations."""
     return amounts.filter_impact(HISTORY.read(spark, data_dir))

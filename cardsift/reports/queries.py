@@ -27,6 +27,11 @@ def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_trend(HISTORY.read(spark, data_dir))
 
 
+def fraud_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a category's fraud jumped far above that of the four weeks before."""
+    return trends.rate_alerts(HISTORY.read(spark, data_dir))
+
+
 def fraud_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud in each of the 168 hours of the week."""
     return trends.weekday_hour_grid(HISTORY.read(spark, data_dir))

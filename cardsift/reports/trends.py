@@ -32,6 +32,28 @@ def daily_trend(transactions: DataFrame) -> DataFrame:
     return with_empty_days(days).withColumn("fraud_rate_7d_pct", rate)
 
 
+def rate_alerts(
+    transactions: DataFrame, days: int = 28, threshold: float = 3, min_fraud: int = 3
+) -> DataFrame:
+    """The days on which a category had far more fraud than its rate of the `days` before explains.
+
+    `z_score` is the excess in binomial standard deviations. Half a case is added to the earlier
+    fraud, so that a category that has had none can still be judged.
+    """
+    daily = (
+        transactions.where(F.col(TIME).isNotNull())
+        .groupBy("category", utc_date(F.col(TIME)).alias("day"))
+        .agg(*fraud_counts())
+    )
+    before = Window.partitionBy("category").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    usual = (F.sum("total_fraud").over(before) + 0.5) / (F.sum("transactions").over(before) + 1)
+    expected = F.col("transactions") * usual
+    z_score = (F.col("total_fraud") - expected) / F.sqrt(expected * (1 - usual))
+    return daily.withColumns({"expected_fraud": expected, "z_score": z_score}).where(
+        (F.col("total_fraud") >= min_fraud) & (F.col("z_score") > threshold)
+    )
+
+
 def weekday_hour_grid(transactions: DataFrame) -> DataFrame:
     """All 168 hours of the week, each with its fraud rate and that rate's `lift` over the whole."""
     time = F.col(TIME)

@@ -20,5 +20,9 @@ SESSION_SETTINGS = {
 
 def open_session(name: str = "cardsift") -> SparkSession:
     """Join the running session, or start one. Master and sizing come from `spark-submit`."""
-    running = SparkSession.getActiveSession()
-    return running or SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
+    # Spark warns with a stack trace about every path pattern, which looks like a failure.
+    spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "ERROR"))
+    return spark

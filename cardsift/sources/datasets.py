@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cardsift.config import ConfigError
 from cardsift.sources import storage
 
 COMPLETE_MARKER = "_SUCCESS"
@@ -19,8 +20,10 @@ class NotPublishedError(FileNotFoundError):
 def write_dataset(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "snappy"
 ) -> None:
-    """Replace everything at `path` by `rows`, and mark the dataset complete as the last step."""
+    """Replace the dataset at `path` by `rows`, and mark it complete as the last step."""
     spark = rows.sparkSession
+    if _holds_other_files(spark, path):
+        raise ConfigError(f"{path} holds something other than a dataset, and is not replaced")
     if partition_by:
         # Without this every task writes a small file into every partition. Rebalancing gathers
         # small partitions and splits large ones over many tasks.
@@ -67,3 +70,16 @@ def stored_schema(spark: SparkSession, path: str) -> StructType:
     guessed = spark.read.parquet(path).schema
     as_text = StructField("category", StringType())
     return StructType([as_text if field.name == as_text.name else field for field in guessed])
+
+
+def _holds_other_files(spark: SparkSession, path: str) -> bool:
+    """Whether a path is in use, but not for a whole or half-written dataset: probably a typo."""
+    if not storage.exists(spark, path):
+        return False
+    if storage.is_file(spark, path):
+        return True
+    visible, written = "[^_.]*", f"{{{SCHEMA_FILE},*=*,part-*.parquet}}"
+    in_use, is_dataset = (
+        storage.has_match(spark, storage.join(path, pattern)) for pattern in (visible, written)
+    )
+    return in_use and not is_dataset

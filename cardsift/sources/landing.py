@@ -5,11 +5,15 @@ names that start with '.' or '_'.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.config import ConfigError
 from cardsift.layout import TIME, TIME_PARTS
 from cardsift.operators.joins import lookup
 from cardsift.sources import storage
@@ -19,6 +23,7 @@ from cardsift.sources.workspace import checkpoint
 DIALECT = {"sep": "|", "quote": '"', "escape": "\\", "charToEscapeQuoteEscaping": "\0"}
 
 _QUOTED = r'"(?:[^"\\]++|\\"|\\)*+"'
+_HEADER_ERROR = re.compile("CSV header does not conform|Number of column in CSV header")
 
 
 class NoDeliveriesError(FileNotFoundError):
@@ -56,13 +61,25 @@ def read_folder(
 ) -> DataFrame:
     """Read deliveries that all have the same header; `folder` may also be a single file.
 
-    Spark matches columns by position, so a file with another header is made an error rather than
-    a source of swapped values.
+    Spark matches columns by position, so a file that has another name in the place of a column
+    that is read is made an error rather than a source of swapped values.
     """
     reader = spark.read.options(**{**DIALECT, **(options or {})}, header=True, enforceSchema=False)
     return reader.csv(folder if storage.is_file(spark, folder) else _deliveries(spark, folder))
 
 
+@contextmanager
+def explaining_header_errors() -> Iterator[None]:
+    """Turn the task failure with which `read_folder` meets another header into advice."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        if not _HEADER_ERROR.search(str(error)):
+            raise
+        advice = "find them with 'cardsift audit', or set mixed_headers = true"
+        raise ConfigError(f"the landing files have different headers; {advice}") from error
+
+
 def read_by_header(
     spark: SparkSession,
     folder: str,
@@ -105,25 +122,26 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     `line_no` orders the lines of a file but does not count them.
     """
-    return _lines(spark.read.text(folder, recursiveFileLookup=True), folder)
+    lines = _numbered(spark.read.text(folder, recursiveFileLookup=True))
+    return lines.select(_file_name(spark, folder), "line_no", "line")
 
 
-def _lines(text: DataFrame, folder: str) -> DataFrame:
+def _numbered(text: DataFrame) -> DataFrame:
     place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    return text.select(
-        _file_name(text.sparkSession, folder), place.alias("line_no"), F.col("value").alias("line")
-    )
+    return text.select("_metadata.file_path", place.alias("line_no"), F.col("value").alias("line"))
 
 
 def _headers(spark: SparkSession, folder: str, dialect: Mapping[str, str]) -> DataFrame:
     """The `header` of each delivery: its first line that is not blank, as Spark's reader has it."""
     text = spark.read.text(_deliveries(spark, folder))
-    openings = _lines(text.where(F.col("_metadata.file_block_start") == 0), folder)
+    header = header_names(F.col("line"), dialect["sep"])
     return (
-        openings.where(is_delivery(F.col("file_name")) & ~is_blank(F.col("line")))
-        .groupBy("file_name")
+        _numbered(text.where(F.col("_metadata.file_block_start") == 0))
+        .where(~is_blank(F.col("line")))
+        .groupBy("file_path")
         .agg(F.min_by("line", "line_no").alias("line"))
-        .select("file_name", header_names(F.col("line"), dialect["sep"]).alias("header"))
+        .select("file_path", _file_name(spark, folder), header.alias("header"))
+        .where(is_delivery(F.col("file_name")))
     )
 
 
@@ -136,17 +154,17 @@ def _pick_columns(
 ) -> DataFrame:
     """Read all files by position in one scan, and let each row pick its fields by its header."""
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
-    layouts = checkpoint(headers.select("file_name", places.alias("places")))
+    layouts = checkpoint(headers.select("file_path", "file_name", places.alias("places")))
     last_place = layouts.agg(F.max(F.array_max("places"))).first()[0]
     slots = [f"slot_{place}" for place in range(max(last_place or 0, 0) + 1)]
     rows = (
         spark.read.options(**dialect, header=True)
         .schema(", ".join(f"{slot} string" for slot in slots))
         .csv(_deliveries(spark, folder))
-        .select(_file_name(spark, folder), F.array(*slots).alias("fields"))
+        .select("_metadata.file_path", F.array(*slots).alias("fields"))
     )
     picked = (F.get("fields", F.get("places", at)).alias(name) for at, name in enumerate(columns))
-    return lookup(rows, layouts, ["file_name"], "inner").select("file_name", *picked)
+    return lookup(rows, layouts, ["file_path"], "inner").select("file_name", *picked)
 
 
 def _deliveries(spark: SparkSession, folder: str) -> str:
@@ -157,7 +175,7 @@ def _deliveries(spark: SparkSession, folder: str) -> str:
 
 
 def _file_name(spark: SparkSession, folder: str) -> Column:
-    """The path of a row's file within the folder, decoded from the URI that Spark reports."""
+    """The path of a file within the folder, decoded from its URI in the column `file_path`."""
     folder_uri = rf"\A[^/]*(//[^/]*)?(/[^/]+){{{storage.depth(spark, folder)}}}/"
-    encoded = F.regexp_replace("_metadata.file_path", folder_uri, "")
+    encoded = F.regexp_replace("file_path", folder_uri, "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -27,9 +27,16 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
-    """Fail if replacing the folder `target` would erase `source`, which a job still has to read."""
-    if join(qualified(spark, source), "").startswith(join(qualified(spark, target), "")):
-        raise ConfigError(f"writing to {target} would erase the input in {source}")
+    """Fail if replacing the folder `target` would erase `source`, which is still needed."""
+    if _lies_within(spark, source, target):
+        raise ConfigError(f"writing to {target} would erase {source}")
+
+
+def refuse_nesting(spark: SparkSession, source: str, target: str) -> None:
+    """Like `refuse_overlap`, for a `source` to which everything below it belongs as well."""
+    refuse_overlap(spark, source, target)
+    if _lies_within(spark, target, source):
+        raise ConfigError(f"writing to {target} would damage {source}")
 
 
 def depth(spark: SparkSession, path: str) -> int:
@@ -68,6 +75,10 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def _lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    return join(qualified(spark, path), "").startswith(join(qualified(spark, folder), ""))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -20,12 +20,12 @@ class Table:
         return storage.join(data_dir, f"{self.name}.parquet")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        self._require(spark, data_dir)
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table's files as a stream: those that are there, then those that are added."""
-        if not storage.exists(spark, self.path(data_dir)):
-            raise FileNotFoundError(f"no table at {self.path(data_dir)}")
+        self._require(spark, data_dir)
         return (
             spark.readStream.schema(self.schema)
             .option("maxBytesPerTrigger", BYTES_PER_BATCH)
@@ -35,6 +35,10 @@ class Table:
             .parquet(storage.join(data_dir, f"{{{self.name}}}.parquet"))
         )
 
+    def _require(self, spark: SparkSession, data_dir: str) -> None:
+        if not storage.exists(spark, self.path(data_dir)):
+            raise FileNotFoundError(f"no table at {self.path(data_dir)}")
+
 
 def _text(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)

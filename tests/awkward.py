@@ -192,6 +192,7 @@ def label_updates(history: list[dict], seed: int = 3) -> list[dict]:
                 "is_fraud": draw.choice((0, 1, 1, 2, None)),
                 "decided_at": row[TIME] + timedelta(seconds=delay) if is_dated else None,
                 "received_at": at("2024-09-01 00:00:00") - timedelta(days=number),
+                "origin": ("chargeback", "analyst", None)[number % 3],
             }
         )
     return updates + updates[:40]
@@ -210,6 +211,9 @@ def status_log(history: list[dict], seed: int = 4) -> list[dict]:
     replaced = [*zip(chain[1:], chain), ("a1", "é7"), ("é7", "a1"), ("0042", "a1"), ("😀8", "😀8")]
     replaced += [(f"heir {n}", CARDS[10]) for n in range(40)] + [("heir 0", "a1")]
     events += [(card, at("2020-01-01 00:00:00"), "active", before) for card, before in replaced]
+    closing = at("2024-12-01 00:00:00")
+    events += [(card, closing, "closed", None) for card in (BUSY_CARD, *CARDS[:3])]
+    events += [(CARDS[0], closing, "active", None), (CARDS[1], at("2100-01-01"), "closed", None)]
     names = ("event_id", "cc_num", "effective_at", "status", "previous_cc_num")
     limits = (None, 100.0, 250.0, 1000.0)
     return [

@@ -25,14 +25,14 @@ def schema() -> Schema:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     awkward.write_tables(folder)
     return str(folder)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     for table in ALL_TABLES:
         add_file(table, folder, [])

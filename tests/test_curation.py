@@ -11,10 +11,12 @@ from pyspark.errors import PySparkException
 from cardsift import catalog, cli
 from cardsift.config import ConfigError, shipped
 from cardsift.config.settings import SECRET_VARIABLE
-from cardsift.layout import EXPORT_FIELDS
+from cardsift.layout import EXPORT_FIELDS, TIME
 from cardsift.plans import curation
 from cardsift.sources import datasets
+from cardsift.sources.tables import HISTORY
 from tests.support import (
+    add_file,
     assert_same_rows,
     sample_data,
     session_setting,
@@ -112,6 +114,25 @@ def test_the_command_line_curates_and_reports(spark, settings_file, capsys):
     ]
 
 
+def test_the_command_line_checks_the_landing_folder(spark, settings_file, capsys):
+    def check(name: str) -> list[tuple]:
+        return printed(capsys, "check", name, "--settings", settings_file)
+
+    assert {("cc_num", 1), ("amt", 1), ("is_fraud", 0)} <= set(check("nulls"))
+    assert {("amt", "double", 35, 1), (TIME, "timestamp", 35, 1)} <= set(check("types"))
+    assert ("category", 1, 0, 2, 4, "fuel", 33) in check("profile")
+    assert check("cleaning")[0][:4] == (35, 2, 1, 32)
+
+
+def test_the_command_line_screens_by_the_given_rules(spark, settings_file, tmp_path, capsys):
+    rules = {"validation": {"fraud_detection": {"high_value_threshold": 15}}}
+    (tmp_path / "rules.json").write_text(json.dumps(rules))
+    command = ("screen", str(tmp_path / "screened"), "--settings", settings_file)
+    assert printed(capsys, *command) == [(5, 0, 0, 0)]
+    assert printed(capsys, *command, "--rules", str(tmp_path / "rules.json")) == [(35, 2)]
+    assert cli.main(["screen", str(tmp_path / "published"), "--settings", settings_file]) == 2
+
+
 def test_a_rerun_leaves_nothing_of_the_earlier_output(spark, settings_file, tmp_path):
     curation.run(spark, settings_file)
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
@@ -140,6 +161,32 @@ def test_input_that_cannot_be_read_leaves_the_published_data_alone(spark, settin
     assert datasets.read_dataset(spark, str(tmp_path / "published")).count() == 32
 
 
+@pytest.mark.parametrize(
+    "header",
+    [
+        EXPORT_FIELDS[::-1],
+        EXPORT_FIELDS[:-1],
+        [{"first": "last", "last": "first"}.get(name, name) for name in EXPORT_FIELDS],
+    ],
+    ids=["reversed", "shorter", "differs only where the first pass does not look"],
+)
+def test_another_header_gets_advice_and_erases_nothing(
+    spark, settings_file, tmp_path, capsys, header
+):
+    curation.run(spark, settings_file)
+    write_files(tmp_path / "landing", {"wednesday.csv": export({}, header=header)})
+    assert cli.main(["curate", "--settings", settings_file]) == 2
+    assert "mixed_headers" in capsys.readouterr().err
+    assert datasets.read_dataset(spark, str(tmp_path / "published")).count() == 32
+
+
+def test_a_column_that_one_file_appends_displaces_nothing(spark, settings_file, tmp_path):
+    longer = export({"category": "longer", "terminal": "7"}, header=(*EXPORT_FIELDS, "terminal"))
+    write_files(tmp_path / "landing", {"wednesday.csv": longer})
+    published = curation.run(spark, settings_file).where("category = 'longer'")
+    assert_same_rows(published.select("amt", "merch_long"), [(10.0, 0.0)])
+
+
 def test_layout_codec_filter_and_uri_come_from_the_settings(spark, settings_file, tmp_path):
     published = curation.run(
         spark,
@@ -171,6 +218,14 @@ def test_the_job_refuses_to_publish_over_its_input(spark, settings_file, tmp_pat
         curation.run(spark, settings_file, optimized_data_path=tmp_path.as_uri())
 
 
+@pytest.mark.parametrize("target", ["papers", "papers/thesis.txt"])
+def test_the_job_replaces_only_datasets(spark, settings_file, tmp_path, target):
+    write_files(tmp_path, {"papers/thesis.txt": "the only copy"})
+    with pytest.raises(ConfigError, match="something other than a dataset"):
+        curation.run(spark, settings_file, optimized_data_path=str(tmp_path / target))
+    assert (tmp_path / "papers/thesis.txt").read_text() == "the only copy"
+
+
 def test_masking_needs_a_secret_and_hides_the_holder(spark, settings_file, tmp_path, monkeypatch):
     curation.run(spark, settings_file)
     command = ["mask", str(tmp_path / "masked"), "--settings", settings_file]
@@ -191,4 +246,14 @@ def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
     assert cli.main(["run", "null_violations", data_dir, "--output", output]) == 0
     assert datasets.read_dataset(spark, output).count() == 6
     assert cli.main(["run", "no_such_query", data_dir]) == 2
+    assert cli.main(["run", "null_violations", str(tmp_path / "nowhere")]) == 2
     assert cli.main(["run", "null_violations", data_dir, "--job-dir", output]) == 2
+
+
+@pytest.mark.parametrize("output", ["", "txn_history.parquet", "txn_history.parquet/result"])
+def test_a_result_is_never_written_over_a_table(spark, tmp_path, output):
+    add_file(HISTORY, tmp_path, [])
+    before = set(tmp_path.rglob("*"))
+    command = ["run", "card_profiles", str(tmp_path), "--output", str(tmp_path / output)]
+    assert cli.main(command) == 2
+    assert set(tmp_path.rglob("*")) == before

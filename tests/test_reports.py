@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsift.layout import TIME
 from cardsift.quality import amounts
-from cardsift.reports import estimates, extracts, headline
+from cardsift.reports import estimates, extracts, headline, trends
 from cardsift.sources import datasets
 from cardsift.sources.tables import HISTORY
 from tests import awkward
@@ -166,3 +166,19 @@ def test_the_review_sample_is_stratified_fair_and_repeatable(history):
             median = statistics.median(row[3] for row in candidates)
             assert 8 <= sum(row[3] < median for row in drawn) <= 42
     assert_same_rows(extracts.review_sample(history.orderBy("amt").repartition(5)), sample)
+
+
+def test_a_rate_alert_needs_a_jump_over_the_recent_rate(spark):
+    def day(category: str, date: str, fraud: int) -> list[tuple]:
+        return [(category, 1.0, int(row < fraud), at(date)) for row in range(100)]
+
+    rows = [
+        *day("jumps", "2024-03-01", 1),
+        *day("jumps", "2024-03-29", 12),
+        *day("always high", "2024-03-01", 12),
+        *day("always high", "2024-03-29", 12),
+        *day("too long ago", "2024-02-29", 1),
+        *day("too long ago", "2024-03-29", 12),
+    ]
+    alerts = trends.rate_alerts(frame(spark, LAYOUT, rows))
+    assert_same_rows(alerts.select("category", "expected_fraud"), [("jumps", 100 * 1.5 / 101)])
