@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import DAY, HOUR, seconds_between
+from cardsift.functions.fingerprints import row_fingerprint
 from cardsift.functions.measures import is_fraud, percent, total
 from cardsift.layout import TIME, UNKNOWN_MERCHANT
 from cardsift.operators.joins import lookup
@@ -17,7 +18,14 @@ def episodes(transactions: DataFrame, gap_seconds: int = 48 * HOUR) -> DataFrame
     Identical rows count once. Only rows near fraud are compared for that, which are few.
     """
     time, card_cell, episode = F.col(TIME), ["cc_num", CELL], ["cc_num", "started_at"]
-    dated = transactions.where(time.isNotNull()).select("*", cell_of(time, gap_seconds))
+    dated = transactions.where(time.isNotNull()).select(
+        "cc_num",
+        TIME,
+        "amt",
+        "is_fraud",
+        cell_of(time, gap_seconds),
+        row_fingerprint(transactions.columns),
+    )
     fraud_cells = dated.where(is_fraud()).groupBy(*card_cell).agg(*cell_span(time))
     # An episode has fraud in every cell that it touches, so a row finds its episode by its cell.
     cells = with_session_start(fraud_cells, ["cc_num"], gap_seconds)

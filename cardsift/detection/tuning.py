@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.config import Rules
+from cardsift.functions.fingerprints import row_fingerprint
 from cardsift.functions.measures import alarm_scores, is_fraud, summed, total
 from cardsift.operators import screening
 from cardsift.operators.shapes import aggregate_to_rows
@@ -19,7 +20,9 @@ _RULE_NAMES = {
 
 def rule_scores(transactions: DataFrame, rules: Rules) -> DataFrame:
     """Hits, false alarms, misses, precision and recall of each rule, and of 'any' of them."""
-    flagged = screening.add_flags(transactions, rules)
+    needed = ["cc_num", "trans_num", "unix_time", "amt", "is_fraud", "state"]
+    rows = transactions.select(*needed, row_fingerprint(transactions.columns))
+    flagged = screening.add_flags(rows, rules)
     flags = [flag for flag in _RULE_NAMES if flag in flagged.columns]
     raised = {_RULE_NAMES[flag]: F.col(flag) == 1 for flag in flags}
     raised["any"] = reduce(Column.__or__, raised.values(), F.lit(False))

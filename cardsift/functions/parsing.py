@@ -5,7 +5,6 @@ them) and depend on session settings, so each value must first have the right sh
 """
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,12 +29,6 @@ def empty_as_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def fingerprint(names: Sequence[str]) -> Column:
-    """128 bits that stand in for the text of these columns, with null and empty text alike."""
-    texts = F.array(*(F.coalesce(column(name), F.lit("")) for name in names))
-    return F.struct(*(F.xxhash64(F.lit(seed), texts) for seed in range(2)))
-
-
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities. Spark sorts NaN above infinity, so one test covers both."""
     return F.abs(number) < float("inf")

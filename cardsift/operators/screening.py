@@ -1,6 +1,6 @@
 """The rule-based fraud flags: high value, rapid repeat and several states."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsift.config import Rules
 from cardsift.layout import UNKNOWN_PLACE
 from cardsift.operators.joins import lookup
-from cardsift.operators.timeline import PREVIOUS, Timeline
+from cardsift.operators.timeline import MAX, MIN, PREVIOUS, Timeline, Total
 from cardsift.sources.workspace import checkpoint
 
 HIGH_VALUE = "possible_fraud_high_value"
@@ -33,47 +33,51 @@ def has_several_states(placeholder: str = UNKNOWN_PLACE) -> Column:
 
 
 def with_time_diff(
-    rows: DataFrame, ties: Sequence[str] = ("trans_num",), distinct: bool = False
+    rows: DataFrame,
+    ties: Sequence[str] = ("trans_num",),
+    distinct: bool = False,
+    extremes: Mapping[str, Total] | None = None,
 ) -> DataFrame:
     """Add `time_diff`, the seconds since the card's previous row by `unix_time`, then by `ties`.
 
     It is null on a card's first row. Rows without a time get null and precede nothing. Without
     `distinct`, which keeps one of each set of identical rows, a copy looks like an instant repeat.
+    Each column of `extremes` is replaced by its extreme over the card.
     """
-    timeline = Timeline(rows, ["cc_num"], ["unix_time", *ties])
+    timed = Timeline(rows, ["cc_num"], ["unix_time", *ties]).with_previous(rows, distinct, extremes)
     gap = F.col("unix_time").cast("bigint") - F.col(PREVIOUS)["unix_time"]
-    return timeline.with_previous(rows, distinct).withColumn("time_diff", gap).drop(PREVIOUS)
-
-
-def flag_high_value(rows: DataFrame, threshold: float) -> DataFrame:
-    return rows.withColumn(HIGH_VALUE, as_flag(F.col("amt") > threshold))
-
-
-def flag_fast(rows: DataFrame, seconds: float, distinct: bool = False) -> DataFrame:
-    """Flag rows that follow the card's previous row by less than `seconds`."""
-    ties = [name for name in ("trans_num", "amt", "is_fraud") if name in rows.columns]
-    timed = with_time_diff(rows, ties, distinct)
-    return timed.withColumn(FAST, as_flag(F.col("time_diff") < seconds)).drop("time_diff")
-
-
-def flag_multi_state(
-    rows: DataFrame, evidence: DataFrame, placeholder: str = UNKNOWN_PLACE
-) -> DataFrame:
-    """Flag all rows of the cards for which `evidence` shows several known states."""
-    cards = evidence.groupBy("cc_num").agg(has_several_states(placeholder).alias(MULTI_STATE))
-    flagged = lookup(rows, checkpoint(cards.where(MULTI_STATE)), ["cc_num"])
-    return flagged.select(*rows.columns, as_flag(F.col(MULTI_STATE)).alias(MULTI_STATE))
+    return timed.withColumn("time_diff", gap).drop(PREVIOUS)
 
 
 def add_flags(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Drop copies if the duplicate check is on, and add a flag for each fraud rule that is."""
-    flagged = rows
+    """Drop copies if the duplicate check is on, and add a flag for each fraud rule that is.
+
+    Whatever has to bring a card's rows together shares one shuffle.
+    """
+    flags, extremes = {}, {}
     if rules.high_value_threshold is not None:
-        flagged = flag_high_value(flagged, rules.high_value_threshold)
+        flags[HIGH_VALUE] = F.col("amt") > rules.high_value_threshold
     if rules.fast_seconds is not None:
-        flagged = flag_fast(flagged, rules.fast_seconds, distinct=rules.duplicate_check)
-    elif rules.duplicate_check:
-        flagged = flagged.distinct()
+        flags[FAST] = F.col("time_diff") < rules.fast_seconds
     if rules.multi_state_check:
-        flagged = flag_multi_state(flagged, rows, rules.defaults.get("state", UNKNOWN_PLACE))
-    return flagged
+        flags[MULTI_STATE] = F.col("lowest_state") != F.col("highest_state")
+        extremes = {"lowest_state": MIN, "highest_state": MAX}
+
+    state = known_state(rules.defaults.get("state", UNKNOWN_PLACE))
+    measured = rows.withColumns(dict.fromkeys(extremes, state))
+    if FAST in flags:
+        ties = [name for name in ("trans_num", "amt", "is_fraud") if name in rows.columns]
+        measured = with_time_diff(measured, ties, rules.duplicate_check, extremes)
+    else:
+        measured = _with_card_extremes(measured, extremes) if extremes else measured
+        measured = measured.distinct() if rules.duplicate_check else measured
+    flagged = measured.withColumns({name: as_flag(raised) for name, raised in flags.items()})
+    return flagged.drop("time_diff", *extremes)
+
+
+def _with_card_extremes(rows: DataFrame, extremes: Mapping[str, Total]) -> DataFrame:
+    """Replace each column of `extremes` by its extreme over the card, for rows in no order."""
+    cards = rows.groupBy("cc_num").agg(
+        *(total.aggregate(name).alias(name) for name, total in extremes.items())
+    )
+    return lookup(rows.drop(*extremes), checkpoint(cards), ["cc_num"]).select(*rows.columns)

@@ -23,6 +23,10 @@ _SLICE = "_slice"
 _CARRIED = "_carried"
 _IS_ROW = "_is_row"
 
+# Window frames, as offsets from the current row.
+_EARLIER = (Window.unboundedPreceding, -1)
+_EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 class Total(NamedTuple):
     """An aggregate, and how two of its results merge. Both skip nulls."""
@@ -33,6 +37,7 @@ class Total(NamedTuple):
 
 SUM = Total(F.sum, lambda left, right: F.coalesce(left + right, left, right))
 MAX = Total(F.max, F.greatest)
+MIN = Total(F.min, F.least)
 
 
 class Timeline:
@@ -62,19 +67,27 @@ class Timeline:
         self._cuts = spark.createDataFrame(pa.table({"cuts": everything})).scalar()
         self._search_steps = max(cuts.value_lengths().to_pylist(), default=0).bit_length()
 
-    def with_previous(self, rows: DataFrame, distinct: bool = False) -> DataFrame:
+    def with_previous(
+        self, rows: DataFrame, distinct: bool = False, extremes: Mapping[str, Total] | None = None
+    ) -> DataFrame:
         """Add `previous`, a struct of the preceding row's `order` columns; null on a first row.
 
         With `distinct`, identical rows count once. They meet in the window's shuffle anyway, so
-        they get one of their own only if there are too many of them for a task.
+        they get one of their own only if there are too many of them for a task. The same shuffle
+        can replace each column of `extremes` by its `MIN` or `MAX` over the whole key.
         """
+        extremes = extremes or {}
         placed = self._placed(rows.distinct() if distinct and self._has_large_tie else rows)
         if distinct:
             placed = placed.distinct()
         positions = rows.withColumn(PREVIOUS, self._position())
         before = F.coalesce(F.lag(self._position()).over(self._window()), F.col(_CARRIED)[PREVIOUS])
-        carried = self._with_carried(placed, positions, {PREVIOUS: MAX})
-        return carried.select(*rows.columns, before.alias(PREVIOUS))
+        whole_slice = self._window().rowsBetween(*_EVERYTHING)
+        return (
+            self._with_carried(placed, positions, {PREVIOUS: MAX}, overall=extremes)
+            .withColumns({PREVIOUS: before, **_merged(extremes, whole_slice)})
+            .select(*rows.columns, PREVIOUS)
+        )
 
     def with_running(self, rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
         """Replace each column of `totals` by its total up to the row, ties included."""
@@ -82,8 +95,7 @@ class Timeline:
 
     def with_earlier(self, rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
         """Replace each column of `totals` by its total before the row. The rows must not tie."""
-        before = self._window().rowsBetween(Window.unboundedPreceding, -1)
-        return self._accumulate(rows, rows, totals, before)
+        return self._accumulate(rows, rows, totals, self._window().rowsBetween(*_EARLIER))
 
     def as_of(self, rows: DataFrame, events: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
         """Add to each row the `totals` of its key's events at or before the row's time.
@@ -126,31 +138,34 @@ class Timeline:
         totals: Mapping[str, Total],
         frame: WindowSpec,
     ) -> DataFrame:
-        running = {
-            name: total.merge(F.col(_CARRIED)[name], total.aggregate(name).over(frame))
-            for name, total in totals.items()
-        }
-        carried = self._with_carried(self._placed(rows), contributors, totals)
-        return carried.withColumns(running).select(*rows.columns)
+        carried = self._with_carried(self._placed(rows), contributors, totals, overall={})
+        return carried.withColumns(_merged(totals, frame)).select(*rows.columns)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return self._sliced(rows, "left").repartition(*self._slice_key)
 
     def _with_carried(
-        self, placed: DataFrame, contributors: DataFrame, totals: Mapping[str, Total]
+        self,
+        placed: DataFrame,
+        contributors: DataFrame,
+        earlier: Mapping[str, Total],
+        overall: Mapping[str, Total],
     ) -> DataFrame:
-        """Add to each row the totals of the contributors in the earlier slices of its key."""
+        """Add to each row of a large key the contributors' totals of earlier and of all slices."""
         every_slice = F.explode(F.sequence(F.lit(0), _CUTS)).alias(_SLICE)
         per_slice = (
             self._sliced(contributors, "inner")
-            .select(*self._key, _SLICE, *totals)
+            .select(*self._key, _SLICE, *earlier, *overall)
             .unionByName(self._large_keys.select(*self._key, every_slice), allowMissingColumns=True)
             .groupBy(*self._key, _SLICE)
-            .agg(*_aggregates(totals))
+            .agg(*_aggregates(earlier), *_aggregates(overall))
+        )
+        slices = Window.partitionBy(*self._key).orderBy(_SLICE)
+        sums = (
+            total.aggregate(name).over(slices.rowsBetween(*frame)).alias(name)
+            for totals, frame in ((earlier, _EARLIER), (overall, _EVERYTHING))
+            for name, total in totals.items()
         )
-        earlier = Window.partitionBy(*self._key).orderBy(_SLICE)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        sums = (total.aggregate(name).over(earlier).alias(name) for name, total in totals.items())
         carried = per_slice.select(*self._slice_key, F.struct(*sums).alias(_CARRIED))
         return placed.join(F.broadcast(carried), self._slice_key, "left")
 
@@ -163,7 +178,9 @@ class Timeline:
             cut = F.get(self._cuts, F.col(_FIRST_CUT) + further - 1)
             is_past = (further <= F.col(_CUTS)) & (cut < position)
             rows = rows.withColumn(_SLICE, F.when(is_past, further).otherwise(current))
-        return rows.drop(_FIRST_CUT, _CUTS)
+        # The optimizer traces a join key back through projections, and each step above would triple
+        # the expression that it builds. It stops at `explode`.
+        return rows.withColumn(_SLICE, F.explode(F.array(current))).drop(_FIRST_CUT, _CUTS)
 
     def _position(self) -> Column:
         return F.struct(*self._order)
@@ -177,3 +194,11 @@ class Timeline:
 
 def _aggregates(totals: Mapping[str, Total]) -> list[Column]:
     return [total.aggregate(name).alias(name) for name, total in totals.items()]
+
+
+def _merged(totals: Mapping[str, Total], frame: WindowSpec) -> dict[str, Column]:
+    """Each total over a frame of the row's own slice, with what is carried from other slices."""
+    return {
+        name: total.merge(F.col(_CARRIED)[name], total.aggregate(name).over(frame))
+        for name, total in totals.items()
+    }

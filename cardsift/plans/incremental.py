@@ -34,7 +34,10 @@ class Ledger:
         """The rows of the deliveries that the table does not hold yet."""
         if not self._committed():
             return delivered
-        return lookup(delivered, self.entries().select("source_file"), ["source_file"], "left_anti")
+        # The ledger keeps growing, while the new deliveries stay few enough to broadcast.
+        offered = delivered.select("source_file").distinct()
+        new = checkpoint(offered.join(self.entries(), "source_file", "left_anti"))
+        return lookup(delivered, new, ["source_file"], "left_semi")
 
     def begin(self, entries: DataFrame) -> int | None:
         """Note deliveries and return the batch number for their rows; None if nothing is new."""

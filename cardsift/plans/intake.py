@@ -77,8 +77,8 @@ def gate(
 ) -> DataFrame:
     """Release the usable rows of passed deliveries, hold the others whole; return the verdicts."""
     verdicts = checkpoint(judge_deliveries(delivered, rules, schema, max_bad_pct))
-    routed = lookup(delivered, verdicts.select("source_file", "passed"), ["source_file"], "inner")
-    released = cleaning.usable_rows(routed.where("passed").drop("passed"), schema, rules)
-    datasets.write_dataset(released, released_path)
-    datasets.write_dataset(routed.where(~F.col("passed")).drop("passed"), held_path)
+    failed = verdicts.where(~F.col("passed")).select("source_file")
+    passed_rows = lookup(delivered, failed, ["source_file"], "left_anti")
+    datasets.write_dataset(cleaning.usable_rows(passed_rows, schema, rules), released_path)
+    datasets.write_dataset(lookup(delivered, failed, ["source_file"], "left_semi"), held_path)
     return verdicts

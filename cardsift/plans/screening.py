@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.config import Rules, Schema
+from cardsift.functions.fingerprints import text_fingerprint
 from cardsift.functions.measures import summed
-from cardsift.functions.parsing import fingerprint
 from cardsift.layout import ARRIVAL_COLUMNS
 from cardsift.operators.cleaning import usable_rows
 from cardsift.operators.screening import FLAGS, add_flags
@@ -22,7 +22,7 @@ def screen(delivered: DataFrame, rules: Rules, schema: Schema) -> DataFrame:
     """
     text = delivered.drop(*ARRIVAL_COLUMNS)
     # Typing makes '5.0' and '5.00' equal; the fingerprint remembers that they were not copies.
-    spelled = text.withColumn("_spelling", fingerprint(text.columns))
+    spelled = text.withColumn("_spelling", text_fingerprint(text.columns))
     return add_flags(usable_rows(spelled, schema, rules), rules).drop("_spelling")
 
 

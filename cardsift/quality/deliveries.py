@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cardsift.config import Rules, Schema
 from cardsift.functions.clock import utc_date
+from cardsift.functions.fingerprints import text_fingerprint
 from cardsift.functions.measures import percent, total
-from cardsift.functions.parsing import fingerprint, parse_date
+from cardsift.functions.parsing import parse_date
 from cardsift.layout import ARRIVAL_COLUMNS, EXPORT_FIELDS
 from cardsift.operators import cleaning, outliers
 from cardsift.operators.conform import conform, without_empty_text
@@ -73,16 +74,14 @@ def duplicate_keys(delivered: DataFrame, key: Sequence[str] = ("trans_num",)) ->
 
     One version means plain copies; more mean that the sender contradicts itself.
     """
-    # Shuffling a fingerprint in place of the row moves a fraction of the input.
-    content = fingerprint(_fields(delivered))
     return (
         without_empty_text(delivered)
         .dropna(subset=list(key))
-        .select(*key, "source_file", content.alias("content"))
+        .select(*key, "source_file", text_fingerprint(_fields(delivered)))
         .groupBy(*key)
         .agg(
             F.count("*").alias("copies"),
-            F.count_distinct("content").alias("versions"),
+            F.count_distinct("fingerprint").alias("versions"),
             F.count_distinct("source_file").alias("files"),
         )
         .where(F.col("copies") > 1)

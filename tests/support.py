@@ -40,11 +40,12 @@ def start_session() -> SparkSession:
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        spark.conf.set(name, before)
 
 
 def sample_data(scale: str) -> str:

@@ -3,12 +3,14 @@
 import math
 import random
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from cardsift.config import PeriodMap
 from cardsift.functions import clock, geo, measures, parsing
+from cardsift.functions.fingerprints import row_fingerprint, text_fingerprint
 from cardsift.functions.names import comparable_name
 from tests.support import at, frame, rows_of, session_setting
 
@@ -92,10 +94,17 @@ def test_fingerprints_tell_where_a_value_stands(spark):
     rows = frame(
         spark, "a string, b string", [("x", None), ("x", ""), (None, "x"), ("xy", ""), ("x", "y")]
     )
-    prints = [str(value) for (value,) in rows_of(rows.select(parsing.fingerprint(["a", "b"])))]
+    prints = [str(value) for (value,) in rows_of(rows.select(text_fingerprint(["a", "b"])))]
     assert prints[0] == prints[1] and len(set(prints)) == 4
 
 
+def test_row_fingerprints_agree_with_distinct(spark):
+    values = product((None, "", "x"), (None, "", "x"), (None, 0, 1), (None, 0, 1), (0.0, -0.0, 1.0))
+    rows = frame(spark, "a string, b string, c int, d int, e double", [*values] * 2)
+    prints = rows.select(row_fingerprint(rows.columns))
+    assert prints.distinct().count() == rows.distinct().count() == 3**4 * 2
+
+
 def test_two_places_agrees_with_python(spark):
     draw = random.Random(0)
     values = [

@@ -2,12 +2,15 @@
 
 from dataclasses import replace
 
+import pytest
+
 from cardsift.config import Rules
 from cardsift.detection import behaviour
 from cardsift.layout import TIME
 from cardsift.operators.screening import FAST, HIGH_VALUE, MULTI_STATE, add_flags
 from cardsift.plans.screening import screen
-from tests.support import assert_same_rows, at, frame, rows_of
+from cardsift.sources.tables import HISTORY
+from tests.support import assert_same_rows, at, frame, plan_of, rows_of
 
 LAYOUT = "cc_num string, trans_num string, unix_time int, amt double, state string"
 
@@ -40,6 +43,25 @@ def test_rules_are_switched_and_tuned_by_configuration(spark, rules):
     assert_same_rows(add_flags(rows, rules).select(FAST), [(0,)])
 
 
+@pytest.mark.parametrize("flag", [HIGH_VALUE, FAST, MULTI_STATE])
+def test_a_rule_alone_flags_what_it_does_among_the_others(spark, rules, awkward_dir, flag):
+    alone = {
+        HIGH_VALUE: {"high_value_threshold": rules.high_value_threshold},
+        FAST: {"fast_seconds": rules.fast_seconds},
+        MULTI_STATE: {"multi_state_check": True},
+    }
+    rows = HISTORY.read(spark, awkward_dir)
+    found = add_flags(rows, Rules(duplicate_check=True, **alone[flag]))
+    assert found.columns == [*rows.columns, flag]
+    compared = ["cc_num", "trans_num", "unix_time", "amt", flag]
+    assert_same_rows(found.select(compared), rows_of(add_flags(rows, rules).select(compared)))
+
+
+def test_all_rules_together_shuffle_the_rows_once(spark, rules, no_broadcast):
+    rows = frame(spark, LAYOUT, [(str(card), "t", 100, 60.0, "AA") for card in range(50)])
+    assert plan_of(add_flags(rows, rules)).count("Exchange") == 1
+
+
 def test_only_identical_text_is_a_copy(spark, rules, schema):
     names = ("source_file", "cc_num", "unix_time", "amt", "is_fraud", "state")
     layout = ", ".join(f"{name} string" for name in names)

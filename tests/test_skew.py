@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cardsift.operators import skew
 from cardsift.operators.joins import SaltedRows, fits_broadcast, lookup
 from cardsift.operators.ranking import top_per_group
-from cardsift.operators.timeline import MAX, SUM, Timeline
-from tests.support import assert_same_rows, frame, plan_of, rows_of
+from cardsift.operators.timeline import MAX, MIN, SUM, Timeline
+from tests.support import assert_same_rows, frame, plan_of, rows_of, session_setting
 
 LAYOUT = "card string, time int, id string, amt bigint"
 
@@ -58,6 +58,23 @@ def test_previous(rows):
     assert_same_rows(found, rows_of(expected))
 
 
+def test_extremes_cover_the_whole_key(rows):
+    rows = rows.select("card", "time", "id", F.col("id").alias("low"), F.col("amt").alias("high"))
+    timeline = Timeline(rows, ["card"], ["time", "id"])
+    found = timeline.with_previous(rows, extremes={"low": MIN, "high": MAX}).drop("previous")
+    card = Window.partitionBy("card")
+    expected = rows.withColumns({"low": F.min("low").over(card), "high": F.max("high").over(card)})
+    assert_same_rows(found, rows_of(expected))
+
+
+def test_thousands_of_slices_as_on_a_cluster(spark):
+    """Finding a row's slice takes thirteen steps here, which must not stall the optimizer."""
+    rows = spark.range(100_000).select(F.lit("big").alias("card"), F.col("id").alias("time"))
+    with session_setting(spark, "spark.sql.shuffle.partitions", "2000"):
+        found = Timeline(rows, ["card"], ["time"]).with_previous(rows)
+        assert found.where("previous.time = time - 1").count() == 99_999
+
+
 def test_running_totals_include_ties(rows):
     rows = rows.withColumn("top", F.col("amt"))
     found = Timeline(rows, ["card"], ["time", "id"]).with_running(rows, {"amt": SUM, "top": MAX})
