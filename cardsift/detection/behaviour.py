@@ -46,7 +46,7 @@ def velocity(transactions: DataFrame, windows: Mapping[str, int] = VELOCITY_WIND
     exits = (event(seconds, {window: -1}) for window, seconds in windows.items())
     events = payments.select("cc_num", F.inline(F.array(entry, *exits)))
     totals = dict.fromkeys(events.drop("cc_num", TIME).columns, SUM)
-    return Timeline(payments, ["cc_num"], _PAYMENT).as_of(payments, events, totals)
+    return _timeline(payments, events).as_of(payments, events, totals)
 
 
 def card_testing(
@@ -63,12 +63,13 @@ def card_testing(
     amt, time = F.col("amt"), F.col(TIME)
     is_test, is_large = (amt > 0) & (amt < test_below), amt >= large_from
     payments = checkpoint(_dated(transactions).where(is_test | is_large).distinct())
-    timeline = Timeline(payments, ["cc_num"], _PAYMENT)
-    tests = checkpoint(timeline.with_previous(payments.where(is_test)))
 
     def expiry(test_time: Column) -> Column:
         return just_after(plus_seconds(test_time, within_seconds))
 
+    timeline = _timeline(payments, payments.where(is_test).withColumn(TIME, expiry(time)))
+    tests = checkpoint(timeline.with_previous(payments.where(is_test)))
+
     def event(at: Column, change: int = 0, oldest: Column | None = None) -> Column:
         first = F.lit(oldest).cast("timestamp").alias("first_test_at")
         return F.struct(at.alias(TIME), F.lit(change).alias("test_charges"), first)
@@ -123,5 +124,11 @@ def amount_anomalies(
     )
 
 
+def _timeline(payments: DataFrame, events: DataFrame) -> Timeline:
+    """Cut along the events too: after a burst, they pile up where the card has no payments."""
+    both = payments.unionByName(events.select("cc_num", TIME), allowMissingColumns=True)
+    return Timeline(both, ["cc_num"], _PAYMENT)
+
+
 def _dated(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col(TIME).isNotNull()).select("cc_num", "trans_num", TIME, "amt")

@@ -37,14 +37,18 @@ def erase_holders(
 ) -> DataFrame:
     """All rows, with the holder `erased` if the card was closed by then: by default, a year ago.
 
-    Amounts, labels, times, merchants and states stay, so the headline reports do not change.
+    Amounts, labels, times, merchants and states stay, so the headline reports do not change. The
+    rows may be the result of an earlier run.
     """
     due = checkpoint(closed_cards(status_log, closed_by or datetime.now(UTC) - RETENTION))
-    erased = F.col("erased").isNotNull()
+    is_due = F.col("_due").isNotNull()
     replaced = {
-        name: F.when(erased, F.lit(value)).otherwise(F.col(name))
+        name: F.when(is_due, F.lit(value)).otherwise(F.col(name))
         for name, value in ERASED_VALUES.items()
         if name in transactions.columns
     }
-    marked = lookup(transactions, due.withColumn("erased", F.lit(True)), ["cc_num"])
-    return marked.withColumns(replaced).select(*transactions.columns, erased.alias("erased"))
+    erased = is_due | F.col("erased") if "erased" in transactions.columns else is_due
+    marked = lookup(transactions, due.withColumn("_due", F.lit(True)), ["cc_num"])
+    return marked.withColumns(replaced).select(
+        *transactions.drop("erased").columns, erased.alias("erased")
+    )

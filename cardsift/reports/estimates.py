@@ -1,6 +1,10 @@
-"""Cheap estimates from mergeable sketches: one pass, and a shuffle of sketches instead of rows."""
+"""Cheap estimates from mergeable sketches: one pass, and a shuffle of sketches instead of rows.
 
-from pyspark.sql import DataFrame
+Every input task makes a sketch per key. They are merged in two steps, so that no task has to take
+in those of all others.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.measures import is_fraud
@@ -8,8 +12,8 @@ from cardsift.reports.breakdowns import month_or_unknown
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 
-# The rank of an estimated quantile is off by at most the group's size over this number.
-QUANTILE_ACCURACY = 20_000
+# With a sketch of this size, a quantile's rank is rarely off by even 0.01% of the group's rows.
+QUANTILE_SKETCH_SIZE = 2**15
 
 # 2**14 registers give distinct counts with a standard error under 1%.
 REGISTER_BITS = 14
@@ -17,15 +21,21 @@ REGISTER_BITS = 14
 # With this many counters, a frequency is off by less than 0.05% of all rows.
 TRACKED_KEYS = 6_000
 
-# Sketches from many tasks are merged in this many groups before the last merge.
+# The first step merges the sketches of a key in this many groups.
 MERGE_GROUPS = 256
 
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """Amount percentiles per category, for fraud and for the rest."""
-    estimates = F.percentile_approx("amt", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return transactions.groupBy("category", is_fraud().alias("fraud")).agg(
+    amounts = transactions.select("category", is_fraud().alias("fraud"), "amt", _merge_group())
+    partial = amounts.groupBy("category", "fraud", "group").agg(
         F.count("*").alias("transactions"),
+        F.kll_sketch_agg_double("amt", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(QUANTILES.values())))
+    return partial.groupBy("category", "fraud").agg(
+        F.sum("transactions").alias("transactions"),
         *(estimates[at].alias(name) for at, name in enumerate(QUANTILES)),
     )
 
@@ -36,7 +46,8 @@ def distinct_cards(transactions: DataFrame) -> DataFrame:
     The totals are unions of the monthly sketches, so a card counts once however many months it has.
     """
     card = F.xxhash64("cc_num")
-    monthly = transactions.groupBy("category", month_or_unknown()).agg(
+    uses = transactions.select("*", _merge_group())
+    monthly = uses.groupBy("category", month_or_unknown(), "group").agg(
         F.count("*").alias("transactions"),
         F.hll_sketch_agg(card, REGISTER_BITS).alias("cards"),
         F.hll_sketch_agg(F.when(is_fraud(), card), REGISTER_BITS).alias("fraud_cards"),
@@ -63,7 +74,7 @@ def busiest_keys(transactions: DataFrame, share: float = 0.005) -> DataFrame:
     cut = share * 0.75
     tracked = F.lit(max(TRACKED_KEYS, int(30 / share)))
     keys = transactions.select(
-        F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("group"),
+        _merge_group(),
         F.explode(F.create_map(F.lit("card"), "cc_num", F.lit("merchant"), "merchant")),
     )
     partial = keys.groupBy(F.col("key").alias("kind"), "group").agg(
@@ -80,3 +91,7 @@ def busiest_keys(transactions: DataFrame, share: float = 0.005) -> DataFrame:
         .where(F.col("count") >= F.col("rows") * cut)
         .select("kind", F.col("item").alias("name"), F.col("count").alias("transactions"))
     )
+
+
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("group")

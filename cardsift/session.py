@@ -1,7 +1,17 @@
 """The Spark session that the command line uses. Library functions take any session."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# Streams keep state for as long as a late row may come, which is more than a heap holds.
+STATE_ON_DISK = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Jobs compute in UTC under any setting; this one makes printed times agree with them.
@@ -10,11 +20,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM never compiles a longer method, so Spark had better split its code for wide rows.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams keep state for as long as a late row may come, which is more than a heap holds.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
 }
 
 
@@ -26,3 +32,8 @@ def open_session(name: str = "cardsift") -> SparkSession:
     # Spark warns with a stack trace about every path pattern, which looks like a failure.
     spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "ERROR"))
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process, and not on a cluster."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -1,11 +1,11 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsift import session
 from cardsift.config import ConfigError
 from cardsift.sources import storage
 
@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not session.is_local(spark):
             raise ConfigError(f"set {FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cardsift-")
     if context.getCheckpointDir() is None:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs. Their results do not depend on arrival order or batch boundaries.
 
 None of them sets a watermark, because rows come days late and a watermark would drop them. State
-therefore lasts as long as the job, which calls for the RocksDB state store.
+therefore lasts as long as the job, so on a cluster it is kept in RocksDB.
 """

@@ -1,11 +1,13 @@
 """Run streaming queries so that a stop at any moment neither loses nor doubles a row."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cardsift import session
 from cardsift.sources import storage
 from cardsift.sources.batches import KeyedTable
 
@@ -70,7 +72,8 @@ class StreamJob:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
-        self._running.append(writer.trigger(**self._trigger).start())
+        with _state_on_disk(self.spark):
+            self._running.append(writer.trigger(**self._trigger).start())
 
 
 def thin_copies(rows: DataFrame) -> DataFrame:
@@ -86,3 +89,20 @@ def thin_copies(rows: DataFrame) -> DataFrame:
             yield from groups.aggregate([]).cast(batch.schema).to_batches()
 
     return rows.mapInArrow(distinct, rows.schema)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """On a cluster, start queries with RocksDB unless the session names a state store itself.
+
+    A query copies the settings when it starts, so the session gets its own back right away.
+    """
+    unset = [name for name in session.STATE_ON_DISK if spark.conf.get(name, None) is None]
+    borrowed = unset if session.STATE_STORE in unset and not session.is_local(spark) else []
+    for name in borrowed:
+        spark.conf.set(name, session.STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in borrowed:
+            spark.conf.unset(name)

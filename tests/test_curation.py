@@ -238,6 +238,11 @@ def test_masking_needs_a_secret_and_hides_the_holder(spark, settings_file, tmp_p
     assert not {"ssn", "cc_num", "dob"} & set(masked.columns)
 
 
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in catalog.all_queries() if f"| `{name}`" not in guide] == []
+
+
 def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     listing = capsys.readouterr().out

@@ -113,6 +113,17 @@ def test_estimated_quantiles_have_nearly_the_right_rank(history):
             assert sum(value <= estimate for value in values) >= (share - 0.0005) * size - 1
 
 
+def test_quantiles_stay_close_for_far_more_rows_than_a_sketch_holds(spark):
+    size = 2_000_000
+    rows = spark.range(0, size, numPartitions=300).select(
+        F.lit("a").alias("category"), F.lit(0).alias("is_fraud"), (F.col("id") * 1.0).alias("amt")
+    )
+    [(_, _, counted, *quantiles)] = rows_of(estimates.amount_quantiles(rows))
+    assert counted == size
+    for share, estimate in zip(estimates.QUANTILES.values(), quantiles):
+        assert abs(estimate - share * size) <= 0.0005 * size
+
+
 def test_estimated_card_counts_are_close(history):
     groups = defaultdict(list)
     uses = rows_of(history.select("category", TIME, "cc_num", "is_fraud"))

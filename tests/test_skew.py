@@ -1,15 +1,19 @@
 """The operators that split large keys: the same results as the plain way, and no large task."""
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardsift.detection import behaviour
+from cardsift.layout import TIME
 from cardsift.operators import skew
 from cardsift.operators.joins import SaltedRows, fits_broadcast, lookup
 from cardsift.operators.ranking import top_per_group
 from cardsift.operators.timeline import MAX, MIN, SUM, Timeline
+from cardsift.sources import datasets
 from tests.support import assert_same_rows, frame, plan_of, rows_of, session_setting
 
 LAYOUT = "card string, time int, id string, amt bigint"
@@ -107,6 +111,31 @@ def test_no_slice_holds_much(spark, shape):
     assert largest_share(sliced, "card", "_slice") < 0.05
 
 
+@pytest.mark.parametrize("signal", [behaviour.velocity, behaviour.card_testing])
+def test_the_end_of_a_burst_is_sliced_like_the_burst(spark, signal):
+    burst = spark.range(3000).select(
+        F.lit("big").alias("cc_num"),
+        F.col("id").cast("string").alias("trans_num"),
+        F.timestamp_seconds("id").alias(TIME),
+        F.lit(1.0).alias("amt"),
+    )
+    with mock.patch.object(Timeline, "_placed", autospec=True, side_effect=Timeline._placed) as spy:
+        signal(burst)
+    timeline, rows_and_events = spy.call_args.args
+    assert largest_share(timeline._placed(rows_and_events), "_slice") < 0.1
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_large_category_is_written_by_many_tasks(spark, tmp_path, adaptive):
+    rows = spark.range(0, 80_000, numPartitions=8).withColumn("category", F.lit("large"))
+    with (
+        session_setting(spark, "spark.sql.adaptive.enabled", adaptive),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k"),
+    ):
+        datasets.write_dataset(rows, str(tmp_path / "dataset"), ["category"])
+    assert len(list(tmp_path.rglob("*.parquet"))) == 8
+
+
 def test_a_timeline_without_large_keys_is_one_plain_window(spark):
     rows = frame(spark, LAYOUT, made_up_rows("no large key"))
     plan = plan_of(Timeline(rows, ["card"], ["time", "id"]).with_previous(rows, distinct=True))

@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardsift import catalog, equivalent_sql
+from cardsift import catalog, equivalent_sql, session
+from cardsift.sources import workspace
 from cardsift.sources.batches import KeyedTable
 from cardsift.sources.tables import DELIVERIES, HISTORY
 from cardsift.streaming import deliveries, queries
@@ -56,6 +57,19 @@ def test_a_batch_that_fails_while_it_is_stored_is_done_again(spark, tmp_path, na
     )
 
 
+@pytest.mark.parametrize("name", ["stream_card_state", "stream_label_matches"])
+def test_on_a_cluster_state_lives_in_rocksdb(spark, tmp_path, monkeypatch, name):
+    workspace.shared_folder(spark)
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    data_dir, job_dir = tmp_path / "data", tmp_path / "job"
+    for part in range(2):
+        awkward.write_part(data_dir, part, 2)
+        result = getattr(queries, name)(spark, str(data_dir), str(job_dir))
+    assert_matches_sql(result, str(data_dir), equivalent_sql.load("streaming", name))
+    assert "RocksDB" in next(job_dir.glob("checkpoints/*/offsets/1")).read_text()
+    assert spark.conf.get(session.STATE_STORE, None) is None
+
+
 def test_a_late_row_raises_the_alert_for_an_earlier_arrival_across_midnight(spark, tmp_path):
     def arrive(*times: int) -> list[tuple]:
         add_file(
