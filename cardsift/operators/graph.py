@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.operators.joins import lookup
-from cardsift.sources.workspace import checkpoint, materialize
+from cardsift.sources.workspace import materialize, release
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -32,7 +32,8 @@ def follow_to_origin(steps: DataFrame) -> DataFrame:
     paths = materialize(steps.select("node", "parent", "weight").withColumns(start))
     unfinished = paths.count()
     while unfinished:
-        paths = materialize(_doubled(paths))
+        shorter, paths = paths, materialize(_doubled(paths))
+        release(shorter)
         before, unfinished = unfinished, paths.where(~F.col("done")).count()
         # The shortest unfinished path that has an end always reaches it in the next pass.
         if unfinished == before:
@@ -60,21 +61,26 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    return checkpoint(links.groupBy("node").agg(F.min("root").alias("smallest")))
+    """Stored, so that Spark knows its size and can split the hubs of a join with it."""
+    return materialize(links.groupBy("node").agg(F.min("root").alias("smallest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its lower end to that end's smallest neighbour, if that is lower."""
-    lower = _smallest_neighbours(links).withColumnRenamed("node", "root")
-    moved = lookup(links, lower, ["root"])
-    return _as_links(moved, F.col("node"), F.coalesce("smallest", "root"))
+    smallest = _smallest_neighbours(links)
+    moved = links.join(smallest.withColumnRenamed("node", "root"), "root", "left")
+    result = _as_links(moved, F.col("node"), F.coalesce("smallest", "root"))
+    release(links, smallest)
+    return result
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its lower neighbours, to the lowest of them."""
-    joined = lookup(links, _smallest_neighbours(links), ["node"], "inner")
+    smallest = _smallest_neighbours(links)
     node = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return _as_links(joined, node, F.col("smallest"))
+    result = _as_links(links.join(smallest, "node"), node, F.col("smallest"))
+    release(links, smallest)
+    return result
 
 
 def _as_links(rows: DataFrame, higher: Column, lower: Column) -> DataFrame:

@@ -1,6 +1,8 @@
 """The Spark session that the command line uses. Library functions take any session."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +39,18 @@ def open_session(name: str = "cardsift") -> SparkSession:
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process, and not on a cluster."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a `with` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -67,14 +67,24 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def delete(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made for itself."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def _lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     return join(qualified(spark, path), "").startswith(join(qualified(spark, folder), ""))
 

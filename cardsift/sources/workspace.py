@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,9 @@ from cardsift.config import ConfigError
 from cardsift.sources import storage
 
 FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,11 +45,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now and read them back from Parquet.
 
     Prefer this to `checkpoint` for large results and in loops: readers can skip columns, and the
-    planner gets a true size in place of an estimate that is squared by every self-join.
+    planner gets a true size in place of an estimate that is squared by every self-join. The shuffle
+    files behind the rows are freed at once, as nothing can need them again.
     """
-    folder = new_folder(rows.sparkSession, "intermediate")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = new_folder(spark, "intermediate")
+    with session.setting(spark, SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _folders_made[stored] = folder
+    return stored
+
+
+def release(*results: DataFrame) -> None:
+    """Delete results of `materialize` that nothing will read again. Other frames are left alone."""
+    for rows in results:
+        if folder := _folders_made.pop(rows, None):
+            storage.delete(rows.sparkSession, folder)
 
 
 def job_folder(spark: SparkSession, job_dir: str | None, job: str) -> str:
