@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.llm import jaccard, mixing, quality, urls
-from cardsift.llm.tables import DOCUMENTS, LABELS, PAGES
+from cardsift.llm import jaccard, markup, mixing, neighbours, ngrams, quality, urls, warc
+from cardsift.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from cardsift.llm.tokens import shards, unigram
+from cardsift.llm.tokens.units import tokenizer_file
+from cardsift.sources import workspace
+
+BPE_TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+PIECE_MODEL = "piece_bpe_32k.model"
 
 URL_RULES = (
     urls.Rule(urls.ALLOW, "com"),
@@ -21,6 +28,18 @@ SOURCE_WEIGHTS = (5, 2, 1)
 DOCUMENT_NUMBER = r"/([0-9]+)(/|\.html?)?$"
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, without the clutter around it."""
+    return markup.extract_main_text(PAGES.read(spark, data_dir))
+
+
+def web_archive(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Store all pages as WARC files, and list what reading those files finds."""
+    folder = workspace.job_folder(spark, job_dir, "web_archive")
+    warc.archive_pages(PAGES.read(spark, data_dir), folder)
+    return warc.read_archived_pages(spark, folder)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site rules, and else by the reputation of its host.
 
@@ -34,11 +53,47 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(pages, labelled.select("url", bad), URL_RULES)
 
 
+def token_files(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Store all documents as compressed token ids, and list what decoding those files finds."""
+    folder = workspace.job_folder(spark, job_dir, "token_files")
+    docs = DOCUMENTS.read(spark, data_dir)
+    shards.write_token_files(docs, folder, tokenizer_file(BPE_TOKENIZER), END_ID)
+    return shards.read_token_files(spark, folder, with_ids=False)
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document as SentencePiece ids, and check that they decode to its text."""
+    return unigram.round_trip(DOCUMENTS.read(spark, data_dir), tokenizer_file(PIECE_MODEL))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep it if it passes the rules and its source is trusted."""
     return quality.judge_documents(DOCUMENTS.read(spark, data_dir))
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with an n-gram model learned from four fifths of them."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    held_out = fold.eqNullSafe(1)
+    model = ngrams.train_model(docs.where(~held_out))
+    return ngrams.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest vectors, among all, of each one whose id is divisible by 100."""
+    vectors = EMBEDDINGS.read(spark, data_dir)
+    return neighbours.build_index(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many words of each document a mix as large as the corpus takes."""
     return mixing.plan_mix(DOCUMENTS.read(spark, data_dir), SOURCE_WEIGHTS).taken()

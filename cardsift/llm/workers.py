@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import cardsift
 from cardsift.sources import storage, workspace
@@ -40,17 +41,24 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     """`mapInArrow` for functions that use the library."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Batches:
-    """Cut batches between rows, so that `column` holds about `size` bytes plus one row in each."""
+    """Cut batches between rows, so that `column` holds about `size` bytes plus one row in each.
+
+    For a column of arrays, `size` counts elements.
+    """
     for batch in batches:
         if batch.num_rows:
-            lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
+            values = batch[column]
+            length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+            lengths = length(values).fill_null(0).to_numpy()
             cuts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size)) + 1
             for start, stop in zip([0, *cuts], [*cuts, batch.num_rows]):
                 yield batch.slice(start, stop - start)
