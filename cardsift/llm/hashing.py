@@ -1,30 +1,45 @@
 """Words and word sequences as 64-bit hashes, computed for many texts at once."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from cardsift.llm.buffers import flat_bytes
+
 # Multipliers of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
+# Words of up to so many bytes are hashed together, eight bytes at a time.
+_LONG_WORD = 32
+_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and the number of words in each text.
 
     Words lie between ASCII white space, and A to Z are lower-cased. A null text has none.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    encoded = split.flatten().dictionary_encode()
-    spellings = encoded.dictionary.cast(pa.large_binary()).to_pylist()
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    indices = encoded.indices.to_numpy()
-    is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[indices]
-    before = np.concatenate([[0], np.cumsum(is_word)])
-    return hashes[indices[is_word]], np.diff(before[split.offsets.to_numpy()])
+    content, offsets = flat_bytes(pc.ascii_lower(texts.fill_null("")))
+    # A space goes before every text, and enough of them at the end to read eight bytes anywhere.
+    spaced = np.insert(content, np.append(offsets, np.full(7, len(content))), ord(" "))
+    is_space = (spaced == ord(" ")) | (spaced - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+
+    eight_bytes = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
+    hashes = extend(lengths.view(np.uint64), eight_bytes[starts] & _MASKS[np.minimum(lengths, 8)])
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD, 8):
+        left = lengths[longer] - done
+        more = eight_bytes[starts[longer] + done] & _MASKS[np.minimum(left, 8)]
+        hashes[longer] = extend(hashes[longer], more)
+        longer = longer[left > 8]
+    for word in longer:
+        hashes[word] = xxh3_64_intdigest(spaced[starts[word] : starts[word] + lengths[word]])
+    counts = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+    return extend(hashes, _STEP), counts
 
 
 def extend(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -37,11 +52,6 @@ def extend(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
-    """Where each of several runs starts when they lie end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
 def distinct(values: np.ndarray) -> np.ndarray:
     """The sorted distinct values; much faster than `np.unique` on short arrays."""
     ordered = np.sort(values)

@@ -10,18 +10,25 @@ Voronoi cells with triangle-inequality windows, recursively: across tasks while
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from cardsift.llm.buffers import offsets_of
 from cardsift.llm.expressions import whole_quotient
-from cardsift.llm.hashing import offsets_of
 from cardsift.llm.jaccard.regions import REGION_BYTES, join_regions
 from cardsift.llm.jaccard.shingles import learn_order, shingle
 from cardsift.llm.workers import Batches, map_batches, slices
 from cardsift.operators.graph import component_roots
 from cardsift.sources.workspace import materialize, release
 
+# Beyond the shingles that a partner may lack, this share of a set is looked at as well. Linked
+# documents have that many in common there, which documents with just a shared passage have not.
+EXTRA_PERCENT = 5
+
+# At most so many ids are broadcast to pick rows from the corpus; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
+
 
 def similarity_components(
     docs: DataFrame, width: int = 5, percent: int = 80, region_bytes: int = REGION_BYTES
@@ -56,19 +63,21 @@ def similarity_components(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Of each group of `similarity_components`, the document with the smallest id, as it came.
 
-    Of rows that share that id, the one with the first text stays. Rows without an id all stay.
+    Of rows that share that id, the one that sorts first stays. Rows without an id all stay.
     """
-    groups = similarity_components(docs, width, percent)
-    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    firsts = rows.where(F.col("doc_id").isNotNull()).join(surplus, "doc_id", "left_anti")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row")))
-    single = firsts.drop("text").withColumn("place", place).where("place = 1")
-    return single.select("row.*").union(rows.where(F.col("doc_id").isNull()).select("row.*"))
+    groups = similarity_components(docs, width, percent).where(F.col("doc_id").isNotNull())
+    ids = groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays")).count()
+    marked = materialize(ids.where("NOT stays OR count > 1").drop("count"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = rows.join(_broadcast_if_few(marked), "doc_id", "left_anti").select("row.*")
+    if (repeated := marked.where("stays")).isEmpty():
+        return kept
+    versions = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+    return kept.union(versions.agg(F.min("row").alias("row")).select("row.*"))
 
 
 def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each set's size and fingerprint, and its `rarest` shingles: one more than a partner lacks."""
+    """Each set's size and fingerprint, and its `rarest` shingles: more than a partner can lack."""
     order = texts.sparkSession.sparkContext.broadcast(learn_order(texts, width))
 
     def profile(batches: Batches) -> Batches:
@@ -76,7 +85,7 @@ def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
             shingled = shingle(batch["text"], width)
             sets = list(shingled.sets())
             sizes = np.array([len(members) for members in sets], np.int64)
-            lengths = sizes * (100 - percent) // 100 + 1
+            lengths = sizes * (100 - percent) // 100 + 1 + sizes * EXTRA_PERCENT // 100
             rarest = [keys[:n] for keys, n in zip(shingled.sets(order.value.keys(shingled)), lengths)]
             bounds = offsets_of([len(keys) for keys in rarest]).astype(np.int32)
             columns = {
@@ -103,6 +112,22 @@ def _originals(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _shared_entries(originals: DataFrame, percent: int) -> DataFrame:
+    """The rare shingles that others have too, of the documents that have enough of those."""
+    size = F.col("n_shingles")
+    entries = originals.select("doc_id", size, F.posexplode("rarest").alias("place", "shingle"))
+    counts = originals.select(F.explode("rarest").alias("shingle")).groupBy("shingle").count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("shingle"))
+    shared = materialize(entries.join(repeated, "shingle", "left_semi"))
+    smallest_partner = whole_quotient(size * percent, 100)
+    enough = F.col("count") > whole_quotient(smallest_partner * EXTRA_PERCENT, 100)
+    hopeful = shared.groupBy("doc_id", "n_shingles").count().where(enough).select("doc_id")
+    within_reach = shared.where(F.col("place") <= whole_quotient(size * (100 - percent), 100))
+    result = materialize(within_reach.join(hopeful, "doc_id", "left_semi"))
+    release(repeated, shared)
+    return result
+
+
 def _first_regions(originals: DataFrame, percent: int) -> DataFrame:
     """Pairs of `region`, named by its pivot, and `doc_id`. Linked documents share at least one.
 
@@ -112,29 +137,28 @@ def _first_regions(originals: DataFrame, percent: int) -> DataFrame:
     so a document ends up in few regions however long it is.
     """
     size, doc_id = F.col("n_shingles"), F.col("doc_id")
-    entries = originals.select(doc_id, size, F.posexplode("rarest").alias("place", "shingle"))
-    at_home = F.col("place") <= whole_quotient(size * (100 - percent), 100 + percent)
-    leaders = entries.groupBy("shingle").agg(
-        F.min(F.when(at_home, doc_id)).alias("region"),
-        F.min(F.when(at_home, size)).alias("smallest"),
-        F.max(F.when(at_home, size)).alias("largest"),
-        F.count("*").alias("holders"),
-    )
-    leaders = materialize(leaders.where("holders > 1 AND region IS NOT NULL").drop("holders"))
-    fits = (size >= F.col("smallest")) & (percent * size <= 100 * F.col("largest"))
+    entries = _shared_entries(originals, percent)
+    at_home = entries.where(F.col("place") <= whole_quotient(size * (100 - percent), 100 + percent))
+    pivot = F.min(doc_id).alias("region"), F.min(size).alias("least"), F.max(size).alias("most")
+    leaders = materialize(at_home.groupBy("shingle").agg(*pivot))
+    fits = (size >= F.col("least")) & (percent * size <= 100 * F.col("most"))
     met = entries.join(leaders, "shingle").where(fits & (doc_id != F.col("region")))
     with_pivot = met.select("region", F.explode(F.array("region", "doc_id")).alias("doc_id"))
     members = materialize(with_pivot.distinct())
-    release(leaders)
+    release(entries, leaders)
     return members
 
 
+def _broadcast_if_few(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _with_sets(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     def to_sets(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
             sets = [found.tobytes() for found in shingle(batch["text"], width).sets()]
             yield batch.drop_columns("text").append_column("shingles", pa.array(sets, pa.binary()))
 
-    needed = members.join(texts, "doc_id").select("region", "doc_id", "text")
+    needed = texts.join(_broadcast_if_few(members), "doc_id").select("region", "doc_id", "text")
     sets = map_batches(needed, to_sets, "region bigint, doc_id bigint, shingles binary")
     return sets.where(F.octet_length("shingles") > 0)

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.hashing import distinct, extend, hashed_words, offsets_of
+from cardsift.llm.buffers import offsets_of
+from cardsift.llm.hashing import distinct, extend, hashed_words
 from cardsift.llm.workers import Batches, map_batches, slices
 
 # Words and shingles are each counted in so many slots, however large the corpus is.

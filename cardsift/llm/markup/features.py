@@ -6,7 +6,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from cardsift.llm.hashing import hashed_words, offsets_of
+from cardsift.llm.buffers import offsets_of
+from cardsift.llm.hashing import hashed_words
 from cardsift.llm.markup.blocks import PATH_FEATURES, Block, Element
 
 WORD_BUCKETS = 128

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift import session
-from cardsift.llm.hashing import offsets_of
+from cardsift.llm.buffers import offsets_of
 from cardsift.llm.neighbours.quantiser import Quantiser
 from cardsift.llm.workers import Batches, map_batches, records
 from cardsift.sources.workspace import materialize

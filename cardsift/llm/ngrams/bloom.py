@@ -10,7 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cardsift.llm.hashing import extend, offsets_of
+from cardsift.llm.buffers import offsets_of
+from cardsift.llm.hashing import extend
 from cardsift.llm.ngrams.keys import is_token, shard_of
 
 # All bits of an entry lie in one 64-bit word. About 1 probe in 200 is then a false positive.

@@ -3,7 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
-from cardsift.llm.hashing import extend, hashed_words, offsets_of
+from cardsift.llm.buffers import offsets_of
+from cardsift.llm.hashing import extend, hashed_words
 
 _END = np.uint64(0x5BD1E9955BD1E995)
 _START = np.uint64(0xC6A4A7935BD1E994)

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.llm.buffers import binary_array
 from cardsift.llm.ngrams.bloom import build_shard
 from cardsift.llm.ngrams.keys import by_shard, is_token, ngram_keys
-from cardsift.llm.tokens.units import binary_array
 from cardsift.llm.workers import Batches, map_batches, records, slices
 from cardsift.sources.workspace import materialize
 

@@ -16,7 +16,7 @@ from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
-from cardsift.llm.hashing import offsets_of
+from cardsift.llm.buffers import offsets_of
 from cardsift.llm.tokens.rans import CorruptData, FrequencyTable
 
 MAGIC = b"RANSTOK1"

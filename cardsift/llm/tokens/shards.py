@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift import session
-from cardsift.llm.hashing import offsets_of
+from cardsift.llm.buffers import offsets_of
 from cardsift.llm.tokens.bpe import load_encoder
 from cardsift.llm.tokens.shard_format import DOCUMENT, Block, ShardReader, write_shard
 from cardsift.llm.tokens.units import UnitEncoder
