@@ -1,33 +1,68 @@
 """Encode many texts with a tokenizer of the `tokenizers` library."""
 
 import json
+import os
 from functools import lru_cache
+from itertools import batched
+from string import ascii_letters
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from cardsift.llm.tokens.units import SPACE, UnitEncoder
+from cardsift.llm.buffers import binary_array, offsets_of
+from cardsift.llm.tokens.units import SPACE, UnitEncoder, packed
 
 # Bytes that neither are white space nor start a UTF-8 sequence that may be.
 _VISIBLE = np.arange(256) > SPACE
 _VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_NEWLINE, _FULL_STOP, _COMMA = b"\n.,"
+_UNITS_PER_CALL = 256
 
 
 @lru_cache(maxsize=1)
 def load_encoder(definition: str) -> UnitEncoder:
     """An encoder with the ids that the library gives whole texts, without added special tokens."""
+    # Spark has given this worker one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_units(units: list[bytes]) -> list[list[int]]:
-        return [tokenizer.encode(unit.decode(), add_special_tokens=False).ids for unit in units]
+    def encode_texts(texts: list[bytes]) -> list[bytes]:
+        encoded = (tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts)
+        return [packed(encoding.ids) for encoding in encoded]
 
-    return UnitEncoder(_lone_spaces if _splits_at_spaces(definition) else _nowhere, encode_units)
+    if not _splits_into_words(definition):
+        return UnitEncoder(_nowhere, encode_texts)
+    token_bytes = _token_bytes(tokenizer)
 
+    def encode_units(units: list[bytes]) -> list[bytes]:
+        """Many units per call; the bytes that their tokens cover tell where each one ends."""
+        calls = [[unit.decode() for unit in some] for some in batched(units, _UNITS_PER_CALL)]
+        encoded = (
+            tokenizer.encode_batch_fast([call], is_pretokenized=True, add_special_tokens=False)[0]
+            for call in calls
+        )
+        ids = np.frombuffer(b"".join(packed(encoding.ids) for encoding in encoded), np.uint32)
+        ends = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(list(map(len, units))))
+        return binary_array(ids, 4 * ends).to_numpy(zero_copy_only=False).tolist()
 
-def _splits_at_spaces(definition: str) -> bool:
-    """Whether it is a plain byte-level tokenizer, which starts anew at a space between words."""
+    return UnitEncoder(_word_edges, encode_units)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id stands for. Byte-level tokens spell a byte as a character."""
+    vocabulary = tokenizer.get_vocab()
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
+    return lengths
+
+
+def _splits_into_words(definition: str) -> bool:
+    """Whether it is a plain byte-level tokenizer, which starts anew at each of `_word_edges`."""
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
     return (
@@ -35,14 +70,21 @@ def _splits_at_spaces(definition: str) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["rstrip"] for token in parts["added_tokens"])
+        and not any(
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
+            for token in parts["added_tokens"]
+        )
     )
 
 
-def _lone_spaces(content: np.ndarray) -> np.ndarray:
-    cuts = _nowhere(content)
-    spaces = np.flatnonzero(content[1:-1] == SPACE) + 1
-    cuts[spaces[_VISIBLE[content[spaces - 1]] & _VISIBLE[content[spaces + 1]]]] = True
+def _word_edges(content: np.ndarray) -> np.ndarray:
+    """Before a lone space, around a lone line break, and between a letter and a stop or comma."""
+    cuts, inner = _nowhere(content), content[1:-1]
+    gaps = np.flatnonzero((inner == SPACE) | (inner == _NEWLINE)) + 1
+    lone = gaps[_VISIBLE[content[gaps - 1]] & _VISIBLE[content[gaps + 1]]]
+    cuts[lone] = cuts[lone[content[lone] == _NEWLINE] + 1] = True
+    marks = np.flatnonzero((inner == _FULL_STOP) | (inner == _COMMA)) + 1
+    cuts[marks[_LETTER[content[marks - 1]]]] = True
     return cuts
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
 from sentencepiece import SentencePieceProcessor
 
+from cardsift.llm.buffers import binary_array, flat_bytes
 from cardsift.llm.tokens.trie import DoubleArrayTrie
-from cardsift.llm.tokens.units import SPACE, UnitEncoder, binary_array, flat_bytes
+from cardsift.llm.tokens.units import UnitEncoder, packed
 from cardsift.llm.workers import Batches, map_batches, slices
 
 # SentencePiece's own conventions.
@@ -45,8 +46,8 @@ class UnigramModel:
         self._bytes = {text[0]: i for i, text in enumerate(spellings) if source.is_byte(i)}
         self._spellings = pa.array(spellings, pa.large_binary())
         self._trie = DoubleArrayTrie({spellings[piece]: piece for piece in self.scores})
-        self._spans_words = any(b" " in spellings[piece].lstrip(b" ") for piece in self.scores)
-        self._units = UnitEncoder(self._word_starts, lambda units: map(self.best_pieces, units))
+        self._is_edge = _edges([spellings[piece] for piece in self.scores])
+        self._units = UnitEncoder(self._cuts, self._encode_units)
 
     def best_pieces(self, text: bytes) -> list[int]:
         """The Viterbi path. A character that is no piece may be taken as bytes, at a low score."""
@@ -90,14 +91,16 @@ class UnigramModel:
         texts = [text.removeprefix(prefix).decode(errors="replace") for text in joined.to_pylist()]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
+    def _encode_units(self, units: list[bytes]) -> list[bytes]:
+        return [packed(self.best_pieces(unit)) for unit in units]
+
     def _fallback(self, character: bytes) -> list[int]:
         return [self._bytes[byte] for byte in character] if self._bytes else [self._unknown]
 
-    def _word_starts(self, content: np.ndarray) -> np.ndarray:
-        """The first space after a word, unless the model has pieces that reach across one."""
-        is_space = (content == SPACE) & (not self._spans_words)
-        is_space[1:] &= content[:-1] != SPACE
-        return is_space
+    def _cuts(self, content: np.ndarray) -> np.ndarray:
+        pairs = content.astype(np.uint16)
+        pairs[1:] |= pairs[:-1] << 8
+        return self._is_edge.ravel().take(pairs)
 
 
 @lru_cache(maxsize=1)
@@ -159,6 +162,18 @@ def _with_column(
     return map_batches(packed, work, schema).select(*others, F.col("result").alias(output))
 
 
+def _edges(pieces: list[bytes]) -> np.ndarray:
+    """For two bytes in a row, whether a word starts or ends there and no piece reaches across.
+
+    Every path passes through such a place, so the best one can be found for each side alone.
+    """
+    is_edge = np.zeros((256, 256), bool)
+    is_edge[:, list(b" \n.,")] = is_edge[ord("\n")] = True
+    for piece in pieces:
+        is_edge[list(piece[:-1]), list(piece[1:])] = False
+    return is_edge
+
+
 def _log_scores(source: SentencePieceProcessor) -> dict[int, float]:
     special = (source.is_control, source.is_unknown, source.is_byte, source.is_unused)
     pieces = [piece for piece in range(len(source)) if not any(test(piece) for test in special)]

@@ -6,15 +6,21 @@ and many times faster than tokenising every text afresh.
 """
 
 import os
-from collections.abc import Callable, Sequence
+from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from cardsift.llm.buffers import binary_array, flat_bytes
 
 SPACE = 0x20
-REMEMBERED_UNITS = 400_000
-_LONGEST_REMEMBERED = 48
+
+# About the memory that a worker spends on remembering units, and what each costs besides its ids.
+REMEMBERED_BYTES = 224 * 2**20
+_BYTES_PER_ENTRY = 110
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,15 +29,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class UnitEncoder:
-    """`may_cut` marks the bytes that may start a unit, and `encode_units` gives units' ids."""
+    """`may_cut` marks the bytes that may start a unit; `encode_units` gives ids as uint32 bytes."""
 
     def __init__(
         self,
         may_cut: Callable[[np.ndarray], np.ndarray],
-        encode_units: Callable[[list[bytes]], Sequence[Sequence[int]]],
+        encode_units: Callable[[list[bytes]], list[bytes]],
     ) -> None:
         self._may_cut, self._encode_units = may_cut, encode_units
         self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between texts. Null is empty."""
@@ -40,33 +47,23 @@ class UnitEncoder:
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         units = binary_array(content, bounds).dictionary_encode()
-        known = pa.array(self._ids_of(units.dictionary.to_pylist()), pa.large_binary())
+        known = self._ids_of(units.dictionary.to_numpy(zero_copy_only=False))
         ids, id_offsets = flat_bytes(known.take(units.indices))
         return ids.view(np.uint32), id_offsets[np.searchsorted(bounds, offsets)] // 4
 
-    def _ids_of(self, units: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, units))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > REMEMBERED_UNITS:
-            self._known.clear()
-        for place, ids in zip(missing, self._encode_units([units[place] for place in missing])):
-            found[place] = np.array(ids, np.uint32).tobytes()
-            if len(units[place]) <= _LONGEST_REMEMBERED:
-                self._known[units[place]] = found[place]
-        return found
-
-
-def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of strings without nulls, end to end, and the offsets between the strings."""
-    values = values.cast(pa.large_binary())
-    if not len(values):
-        return np.empty(0, np.uint8), np.zeros(1, np.int64)
-    _, offsets, content = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
-    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    def _ids_of(self, units: np.ndarray) -> pa.Array:
+        found = pa.array(list(map(self._known.get, units)), pa.large_binary())
+        if not found.null_count:
+            return found
+        new_units = units[found.is_null().to_numpy(zero_copy_only=False)].tolist()
+        new_ids = self._encode_units(new_units)
+        encoded = pa.array(new_ids, pa.large_binary())
+        if self._known_bytes > REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        self._known.update(zip(new_units, new_ids))
+        self._known_bytes += 2 * encoded.nbytes + _BYTES_PER_ENTRY * len(new_units)
+        return pc.replace_with_mask(found, found.is_null(), encoded)
 
 
-def binary_array(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The reverse of `flat_bytes`."""
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+def packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
