@@ -1,28 +1,32 @@
 """Landing folders: pipe-delimited files with a header line, read as text.
 
-A delivery is a file that lies directly in the folder and whose name ends in `.csv`. Spark skips
-names that start with '.' or '_'.
+A delivery is a file that lies directly in the folder and whose name ends in `.csv`.
 """
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.config import ConfigError
+from cardsift.functions.parsing import empty_as_null
 from cardsift.layout import TIME, TIME_PARTS
-from cardsift.operators.joins import lookup
-from cardsift.sources import storage
-from cardsift.sources.workspace import checkpoint
+from cardsift.sources import direct, storage
+from cardsift.sources.workspace import materialize
 
 # The dialect of the export. A backslash escapes a quote inside quotes, and nothing else.
 DIALECT = {"sep": "|", "quote": '"', "escape": "\\", "charToEscapeQuoteEscaping": "\0"}
 
 _QUOTED = r'"(?:[^"\\]++|\\"|\\)*+"'
+# Spark's readers pass over files whose names start like this.
+_HIDDEN = ("_", ".")
+
 _HEADER_ERROR = re.compile("CSV header does not conform|Number of column in CSV header")
 
 
@@ -48,12 +52,7 @@ def split_line(line: Column, separator: str = DIALECT["sep"]) -> Column:
 
 def header_names(line: Column, separator: str = DIALECT["sep"]) -> Column:
     """The column names that a header line gives."""
-
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('\\"'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
-
-    return F.transform(split_line(line, separator), unquoted)
+    return F.transform(split_line(line, separator), _unquoted)
 
 
 def read_folder(
@@ -62,7 +61,8 @@ def read_folder(
     """Read deliveries that all have the same header; `folder` may also be a single file.
 
     Spark matches columns by position, so a file that has another name in the place of a column
-    that is read is made an error rather than a source of swapped values.
+    that is read is made an error rather than a source of swapped values. So is a delivery that
+    Spark would pass over because its name starts with '_' or '.'.
     """
     reader = spark.read.options(**{**DIALECT, **(options or {})}, header=True, enforceSchema=False)
     return reader.csv(folder if storage.is_file(spark, folder) else _deliveries(spark, folder))
@@ -88,10 +88,11 @@ def read_by_header(
 ) -> DataFrame:
     """Read `file_name` and `columns` from deliveries that each have their own header.
 
-    A column that a file lacks is null for its rows.
+    A file's first line is its header, and every other line that is not blank is a row. A column
+    that a file lacks is null for its rows.
     """
-    dialect = {**DIALECT, **(options or {})}
-    return _pick_columns(spark, folder, _headers(spark, folder, dialect), columns, dialect)
+    separator = _separator(options)
+    return _pick_columns(spark, folder, _headers(spark, folder, separator), columns, separator)
 
 
 def read_mixed_deliveries(
@@ -104,15 +105,15 @@ def read_mixed_deliveries(
 
     It is made of the date and time fields if the file has both, and is taken ready-made otherwise.
     """
-    dialect = {**DIALECT, **(options or {})}
+    separator = _separator(options)
     header = F.col("header")
     has_parts = F.array_contains(header, TIME_PARTS[0]) & F.array_contains(header, TIME_PARTS[1])
     without_ready_time = F.transform(header, lambda name: F.nullif(name, F.lit(TIME)))
-    headers = _headers(spark, folder, dialect).withColumn(
+    headers = _headers(spark, folder, separator).withColumn(
         "header", F.when(has_parts, without_ready_time).otherwise(header)
     )
     others = [name for name in columns if name not in (TIME, *TIME_PARTS)]
-    rows = _pick_columns(spark, folder, headers, [*others, TIME, *TIME_PARTS], dialect)
+    rows = _pick_columns(spark, folder, headers, [*others, TIME, *TIME_PARTS], separator)
     joined = F.concat(F.col(TIME_PARTS[0]), F.lit(" "), F.col(TIME_PARTS[1]))
     return rows.select(*others, F.coalesce(joined, F.col(TIME)).alias(TIME))
 
@@ -123,7 +124,12 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     `line_no` orders the lines of a file but does not count them.
     """
     lines = _numbered(spark.read.text(folder, recursiveFileLookup=True))
-    return lines.select(_file_name(spark, folder), "line_no", "line")
+    lines = lines.select(_file_name(spark, folder), "line_no", "line")
+    names = direct.file_names(spark, folder)
+    if hidden := [name for name in names if name.startswith(_HIDDEN) and name.endswith(".csv")]:
+        place = F.struct(F.lit(0).cast("bigint"), F.monotonically_increasing_id())
+        lines = lines.union(direct.read_lines(spark, folder, hidden).select("file_name", place, "line"))
+    return lines
 
 
 def _numbered(text: DataFrame) -> DataFrame:
@@ -131,46 +137,80 @@ def _numbered(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_path", place.alias("line_no"), F.col("value").alias("line"))
 
 
-def _headers(spark: SparkSession, folder: str, dialect: Mapping[str, str]) -> DataFrame:
-    """The `header` of each delivery: its first line that is not blank, as Spark's reader has it."""
-    text = spark.read.text(_deliveries(spark, folder))
-    header = header_names(F.col("line"), dialect["sep"])
-    return (
-        _numbered(text.where(F.col("_metadata.file_block_start") == 0))
-        .where(~is_blank(F.col("line")))
-        .groupBy("file_path")
-        .agg(F.min_by("line", "line_no").alias("line"))
-        .select("file_path", _file_name(spark, folder), header.alias("header"))
-        .where(is_delivery(F.col("file_name")))
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('\\"'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
+
+
+def _separator(options: Mapping[str, str] | None) -> str:
+    dialect = {**DIALECT, **(options or {})}
+    if others := [name for name in dialect if name != "sep" and dialect[name] != DIALECT.get(name)]:
+        raise ConfigError(f"with mixed headers only the CSV option sep may be set, not {others}")
+    return dialect["sep"]
+
+
+def _delivery_names(spark: SparkSession, folder: str) -> list[str]:
+    if not (names := [name for name in direct.file_names(spark, folder) if name.endswith(".csv")]):
+        raise NoDeliveriesError(f"The landing folder {folder} has no .csv file.")
+    return names
+
+
+def _headers(spark: SparkSession, folder: str, separator: str) -> DataFrame:
+    """The `header` of each delivery. Nothing beyond the first line is read."""
+    first_lines = direct.read_lines(spark, folder, _delivery_names(spark, folder), stop=1)
+    return first_lines.select("file_name", header_names(F.col("line"), separator).alias("header"))
+
+
+def _body_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_name` and `line` for all but the first line of each delivery."""
+
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task reads each of its stretches of a file in order, so a new one shows as a change."""
+        before = None
+        for batch in filter(len, batches):
+            stretches = batch["stretch"].to_numpy()
+            is_new = np.append(stretches[0] != before, stretches[1:] != stretches[:-1])
+            is_header = is_new & (batch["start"].to_numpy() == 0)
+            before = stretches[-1]
+            yield batch.select(["file_path", "line"]).filter(~is_header)
+
+    text = spark.read.text(storage.join(folder, "*.csv")).select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("start"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("stretch"),
+        F.col("value").alias("line"),
     )
+    lines = text.mapInArrow(without_headers, "file_path string, line string")
+    lines = lines.select(_file_name(spark, folder), "line")
+    if hidden := [name for name in _delivery_names(spark, folder) if name.startswith(_HIDDEN)]:
+        lines = lines.union(direct.read_lines(spark, folder, hidden, first=1))
+    return lines
 
 
 def _pick_columns(
-    spark: SparkSession,
-    folder: str,
-    headers: DataFrame,
-    columns: Sequence[str],
-    dialect: Mapping[str, str],
+    spark: SparkSession, folder: str, headers: DataFrame, columns: Sequence[str], separator: str
 ) -> DataFrame:
-    """Read all files by position in one scan, and let each row pick its fields by its header."""
+    """Split all lines in one scan, and let each row pick its fields by its file's header."""
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
-    layouts = checkpoint(headers.select("file_path", "file_name", places.alias("places")))
-    last_place = layouts.agg(F.max(F.array_max("places"))).first()[0]
-    slots = [f"slot_{place}" for place in range(max(last_place or 0, 0) + 1)]
-    rows = (
-        spark.read.options(**dialect, header=True)
-        .schema(", ".join(f"{slot} string" for slot in slots))
-        .csv(_deliveries(spark, folder))
-        .select("_metadata.file_path", F.array(*slots).alias("fields"))
+    layouts = materialize(headers.select("file_name", places.alias("places")))
+    lines = _body_lines(spark, folder).where(~is_blank(F.col("line")))
+    # As the output of a generator the fields are split once, however often later steps name them.
+    fields = F.explode(F.array(split_line(F.col("line"), separator))).alias("fields")
+    picked = F.transform("places", lambda at: empty_as_null(_unquoted(F.get("fields", at))))
+    return (
+        lines.join(layouts, "file_name")
+        .select("file_name", "places", fields)
+        .select("file_name", F.explode(F.array(picked)).alias("values"))
+        .select("file_name", *(F.col("values")[at].alias(name) for at, name in enumerate(columns)))
     )
-    picked = (F.get("fields", F.get("places", at)).alias(name) for at, name in enumerate(columns))
-    return lookup(rows, layouts, ["file_path"], "inner").select("file_name", *picked)
 
 
 def _deliveries(spark: SparkSession, folder: str) -> str:
     pattern = storage.join(folder, "*.csv")
     if not storage.has_match(spark, pattern):
         raise NoDeliveriesError(f"The landing folder {folder} has no .csv file.")
+    if hidden := storage.matches(spark, storage.join(folder, "[_.]*.csv")):
+        raise ConfigError(f"Spark skips {hidden[0]}; rename it, or set mixed_headers = true")
     return pattern
 
 

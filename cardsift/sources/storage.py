@@ -1,5 +1,7 @@
 """Listings and small marker files on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from cardsift.config import ConfigError
@@ -79,6 +81,19 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file so that readers see it whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    system, location = _locate(spark, source)
+    if not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def delete(spark: SparkSession, folder: str) -> None:
     """Remove a folder that this run has made for itself."""
     system, location = _locate(spark, folder)

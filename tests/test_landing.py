@@ -5,11 +5,12 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from cardsift.config import ConfigError
 from cardsift.layout import TIME
 from cardsift.operators.conform import conform
 from cardsift.quality.deliveries import audit_files
 from cardsift.sources import landing
-from tests.support import assert_same_rows, session_setting, write_files
+from tests.support import assert_same_rows, rows_of, session_setting, write_files
 
 NO_DELIVERIES = {
     "notes.txt": "a|b\nno|no",
@@ -69,6 +70,18 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert_same_rows(rows, [("x.csv", *row) for row in expected] + [("y 50%+é.csv", None, "2")])
 
 
+def test_hidden_names_tabs_and_a_blank_first_line_agree_with_the_audit(spark, tmp_path):
+    visible = {"tab.csv": "a|b\n\t\n \n1|2", "blank_first.csv": "\na|b\n1|2"}
+    folder = write_files(tmp_path, visible | {"_late.csv": "b|a\r\n4|3", ".x.csv": "a\n\n5"})
+    rows = landing.read_by_header(spark, folder, ["a", "b"])
+    expected = [("tab.csv", "\t", None), ("tab.csv", "1", "2"), *[("blank_first.csv", None, None)] * 2]
+    assert_same_rows(rows, [*expected, ("_late.csv", "3", "4"), (".x.csv", "5", None)])
+    audit = audit_files(landing.read_lines(spark, folder)).select("file_name", "data_lines")
+    assert_same_rows(audit, rows_of(rows.groupBy("file_name").count()))
+    with pytest.raises(ConfigError, match="Spark skips"):
+        landing.read_folder(spark, folder)
+
+
 def test_a_long_file_is_read_by_many_tasks(spark, tmp_path, no_broadcast):
     body = "".join(f"{n}|{-n}\n" for n in range(3000))
     folder = write_files(tmp_path, {"long.csv": "b|a\n" + body, "short.csv": "a|b\nx|y"})
