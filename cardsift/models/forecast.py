@@ -1,10 +1,11 @@
 """Expected daily volume per category, against which short or swollen deliveries stand out.
 
 All categories together give a trend and a weekly rhythm. Each category takes its share of that,
-adjusted by its own rhythm as far as it has the rows to show one. Days are numbered from the epoch.
+adjusted by its own rhythm as far as it has the rows to show one. All earlier days are learned from,
+the recent and the ordinary ones most. Days are numbered from the epoch.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,29 +14,31 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import DAY, interval_number
 from cardsift.functions.measures import total
 from cardsift.layout import TIME
+from cardsift.operators.shapes import small_table
 from cardsift.sources.workspace import checkpoint
 
-# How many days before the forecast are learned from.
-MEMORY_DAYS = 26 * 7
+# A day counts half as much as one that is so many days younger.
+HALF_LIFE_DAYS = 120
 
-# With fewer days than this, a trend cannot be told from noise.
+# A trend counts for half when it has been seen over so many days.
 TREND_DAYS = 28
 
 # A category's own rhythm counts for half once it has this many rows on a weekday.
 RHYTHM_ROWS = 200
 
-# A day with this many times more or fewer rows than its weekday usually has is not learned from.
-ABNORMAL_FACTOR = 3
+# A day's weight fades once it has this many times more or fewer rows than the same weekday in the
+# nearest weeks. A lasting change of level soon becomes what is usual there.
+ABNORMAL_FACTOR = 2.5
+NEAREST_WEEKS = 5
 
 
 def backtest_volume(transactions: DataFrame, days: int = 14) -> DataFrame:
     """Forecast the last `days` days from those before, with the `actual` counts beside."""
     day = interval_number(F.col(TIME), DAY).cast("int").alias("day")
     counts = checkpoint(transactions.dropna(subset=[TIME]).groupBy("category", day).count())
-    first, last = (bound or 0 for bound in counts.agg(F.min("day"), F.max("day")).first())
+    last = counts.agg(F.max("day")).first()[0] or 0
     horizon = range(last - days + 1, last + 1)
-    memory = range(max(first, horizon.start - MEMORY_DAYS), horizon.start)
-    forecasts = _forecast(counts.where(F.col("day") < horizon.start), memory, horizon)
+    forecasts = _forecast(counts.where(F.col("day") < horizon.start), horizon)
     return forecasts.join(counts, ["category", "day"], "left").select(
         "category",
         F.date_from_unix_date("day").alias("day"),
@@ -44,18 +47,23 @@ def backtest_volume(transactions: DataFrame, days: int = 14) -> DataFrame:
     )
 
 
-def _forecast(counts: DataFrame, memory: range, horizon: range) -> DataFrame:
-    day, count = F.col("day"), F.col("count")
-    recent = dict(counts.where(day >= memory.start).groupBy("day").sum("count").collect())
-    totals = _normal_days({each: recent.get(each, 0) for each in memory})
-    overall = F.lit(_overall_forecast(totals, horizon))[day - horizon.start]
+def _forecast(counts: DataFrame, horizon: range) -> DataFrame:
+    day = F.col("day")
+    days, rows = _calendar(dict(counts.groupBy("day").sum("count").collect()), horizon.start)
+    weights = _weights(days, rows)
+    overall = F.lit(_overall_forecast(days, rows, weights, horizon))[day - horizon.start]
 
-    weekday, learned = F.pmod(day, F.lit(7)), day.isin(list(totals))
-    seen = F.array(*(total(count, learned & (weekday == each)) for each in range(7)))
-    share = total(count, learned) / max(sum(totals.values()), 1)
-    categories = counts.groupBy("category").agg(share.alias("share"), seen.alias("seen"))
+    # There is one weight per day of the calendar.
+    by_day = zip(days.tolist(), weights.tolist())
+    weighted = counts.join(
+        F.broadcast(small_table(counts.sparkSession, by_day, "day int, weight double")), "day"
+    )
+    weekday, learned = F.pmod(day, F.lit(7)), F.col("count") * F.col("weight")
+    seen = F.array(*(total(learned, weekday == each) for each in range(7)))
+    share = total(learned) / (float(rows @ weights) or 1.0)
+    categories = weighted.groupBy("category").agg(share.alias("share"), seen.alias("seen"))
 
-    all_seen = F.lit([float(sum(rows)) for rows in _by_weekday(totals)])
+    all_seen = F.lit(np.bincount(days % 7, rows * weights, 7).tolist())
     usual = F.col("share") * all_seen[weekday]
     own_rhythm = (F.col("seen")[weekday] + RHYTHM_ROWS) / (usual + RHYTHM_ROWS)
     return categories.withColumn("day", F.explode(F.lit(list(horizon)))).select(
@@ -63,26 +71,38 @@ def _forecast(counts: DataFrame, memory: range, horizon: range) -> DataFrame:
     )
 
 
-def _normal_days(totals: Mapping[int, int]) -> dict[int, int]:
-    """Leave out short and swollen days. One row is added, so that idle weekdays have none."""
-    usual = [np.median(rows or 0) + 1 for rows in _by_weekday(totals)]
-    return {
-        day: rows
-        for day, rows in totals.items()
-        if 1 / ABNORMAL_FACTOR <= (rows + 1) / usual[day % 7] <= ABNORMAL_FACTOR
-    }
-
-
-def _overall_forecast(totals: Mapping[int, int], horizon: Sequence[int]) -> list[float]:
-    """The rows of all categories on each day ahead: its weekday's mean times a linear trend."""
-    any_day = list(totals.values()) or [0]
-    level = [np.mean(rows or any_day) for rows in _by_weekday(totals)]
-    relative = {day: rows / level[day % 7] for day, rows in totals.items() if level[day % 7]}
-    if len(relative) < TREND_DAYS:
-        return [float(level[day % 7]) for day in horizon]
-    trend = np.polynomial.Polynomial.fit(list(relative), list(relative.values()), deg=1)
-    return [float(level[day % 7] * max(trend(day), 0)) for day in horizon]
-
-
-def _by_weekday(totals: Mapping[int, int]) -> list[list[int]]:
-    return [[rows for day, rows in totals.items() if day % 7 == each] for each in range(7)]
+def _calendar(totals: Mapping[int, int], end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The days before `end` and their rows. Up to a week after a day with rows, none means zero.
+
+    A longer silence is a gap in the records, such as the years after a wrongly dated row.
+    """
+    days = {day + later for day in totals for later in range(7) if day + later < end}
+    days = sorted(days or [end - 1])
+    return np.array(days), np.array([totals.get(day, 0) for day in days], float)
+
+
+def _weights(days: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """By age and by how ordinary each day is. One row is added, so that idle weekdays are."""
+    usual = np.empty(len(days))
+    for weekday in range(7):
+        places = np.flatnonzero(days % 7 == weekday)
+        for week, place in enumerate(places):
+            first = max(min(week - NEAREST_WEEKS // 2, len(places) - NEAREST_WEEKS), 0)
+            usual[place] = np.median(rows[places[first : first + NEAREST_WEEKS]])
+    oddness = np.log((rows + 1) / (usual + 1)) / np.log(ABNORMAL_FACTOR)
+    return 0.5 ** ((days[-1] - days) / HALF_LIFE_DAYS) * np.exp(-(oddness**4))
+
+
+def _overall_forecast(
+    days: np.ndarray, rows: np.ndarray, weights: np.ndarray, horizon: range
+) -> list[float]:
+    """The rows of all categories on each day ahead: its weekday's mean times a shrunk trend."""
+    weights = np.maximum(weights, np.finfo(float).tiny)
+    mass, sums = np.bincount(days % 7, weights, 7), np.bincount(days % 7, weights * rows, 7)
+    level = np.divide(sums, mass, out=np.full(7, sums.sum() / mass.sum()), where=mass > 0)
+    own_level = level[days % 7]
+    relative = np.divide(rows, own_level, out=np.ones(len(days)), where=own_level > 0)
+    middle = np.average(days, weights=weights)
+    spread = weights @ (days - middle) ** 2 + TREND_DAYS**3 / 12
+    slope = weights @ ((days - middle) * (relative - 1)) / spread
+    return [float(level[day % 7] * max(1 + slope * (day - middle), 0)) for day in horizon]

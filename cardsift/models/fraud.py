@@ -4,7 +4,7 @@ import logging
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.config import Rules, Schema
@@ -14,6 +14,7 @@ from cardsift.models import scorecard
 from cardsift.models.features import with_all_features, with_row_features
 from cardsift.models.scorecard import Scorecard
 from cardsift.operators import cleaning
+from cardsift.operators.running import with_total_before
 from cardsift.sources import datasets, storage
 from cardsift.sources.workspace import materialize
 from cardsift.streaming.job import StreamJob
@@ -27,14 +28,13 @@ def backtest(transactions: DataFrame, split: datetime, folder: str) -> tuple[Sco
     """Learn from the rows before `split` and score the rest; rows without a time take no part.
 
     The model is saved under `folder` as `model`, and its `quality` on the scored rows beside it.
-    The scored rows keep their `features`.
+    The scored rows keep their `features` and the `points` of each.
     """
-    spark = transactions.sparkSession
     dated = transactions.where(F.col(TIME).isNotNull())
     rows = materialize(with_all_features(dated, SCORED_COLUMNS))
     model = scorecard.train(rows.where(F.col(TIME) < split))
-    model.save(spark, storage.join(folder, "model"))
-    scored = rows.where(F.col(TIME) >= split).withColumn("score", model.score(F.col("features")))
+    model.save(storage.join(folder, "model"))
+    scored = model.score(rows.where(F.col(TIME) >= split))
     report = datasets.rewrite_and_read(quality(scored), storage.join(folder, "quality"))
     log.info("Model quality from %s on: %s", split.date(), report.first().asDict())
     return model, scored
@@ -43,17 +43,18 @@ def backtest(transactions: DataFrame, split: datetime, folder: str) -> tuple[Sco
 def quality(scored: DataFrame) -> DataFrame:
     """How well `score` ranks fraud (`auc`, `average_precision`) and estimates it (`brier`).
 
-    Scores are ranked to six decimal places, so the window sees a million rows at most.
+    All three are exact: scores are ranked as they are, by distributed running totals.
     """
     fraud, other = F.col("fraud"), F.col("other")
-    levels = scored.groupBy(F.floor(F.col("score") * 1e6).alias("level")).agg(
+    levels = scored.groupBy("score").agg(
         F.count_if(is_fraud()).alias("fraud"),
         F.count_if(~is_fraud()).alias("other"),
         F.sum((F.col("score") - is_fraud().cast("double")) ** 2).alias("squared_error"),
     )
-    from_top = Window.orderBy(F.desc("level"))
-    ranked = levels.withColumns(
-        {"caught": F.sum(fraud).over(from_top), "flagged": F.sum(fraud + other).over(from_top)}
+    above = with_total_before(levels, [F.desc("score")], fraud, "fraud_above")
+    above = with_total_before(above, [F.desc("score")], fraud + other, "rows_above")
+    ranked = above.withColumns(
+        {"caught": F.col("fraud_above") + fraud, "flagged": F.col("rows_above") + fraud + other}
     )
     pairs_in_order = F.sum(other * (F.col("caught") - fraud / 2))
     return ranked.agg(
@@ -67,28 +68,27 @@ def quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def explain(
-    scored: DataFrame, model: Scorecard, min_score: float = 0.1, reasons: int = 3
-) -> DataFrame:
+def explain(scored: DataFrame, min_score: float = 0.1, reasons: int = 3) -> DataFrame:
     """For each row that scores `min_score` or more, the features that raise its score the most.
 
     One row per reason, strongest first. `odds_factor` is how many times likelier the `value` makes
     fraud than an average one; since the model is additive, that is exact and no approximation.
     """
-    features = F.col("features")
     terms = (
-        F.struct(term.alias("points"), F.lit(name).alias("feature"), features[name].alias("value"))
-        for name, term in model.contributions(features).items()
+        F.struct(
+            F.col("points")[name].alias("points"),
+            F.lit(name).alias("feature"),
+            F.col("features")[name].alias("value"),
+        )
+        for name in scored.schema["features"].dataType.names
     )
-    # The cast gives the fields also to the empty array of a model without terms.
-    candidates = F.array(*terms).cast("array<struct<points:double,feature:string,value:string>>")
-    strongest = F.slice(F.sort_array(candidates, asc=False), 1, reasons)
+    strongest = F.slice(F.sort_array(F.array(*terms), asc=False), 1, reasons)
     return (
         scored.where(F.col("score") >= min_score)
         .select("*", F.posexplode(strongest).alias("place", "reason"))
         .where(F.col("reason.points") > 0)
         .select(
-            *scored.drop("features").columns,
+            *scored.drop("features", "points").columns,
             (F.col("place") + 1).alias("position"),
             "reason.feature",
             "reason.value",
@@ -107,13 +107,13 @@ def score_stream(
     """
     path = job.path("model")
     if not datasets.is_complete(job.spark, path):
-        scorecard.train(with_row_features(history, ["is_fraud"])).save(job.spark, path)
+        scorecard.train(with_row_features(history, ["is_fraud"])).save(path)
     model = Scorecard.load(job.spark, path)
     # The id is wrapped so that typing leaves it as delivered.
     wrapped = delivered.withColumn("delivered", F.struct("trans_num"))
     payments = cleaning.usable_rows(wrapped, schema, replace(rules, critical=("cc_num", "amt")))
     rows = with_row_features(payments, ["delivered.trans_num", "cc_num", "amt", "is_fraud"])
-    scores = rows.withColumn("score", model.score(F.col("features"))).drop("features")
+    scores = model.score(rows).drop("features", "points")
     read = job.append("scores", scores)
     job.wait()
     return read()

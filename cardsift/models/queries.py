@@ -18,7 +18,7 @@ def fraud_classifier(spark: SparkSession, data_dir: str, job_dir: str | None = N
     """Fraud probabilities of later transactions, from a model of the earlier ones."""
     folder = job_folder(spark, job_dir, "classifier")
     _, scored = fraud.backtest(HISTORY.read(spark, data_dir), BACKTEST_SPLIT, folder)
-    return scored.drop("features")
+    return scored.drop("features", "points")
 
 
 def explain_fraud_scores(
@@ -26,17 +26,22 @@ def explain_fraud_scores(
 ) -> DataFrame:
     """Up to three reasons for each fraud probability of a tenth or more."""
     folder = job_folder(spark, job_dir, "explanations")
-    model, scored = fraud.backtest(HISTORY.read(spark, data_dir), BACKTEST_SPLIT, folder)
-    return fraud.explain(scored, model)
+    _, scored = fraud.backtest(HISTORY.read(spark, data_dir), BACKTEST_SPLIT, folder)
+    return fraud.explain(scored)
 
 
 def stream_score_deliveries(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
 ) -> DataFrame:
     """Score deliveries as they arrive, with a model of the stored history."""
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
     job = StreamJob(spark, job_folder(spark, job_dir, "stream-scores"))
     history, delivered = HISTORY.read(spark, data_dir), DELIVERIES.stream(spark, data_dir)
-    return fraud.score_stream(job, history, delivered, load_rules(), load_schema())
+    return fraud.score_stream(job, history, delivered, rules, schema)
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,70 +1,64 @@
 """A fraud scorecard: logistic regression on banded features.
 
-The model is a small table of points per feature value, which add up to the log odds of fraud. So
-scoring is a plain column expression, in batch or on a stream, and every score explains itself.
+The model is a table of points per feature value, which add up to the log odds of fraud. So scoring
+is a few joins, in batch or on a stream, and every score explains itself. Every value that was seen
+in training has points, however many categories there are.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.measures import is_fraud, total
-from cardsift.operators.ranking import top_per_group
+from cardsift.operators.joins import lookup
+from cardsift.operators.running import with_total_before
 from cardsift.operators.shapes import small_table
 from cardsift.sources import datasets
-from cardsift.sources.workspace import checkpoint
-
-# Only a feature's commonest values get points of their own, which bounds the size of the model.
-VALUES_PER_FEATURE = 200
+from cardsift.sources.workspace import checkpoint, materialize
 
 # The precision of the prior on points. It holds back values with few rows, and fades with more.
 SHRINKAGE = 1.0
 
 _BASELINE = "(baseline)"
+_POINTS = "feature string, value string, points double"
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Log odds of a typical row, and the points that each value adds. Unseen values add none."""
+    """Log odds of a typical row, and the `points` that each `value` of a `feature` adds."""
 
     baseline: float
-    points: Mapping[str, Mapping[str, float]]
-
-    def contributions(self, features: Column) -> dict[str, Column]:
-        """The points that each feature gives a row."""
-        tables = {
-            name: F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-            for name, values in self.points.items()
-        }
-        return {
-            name: F.coalesce(F.try_element_at(table, features[name]), F.lit(0.0))
-            for name, table in sorted(tables.items())
-        }
-
-    def score(self, features: Column) -> Column:
-        """The probability of fraud."""
-        log_odds = sum(self.contributions(features).values(), F.lit(self.baseline))
-        return 1 / (1 + F.exp(-log_odds))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        entries = [(_BASELINE, "", self.baseline)]
-        for name, values in self.points.items():
-            entries += [(name, value, points) for value, points in values.items()]
-        table = small_table(spark, entries, "feature string, value string, points double")
-        datasets.write_dataset(table.coalesce(1), path)
+    points: DataFrame
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add `score`, the probability of fraud, and a struct `points` like that of `features`.
+
+        Values that were not seen in training add no points.
+        """
+        points = F.col("points")
+        scored = _looked_up(rows, self.points, "points")
+        terms = {name: F.coalesce(points[name], F.lit(0.0)) for name in _feature_names(rows)}
+        return scored.withColumns(
+            {
+                "score": 1 / (1 + F.exp(-sum(terms.values(), F.lit(self.baseline)))),
+                "points": F.struct(*(term.alias(name) for name, term in terms.items())),
+            }
+        )
+
+    def save(self, path: str) -> None:
+        baseline = small_table(self.points.sparkSession, [(_BASELINE, "", self.baseline)], _POINTS)
+        datasets.write_dataset(baseline.unionByName(self.points).hint("rebalance"), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorecard":
-        points = defaultdict(dict)
-        for entry in datasets.read_dataset(spark, path).collect():
-            points[entry.feature][entry.value] = entry.points
-        return cls(points.pop(_BASELINE)[""], dict(points))
+        stored, is_baseline = datasets.read_dataset(spark, path), F.col("feature") == _BASELINE
+        return cls(stored.where(is_baseline).first().points, stored.where(~is_baseline))
 
 
 def train(labelled: DataFrame) -> Scorecard:
@@ -73,38 +67,63 @@ def train(labelled: DataFrame) -> Scorecard:
     The rows are read once, to count each combination of values and label. Fitting to those counts
     as weights gives the same model as fitting to the rows.
     """
+    spark, names = labelled.sparkSession, _feature_names(labelled)
     label, count = is_fraud().cast("double").alias("label"), F.col("count")
     cells = checkpoint(labelled.groupBy("features", label).count())
     rows, fraud = cells.agg(total(count), total(count, where=F.col("label") == 1)).first()
     if fraud in (0, rows):
-        return Scorecard(math.log((fraud + 0.5) / (rows - fraud + 0.5)), {})
-    terms = _commonest_values(cells)
-    regression = LogisticRegression(
-        featuresCol="vector", weightCol="count", regParam=SHRINKAGE / rows, standardization=False
-    )
-    model = regression.fit(_one_hot(cells, terms))
+        odds = (fraud + 0.5) / (rows - fraud + 0.5)
+        return Scorecard(math.log(odds), small_table(spark, [], _POINTS))
+    terms = _terms(cells)
+    numbered = _looked_up(cells, terms, "term").select("term.*", "label", "count")
+    intercept, weights = _fit(checkpoint(numbered), names, SHRINKAGE / rows)
 
     # Shift each feature's points to an average of zero, so that they read as 'compared with usual'.
-    weighted = list(zip(terms, model.coefficients.toArray().tolist()))
-    average, points = defaultdict(float), defaultdict(dict)
-    for term, weight in weighted:
-        average[term.feature] += weight * term.rows / rows
-    for term, weight in weighted:
-        points[term.feature][term.value] = weight - average[term.feature]
-    return Scorecard(model.intercept + sum(average.values()), dict(points))
+    weighted = terms.join(weights, ["feature", "term"])
+    mean = F.sum(F.col("weight") * F.col("rows") / rows)
+    average = dict(weighted.groupBy("feature").agg(mean).collect())
+    shifts = F.map_from_arrays(F.lit(list(average)), F.lit(list(average.values())))
+    centred = F.col("weight") - shifts[F.col("feature")]
+    points = weighted.select("feature", "value", centred.alias("points"))
+    return Scorecard(intercept + sum(average.values()), materialize(points))
 
 
-def _commonest_values(cells: DataFrame) -> list[Row]:
-    """The `feature` and `value` of each term of the model, and the `rows` that have it."""
-    values = cells.select("features.*", "count").unpivot(["count"], None, "feature", "value")
-    sizes = values.groupBy("feature", "value").agg(F.sum("count").alias("rows"))
-    top = top_per_group(sizes, ["feature"], [F.desc("rows"), "value"], VALUES_PER_FEATURE)
-    return sorted(top.collect())
+def _feature_names(rows: DataFrame) -> list[str]:
+    return rows.schema["features"].dataType.names
 
 
-def _one_hot(cells: DataFrame, terms: Sequence[Row]) -> DataFrame:
-    names = cells.schema["features"].dataType.names
-    tokens = F.array(*(F.concat(F.lit(f"{name}="), F.col("features")[name]) for name in names))
-    vocabulary = [f"{term.feature}={term.value}" for term in terms]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "vector")
-    return encoder.transform(cells.withColumn("tokens", tokens))
+def _terms(cells: DataFrame) -> DataFrame:
+    """Each `feature` and `value` with its number `term` and the `rows` that have it."""
+    values = cells.select("features.*", "count").unpivot(["count"], None, "feature", "value")
+    sizes = values.groupBy("feature", "value").agg(F.sum("count").alias("rows"))
+    return materialize(with_total_before(sizes, ["feature", "value"], F.lit(1), "term"))
+
+
+def _looked_up(rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
+    """Add the struct `name`: for each feature, that column of the table's row for its value."""
+    found = rows
+    for feature in _feature_names(rows):
+        own = table.where(F.col("feature") == feature).select("value", F.col(name).alias(f"_{feature}"))
+        keyed = found.withColumn("value", F.col("features")[feature])
+        found = keyed.join(own, "value", "left") if rows.isStreaming else lookup(keyed, own, ["value"])
+    struct = F.struct(*(F.col(f"_{feature}").alias(feature) for feature in _feature_names(rows)))
+    return found.select(*rows.columns, struct.alias(name))
+
+
+def _fit(cells: DataFrame, names: list[str], penalty: float) -> tuple[float, DataFrame]:
+    """The intercept, and the `weight` of each `feature` and `term`."""
+    encoded = [f"{name}_vector" for name in names]
+    encoder = OneHotEncoder(inputCols=names, outputCols=encoded, dropLast=False, handleInvalid="keep")
+    encoder = encoder.fit(cells)
+    vectors = VectorAssembler(inputCols=encoded, outputCol="vector").transform(encoder.transform(cells))
+    model = LogisticRegression(
+        featuresCol="vector", weightCol="count", regParam=penalty, standardization=False
+    ).fit(vectors)
+    # Each feature has one more place, for unknown terms, which keeps its vector from being too short.
+    widths = [size + 1 for size in encoder.categorySizes]
+    weights = {
+        "feature": np.repeat(names, widths),
+        "term": np.concatenate([np.arange(width) for width in widths]),
+        "weight": model.coefficients.toArray(),
+    }
+    return model.intercept, cells.sparkSession.createDataFrame(pa.table(weights))

@@ -52,26 +52,39 @@ def backtest(generated, tmp_path_factory):
 
 def test_the_scorecard_ranks_and_estimates_later_fraud(spark, generated, backtest):
     folder, _, scored = backtest
-    table = as_pandas(scored.drop("features"))
+    table = as_pandas(scored.drop("features", "points"))
     assert len(table) == generated.where(F.col(TIME) >= SPLIT).count()
     assert auc(table) > 0.85
     assert table.score.mean() == pytest.approx((table.is_fraud == 1).mean(), rel=0.25)
     reported = datasets.read_dataset(spark, str(folder / "quality")).first()
-    assert reported.auc == pytest.approx(auc(table), abs=1e-4)
+    assert reported.auc == pytest.approx(auc(table), abs=1e-12)
 
 
 def test_a_saved_scorecard_loads_unchanged(spark, backtest):
     folder, model, _ = backtest
-    assert Scorecard.load(spark, str(folder / "model")) == model
+    loaded = Scorecard.load(spark, str(folder / "model"))
+    assert loaded.baseline == model.baseline
+    assert_same_rows(loaded.points, rows_of(model.points))
+
+
+def test_every_one_of_many_categories_gets_its_own_points(spark):
+    rows = [(0, {"category": f"common {n}"}) for n in range(300) for _ in range(5)]
+    rows += [(1, {"category": "rare"})] * 4
+    labelled = frame(spark, "is_fraud int, features struct<category: string>", rows)
+    model = scorecard.train(labelled)
+    assert model.points.count() == 301
+    scores = dict(model.score(labelled).groupBy("is_fraud").avg("score").collect())
+    assert scores[1] > 5 * scores[0]
+    assert 1500 * scores[0] + 4 * scores[1] == pytest.approx(4, rel=1e-3)
 
 
 def test_reasons_are_the_largest_terms_of_the_score(backtest):
     _, model, scored = backtest
-    expected = []
+    expected, points = [], {(name, value): own for name, value, own in rows_of(model.points)}
     high = scored.where("score >= 0.3").select("trans_num", "features", "score")
     for trans_num, features, score in rows_of(high):
         terms = sorted(
-            ((model.points[name].get(value, 0), name, value) for name, value in features.items()),
+            ((points.get((name, value), 0), name, value) for name, value in features.items()),
             reverse=True,
         )
         assert math.log(score / (1 - score)) == pytest.approx(
@@ -82,7 +95,7 @@ def test_reasons_are_the_largest_terms_of_the_score(backtest):
             (trans_num, n + 1, name, value, math.exp(points))
             for n, (points, name, value) in enumerate(raising)
         ]
-    reasons = fraud.explain(scored, model, min_score=0.3)
+    reasons = fraud.explain(scored, min_score=0.3)
     assert expected
     assert_same_rows(
         reasons.select("trans_num", "position", "feature", "value", "odds_factor"), expected
@@ -107,12 +120,12 @@ def test_one_class_gives_a_constant_probability(spark, labels, tmp_path):
     rows = frame(
         spark, "is_fraud int, features struct<a: string>", [(label, {"a": "x"}) for label in labels]
     )
-    scorecard.train(rows).save(spark, str(tmp_path))
+    scorecard.train(rows).save(str(tmp_path))
     model = Scorecard.load(spark, str(tmp_path))
     scored = frame(spark, "features struct<a: string>", [({"a": "unseen"},)])
-    scored = scored.withColumn("score", model.score(F.col("features")))
+    scored = model.score(scored)
     assert 0 < scored.first().score < 1
-    assert fraud.explain(scored, model, min_score=0).isEmpty()
+    assert fraud.explain(scored, min_score=0).isEmpty()
 
 
 def test_quality_measures(spark):
@@ -120,6 +133,11 @@ def test_quality_measures(spark):
     assert_same_rows(fraud.quality(scored), [(4, 2, 0.875, (1 + 2 / 3) / 2, 0.13)])
 
 
+def test_tiny_scores_are_ranked_exactly(spark):
+    scored = frame(spark, "is_fraud int, score double", [(0, 1e-9), (1, 2e-9), (0, 3e-9), (1, 4e-9)])
+    assert_same_rows(fraud.quality(scored).select("auc", "average_precision"), [(0.75, 5 / 6)])
+
+
 def test_streamed_scores_rank_delivered_fraud(spark):
     scored = as_pandas(queries.stream_score_deliveries(spark, sample_data("sf0.1")))
     assert auc(scored.dropna(subset=["is_fraud"])) > 0.78
@@ -202,6 +220,15 @@ def test_the_forecast_beats_repeating_last_week(spark, scale):
     assert error < 0.85 * naive_error
 
 
+def test_the_forecast_remembers_old_days_and_follows_a_new_level(spark):
+    first = at("2023-01-01 12:00:00")
+    rows = [("fuel", first + timedelta(day)) for day in range(400) for _ in range(5 if day < 250 else 20)]
+    rows += [("closed long ago", first)] * 3
+    found = forecast.backtest_volume(frame(spark, f"category string, {TIME} timestamp", rows))
+    means = dict(found.groupBy("category").avg("forecast").collect())
+    assert 0 < means["closed long ago"] < 0.01 and means["fuel"] == pytest.approx(20, rel=0.25)
+
+
 def test_the_forecast_ignores_a_swollen_day_and_the_held_out_days(spark):
     first = at("2024-01-01 12:00:00")
     sizes = {day: 20 if day % 7 == 5 else 10 for day in range(70)}
