@@ -1,6 +1,7 @@
 """Parquet datasets that are replaced as a whole and read back with the types they were given."""
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,11 @@ class NotPublishedError(FileNotFoundError):
 def write_dataset(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "snappy"
 ) -> None:
-    """Replace the dataset at `path` by `rows`, and mark it complete as the last step."""
+    """Replace the dataset at `path` by `rows`, and mark it complete as the last step.
+
+    An earlier dataset stays readable until all new files have been written beside it. So a job that
+    fails loses nothing, and readers have to wait only while the files are moved in.
+    """
     spark = rows.sparkSession
     if _holds_other_files(spark, path):
         raise ConfigError(f"{path} holds something other than a dataset, and is not replaced")
@@ -28,13 +33,18 @@ def write_dataset(
         # Without this every task writes a small file into every partition. Rebalancing gathers
         # small partitions and splits large ones over many tasks.
         rows = rows.hint("rebalance", *partition_by)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("compression", compression)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        .parquet(path, partitionBy=list(partition_by))
-    )
+    if is_complete(spark, path):
+        parent, _, name = storage.qualified(spark, path).rpartition("/")
+        draft = storage.join(parent, f".{name}-{uuid.uuid4().hex}.draft")
+        try:
+            _write_files(rows, draft, partition_by, compression)
+            _write_files(rows.limit(0), path, partition_by, compression)
+            for written in storage.matches(spark, storage.join(draft, "*")):
+                storage.move(spark, written, storage.join(path, written.rpartition("/")[2]))
+        finally:
+            storage.delete(spark, draft)
+    else:
+        _write_files(rows, path, partition_by, compression)
     in_files = [field for field in rows.schema if field.name not in partition_by]
     schema = StructType(in_files + [rows.schema[name] for name in partition_by])
     storage.write_text(spark, storage.join(path, SCHEMA_FILE), schema.json())
@@ -72,6 +82,16 @@ def stored_schema(spark: SparkSession, path: str) -> StructType:
     return StructType([as_text if field.name == as_text.name else field for field in guessed])
 
 
+def _write_files(rows: DataFrame, path: str, partition_by: Sequence[str], compression: str) -> None:
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("compression", compression)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        .parquet(path, partitionBy=list(partition_by))
+    )
+
+
 def _holds_other_files(spark: SparkSession, path: str) -> bool:
     """Whether a path is in use, but not for a whole or half-written dataset: probably a typo."""
     if not storage.exists(spark, path):

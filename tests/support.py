@@ -89,11 +89,11 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
 def stop_before_commit(
     path_part: str, raises: type[Exception] = InterruptedError
 ) -> Iterator[None]:
-    """Stop the job when it has written a dataset at such a path, but has not marked it complete."""
+    """Stop the job when it has written data at such a path, but has not marked it complete."""
     write_text = storage.write_text
 
     def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
-        if path_part in path and path.endswith(datasets.COMPLETE_MARKER):
+        if path_part in path and (path.endswith(datasets.COMPLETE_MARKER) or "/manifests/" in path):
             raise InterruptedError(path)
         write_text(spark, path, text)
 
