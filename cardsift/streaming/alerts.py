@@ -1,19 +1,22 @@
 """Alerts on the stream of stored transactions. Each job returns its output when it ends."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import DAY, seconds_between
+from cardsift.functions.clock import DAY, interval_number, seconds_between
 from cardsift.functions.measures import fraud_counts, summed
 from cardsift.layout import TIME, UNKNOWN_MERCHANT
 from cardsift.operators.joins import lookup
 from cardsift.operators.screening import with_time_diff
 from cardsift.operators.sessions import CELL, cell_of, cell_span, with_session_start
-from cardsift.sources.batches import BatchFolder
-from cardsift.sources.workspace import checkpoint
-from cardsift.streaming.job import StreamJob, thin_copies
+from cardsift.sources.parted import PartedTable, bucket_count, bucket_of, parts_of
+from cardsift.sources.workspace import checkpoint, materialize, release
+from cardsift.streaming.job import StreamJob
+
+# What a job remembers by time is filed in parts of this many seconds.
+PART_SECONDS = 7 * DAY
 
 _TRANSACTION = ["cc_num", "trans_num", "unix_time"]
 _OVERTURNED = [
@@ -28,28 +31,32 @@ def fast_repeats(job: StreamJob, transactions: DataFrame, seconds: float) -> Dat
     in a table. A batch is screened together with just its remembered neighbours in time. An alert
     never has to be taken back, because more rows only shorten gaps.
     """
-    seen, alerts = (BatchFolder(job.spark, job.path(name)) for name in ("seen", "alerts"))
+    seen, alerts = (PartedTable(job.spark, job.path(name)) for name in ("seen", "alerts"))
+    time = F.col("unix_time")
+    part, cell = _span(time, PART_SECONDS), _span(time, seconds)
 
     def screen_batch(batch: DataFrame, number: int) -> None:
-        if alerts.has(number):
-            return
-        seen.write(number, _filed_by_day(batch.distinct()))
-        rows = seen.read([number]).select(_TRANSACTION)
-        earlier = alerts.numbers()
-        if earlier:
-            neighbours, days = _neighbours(rows, seen.read(earlier), seconds)
-            rows = rows.union(checkpoint(neighbours))
-        gaps = with_time_diff(rows, distinct=True)
-        raised = gaps.where(F.col("time_diff") < seconds).select(_TRANSACTION)
-        if earlier:
-            known = alerts.read(earlier).where(F.col("day").isin(days))
-            raised = raised.join(known, _TRANSACTION, "left_anti")
-        alerts.write(number, _filed_by_day(raised))
+        arrived = materialize(batch.distinct())
+        _append_once(seen, number, lambda: arrived, part)
+        around = F.explode(F.array(cell - 1, cell, cell + 1)).alias(CELL)
+        touched = checkpoint(arrived.select("cc_num", around).distinct())
+        first, last = (_span((F.col(CELL) + end) * seconds, PART_SECONDS) for end in (0, 1))
+        parts = parts_of(touched.select(F.explode(F.sequence(first, last))), F.col("col"))
+
+        def raised() -> DataFrame:
+            remembered = seen.read(parts).withColumn(CELL, cell)
+            near = lookup(remembered, touched, ["cc_num", CELL], "left_semi").select(_TRANSACTION)
+            gaps = with_time_diff(checkpoint(near), distinct=True)
+            fast = gaps.where(F.col("time_diff") < seconds).select(_TRANSACTION)
+            return fast.subtract(alerts.read(parts)) if alerts.exists else fast
+
+        _append_once(alerts, number, raised, part)
+        release(arrived)
 
     identified = transactions.select(_TRANSACTION).dropna()
     job.for_each_batch("alerts", identified, screen_batch)
     job.wait()
-    return alerts.read().select(_TRANSACTION) if alerts.numbers() else job.nothing(identified)
+    return alerts.read() if alerts.exists else job.nothing(identified)
 
 
 def card_bursts(
@@ -57,26 +64,35 @@ def card_bursts(
 ) -> DataFrame:
     """Sessions of at least `min_rows` rows on a card, none over `gap_seconds` after the last.
 
-    The stream keeps one aggregate per card and short cell of time, and cells are chained into
-    sessions on reading. So a late row that bridges two sessions retracts nothing, and the state of
-    a busy card is spread over all tasks, where a session window would keep it in one.
+    Each batch adds one aggregate per card and short cell of time to a table, and cells are chained
+    into sessions on reading. So the stream holds no state, a late row that bridges two sessions
+    retracts nothing, and a busy card is spread over all tasks.
     """
-    time = F.col(TIME)
-    cells = (
-        transactions.where(time.isNotNull())
-        .groupBy("cc_num", cell_of(time, gap_seconds))
-        .agg(*cell_span(time), *fraud_counts(), F.max("amt").alias("max_amt"))
-    )
-    read_cells = job.upsert("cells", cells, ["cc_num", CELL])
+    time, table = F.col(TIME), PartedTable(job.spark, job.path("cells"))
+    largest = F.max("max_amt").alias("max_amt")
+
+    def cells_of(rows: DataFrame) -> DataFrame:
+        cells = rows.groupBy("cc_num", cell_of(time, gap_seconds))
+        return cells.agg(*cell_span(time), *fraud_counts(), F.max("amt").alias("max_amt"))
+
+    def add_batch(batch: DataFrame, number: int) -> None:
+        part = interval_number(F.col("last_at"), PART_SECONDS)
+        _append_once(table, number, lambda: cells_of(batch), part)
+
+    dated = transactions.where(time.isNotNull())
+    job.for_each_batch("cells", dated, add_batch)
     job.wait()
+    stored = table.read() if table.exists else cells_of(job.nothing(dated))
+    cells = stored.groupBy("cc_num", CELL).agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        *summed("transactions", "total_fraud"),
+        largest,
+    )
     return (
-        with_session_start(read_cells(), ["cc_num"], gap_seconds)
+        with_session_start(cells, ["cc_num"], gap_seconds)
         .groupBy("cc_num", "started_at")
-        .agg(
-            F.max("last_at").alias("ended_at"),
-            *summed("transactions", "total_fraud"),
-            F.max("max_amt").alias("max_amt"),
-        )
+        .agg(F.max("last_at").alias("ended_at"), *summed("transactions", "total_fraud"), largest)
         .where(F.col("transactions") >= min_rows)
     )
 
@@ -103,55 +119,52 @@ def merchant_spikes(
 
 
 def overturned_labels(
-    job: StreamJob,
-    transactions: DataFrame,
-    updates: DataFrame,
-    within_days: int = 30,
-    salts: int = 16,
+    job: StreamJob, transactions: DataFrame, updates: DataFrame, within_days: int = 30
 ) -> DataFrame:
     """Append each verdict that contradicts its transaction's label within `within_days`, once.
 
-    Either side may arrive first. The rows of one id are spread over `salts` state keys, and each
-    verdict is offered to all of them. That number is part of the state and must not change later.
+    Either side may arrive first, at any time, so both are remembered in a table of buckets by id.
+    A batch is matched against only the buckets that it touches, and the stream holds no state.
     """
+    seen, matches = (PartedTable(job.spark, job.path(name)) for name in ("seen", "matches"))
     stored = transactions.dropna(subset=["trans_num", TIME]).select(
         "trans_num", "cc_num", "amt", F.col("is_fraud").alias("previous_is_fraud"), TIME
     )
     verdicts = updates.select("update_id", "trans_num", "is_fraud", "decided_at").dropna()
-    own_salt = F.pmod(F.xxhash64(*stored.columns), F.lit(salts))
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1)))
-    stored = thin_copies(stored).withColumn("salt", own_salt)
-    verdicts = thin_copies(verdicts).dropDuplicates().withColumn("salt", every_salt)
+    is_verdict = F.col("update_id").isNotNull()
     in_time = seconds_between(F.col(TIME), F.col("decided_at")).between(0, within_days * DAY)
-    matches = (
-        stored.join(verdicts, ["trans_num", "salt"])
-        .where(in_time & (F.col("is_fraud") != F.col("previous_is_fraud")))
-        .select(_OVERTURNED)
-    )
-    read = job.append("matches", matches.dropDuplicates())
+    overturns = in_time & (F.col("is_fraud") != F.col("previous_is_fraud"))
+
+    def match_batch(batch: DataFrame, number: int) -> None:
+        arrived = materialize(batch.distinct())
+        buckets = seen.notes.get("buckets") or bucket_count(arrived.count())
+        bucket = bucket_of("trans_num", buckets)
+        _append_once(seen, number, lambda: arrived, bucket, buckets=buckets)
+
+        def new_matches() -> DataFrame:
+            touched = parts_of(arrived, bucket)
+            known = seen.read(touched)
+            concerned = known.where(is_verdict).join(arrived, "trans_num", "left_semi")
+            judged = materialize(concerned.select(verdicts.columns).distinct())
+            pairs = known.where(~is_verdict).select(stored.columns).join(judged, "trans_num")
+            found = pairs.where(overturns).select(_OVERTURNED)
+            return found.subtract(matches.read(touched)) if matches.exists else found.distinct()
+
+        _append_once(matches, number, new_matches, bucket)
+        release(arrived)
+
+    both = stored.unionByName(verdicts, allowMissingColumns=True)
+    job.for_each_batch("matches", both, match_batch)
     job.wait()
-    return read()
+    return matches.read() if matches.exists else job.nothing(both.select(_OVERTURNED))
 
 
-def _filed_by_day(rows: DataFrame) -> DataFrame:
-    """Add and sort by the day, so that readers can skip the other days by Parquet's statistics."""
-    return rows.withColumn("day", _span(F.col("unix_time"), DAY)).sortWithinPartitions("day")
-
-
-def _neighbours(
-    arrived: DataFrame, seen: DataFrame, seconds: float
-) -> tuple[DataFrame, Sequence[int]]:
-    """The seen rows that may be within `seconds` of an arrival on their card, and their days."""
-    time = F.col("unix_time")
-    cell = _span(time, seconds)
-    around = F.explode(F.array(cell - 1, cell, cell + 1)).alias(CELL)
-    touched = checkpoint(arrived.select("cc_num", around).distinct())
-    first_day, last_day = (_span((F.col(CELL) + end) * seconds, DAY) for end in (0, 1))
-    # 32-bit times span fewer than 50,000 days, which bounds this list.
-    days = touched.select(F.explode(F.sequence(first_day, last_day))).distinct().collect()
-    days = [day for (day,) in days]
-    candidates = seen.where(F.col("day").isin(days)).withColumn(CELL, cell)
-    return lookup(candidates, touched, ["cc_num", CELL], "left_semi").select(_TRANSACTION), days
+def _append_once(
+    table: PartedTable, number: int, rows: Callable[[], DataFrame], part: Column, **notes: int
+) -> None:
+    """Add the rows of a batch, unless an attempt before a restart has done so."""
+    if table.notes.get("batch", -1) < number:
+        table.append(rows(), part, batch=number, **notes)
 
 
 def _span(seconds: Column, length: float) -> Column:

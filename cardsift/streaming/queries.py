@@ -15,12 +15,17 @@ from cardsift.streaming.job import StreamJob
 
 
 def stream_curate_deliveries(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
 ) -> DataFrame:
     """Curate deliveries as they arrive, by the outlier bounds of the stored history."""
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
     job = _job(spark, job_dir, "stream-curate")
     delivered, history = DELIVERIES.stream(spark, data_dir), HISTORY.read(spark, data_dir)
-    return deliveries.curate(job, delivered, history, load_rules(), load_schema()).select(
+    return deliveries.curate(job, delivered, history, rules, schema).select(
         "trans_num", "cc_num", TIME, "amt", "is_fraud", "merchant", "transaction_period", "category"
     )
 
@@ -32,31 +37,50 @@ def stream_deduplicate(spark: SparkSession, data_dir: str, job_dir: str | None =
 
 
 def stream_fraud_by_category(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
 ) -> DataFrame:
     """Keep the category report current while deliveries arrive."""
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
     job, delivered = _job(spark, job_dir, "stream-categories"), DELIVERIES.stream(spark, data_dir)
-    return deliveries.category_report(job, delivered, load_rules(), load_schema())
+    return deliveries.category_report(job, delivered, rules, schema)
 
 
 def stream_hourly_fraud(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
 ) -> DataFrame:
     """Count fraud per hour, and set aside rows that are delivered over three days late."""
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
     job, delivered = _job(spark, job_dir, "stream-hours"), DELIVERIES.stream(spark, data_dir)
-    return deliveries.hourly_fraud(job, delivered, load_rules(), load_schema())
+    return deliveries.hourly_fraud(job, delivered, rules, schema)
 
 
-def stream_card_state(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_card_state(
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
+) -> DataFrame:
     """Keep one current row per card."""
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
     job, delivered = _job(spark, job_dir, "stream-cards"), DELIVERIES.stream(spark, data_dir)
-    return deliveries.card_state(job, delivered, load_rules(), load_schema())
+    return deliveries.card_state(job, delivered, rules, schema)
 
 
-def stream_fast_alerts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def stream_fast_alerts(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, rules_file: str | None = None
+) -> DataFrame:
     """Raise the rapid-repeat alert as transactions arrive, in any order."""
     job = _job(spark, job_dir, "stream-fast-alerts")
-    return alerts.fast_repeats(job, HISTORY.stream(spark, data_dir), load_rules().fast_seconds)
+    return alerts.fast_repeats(job, HISTORY.stream(spark, data_dir), load_rules(rules_file).fast_seconds)
 
 
 def stream_card_bursts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:

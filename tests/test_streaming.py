@@ -43,7 +43,13 @@ def test_restarts_and_replays_neither_lose_nor_double_rows(spark, tmp_path, quer
 
 
 @pytest.mark.parametrize(
-    "name, stop_at", [("stream_card_state", "cards/"), ("stream_fast_alerts", "alerts/")]
+    "name, stop_at",
+    [
+        ("stream_card_state", "cards/"),
+        ("stream_fast_alerts", "alerts/"),
+        ("stream_card_bursts", "cells/"),
+        ("stream_label_matches", "matches/"),
+    ],
 )
 def test_a_batch_that_fails_while_it_is_stored_is_done_again(spark, tmp_path, name, stop_at):
     job, data_dir, job_dir = getattr(queries, name), tmp_path / "data", str(tmp_path / "job")
@@ -57,7 +63,7 @@ def test_a_batch_that_fails_while_it_is_stored_is_done_again(spark, tmp_path, na
     )
 
 
-@pytest.mark.parametrize("name", ["stream_card_state", "stream_label_matches"])
+@pytest.mark.parametrize("name", ["stream_card_state", "stream_deduplicate"])
 def test_on_a_cluster_state_lives_in_rocksdb(spark, tmp_path, monkeypatch, name):
     workspace.shared_folder(spark)
     monkeypatch.setattr(session, "is_local", lambda _: False)
