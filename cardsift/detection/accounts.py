@@ -77,27 +77,32 @@ def unbacked_refunds(transactions: DataFrame) -> DataFrame:
 
 
 def block_response(transactions: DataFrame, status_log: DataFrame) -> DataFrame:
-    """Per defrauded card, when the issuer first stopped it afterwards, and the loss until then.
+    """Per defrauded card, when the issuer first stopped it, and the loss before and after.
 
-    A card that was never stopped has nulls for that, and all of its loss before the stop. Rows
-    that agree in card, id, time and amount count once.
+    A card that was not active at its first fraud was stopped by the log row then in force, and took
+    no time to stop. A card that was never stopped has nulls for that, and all of its loss before
+    the stop. Rows that agree in card, id, time and amount count once.
     """
     time, amt, stopped_at = F.col(TIME), F.col("amt"), F.col("stopped_at")
     fraud = transactions.where(is_fraud() & time.isNotNull())
     fraud = checkpoint(fraud.select("cc_num", "trans_num", TIME, "amt").distinct())
     began = checkpoint(fraud.groupBy("cc_num").agg(F.min(time).alias("first_fraud_at")))
+    is_later = F.col("effective_at") > F.col("first_fraud_at")
+    in_force = F.max(F.when(~is_later, F.struct("effective_at", "event_id", "status")))
+    already = F.when(in_force["status"] != ACTIVE, in_force["effective_at"])
+    afterwards = F.min(F.when(is_later & (F.col("status") != ACTIVE), F.col("effective_at")))
     stops = (
-        lookup(status_log.where(F.col("status") != ACTIVE), began, ["cc_num"], "inner")
-        .where(F.col("effective_at") >= F.col("first_fraud_at"))
+        lookup(status_log, began, ["cc_num"], "inner")
         .groupBy("cc_num")
-        .agg(F.min("effective_at").alias("stopped_at"))
+        .agg(F.coalesce(already, afterwards).alias("stopped_at"))
     )
+    waited = seconds_between(F.least(F.min(time), stopped_at), stopped_at)
     return (
         lookup(fraud, checkpoint(stops), ["cc_num"])
         .groupBy("cc_num", "stopped_at")
         .agg(
             F.min(time).alias("first_fraud_at"),
-            (seconds_between(F.min(time), stopped_at) / HOUR).alias("hours_to_stop"),
+            (waited / HOUR).alias("hours_to_stop"),
             total(amt, where=stopped_at.isNull() | (time < stopped_at)).alias("loss_before_stop"),
             total(amt, where=time >= stopped_at).alias("loss_after_stop"),
         )

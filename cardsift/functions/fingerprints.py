@@ -1,4 +1,4 @@
-"""128 bits that stand in for a row, so that copies can be found without shuffling all columns."""
+"""A SHA-256 digest that stands in for a row, so copies are found without shuffling all columns."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.parsing import column
 
+# Every digit of a time is spelled out, in a zone whose clocks never repeat an hour.
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+
 
 def text_fingerprint(names: Sequence[str]) -> Column:
     """Equal for equal delivered text in these columns, with null and empty text alike."""
@@ -15,10 +18,8 @@ def text_fingerprint(names: Sequence[str]) -> Column:
 
 def row_fingerprint(names: Sequence[str]) -> Column:
     """Equal for equal values of any type in these columns."""
-    values = [column(name) for name in names]
-    # Spark's hashes skip nulls, so the places of the nulls are hashed too.
-    return _digest(F.struct(F.array(*(value.isNull() for value in values)), *values))
+    return _digest(F.struct(*(column(name).alias(str(place)) for place, name in enumerate(names))))
 
 
 def _digest(content: Column) -> Column:
-    return F.struct(*(F.xxhash64(F.lit(seed), content) for seed in range(2))).alias("fingerprint")
+    return F.unhex(F.sha2(F.to_json(content, _EXACT_JSON), 256)).alias("fingerprint")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.measures import is_fraud
 from cardsift.layout import UNKNOWN_MERCHANT
 from cardsift.operators.joins import SaltedRows, fits_broadcast
-from cardsift.sources.workspace import checkpoint, materialize
+from cardsift.sources.workspace import checkpoint, materialize, release
 
 
 def propagate_risk(transactions: DataFrame, passes: int = 10, inherited: float = 0.5) -> DataFrame:
@@ -27,7 +27,7 @@ def propagate_risk(transactions: DataFrame, passes: int = 10, inherited: float =
     )
     edges = uses.where(F.col("merchant") != UNKNOWN_MERCHANT).drop("fraud")
     bases = checkpoint(uses.groupBy("cc_num").agg(F.bool_or("fraud").cast("double").alias("base")))
-    cards = bases.select("cc_num", F.col("base").alias("risk"))
+    earlier = cards = bases.select("cc_num", F.col("base").alias("risk"))
     merchant_names = checkpoint(edges.select("merchant", F.lit(0.0).alias("risk")).distinct())
     blended = (1 - inherited) * F.col("base") + inherited * F.col("risk")
     with (
@@ -37,7 +37,9 @@ def propagate_risk(transactions: DataFrame, passes: int = 10, inherited: float =
         for _ in range(passes):
             merchants = to_merchants(cards)
             reached = to_cards(merchants).join(bases, "cc_num")
-            cards = materialize(reached.select("cc_num", blended.alias("risk")))
+            # The last merchants are computed from the cards before, so those stay one pass longer.
+            release(earlier)
+            earlier, cards = cards, materialize(reached.select("cc_num", blended.alias("risk")))
     named = [
         nodes.select(F.lit(kind).alias("kind"), F.col(name).alias("name"), "risk")
         for kind, name, nodes in (("card", "cc_num", cards), ("merchant", "merchant", merchants))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
+from cardsift.functions.parsing import column
 from cardsift.operators import skew
 from cardsift.sources.workspace import checkpoint
 
@@ -50,9 +51,10 @@ class SaltedRows:
         # There are no more large keys than shares, so this broadcast is bounded.
         self._large_keys = F.broadcast(checkpoint(sampled.where(F.col(_SALTS) > 1)))
         # Rows without a key match nothing, so they can go anywhere.
-        origin = skew.origin()
         no_key = reduce(Column.__or__, (F.col(name).isNull() for name in on))
-        salt = F.when(no_key, origin).otherwise(F.pmod(origin, F.coalesce(_SALTS, F.lit(1))))
+        # The content spreads a key that lies in one input split, and the origin spreads copies.
+        dealt = F.hash(skew.origin(), *map(column, rows.columns))
+        salt = F.when(no_key, dealt).otherwise(F.pmod(dealt, F.coalesce(_SALTS, F.lit(1))))
         self.rows = self._with_salt(rows, salt)
 
     def keep_partitioned(self) -> "SaltedRows":

@@ -152,6 +152,9 @@ class Timeline:
         overall: Mapping[str, Total],
     ) -> DataFrame:
         """Add to each row of a large key the contributors' totals of earlier and of all slices."""
+        if not self._search_steps:
+            # No key is large, so there is nothing to carry and no need to read the contributors.
+            contributors = contributors.limit(0)
         every_slice = F.explode(F.sequence(F.lit(0), _CUTS)).alias(_SLICE)
         per_slice = (
             self._sliced(contributors, "inner")

@@ -1,20 +1,21 @@
 """Reports on deliveries: the shape of their files, their copies, losses and lateness."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.config import Rules, Schema
 from cardsift.functions.clock import utc_date
-from cardsift.functions.fingerprints import text_fingerprint
-from cardsift.functions.measures import percent, total
-from cardsift.functions.parsing import parse_date
+from cardsift.functions.measures import percent, summed, total
+from cardsift.functions.parsing import column, parse_date
 from cardsift.layout import ARRIVAL_COLUMNS, EXPORT_FIELDS
 from cardsift.operators import cleaning, outliers
 from cardsift.operators.conform import conform, without_empty_text
-from cardsift.operators.shapes import with_empty_days
+from cardsift.operators.shapes import small_table, with_empty_days
 from cardsift.sources import landing
+from cardsift.sources.workspace import materialize
 
 
 def audit_files(lines: DataFrame, expected: Sequence[str] = EXPORT_FIELDS) -> DataFrame:
@@ -74,17 +75,16 @@ def duplicate_keys(delivered: DataFrame, key: Sequence[str] = ("trans_num",)) ->
 
     One version means plain copies; more mean that the sender contradicts itself.
     """
+    rows = without_empty_text(delivered).dropna(subset=list(key))
+    # Few keys come twice, and only their rows are compared field by field.
+    repeated = materialize(rows.groupBy(*key).agg(F.count("*").alias("copies")).where("copies > 1"))
     return (
-        without_empty_text(delivered)
-        .dropna(subset=list(key))
-        .select(*key, "source_file", text_fingerprint(_fields(delivered)))
-        .groupBy(*key)
+        rows.join(repeated, list(key))
+        .groupBy(*key, "copies")
         .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("fingerprint").alias("versions"),
+            F.count_distinct(F.struct(*map(column, _fields(delivered)))).alias("versions"),
             F.count_distinct("source_file").alias("files"),
         )
-        .where(F.col("copies") > 1)
     )
 
 
@@ -112,19 +112,27 @@ def lateness(delivered: DataFrame) -> DataFrame:
     return per_delay.withColumn("cumulative_pct", percent(arrived, everything))
 
 
-def calendar(delivered: DataFrame, weeks: int = 4, factor: float = 1.5) -> DataFrame:
+def calendar(
+    delivered: DataFrame, until: date | None = None, weeks: int = 4, factor: float = 1.5
+) -> DataFrame:
     """Each day of arrival with its files and rows, and whether that is as usual.
 
     Usual is the median of the same weekday in the `weeks` before. A day without rows is 'missing'
-    unless that is usual; one that is off by more than `factor` is 'short' or 'swollen'.
+    unless that is usual; one that is off by more than `factor` is 'short' or 'swollen'. Other days
+    of the first week are 'unknown'. The calendar runs to `until`, or to the last arrival.
     """
     days = delivered.groupBy(utc_date(F.col("delivered_at")).alias("day")).agg(
         F.count_distinct("source_file").alias("files"), F.count("*").alias("rows_in")
     )
+    if until:
+        last_day = small_table(delivered.sparkSession, [(until, 0, 0)], days.schema.toDDL())
+        both = days.where(F.col("day") <= until).union(last_day)
+        days = both.groupBy("day").agg(*summed("files", "rows_in"))
     weeks_before = Window.partitionBy(F.dayofweek("day")).orderBy("day").rowsBetween(-weeks, -1)
     rows_in, usual = F.col("rows_in"), F.col("usual_rows")
     verdict = (
         F.when((rows_in == 0) & ~usual.eqNullSafe(0), "missing")
+        .when(usual.isNull(), "unknown")
         .when(rows_in * factor < usual, "short")
         .when(rows_in > usual * factor, "swollen")
         .otherwise("usual")

@@ -1,5 +1,7 @@
 """The quality reports, run on the tables of a data folder with the shipped configuration."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.config import load_rules, load_schema
@@ -20,14 +22,22 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit_files(LANDING_LINES.read(spark, data_dir))
 
 
-def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_violations(
+    spark: SparkSession, data_dir: str, schema_file: str | None = None
+) -> DataFrame:
     """How many delivered rows lack each required field."""
-    return fields.null_violations(DELIVERIES.read(spark, data_dir), load_schema())
+    return fields.null_violations(DELIVERIES.read(spark, data_dir), load_schema(schema_file))
 
 
-def type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_violations(
+    spark: SparkSession,
+    data_dir: str,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
+) -> DataFrame:
     """How many delivered values break each field's type or format."""
-    return fields.type_violations(DELIVERIES.read(spark, data_dir), load_schema(), load_rules())
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
+    return fields.type_violations(DELIVERIES.read(spark, data_dir), schema, rules)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +45,15 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.column_profile(DELIVERIES.read(spark, data_dir), EXPORT_FIELDS)
 
 
-def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_audit(
+    spark: SparkSession,
+    data_dir: str,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
+) -> DataFrame:
     """How many delivered rows curation drops, trims and keeps, and by which bounds."""
-    return deliveries.cleaning_audit(DELIVERIES.read(spark, data_dir), load_rules(), load_schema())
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
+    return deliveries.cleaning_audit(DELIVERIES.read(spark, data_dir), rules, schema)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +71,15 @@ def restated_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return resends.restated_fields(DELIVERIES.read(spark, data_dir))
 
 
-def unrepaired_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def unrepaired_transactions(
+    spark: SparkSession,
+    data_dir: str,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
+) -> DataFrame:
     """The transactions that were delivered, but never in a usable form."""
-    return resends.unrepaired(DELIVERIES.read(spark, data_dir), load_rules(), load_schema())
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
+    return resends.unrepaired(DELIVERIES.read(spark, data_dir), rules, schema)
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +87,12 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.lateness(DELIVERIES.read(spark, data_dir))
 
 
-def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's arrivals, marked where they are missing, short or swollen."""
-    return deliveries.calendar(DELIVERIES.read(spark, data_dir))
+def delivery_calendar(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Each day's arrivals, marked where they are missing, short or swollen.
+
+    Give `as_of`, usually today, to notice a feed that has stopped.
+    """
+    return deliveries.calendar(DELIVERIES.read(spark, data_dir), until=as_of)
 
 
 def consistency_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,16 +111,20 @@ def merchant_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.merchant_spellings(HISTORY.read(spark, data_dir))
 
 
-def reconcile_provider_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_provider_reports(
+    spark: SparkSession, data_dir: str, schema_file: str | None = None
+) -> DataFrame:
     """Where the antifraud provider's report and the stored transactions differ."""
     reports = PROVIDER_REPORTS.read(spark, data_dir)
-    return stored.reconcile(HISTORY.read(spark, data_dir), reports, load_schema())
+    return stored.reconcile(HISTORY.read(spark, data_dir), reports, load_schema(schema_file))
 
 
-def provider_label_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_label_scores(
+    spark: SparkSession, data_dir: str, schema_file: str | None = None
+) -> DataFrame:
     """Precision and recall of the antifraud provider's labels, per sales channel."""
     reports = PROVIDER_REPORTS.read(spark, data_dir)
-    return labels.provider_scores(HISTORY.read(spark, data_dir), reports, load_schema())
+    return labels.provider_scores(HISTORY.read(spark, data_dir), reports, load_schema(schema_file))
 
 
 def verdict_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +153,13 @@ def iterative_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.repeated_trim(HISTORY.read(spark, data_dir))
 
 
-def amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_drift(
+    spark: SparkSession,
+    data_dir: str,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
+) -> DataFrame:
     """How far delivered amounts have drifted from the stored ones, per category."""
-    delivered = usable_rows(DELIVERIES.read(spark, data_dir), load_schema(), load_rules())
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
+    delivered = usable_rows(DELIVERIES.read(spark, data_dir), schema, rules)
     return amounts.drift(HISTORY.read(spark, data_dir), delivered)

@@ -13,6 +13,7 @@ SELECT *,
         AS usual_rows,
     CASE
         WHEN rows_in = 0 AND usual_rows IS DISTINCT FROM 0 THEN 'missing'
+        WHEN usual_rows IS NULL THEN 'unknown'
         WHEN rows_in * 1.5 < usual_rows THEN 'short'
         WHEN rows_in > usual_rows * 1.5 THEN 'swollen'
         ELSE 'usual'
