@@ -19,10 +19,9 @@ class Query(NamedTuple):
     def purpose(self) -> str:
         return inspect.getdoc(self.run).splitlines()[0]
 
-    @property
-    def keeps_files(self) -> bool:
-        """Whether it stores output or state, and so takes a `job_dir`."""
-        return "job_dir" in inspect.signature(self.run).parameters
+    def takes(self, option: str) -> bool:
+        """Whether it has a parameter such as `job_dir`, `rules_file` or `as_of`."""
+        return option in inspect.signature(self.run).parameters
 
 
 def all_queries() -> dict[str, Query]:

@@ -5,6 +5,7 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -31,6 +32,16 @@ CHECKS = {
     "cleaning": deliveries.cleaning_audit,
 }
 
+# The parameters that queries may have, each with its flag, its type and its purpose.
+RUN_OPTIONS = {
+    "job_dir": ("--job-dir", str, "where a job keeps its output and state between runs"),
+    "rules_file": ("--rules", str, "rules file"),
+    "schema_file": ("--schema", str, "schema file"),
+    "proposed_rules_file": ("--proposed-rules", str, "rules file to try out"),
+    "proposed_schema_file": ("--proposed-schema", str, "schema file to try out"),
+    "as_of": ("--as-of", date.fromisoformat, "the day that counts as today"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A mistake that the user can mend ends in a message and status 2."""
@@ -98,16 +109,16 @@ def _run(arguments: argparse.Namespace) -> None:
     query = catalog.all_queries().get(arguments.query)
     if query is None:
         raise ConfigError(f"there is no query {arguments.query}; 'list' shows them all")
-    if arguments.job_dir and not query.keeps_files:
-        raise ConfigError(f"{query.name} keeps no files, so it takes no --job-dir")
+    options = {name: value for name in RUN_OPTIONS if (value := getattr(arguments, name))}
+    if unused := [RUN_OPTIONS[name][0] for name in options if not query.takes(name)]:
+        raise ConfigError(f"{query.name} takes no {' or '.join(unused)}")
     spark = open_session(query.name)
     if arguments.output:
         for table in ALL_TABLES:
             storage.refuse_nesting(spark, table.path(arguments.data_dir), arguments.output)
         if arguments.job_dir:
             storage.refuse_nesting(spark, arguments.job_dir, arguments.output)
-    folders = [arguments.job_dir] if query.keeps_files else []
-    result = query.run(spark, arguments.data_dir, *folders)
+    result = query.run(spark, arguments.data_dir, **options)
     if arguments.output:
         datasets.write_dataset(result, arguments.output)
     else:
@@ -155,7 +166,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a query on a folder of tables")
     run.add_argument("query")
     run.add_argument("data_dir", help="folder that holds the tables")
-    run.add_argument("--job-dir", help="where a job keeps its output and state between runs")
+    for name, (flag, kind, purpose) in RUN_OPTIONS.items():
+        run.add_argument(flag, dest=name, type=kind, help=purpose)
     run.add_argument("--output", help="replace this folder by the result, instead of showing it")
     run.set_defaults(action=_run)
     return parser

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.config import load_rules
-from cardsift.detection import accounts, behaviour, incidents, sequences, tuning
+from cardsift.detection import accounts, behaviour, blocking, incidents, sequences, tuning
 from cardsift.layout import TIME
 from cardsift.sources.tables import CARD_STATUS_LOG, HISTORY
 
@@ -73,9 +73,18 @@ def common_point_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.common_points_of_purchase(HISTORY.read(spark, data_dir))
 
 
-def screening_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def screening_rule_scores(
+    spark: SparkSession, data_dir: str, rules_file: str | None = None
+) -> DataFrame:
     """Precision and recall of the fraud rules against the labels."""
-    return tuning.rule_scores(HISTORY.read(spark, data_dir), load_rules())
+    return tuning.rule_scores(HISTORY.read(spark, data_dir), load_rules(rules_file))
+
+
+def blocking_policy_backtest(
+    spark: SparkSession, data_dir: str, rules_file: str | None = None
+) -> DataFrame:
+    """What blocking cards for 1, 24 or 72 hours after an alarm would have stopped and cost."""
+    return blocking.backtest_blocks(HISTORY.read(spark, data_dir), load_rules(rules_file))
 
 
 def high_value_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:

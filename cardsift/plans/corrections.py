@@ -1,10 +1,10 @@
 """Corrections to stored transactions: restated rows and later verdicts.
 
-Each run writes a new version of the table beside the old one. Readers take the newest complete
-version, so they see the table before the run or after it, never a mixture.
+The table is kept in buckets by `trans_num`, and a run rewrites only the buckets that it changes.
+Readers see the table before the run or after it, never a mixture.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.config import Rules, Schema
@@ -12,7 +12,7 @@ from cardsift.operators.cleaning import usable_rows
 from cardsift.operators.joins import lookup
 from cardsift.operators.ranking import top_per_group
 from cardsift.sources import datasets
-from cardsift.sources.batches import BatchFolder
+from cardsift.sources.parted import PartedTable, bucket_count, bucket_of, parts_of
 from cardsift.sources.workspace import checkpoint, materialize
 
 # Which of several delivered versions of a transaction wins: the greatest in this order.
@@ -52,11 +52,21 @@ def merge_deliveries(
 def upsert(
     history: DataFrame, delivered: DataFrame, table_path: str, rules: Rules, schema: Schema
 ) -> DataFrame:
-    """Merge deliveries into the table at `table_path`, which starts as `history`; return it."""
-    table = BatchFolder(history.sparkSession, table_path)
-    stored = table.latest() if table.numbers() else history
-    table.write(table.next_number(), merge_deliveries(stored, delivered, rules, schema))
-    return table.latest()
+    """Merge deliveries into the table at `table_path`, which starts as `history`; return it.
+
+    `action` tells what this run did to each row.
+    """
+    table = PartedTable(history.sparkSession, table_path)
+    buckets = table.notes.get("buckets") or bucket_count(history.count())
+    touched, stored = [], history
+    if table.exists:
+        touched = parts_of(delivered.dropna(subset=["trans_num"]), bucket_of("trans_num", buckets))
+        stored = table.read(touched).drop("run")
+    merged = merge_deliveries(stored, delivered, rules, schema)
+    merged = merged.withColumn("run", F.lit(table.version + 1))
+    table.replace(touched, merged, _bucket(buckets), buckets=buckets)
+    action = F.when(F.col("run") == table.version, F.col("action")).otherwise("kept")
+    return table.read().withColumn("action", action).drop("run")
 
 
 def verdicts_of(updates: DataFrame) -> DataFrame:
@@ -66,24 +76,44 @@ def verdicts_of(updates: DataFrame) -> DataFrame:
 
 def latest_verdicts(updates: DataFrame) -> DataFrame:
     """Per transaction, the `update_id` and `new_label` decided last, whenever they arrived."""
-    latest = F.max(F.struct("decided_at", "update_id", "is_fraud")).alias("verdict")
+    latest = F.max(F.struct("decided_at", "update_id", F.col("is_fraud").alias("new_label")))
     return (
         verdicts_of(updates)
         .groupBy("trans_num")
-        .agg(latest)
-        .select("trans_num", "verdict.update_id", F.col("verdict.is_fraud").alias("new_label"))
+        .agg(latest.alias("verdict"))
+        .select("trans_num", "verdict.*")
     )
 
 
-def relabel(history: DataFrame, updates: DataFrame) -> DataFrame:
-    """Give each row the label of its latest verdict.
+def keep_latest_verdicts(table: PartedTable, updates: DataFrame, buckets: int) -> None:
+    """Merge updates into a table of `latest_verdicts`."""
+    bucket = bucket_of("trans_num", buckets)
+    offered = verdicts_of(updates).select("trans_num", "decided_at", "update_id", "is_fraud")
+    touched = parts_of(offered, bucket)
+    if table.exists:
+        offered = offered.unionByName(table.read(touched).withColumnRenamed("new_label", "is_fraud"))
+    table.replace(touched, latest_verdicts(offered), bucket)
+
 
-    The stored label moves to `previous_is_fraud`, and `update_id` names the verdict, if any.
+def relabel(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """Give each row the label of its latest verdict, unless it has a later one already.
+
+    The label that was first stored stays in `previous_is_fraud`. `update_id` and `decided_at` name
+    the verdict, if there is one.
     """
-    judged = lookup(history, checkpoint(latest_verdicts(updates)), ["trans_num"])
-    return judged.withColumns(
-        {"previous_is_fraud": F.col("is_fraud"), "is_fraud": F.coalesce("new_label", "is_fraud")}
-    ).select(*history.columns, "previous_is_fraud", "update_id")
+    if "update_id" not in rows.columns:
+        unjudged = {
+            "previous_is_fraud": F.col("is_fraud"),
+            "update_id": F.lit(None).cast("bigint"),
+            "decided_at": F.lit(None).cast("timestamp"),
+        }
+        rows = rows.withColumns(unjudged)
+    fields = {"is_fraud": "new_label", "update_id": "update_id", "decided_at": "decided_at"}
+    newest = {
+        name: F.when(_is_newer(), F.col("verdict")[field]).otherwise(F.col(name))
+        for name, field in fields.items()
+    }
+    return _with_verdict(rows, updates).withColumns(newest).select(rows.columns)
 
 
 def unmatched_verdicts(history: DataFrame, updates: DataFrame) -> DataFrame:
@@ -98,8 +128,36 @@ def unmatched_verdicts(history: DataFrame, updates: DataFrame) -> DataFrame:
 def apply_verdicts(
     history: DataFrame, updates: DataFrame, table_path: str, unmatched_path: str
 ) -> DataFrame:
-    """Write the relabelled history as a new version, set unmatched verdicts aside; return it."""
-    datasets.write_dataset(unmatched_verdicts(history, updates), unmatched_path)
-    table = BatchFolder(history.sparkSession, table_path)
-    table.write(table.next_number(), relabel(history, updates))
-    return table.latest()
+    """Relabel the table at `table_path`, which starts as `history`, and return it.
+
+    Verdicts that match no row are set aside at `unmatched_path`; offer them again later.
+    """
+    table = PartedTable(history.sparkSession, table_path)
+    buckets = table.notes.get("buckets") or bucket_count(history.count())
+    bucket, changed = _bucket(buckets), []
+    addressed = stored = history
+    if table.exists:
+        addressed = table.read(parts_of(verdicts_of(updates), bucket_of("trans_num", buckets)))
+        outdated = _with_verdict(addressed, updates).where(_is_newer())
+        changed = parts_of(outdated, bucket)
+        stored = table.read(changed)
+    datasets.write_dataset(unmatched_verdicts(addressed, updates), unmatched_path)
+    if changed or not table.exists:
+        table.replace(changed, relabel(stored, updates), bucket, buckets=buckets)
+    return table.read()
+
+
+def _bucket(buckets: int) -> Column:
+    """Rows without an id are never corrected, and are spread by their content."""
+    return bucket_of(F.coalesce("trans_num", F.concat_ws(" ", "cc_num", "amt")), buckets)
+
+
+def _with_verdict(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    verdict = F.struct("decided_at", "update_id", "new_label").alias("verdict")
+    verdicts = checkpoint(latest_verdicts(updates).select("trans_num", verdict))
+    return lookup(rows, verdicts, ["trans_num"])
+
+
+def _is_newer() -> Column:
+    offered = F.struct(F.col("verdict.decided_at"), F.col("verdict.update_id"))
+    return F.col("verdict").isNotNull() & (offered > F.struct("decided_at", "update_id"))

@@ -1,9 +1,13 @@
-"""The batch jobs, run on the tables of a data folder with the shipped configuration.
+"""The batch jobs, run on the tables of a data folder.
+
+Those that use rules or a schema take the files of your own, and else the shipped ones.
 
 A job keeps its output and state in `job_dir`. Give the same one again to continue from the last
 run; without one, the job starts afresh in the cluster's shared folder.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +18,16 @@ from cardsift.operators.conform import conform, in_declared_order
 from cardsift.operators.screening import FLAGS
 from cardsift.plans import (
     addresses,
+    closing,
     corrections,
     curation,
+    impact,
     incremental,
     intake,
     masking,
     retention,
     screening,
+    star,
 )
 from cardsift.sources import datasets
 from cardsift.sources.storage import join
@@ -34,43 +41,59 @@ from cardsift.sources.tables import (
 from cardsift.sources.workspace import job_folder
 
 
-def conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_to_schema(
+    spark: SparkSession, data_dir: str, schema_file: str | None = None
+) -> DataFrame:
     """Every delivered row, typed as the schema declares; nothing is dropped or filled."""
-    schema = load_schema()
+    schema = load_schema(schema_file)
     return in_declared_order(conform(DELIVERIES.read(spark, data_dir), schema), schema)
 
 
 def curate_provider_reports(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
 ) -> DataFrame:
     """Curate a provider's narrower layout with the same schema and rules as the card export."""
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
     target = join(job_folder(spark, job_dir, "provider-reports"), "published")
     settings = load_settings(optimized_data_path=target)
     reports = PROVIDER_REPORTS.read(spark, data_dir)
-    return curation.publish(reports, settings, load_rules(), load_schema())
+    return curation.publish(reports, settings, rules, schema)
 
 
 def publish_custom_layout(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
 ) -> DataFrame:
     """Publish all usable rows by weekday and category, and describe each partition."""
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
     target = join(job_folder(spark, job_dir, "by-weekday"), "published")
     settings = load_settings(shipped("settings_by_weekday"), optimized_data_path=target)
     delivered = DELIVERIES.read(spark, data_dir).drop(*ARRIVAL_COLUMNS)
-    published = curation.publish(delivered, settings, load_rules(), load_schema())
+    published = curation.publish(delivered, settings, rules, schema)
     return published.groupBy(*settings.partition_keys).agg(
         *fraud_counts(), F.max("amt").alias("max_amt")
     )
 
 
 def republish_after_rule_change(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
 ) -> DataFrame:
     """Publish by the standard rules, then by the strict ones over it; describe what remains."""
     target = join(job_folder(spark, job_dir, "republish"), "published")
-    settings, schema = load_settings(optimized_data_path=target), load_schema()
+    settings, schema = load_settings(optimized_data_path=target), load_schema(schema_file)
     delivered = DELIVERIES.read(spark, data_dir).drop(*ARRIVAL_COLUMNS)
-    curation.publish(delivered, settings, load_rules(), schema)
+    curation.publish(delivered, settings, load_rules(rules_file), schema)
     published = curation.publish(delivered, settings, load_rules(shipped("rules_strict")), schema)
     return published.groupBy("category").agg(
         *fraud_counts(), F.min("amt").alias("min_amt"), F.max("amt").alias("max_amt")
@@ -78,67 +101,99 @@ def republish_after_rule_change(
 
 
 def screen_transactions(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
 ) -> DataFrame:
     """Store the deliveries, without copies, with the three fraud flags; return the flags."""
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
     target = join(job_folder(spark, job_dir, "screening"), "screened")
-    screened = screening.screen(DELIVERIES.read(spark, data_dir), load_rules(), load_schema())
+    screened = screening.screen(DELIVERIES.read(spark, data_dir), rules, schema)
     stored = datasets.rewrite_and_read(screened, target)
     return stored.select("trans_num", "cc_num", "unix_time", "amt", *FLAGS)
 
 
 def quarantine_rejected_rows(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
 ) -> DataFrame:
     """Split the deliveries into accepted and quarantined rows; return the latter with reasons."""
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
     folder = job_folder(spark, job_dir, "quarantine")
     rejected = intake.quarantine(
         DELIVERIES.read(spark, data_dir),
         join(folder, "accepted"),
         join(folder, "quarantine"),
-        load_rules(),
-        load_schema(),
+        rules,
+        schema,
     )
     return rejected.select("source_file", "trans_num", "cc_num", "amt", "is_fraud", "reason")
 
 
 def delivery_quality_gate(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
 ) -> DataFrame:
     """Hold back deliveries of which over a tenth is unusable; return the verdict on each."""
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
     folder = job_folder(spark, job_dir, "quality-gate")
     delivered = DELIVERIES.read(spark, data_dir)
     released, held = join(folder, "released"), join(folder, "held")
-    return intake.gate(delivered, released, held, load_rules(), load_schema())
+    return intake.gate(delivered, released, held, rules, schema)
 
 
 def incremental_delivery_load(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
 ) -> DataFrame:
     """Add the deliveries that are not loaded yet; account for the rows of all loaded so far."""
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
     dataset = incremental.DeliveryDataset(spark, job_folder(spark, job_dir, "incremental-load"))
-    dataset.load(DELIVERIES.read(spark, data_dir), load_rules(), load_schema())
+    dataset.load(DELIVERIES.read(spark, data_dir), rules, schema)
     return dataset.account()
 
 
 def refresh_daily_metrics(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
 ) -> DataFrame:
     """Bring the table of daily metrics up to date with new deliveries, and return it."""
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
     metrics = incremental.DailyMetrics(spark, job_folder(spark, job_dir, "daily-metrics"))
     metrics.start_from(HISTORY.read(spark, data_dir))
-    metrics.add(DELIVERIES.read(spark, data_dir), load_rules(), load_schema())
+    metrics.add(DELIVERIES.read(spark, data_dir), rules, schema)
     return metrics.read()
 
 
-def upsert_deliveries(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+def upsert_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
+) -> DataFrame:
     """Merge new and restated transactions into the history; the latest delivery wins."""
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
     merged = corrections.upsert(
         HISTORY.read(spark, data_dir),
         DELIVERIES.read(spark, data_dir),
         join(job_folder(spark, job_dir, "upsert"), "transactions"),
-        load_rules(),
-        load_schema(),
+        rules,
+        schema,
     )
     return merged.select("trans_num", "cc_num", "amt", "is_fraud", "action")
 
@@ -169,17 +224,64 @@ def publish_masked_transactions(
 
 
 def erase_closed_cardholders(
-    spark: SparkSession, data_dir: str, job_dir: str | None = None
+    spark: SparkSession, data_dir: str, job_dir: str | None = None, as_of: date | None = None
 ) -> DataFrame:
-    """Write the history without the personal data of cards that were closed over a year ago."""
+    """Write the history without the personal data of cards that have long been closed.
+
+    The time is counted up to `as_of`, by default the last day of the card log.
+    """
     target = join(job_folder(spark, job_dir, "retention"), "transactions")
     status_log = CARD_STATUS_LOG.read(spark, data_dir)
-    retained = retention.erase_holders(HISTORY.read(spark, data_dir), status_log)
+    closed_by = retention.last_closing_due(status_log, as_of)
+    retained = retention.erase_holders(HISTORY.read(spark, data_dir), status_log, closed_by)
     return datasets.rewrite_and_read(retained, target).select(
         "trans_num", "cc_num", "amt", *retention.ERASED_VALUES, "erased"
     )
 
 
+def daily_close(
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
+) -> DataFrame:
+    """Admit and merge deliveries, apply verdicts, publish one consistent dataset and report it."""
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
+    folder = job_folder(spark, job_dir, "daily-close")
+    close = closing.DailyClose(spark, folder, rules, schema)
+    return close.run(*(table.read(spark, data_dir) for table in (HISTORY, DELIVERIES, LABEL_UPDATES)))
+
+
+def publish_star_schema(
+    spark: SparkSession, data_dir: str, job_dir: str | None = None
+) -> DataFrame:
+    """Publish the history as facts with holder and merchant dimensions, and read it back whole."""
+    history = HISTORY.read(spark, data_dir)
+    tables = star.StarSchema(spark, job_folder(spark, job_dir, "star"))
+    tables.publish(history)
+    return tables.flat().select("holder_key", "merchant_key", *history.columns)
+
+
+def rule_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
+    proposed_rules_file: str | None = None,
+    proposed_schema_file: str | None = None,
+) -> DataFrame:
+    """Show which delivered rows would fare differently under proposed rules and schema."""
+    current = load_rules(rules_file), load_schema(schema_file)
+    proposed = (
+        load_rules(proposed_rules_file or shipped("rules_proposed")),
+        load_schema(proposed_schema_file or shipped("schema_proposed")),
+    )
+    target = join(job_folder(spark, job_dir, "rule-change"), "changed")
+    return impact.compare(DELIVERIES.read(spark, data_dir), current, proposed, target)
+
+
 def cardholder_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's addresses, with the times from and until which they were valid."""
     return addresses.address_history(HISTORY.read(spark, data_dir))

@@ -1,54 +1,68 @@
 """Erase the holders of long closed cards, whose personal data there is no more reason to keep."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.clock import utc_date
 from cardsift.layout import UNKNOWN_COORDINATE, UNKNOWN_PLACE
 from cardsift.operators.joins import lookup
 from cardsift.sources.workspace import checkpoint
 
 RETENTION = timedelta(days=365)
 
+TOKEN_PREFIX = "erased-"
+
 # The columns that name or locate a holder, and what replaces them. Those that are never null get
 # their usual placeholder.
 ERASED_VALUES = {
-    **dict.fromkeys(("ssn", "first", "last", "street", "zip", "city_pop", "job", "dob")),
+    **dict.fromkeys(("ssn", "first", "last", "gender", "street", "zip", "city_pop", "job", "dob")),
     "city": UNKNOWN_PLACE,
     "lat": UNKNOWN_COORDINATE,
     "long": UNKNOWN_COORDINATE,
 }
 
 
+def last_closing_due(status_log: DataFrame, as_of: date | None = None) -> datetime:
+    """Cards closed up to this time are due on `as_of`, by default the last day of the log."""
+    day = as_of or status_log.agg(F.max(utc_date(F.col("effective_at")))).first()[0]
+    return datetime.combine(day or date(1970, 1, 1), time(), UTC) - RETENTION
+
+
 def closed_cards(status_log: DataFrame, by: datetime) -> DataFrame:
-    """The cards whose last log row closed them, at or before `by`. A reopened card is not one."""
+    """The cards whose last log row closed them, at or before `by`. A reopened card is not one.
+
+    Each has a `token` made of that row's id. It says nothing about the card number, and leads back
+    to it only for those who may read the log.
+    """
     last = F.max(F.struct("effective_at", "event_id", "status")).alias("last")
+    token = F.concat(F.lit(TOKEN_PREFIX), F.col("last.event_id").cast("string"))
     return (
         status_log.groupBy("cc_num")
         .agg(last)
         .where((F.col("last.status") == "closed") & (F.col("last.effective_at") <= by))
-        .select("cc_num")
+        .select("cc_num", token.alias("token"))
     )
 
 
-def erase_holders(
-    transactions: DataFrame, status_log: DataFrame, closed_by: datetime | None = None
-) -> DataFrame:
-    """All rows, with the holder `erased` if the card was closed by then: by default, a year ago.
+def erase_holders(transactions: DataFrame, status_log: DataFrame, closed_by: datetime) -> DataFrame:
+    """All rows, with the holder `erased` and the card number a token if it was closed by then.
 
     Amounts, labels, times, merchants and states stay, so the headline reports do not change. The
     rows may be the result of an earlier run.
     """
-    due = checkpoint(closed_cards(status_log, closed_by or datetime.now(UTC) - RETENTION))
-    is_due = F.col("_due").isNotNull()
+    due = checkpoint(closed_cards(status_log, closed_by).withColumnRenamed("token", "_token"))
+    is_due = F.col("_token").isNotNull()
     replaced = {
         name: F.when(is_due, F.lit(value)).otherwise(F.col(name))
         for name, value in ERASED_VALUES.items()
         if name in transactions.columns
     }
+    replaced["cc_num"] = F.coalesce("_token", "cc_num")
     erased = is_due | F.col("erased") if "erased" in transactions.columns else is_due
-    marked = lookup(transactions, due.withColumn("_due", F.lit(True)), ["cc_num"])
-    return marked.withColumns(replaced).select(
-        *transactions.drop("erased").columns, erased.alias("erased")
+    return (
+        lookup(transactions, due, ["cc_num"])
+        .withColumns(replaced)
+        .select(*transactions.drop("erased").columns, erased.alias("erased"))
     )
