@@ -48,7 +48,6 @@ def archive_pages(
         "Refers-To-Page-ID": original_id.cast("string"),
     }
     headers = {"Page-ID": own_id.cast("string")}
-    headers |= {name: F.when(is_revisit, value) for name, value in revisit_headers.items()}
     records = rows.join(originals, "sha1", "left").select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id(F.col("page"), date).alias("record_id"),
@@ -57,7 +56,9 @@ def archive_pages(
         F.lit("application/http; msgtype=response").alias("content_type"),
         F.concat(F.lit("sha1:"), "sha1").alias("payload_digest"),
         F.when(is_revisit, _record_id(F.col("original"), date)).alias("refers_to"),
-        F.create_map(*(c for k, v in headers.items() for c in (F.lit(k), v))).alias("headers"),
+        F.when(is_revisit, _as_map(headers | revisit_headers))
+        .otherwise(_as_map(headers))
+        .alias("headers"),
         F.format_string(HTTP_HEAD, size).alias("http_head"),
         F.when(~is_revisit, F.col("payload")).alias("payload"),
     )
@@ -72,28 +73,23 @@ def read_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     Responses are measured from their stored bytes. Revisits have none, so their headers speak.
     """
+    columns = ("record_type", "target_uri", "payload_digest", "headers", "http_headers", "payload")
+    found = read_warc(spark, folder, columns).where(F.col("record_type").isin("response", "revisit"))
+    is_response = F.col("record_type") == "response"
+    stated_size = F.col("http_headers")["content-length"].try_cast("bigint")
+    stated_digest = F.substring_index("payload_digest", ":", -1)
+    return found.select(
+        F.col("headers")["page-id"].cast("bigint").alias("page_id"),
+        F.when(is_response, F.octet_length("payload")).otherwise(stated_size).alias("payload_bytes"),
+        F.when(is_response, F.sha1("payload")).otherwise(stated_digest).alias("payload_digest"),
+        "record_type",
+        F.col("headers")["refers-to-page-id"].cast("bigint").alias("refers_to"),
+        F.col("target_uri").alias("url"),
+    )
 
-    def of_type(record_type: str, *columns: str) -> DataFrame:
-        found = read_warc(spark, folder, ("record_type", "target_uri", "headers", *columns))
-        return found.where(F.col("record_type") == record_type)
-
-    def summary(records: DataFrame, size: Column, digest: Column) -> DataFrame:
-        return records.select(
-            F.try_element_at("headers", F.lit("page-id")).cast("bigint").alias("page_id"),
-            size.cast("bigint").alias("payload_bytes"),
-            digest.alias("payload_digest"),
-            "record_type",
-            F.try_element_at("headers", F.lit("refers-to-page-id")).cast("bigint").alias("refers_to"),
-            F.col("target_uri").alias("url"),
-        )
 
-    responses = summary(of_type("response", "payload"), F.octet_length("payload"), F.sha1("payload"))
-    revisits = summary(
-        of_type("revisit", "http_headers", "payload_digest"),
-        F.col("http_headers")["content-length"],
-        F.substring_index("payload_digest", ":", -1),
-    )
-    return responses.union(revisits)
+def _as_map(values: dict[str, Column]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
 
 
 def _record_id(page: Column, date: Column) -> Column:

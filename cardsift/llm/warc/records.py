@@ -37,8 +37,10 @@ class Record(NamedTuple):
 def format_record(headers: Mapping[str, str | None], block: bytes, compress: bool) -> bytes:
     """Null headers are left out, and control characters in the others are percent-encoded."""
     fields = {**headers, "Content-Length": str(len(block))}
-    lines = (f"{name}: {value}" for name, value in fields.items() if value is not None)
-    head = CRLF.join([b"WARC/1.1", *(line.translate(_ESCAPES).encode() for line in lines)])
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    if not "".join(lines).isprintable():
+        lines = [line.translate(_ESCAPES) for line in lines]
+    head = "\r\n".join(["WARC/1.1", *lines]).encode()
     record = b"".join([head, CRLF * 2, block, CRLF * 2])
     if not compress:
         return record
@@ -59,7 +61,7 @@ def read_records(
         if not start.startswith(GZIP_MAGIC):
             yield from _records(file, None, wanted, with_payload)
             return
-        member, size = io.BufferedReader(_Member(file), 1024), _noted_size(start)
+        member, size = io.BufferedReader(_Member(file), 2048), _noted_size(start)
         if size is None:
             yield from _records(member, offset, wanted, with_payload)
             continue

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsift.llm.warc.records import MalformedArchive, Record, format_record, read_records
-from cardsift.llm.workers import SLICE_BYTES, Batches, open_path, ship_library
+from cardsift.llm.workers import SLICE_BYTES, Batches, open_path, records, ship_library
 from cardsift.sources import storage
 
 HEADER_COLUMNS = {
@@ -172,14 +172,14 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def write(self, iterator: Batches) -> Written:
         system, folder = open_path(self._uri)
         system.create_dir(folder)
-        rows = (row for batch in iterator for row in batch.to_pylist())
-        records, names = (_as_record(row, self._compress) for row in rows), []
-        for first in records:
+        rows = (dict(zip(batch.schema.names, row)) for batch in iterator for row in records([batch]))
+        formatted, names = (_as_record(row, self._compress) for row in rows), []
+        for first in formatted:
             suffix = ".warc.gz" if self._compress else ".warc"
             names.append(f"part-{TaskContext.get().partitionId():05}-{uuid.uuid4().hex}{suffix}")
             with system.open_output_stream(_hidden(folder, names[-1]), None, 2**20) as file:
                 size = file.write(first)
-                while size < self._file_bytes and (record := next(records, None)):
+                while size < self._file_bytes and (record := next(formatted, None)):
                     size += file.write(record)
         return Written(names)
 

@@ -67,7 +67,14 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of the batches as tuples of Python values."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        yield from zip(*map(_values, batch.columns))
+
+
+def _values(column: pa.Array) -> list:
+    """Arrow's own `to_pylist` makes an object for every value first; numpy need not."""
+    if column.type in (pa.string(), pa.binary()) or (column.type == pa.int64() and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
 
 
 def open_path(uri: str) -> tuple[fs.FileSystem, str]:
