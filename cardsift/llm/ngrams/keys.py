@@ -41,8 +41,8 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
 
 
-def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """For sorted keys, the shards that occur and the offsets between them."""
+def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, list[slice]]:
+    """For sorted keys, the shards that occur and where the keys of each lie."""
     shards = shard_of(keys, n_shards)
     starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    return shards[starts], np.append(starts, len(keys))
+    return shards[starts], list(map(slice, starts, [*starts[1:], len(keys)]))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cardsift.llm.hashing import distinct
 from cardsift.llm.ngrams.bloom import TYPICAL_COUNT, CountStore, Shard, level_of
 from cardsift.llm.ngrams.keys import by_shard, is_token, ngram_keys, previous
+from cardsift.llm.ngrams.packing import pack_counts, pack_keys, unpack_counts, unpack_keys
 from cardsift.llm.ngrams.training import NgramModel
 from cardsift.llm.workers import Batches, map_batches, records, slices
 from cardsift.sources.workspace import materialize
@@ -29,7 +30,6 @@ MAX_CONTEXT_WEIGHT = 0.5
 HALF_WEIGHT_COUNT = 200
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-_TEXTS = -1
 
 Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 """From sorted keys to their levels, and the exact counts of the single tokens among them."""
@@ -107,31 +107,35 @@ def _ask(store: CountStore, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _score_by_shuffle(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
-    """Each slice of texts asks the shards about its distinct keys, and is scored on the answers."""
+    """Each slice of texts asks the shards about its distinct keys, and is scored on the answers.
+
+    The slices are stored, so that they are the same when they ask and when they are scored.
+    """
     n_shards = model.n_shards
 
-    def ask(batches: Batches) -> Batches:
+    def cut(batches: Batches) -> Batches:
         for number, batch in enumerate(slices(batches, "text")):
-            keys = distinct(ngram_keys(batch["text"], scorer.order)[0].ravel())
-            shards, offsets = by_shard(keys, n_shards)
-            questions = [keys[low:high].tobytes() for low, high in zip(offsets, offsets[1:])]
-            columns = {
-                "shard": np.append(shards, _TEXTS),
-                "slice": np.full(len(shards) + 1, TaskContext.get().partitionId() << 32 | number),
-                "content": [*questions, _packed(batch)],
-            }
-            yield pa.record_batch(columns)
+            name = TaskContext.get().partitionId() << 32 | number
+            yield pa.record_batch({"slice": [name], "content": [_packed(batch)]})
+
+    def ask(batches: Batches) -> Batches:
+        for name, packed in records(slices(batches, "content")):
+            keys = distinct(ngram_keys(_unpacked(packed)["text"], scorer.order)[0].ravel())
+            shards, ranges = by_shard(keys, n_shards)
+            questions = [pack_keys(keys[part]) for part in ranges]
+            names = np.full(len(shards), name)
+            yield pa.record_batch({"shard": shards, "slice": names, "content": questions})
 
     def answer(batches: Batches) -> Batches:
         store = CountStore([], n_shards)
-        for batch in batches:
+        for batch in slices(batches, "content"):
             answers = []
             for shard, asker, content, *parts in records([batch]):
                 if asker is None:
                     store = CountStore([Shard(shard, *parts)], n_shards)
                 else:
-                    levels, counts = _ask(store, np.frombuffer(content, np.uint64))
-                    replies = {"content": levels.tobytes(), "counts": counts.tobytes()}
+                    levels, counts = _ask(store, unpack_keys(content))
+                    replies = {"content": levels.tobytes(), "counts": pack_counts(counts)}
                     answers.append({"slice": asker, "shard": shard} | replies)
             if answers:
                 yield pa.RecordBatch.from_pylist(answers)
@@ -139,23 +143,29 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> D
     def score(batches: Batches) -> Batches:
         for _, rows in groupby(records(slices(batches, "content")), itemgetter(0)):
             _, _, (packed, *levels), (_, *counts) = zip(*rows)
-            found = np.frombuffer(b"".join(levels), np.uint8), np.frombuffer(b"".join(counts), int)
-            yield scorer.score(pa.ipc.open_stream(packed).read_next_batch(), lambda _: found)
+            levels = np.frombuffer(b"".join(levels), np.uint8)
+            counts = np.concatenate(list(map(unpack_counts, counts)))
+            yield scorer.score(_unpacked(packed), lambda _: (levels, counts))
+
+    def gathered(rows: DataFrame, more: DataFrame, by: str, order: str) -> DataFrame:
+        """The rows of both, together `by` a column; those of `more` lack `order` and come first."""
+        both = rows.unionByName(more, allowMissingColumns=True)
+        return both.repartition(by).sortWithinPartitions(by, order)
 
-    asked = materialize(map_batches(texts, ask, "shard bigint, slice bigint, content binary"))
-    is_text = F.col("shard") == _TEXTS
-    at_shards = asked.where(~is_text).unionByName(model.shards, allowMissingColumns=True)
-    at_shards = at_shards.repartition("shard").sortWithinPartitions("shard", "slice")
+    stored = materialize(map_batches(texts, cut, "slice bigint, content binary"))
+    questions = map_batches(stored, ask, "shard bigint, slice bigint, content binary")
     schema = "slice bigint, shard bigint, content binary, counts binary"
+    at_shards = gathered(questions, model.shards, "shard", "slice")
     answers = materialize(map_batches(at_shards, answer, schema))
-    at_texts = answers.unionByName(asked.where(is_text), allowMissingColumns=True)
-    return map_batches(
-        at_texts.repartition("slice").sortWithinPartitions("slice", "shard"), score, _SCORES
-    )
+    return map_batches(gathered(answers, stored, "slice", "shard"), score, _SCORES)
 
 
 def _packed(batch: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema) as writer:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed).read_next_batch()

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.buffers import binary_array
 from cardsift.llm.ngrams.bloom import build_shard
 from cardsift.llm.ngrams.keys import by_shard, is_token, ngram_keys
+from cardsift.llm.ngrams.packing import pack_counts, pack_keys, unpack_counts, unpack_keys
 from cardsift.llm.workers import Batches, map_batches, records, slices
 from cardsift.sources.workspace import materialize
 
@@ -53,17 +53,17 @@ def train_model(
     def count(batches: Batches) -> Batches:
         found = (ngram_keys(batch["text"], order)[0] for batch in slices(batches, "text"))
         for keys, counts in _merged_in_runs(np.unique(keys, return_counts=True) for keys in found):
-            shards, offsets = by_shard(keys, n_shards)
+            shards, ranges = by_shard(keys, n_shards)
             columns = {
                 "shard": shards,
-                "keys": binary_array(keys, 8 * offsets).cast(pa.binary()),
-                "counts": binary_array(counts.astype(np.uint32), 4 * offsets).cast(pa.binary()),
+                "keys": [pack_keys(keys[part]) for part in ranges],
+                "counts": [pack_counts(counts[part]) for part in ranges],
             }
             yield pa.record_batch(columns)
 
     def build(batches: Batches) -> Batches:
         for shard, rows in groupby(records(slices(batches, "keys")), itemgetter(0)):
-            parts = ((np.frombuffer(k, np.uint64), np.frombuffer(c, np.uint32)) for _, k, c in rows)
+            parts = ((unpack_keys(keys), unpack_counts(counts)) for _, keys, counts in rows)
             keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
             for run in _merged_in_runs(parts):
                 keys, counts = _merged([(keys, counts), run])
@@ -106,4 +106,4 @@ def _merged(parts: list[Counts]) -> Counts:
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[starts], np.add.reduceat(counts[order].astype(np.int64), starts)
+    return keys[starts], np.add.reduceat(counts[order], starts)
