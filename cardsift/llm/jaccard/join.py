@@ -66,7 +66,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Of rows that share that id, the one that sorts first stays. Rows without an id all stay.
     """
     groups = similarity_components(docs, width, percent).where(F.col("doc_id").isNotNull())
-    ids = groups.groupBy("doc_id", (F.col("doc_id") == F.col("component_id")).alias("stays")).count()
+    stays = (F.col("doc_id") == F.col("component_id")).alias("stays")
+    ids = groups.groupBy("doc_id", stays).count()
     marked = materialize(ids.where("NOT stays OR count > 1").drop("count"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     kept = rows.join(_broadcast_if_few(marked), "doc_id", "left_anti").select("row.*")
@@ -86,7 +87,9 @@ def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
             sets = list(shingled.sets())
             sizes = np.array([len(members) for members in sets], np.int64)
             lengths = sizes * (100 - percent) // 100 + 1 + sizes * EXTRA_PERCENT // 100
-            rarest = [keys[:n] for keys, n in zip(shingled.sets(order.value.keys(shingled)), lengths)]
+            rarest = [
+                keys[:n] for keys, n in zip(shingled.sets(order.value.keys(shingled)), lengths)
+            ]
             bounds = offsets_of([len(keys) for keys in rarest]).astype(np.int32)
             columns = {
                 "doc_id": batch["doc_id"],

@@ -113,7 +113,9 @@ def _place_in_cells(members: DataFrame, percent: int) -> DataFrame:
     columns = ("region", "chunk", "is_member", "doc_id", "shingles")
     both = candidates.select(*columns).union(chunked.select(*columns))
     schema = "region bigint, doc_id bigint, shingles binary, cells array<bigint>, core bigint"
-    placed = map_batches(both.repartition(*columns[:2]).sortWithinPartitions(*columns), place, schema)
+    placed = map_batches(
+        both.repartition(*columns[:2]).sortWithinPartitions(*columns), place, schema
+    )
     return materialize(placed.withColumn("bytes", _bytes()))
 
 
@@ -148,7 +150,9 @@ def _tiles(placed: DataFrame, region_bytes: int) -> DataFrame:
     own = F.when(in_core, -1 - F.pmod(_draw(), "core_chunks")).otherwise(
         F.pmod(_draw(), "rest_chunks")
     )
-    others = F.sequence(F.when(in_core, 0).otherwise(-F.col("core_chunks")), F.col("rest_chunks") - 1)
+    others = F.sequence(
+        F.when(in_core, 0).otherwise(-F.col("core_chunks")), F.col("rest_chunks") - 1
+    )
     paired = placed.join(materialize(chunks.where("rest_chunks > 0")), "region").select(
         *_COLUMNS, own.alias("own"), F.explode(others).alias("other")
     )

@@ -88,7 +88,9 @@ def learn_order(texts: DataFrame, width: int) -> RarityOrder:
     counted = map_batches(texts.select("text"), count, schema)
     spread = counted.withColumn("part", F.spark_partition_id() % _PARTIAL_SUMS)
     partial = map_batches(spread.repartition("stripe", "part"), add_up, schema)
-    stripes = _summed(map_batches(partial.repartition("stripe"), add_up, schema).toArrow().to_batches())
+    stripes = _summed(
+        map_batches(partial.repartition("stripe"), add_up, schema).toArrow().to_batches()
+    )
     counts = np.zeros((_STRIPES, 2 * 2**SLOT_BITS // _STRIPES), np.int64)
     for stripe, values in stripes.items():
         counts[stripe] = values
@@ -117,6 +119,8 @@ def _summed(batches: Batches) -> dict[int, np.ndarray]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for stripe, packed in zip(batch["stripe"].to_pylist(), batch["counts"]):
-            counts = np.frombuffer(pa.decompress(packed.as_buffer(), stripe_bytes, "zstd"), np.int64)
+            counts = np.frombuffer(
+                pa.decompress(packed.as_buffer(), stripe_bytes, "zstd"), np.int64
+            )
             sums[stripe] = sums.get(stripe, 0) + counts
     return sums

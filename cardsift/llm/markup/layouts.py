@@ -74,7 +74,9 @@ class _Page:
 
     def _article(self) -> str:
         is_tagged = self._chance(self._semantic)
-        title = self._main(self._draw.choice(("h1",) * 6 + ("h2",)), 1, 14) if self._chance(0.9) else ""
+        title = ""
+        if self._chance(0.9):
+            title = self._main(self._draw.choice(("h1",) * 6 + ("h2",)), 1, 14)
         byline = self._part("meta", marked=True) if self._chance(0.15) else ""
         if is_tagged and self._chance(0.2):
             title, byline = f"<header>{title}{byline}</header>", ""
@@ -157,7 +159,8 @@ class _Page:
 
     def _comment(self, is_named: bool) -> str:
         author = f"<div>{self._text(1, 2, sentence=False)} {self._phrase('comments', 2)}</div>"
-        body = "".join(f"<p>{self._text(3, 110 if is_named else 50)}</p>" for _ in range(self._length(1, 3)))
+        longest = 110 if is_named else 50
+        body = "".join(f"<p>{self._text(3, longest)}</p>" for _ in range(self._length(1, 3)))
         if is_named and self._chance(0.3):
             return body
         if is_named and self._chance(0.3):
@@ -167,7 +170,8 @@ class _Page:
 
     def _note(self, kind: str, longest: int) -> str:
         text = self._phrase(kind, longest)
-        return self._draw.choice((text, f"<p>{text}</p>", f"<p>{text} <a href=/>{self._phrase(kind, 3)}</a></p>"))
+        with_link = f"<p>{text} <a href=/>{self._phrase(kind, 3)}</a></p>"
+        return self._draw.choice((text, f"<p>{text}</p>", with_link))
 
     def _links(self, kind: str, longest: int) -> str:
         links = [f"<a href=/>{self._phrase(kind, longest)}</a>" for _ in range(self._length(2, 9))]
@@ -176,7 +180,12 @@ class _Page:
         return f"<ul>{''.join(f'<li>{link}</li>' for link in links)}</ul>"
 
     def _element(
-        self, tag: str, hint: str, inner: str, is_tagged: bool | None = None, is_named: bool | None = None
+        self,
+        tag: str,
+        hint: str,
+        inner: str,
+        is_tagged: bool | None = None,
+        is_named: bool | None = None,
     ) -> str:
         if not (self._chance(self._semantic) if is_tagged is None else is_tagged):
             tag = self._draw.choice(("div",) * 5 + ("section",))

@@ -41,7 +41,9 @@ class Labeller:
 
     def log_odds(self, leaves: Leaves) -> np.ndarray:
         starts = range(0, max(len(leaves), 1), _BLOCKS_AT_ONCE)
-        embedded = np.concatenate([self._embed(leaves.vectors(s, s + _BLOCKS_AT_ONCE)) for s in starts])
+        embedded = np.concatenate(
+            [self._embed(leaves.vectors(s, s + _BLOCKS_AT_ONCE)) for s in starts]
+        )
         states = [_Pass(self.weights, name, embedded, leaves.offsets).states for name in DIRECTIONS]
         return np.hstack([embedded, *states]) @ self.weights["output"] + self.weights["output_bias"]
 
@@ -92,9 +94,11 @@ def fit(
 
 
 class _Pass:
-    """One direction of the LSTM over all pages. Gates are in the order input, forget, output, new."""
+    """One direction of the LSTM over all pages. Its gates are input, forget, output and new."""
 
-    def __init__(self, weights: Weights, name: str, inputs: np.ndarray, offsets: np.ndarray) -> None:
+    def __init__(
+        self, weights: Weights, name: str, inputs: np.ndarray, offsets: np.ndarray
+    ) -> None:
         self._weights, self._name, self._inputs = weights, name, inputs
         self._steps = _steps(offsets, backward=name == "backward")
         self._gates = inputs @ weights[f"{name}_input"] + weights[f"{name}_bias"]
@@ -110,7 +114,7 @@ class _Pass:
             self._gates[rows], self._cells[rows], self.states[rows] = gates, cell, state
 
     def backpropagate(self, by_states: np.ndarray, found: Weights) -> np.ndarray:
-        """Add the gradients of this direction's weights to `found`, and return that of its inputs."""
+        """Add the gradients of this direction's weights to `found`; return that of its inputs."""
         earlier_states, earlier_cells = np.zeros((2, *self.states.shape), self.states.dtype)
         for before, rows in zip(self._steps, self._steps[1:]):
             earlier_states[rows] = self.states[before[: len(rows)]]
@@ -129,8 +133,9 @@ class _Pass:
         for rows in reversed(self._steps):
             by_state = by_states[rows] + later_state[: len(rows)]
             by_cell = by_state * into_cell[rows] + later_cell[: len(rows)]
-            by_gates[rows] = step = by_gates[rows] * np.hstack([by_cell, by_cell, by_state, by_cell])
-            later_state[: len(rows)], later_cell[: len(rows)] = step @ recurrent, by_cell * keep[rows]
+            by_gates[rows] *= np.hstack([by_cell, by_cell, by_state, by_cell])
+            later_state[: len(rows)] = by_gates[rows] @ recurrent
+            later_cell[: len(rows)] = by_cell * keep[rows]
         found[f"{self._name}_input"] = self._inputs.T @ by_gates
         found[f"{self._name}_state"] = earlier_states.T @ by_gates
         found[f"{self._name}_bias"] = by_gates.sum(axis=0)

@@ -56,7 +56,9 @@ class MultiIndex:
         block_rows = min(total // partitions, BLOCK_BYTES // (8 * dimension))
         block_rows = max(block_rows, _LEAST_BLOCK_ROWS)
 
-        asking = _usable(queries).where(F.size("vector") == dimension).repartition(partitions, "vec_id")
+        asking = _usable(queries).where(
+            F.size("vector") == dimension
+        ).repartition(partitions, "vec_id")
         probes = _probes(asking, self.quantiser, self.cell_sizes, budget, block_rows)
         both = self._in_blocks(block_rows).unionByName(probes, allowMissingColumns=True)
         ordered = both.repartition(partitions, "block").sortWithinPartitions(
@@ -168,7 +170,9 @@ def _probes(
                     "block": blocks,
                     "vec_id": np.full(len(blocks), query_id),
                     "vector": pa.array([query.tobytes()] * len(blocks), pa.binary()),
-                    "cells": pa.array([cells[lows[b] : highs[b]].tobytes() for b in blocks], pa.binary()),
+                    "cells": pa.array(
+                        [cells[lows[b] : highs[b]].tobytes() for b in blocks], pa.binary()
+                    ),
                 }
                 yield pa.record_batch(columns)
 

@@ -56,8 +56,10 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in names.split()})
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, **views: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
+        for name, rows in views.items():
+            connection.register(name, rows)
         for name in ("documents", "pages", "embeddings"):
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():

@@ -80,7 +80,9 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
 def test_a_region_is_joined_exactly(seed):
     draw = random.Random(seed)
     centres = [set(draw.sample(range(90), 30)) for _ in range(draw.randint(1, 8))]
-    sets = [draw.choice(centres) ^ set(draw.sample(range(90), draw.randrange(5))) for _ in range(90)]
+    sets = [
+        draw.choice(centres) ^ set(draw.sample(range(90), draw.randrange(5))) for _ in range(90)
+    ]
     found = pivots.region_links([np.array(sorted(one), np.uint64) for one in sets], 85)
     assert components(len(sets), found) == components(len(sets), all_links(sets, 85))
 

@@ -29,12 +29,12 @@ HAND_WRITTEN = (
     f"<header><h1>Coast Courier</h1></header><nav>{MENU}</nav><main><article>{BODY}"
     f"<aside>Try our app today.</aside></article><section id=comments><article>{REMARK}</article>"
     "</section></main><footer><p>Printed by the sea.</p></footer>",
-    f"<div class=cookieBanner>This site stores cookies. <button>OK</button></div><div id=menu>{MENU}"
+    f"<div class=cookieBanner>We store cookies. <button>OK</button></div><div id=menu>{MENU}"
     f"</div><div class=post-body>{BODY}<div class='ad slot'>Boots at half price.</div></div>"
     f"<div class=sidebar>{REMARK}</div><div class=comment-list>{REMARK * 3}</div>",
     f"<div class=a1>{MENU}</div><div class=b2>{BODY}</div><div class=c3>{MENU}</div>"
     "<div class=d4>© Coast Courier. All rights reserved.</div>",
-    f"<table><tr><td>{MENU}<td>{BODY}</table><form><label>Email</label><button>Join</button></form>",
+    f"<table><tr><td>{MENU}<td>{BODY}</table><form><label>Email</label><button>Go</button></form>",
 )
 
 
@@ -52,7 +52,9 @@ def test_blocks(html, expected):
     assert [block.text for block in leaf_blocks(html)] == expected
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' a&;#!-", "<p>", "</p>", "<li>", "<svg>", "<td>", "<!--"])))
+@given(
+    st.lists(st.sampled_from([*"<>/=\"' a&;#!-", "<p>", "</p>", "<li>", "<svg>", "<td>", "<!--"]))
+)
 def test_any_markup_can_be_labelled(parts):
     assert len(main_texts(["".join(parts)], Labeller.untrained())) == 1
 

@@ -19,8 +19,12 @@ def brute_force(vectors, query_ids, k=10):
 def test_cells_are_visited_once_each_by_summed_distance():
     draw = np.random.default_rng(0)
     quantiser, query = Quantiser.fit(draw.normal(size=(300, 7)), 9), draw.normal(size=7)
-    centres = np.array([[*first, *second] for first in quantiser.first for second in quantiser.second])
-    assert list(quantiser.traverse(query)) == np.argsort(((centres - query) ** 2).sum(axis=1)).tolist()
+    centres = np.array(
+        [[*first, *second] for first in quantiser.first for second in quantiser.second]
+    )
+    assert list(quantiser.traverse(query)) == np.argsort(
+        ((centres - query) ** 2).sum(axis=1)
+    ).tolist()
 
 
 def test_recall_against_brute_force(spark):

@@ -16,7 +16,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns,
 from tests.support import assert_same_rows, rows_of, sample_data
 
 
-@given(st.lists(st.none() | st.text("aAbé \t\n\x0b\x00\x1c", max_size=60) | st.text("ab", max_size=50)))
+@given(
+    st.lists(st.none() | st.text("aAbé \t\n\x0b\x00\x1c", max_size=60) | st.text("ab", max_size=50))
+)
 def test_equal_words_and_only_those_hash_alike(texts):
     hashes, counts = hashed_words(pa.array(texts, pa.string()))
     words = [words_of(text, lower=True) for text in texts]
@@ -59,7 +61,9 @@ def test_base_scores_are_exact_and_both_ways_agree(spark, order):
 def test_word_order_matters_and_probabilities_add_up(spark):
     model = ngrams.train_model(documents(spark, ["a b c d"] * 500), order=3)
     texts = ["a b c d", "d c b a", "", "a", "b", "c", "d"]
-    scores = dict(ngrams.score_documents(documents(spark, texts), model).select("doc_id", "score").collect())
+    scores = dict(
+        ngrams.score_documents(documents(spark, texts), model).select("doc_id", "score").collect()
+    )
     assert scores[0] > scores[1] + 2
     assert sum(10**score for score in scores.values()) < 1
 

@@ -14,7 +14,8 @@ def by_hand(text):
     repeated = {n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, dup_lines, len(repeated), failed
 
 
 def test_measures_equal_brute_force(spark):
@@ -37,7 +38,9 @@ def test_the_base_rules_at_their_limits(spark):
 
 def test_a_host_is_rejected_on_strong_evidence_only(spark):
     good = " ".join(f"w{n}" for n in range(20))
-    failures = {"farm": (90, 10), "unlucky": (2, 1), None: (50, 1), **{f"s{n}": (5, 45) for n in range(8)}}
+    failures = {
+        "farm": (90, 10), "unlucky": (2, 1), None: (50, 1), **{f"s{n}": (5, 45) for n in range(8)}
+    }
     rows = [
         (None, text, source)
         for source, (bad, fine) in failures.items()

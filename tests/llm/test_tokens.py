@@ -121,13 +121,15 @@ def test_pieces_decode_to_the_text(texts):
 
 
 def unigram_model_file(scores):
-    """A model file with byte fallback and no normalisation, written out in protobuf's wire format."""
+    """A model file with byte fallback and no normalisation, in protobuf's wire format."""
 
     def field(number, content):
         return bytes([number << 3 | 2, len(content)]) + content
 
     def piece(name, score, kind):
-        return field(1, field(1, name.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind]))
+        return field(
+            1, field(1, name.encode()) + b"\x15" + struct.pack("<f", score) + bytes([24, kind])
+        )
 
     pieces = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
     pieces += [piece(name, score, 1) for name, score in scores.items()]
@@ -139,11 +141,15 @@ def test_viterbi_is_as_good_as_the_library_on_a_unigram_model():
     draw = random.Random(1)
     names = {"".join(draw.choices("abé▁", k=draw.randint(1, 4))) for _ in range(120)} | set("abé▁")
     model_file = unigram_model_file({name: -draw.uniform(1, 9) for name in sorted(names)})
-    model, library = unigram.UnigramModel(model_file), SentencePieceProcessor(model_proto=model_file)
+    model, library = unigram.UnigramModel(model_file), SentencePieceProcessor(
+        model_proto=model_file
+    )
     texts = ["".join(draw.choices("aabbé  z語", k=draw.randrange(30))) for _ in range(300)]
     for text, ids in zip(texts, model.encode(pa.array(texts)).to_pylist()):
         assert library.decode(ids) == text
-        scores = [sum(model.scores.get(i, -99) for i in path) for path in (ids, library.encode(text))]
+        scores = [
+            sum(model.scores.get(i, -99) for i in path) for path in (ids, library.encode(text))
+        ]
         assert scores[0] == pytest.approx(scores[1], abs=1e-3)
 
 

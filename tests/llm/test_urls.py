@@ -49,7 +49,9 @@ def test_reputation_passes_from_a_domain_to_its_hosts(spark, no_broadcast):
         "never-seen.org": "allow",
     }
     pages = frame(spark, PAGES, [(n, f"http://{host}/") for n, host in enumerate(verdicts)])
-    found = {row.host: row for row in urls.judge_urls(pages, frame(spark, OUTCOMES, outcomes)).collect()}
+    found = {
+        row.host: row for row in urls.judge_urls(pages, frame(spark, OUTCOMES, outcomes)).collect()
+    }
     assert {host: row.verdict for host, row in found.items()} == verdicts
     assert found["new.spam.co.uk"].rate > 3 * found["new.site1.co.uk"].rate
 

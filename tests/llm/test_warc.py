@@ -53,7 +53,9 @@ def test_header_filters_are_pushed_down(spark, tmp_path):
     parts = [record("warcinfo", None, b"i"), record("request", "http://a/", b"q")]
     (tmp_path / "plain.warc").write_bytes(b"".join(parts))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
-    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(parts) + record("resource", "b", b"r")))
+    (tmp_path / "whole.warc.gz").write_bytes(
+        gzip.compress(b"".join(parts) + record("resource", "b", b"r"))
+    )
     (tmp_path / "notes.txt").write_text("no archive")
 
     def payloads(condition):
@@ -79,12 +81,16 @@ def test_unwanted_payloads_are_not_inflated():
 
 
 def test_written_records_are_ordinary_gzip():
-    assert gzip.decompress(record("resource", "a", b"b", compress=True)) == record("resource", "a", b"b")
+    packed = record("resource", "a", b"b", compress=True)
+    assert gzip.decompress(packed) == record("resource", "a", b"b")
 
 
 def test_http_heads_and_chunks_are_taken_off():
-    block = b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\nX: a\r\n b\r\n\r\n2\r\nhi\r\n1\r\n!\r\n0\r\n\r\n"
-    (found,) = records.read_records(io.BytesIO(record("response", "a", block, "application/http")), bool)
+    block = b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\nX: a\r\n b\r\n\r\n"
+    block += b"2\r\nhi\r\n1\r\n!\r\n0\r\n\r\n"
+    (found,) = records.read_records(
+        io.BytesIO(record("response", "a", block, "application/http")), bool
+    )
     assert (found.http_status, found.http_headers["x"], found.payload) == (404, "a b", b"hi!")
 
 
