@@ -10,7 +10,6 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +20,10 @@ from cardsift.sources import storage, workspace
 # Text is worked on in slices of about this size, which bounds the memory of a Python worker.
 SLICE_BYTES = 2 * 2**20
 
+# Spark's own limit is 64 MiB, and each task holds several batches on both sides of the pipe.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
+
 Batches = Iterator[pa.RecordBatch]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -44,8 +47,11 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """`mapInArrow` for functions that use the library."""
-    ship_library(rows.sparkSession)
+    """`mapInArrow` for functions that use the library, in small batches unless the session says."""
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return rows.mapInArrow(work, schema)
 
 
@@ -72,14 +78,7 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def _values(column: pa.Array) -> list:
     """Arrow's own `to_pylist` makes an object for every value first; numpy need not."""
-    if column.type in (pa.string(), pa.binary()) or (column.type == pa.int64() and not column.null_count):
+    whole_numbers = column.type == pa.int64() and not column.null_count
+    if whole_numbers or column.type in (pa.string(), pa.binary()):
         return column.to_numpy(zero_copy_only=False).tolist()
     return column.to_pylist()
-
-
-def open_path(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a URI as Hadoop spells it, which is without escapes."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file" or uri.startswith("/"):
-        return fs.LocalFileSystem(), "/" + (rest if scheme == "file" else uri).lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
