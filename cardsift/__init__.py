@@ -1,3 +1,3 @@
 """Curate card transactions and analyse fraud with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,9 +1,9 @@
 """Transactions held against the account: its status, its credit limit and its earlier purchases."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import HOUR, next_month_start, seconds_between, utc_month
+from cardsift.functions.clock import DAY, HOUR, seconds_between, utc_date
 from cardsift.functions.measures import cents, is_fraud, total
 from cardsift.layout import TIME, UNKNOWN_MERCHANT
 from cardsift.operators import skew
@@ -34,21 +34,47 @@ def limit_breaches(transactions: DataFrame, status_log: DataFrame) -> DataFrame:
     The limit is the latest one logged by the time of the purchase; without one nothing is over.
     Rows that agree in card, id, time and amount count once.
     """
-    time, order = F.col(TIME), [TIME, "trans_num", "amt"]
-    payments = materialize(transactions.where(time.isNotNull()).select("cc_num", *order).distinct())
-    spending = payments.select("cc_num", TIME, cents(F.col("amt")).alias("spent"))
-    # The running total starts again with each month, because the last one's is taken back.
-    resets = spending.groupBy("cc_num", next_month_start(time).alias(TIME)).agg(
-        (-F.sum("spent")).alias("spent")
-    )
+    breaches = _breaches(_payments(transactions).withColumn("billing_day", F.lit(1)), status_log)
+    month = F.substring(F.col("statement_start").cast("string"), 1, 7)
+    return breaches.select("cc_num", month.alias("month"), *breaches.columns[2:])
+
+
+def statement_breaches(
+    transactions: DataFrame, status_log: DataFrame, billing: DataFrame
+) -> DataFrame:
+    """Like `limit_breaches`, but spend starts again with each of the card's own statements.
+
+    A card's billing day is its valid one with the greatest id, and else the first of the month. In
+    a month that is too short for it, the statement starts on the last day.
+    """
+    valid = billing.where(F.col("billing_day").between(1, 31))
+    days = valid.groupBy("cc_num").agg(F.max_by("billing_day", "billing_id").alias("billing_day"))
+    billed = lookup(_payments(transactions), checkpoint(days), ["cc_num"])
+    return _breaches(billed.fillna({"billing_day": 1}), status_log)
+
+
+def _payments(transactions: DataFrame) -> DataFrame:
+    return transactions.dropna(subset=[TIME]).select("cc_num", TIME, "trans_num", "amt").distinct()
+
+
+def _breaches(billed: DataFrame, status_log: DataFrame) -> DataFrame:
+    time, payments = F.col(TIME), materialize(billed)
+    spending = payments.withColumn("spent", cents(F.col("amt")))
+    # The running total starts again with each statement, because the last one's is taken back.
+    next_start = F.timestamp_seconds(F.unix_date(_statement_start(later=1)).cast("bigint") * DAY)
+    resets = spending.groupBy(
+        "cc_num", next_start.alias(TIME)
+    ).agg((-F.sum("spent")).alias("spent"))
     limits = _log_entries(status_log.dropna(subset=["credit_limit"]), "credit_limit")
-    events = spending.union(checkpoint(resets)).unionByName(limits, allowMissingColumns=True)
-    timeline = Timeline(payments.unionByName(limits, allowMissingColumns=True), ["cc_num"], order)
+    events = spending.select(resets.columns).union(checkpoint(resets))
+    events = events.unionByName(limits, allowMissingColumns=True)
+    like = payments.unionByName(limits, allowMissingColumns=True)
     excess = F.col("spent") / 100 - F.col("entry.credit_limit")
     return (
-        timeline.as_of(payments.where(F.col("amt") > 0), events, {"spent": SUM, "entry": MAX})
+        Timeline(like, ["cc_num"], [TIME, "trans_num", "amt"])
+        .as_of(payments.where(F.col("amt") > 0), events, {"spent": SUM, "entry": MAX})
         .where(excess > 0)
-        .groupBy("cc_num", utc_month(time).alias("month"))
+        .groupBy("cc_num", _statement_start().alias("statement_start"))
         .agg(
             F.min(time).alias("first_over_at"),
             F.count("*").alias("purchases_over"),
@@ -57,6 +83,17 @@ def limit_breaches(transactions: DataFrame, status_log: DataFrame) -> DataFrame:
     )
 
 
+def _statement_start(later: int = 0) -> Column:
+    """The first day of the statement that a row belongs to, or of one so many `later`."""
+    day = utc_date(F.col(TIME))
+
+    def in_month(months_on: Column | int) -> Column:
+        first = F.add_months(F.trunc(day, "month"), months_on)
+        return F.least(F.date_add(first, F.col("billing_day") - 1), F.last_day(first))
+
+    return in_month(F.when(day >= in_month(0), later).otherwise(later - 1))
+
+
 def unbacked_refunds(transactions: DataFrame) -> DataFrame:
     """Refunds after which a merchant has paid a card more than it ever charged it.
 

@@ -48,7 +48,8 @@ def backtest_blocks(
         .agg(*summed(*_DECLINED))
     )
     lengths = small_table(transactions.sparkSession, zip(block_hours), "block_hours int")
-    return lengths.join(counts, "block_hours", "left").join(declined, "block_hours", "left").fillna(0)
+    figures = counts.join(declined, "block_hours", "left")
+    return lengths.join(figures, "block_hours", "left").fillna(0)
 
 
 def _per_second(transactions: DataFrame, rules: Rules) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.config import load_rules
 from cardsift.detection import accounts, behaviour, blocking, incidents, sequences, tuning
 from cardsift.layout import TIME
-from cardsift.sources.tables import CARD_STATUS_LOG, HISTORY
+from cardsift.sources.tables import CARD_BILLING, CARD_STATUS_LOG, HISTORY
 
 _LISTED = ("cc_num", "trans_num", TIME, "amt", "is_fraud")
 
@@ -52,6 +52,12 @@ def credit_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.limit_breaches(HISTORY.read(spark, data_dir), status_log)
 
 
+def statement_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements in which a card's spend went over its credit limit."""
+    tables = (HISTORY, CARD_STATUS_LOG, CARD_BILLING)
+    return accounts.statement_breaches(*(table.read(spark, data_dir) for table in tables))
+
+
 def unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds of more than the merchant ever charged the card."""
     return accounts.unbacked_refunds(HISTORY.read(spark, data_dir))

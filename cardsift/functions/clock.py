@@ -33,11 +33,6 @@ def utc_month(time: Column) -> Column:
     return F.substring(utc_date(time).cast("string"), 1, 7)
 
 
-def next_month_start(time: Column) -> Column:
-    first_day = F.date_add(F.last_day(utc_date(time)), 1)
-    return F.timestamp_seconds(F.unix_date(first_day).cast("bigint") * DAY)
-
-
 def weekday_name(time: Column) -> Column:
     """Mon to Sun, or a placeholder for an unknown time."""
     return F.coalesce(F.dayname(utc_date(time)), F.lit(UNKNOWN_WEEKDAY))

@@ -103,9 +103,14 @@ def _looked_up(rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
     """Add the struct `name`: for each feature, that column of the table's row for its value."""
     found = rows
     for feature in _feature_names(rows):
-        own = table.where(F.col("feature") == feature).select("value", F.col(name).alias(f"_{feature}"))
+        own = table.where(F.col("feature") == feature).select(
+            "value", F.col(name).alias(f"_{feature}")
+        )
         keyed = found.withColumn("value", F.col("features")[feature])
-        found = keyed.join(own, "value", "left") if rows.isStreaming else lookup(keyed, own, ["value"])
+        if rows.isStreaming:
+            found = keyed.join(own, "value", "left")
+        else:
+            found = lookup(keyed, own, ["value"])
     struct = F.struct(*(F.col(f"_{feature}").alias(feature) for feature in _feature_names(rows)))
     return found.select(*rows.columns, struct.alias(name))
 
@@ -113,13 +118,17 @@ def _looked_up(rows: DataFrame, table: DataFrame, name: str) -> DataFrame:
 def _fit(cells: DataFrame, names: list[str], penalty: float) -> tuple[float, DataFrame]:
     """The intercept, and the `weight` of each `feature` and `term`."""
     encoded = [f"{name}_vector" for name in names]
-    encoder = OneHotEncoder(inputCols=names, outputCols=encoded, dropLast=False, handleInvalid="keep")
+    encoder = OneHotEncoder(
+        inputCols=names, outputCols=encoded, dropLast=False, handleInvalid="keep"
+    )
     encoder = encoder.fit(cells)
-    vectors = VectorAssembler(inputCols=encoded, outputCol="vector").transform(encoder.transform(cells))
+    vectors = VectorAssembler(
+        inputCols=encoded, outputCol="vector"
+    ).transform(encoder.transform(cells))
     model = LogisticRegression(
         featuresCol="vector", weightCol="count", regParam=penalty, standardization=False
     ).fit(vectors)
-    # Each feature has one more place, for unknown terms, which keeps its vector from being too short.
+    # The encoder gives each feature one more place, for unknown terms.
     widths = [size + 1 for size in encoder.categorySizes]
     weights = {
         "feature": np.repeat(names, widths),

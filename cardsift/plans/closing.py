@@ -68,7 +68,9 @@ class DailyClose:
         files = materialize(counted.withColumn("passed", passed))
         if not files.isEmpty():
             number = self._ledger.next_number()
-            self.held.write(number, delivered.join(files.where("NOT passed"), "source_file", "semi"))
+            self.held.write(
+                number, delivered.join(files.where("NOT passed"), "source_file", "semi")
+            )
             admitted = delivered.join(files.where("passed"), "source_file", "semi")
             self._merge(cleaning.usable_rows(admitted, self._schema, self._rules), files)
             self._ledger.write(number, files)

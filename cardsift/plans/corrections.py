@@ -91,7 +91,9 @@ def keep_latest_verdicts(table: PartedTable, updates: DataFrame, buckets: int) -
     offered = verdicts_of(updates).select("trans_num", "decided_at", "update_id", "is_fraud")
     touched = parts_of(offered, bucket)
     if table.exists:
-        offered = offered.unionByName(table.read(touched).withColumnRenamed("new_label", "is_fraud"))
+        offered = offered.unionByName(
+            table.read(touched).withColumnRenamed("new_label", "is_fraud")
+        )
     table.replace(touched, latest_verdicts(offered), bucket)
 
 

@@ -250,7 +250,9 @@ def daily_close(
     rules, schema = load_rules(rules_file), load_schema(schema_file)
     folder = job_folder(spark, job_dir, "daily-close")
     close = closing.DailyClose(spark, folder, rules, schema)
-    return close.run(*(table.read(spark, data_dir) for table in (HISTORY, DELIVERIES, LABEL_UPDATES)))
+    return close.run(
+        *(table.read(spark, data_dir) for table in (HISTORY, DELIVERIES, LABEL_UPDATES))
+    )
 
 
 def publish_star_schema(

@@ -1,6 +1,7 @@
 """The Spark session that the command line uses. Library functions take any session."""
 
 import re
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -25,6 +26,9 @@ SESSION_SETTINGS = {
     **STATE_ON_DISK,
 }
 
+_switching = threading.Lock()
+_switched: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+
 
 def open_session(name: str = "cardsift") -> SparkSession:
     """Join the running session, or start one. Master and sizing come from `spark-submit`."""
@@ -42,14 +46,21 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the length of a `with` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def switched_on(spark: SparkSession, name: str) -> Iterator[None]:
+    """Turn a setting on for a `with` block. It goes back when the last such block has ended."""
+    with _switching:
+        before, users = _switched.get((spark, name)) or (spark.conf.get(name), 0)
+        _switched[spark, name] = before, users + 1
+        spark.conf.set(name, "true")
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _switching:
+            before, users = _switched.pop((spark, name))
+            if users > 1:
+                _switched[spark, name] = before, users - 1
+            else:
+                spark.conf.set(name, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

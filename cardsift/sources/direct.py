@@ -33,7 +33,7 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
 def read_lines(
     spark: SparkSession, folder: str, names: list[str], first: int = 0, stop: int | None = None
 ) -> DataFrame:
-    """`file_name` and `line` for a range of each file's lines. Reading ends where the range does."""
+    """`file_name` and `line` for a range of each file's lines. Nothing beyond it is read."""
     system, path = open_path(storage.qualified(spark, folder))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -128,7 +128,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     names = direct.file_names(spark, folder)
     if hidden := [name for name in names if name.startswith(_HIDDEN) and name.endswith(".csv")]:
         place = F.struct(F.lit(0).cast("bigint"), F.monotonically_increasing_id())
-        lines = lines.union(direct.read_lines(spark, folder, hidden).select("file_name", place, "line"))
+        lines = lines.union(
+            direct.read_lines(spark, folder, hidden).select("file_name", place, "line")
+        )
     return lines
 
 

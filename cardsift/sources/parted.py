@@ -66,7 +66,9 @@ class PartedTable:
         """Where the current rows of these parts, by default of all, are stored."""
         stored = self._manifest["parts"]
         names = stored if parts is None else parts
-        return [storage.join(self.path, folder) for name in names for folder in stored.get(name, ())]
+        return [
+            storage.join(self.path, folder) for name in names for folder in stored.get(name, ())
+        ]
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         if not self.exists:

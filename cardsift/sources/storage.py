@@ -1,6 +1,7 @@
 """Listings and small marker files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -69,14 +70,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    write_bytes(spark, path, text.encode())
+    write_chunks(spark, path, [text.encode()])
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+def write_chunks(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(content))
+        for chunk in chunks:
+            stream.write(bytearray(chunk))
     finally:
         stream.close()
 

@@ -90,6 +90,9 @@ MERCHANT_REGISTRY = Table(
 )
 """The issuer's list of merchants and their owners."""
 
+CARD_BILLING = Table("card_billing", "billing_id bigint, cc_num string, billing_day int")
+"""The day of the month on which a card's statements start. A later valid day corrects it."""
+
 ALL_TABLES = (
     DELIVERIES,
     LANDING_LINES,
@@ -98,4 +101,5 @@ ALL_TABLES = (
     LABEL_UPDATES,
     CARD_STATUS_LOG,
     MERCHANT_REGISTRY,
+    CARD_BILLING,
 )

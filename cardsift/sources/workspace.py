@@ -50,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
-    with session.setting(spark, SHUFFLE_CLEANUP, "true"):
+    with session.switched_on(spark, SHUFFLE_CLEANUP):
         rows.write.parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _folders_made[stored] = folder

@@ -80,7 +80,9 @@ def stream_fast_alerts(
 ) -> DataFrame:
     """Raise the rapid-repeat alert as transactions arrive, in any order."""
     job = _job(spark, job_dir, "stream-fast-alerts")
-    return alerts.fast_repeats(job, HISTORY.stream(spark, data_dir), load_rules(rules_file).fast_seconds)
+    return alerts.fast_repeats(
+        job, HISTORY.stream(spark, data_dir), load_rules(rules_file).fast_seconds
+    )
 
 
 def stream_card_bursts(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:

@@ -252,6 +252,15 @@ def registry() -> list[dict]:
     return [dict(zip(("merchant_id", "merchant", "merchant_group"), entry)) for entry in entries]
 
 
+def billing(history: list[dict], seed: int = 6) -> list[dict]:
+    draw, cards = random.Random(seed), sorted({row["cc_num"] for row in history})
+    days = (None, -1, 0, 1, 2, 15, 30, 31, 32)
+    return [
+        {"billing_id": number, "cc_num": draw.choice(cards), "billing_day": draw.choice(days)}
+        for number in range(2 * len(cards))
+    ]
+
+
 def all_tables() -> dict[tables.Table, list[dict]]:
     history, deliveries = history_rows(), delivery_rows()
     return {
@@ -262,6 +271,7 @@ def all_tables() -> dict[tables.Table, list[dict]]:
         tables.LABEL_UPDATES: label_updates(history),
         tables.CARD_STATUS_LOG: status_log(history),
         tables.MERCHANT_REGISTRY: registry(),
+        tables.CARD_BILLING: billing(history),
     }
 
 

@@ -9,6 +9,7 @@ from cardsift import catalog
 from cardsift.layout import TIME, UNKNOWN_MERCHANT, UNKNOWN_PLACE
 from cardsift.sources.tables import (
     ALL_TABLES,
+    CARD_BILLING,
     CARD_STATUS_LOG,
     DELIVERIES,
     HISTORY,
@@ -58,8 +59,22 @@ def test_credit_limit_breaches(run):
     assert_same_rows(found, [("a", "2024-01", after(1), 2, 20.01)])
 
 
+def test_statements_start_on_the_billing_day_or_the_last_of_a_short_month(run):
+    # Days 29, 30, 58 and 59 are 30 and 31 January, and 28 and 29 February.
+    history = [payment(day * DAY, amt=60.0) for day in (29, 30, 58, 59)]
+    tables = {
+        HISTORY: history,
+        CARD_STATUS_LOG: log(("a", 0, "active", 100.0)),
+        CARD_BILLING: [(1, "a", 5), (2, "a", 31), (3, "a", 32), (4, "a", None)],
+    }
+    expected = [("a", date(2024, 1, 31), after(58 * DAY), 1, 20.0)]
+    assert_same_rows(run("statement_limit_breaches", tables), expected)
+
+
 def test_unbacked_refunds(run):
-    history = [payment(0, amt=0.3), payment(1, amt=-0.1), payment(2, amt=-0.2), payment(3, amt=-5.0)]
+    history = [
+        payment(0, amt=0.3), payment(1, amt=-0.1), payment(2, amt=-0.2), payment(3, amt=-5.0)
+    ]
     history += [payment(3, amt=-5.0), payment(4, amt=-1.0, merchant=UNKNOWN_MERCHANT)]
     history += [payment(9, merchant="tie", amt=amt, trans_num=str(amt)) for amt in (-7.0, 7.0)]
     found = run("unbacked_refunds", {HISTORY: history})
@@ -87,7 +102,9 @@ def test_card_block_response(run):
 
 def test_delivery_calendar_notices_a_feed_that_has_stopped(run):
     sizes = {**dict.fromkeys(range(6), 6), 7: 3, 8: 4, 9: 9, 10: 10}
-    rows = [delivered("t", delivered_at=after(day * DAY)) for day, n in sizes.items() for _ in range(n)]
+    rows = [
+        delivered("t", delivered_at=after(day * DAY)) for day, n in sizes.items() for _ in range(n)
+    ]
     found = run("delivery_calendar", {DELIVERIES: rows}, as_of=date(2024, 1, 14))
     first_week = ["unknown"] * 6 + ["missing"]
     second_week = ["short", "usual", "usual", "swollen", "missing", "missing", "usual"]
@@ -110,7 +127,9 @@ def test_merchant_spellings(run):
 
 
 def test_restated_fraud_by_category(run):
-    history = [payment(0), payment(1, is_fraud=1), payment(2, is_fraud=1), payment(3, trans_num=None)]
+    history = [
+        payment(0), payment(1, is_fraud=1), payment(2, is_fraud=1), payment(3, trans_num=None)
+    ]
     updates = [(1, "t0", 0, START), (2, "t0", 1, START), (3, "t1", 0, START), (4, "t1", 1, None)]
     updates += [(5, "t2", None, START), (6, None, 1, START)]
     found = run("restated_fraud_by_category", {HISTORY: history, LABEL_UPDATES: updates})
@@ -118,7 +137,9 @@ def test_restated_fraud_by_category(run):
 
 
 def test_restated_fields(run):
-    rows = [delivered("x", city="A"), delivered("x", amt="2", city=""), delivered("y"), delivered("y")]
+    rows = [
+        delivered("x", city="A"), delivered("x", amt="2", city=""), delivered("y"), delivered("y")
+    ]
     rows += [delivered(None, amt="3"), delivered(None, amt="4")]
     assert_same_rows(run("restated_fields", {DELIVERIES: rows}), [("amt", 1, 0), ("city", 0, 1)])
 
@@ -181,7 +202,9 @@ def test_common_point_of_purchase(run):
 
 def test_fraud_hotspots(run):
     sales = [(1.5, -70.2, 1), (2.0, -69.5, 0), (4.0, -69.5, 0), (0.0, -70.2, 1), (91.0, 1.0, 1)]
-    history = [payment(merch_lat=lat, merch_long=long, is_fraud=label) for lat, long, label in sales]
+    history = [
+        payment(merch_lat=lat, merch_long=long, is_fraud=label) for lat, long, label in sales
+    ]
     expected = [(1, -71, 1, 1, 2, 1, 50.0), (2, -70, 1, 0, 2, 1, 50.0), (4, -70, 1, 0, 1, 0, 0.0)]
     assert_same_rows(run("fraud_hotspots", {HISTORY: history}), expected)
 
@@ -205,8 +228,12 @@ def test_amount_drift(run):
 
 def test_reconcile_provider_reports(run):
     history = [payment(n) for n in range(4)] + [payment(4, merchant="not covered")]
-    said = [("t0", "1e1", "x"), ("t1", "11", "1"), ("t2", None, "1"), ("t9", "1", "0"), ("", "1", "0")]
-    reports = [{"trans_num": t, "amt": amt, "is_fraud": is_, "merchant": "m"} for t, amt, is_ in said]
+    said = [
+        ("t0", "1e1", "x"), ("t1", "11", "1"), ("t2", None, "1"), ("t9", "1", "0"), ("", "1", "0")
+    ]
+    reports = [
+        {"trans_num": t, "amt": amt, "is_fraud": is_, "merchant": "m"} for t, amt, is_ in said
+    ]
     expected = [
         ("t0", 1, 1, "matched"),
         ("t1", 1, 1, "amount_differs"),
@@ -234,7 +261,9 @@ def test_blocking_policy_backtest(run):
     uses = [(0, 10_000.0, 0), (10, 1.0, 0), (19, 2.0, 1), (19, 2.0, 1), (30, -4.0, 0)]
     uses += [(HOUR + 18, 10_001.0, 1), (HOUR + 19, 8.0, 0), (None, 99_999.0, 1)]
     history = [payment(t, unix_time=t, amt=amt, is_fraud=label) for t, amt, label in uses]
-    expected = [(hours, blocks, 1, 2, 1, 10_003.0, 8.0) for hours, blocks in ((1, 2), (24, 1), (72, 1))]
+    expected = [
+        (hours, blocks, 1, 2, 1, 10_003.0, 8.0) for hours, blocks in ((1, 2), (24, 1), (72, 1))
+    ]
     assert_same_rows(run("blocking_policy_backtest", {HISTORY: history}), expected)
 
 

@@ -74,7 +74,9 @@ def test_hidden_names_tabs_and_a_blank_first_line_agree_with_the_audit(spark, tm
     visible = {"tab.csv": "a|b\n\t\n \n1|2", "blank_first.csv": "\na|b\n1|2"}
     folder = write_files(tmp_path, visible | {"_late.csv": "b|a\r\n4|3", ".x.csv": "a\n\n5"})
     rows = landing.read_by_header(spark, folder, ["a", "b"])
-    expected = [("tab.csv", "\t", None), ("tab.csv", "1", "2"), *[("blank_first.csv", None, None)] * 2]
+    expected = [
+        ("tab.csv", "\t", None), ("tab.csv", "1", "2"), *[("blank_first.csv", None, None)] * 2
+    ]
     assert_same_rows(rows, [*expected, ("_late.csv", "3", "4"), (".x.csv", "5", None)])
     audit = audit_files(landing.read_lines(spark, folder)).select("file_name", "data_lines")
     assert_same_rows(audit, rows_of(rows.groupBy("file_name").count()))

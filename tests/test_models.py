@@ -134,7 +134,9 @@ def test_quality_measures(spark):
 
 
 def test_tiny_scores_are_ranked_exactly(spark):
-    scored = frame(spark, "is_fraud int, score double", [(0, 1e-9), (1, 2e-9), (0, 3e-9), (1, 4e-9)])
+    scored = frame(
+        spark, "is_fraud int, score double", [(0, 1e-9), (1, 2e-9), (0, 3e-9), (1, 4e-9)]
+    )
     assert_same_rows(fraud.quality(scored).select("auc", "average_precision"), [(0.75, 5 / 6)])
 
 
@@ -222,7 +224,8 @@ def test_the_forecast_beats_repeating_last_week(spark, scale):
 
 def test_the_forecast_remembers_old_days_and_follows_a_new_level(spark):
     first = at("2023-01-01 12:00:00")
-    rows = [("fuel", first + timedelta(day)) for day in range(400) for _ in range(5 if day < 250 else 20)]
+    sizes = [5] * 250 + [20] * 150
+    rows = [("fuel", first + timedelta(day)) for day, size in enumerate(sizes) for _ in range(size)]
     rows += [("closed long ago", first)] * 3
     found = forecast.backtest_volume(frame(spark, f"category string, {TIME} timestamp", rows))
     means = dict(found.groupBy("category").avg("forecast").collect())

@@ -71,7 +71,8 @@ def test_a_batch_of_a_stream_reads_only_its_own_week(spark, tmp_path, monkeypatc
         rows = [{"cc_num": "1", "trans_num": f"t{t}", "unix_time": t} for t in (start, start + 1)]
         add_file(HISTORY, tmp_path, rows)
         opened.append(0)
-        assert streams.stream_fast_alerts(spark, str(tmp_path), str(tmp_path / "job")).count() == week + 1
+        raised = streams.stream_fast_alerts(spark, str(tmp_path), str(tmp_path / "job"))
+        assert raised.count() == week + 1
     assert opened == [1] * 4
 
 
@@ -83,7 +84,9 @@ def test_compaction_rewrites_only_untidy_categories_and_survives_a_stop(spark, t
         for n in range(size)
     ]
     table = PartedTable(spark, str(tmp_path))
-    table.replace((), frame(spark, HISTORY.schema, rows), F.col("category"), separate=F.to_date(TIME))
+    table.replace(
+        (), frame(spark, HISTORY.schema, rows), F.col("category"), separate=F.to_date(TIME)
+    )
     stored, tidy = rows_of(table.read()), table.folders(["tidy"])
     with stop_before_commit("manifests/1"):
         compaction.compact(table, rows_per_file=10)
@@ -106,7 +109,9 @@ def test_the_daily_close_is_the_same_however_it_is_split_or_stopped(spark, tmp_p
     for part in range(2):
         day = tmp_path / f"day{part}"
         add_file(HISTORY, day, [] if part else tables[HISTORY])
-        add_file(DELIVERIES, day, [r for r in tables[DELIVERIES] if r["source_file"] in files[part::2]])
+        add_file(
+            DELIVERIES, day, [r for r in tables[DELIVERIES] if r["source_file"] in files[part::2]]
+        )
         add_file(LABEL_UPDATES, day, tables[LABEL_UPDATES][part::2])
         if part:
             with stop_before_commit("ledger/"):
@@ -114,7 +119,8 @@ def test_the_daily_close_is_the_same_however_it_is_split_or_stopped(spark, tmp_p
             assert datasets.read_dataset(spark, f"{job_dir}/published").count() > 0
         report = queries.daily_close(spark, str(day), job_dir)
     assert_matches_sql(report, str(whole), equivalent_sql.load("plans", "daily_close"))
-    assert not {"acct_num", "profile"} & set(datasets.read_dataset(spark, f"{job_dir}/published").columns)
+    published = datasets.read_dataset(spark, f"{job_dir}/published")
+    assert not {"acct_num", "profile"} & set(published.columns)
 
 
 def test_star_keys_stand_for_values_and_never_change(spark, awkward_dir, tmp_path):
@@ -157,6 +163,7 @@ def test_a_query_takes_the_users_own_rules(spark, tmp_path):
     rules, output = tmp_path / "rules.toml", str(tmp_path / "result")
     rules.write_text(shipped("rules").read_text(encoding="utf-8").replace("= 10000", "= 100"))
     for options, flag in (([], 0), (["--rules", str(rules)], 1)):
-        assert cli.main(["run", "screen_transactions", str(tmp_path), "--output", output, *options]) == 0
+        command = ["run", "screen_transactions", str(tmp_path), "--output", output]
+        assert cli.main([*command, *options]) == 0
         assert datasets.read_dataset(spark, output).first().possible_fraud_high_value == flag
     assert cli.main(["run", "card_profiles", str(tmp_path), "--rules", str(rules)]) == 2
