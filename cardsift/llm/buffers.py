@@ -25,3 +25,36 @@ def binary_array(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The reverse of `flat_bytes`."""
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+class GrowingStrings:
+    """A list of byte strings that is cheap to extend and to hand to Arrow."""
+
+    def __init__(self) -> None:
+        self._content, self._offsets, self._count = np.empty(0, np.uint8), np.zeros(1, np.int64), 0
+
+    def __len__(self) -> int:
+        return self._count
+
+    @property
+    def nbytes(self) -> int:
+        return int(self._offsets[self._count]) + 8 * self._count
+
+    def extend(self, strings: pa.Array) -> None:
+        content, offsets = flat_bytes(strings)
+        used = self._offsets[self._count]
+        self._content = _written(self._content, used, content)
+        self._offsets = _written(self._offsets, self._count, used + offsets)
+        self._count += len(strings)
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        return binary_array(self._content, self._offsets[: self._count + 1]).take(places)
+
+
+def _written(room: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    if start + len(values) > len(room):
+        larger = np.empty(2 * (start + len(values)), room.dtype)
+        larger[:start] = room[:start]
+        room = larger
+    room[start : start + len(values)] = values
+    return room

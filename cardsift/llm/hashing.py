@@ -27,8 +27,17 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_space = (spaced == ord(" ")) | (spaced - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
     edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+    counts = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+    return _hashed_spans(spaced, starts, lengths), counts
+
+
+def hashed_strings(strings: pa.Array) -> np.ndarray:
+    content, offsets = flat_bytes(strings)
+    return _hashed_spans(np.pad(content, (0, 8)), offsets[:-1], np.diff(offsets))
 
-    eight_bytes = np.ndarray(len(spaced) - 7, "<u8", spaced, strides=(1,))
+
+def _hashed_spans(padded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
     hashes = extend(lengths.view(np.uint64), eight_bytes[starts] & _MASKS[np.minimum(lengths, 8)])
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_WORD, 8):
@@ -37,9 +46,8 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes[longer] = extend(hashes[longer], more)
         longer = longer[left > 8]
     for word in longer:
-        hashes[word] = xxh3_64_intdigest(spaced[starts[word] : starts[word] + lengths[word]])
-    counts = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
-    return extend(hashes, _STEP), counts
+        hashes[word] = xxh3_64_intdigest(padded[starts[word] : starts[word] + lengths[word]])
+    return extend(hashes, _STEP)
 
 
 def extend(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:

@@ -7,9 +7,10 @@ from itertools import batched
 from string import ascii_letters
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from cardsift.llm.buffers import binary_array, offsets_of
+from cardsift.llm.buffers import binary_array, flat_bytes, offsets_of
 from cardsift.llm.tokens.units import SPACE, UnitEncoder, packed
 
 # Bytes that neither are white space nor start a UTF-8 sequence that may be.
@@ -29,28 +30,31 @@ def load_encoder(definition: str) -> UnitEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_texts(texts: list[bytes]) -> list[bytes]:
-        encoded = (tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts)
-        return [packed(encoding.ids) for encoding in encoded]
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        encoded = (tokenizer.encode(text, add_special_tokens=False) for text in _strings(texts))
+        return pa.array([packed(encoding.ids) for encoding in encoded], pa.large_binary())
 
     if not _splits_into_words(definition):
         return UnitEncoder(_nowhere, encode_texts)
     token_bytes = _token_bytes(tokenizer)
 
-    def encode_units(units: list[bytes]) -> list[bytes]:
+    def encode_units(units: pa.Array) -> pa.Array:
         """Many units per call; the bytes that their tokens cover tell where each one ends."""
-        calls = [[unit.decode() for unit in some] for some in batched(units, _UNITS_PER_CALL)]
         encoded = (
             tokenizer.encode_batch_fast([call], is_pretokenized=True, add_special_tokens=False)[0]
-            for call in calls
+            for call in batched(_strings(units), _UNITS_PER_CALL)
         )
         ids = np.frombuffer(b"".join(packed(encoding.ids) for encoding in encoded), np.uint32)
-        ends = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(list(map(len, units))))
-        return binary_array(ids, 4 * ends).to_numpy(zero_copy_only=False).tolist()
+        ends = np.searchsorted(offsets_of(token_bytes[ids]), flat_bytes(units)[1])
+        return binary_array(ids, 4 * ends)
 
     return UnitEncoder(_word_edges, encode_units)
 
 
+def _strings(units: pa.Array) -> list[str]:
+    return units.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+
+
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     """How many bytes of text each id stands for. Byte-level tokens spell a byte as a character."""
     vocabulary = tokenizer.get_vocab()

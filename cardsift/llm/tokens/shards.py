@@ -22,9 +22,10 @@ from cardsift.llm.buffers import offsets_of
 from cardsift.llm.tokens.bpe import load_encoder
 from cardsift.llm.tokens.shard_format import DOCUMENT, Block, ShardReader, write_shard
 from cardsift.llm.tokens.units import UnitEncoder
-from cardsift.llm.workers import SLICE_BYTES, Batches, map_batches, open_path, records, slices
+from cardsift.llm.workers import SLICE_BYTES, Batches, map_batches, records, slices
 from cardsift.operators.running import with_total_before
 from cardsift.sources import storage
+from cardsift.sources.direct import open_path
 from cardsift.sources.workspace import materialize, release
 
 MANIFEST = "manifest"
@@ -55,9 +56,10 @@ def write_token_files(
     def write(batches: Batches) -> Batches:
         system, path = open_path(folder)
         system.create_dir(path)
-        blocks = _blocks(slices(batches, "text", block_bytes), load_encoder(definition.value), end_id)
+        task, encoder = TaskContext.get().partitionId(), load_encoder(definition.value)
+        blocks = _blocks(slices(batches, "text", block_bytes), encoder, end_id)
         for number, together in enumerate(batched(blocks, blocks_per_file)):
-            name = f"tokens-{TaskContext.get().partitionId():07}-{number:06}-{uuid.uuid4().hex}.rans"
+            name = f"tokens-{task:07}-{number:06}-{uuid.uuid4().hex}.rans"
             with system.open_output_stream(storage.join(path, name)) as file:
                 write_shard(file, together)
             yield _listing(name, together)
@@ -102,7 +104,9 @@ def read_token_files(
     return found.where(F.col("doc_id").between(*doc_ids)) if doc_ids else found
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], encoder: UnitEncoder, end_id: int) -> Iterator[Block]:
+def _blocks(
+    batches: Iterable[pa.RecordBatch], encoder: UnitEncoder, end_id: int
+) -> Iterator[Block]:
     for batch in batches:
         ids, offsets = encoder.encode(batch["text"])
         documents = np.empty(batch.num_rows, DOCUMENT)

@@ -91,8 +91,9 @@ class UnigramModel:
         texts = [text.removeprefix(prefix).decode(errors="replace") for text in joined.to_pylist()]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
-    def _encode_units(self, units: list[bytes]) -> list[bytes]:
-        return [packed(self.best_pieces(unit)) for unit in units]
+    def _encode_units(self, units: pa.Array) -> pa.Array:
+        spellings = units.to_numpy(zero_copy_only=False)
+        return pa.array([packed(self.best_pieces(unit)) for unit in spellings], pa.large_binary())
 
     def _fallback(self, character: bytes) -> list[int]:
         return [self._bytes[byte] for byte in character] if self._bytes else [self._unknown]

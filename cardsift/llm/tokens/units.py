@@ -14,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cardsift.llm.buffers import binary_array, flat_bytes
+from cardsift.llm.buffers import GrowingStrings, binary_array, flat_bytes
+from cardsift.llm.hashing import hashed_strings
 
 SPACE = 0x20
 
-# About the memory that a worker spends on remembering units, and what each costs besides its ids.
-REMEMBERED_BYTES = 224 * 2**20
-_BYTES_PER_ENTRY = 110
+# A worker starts afresh when the units that it remembers, with their ids, take this much memory.
+REMEMBERED_BYTES = 128 * 2**20
+_SLOT_BITS = 24
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,35 +35,42 @@ class UnitEncoder:
     def __init__(
         self,
         may_cut: Callable[[np.ndarray], np.ndarray],
-        encode_units: Callable[[list[bytes]], list[bytes]],
+        encode_units: Callable[[pa.Array], pa.Array],
     ) -> None:
         self._may_cut, self._encode_units = may_cut, encode_units
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between texts. Null is empty."""
+        if self._units.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget()
         content, offsets = flat_bytes(texts.fill_null(""))
         cuts = np.append(self._may_cut(content), True)
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         units = binary_array(content, bounds).dictionary_encode()
-        known = self._ids_of(units.dictionary.to_numpy(zero_copy_only=False))
-        ids, id_offsets = flat_bytes(known.take(units.indices))
+        entries = self._entries_of(units.dictionary)
+        ids, id_offsets = flat_bytes(self._ids.take(entries).take(units.indices))
         return ids.view(np.uint32), id_offsets[np.searchsorted(bounds, offsets)] // 4
 
-    def _ids_of(self, units: np.ndarray) -> pa.Array:
-        found = pa.array(list(map(self._known.get, units)), pa.large_binary())
-        if not found.null_count:
-            return found
-        new_units = units[found.is_null().to_numpy(zero_copy_only=False)].tolist()
-        new_ids = self._encode_units(new_units)
-        encoded = pa.array(new_ids, pa.large_binary())
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        self._known.update(zip(new_units, new_ids))
-        self._known_bytes += 2 * encoded.nbytes + _BYTES_PER_ENTRY * len(new_units)
-        return pc.replace_with_mask(found, found.is_null(), encoded)
+    def _entries_of(self, units: pa.Array) -> np.ndarray:
+        """A unit's hash names the entry that may be its own, and its bytes settle whether it is."""
+        slots = (hashed_strings(units) >> (64 - _SLOT_BITS)).view(np.int64)
+        entries = self._entry_of_slot[slots]
+        new = pc.indices_nonzero(pc.not_equal(self._units.take(entries), units)).to_numpy()
+        if len(new):
+            unknown = units.take(new)
+            self._ids.extend(self._encode_units(unknown))
+            entries[new] = self._entry_of_slot[slots[new]] = len(self._units) + np.arange(len(new))
+            self._units.extend(unknown)
+        return entries
+
+    def _forget(self) -> None:
+        """Entry 0, at which all slots start, is the empty unit without ids."""
+        self._entry_of_slot = np.zeros(2**_SLOT_BITS, np.int32)
+        self._units, self._ids = GrowingStrings(), GrowingStrings()
+        for strings in (self._units, self._ids):
+            strings.extend(pa.array([b""]))
 
 
 def packed(ids: list[int]) -> bytes:

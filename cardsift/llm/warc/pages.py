@@ -11,7 +11,9 @@ from cardsift.sources import storage
 from cardsift.sources.workspace import materialize, release
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 NO_URL = "about:blank"
 
 
@@ -74,13 +76,16 @@ def read_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     Responses are measured from their stored bytes. Revisits have none, so their headers speak.
     """
     columns = ("record_type", "target_uri", "payload_digest", "headers", "http_headers", "payload")
-    found = read_warc(spark, folder, columns).where(F.col("record_type").isin("response", "revisit"))
+    found = read_warc(spark, folder, columns).where(
+        F.col("record_type").isin("response", "revisit")
+    )
     is_response = F.col("record_type") == "response"
     stated_size = F.col("http_headers")["content-length"].try_cast("bigint")
     stated_digest = F.substring_index("payload_digest", ":", -1)
+    size = F.when(is_response, F.octet_length("payload")).otherwise(stated_size)
     return found.select(
         F.col("headers")["page-id"].cast("bigint").alias("page_id"),
-        F.when(is_response, F.octet_length("payload")).otherwise(stated_size).alias("payload_bytes"),
+        size.alias("payload_bytes"),
         F.when(is_response, F.sha1("payload")).otherwise(stated_digest).alias("payload_digest"),
         "record_type",
         F.col("headers")["refers-to-page-id"].cast("bigint").alias("refers_to"),
@@ -95,4 +100,6 @@ def _as_map(values: dict[str, Column]) -> Column:
 def _record_id(page: Column, date: Column) -> Column:
     """A name-based UUID, which a revisit can work out without seeing the response."""
     digest = F.md5(F.concat_ws(" ", page["page_id"].cast("string"), page["url"], "sha1", date))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )

@@ -25,8 +25,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsift.llm.warc.records import MalformedArchive, Record, format_record, read_records
-from cardsift.llm.workers import SLICE_BYTES, Batches, open_path, records, ship_library
+from cardsift.llm.workers import SLICE_BYTES, Batches, records, ship_library
 from cardsift.sources import storage
+from cardsift.sources.direct import open_path
 
 HEADER_COLUMNS = {
     "record_type": "WARC-Type",
@@ -118,7 +119,7 @@ class WarcReader(ds.DataSourceReader):
         return [condition for condition in filters if not _is_on_headers(condition)]
 
     def partitions(self) -> list[Files]:
-        """Whole files, since a record's start cannot be told from a payload; small ones together."""
+        """Whole files, as a record's start cannot be told from a payload; small ones together."""
         system, path = open_path(self._uri)
         files = [system.get_file_info(path)]
         if not files[0].is_file:
@@ -172,7 +173,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def write(self, iterator: Batches) -> Written:
         system, folder = open_path(self._uri)
         system.create_dir(folder)
-        rows = (dict(zip(batch.schema.names, row)) for batch in iterator for row in records([batch]))
+        rows = (dict(zip(some.schema.names, row)) for some in iterator for row in records([some]))
         formatted, names = (_as_record(row, self._compress) for row in rows), []
         for first in formatted:
             suffix = ".warc.gz" if self._compress else ".warc"
@@ -186,7 +187,9 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def commit(self, messages: list[Written]) -> None:
         system, folder = open_path(self._uri)
         system.create_dir(folder)
-        _for_each_file(messages, lambda name: system.move(_hidden(folder, name), f"{folder}/{name}"))
+        _for_each_file(
+            messages, lambda name: system.move(_hidden(folder, name), f"{folder}/{name}")
+        )
 
     def abort(self, messages: list[Written | None]) -> None:
         system, folder = open_path(self._uri)
