@@ -41,16 +41,12 @@ def similarity_components(
     are one document with the links of all its texts, and a null id gives a null component. Other
     columns are ignored. `region_bytes` bounds the memory of a task and does not affect the result.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and percent between 1 and 100")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    texts = _texts(docs)
     profiles = _profiles(texts, width, percent)
-    linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    originals = _originals(linkable)
+    originals = _originals(profiles)
     members = _first_regions(originals, percent)
     near_links = join_regions(_with_sets(members, texts, width), percent, region_bytes)
-    firsts = originals.where("copies > 1").select("fingerprint", F.col("doc_id").alias("first"))
-    equal_links = linkable.join(firsts, "fingerprint").select("first", "doc_id")
+    equal_links = _membership(profiles, originals.where("copies > 1"))
     roots = component_roots(near_links.union(equal_links)).withColumnRenamed("node", "doc_id")
     component = F.coalesce("root", "doc_id").alias("component_id")
     result = materialize(
@@ -60,6 +56,24 @@ def similarity_components(
     return result
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = 5, percent: int = 80, region_bytes: int = REGION_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link `a < b` between different sets, and which `doc_id` each `original` stands for.
+
+    Links, sets and odd rows are as in `similarity_components`. A set is named by the smallest id
+    that has it, so exact copies add no pairs. A crowd of n near copies does have about n * n / 2
+    links; ask for the components if the groups are all you need.
+    """
+    texts = _texts(docs)
+    profiles = _profiles(texts, width, percent)
+    originals = _originals(profiles)
+    members = _with_sets(_first_regions(originals, percent), texts, width)
+    links = join_regions(members, percent, region_bytes, every_pair=True).where("a != b")
+    pairs = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return pairs.distinct(), _membership(profiles, originals)
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Of each group of `similarity_components`, the document with the smallest id, as it came.
 
@@ -77,8 +91,14 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return kept.union(versions.agg(F.min("row").alias("row")).select("row.*"))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+
+
 def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Each set's size and fingerprint, and its `rarest` shingles: more than a partner can lack."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive, and percent between 1 and 100")
     order = texts.sparkSession.sparkContext.broadcast(learn_order(texts, width))
 
     def profile(batches: Batches) -> Batches:
@@ -105,8 +125,9 @@ def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _originals(profiles: DataFrame) -> DataFrame:
     """One row for each distinct set, so that a crowd of exact copies is compared only once."""
+    linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     return materialize(
-        profiles.groupBy("fingerprint").agg(
+        linkable.groupBy("fingerprint").agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
             F.first("n_shingles").alias("n_shingles"),
@@ -115,6 +136,13 @@ def _originals(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _membership(profiles: DataFrame, originals: DataFrame) -> DataFrame:
+    named = originals.select("fingerprint", F.col("doc_id").alias("original"))
+    return profiles.dropna(subset=["doc_id"]).join(
+        named, "fingerprint"
+    ).select("original", "doc_id")
+
+
 def _shared_entries(originals: DataFrame, percent: int) -> DataFrame:
     """The rare shingles that others have too, of the documents that have enough of those."""
     size = F.col("n_shingles")

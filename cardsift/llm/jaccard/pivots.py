@@ -57,10 +57,13 @@ def voronoi_cells(distances: np.ndarray, percent: int) -> np.ndarray:
     return near & (np.arange(distances.shape[1]) <= home)
 
 
-def region_links(sets: Sequence[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of indices that connect exactly the sets which chains of links connect.
+def region_links(
+    sets: Sequence[np.ndarray], percent: int, every_pair: bool = False
+) -> Iterator[np.ndarray]:
+    """Arrays of index pairs that connect exactly the sets which chains of links connect.
 
-    The region is split into cells, and these again, for as long as that saves comparisons.
+    With `every_pair` they are all the links, some perhaps twice. The region is split into cells,
+    and these again, for as long as that saves comparisons.
     """
     regions = [np.arange(len(sets))]
     while regions:
@@ -71,11 +74,18 @@ def region_links(sets: Sequence[np.ndarray], percent: int) -> Iterator[tuple[int
             regions += [region[cell] for cell in cells.T if cell.sum() > 1]
             continue
         _, linked = compare(members, np.arange(len(members)), percent)
-        waiting = linked.sum(axis=1) > 1
-        while waiting.any():
-            first, *others = np.flatnonzero(component := reachable(linked, waiting.argmax()))
-            yield from ((region[first], region[other]) for other in others)
-            waiting &= ~component
+        yield region[np.argwhere(np.triu(linked, 1)) if every_pair else _stars(linked)]
+
+
+def _stars(linked: np.ndarray) -> np.ndarray:
+    """Pairs that tie each node to the first of its component."""
+    nodes, firsts = np.arange(len(linked)), np.arange(len(linked))
+    waiting = linked.sum(axis=1) > 1
+    while waiting.any():
+        component = reachable(linked, first := waiting.argmax())
+        firsts[component] = first
+        waiting &= ~component
+    return np.column_stack([firsts, nodes])[firsts != nodes]
 
 
 def reachable(linked: np.ndarray, start: int) -> np.ndarray:

@@ -3,7 +3,9 @@
 A table of regions has the columns `region`, `doc_id` and `shingles`, a set of hashes as bytes.
 """
 
-from itertools import groupby
+from collections.abc import Iterator
+from functools import reduce
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -18,34 +20,39 @@ from cardsift.sources.workspace import materialize, release
 # What one task joins at a time: 8 MiB of shingles, or 1,024 short documents.
 REGION_BYTES = 2**23
 _LEAST_DOCUMENT_BYTES = 2**13
+_LINKS_PER_BATCH = 2**16
 
 _COLUMNS = ("region", "doc_id", "shingles")
 
 
-def join_regions(members: DataFrame, percent: int, region_bytes: int = REGION_BYTES) -> DataFrame:
-    """Pairs `a`, `b` that connect exactly the documents which links within regions connect."""
+def join_regions(
+    members: DataFrame, percent: int, region_bytes: int = REGION_BYTES, every_pair: bool = False
+) -> DataFrame:
+    """Pairs `a`, `b` that connect exactly the documents which links within regions connect.
+
+    With `every_pair` they are all those links, some perhaps more than once.
+    """
     found = []
     pending = materialize(members.withColumn("bytes", _bytes()))
     while True:
         crowded = _crowded_regions(pending, region_bytes)
-        found.append(_join_each(pending.join(crowded, "region", "left_anti"), percent))
+        found.append(_join_each(pending.join(crowded, "region", "left_anti"), percent, every_pair))
         if crowded.isEmpty():
-            break
+            release(pending, crowded)
+            return reduce(lambda links, more: links.union(more), found)
         placed = _place_in_cells(pending.join(crowded, "region"), percent)
         release(pending)
-        found.append(materialize(_links_to_core(placed)))
         divisible = _divisible_regions(placed)
+        undivided = placed.join(divisible, "region", "left_anti")
+        if every_pair:
+            undivided = undivided.withColumn("core", F.lit(None))
+        else:
+            found.append(materialize(_links_to_core(undivided)))
+        found.append(_join_each(_tiles(undivided, region_bytes), percent, every_pair))
         cell = F.xxhash64("region", "cell").alias("region")
         cells = placed.join(divisible, "region").withColumn("cell", F.explode("cells"))
-        tiles = _tiles(placed.join(divisible, "region", "left_anti"), region_bytes)
-        found.append(_join_each(tiles, percent))
         pending = materialize(cells.select(cell, "doc_id", "shingles", "bytes"))
         release(placed, crowded, divisible)
-    release(pending, crowded)
-    links = found.pop()
-    for more in found:
-        links = links.union(more)
-    return links
 
 
 def _bytes() -> Column:
@@ -63,15 +70,16 @@ def _crowded_regions(members: DataFrame, region_bytes: int) -> DataFrame:
     return materialize(sized.where("chunks > 1 AND documents > 2").drop("documents"))
 
 
-def _join_each(members: DataFrame, percent: int) -> DataFrame:
-    def join(batches: Batches) -> Batches:
-        pairs = []
+def _join_each(members: DataFrame, percent: int, every_pair: bool) -> DataFrame:
+    def links(batches: Batches) -> Iterator[list[int]]:
         for _, rows in groupby(records(slices(batches, "shingles")), itemgetter(0)):
             _, ids, packed = zip(*rows)
-            if len(ids) > 1:
-                pairs += [(ids[a], ids[b]) for a, b in pivots.region_links(_sets(packed), percent)]
-        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"a": a, "b": b})
+            for pairs in pivots.region_links(_sets(packed), percent, every_pair):
+                yield from np.array(ids)[pairs].tolist()
+
+    def join(batches: Batches) -> Batches:
+        for pairs in batched(links(batches), _LINKS_PER_BATCH):
+            yield pa.record_batch(list(np.array(pairs).T), names=["a", "b"])
 
     together = members.select(*_COLUMNS).repartition("region").sortWithinPartitions(*_COLUMNS[:2])
     return materialize(map_batches(together, join, "a bigint, b bigint"))

@@ -26,11 +26,16 @@ def all_links(sets, percent):
     ]
 
 
-def brute_force(texts, width, percent):
+def shingle_sets(texts, width):
     sets = []
     for words in (words_of(text, lower=True) for text in texts):
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets.append({tuple(words[start : start + width]) for start in starts})
+    return sets
+
+
+def brute_force(texts, width, percent):
+    sets = shingle_sets(texts, width)
     labels = components(len(sets), all_links(sets, percent))
     return [(n, len(found), label) for n, (found, label) in enumerate(zip(sets, labels))]
 
@@ -69,6 +74,16 @@ def test_crowded_regions_are_split_without_losing_links(spark, no_broadcast, mon
     assert_same_rows(found, brute_force(texts, 3, 90))
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    texts = [*families(8), None]
+    sets = shingle_sets(texts, 3)
+    originals = [sets.index(found) for found in sets]
+    links = {(a, b) for a, b in all_links(sets, 85) if originals[a] == a and originals[b] == b}
+    pairs, membership = jaccard.similar_pairs(documents(spark, texts), 3, 85, region_bytes=2**17)
+    assert_same_rows(pairs, links)
+    assert_same_rows(membership, [(original, n) for n, original in enumerate(originals[:-1])])
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(10)]
     texts = [" ".join(words), " ".join(words[:9]), " ".join(words[2:])]
@@ -83,8 +98,11 @@ def test_a_region_is_joined_exactly(seed):
     sets = [
         draw.choice(centres) ^ set(draw.sample(range(90), draw.randrange(5))) for _ in range(90)
     ]
-    found = pivots.region_links([np.array(sorted(one), np.uint64) for one in sets], 85)
-    assert components(len(sets), found) == components(len(sets), all_links(sets, 85))
+    arrays, expected = [np.array(sorted(one), np.uint64) for one in sets], all_links(sets, 85)
+    spanning = [pair for some in pivots.region_links(arrays, 85) for pair in some]
+    every = {tuple(pair) for some in pivots.region_links(arrays, 85, True) for pair in some}
+    assert components(len(sets), spanning) == components(len(sets), expected)
+    assert every == set(expected)
 
 
 def test_only_boundary_documents_are_copied():
