@@ -80,6 +80,9 @@ class _Page:
         byline = self._part("meta", marked=True) if self._chance(0.15) else ""
         if is_tagged and self._chance(0.2):
             title, byline = f"<header>{title}{byline}</header>", ""
+        elif self._chance(0.1):
+            name = self._draw.choice(("entry-header", "article-head", "title", "headline"))
+            title, byline = f'<div class="{name}">{title}{byline}</div>', ""
         count = self._length(1, 120 if self._chance(0.05) else 20)
         longest = self._draw.choice((8, 40, 150, 150) if is_tagged else (80, 150))
         tag = self._draw.choice(("p",) * 12 + ("div", "br"))
@@ -91,6 +94,8 @@ class _Page:
         if self._chance(0.25):
             body = self._element("div", "content", body)
         closing = self._clutter(("meta", "social", "footer", "comments"), 0.08, marked=True)
+        if self._chance(0.08):
+            return title + byline + self._element("article", "content", body + closing, is_tagged)
         return self._element("article", "content", title + byline + body + closing, is_tagged)
 
     def _article_part(self, tag: str, longest: int, first: bool) -> str:
@@ -195,6 +200,8 @@ class _Page:
             name += self._draw.choice(("",) * 6 + ("-content", "-text", "-box"))
             if hint != "content" and self._chance(0.1):
                 name += self._draw.choice((" banner", " top", " bottom", " widget"))
+            elif hint == "content" and tag != "div" and self._chance(0.15):
+                name += self._draw.choice((" has-comments", " top-story", " tags-news", " no-ads"))
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _phrase(self, kind: str, longest: int) -> str:
