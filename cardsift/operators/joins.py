@@ -28,9 +28,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return SaltedRows(rows, on).join(table, how)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's measured size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = _broadcast_limit(table.sparkSession)
+def broadcast_within(table: DataFrame, limit: int) -> DataFrame:
+    """The table, marked for broadcast if it measures at most `limit` bytes. Pass a stored one."""
+    return F.broadcast(table) if fits_broadcast(table, limit) else table
+
+
+def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
+    """Whether the table's measured size is within `limit`, by default the session's threshold."""
+    limit = _broadcast_limit(table.sparkSession) if limit is None else limit
     if limit < 0:
         return False
     size = table.agg(F.sum(_bytes(F.struct(*table.columns), table.schema))).first()[0]
@@ -53,7 +58,7 @@ class SaltedRows:
         # Rows without a key match nothing, so they can go anywhere.
         no_key = reduce(Column.__or__, (F.col(name).isNull() for name in on))
         # The content spreads a key that lies in one input split, and the origin spreads copies.
-        dealt = F.hash(skew.origin(), *map(column, rows.columns))
+        dealt = F.hash(*map(column, rows.columns)).cast("bigint") + skew.origin()
         salt = F.when(no_key, dealt).otherwise(F.pmod(dealt, F.coalesce(_SALTS, F.lit(1))))
         self.rows = self._with_salt(rows, salt)
 

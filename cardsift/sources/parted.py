@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsift import session
 from cardsift.sources import datasets, storage
 
 PART = "part"
@@ -89,12 +90,15 @@ class PartedTable:
     ) -> None:
         """In one step, drop the stored rows of `parts` and add `rows`, each under its `part`.
 
-        Rows that agree in the part and in `spread` are written by one task; by default Spark evens
-        out the tasks. Rows that differ in `separate` do not share a file.
+        Rows that differ in `separate` do not share a file. Those that agree in it, in the part and
+        in `spread` are written by one task; with neither given, Spark evens out the tasks.
         """
         keys = {PART: part.cast("string")} | ({} if separate is None else {"piece": separate})
         filed = rows.withColumns(keys)
-        filed = filed.repartition(*keys, *spread) if spread else filed.hint("rebalance", *keys)
+        if spread or separate is not None:
+            filed = filed.repartition(session.shuffle_partitions(self.spark), *keys, *spread)
+        else:
+            filed = filed.hint("rebalance", *keys)
         change = f"data/{self.version + 1}-{uuid.uuid4().hex}"
         writer = filed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*keys)
         writer.parquet(storage.join(self.path, change))

@@ -158,6 +158,19 @@ def test_salting_spreads_copies_and_null_keys(spark):
     assert largest_share(SaltedRows(rows, ["key"]).rows, "key", "_salt") < 0.05
 
 
+def test_salting_spreads_a_key_that_lies_in_one_input_split(spark):
+    rows = spark.range(0, 6000, numPartitions=1).withColumn("key", F.lit(1))
+    assert largest_share(SaltedRows(rows, ["key"]).rows, "key", "_salt") < 0.05
+
+
+def test_without_a_large_key_the_rows_are_scanned_once(spark, tmp_path):
+    stored = datasets.rewrite_and_read(
+        frame(spark, LAYOUT, made_up_rows("no large key")), str(tmp_path)
+    )
+    running = Timeline(stored, ["card"], ["time", "id"]).with_running(stored, {"amt": SUM})
+    assert plan_of(running).count("FileScan") == 1
+
+
 def test_only_a_table_of_few_bytes_is_broadcast(spark):
     def table(length: int):
         return spark.range(100).select(
