@@ -34,15 +34,7 @@ def write_dataset(
         # small partitions and splits large ones over many tasks.
         rows = rows.hint("rebalance", *partition_by)
     if is_complete(spark, path):
-        parent, _, name = storage.qualified(spark, path).rpartition("/")
-        draft = storage.join(parent, f".{name}-{uuid.uuid4().hex}.draft")
-        try:
-            _write_files(rows, draft, partition_by, compression)
-            _write_files(rows.limit(0), path, partition_by, compression)
-            for written in storage.matches(spark, storage.join(draft, "*")):
-                storage.move(spark, written, storage.join(path, written.rpartition("/")[2]))
-        finally:
-            storage.delete(spark, draft)
+        _replace_files(rows, path, partition_by, compression)
     else:
         _write_files(rows, path, partition_by, compression)
     in_files = [field for field in rows.schema if field.name not in partition_by]
@@ -82,6 +74,24 @@ def stored_schema(spark: SparkSession, path: str) -> StructType:
     return StructType([as_text if field.name == as_text.name else field for field in guessed])
 
 
+def _replace_files(
+    rows: DataFrame, path: str, partition_by: Sequence[str], compression: str
+) -> None:
+    """Write a draft beside the dataset and move it in. A draft that is partly moved is kept."""
+    spark = rows.sparkSession
+    parent, _, name = storage.qualified(spark, path).rpartition("/")
+    draft = storage.join(parent, f".{name}-{uuid.uuid4().hex}.draft")
+    try:
+        _write_files(rows, draft, partition_by, compression)
+    except Exception:
+        storage.delete(spark, draft)
+        raise
+    _write_files(rows.limit(0), path, partition_by, compression)
+    for written in storage.matches(spark, storage.join(draft, "*")):
+        storage.move(spark, written, storage.join(path, written.rpartition("/")[2]))
+    storage.delete(spark, draft)
+
+
 def _write_files(rows: DataFrame, path: str, partition_by: Sequence[str], compression: str) -> None:
     (
         rows.write.mode("overwrite")
