@@ -5,14 +5,14 @@ level up to its own. Reading probes level after level until one is missing. A co
 never read too low, and the chance of reading it too high falls geometrically with each level.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from cardsift.llm.buffers import offsets_of
 from cardsift.llm.hashing import extend
-from cardsift.llm.ngrams.keys import is_token, shard_of
+from cardsift.llm.ngrams.keys import by_shard, is_token, shard_of
 
 # All bits of an entry lie in one 64-bit word. About 1 probe in 200 is then a false positive.
 BITS_PER_ENTRY = 16
@@ -25,12 +25,12 @@ TYPICAL_COUNT = np.concatenate([[0], np.sqrt(_LEVEL_STARTS[:-1] * (_LEVEL_STARTS
 
 
 class Shard(NamedTuple):
-    """The filter for one range of keys, and the exact counts of the single tokens among them."""
+    """One range of keys: the filter, then its single tokens, then their exact counts."""
 
     shard: int
-    filter: bytes
-    tokens: bytes
-    token_counts: bytes
+    filter_words: int
+    vocabulary: int
+    content: bytes
 
 
 def build_shard(number: int, keys: np.ndarray, counts: np.ndarray) -> Shard:
@@ -43,7 +43,9 @@ def build_shard(number: int, keys: np.ndarray, counts: np.ndarray) -> Shard:
         np.bitwise_or.at(words, places, masks)
         remaining, levels = remaining[levels > level], levels[levels > level]
     single = is_token(keys)
-    return Shard(number, words.tobytes(), keys[single].tobytes(), counts[single].tobytes())
+    return Shard(
+        number, len(words), int(single.sum()), b"".join([words, keys[single], counts[single]])
+    )
 
 
 def level_of(counts: np.ndarray) -> np.ndarray:
@@ -51,18 +53,22 @@ def level_of(counts: np.ndarray) -> np.ndarray:
 
 
 class CountStore:
-    """Any number of a model's shards, ready to be asked about many keys at once."""
-
-    def __init__(self, shards: Iterable[Shard], n_shards: int) -> None:
-        # An empty last shard, beyond all keys, spares the lookups their special cases.
-        closing = Shard(n_shards, bytes(8), b"\xff" * 8, bytes(8))
-        numbers, filters, tokens, counts = zip(*sorted(shards), closing)
-        self._n_shards, self._numbers = n_shards, np.array(numbers)
-        self._sizes = np.array([len(words) // 8 for words in filters], np.uint64)
-        self._starts = offsets_of(self._sizes)
-        self._words = np.frombuffer(b"".join(filters), np.uint64)
-        self._tokens = np.frombuffer(b"".join(tokens), np.uint64)
-        self._counts = np.frombuffer(b"".join(counts), np.int64)
+    """Shards that lie end to end in `words`, ready to be asked about many sorted keys at once.
+
+    `layout` has the first three fields of each shard, in the order in which they lie.
+    """
+
+    def __init__(self, words: np.ndarray, layout: Sequence[Sequence[int]], n_shards: int) -> None:
+        self._words, self._n_shards = words, n_shards
+        # A last entry beyond all keys spares the lookups their special cases.
+        numbers, sizes, vocabularies = np.array([*layout, (n_shards, 0, 0)]).T
+        order, starts = np.argsort(numbers), offsets_of(sizes + 2 * vocabularies)
+        self._numbers, self._starts = numbers[order], starts[order]
+        self._sizes, self._vocabularies = sizes[order], vocabularies[order]
+
+    @classmethod
+    def of(cls, shard: Shard, n_shards: int) -> "CountStore":
+        return cls(np.frombuffer(shard.content, np.uint64), [shard[:3]], n_shards)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key by repeated membership probes; 0 if it was never seen."""
@@ -73,14 +79,22 @@ class CountStore:
         for level in range(1, len(TYPICAL_COUNT)):
             if not len(rising):
                 break
-            places, masks = _entries(keys[rising], level, self._sizes[held[rising]])
-            rising = rising[self._words[self._starts[held[rising]] + places] & masks == masks]
+            own = held[rising]
+            places, masks = _entries(keys[rising], level, self._sizes[own].view(np.uint64))
+            rising = rising[self._words[self._starts[own] + places] & masks == masks]
             found[rising] = level
         return found
 
     def exact_counts(self, tokens: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self._tokens, tokens)
-        return np.where(self._tokens[places] == tokens, self._counts[places], 0)
+        found = np.zeros(len(tokens), np.int64)
+        for shard, asked in zip(*by_shard(tokens, self._n_shards)):
+            own = np.searchsorted(self._numbers, shard)
+            if self._numbers[own] == shard and self._vocabularies[own]:
+                after_filter = self._words[self._starts[own] + self._sizes[own] :]
+                known, counts = after_filter[: 2 * self._vocabularies[own]].reshape(2, -1)
+                places = np.searchsorted(known[:-1], tokens[asked])
+                found[asked] = np.where(known[places] == tokens[asked], counts[places], 0)
+        return found
 
 
 def _entries(keys: np.ndarray, level: int, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,17 +1,18 @@
 """Score texts with an n-gram model.
 
-A model within the broadcast bound is sent to every worker. A larger one stays where it is, and the
-keys travel to its shards and back. Both ways probe the same filter and give the same scores.
+A model within the broadcast bound is sent to every executor as one file, which its workers map into
+memory and share. A larger one stays where it is, and the keys travel to its shards and back. Both
+ways probe the same filter and give the same scores.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +21,10 @@ from cardsift.llm.ngrams.bloom import TYPICAL_COUNT, CountStore, Shard, level_of
 from cardsift.llm.ngrams.keys import by_shard, is_token, ngram_keys, previous
 from cardsift.llm.ngrams.packing import pack_counts, pack_keys, unpack_counts, unpack_keys
 from cardsift.llm.ngrams.training import NgramModel
-from cardsift.llm.workers import Batches, map_batches, records, slices
+from cardsift.llm.workers import Batches, broadcast_file, map_batches, records, slices
 from cardsift.sources.workspace import materialize
 
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 2**30
 
 # A context gets up to this share of the probability, and half of that once seen so many times.
 MAX_CONTEXT_WEIGHT = 0.5
@@ -49,12 +50,22 @@ def score_documents(
     scorer = _Scorer(model.order, model.n_documents, model.n_tokens, model.vocabulary_size)
     if model.size_bytes > broadcast_bytes:
         return _score_by_shuffle(texts, model, scorer)
-    shards = (Shard(*row) for row in records(model.shards.toArrow().to_batches()))
-    store = docs.sparkSession.sparkContext.broadcast(CountStore(shards, model.n_shards))
+    layout, n_shards = [], model.n_shards
+
+    def contents() -> Iterator[bytes]:
+        for shard in model.shards.toLocalIterator():
+            layout.append(shard[:3])
+            yield shard.content
+        # An empty file cannot be mapped.
+        yield bytes(8)
+
+    name = broadcast_file(docs.sparkSession, contents())
 
     def score(batches: Batches) -> Batches:
+        words = np.asarray(np.memmap(SparkFiles.get(name), np.uint64, "r"))
+        store = CountStore(words, layout, n_shards)
         for batch in slices(batches, "text"):
-            yield scorer.score(batch, lambda keys: _ask(store.value, keys))
+            yield scorer.score(batch, lambda keys: _ask(store, keys))
 
     return map_batches(texts, score, _SCORES)
 
@@ -127,12 +138,12 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> D
             yield pa.record_batch({"shard": shards, "slice": names, "content": questions})
 
     def answer(batches: Batches) -> Batches:
-        store = CountStore([], n_shards)
+        store = CountStore(np.empty(0, np.uint64), [], n_shards)
         for batch in slices(batches, "content"):
             answers = []
-            for shard, asker, content, *parts in records([batch]):
+            for shard, asker, content, *sizes in records([batch]):
                 if asker is None:
-                    store = CountStore([Shard(shard, *parts)], n_shards)
+                    store = CountStore.of(Shard(shard, *sizes, content), n_shards)
                 else:
                     levels, counts = _ask(store, unpack_keys(content))
                     replies = {"content": levels.tobytes(), "counts": pack_counts(counts)}

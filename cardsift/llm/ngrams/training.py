@@ -71,20 +71,14 @@ def train_model(
             yield pa.RecordBatch.from_pylist([build_shard(shard, keys, counts)._asdict() | totals])
 
     counted = map_batches(texts, count, "shard bigint, keys binary, counts binary")
-    schema = "shard bigint, filter binary, tokens binary, token_counts binary, n_tokens bigint"
+    schema = "shard bigint, filter_words bigint, vocabulary bigint, content binary, n_tokens bigint"
     gathered = counted.repartition("shard").sortWithinPartitions("shard")
-    sizes = {"vocabulary": F.octet_length("tokens") / 8, "filter_bytes": F.octet_length("filter")}
-    shards = materialize(map_batches(gathered, build, schema).withColumns(sizes))
-    totals = shards.agg(*(F.sum(name) for name in ("n_tokens", *sizes))).first()
-    n_tokens, vocabulary, filter_bytes = (int(total or 0) for total in totals)
+    shards = materialize(map_batches(gathered, build, schema))
+    totals = shards.agg(*map(F.sum, ("n_tokens", "vocabulary", "filter_words"))).first()
+    n_tokens, vocabulary, filter_words = (total or 0 for total in totals)
+    size = 8 * (filter_words + 2 * vocabulary)
     return NgramModel(
-        shards.drop("n_tokens", *sizes),
-        n_shards,
-        filter_bytes + 16 * vocabulary,
-        order,
-        n_documents,
-        n_tokens,
-        vocabulary,
+        shards.drop("n_tokens"), n_shards, size, order, n_documents, n_tokens, vocabulary
     )
 
 

@@ -39,11 +39,23 @@ def ship_library(spark: SparkSession) -> None:
         for file in package.rglob("*.py"):
             archive.write(file, file.relative_to(package.parent))
     path = storage.join(workspace.new_folder(spark, "library"), f"cardsift-{uuid.uuid4().hex}.zip")
-    storage.write_bytes(spark, path, content.getvalue())
+    storage.write_chunks(spark, path, [content.getvalue()])
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
 
 
+def broadcast_file(spark: SparkSession, chunks: Iterable[bytes]) -> str:
+    """Send content to all executors for the rest of the session; return its `SparkFiles` name.
+
+    Unlike a broadcast variable, it is held whole neither by the sender nor by each Python worker.
+    """
+    name = f"{uuid.uuid4().hex}.bin"
+    path = storage.join(workspace.new_folder(spark, "broadcast"), name)
+    storage.write_chunks(spark, path, chunks)
+    spark.sparkContext.addFile(path)
+    return name
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:

@@ -31,7 +31,7 @@ def test_counts_are_never_read_too_low_and_rarely_too_high():
     draw = np.random.default_rng(0)
     keys, unseen = np.sort(draw.integers(0, 2**64, (2, 50_000), np.uint64))
     counts = np.minimum(draw.zipf(1.7, len(keys)), 10**9)
-    store = bloom.CountStore([bloom.build_shard(0, keys, counts)], 1)
+    store = bloom.CountStore.of(bloom.build_shard(0, keys, counts), 1)
     excess = store.levels(keys) - bloom.level_of(counts)
     assert excess.min() == 0 and excess.mean() < 0.01 and store.levels(unseen).mean() < 0.01
     assert np.abs(np.log(bloom.TYPICAL_COUNT[bloom.level_of(counts)] / counts)).max() < 0.21
