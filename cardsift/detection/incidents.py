@@ -24,7 +24,7 @@ def episodes(transactions: DataFrame, gap_seconds: int = 48 * HOUR) -> DataFrame
         "amt",
         "is_fraud",
         cell_of(time, gap_seconds),
-        row_fingerprint(transactions.columns),
+        row_fingerprint(transactions),
     )
     fraud_cells = dated.where(is_fraud()).groupBy(*card_cell).agg(*cell_span(time))
     # An episode has fraud in every cell that it touches, so a row finds its episode by its cell.

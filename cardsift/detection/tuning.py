@@ -21,7 +21,7 @@ _RULE_NAMES = {
 def rule_scores(transactions: DataFrame, rules: Rules) -> DataFrame:
     """Hits, false alarms, misses, precision and recall of each rule, and of 'any' of them."""
     needed = ["cc_num", "trans_num", "unix_time", "amt", "is_fraud", "state"]
-    rows = transactions.select(*needed, row_fingerprint(transactions.columns))
+    rows = transactions.select(*needed, row_fingerprint(transactions))
     flagged = screening.add_flags(rows, rules)
     flags = [flag for flag in _RULE_NAMES if flag in flagged.columns]
     raised = {_RULE_NAMES[flag]: F.col(flag) == 1 for flag in flags}

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.parsing import column
@@ -16,9 +16,14 @@ def text_fingerprint(names: Sequence[str]) -> Column:
     return _digest(F.array(*(F.coalesce(column(name), F.lit("")) for name in names)))
 
 
-def row_fingerprint(names: Sequence[str]) -> Column:
-    """Equal for equal values of any type in these columns."""
-    return _digest(F.struct(*(column(name).alias(str(place)) for place, name in enumerate(names))))
+def row_fingerprint(rows: DataFrame) -> Column:
+    """Equal for rows with equal values of any type in all columns."""
+    # Adding zero turns -0.0 into 0.0, which it equals although it is spelled differently.
+    values = (
+        column(name) + 0.0 if kind in ("double", "float") else column(name)
+        for name, kind in rows.dtypes
+    )
+    return _digest(F.struct(*(value.alias(str(place)) for place, value in enumerate(values))))
 
 
 def _digest(content: Column) -> Column:

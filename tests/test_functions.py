@@ -101,7 +101,7 @@ def test_fingerprints_tell_where_a_value_stands(spark):
 def test_row_fingerprints_agree_with_distinct(spark):
     values = product((None, "", "x"), (None, "", "x"), (None, 0, 1), (None, 0, 1), (0.0, -0.0, 1.0))
     rows = frame(spark, "a string, b string, c int, d int, e double", [*values] * 2)
-    prints = rows.select(row_fingerprint(rows.columns))
+    prints = rows.select(row_fingerprint(rows))
     assert prints.distinct().count() == rows.distinct().count() == 3**4 * 2
 
 
