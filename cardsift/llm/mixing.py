@@ -17,12 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.expressions import text_or_empty, whole_quotient, word_count
+from cardsift.operators.joins import broadcast_within
 from cardsift.operators.running import with_total_before
 from cardsift.sources.workspace import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 """A weight per source name, 0 for others; or weights that repeat over the sources by name."""
 
+# Decisions of up to this size are sent to the texts. Beyond it, the texts are shuffled to them.
+BROADCAST_BYTES = 32 * 2**20
+
 _NUMBERS_PER_ROW = 2**16
 
 
@@ -116,7 +120,8 @@ def mix_documents(docs: DataFrame, weights: Weights, **options: float) -> DataFr
     copies = F.round(F.try_divide("taken", "size")).cast("int").alias("copies")
     chosen = plan_mix(docs, weights, **options).taken().select(document, copies)
     rows = docs.select(document, F.struct("*").alias("row"))
-    joined = rows.join(materialize(chosen.where(F.col("copies") > 0)), "document")
+    chosen = materialize(chosen.where(F.col("copies") > 0))
+    joined = rows.join(broadcast_within(chosen, BROADCAST_BYTES), "document")
     return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
