@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsift import session
 from cardsift.llm.buffers import offsets_of
+from cardsift.llm.neighbours.calibration import share_for_recall
 from cardsift.llm.neighbours.quantiser import Quantiser
 from cardsift.llm.workers import Batches, map_batches, records
 from cardsift.sources.workspace import materialize
@@ -56,9 +57,8 @@ class MultiIndex:
         block_rows = min(total // partitions, BLOCK_BYTES // (8 * dimension))
         block_rows = max(block_rows, _LEAST_BLOCK_ROWS)
 
-        asking = _usable(queries).where(
-            F.size("vector") == dimension
-        ).repartition(partitions, "vec_id")
+        asking = _usable(queries).where(F.size("vector") == dimension)
+        asking = asking.repartition(partitions, "vec_id")
         probes = _probes(asking, self.quantiser, self.cell_sizes, budget, block_rows)
         both = self._in_blocks(block_rows).unionByName(probes, allowMissingColumns=True)
         ordered = both.repartition(partitions, "block").sortWithinPartitions(
@@ -83,11 +83,13 @@ def build_index(
     centroids: int = 64,
     recall: float = 0.96,
     k: int = 10,
+    trial_queries: int = 300,
 ) -> MultiIndex:
     """Index every row of `vectors`, which has `vec_id` and `embedding`.
 
-    The codebooks, of up to `centroids` entries each, are fitted on at most `sample_rows` rows. The
-    same sample shows how much of the index a search must visit to reach `recall` among `k`.
+    The codebooks, of up to `centroids` entries each, are fitted on at most `sample_rows` rows. Of
+    these, `trial_queries` are searched by brute force in the whole index, which shows how much of
+    it a search must visit to reach `recall` among `k`.
 
     Rows take no part if the id is null, or if the vector is null, all zero, holds a null or
     non-finite value, or differs from the commonest length. Repeated rows count once, and of
@@ -96,8 +98,8 @@ def build_index(
     usable = materialize(_usable(vectors).groupBy("vec_id").agg(F.min("vector").alias("vector")))
     dimension = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
     usable = usable.where(F.size("vector") == dimension)
-    drawn = usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"]
-    sample = _matrix(drawn.combine_chunks()) if len(drawn) else np.zeros((1, dimension))
+    drawn = usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+    sample = _matrix(drawn["vector"].combine_chunks()) if len(drawn) else np.zeros((1, dimension))
     quantiser = Quantiser.fit(sample, min(centroids, math.isqrt(len(sample) // 4) or 1))
 
     def assign(batches: Batches) -> Batches:
@@ -114,7 +116,9 @@ def build_index(
     sizes = np.zeros(quantiser.n_cells, np.int64)
     for cell, size in entries.groupBy("cell").count().collect():
         sizes[cell] = size
-    return MultiIndex(entries, quantiser, sizes, quantiser.share_for_recall(sample, k, recall))
+    trials = drawn["vec_id"].to_numpy()[:trial_queries], sample[:trial_queries].copy()
+    share = share_for_recall(entries, quantiser, sizes, *trials, k, recall)
+    return MultiIndex(entries, quantiser, sizes, share)
 
 
 def measure_recall(index: MultiIndex, queries: DataFrame, k: int = 10, **options: float) -> float:

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 import numpy as np
 
 _KMEANS_STEPS = 12
-_CALIBRATION_QUERIES = 300
 
 
 @dataclass(frozen=True)
@@ -42,35 +41,24 @@ class Quantiser:
             if column == 0 and row + 1 < len(rows):
                 heapq.heappush(heap, (down[row + 1] + across[0], row + 1, 0))
 
-    def share_for_recall(self, sample: np.ndarray, k: int, recall: float) -> float:
-        """The share of the rows that a search must visit to find `recall` of the `k` nearest.
-
-        It is measured by brute force within the sample. In the whole table neighbours lie closer
-        and are met sooner, so the share errs on the safe side.
-        """
-        cells = self.cells(sample)
-        sizes = np.bincount(cells, minlength=self.n_cells)
-        queries = sample[:_CALIBRATION_QUERIES]
-        needed = []
-        for own, (query, first, second) in enumerate(zip(queries, *self._distances(queries))):
-            distances = _squared_distances(query[None], sample)[0]
-            distances[own] = np.inf
-            order = np.argsort(np.add.outer(first, second).ravel())
-            visited = np.empty(self.n_cells)
-            visited[order] = np.cumsum(sizes[order])
-            needed.extend(visited[cells[np.argsort(distances)[:k]]])
-        return float(np.quantile(needed, recall)) / len(sample)
+    def rows_before(self, query: np.ndarray, cell_sizes: np.ndarray) -> np.ndarray:
+        """For each cell, how many rows a search for `query` has visited when it gets there."""
+        first, second = (half[0] for half in self._distances(query[None]))
+        order = np.argsort(np.add.outer(first, second).ravel())
+        before = np.empty_like(cell_sizes)
+        before[order] = np.cumsum(cell_sizes[order]) - cell_sizes[order]
+        return before
 
     def _distances(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first, second = _halves(vectors)
-        return _squared_distances(first, self.first), _squared_distances(second, self.second)
+        return squared_distances(first, self.first), squared_distances(second, self.second)
 
 
 def _halves(vectors: np.ndarray) -> list[np.ndarray]:
     return np.array_split(vectors, 2, axis=1)
 
 
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Up to a constant for each point, which changes no order."""
     return np.einsum("ij,ij->i", others, others) - 2 * points @ others.T
 
@@ -78,7 +66,7 @@ def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     centroids = points[-count:].copy()
     for _ in range(_KMEANS_STEPS):
-        nearest = _squared_distances(points, centroids).argmin(axis=1)
+        nearest = squared_distances(points, centroids).argmin(axis=1)
         sums, sizes = np.zeros_like(centroids), np.bincount(nearest, minlength=len(centroids))
         np.add.at(sums, nearest, points)
         centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]

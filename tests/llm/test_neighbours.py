@@ -41,6 +41,16 @@ def test_recall_against_brute_force(spark):
     assert neighbours.measure_recall(index, asking) == pytest.approx(recall)
 
 
+def test_a_larger_table_is_searched_in_a_smaller_share(spark):
+    points = np.random.default_rng(2).normal(size=(30_000, 8)).astype(np.float32)
+    table = frame(spark, EMBEDDINGS.schema, enumerate(points.tolist()))
+    small = neighbours.build_index(table.where("vec_id < 1000"), sample_rows=1000)
+    large = neighbours.build_index(table, sample_rows=1000)
+    assert large.visit_share < small.visit_share / 2
+    asking = table.where("vec_id % 100 = 0")
+    assert neighbours.measure_recall(large, asking, least_candidates=0) >= 0.9
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     good = {0: [1.0, 0.0], 7: [1.0, 2.0], 3: [1.0, -2.0], 100: [1.0, 0.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 1.0, 1.0]]
