@@ -1,5 +1,10 @@
 """An exact Jaccard similarity join on word shingles, by pivots in metric space."""
 
-from cardsift.llm.jaccard.join import drop_near_duplicates, similar_pairs, similarity_components
+from cardsift.llm.jaccard.join import (
+    drop_near_duplicates,
+    link_counts,
+    similar_pairs,
+    similarity_components,
+)
 
-__all__ = ["drop_near_duplicates", "similar_pairs", "similarity_components"]
+__all__ = ["drop_near_duplicates", "link_counts", "similar_pairs", "similarity_components"]

@@ -20,6 +20,7 @@ from cardsift.llm.jaccard.regions import REGION_BYTES, join_regions
 from cardsift.llm.jaccard.shingles import learn_order, shingle
 from cardsift.llm.workers import Batches, map_batches, slices
 from cardsift.operators.graph import component_roots
+from cardsift.operators.joins import lookup
 from cardsift.sources.workspace import materialize, release
 
 # Beyond the shingles that a partner may lack, this share of a set is looked at as well. Linked
@@ -74,6 +75,31 @@ def similar_pairs(
     return pairs.distinct(), _membership(profiles, originals)
 
 
+def link_counts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Per distinct `doc_id`, the number `n_links` of other documents that it links with directly.
+
+    Exact copies are counted and never paired, but near copies cost as much as in `similar_pairs`.
+    Null and wordless texts have no links, and rows without an id are left out. Repeated rows count
+    once; of different texts under one id, the one that sorts first counts.
+    """
+    texts = _texts(docs).dropna(subset=["doc_id"])
+    repeated = materialize(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    marked = _broadcast_if_few(repeated)
+    firsts = texts.join(marked, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+    unique = texts.join(marked, "doc_id", "left_anti").union(firsts)
+    pairs, membership = similar_pairs(unique, width, percent)
+    membership = materialize(membership)
+    sets = materialize(membership.groupBy("original").agg(F.count("*").alias("copies")))
+    both_ways = F.array(F.array("a", "b"), F.array("b", "a"))
+    ends = pairs.select(F.explode(both_ways).alias("ends"))
+    partners = ends.select(F.col("ends")[0].alias("own"), F.col("ends")[1].alias("original"))
+    near = lookup(materialize(partners), sets, ["original"]).select("own", "copies")
+    counts = near.union(sets.select("original", F.col("copies") - 1))
+    totals = counts.groupBy(F.col("own").alias("original")).agg(F.sum("copies").alias("n_links"))
+    linked = lookup(membership, materialize(totals), ["original"]).drop("original")
+    return texts.select("doc_id").distinct().join(linked, "doc_id", "left").fillna(0, "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Of each group of `similarity_components`, the document with the smallest id, as it came.
 
@@ -138,9 +164,8 @@ def _originals(profiles: DataFrame) -> DataFrame:
 
 def _membership(profiles: DataFrame, originals: DataFrame) -> DataFrame:
     named = originals.select("fingerprint", F.col("doc_id").alias("original"))
-    return profiles.dropna(subset=["doc_id"]).join(
-        named, "fingerprint"
-    ).select("original", "doc_id")
+    members = profiles.dropna(subset=["doc_id"]).join(named, "fingerprint")
+    return members.select("original", "doc_id")
 
 
 def _shared_entries(originals: DataFrame, percent: int) -> DataFrame:

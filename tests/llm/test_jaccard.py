@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -84,6 +85,14 @@ def test_every_link_between_different_sets_is_listed(spark):
     assert_same_rows(membership, [(original, n) for n, original in enumerate(originals[:-1])])
 
 
+def test_links_are_counted_for_every_document(spark):
+    texts = [*families(9), "a b", "A B", "a  b", "", "", None]
+    ends = Counter(end for link in all_links(shingle_sets(texts, 3), 85) for end in link)
+    rows = [*enumerate(texts), (0, texts[0]), (1, "~ sorts last"), (None, texts[2])]
+    docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows))
+    assert_same_rows(jaccard.link_counts(docs, 3, 85), [(n, ends[n]) for n in range(len(texts))])
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(10)]
     texts = [" ".join(words), " ".join(words[:9]), " ".join(words[2:])]
@@ -121,3 +130,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_documents(spark):
     assert jaccard.drop_near_duplicates(documents(spark, [])).isEmpty()
+    assert jaccard.link_counts(documents(spark, [])).isEmpty()
