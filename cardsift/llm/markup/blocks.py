@@ -52,12 +52,22 @@ HINTS = {
     "social": "follow share sharing social",
 }
 
+# Words that tell nothing, but are often written together with one that does, as in "cookiebar".
+FILLERS = frozenset(
+    "area bar block box col container item left list page panel right section site slot unit user "
+    "wrap wrapper".split()
+)
+
 PATH_FEATURES = (*TAGS, *(f".{hint}" for hint in HINTS), "hidden")
 
 _BIT = {name: 1 << place for place, name in enumerate(PATH_FEATURES)}
 _HINT_BIT = {word: _BIT[f".{hint}"] for hint, words in HINTS.items() for word in words.split()}
+_LONGEST_HINT = max(map(len, _HINT_BIT))
 _CONTAINERS = _BIT["article"] | _BIT["main"]
 
+# The ways in which a page can point out its main text.
+MAIN_MARKS = (_BIT["article"], _BIT["main"], _BIT[".content"])
+
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
     r"""|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)""",
@@ -65,6 +75,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names such as "has-sidebar" or "tag-cookies" describe an element, but not its purpose.
+_DESCRIPTION = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _END_TAG = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE) for name in NEVER_SHOWN}
 _OVERLONG_REFERENCE = re.compile(r"&#0*+[0-9]{8,};?")
@@ -180,9 +192,20 @@ def _hints(attributes: str) -> int:
         if name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             found |= _BIT["hidden"]
         elif name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_PART.findall(value):
-                found |= _HINT_BIT.get(word.lower(), 0)
+            for word in _NAME_PART.findall(_DESCRIPTION.sub("", value)):
+                found |= _word_hints(word.lower())
     return found
 
 
+def _word_hints(word: str) -> int:
+    """The hints of a known word, or of two known words that are written as one."""
+    if word in _HINT_BIT:
+        return _HINT_BIT[word]
+    for cut in range(2, min(len(word), _LONGEST_HINT + 1)):
+        first, second = word[:cut], word[cut:]
+        if all(part in _HINT_BIT or part in FILLERS for part in (first, second)):
+            return _HINT_BIT.get(first, 0) | _HINT_BIT.get(second, 0)
+    return 0
+
+
 _short_hints = lru_cache(maxsize=2**14)(_hints)

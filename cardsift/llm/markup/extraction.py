@@ -15,8 +15,8 @@ from cardsift.llm.markup.features import Leaves
 from cardsift.llm.workers import Batches, map_batches, slices
 
 TRAINING_PAGES = 4000
-EPOCHS = 4
-_PAGES_PER_STEP = 32
+EPOCHS = 6
+_PAGES_PER_STEP = 24
 _HTML_BYTES_AT_ONCE = 2**20
 
 
@@ -57,13 +57,14 @@ def train_labeller(examples: DataFrame, max_pages: int = TRAINING_PAGES) -> lstm
 
 @cache
 def default_labeller() -> lstm.Labeller:
-    """A labeller trained on composed layouts. That takes seconds and always gives the same one."""
+    """A labeller trained on composed layouts. It is trained once, and always alike."""
     return _fit(layouts.labelled_pages(TRAINING_PAGES))
 
 
 def _fit(examples: Iterable[tuple[str, str]]) -> lstm.Labeller:
     parsed = ((leaf_blocks(html), set(text.split("\n"))) for html, text in examples)
-    usable = (page for page in parsed if page[0])
+    # A step takes as long as its longest page, so pages of about the same length go together.
+    usable = sorted((page for page in parsed if page[0]), key=lambda page: len(page[0]))
     batches = [_labelled(pages) for pages in batched(usable, _PAGES_PER_STEP)]
     if not batches:
         raise ValueError("there is no page with text to learn from")

@@ -2,17 +2,19 @@
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 
 from cardsift.llm.buffers import offsets_of
 from cardsift.llm.hashing import hashed_words
-from cardsift.llm.markup.blocks import PATH_FEATURES, Block, Element
+from cardsift.llm.markup.blocks import MAIN_MARKS, PATH_FEATURES, Block, Element
 
 WORD_BUCKETS = 128
 _PATHS = 4
-_MEASURES = 14
+_MEASURES = 19
 WIDTH = _PATHS * len(PATH_FEATURES) + _MEASURES + WORD_BUCKETS
 
 # Elements that hold a piece of running text rather than a part of the page.
@@ -21,6 +23,7 @@ _TEXT_ELEMENTS = frozenset(
 )
 _SENTENCE_ENDS = tuple(".!?…。\"”'")
 _FARTHEST_CONTAINER = 6
+_PROSE_CHARS = 60
 
 
 class Leaves:
@@ -57,7 +60,9 @@ class Leaves:
 
 def _measures(page: Sequence[Block]) -> Iterator[tuple]:
     """How each block and the element around it stand among the rest of the page."""
-    containers = [_container(block.element) for block in page]
+    ancestries = [_ancestry(block.element) for block in page]
+    blocks_within = Counter(element for ancestry in ancestries for element in ancestry)
+    containers = [_container(ancestry, blocks_within) for ancestry in ancestries]
     prose, links, members, around = Counter(), Counter(), Counter(), Counter()
     for block, container in zip(page, containers):
         own_chars = max(len(block.text) - block.link_chars, 0)
@@ -67,9 +72,14 @@ def _measures(page: Sequence[Block]) -> Iterator[tuple]:
         members[container] += 1
     total, most = prose.total() or 1, max(prose.values(), default=0) or 1
     titled = {container for block, container in zip(page, containers) if block.element.name == "h1"}
+    marks = reduce(or_, (block.element.path for block in page), 0)
+    title, story = _story(page, ancestries)
     depth, before = 0, None
-    for block, container in zip(page, containers):
+    for place, (block, container) in enumerate(zip(page, containers)):
         yield (
+            *(bool(marks & mark & ~block.element.path) for mark in MAIN_MARKS),
+            place < title,
+            story in ancestries[place],
             min(block.link_chars / len(block.text), 1),
             block.text.endswith(_SENTENCE_ENDS),
             min(block.closed, 6) / 3,
@@ -85,9 +95,37 @@ def _measures(page: Sequence[Block]) -> Iterator[tuple]:
         depth, before = block.element.depth, container
 
 
-def _container(element: Element) -> Element:
-    for _ in range(_FARTHEST_CONTAINER):
-        if element.name not in _TEXT_ELEMENTS:
-            break
-        element = element.parent
-    return element
+def _ancestry(element: Element) -> list[Element]:
+    """The element and its nearest ancestors, from the inside out."""
+    ancestry = [element]
+    while len(ancestry) <= _FARTHEST_CONTAINER and ancestry[-1].parent:
+        ancestry.append(ancestry[-1].parent)
+    return ancestry
+
+
+def _container(ancestry: Sequence[Element], blocks_within: Counter[Element]) -> Element:
+    """The nearest part of the page that the block shares with others; mere wrappers are skipped."""
+    parts = (e for e in ancestry if e.name not in _TEXT_ELEMENTS and blocks_within[e] > 1)
+    return next(parts, ancestry[-1])
+
+
+def _story(
+    page: Sequence[Block], ancestries: Sequence[Sequence[Element]]
+) -> tuple[int, Element | None]:
+    """The place of the likely title, and the element that it shares with the prose after it.
+
+    That title is the last h1 that prose follows. Without one, the first such h2 has to do.
+    """
+    headings: dict[str, tuple[int, int]] = {}
+    waiting: dict[str, int] = {}
+    for place, block in enumerate(page):
+        name = block.element.name
+        if name == "h1" or (name == "h2" and name not in headings):
+            waiting[name] = place
+        elif waiting and len(block.text) - block.link_chars >= _PROSE_CHARS:
+            headings |= {name: (heading, place) for name, heading in waiting.items()}
+            waiting = {}
+    if not headings:
+        return 0, None
+    title, prose = headings[min(headings)]
+    return title, next((e for e in ancestries[title] if e in ancestries[prose]), None)

@@ -6,6 +6,7 @@ nonsense, so the labeller learns from structure and carries over to any language
 
 import random
 from collections.abc import Callable, Iterator
+from itertools import batched
 from string import ascii_lowercase
 
 from cardsift.llm.markup.blocks import HINTS
@@ -55,6 +56,7 @@ class _Page:
         self._semantic = draw.choice((0, 0, 0.5, 1, 1))
         self._named = draw.choice((0, 0.5, 1, 1))
         self._wordy = draw.choice((0, 0.5, 1))
+        self._has_article_tag = self._chance(self._semantic)
 
     def html(self) -> str:
         before = self._clutter(BEFORE, 0.5)
@@ -63,17 +65,25 @@ class _Page:
             inner = self._clutter(BEFORE[2:], 0.15) + article + self._clutter(AFTER[:4], 0.35)
             article = self._element("main", "content", inner)
         if self._chance(0.1):
-            article = f"<table><tr><td>{self._part('navigation')}<td>{article}</table>"
+            article = self._in_table(article)
         body = before + article + self._clutter(AFTER, 0.35) + self._clutter(("footer",), 0.8)
         for _ in range(self._draw.choice((0, 0, 1, 2))):
-            name = self._draw.choice((*NEUTRAL_NAMES, "main", "content", "has-sidebar"))
+            name = self._draw.choice((*NEUTRAL_NAMES, "main", "content", "sidebar-left"))
             body = f'<div class="{name}">{body}</div>'
         if self._chance(0.02):
             body = f"<form>{body}</form>"
         return f"<html><body>{body}</body></html>"
 
+    def _in_table(self, article: str) -> str:
+        def row(kind: str, longest: int) -> str:
+            return f"<tr><td>{self._phrase(kind, longest)}</tr>" if self._chance(0.6) else ""
+
+        left, right = self._links("navigation", 2), self._clutter(("sidebar", "advert"), 0.3)
+        middle = f"<tr><td>{left}<td>{article}<td>{right}</tr>"
+        return f"<table>{row('header', 6)}{middle}{row('footer', 15)}</table>"
+
     def _article(self) -> str:
-        is_tagged = self._chance(self._semantic)
+        is_tagged = self._has_article_tag
         title = ""
         if self._chance(0.9):
             title = self._main(self._draw.choice(("h1",) * 6 + ("h2",)), 1, 14)
@@ -87,17 +97,27 @@ class _Page:
         longest = self._draw.choice((8, 40, 150, 150) if is_tagged else (80, 150))
         tag = self._draw.choice(("p",) * 12 + ("div", "br"))
         parts = [self._article_part(tag, longest, first=not place) for place in range(count)]
-        if self._chance(0.1):
-            starts = range(0, count, 3)
-            parts = [f"<section>{''.join(parts[start : start + 3])}</section>" for start in starts]
-        body = "".join(parts)
+        in_sections = self._chance(0.3)
+        if in_sections and self._chance(0.5):
+            title, byline, parts[0] = "", "", title + byline + parts[0]
+        body = self._in_sections(parts) if in_sections else "".join(parts)
         if self._chance(0.25):
             body = self._element("div", "content", body)
-        closing = self._clutter(("meta", "social", "footer", "comments"), 0.08, marked=True)
+        closing = self._clutter(("meta", "social", "footer", "comments"), 0.12, marked=True)
+        if not (is_tagged or in_sections) and tag == "p" and self._chance(0.2):
+            return title + byline + body + closing
         if self._chance(0.08):
             return title + byline + self._element("article", "content", body + closing, is_tagged)
         return self._element("article", "content", title + byline + body + closing, is_tagged)
 
+    def _in_sections(self, parts: list[str]) -> str:
+        """The parts in wrappers of one or several, with now and then clutter between these."""
+        tag, name = self._draw.choice(("section", "div", "div")), self._draw.choice(NEUTRAL_NAMES)
+        sections = ["".join(some) for some in batched(parts, self._draw.choice((1, 1, 2, 3, 5)))]
+        for _ in range(self._draw.choice((1, 1, 2))):
+            sections = [f'<{tag} class="{name}">{section}</{tag}>' for section in sections]
+        return "".join(section + self._clutter(WITHIN, 0.06, marked=True) for section in sections)
+
     def _article_part(self, tag: str, longest: int, first: bool) -> str:
         def several(make: Callable[[], str]) -> str:
             return "".join(make() for _ in range(self._draw.randint(2, 4)))
@@ -117,6 +137,7 @@ class _Page:
             f"<tr>{several(lambda: self._main('td', 1, 8))}</table>",
             lambda: f"<div hidden>{self._text(2, 40)}</div>",
             *[lambda: self._part(self._draw.choice(WITHIN), marked=True)] * 3,
+            *[lambda: self._lone_note(self._draw.choice(("advert", "advert", "notice")))] * 2,
         )
         return self._draw.choice(makers)()
 
@@ -141,18 +162,27 @@ class _Page:
         """One piece of clutter. If `marked`, its tag or its class gives it away."""
         is_tagged = kind in SEMANTIC_TAGS and self._chance(self._semantic * 0.8)
         is_named = (marked and not is_tagged) or self._chance(self._named)
-        longest = 90 if is_tagged or is_named else 30
-        heading = f"<h3>{self._phrase(kind, 4)}</h3>" if self._chance(0.3) else ""
+        longest = 90 if is_tagged or is_named or self._has_article_tag else 40
+        level = self._draw.choice(("h2", "h2", "h3", "h3", "h4", "div"))
+        heading = f"<{level}>{self._phrase(kind, 4)}</{level}>" if self._chance(0.4) else ""
         if kind == "comments":
             inner = heading + "".join(self._comment(is_named) for _ in range(self._length(1, 8)))
         elif kind == "form":
             label, button = self._phrase(kind, 5), self._phrase(kind, 2)
-            inner = f"{self._note(kind, 20)}<label>{label}</label><input><button>{button}</button>"
+            field = f"<label>{label}</label><input><button>{button}</button>"
+            inner = heading + self._note(kind, 20) + field
         elif kind in ("navigation", "social"):
             inner = self._links(kind, 2)
+            if not marked and self._chance(0.15):
+                return f"{inner}<hr>"
+            inner = heading * self._chance(0.3) + inner
         elif kind == "header":
             tag = self._draw.choice(("h1", "div", "div", "p"))
-            inner = f"<{tag}>{self._phrase(kind, 5)}</{tag}>" + self._clutter(("navigation",), 0.5)
+            motto = self._note(kind, 12) if self._chance(0.3) else ""
+            inner = f"<{tag}>{self._phrase(kind, 5)}</{tag}>{motto}"
+            inner += self._clutter(("navigation",), 0.5)
+        elif kind == "sidebar" and self._chance(0.25):
+            inner = heading + self._teasers()
         else:
             notes = "".join(self._note(kind, longest) for _ in range(self._length(1, 3)))
             links = self._links(kind, 9) if self._chance(0.7 if kind == "sidebar" else 0.2) else ""
@@ -162,12 +192,26 @@ class _Page:
         tag = SEMANTIC_TAGS.get(kind, "div")
         return self._element(tag, kind, inner, is_tagged, is_named)
 
+    def _lone_note(self, kind: str) -> str:
+        """Clutter that reads like a paragraph of the article; only its class gives it away."""
+        return self._element("div", kind, f"<p>{self._text(5, 60)}</p>", is_named=True)
+
+    def _teasers(self) -> str:
+        """Linked titles of other articles, each with its opening words."""
+        tag = "article" if self._chance(self._semantic) else self._draw.choice(("div", "li"))
+        level = self._draw.choice(("h2", "h3", "h3", "h4"))
+        titles = (f"<a href=/>{self._text(3, 10)}</a>" for _ in range(self._length(2, 6)))
+        return "".join(
+            f"<{tag}><{level}>{title}</{level}><p>{self._text(8, 40)}</p></{tag}>"
+            for title in titles
+        )
+
     def _comment(self, is_named: bool) -> str:
         author = f"<div>{self._text(1, 2, sentence=False)} {self._phrase('comments', 2)}</div>"
-        longest = 110 if is_named else 50
+        longest = 110 if is_named or self._has_article_tag else 60
         body = "".join(f"<p>{self._text(3, longest)}</p>" for _ in range(self._length(1, 3)))
         if is_named and self._chance(0.3):
-            return body
+            return self._draw.choice((body, f"<article>{body}</article>"))
         if is_named and self._chance(0.3):
             author, body = "", f'<div class="comment-content">{body}</div>'
         tag = self._draw.choice(("div", "div", "li", "article") if is_named else ("div", "li"))
@@ -201,7 +245,7 @@ class _Page:
             if hint != "content" and self._chance(0.1):
                 name += self._draw.choice((" banner", " top", " bottom", " widget"))
             elif hint == "content" and tag != "div" and self._chance(0.15):
-                name += self._draw.choice((" has-comments", " top-story", " tags-news", " no-ads"))
+                name += self._draw.choice((" comments-open", " top-story", " tags-news", " ads-on"))
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _phrase(self, kind: str, longest: int) -> str:

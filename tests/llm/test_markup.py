@@ -36,6 +36,26 @@ HAND_WRITTEN = (
     "<div class=d4>© Coast Courier. All rights reserved.</div>",
     f"<table><tr><td>{MENU}<td>{BODY}</table><form><label>Email</label><button>Go</button></form>",
 )
+PARAGRAPHS = [f"<p>{paragraph}</p>" for paragraph in STORY[1:]]
+TEASER = f"<article><h3><a href=/t>The ferry that never came</a></h3>{REMARK}</article>"
+DECEPTIVE = {
+    "heading of the comments": f"<main><article>{BODY}</article>"
+    f"<section class=comments><h2>Your say</h2>{REMARK * 4}</section></main>",
+    "comments within the article": f"<nav>{MENU}</nav><article>{BODY}<section id=comments>"
+    f"<h2>Your say</h2>{f'<article>{REMARK * 2}</article>' * 8}</section></article>",
+    "teasers": f"<header>{MENU}</header><div><article>{BODY}</article>"
+    f"<section class=more><h2>Elsewhere</h2>{TEASER * 4}</section></div>",
+    "unnamed prose beside the article": f"<div class=u1>{REMARK}</div><nav>{MENU}</nav>"
+    f"<article>{BODY}</article><div class=u2>{REMARK * 3}</div>",
+    "names written as one word": f"<div class=cookiebar>{REMARK}</div><div class=mainmenu>{MENU}"
+    f"</div><div class=articlebody>{BODY}</div><div class=usercomments>{REMARK * 4}</div>",
+    "names that only describe": f"<div class='layout with-sidebar'><div class=topnav>{MENU}</div>"
+    f"<div class='main-col no-ads'>{BODY}</div></div>",
+    "a wrapper for each paragraph": f"<div>{MENU}</div><div><h1>{STORY[0]}</h1>"
+    f"{''.join(f'<div class=blk>{paragraph}</div>' for paragraph in PARAGRAPHS)}</div>",
+    "a table with a top and a bottom row": "<table><tr><td>Coast Courier</tr>"
+    f"<tr><td>{MENU}<td>{BODY}<td>{MENU}</tr><tr><td>© Coast Courier</tr></table>",
+}
 
 
 @pytest.mark.parametrize(
@@ -52,11 +72,19 @@ def test_blocks(html, expected):
     assert [block.text for block in leaf_blocks(html)] == expected
 
 
+@pytest.fixture(scope="module")
+def untrained():
+    """Used once here, so that Arrow's slow first call does not count against an example's time."""
+    labeller = Labeller.untrained()
+    main_texts([BODY], labeller)
+    return labeller
+
+
 @given(
     st.lists(st.sampled_from([*"<>/=\"' a&;#!-", "<p>", "</p>", "<li>", "<svg>", "<td>", "<!--"]))
 )
-def test_any_markup_can_be_labelled(parts):
-    assert len(main_texts(["".join(parts)], Labeller.untrained())) == 1
+def test_any_markup_can_be_labelled(untrained, parts):
+    assert len(main_texts(["".join(parts)], untrained)) == 1
 
 
 def test_gradients_agree_with_finite_differences():
@@ -76,6 +104,20 @@ def test_held_out_layouts():
     assert np.mean(np.array(main_texts(pages, markup.default_labeller())) == expected) > 0.95
 
 
+@pytest.mark.parametrize("layout", DECEPTIVE)
+def test_deceptive_layouts(layout):
+    assert main_texts([DECEPTIVE[layout]], markup.default_labeller()) == ["\n".join(STORY)]
+
+
+@pytest.mark.parametrize(
+    ("name", "same_as"),
+    [("sitefooter", "footer"), ("adbox", "ad"), ("address", "x"), ("post no-ads tag-menu", "post")],
+)
+def test_hints_in_class_names(name, same_as):
+    one, other = (leaf_blocks(f"<div class='{value}'>a")[0] for value in (name, same_as))
+    assert one.element.own == other.element.own
+
+
 def test_pages_of_all_kinds(spark):
     long_lines = [f"Paragraph {n} of a very long story." for n in range(3000)]
     texts = {
