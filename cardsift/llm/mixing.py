@@ -1,8 +1,9 @@
-"""Mix sources to target weights by Sainte-Laguë apportionment of equal blocks of words.
+"""Mix sources to target weights by Sainte-Laguë apportionment of blocks of words.
 
 1. Each source gets a target: its share by weight, but no more than a few passes over its text.
 2. The blocks of the mix go to the sources by highest quotient `target / (2 * blocks won + 1)`.
    They fill the shards in that order, so each shard has whole quotas close to the overall mix.
+   A source competes until its target is met, and its last block is as short as that takes.
 3. A source's documents are laid end to end in a seeded order, pass after pass, and cut into
    blocks. The source hands in as many of them as it has won.
 
@@ -35,6 +36,7 @@ class Mix:
     """A planned mix. Sizes and positions are in words."""
 
     block_size: int
+    """The length of all blocks but the last of each source, which may be shorter."""
     sources: DataFrame
     """Per `source`: `source_no`, `source_size`, `weight` and `target`."""
     blocks: DataFrame
@@ -50,13 +52,13 @@ class Mix:
 
     def spans(self) -> DataFrame:
         """What the blocks hold: `n_words` of a document, from its word `first_word` on."""
-        passes = self.documents.where(F.col("size") > 0).withColumn(
+        passes = self.documents.withColumn(
             "pass_no", F.explode(F.sequence(F.lit(0), F.lit(self.max_passes - 1)))
         )
         begin = F.col("pass_no") * F.col("source_size") + F.col("start")
-        end = begin + F.col("size")
+        end = F.least(begin + F.col("size"), _words_due())
         touched = _with_numbers(
-            passes,
+            passes.where(begin < end),
             "block",
             whole_quotient(begin, self.block_size),
             whole_quotient(end - 1, self.block_size),
@@ -90,12 +92,14 @@ def plan_mix(
     blocks_per_source: int = 1024,
     blocks_per_shard: int = 256,
     seed: int = 0,
+    max_block_size: int = 2048,
 ) -> Mix:
     """Plan a mix of `share` times the words in `docs`, which has `doc_id`, `text` and `source`.
 
-    The block size follows the corpus, so that an average source wins `blocks_per_source` blocks and
-    meets its target about that finely. A null text has no words, and the null source is a source
-    that sorts last. Rows of a source that share an id, be it null, form one document. Equal
+    Every source gives its target to the nearest word, and at least one word if the target is
+    positive. The block size follows the corpus up to `max_block_size`, so that an average source
+    wins `blocks_per_source` blocks or more. A null text has no words, and the null source is a
+    source that sorts last. Rows of a source that share an id, be it null, form one document. Equal
     quotients go to the earlier source. Other columns are ignored; an empty table gives no blocks.
     """
     size = F.sum(word_count(text_or_empty("text"))).alias("size")
@@ -104,8 +108,9 @@ def plan_mix(
     n_sources, total = sources.agg(F.count("*"), F.sum("source_size")).first()
     sources = _with_targets(sources, share * (total or 0), max_passes)
     wanted = sources.agg(F.sum("target")).first()[0] or 0.0
-    block_size = max(1, round(wanted) // (blocks_per_source * max(n_sources, 1)))
-    blocks = _apportion(sources, wanted, n_sources, block_size, max_passes)
+    block_size = round(wanted) // (blocks_per_source * max(n_sources, 1))
+    block_size = max(1, min(block_size, max_block_size))
+    blocks = _apportion(sources, block_size, round(wanted / block_size) + n_sources)
     blocks = blocks.withColumn("shard", whole_quotient(F.col("position"), blocks_per_shard))
     return Mix(block_size, sources, blocks, _laid_out(sizes, sources, seed), max_passes)
 
@@ -113,11 +118,13 @@ def plan_mix(
 def mix_documents(docs: DataFrame, weights: Weights, **options: float) -> DataFrame:
     """The rows of `docs`, whole and with all columns, each as often as `plan_mix` takes it.
 
-    The one document per source in which the last block ends is rounded to whole copies. Documents
-    without words are left out.
+    The one document per source in which the last block ends is rounded to whole copies, but not to
+    none if it is all that the source gives. Documents without words are left out.
     """
     document = F.struct("doc_id", "source").alias("document")
-    copies = F.round(F.try_divide("taken", "size")).cast("int").alias("copies")
+    alone = (F.col("taken") > 0) & (F.col("taken") == _words_due())
+    rounded = F.round(F.try_divide("taken", "size")).cast("int")
+    copies = F.greatest(rounded, alone.cast("int")).alias("copies")
     chosen = plan_mix(docs, weights, **options).taken().select(document, copies)
     rows = docs.select(document, F.struct("*").alias("row"))
     chosen = materialize(chosen.where(F.col("copies") > 0))
@@ -150,21 +157,21 @@ def _with_targets(sources: DataFrame, budget: float, max_passes: int) -> DataFra
         level = raised
 
 
-def _apportion(
-    sources: DataFrame, wanted: float, n_sources: int, block_size: int, max_passes: int
-) -> DataFrame:
-    """Rank the sources' quotients and keep as many as the mix has blocks."""
-    n_blocks = round(wanted / block_size)
-    # Rounding moves a source by half a block at most, which bounds what any of them can win.
-    within_reach = F.ceil(F.col("target") * ((n_blocks + n_sources / 2) / (wanted or 1.0)))
-    available = F.ceil(F.col("source_size") * max_passes / block_size)
-    last = F.least(within_reach, available) - 1
-    claims = _with_numbers(sources.where(last >= 0), "block", F.lit(0).cast("bigint"), last)
+def _words_due() -> Column:
+    """The `target` in whole words, of which a positive one gets at least one."""
+    target = F.col("target")
+    return F.greatest(F.round(target).cast("bigint"), (target > 0).cast("bigint"))
+
+
+def _apportion(sources: DataFrame, block_size: int, most_blocks: int) -> DataFrame:
+    """Rank the quotients of all blocks that the sources need to meet their targets."""
+    first, last = F.lit(0).cast("bigint"), whole_quotient(_words_due() - 1, block_size)
+    tasks = most_blocks // _NUMBERS_PER_ROW + 1
+    claims = _with_numbers(sources.where(_words_due() > 0), "block", first, last, tasks)
     quotient = (F.col("target") / (2 * F.col("block") + 1)).alias("quotient")
     order = [F.desc("quotient"), "source_no"]
     quotients = claims.select("source_no", "block", quotient)
-    ranked = with_total_before(quotients, order, F.lit(1), "position")
-    return materialize(ranked.where(F.col("position") < n_blocks).drop("quotient"))
+    return materialize(with_total_before(quotients, order, F.lit(1), "position").drop("quotient"))
 
 
 def _laid_out(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
@@ -180,8 +187,15 @@ def _laid_out(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _with_numbers(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """One row per number from `first` to `last`, made in two steps so that no array is huge."""
+def _with_numbers(
+    rows: DataFrame, name: str, first: Column, last: Column, tasks: int = 1
+) -> DataFrame:
+    """One row per number from `first` to `last`, made in two steps so that no array is huge.
+
+    With several `tasks` the second step is spread over them, for few rows with very many numbers.
+    """
     stretches = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_ROW))))
+    if tasks > 1:
+        stretches = stretches.repartition(tasks)
     end = F.least(last, F.col(name) + _NUMBERS_PER_ROW - 1)
     return stretches.withColumn(name, F.explode(F.sequence(F.col(name), end)))

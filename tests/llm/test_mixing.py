@@ -17,6 +17,12 @@ def corpus(spark, words_by_source):
     return frame(spark, SCHEMA, [(n, "w " * 10, source) for n, source in enumerate(sources)])
 
 
+def skewed_corpus(spark, large):
+    """A source of one document with ten words, and `large` words in each of three others."""
+    texts = [("w " * 1000, source) for source in "abc" for _ in range(large // 1000)]
+    return frame(spark, SCHEMA, [(n, *row) for n, row in enumerate([("w " * 10, "tiny"), *texts])])
+
+
 def test_excess_is_reshared_until_no_target_is_too_high(spark, no_broadcast):
     sizes = {"B": 20, "a": 100, "b": 1000, "é": 500, None: 380}
     taken = mixing.plan_mix(corpus(spark, sizes), (5, 2, 1)).taken()
@@ -30,14 +36,17 @@ def test_blocks_go_to_the_highest_quotients_shard_by_shard(spark):
     weights = {"a": 53, "b": 24, "c": 24, "d": 2}
     docs = corpus(spark, dict.fromkeys("abcde", 1000))
     mix = mixing.plan_mix(docs, weights, blocks_per_source=10, blocks_per_shard=7)
-    won, quotas = Counter(), Counter()
-    for position in range(50):
+    targets = {"a": 2573, "b": 1165, "c": 1165, "d": 97}
+    won, quotas, lengths = Counter(), Counter(), []
+    for position in range(51):
         winner = max(weights, key=lambda name: weights[name] / (2 * won[name] + 1))
+        lengths.append((position, min(100, targets[winner] - 100 * won[winner])))
         won[winner] += 1
         quotas[position // 7, winner] += 1
     assert mix.block_size == 100
     assert_same_rows(mix.quotas(), [(*key, blocks) for key, blocks in quotas.items()])
-    assert_same_rows(mix.spans().groupBy("position").sum("n_words"), [(n, 100) for n in range(50)])
+    assert_same_rows(mix.spans().groupBy("position").sum("n_words"), lengths)
+    assert_same_rows(mix.taken().groupBy("source").sum("taken"), [*targets.items(), ("e", 0)])
 
 
 def test_the_seed_alone_decides_which_words_are_taken(spark):
@@ -61,6 +70,36 @@ def test_whole_documents_are_repeated_or_left_out(spark):
     assert_same_rows(mixed.groupBy("source").count(), [("a", 20), ("b", 10)])
 
 
+def test_one_document_beside_sources_ten_thousand_times_larger(spark, no_broadcast):
+    docs = skewed_corpus(spark, 100_000)
+    found = mixing.plan_mix(docs, (1,)).taken().groupBy("source").sum("taken")
+    assert_same_rows(found, [("tiny", 30), *((name, 99_993) for name in "abc")])
+    mixed = mixing.mix_documents(docs, (1,)).groupBy("source").count()
+    assert_same_rows(mixed, [("tiny", 3), *((name, 100) for name in "abc")])
+
+
+def test_blocks_stop_growing_with_the_corpus(spark):
+    mix = mixing.plan_mix(skewed_corpus(spark, 3_000_000), (1,))
+    blocks = mix.spans().groupBy("position").agg(F.sum("n_words").alias("length"))
+    assert mix.block_size == 2048
+    assert_same_rows(blocks.groupBy("length").count(), [(2048, 3 * 1464), (1721, 3), (30, 1)])
+
+
+def test_blocks_made_by_several_tasks_hold_every_word_once(spark):
+    mix = mixing.plan_mix(skewed_corpus(spark, 70_000), {"a": 1}, max_block_size=1)
+    positions = mix.spans().agg(F.count_distinct("position"), F.max("position"), F.sum("n_words"))
+    assert_same_rows(positions, [(210_000, 209_999, 210_000)])
+
+
+def test_only_a_weight_of_zero_leaves_a_source_out(spark):
+    docs = corpus(spark, dict.fromkeys("abcd", 100))
+    weights = {"a": 1, "b": 1, "c": 0.0001}
+    found = mixing.plan_mix(docs, weights).taken().groupBy("source").sum("taken")
+    assert_same_rows(found, [("a", 200), ("b", 200), ("c", 1), ("d", 0)])
+    mixed = mixing.mix_documents(docs, weights).groupBy("source").count()
+    assert_same_rows(mixed, [("a", 20), ("b", 20), ("c", 1)])
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_no_words(spark, texts):
     taken = mixing.plan_mix(documents(spark, texts), (1,)).taken()
