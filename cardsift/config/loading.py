@@ -1,15 +1,22 @@
-"""Read a configuration file in TOML, JSON or YAML."""
+"""Read a configuration file in TOML, JSON or YAML, from this machine or from a storage URI."""
 
 import json
+import re
 import tomllib
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
+
+from cardsift.session import open_session
+
 try:
     import yaml
 except ImportError:
     yaml = None
 
+_URI = re.compile(r"[A-Za-z][A-Za-z0-9+.-]+:/")
+
 
 class ConfigError(ValueError):
     """A configuration file asks for something that cannot be done."""
@@ -22,16 +29,25 @@ def shipped(name: str) -> Path:
 
 def read_config(path: str | Path) -> dict[str, Any]:
     """Parse a file in the format that its suffix names."""
-    path = Path(path)
+    suffix = Path(path).suffix
     parsers = {".toml": tomllib.loads, ".json": json.loads, ".yaml": _yaml, ".yml": _yaml}
-    if path.suffix not in parsers:
+    if suffix not in parsers:
         raise ConfigError(f"{path}: the name must end in one of {', '.join(parsers)}")
-    content = parsers[path.suffix](path.read_text(encoding="utf-8"))
+    content = parsers[suffix](_text(str(path)))
     if not isinstance(content, dict):
         raise ConfigError(f"{path}: expected names with values at the top level")
     return content
 
 
+def _text(path: str) -> str:
+    if not _URI.match(path):
+        return Path(path).read_text(encoding="utf-8")
+    try:
+        return "".join(text for (text,) in open_session().read.text(path, wholetext=True).take(1))
+    except AnalysisException as error:
+        raise FileNotFoundError(f"no file at {path}") from error
+
+
 def _yaml(text: str) -> Any:
     if yaml is None:
         raise ConfigError("YAML files need PyYAML; install it, or use TOML or JSON")

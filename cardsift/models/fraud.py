@@ -106,7 +106,7 @@ def score_stream(
     output are scored alike.
     """
     path = job.path("model")
-    if not datasets.is_complete(job.spark, path):
+    if not datasets.Dataset(job.spark, path).exists():
         scorecard.train(with_row_features(history, ["is_fraud"])).save(path)
     model = Scorecard.load(job.spark, path)
     # The id is wrapped so that typing leaves it as delivered.

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_COPIES_AT_ONCE = 2**16
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a local relation. Spark would start Python workers to read a plain list."""
@@ -21,6 +23,14 @@ def labels(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
 
 
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row so many `times`, made in two steps so that no array is huge."""
+    starts = F.sequence(F.lit(0), times - 1, F.lit(_COPIES_AT_ONCE))
+    stretch = F.sequence(F.lit(1), F.least(times - F.col("_start"), F.lit(_COPIES_AT_ONCE)))
+    started = rows.where(times > 0).withColumn("_start", F.explode(starts))
+    return started.withColumn("_copy", F.explode(stretch)).drop("_start", "_copy")
+
+
 def with_empty_days(days: DataFrame) -> DataFrame:
     """Complete a table of one row per `day` with rows of zeros for the days in between."""
     eve_of_next = F.date_sub(F.lead("day").over(Window.orderBy("day")), 1)

@@ -1,11 +1,12 @@
 """The daily close: admit deliveries, merge them, apply verdicts, trim outliers and publish.
 
-Merged rows and verdicts are kept between runs in hash buckets, so a run needs only what is new and
-rewrites only the buckets that this touches. Merging the same rows again changes nothing, which
-makes every step safe to repeat after a stop.
+Merged rows and verdicts are kept between runs, so a run needs only what is new and adds only what
+this changes. Deliveries count as taken in the same step in which their rows are merged, and merging
+the same verdicts again changes nothing, so every step is safe to repeat after a stop. The result is
+a new version of the published dataset; until that is complete, readers see the one before.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.config import Rules, Schema
@@ -15,9 +16,10 @@ from cardsift.operators import cleaning
 from cardsift.operators.conform import conform
 from cardsift.operators.ranking import top_per_group
 from cardsift.plans import corrections, curation
+from cardsift.plans.incremental import Ledger
 from cardsift.sources import datasets, storage
 from cardsift.sources.batches import BatchFolder
-from cardsift.sources.parted import PartedTable, bucket_count, bucket_of, parts_of
+from cardsift.sources.layered import LayeredTable
 from cardsift.sources.workspace import materialize, release
 
 # Which of several versions of a transaction stays: the greatest in this order.
@@ -34,22 +36,20 @@ class DailyClose:
         self._spark, self._rules, self._schema = spark, rules, schema
         self.published_path = storage.join(folder, "published")
         self.held = BatchFolder(spark, storage.join(folder, "held"))
-        self._ledger = BatchFolder(spark, storage.join(folder, "ledger"))
-        self._merged = PartedTable(spark, storage.join(folder, "merged"))
-        self._verdicts = PartedTable(spark, storage.join(folder, "verdicts"))
+        self._ledger = Ledger(spark, storage.join(folder, "ledger"), self._loads)
+        self._merged = LayeredTable(spark, storage.join(folder, "merged"), "trans_num")
+        self._verdicts = LayeredTable(spark, storage.join(folder, "verdicts"), "trans_num")
 
     def run(self, history: DataFrame, delivered: DataFrame, updates: DataFrame) -> DataFrame:
         """Close the day and report on it. `history` is read by the first run only.
 
         A delivery must be complete when it is first offered; later offers of its file are ignored.
         """
-        if not self._merged.exists:
+        if not self._merged.exists():
             arrival = {"source_file": F.lit(""), "delivered_at": F.lit(None).cast("timestamp")}
-            start = cleaning.for_publication(history).withColumns(arrival)
-            buckets = bucket_count(history.count())
-            self._merged.replace((), _one_per_id(start), _bucket(buckets), buckets=buckets)
+            self._merged.start(_one_per_id(cleaning.for_publication(history).withColumns(arrival)))
         self._take_deliveries(delivered)
-        corrections.keep_latest_verdicts(self._verdicts, updates, self._merged.notes["buckets"])
+        corrections.keep_latest_verdicts(self._verdicts, updates)
         self._publish()
         return self.report()
 
@@ -60,30 +60,31 @@ class DailyClose:
         return published.groupBy("category").agg(*fraud_counts(), relabelled, amount)
 
     def _take_deliveries(self, delivered: DataFrame) -> None:
-        if self._ledger.numbers():
-            delivered = delivered.join(self._ledger.read(), "source_file", "left_anti")
+        delivered = self._ledger.unloaded(delivered)
         marked = cleaning.mark_incomplete(conform(delivered, self._schema), self._rules)
         passed = F.col("rows_dropped") * ROWS_PER_TOLERATED_FAULT <= F.col("rows_in")
         counted = marked.groupBy("source_file").agg(*cleaning.intake_counts())
         files = materialize(counted.withColumn("passed", passed))
-        if not files.isEmpty():
-            number = self._ledger.next_number()
+        number = len(self._loads())
+        if self._ledger.begin(number, files):
             self.held.write(
                 number, delivered.join(files.where("NOT passed"), "source_file", "semi")
             )
             admitted = delivered.join(files.where("passed"), "source_file", "semi")
-            self._merge(cleaning.usable_rows(admitted, self._schema, self._rules), files)
-            self._ledger.write(number, files)
+            self._merge(cleaning.usable_rows(admitted, self._schema, self._rules), number)
         release(files)
 
-    def _merge(self, usable: DataFrame, files: DataFrame) -> None:
-        bucket = _bucket(self._merged.notes["buckets"])
-        arrived = materialize(usable.select(self._merged.read(()).columns))
-        touched = parts_of(arrived, bucket)
-        # A stopped run may have merged these files already.
-        stored = self._merged.read(touched).join(files, "source_file", "left_anti")
-        self._merged.replace(touched, _one_per_id(arrived.unionByName(stored)), bucket)
-        release(arrived)
+    def _merge(self, usable: DataFrame, number: int) -> None:
+        """Store the arrived rows that have no id, or that beat the stored row of theirs."""
+        arrived = materialize(usable.select(self._merged.columns()))
+        ids = materialize(arrived.select("trans_num").dropna().distinct())
+        stored = self._merged.read(ids).withColumn("is_new", F.lit(False))
+        best = _one_per_id(arrived.withColumn("is_new", F.lit(True)).unionByName(stored))
+        self._merged.replace(best.where("is_new").drop("is_new"), loads=number + 1)
+        release(arrived, ids)
+
+    def _loads(self) -> range:
+        return range(self._merged.dataset.notes().get("loads", 0))
 
     def _publish(self) -> None:
         labels = self._verdicts.read().select("trans_num", "new_label")
@@ -97,14 +98,8 @@ class DailyClose:
         datasets.write_dataset(curated, self.published_path, ["category"])
 
 
-def _bucket(buckets: int) -> Column:
-    """Rows without an id are filed by their content, so a repeated run meets them again."""
-    own = F.concat_ws(" ", "source_file", "cc_num", "amt")
-    return bucket_of(F.coalesce(empty_as_null(F.col("trans_num")), own), buckets)
-
-
 def _one_per_id(rows: DataFrame) -> DataFrame:
     has_id = empty_as_null(F.col("trans_num")).isNotNull()
-    order = [*PRECEDENCE, *sorted(name for name in rows.columns if name not in PRECEDENCE)]
+    order = [*PRECEDENCE, *sorted(set(rows.columns) - {*PRECEDENCE, "is_new"})]
     best = top_per_group(rows.where(has_id), ["trans_num"], [F.desc(name) for name in order], 1)
     return best.drop("position").unionByName(rows.where(~has_id))

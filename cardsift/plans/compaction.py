@@ -1,56 +1,104 @@
-"""Merge the small files that daily loads leave in each category into a few large ones."""
+"""Merge the small files that loads leave in each partition of a dataset into few large ones."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsift import session
+from cardsift.config import ConfigError
 from cardsift.functions.clock import utc_date
 from cardsift.functions.measures import fraud_counts, total
+from cardsift.functions.parsing import column
 from cardsift.layout import TIME
-from cardsift.sources.parted import PartedTable
-from cardsift.sources.workspace import checkpoint
+from cardsift.operators.joins import lookup
+from cardsift.sources import storage
+from cardsift.sources.datasets import Dataset, Version
+from cardsift.sources.workspace import materialize, release
 
 ROWS_PER_FILE = 100_000
 
-_FILES_PER_TASK = 8
+_FILE = "_file"
+_ROW = "_row"
+_FIRST_ROW = "_first_row"
+
+
+def compact(dataset: Dataset, rows_per_file: int = ROWS_PER_FILE, force: bool = False) -> Version:
+    """Rewrite the untidy partitions into the fewest files that hold them; return the version.
+
+    A partition is untidy if a file is too large, or if it has over twice as many as it needs. With
+    `force` all are rewritten. No row changes, the other partitions keep their files, and a stop
+    leaves the dataset as it was. Without an untidy partition no version is added.
+    """
+    if rows_per_file < 1:
+        raise ConfigError("a file must be able to hold a row")
+    current = dataset.version()
+    partition = Window.partitionBy("partition")
+    fewest = F.ceil(F.sum("rows").over(partition) / rows_per_file)
+    untidy = (F.max("rows").over(partition) > rows_per_file) | (
+        F.count("*").over(partition) > 2 * fewest
+    )
+    first_row = F.sum("rows").over(partition.orderBy(_FILE)) - F.col("rows")
+    files = materialize(
+        file_sizes(dataset, current)
+        .select(_FILE, first_row.alias(_FIRST_ROW), (untidy | F.lit(force)).alias("untidy"))
+        .where("untidy")
+        .drop("untidy")
+    )
+    folder = _folder_within(dataset, F.col(_FILE))
+    replaced = [name for (name,) in files.select(folder).distinct().collect()]
+    if replaced or force:
+        rows = _one_task_per_file(dataset, replace(current, folders=replaced), files, rows_per_file)
+        current = dataset.refile(current, replaced, rows, rows_per_file)
+    release(files)
+    return current
+
+
+def file_sizes(dataset: Dataset, version: Version) -> DataFrame:
+    """One row per data file that has rows: its `partition` as a struct, and its `rows`."""
+    partition = F.struct(*map(column, version.partition_by)) if version.partition_by else F.lit(0)
+    stored = dataset.scan(version, F.col("_metadata.file_path").alias(_FILE))
+    return stored.groupBy(partition.alias("partition"), _FILE).agg(F.count("*").alias("rows"))
 
 
-def compact(table: PartedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite the categories that have too large files, or over twice as many as they need.
+def compact_and_report(dataset: Dataset, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Compact transactions that are partitioned by category, and expire the superseded files.
 
-    The table is parted by category. No row changes, and a stop leaves the table as it was. The
-    result describes each category as it is stored afterwards, and says how many files it had.
+    The result describes each category as it is stored afterwards, and says how many files it had.
     """
-    before = checkpoint(_file_sizes(table.read()))
-    fewest = F.ceil(F.col("transactions") / rows_per_file)
-    untidy = before.where((F.col("largest") > rows_per_file) | (F.col("files") > 2 * fewest))
-    # Each task ends in one partly filled file, and there are no more tasks than full ones.
-    if tasks := dict(untidy.select("category", F.ceil(fewest / _FILES_PER_TASK)).collect()):
-        by_category = F.map_from_arrays(F.lit(list(tasks)), F.lit(list(tasks.values())))
-        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        task = F.pmod(place, by_category[F.col("category")])
-        table.replace(tasks, table.read(tasks), F.col("category"), [task], rows_per_file)
-        table.expire()
-
-    stored = table.read()
+    category = F.col("partition.category")
+    before = materialize(
+        file_sizes(dataset, dataset.version())
+        .groupBy(category)
+        .agg(F.count("*").alias("files_before"))
+    )
+    compacted = compact(dataset, rows_per_file)
+    dataset.expire()
     loads = F.count_distinct(F.struct(utc_date(F.col(TIME)))).alias("loads")
-    figures = stored.groupBy("category").agg(
+    figures = dataset.scan(compacted).groupBy("category").agg(
         *fraud_counts(), total(F.col("amt")).alias("total_amt"), loads
     )
-    after = _file_sizes(stored).select(
-        "category", F.col("files").alias("files_after"), F.col("largest").alias("largest_file_rows")
-    )
-    earlier = before.select("category", F.col("files").alias("files_before"))
-    return figures.join(earlier, "category").join(after, "category")
-
-
-def _file_sizes(stored: DataFrame) -> DataFrame:
-    return (
-        stored.groupBy("category", "_metadata.file_path")
-        .count()
-        .groupBy("category")
-        .agg(
-            F.count("*").alias("files"),
-            F.max("count").alias("largest"),
-            F.sum("count").alias("transactions"),
-        )
+    after = file_sizes(dataset, compacted).groupBy(category).agg(
+        F.count("*").alias("files_after"), F.max("rows").alias("largest_file_rows")
     )
+    return figures.join(before, "category").join(after, "category")
+
+
+def _one_task_per_file(
+    dataset: Dataset, version: Version, files: DataFrame, rows_per_file: int
+) -> DataFrame:
+    """The rows, shuffled so that all those of a new file meet.
+
+    The old files of a partition lie end to end, which numbers its rows without sorting them. Every
+    new file but the last is then full, and a large partition is spread over many tasks.
+    """
+    origin = F.col("_metadata.file_path").alias(_FILE), F.col("_metadata.row_index").alias(_ROW)
+    numbered = lookup(dataset.scan(version, *origin), files, [_FILE], "inner")
+    new_file = F.floor((F.col(_FIRST_ROW) + F.col(_ROW)) / rows_per_file)
+    tasks = session.shuffle_partitions(dataset.spark)
+    shuffled = numbered.drop(_FILE).repartition(tasks, *map(column, version.partition_by), new_file)
+    return shuffled.drop(_ROW, _FIRST_ROW)
+
+
+def _folder_within(dataset: Dataset, file: Column) -> Column:
+    return F.regexp_replace(storage.path_within(dataset.spark, dataset.path, file), r"/?[^/]*\z", "")

@@ -1,7 +1,7 @@
 """Corrections to stored transactions: restated rows and later verdicts.
 
-The table is kept in buckets by `trans_num`, and a run rewrites only the buckets that it changes.
-Readers see the table before the run or after it, never a mixture.
+A run writes only the rows that it changes, as a layer over the stored table. Readers see the table
+before the run or after it, never a mixture.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,8 @@ from cardsift.operators.cleaning import usable_rows
 from cardsift.operators.joins import lookup
 from cardsift.operators.ranking import top_per_group
 from cardsift.sources import datasets
-from cardsift.sources.parted import PartedTable, bucket_count, bucket_of, parts_of
-from cardsift.sources.workspace import checkpoint, materialize
+from cardsift.sources.layered import LayeredTable
+from cardsift.sources.workspace import checkpoint, materialize, release
 
 # Which of several delivered versions of a transaction wins: the greatest in this order.
 PRECEDENCE = ("delivered_at", "amt", "is_fraud", "cc_num")
@@ -28,22 +28,8 @@ def merge_deliveries(
     are 'kept'. Winners keep their `delivered_at`, so an older delivery that is offered later does
     not undo a newer one.
     """
-    stored = stored.drop("action")
-    if "delivered_at" not in stored.columns:
-        stored = stored.withColumn("delivered_at", F.lit(None).cast("timestamp"))
-    has_id = F.col("trans_num").isNotNull()
-    versions = usable_rows(delivered, schema, rules).where(has_id).select(stored.columns)
-    # The other columns settle what PRECEDENCE leaves open, so that every run picks the same row.
-    order = [*PRECEDENCE, *(name for name in stored.columns if name not in PRECEDENCE)]
-    best = top_per_group(versions, ["trans_num"], [F.desc(name) for name in order], 1)
-    known = stored.where(has_id).groupBy("trans_num").agg(
-        F.max("delivered_at").alias("stored_at"), F.lit("updated").alias("action")
-    )
-    winners = materialize(
-        best.join(known, "trans_num", "left")
-        .where(F.col("stored_at").isNull() | (F.col("stored_at") <= F.col("delivered_at")))
-        .select(*stored.columns, F.coalesce("action", F.lit("inserted")).alias("action"))
-    )
+    stored = _with_arrival(stored.drop("action"))
+    winners = materialize(_winners(stored, delivered, rules, schema))
     replaced = winners.where(F.col("action") == "updated").select("trans_num")
     kept = lookup(stored, replaced, ["trans_num"], "left_anti")
     return kept.select(*stored.columns, F.lit("kept").alias("action")).unionByName(winners)
@@ -56,16 +42,16 @@ def upsert(
 
     `action` tells what this run did to each row.
     """
-    table = PartedTable(history.sparkSession, table_path)
-    buckets = table.notes.get("buckets") or bucket_count(history.count())
-    touched, stored = [], history
-    if table.exists:
-        touched = parts_of(delivered.dropna(subset=["trans_num"]), bucket_of("trans_num", buckets))
-        stored = table.read(touched).drop("run")
-    merged = merge_deliveries(stored, delivered, rules, schema)
-    merged = merged.withColumn("run", F.lit(table.version + 1))
-    table.replace(touched, merged, _bucket(buckets), buckets=buckets)
-    action = F.when(F.col("run") == table.version, F.col("action")).otherwise("kept")
+    table = LayeredTable(history.sparkSession, table_path, "trans_num")
+    run = F.lit(table.dataset.next_number())
+    if table.exists():
+        ids = _ids(delivered)
+        stored = table.read(ids).drop("action", "run")
+        table.replace(_winners(stored, delivered, rules, schema).withColumn("run", run))
+        release(ids)
+    else:
+        table.start(merge_deliveries(history, delivered, rules, schema).withColumn("run", run))
+    action = F.when(F.col("run") == run, F.col("action")).otherwise("kept")
     return table.read().withColumn("action", action).drop("run")
 
 
@@ -85,16 +71,17 @@ def latest_verdicts(updates: DataFrame) -> DataFrame:
     )
 
 
-def keep_latest_verdicts(table: PartedTable, updates: DataFrame, buckets: int) -> None:
+def keep_latest_verdicts(table: LayeredTable, updates: DataFrame) -> None:
     """Merge updates into a table of `latest_verdicts`."""
-    bucket = bucket_of("trans_num", buckets)
-    offered = verdicts_of(updates).select("trans_num", "decided_at", "update_id", "is_fraud")
-    touched = parts_of(offered, bucket)
-    if table.exists:
-        offered = offered.unionByName(
-            table.read(touched).withColumnRenamed("new_label", "is_fraud")
-        )
-    table.replace(touched, latest_verdicts(offered), bucket)
+    if not table.exists():
+        table.start(latest_verdicts(updates))
+        return
+    offered = materialize(latest_verdicts(updates))
+    order = F.struct("decided_at", "update_id")
+    known = table.read(offered.select("trans_num")).select("trans_num", order.alias("known"))
+    is_news = F.col("known").isNull() | (order > F.col("known"))
+    table.replace(offered.join(known, "trans_num", "left").where(is_news).drop("known"))
+    release(offered)
 
 
 def relabel(rows: DataFrame, updates: DataFrame) -> DataFrame:
@@ -110,12 +97,7 @@ def relabel(rows: DataFrame, updates: DataFrame) -> DataFrame:
             "decided_at": F.lit(None).cast("timestamp"),
         }
         rows = rows.withColumns(unjudged)
-    fields = {"is_fraud": "new_label", "update_id": "update_id", "decided_at": "decided_at"}
-    newest = {
-        name: F.when(_is_newer(), F.col("verdict")[field]).otherwise(F.col(name))
-        for name, field in fields.items()
-    }
-    return _with_verdict(rows, updates).withColumns(newest).select(rows.columns)
+    return _judged(_with_verdict(rows, updates)).select(rows.columns)
 
 
 def unmatched_verdicts(history: DataFrame, updates: DataFrame) -> DataFrame:
@@ -134,24 +116,54 @@ def apply_verdicts(
 
     Verdicts that match no row are set aside at `unmatched_path`; offer them again later.
     """
-    table = PartedTable(history.sparkSession, table_path)
-    buckets = table.notes.get("buckets") or bucket_count(history.count())
-    bucket, changed = _bucket(buckets), []
-    addressed = stored = history
-    if table.exists:
-        addressed = table.read(parts_of(verdicts_of(updates), bucket_of("trans_num", buckets)))
+    table = LayeredTable(history.sparkSession, table_path, "trans_num")
+    if table.exists():
+        ids = _ids(verdicts_of(updates))
+        addressed = materialize(table.read(ids))
+        datasets.write_dataset(unmatched_verdicts(addressed, updates), unmatched_path)
         outdated = _with_verdict(addressed, updates).where(_is_newer())
-        changed = parts_of(outdated, bucket)
-        stored = table.read(changed)
-    datasets.write_dataset(unmatched_verdicts(addressed, updates), unmatched_path)
-    if changed or not table.exists:
-        table.replace(changed, relabel(stored, updates), bucket, buckets=buckets)
+        table.replace(_judged(outdated).select(addressed.columns))
+        release(ids, addressed)
+    else:
+        datasets.write_dataset(unmatched_verdicts(history, updates), unmatched_path)
+        table.start(relabel(history, updates))
     return table.read()
 
 
-def _bucket(buckets: int) -> Column:
-    """Rows without an id are never corrected, and are spread by their content."""
-    return bucket_of(F.coalesce("trans_num", F.concat_ws(" ", "cc_num", "amt")), buckets)
+def _ids(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select("trans_num").dropna().distinct())
+
+
+def _with_arrival(stored: DataFrame) -> DataFrame:
+    if "delivered_at" in stored.columns:
+        return stored
+    return stored.withColumn("delivered_at", F.lit(None).cast("timestamp"))
+
+
+def _winners(stored: DataFrame, delivered: DataFrame, rules: Rules, schema: Schema) -> DataFrame:
+    """The best delivered version of each id, unless a later one is stored, with its `action`."""
+    has_id = F.col("trans_num").isNotNull()
+    versions = usable_rows(delivered, schema, rules).where(has_id).select(stored.columns)
+    # The other columns settle what PRECEDENCE leaves open, so that every run picks the same row.
+    order = [*PRECEDENCE, *(name for name in stored.columns if name not in PRECEDENCE)]
+    best = top_per_group(versions, ["trans_num"], [F.desc(name) for name in order], 1)
+    known = stored.where(has_id).groupBy("trans_num").agg(
+        F.max("delivered_at").alias("stored_at"), F.lit("updated").alias("action")
+    )
+    return (
+        best.join(known, "trans_num", "left")
+        .where(F.col("stored_at").isNull() | (F.col("stored_at") <= F.col("delivered_at")))
+        .select(*stored.columns, F.coalesce("action", F.lit("inserted")).alias("action"))
+    )
+
+
+def _judged(rows: DataFrame) -> DataFrame:
+    fields = {"is_fraud": "new_label", "update_id": "update_id", "decided_at": "decided_at"}
+    newest = {
+        name: F.when(_is_newer(), F.col("verdict")[field]).otherwise(F.col(name))
+        for name, field in fields.items()
+    }
+    return rows.withColumns(newest)
 
 
 def _with_verdict(rows: DataFrame, updates: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """The main job: from a landing folder to the typed, cleaned and enriched dataset.
 
 It reads the deliveries twice. The first pass counts them and measures the outlier bounds, and the
-second writes. Nothing is cached, and the earlier output is only touched after the first pass has
-shown that the input can be read.
+second writes. Nothing is cached. The result becomes a new version of the dataset in one step, and
+the version before it can be restored.
 """
 
 import logging
@@ -64,9 +64,10 @@ def publish(delivered: DataFrame, settings: Settings, rules: Rules, schema: Sche
     curated = curate(delivered, settings, rules, schema)
     if absent := [key for key in settings.partition_keys if key not in curated.columns]:
         raise ConfigError(f"the curated rows lack the partition keys {absent}")
-    datasets.write_dataset(curated, target, settings.partition_keys, settings.compression)
-    log.info("Published %s, partitioned by %s", target, list(settings.partition_keys))
-    return datasets.read_dataset(delivered.sparkSession, target)
+    dataset = datasets.Dataset(delivered.sparkSession, target)
+    version = dataset.publish(curated, settings.partition_keys, settings.compression)
+    log.info("Published version %d of %s by %s", version.number, target, version.partition_by)
+    return dataset.scan(version)
 
 
 def curate(delivered: DataFrame, settings: Settings, rules: Rules, schema: Schema) -> DataFrame:

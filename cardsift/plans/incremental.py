@@ -4,6 +4,8 @@ A load first notes its deliveries in a ledger and then writes its rows, both und
 number. The note counts only once the rows are complete, so there is a single moment of commit.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +19,19 @@ from cardsift.operators.joins import lookup
 from cardsift.plans import curation
 from cardsift.sources import storage
 from cardsift.sources.batches import BATCH, BatchFolder, KeyedTable
+from cardsift.sources.datasets import Dataset
 from cardsift.sources.workspace import checkpoint
 
 
 class Ledger:
-    """Which deliveries the batches of a table hold, one row per `source_file`."""
+    """Which deliveries a table holds, one row per `source_file`.
+
+    `loaded` gives the numbers of the batches whose rows are in the table.
+    """
 
-    def __init__(self, path: str, table: BatchFolder) -> None:
-        self._notes = BatchFolder(table.spark, path)
-        self._table = table
+    def __init__(self, spark: SparkSession, path: str, loaded: Callable[[], Sequence[int]]) -> None:
+        self._notes = BatchFolder(spark, path)
+        self._loaded = loaded
 
     def entries(self) -> DataFrame:
         return self._notes.read(self._committed()).drop(BATCH)
@@ -39,24 +45,27 @@ class Ledger:
         new = checkpoint(offered.join(self.entries(), "source_file", "left_anti"))
         return lookup(delivered, new, ["source_file"], "left_semi")
 
-    def begin(self, entries: DataFrame) -> int | None:
-        """Note deliveries and return the batch number for their rows; None if nothing is new."""
-        if entries.isEmpty() and self._table.numbers():
-            return None
-        number = self._table.next_number()
+    def begin(self, number: int, entries: DataFrame) -> bool:
+        """Note the deliveries of a batch. False if nothing is new, so that no batch is needed."""
+        if entries.isEmpty() and self._loaded():
+            return False
         self._notes.write(number, entries)
-        return number
+        return True
 
     def _committed(self) -> list[int]:
-        return sorted(set(self._notes.numbers()) & set(self._table.numbers()))
+        return sorted(set(self._notes.numbers()) & set(self._loaded()))
 
 
 class DeliveryDataset:
-    """Curated rows that grow by deliveries, each trimmed by its own outlier bounds."""
+    """Curated rows that grow by deliveries, each trimmed by its own outlier bounds.
+
+    `dataset` is an ordinary versioned one. It can be compacted between loads, and restoring an
+    earlier version also forgets the later deliveries, so that they can be loaded again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._batches = BatchFolder(spark, storage.join(folder, "transactions"))
-        self._ledger = Ledger(storage.join(folder, "ledger"), self._batches)
+        self.dataset = Dataset(spark, storage.join(folder, "transactions"))
+        self._ledger = Ledger(spark, storage.join(folder, "ledger"), self._loads)
 
     def load(self, delivered: DataFrame, rules: Rules, schema: Schema) -> None:
         """Add the deliveries that are not loaded yet. A delivery must be offered whole."""
@@ -67,16 +76,16 @@ class DeliveryDataset:
             .groupBy("source_file")
             .agg(*cleaning.intake_counts(), *cleaning.spreads_of_complete(thresholds))
         )
-        number = self._ledger.begin(entries)
-        if number is None:
+        number = self.dataset.next_number()
+        if not self._ledger.begin(number, entries):
             return
         spreads = {name: F.col("_entry")[cleaning.spread_name(name)] for name in thresholds}
         by_file = entries.select("source_file", F.struct("*").alias("_entry"))
         curated = curation.clean(lookup(typed, by_file, ["source_file"], "inner"), rules, spreads)
-        self._batches.write(number, curated.drop("_entry"), ["category"])
+        self.dataset.append(curated.drop("_entry"), ["category"], loads=[*self._loads(), number])
 
     def read(self) -> DataFrame:
-        return self._batches.read().drop(BATCH)
+        return self.dataset.read()
 
     def account(self) -> DataFrame:
         """Per delivery, how many rows came, were dropped, were trimmed and are in the dataset."""
@@ -92,6 +101,9 @@ class DeliveryDataset:
             F.col("total_fraud").alias("fraud_published"),
         )
 
+    def _loads(self) -> list[int]:
+        return self.dataset.notes().get("loads", [])
+
 
 class DailyMetrics:
     """Counts and amounts per day and category, kept current without reading old rows again."""
@@ -100,7 +112,7 @@ class DailyMetrics:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._table = KeyedTable(spark, storage.join(folder, "metrics"), self.KEY)
-        self._ledger = Ledger(storage.join(folder, "ledger"), self._table.changes)
+        self._ledger = Ledger(spark, storage.join(folder, "ledger"), self._table.changes.numbers)
 
     def start_from(self, history: DataFrame) -> None:
         """Fill the table from stored transactions, unless it exists already."""
@@ -110,8 +122,8 @@ class DailyMetrics:
     def add(self, delivered: DataFrame, rules: Rules, schema: Schema) -> None:
         """Count the deliveries that are new. Only the days that they touch are written."""
         fresh = self._ledger.unloaded(delivered)
-        number = self._ledger.begin(checkpoint(fresh.select("source_file").distinct()))
-        if number is None:
+        number = self._table.changes.next_number()
+        if not self._ledger.begin(number, checkpoint(fresh.select("source_file").distinct())):
             return
         changed = checkpoint(self._measure(cleaning.usable_rows(fresh, schema, rules)))
         if number > 0:

@@ -1,8 +1,8 @@
 """Tables that grow by numbered batches, for jobs that must be safe to stop and repeat.
 
-A batch is a dataset in a folder `batch=<number>`, and counts only once it is marked complete. A
-job that stops leaves an unmarked folder, which readers skip and the next attempt replaces. Each
-table has one writer at a time.
+Each attempt at a batch has a folder of its own, and counts only once it is marked complete. A job
+that stops leaves an unmarked folder, which readers skip. Of several complete attempts the last one
+counts. Each table has one writer at a time.
 """
 
 import re
@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from cardsift.sources import datasets, storage
+from cardsift.sources import datasets, folders, storage
 
 BATCH = "batch"
 
+_ATTEMPT = "_attempt"
+
 
 class BatchFolder:
     """Numbered batches, read either together (a log) or one at a time (versions of a table)."""
@@ -26,34 +28,41 @@ class BatchFolder:
 
     def numbers(self) -> list[int]:
         """The complete batches, oldest first."""
-        pattern = storage.join(self.path, f"{BATCH}=*", datasets.COMPLETE_MARKER)
-        markers = storage.matches(self.spark, pattern)
-        return sorted(int(re.findall(rf"/{BATCH}=(\d+)/", marker)[-1]) for marker in markers)
+        return list(self._complete())
 
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
 
     def has(self, number: int) -> bool:
-        return datasets.is_complete(self.spark, self._folder(number))
+        return bool(self._complete(str(number)))
 
     def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        datasets.write_dataset(rows, self._folder(number), partition_by)
+        attempt = self._last_attempts(f"{BATCH}={number}/{_ATTEMPT}=*").get(number, -1) + 1
+        folders.write_folder(rows, self._folder(number, attempt), partition_by)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of these batches, by default of all, with their number in the column `batch`."""
-        numbers = self.numbers() if numbers is None else numbers
-        if not numbers:
+        attempts = self._complete()
+        paths = [self._folder(n, attempts[n]) for n in (attempts if numbers is None else numbers)]
+        if not paths:
             raise datasets.NotPublishedError(f"No batch is complete at {self.path}.")
-        schema = datasets.stored_schema(self.spark, self._folder(numbers[-1]))
-        reader = self.spark.read.schema(schema.add(BATCH, LongType())).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, numbers))
+        schema = folders.stored_schema(self.spark, paths[-1])
+        reader = self.spark.read.schema(schema.add(BATCH, LongType()).add(_ATTEMPT, LongType()))
+        return reader.option("basePath", self.path).parquet(*paths).drop(_ATTEMPT)
 
     def latest(self) -> DataFrame:
         """The rows of the newest complete batch."""
         return self.read(self.numbers()[-1:]).drop(BATCH)
 
-    def _folder(self, number: int) -> str:
-        return storage.join(self.path, f"{BATCH}={number}")
+    def _complete(self, number: str = "*") -> dict[int, int]:
+        return self._last_attempts(f"{BATCH}={number}/{_ATTEMPT}=*/{folders.COMPLETE_MARKER}")
+
+    def _last_attempts(self, pattern: str) -> dict[int, int]:
+        found = storage.names(self.spark, self.path, pattern)
+        return dict(sorted(tuple(map(int, re.findall(r"=(\d+)", name))) for name in found))
+
+    def _folder(self, number: int, attempt: int) -> str:
+        return storage.join(self.path, f"{BATCH}={number}", f"{_ATTEMPT}={attempt}")
 
 
 class KeyedTable:

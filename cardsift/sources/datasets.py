@@ -1,115 +1,292 @@
-"""Parquet datasets that are replaced as a whole and read back with the types they were given."""
+"""Parquet datasets that are kept as numbered versions.
+
+    <path>/_data/_write=<id>/category=fuel/…   files, which never change once they are written
+    <path>/_versions/<number>.json             the layout of a version, and the folders it has
+
+A change writes its files into a new folder and then adds one small record. The highest number is
+the current version, so that record is the only moment of commit. Whatever fails before it leaves
+the dataset as it was, no data file is ever moved, and a reader sees one whole version.
+"""
 
 import json
+import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
+from functools import reduce
+from pathlib import PurePosixPath
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cardsift.config import ConfigError
-from cardsift.sources import storage
+from cardsift.functions.parsing import column
+from cardsift.sources import folders, storage
+
+log = logging.getLogger(__name__)
 
-COMPLETE_MARKER = "_SUCCESS"
-SCHEMA_FILE = "_schema.json"
+# Plain Parquet readers skip these names, and so cannot take several versions for one table.
+DATA = "_data"
+RECORDS = "_versions"
+WRITE = "_write"
+
+# The folders that this process has written, which are the only ones that it may delete.
+_own_writes: set[str] = set()
 
 
 class NotPublishedError(FileNotFoundError):
-    """No job has finished writing the dataset that was asked for."""
+    """The dataset or version that was asked for was never finished, or is no longer stored."""
+
+
+class ConcurrentChangeError(RuntimeError):
+    """Another job added a version while this one was writing. Nothing was changed."""
+
+
+@dataclass(frozen=True)
+class Version:
+    number: int
+    action: str
+    """What made it: publish, append, restore or compact; or adopt, for another writer's files."""
+    schema: StructType
+    partition_by: Sequence[str]
+    compression: str
+    folders: Sequence[str] = ()
+    """The paths within the dataset that hold its files."""
+    notes: Mapping[str, Any] = field(default_factory=dict)
+    """What a job has committed together with the rows. Appends and compactions pass it on."""
+    based_on: int | None = None
+    created_at: str | None = None
+
+    def to_json(self) -> str:
+        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()}, indent=1)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Version":
+        record = json.loads(text)
+        return cls(**record | {"schema": StructType.fromJson(record["schema"])})
+
+
+class Dataset:
+    """The versions at a path or URI. The object holds no state, so any process can go on.
+
+    A complete plain Parquet folder of another writer counts as version 0, and is read in place.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
+
+    def numbers(self) -> list[int]:
+        """The numbers of all versions, oldest first."""
+        records = storage.names(self.spark, self._within(RECORDS), "*.json")
+        adopted = [0] if folders.is_complete(self.spark, self.path) else []
+        return adopted + sorted(int(name.removesuffix(".json")) for name in records)
+
+    def exists(self) -> bool:
+        return bool(self.numbers())
+
+    def next_number(self) -> int:
+        return max(self.numbers(), default=0) + 1
+
+    def version(self, number: int | None = None) -> Version:
+        """The record of a version, by default of the current one."""
+        if not (numbers := self.numbers()):
+            advice = "Run the job that writes it."
+            raise NotPublishedError(f"No data is published at {self.path}. {advice}")
+        if number is not None and number not in numbers:
+            raise NotPublishedError(f"{self.path} has no version {number}.")
+        return self._record(numbers[-1] if number is None else number)
+
+    def history(self) -> list[Version]:
+        return [self._record(number) for number in self.numbers()]
+
+    def notes(self) -> Mapping[str, Any]:
+        """The notes of the current version; none before the first."""
+        return self.version().notes if self.exists() else {}
+
+    def folders(self, number: int | None = None) -> list[str]:
+        """Where the files of a version lie, for tools that read plain partitioned Parquet."""
+        return [self._within(folder) for folder in self.version(number).folders]
+
+    def read(self, number: int | None = None) -> DataFrame:
+        """The rows of a version, partition columns last. Later changes do not affect the frame."""
+        return self.scan(self.version(number))
+
+    def scan(self, version: Version, *extra: Column) -> DataFrame:
+        """The rows in the folders of `version`, with `extra` columns that may use `_metadata`."""
+        own = [folder for folder in version.folders if folder.startswith(f"{DATA}/")]
+        adopted = [folder for folder in version.folders if not folder.startswith(f"{DATA}/")]
+        with_write = StructType([*version.schema, StructField(WRITE, StringType())])
+        try:
+            scans = [self._load(own, with_write, DATA)] if own else []
+            if adopted or not own:
+                scans.append(self._load(adopted, version.schema, ""))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            gone = f"The files of version {version.number} of {self.path} have been removed."
+            raise NotPublishedError(gone) from error
+        columns = [*map(column, version.schema.names), *extra]
+        return reduce(lambda left, right: left.union(right), (s.select(columns) for s in scans))
+
+    def publish(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        compression: str = "snappy",
+        rows_per_file: int = 0,
+        **notes: Any,
+    ) -> Version:
+        """Make `rows`, and nothing else, the current version. They may be read from this one.
+
+        The files are laid out as `folders.write_folder` describes.
+        """
+        if self._holds_other_files():
+            raise ConfigError(
+                f"{self.path} holds something other than a dataset, and is not replaced"
+            )
+        schema, keys = folders.keys_last(rows.schema, partition_by), list(partition_by)
+        version = Version(self.next_number(), "publish", schema, keys, compression, notes=notes)
+        return self._add(rows, version, rows_per_file)
+
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes: Any) -> Version:
+        """Add rows in the layout of the current version, or publish them if there is none."""
+        if not self.exists():
+            return self.publish(rows, partition_by, **notes)
+        current = self.version()
+        if _types(rows.schema) != _types(current.schema):
+            raise ConfigError(f"{self.path} has the columns {current.schema.simpleString()}")
+        if list(partition_by) != list(current.partition_by):
+            raise ConfigError(f"{self.path} is partitioned by {list(current.partition_by)}")
+        return self._add(rows, _after(current, "append", notes={**current.notes, **notes}))
+
+    def restore(self, number: int) -> Version:
+        """Make an earlier version current again, under a new number and without copying a file."""
+        earlier = self.version(number)
+        self.scan(earlier)
+        return self._commit(_after(earlier, "restore", number=self.next_number()))
+
+    def refile(
+        self, current: Version, replaced: Collection[str], rows: DataFrame, rows_per_file: int
+    ) -> Version:
+        """Swap some folders of the `current` version for new files of their `rows`."""
+        kept = sorted(set(current.folders) - set(replaced))
+        return self._add(rows, _after(current, "compact", folders=kept), rows_per_file)
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """What none of the newest `keep` versions needs, the leftovers of failed jobs included.
+
+        The folder of a job that may still be writing is never among them.
+        """
+        return [self._within(folder) for folder in self._superseded(keep)]
+
+    def expire(self, keep: int = 1) -> list[str]:
+        """Delete what is `superseded` and was written by this process; return the rest.
+
+        Call it once nobody reads the older versions. What other runs wrote is yours to delete.
+        """
+        others = []
+        for folder in list(self._superseded(keep)):
+            if "/".join(folder.split("/")[:2]) in _own_writes:
+                storage.delete(self.spark, self._within(folder))
+            else:
+                others.append(self._within(folder))
+        if others:
+            log.warning("%d superseded folders of earlier runs stay in %s", len(others), self.path)
+        return others
+
+    def _add(self, rows: DataFrame, version: Version, rows_per_file: int = 0) -> Version:
+        """Write rows into a new folder, and commit them together with the version's other ones."""
+        write = f"{DATA}/{WRITE}={version.number}-{uuid.uuid4().hex}"
+        path, keys = self._within(write), version.partition_by
+        _own_writes.add(write)
+        folders.write_folder(rows, path, keys, version.compression, rows_per_file)
+        written = folders.partitions(self.spark, path, len(keys))
+        added = [f"{write}/{partition}".removesuffix("/") for partition in written]
+        return self._commit(replace(version, folders=[*version.folders, *added]))
+
+    def _commit(self, version: Version) -> Version:
+        version = replace(version, created_at=datetime.now(UTC).isoformat(timespec="seconds"))
+        try:
+            storage.publish_text(self.spark, self._record_path(version.number), version.to_json())
+        except FileExistsError as error:
+            taken = f"another job has written version {version.number} of {self.path}"
+            raise ConcurrentChangeError(taken) from error
+        return version
+
+    def _record(self, number: int) -> Version:
+        if number:
+            return Version.from_json(storage.read_text(self.spark, self._record_path(number)))
+        keys = folders.partition_keys(self.spark, self.path)
+        found = folders.partitions(self.spark, self.path, len(keys))
+        schema = folders.stored_schema(self.spark, self.path)
+        return Version(0, "adopt", schema, keys, "snappy", found)
+
+    def _load(self, within: Sequence[str], schema: StructType, base: str) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self._within(base))
+        return reader.parquet(*(storage.literal(self._within(folder)) for folder in within))
+
+    def _superseded(self, keep: int) -> Iterator[str]:
+        if keep < 1:
+            raise ConfigError("at least the current version must be kept")
+        newest = self.numbers()[-keep:]
+        needed = {folder for number in newest for folder in self._record(number).folders}
+        around_needed = {str(above) for name in needed for above in PurePosixPath(name).parents}
+
+        def unneeded(folder: str) -> Iterator[str]:
+            if folder in around_needed:
+                for name in storage.names(self.spark, self._within(folder), "*=*"):
+                    yield from unneeded(f"{folder}/{name}")
+            elif folder not in needed:
+                yield folder
+
+        for name in storage.names(self.spark, self.path, f"{DATA}/{WRITE}=*"):
+            if int(name.partition("=")[2].partition("-")[0]) <= max(newest, default=0):
+                yield from unneeded(name)
+        if folders.is_complete(self.spark, self.path) and "" not in needed:
+            for name in storage.names(self.spark, self.path, "{*=*,*.parquet}"):
+                yield from unneeded(name)
+
+    def _holds_other_files(self) -> bool:
+        """Whether the path is in use, but not for a whole or half-written dataset: likely a typo."""
+        if storage.is_file(self.spark, self.path):
+            return True
+        visible, written = "[^_.]*", f"{{{RECORDS},*=*,part-*.parquet}}"
+        in_use, is_dataset = (
+            storage.has_match(self.spark, self._within(pattern)) for pattern in (visible, written)
+        )
+        return in_use and not is_dataset
+
+    def _record_path(self, number: int) -> str:
+        return self._within(f"{RECORDS}/{number}.json")
+
+    def _within(self, name: str) -> str:
+        return storage.join(self.path, name)
 
 
 def write_dataset(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "snappy"
 ) -> None:
-    """Replace the dataset at `path` by `rows`, and mark it complete as the last step.
+    """Replace the dataset at `path` by `rows`, in one step."""
+    Dataset(rows.sparkSession, path).publish(rows, partition_by, compression)
 
-    An earlier dataset stays readable until all new files have been written beside it. So a job that
-    fails loses nothing, and readers have to wait only while the files are moved in.
-    """
-    spark = rows.sparkSession
-    if _holds_other_files(spark, path):
-        raise ConfigError(f"{path} holds something other than a dataset, and is not replaced")
-    if partition_by:
-        # Without this every task writes a small file into every partition. Rebalancing gathers
-        # small partitions and splits large ones over many tasks.
-        rows = rows.hint("rebalance", *partition_by)
-    if is_complete(spark, path):
-        _replace_files(rows, path, partition_by, compression)
-    else:
-        _write_files(rows, path, partition_by, compression)
-    in_files = [field for field in rows.schema if field.name not in partition_by]
-    schema = StructType(in_files + [rows.schema[name] for name in partition_by])
-    storage.write_text(spark, storage.join(path, SCHEMA_FILE), schema.json())
-    storage.write_text(spark, storage.join(path, COMPLETE_MARKER), "")
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    return storage.exists(spark, storage.join(path, COMPLETE_MARKER))
-
-
-def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """Read a complete dataset. Partition columns come last."""
-    if not is_complete(spark, path):
-        raise NotPublishedError(f"No data is published at {path}. Run the job that writes it.")
-    return spark.read.schema(stored_schema(spark, path)).parquet(path)
+
+def read_dataset(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    return Dataset(spark, path).read(version)
 
 
 def rewrite_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a dataset and return its stored rows."""
-    write_dataset(rows, path, partition_by)
-    return read_dataset(rows.sparkSession, path)
+    dataset = Dataset(rows.sparkSession, path)
+    return dataset.scan(dataset.publish(rows, partition_by))
 
 
-def stored_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema that a dataset was written with.
-
-    Partition values live in folder names, from which Spark would guess that category '007' is the
-    number 7. A dataset from another writer has no schema file, so its category is taken as text.
-    """
-    schema_file = storage.join(path, SCHEMA_FILE)
-    if storage.exists(spark, schema_file):
-        return StructType.fromJson(json.loads(storage.read_text(spark, schema_file)))
-    guessed = spark.read.parquet(path).schema
-    as_text = StructField("category", StringType())
-    return StructType([as_text if field.name == as_text.name else field for field in guessed])
+def _after(version: Version, action: str, **changes: Any) -> Version:
+    following = replace(version, number=version.number + 1, action=action, based_on=version.number)
+    return replace(following, **changes)
 
 
-def _replace_files(
-    rows: DataFrame, path: str, partition_by: Sequence[str], compression: str
-) -> None:
-    """Write a draft beside the dataset and move it in. A draft that is partly moved is kept."""
-    spark = rows.sparkSession
-    parent, _, name = storage.qualified(spark, path).rpartition("/")
-    draft = storage.join(parent, f".{name}-{uuid.uuid4().hex}.draft")
-    try:
-        _write_files(rows, draft, partition_by, compression)
-    except Exception:
-        storage.delete(spark, draft)
-        raise
-    _write_files(rows.limit(0), path, partition_by, compression)
-    for written in storage.matches(spark, storage.join(draft, "*")):
-        storage.move(spark, written, storage.join(path, written.rpartition("/")[2]))
-    storage.delete(spark, draft)
-
-
-def _write_files(rows: DataFrame, path: str, partition_by: Sequence[str], compression: str) -> None:
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("compression", compression)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        .parquet(path, partitionBy=list(partition_by))
-    )
-
-
-def _holds_other_files(spark: SparkSession, path: str) -> bool:
-    """Whether a path is in use, but not for a whole or half-written dataset: probably a typo."""
-    if not storage.exists(spark, path):
-        return False
-    if storage.is_file(spark, path):
-        return True
-    visible, written = "[^_.]*", f"{{{SCHEMA_FILE},*=*,part-*.parquet}}"
-    in_use, is_dataset = (
-        storage.has_match(spark, storage.join(path, pattern)) for pattern in (visible, written)
-    )
-    return in_use and not is_dataset
+def _types(schema: StructType) -> dict[str, str]:
+    return {each.name: each.dataType.simpleString() for each in schema}

@@ -1,18 +1,6 @@
 """Open files from Python tasks, for what Spark's own readers cannot do."""
 
-import io
-from collections.abc import Iterator
-from itertools import batched, islice
-
-import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-
-from cardsift.operators.shapes import small_table
-from cardsift.sources import storage
-
-_FILES_PER_TASK = 256
-_LINES_PER_BATCH = 10_000
 
 
 def open_path(uri: str) -> tuple[fs.FileSystem, str]:
@@ -21,29 +9,3 @@ def open_path(uri: str) -> tuple[fs.FileSystem, str]:
     if scheme == "file" or uri.startswith("/"):
         return fs.LocalFileSystem(), "/" + (rest if scheme == "file" else uri).lstrip("/")
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
-
-
-def file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The files that lie directly in a folder, hidden ones included."""
-    system, path = open_path(storage.qualified(spark, folder))
-    listed = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return sorted(entry.base_name for entry in listed if entry.is_file)
-
-
-def read_lines(
-    spark: SparkSession, folder: str, names: list[str], first: int = 0, stop: int | None = None
-) -> DataFrame:
-    """`file_name` and `line` for a range of each file's lines. Nothing beyond it is read."""
-    system, path = open_path(storage.qualified(spark, folder))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
-            stream = system.open_input_stream(f"{path}/{name}", compression=None)
-            with io.TextIOWrapper(stream, "utf-8-sig", errors="replace") as file:
-                for some in batched(islice(file, first, stop), _LINES_PER_BATCH):
-                    lines = [line.removesuffix("\n") for line in some]
-                    yield pa.record_batch({"file_name": [name] * len(lines), "line": lines})
-
-    tasks = len(names) // _FILES_PER_TASK + 1 if stop else len(names)
-    files = small_table(spark, zip(names), "file_name string").repartition(tasks)
-    return files.mapInArrow(read, "file_name string, line string")

@@ -1,14 +1,14 @@
 """Landing folders: pipe-delimited files with a header line, read as text.
 
-A delivery is a file that lies directly in the folder and whose name ends in `.csv`.
+A delivery is a file that lies directly in the folder and whose name ends in `.csv`. All reading is
+done by Spark's own readers, so it works on any storage that the session reaches, stays in the JVM,
+and gives a long file to many tasks.
 """
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from cardsift.config import ConfigError
 from cardsift.functions.parsing import empty_as_null
 from cardsift.layout import TIME, TIME_PARTS
-from cardsift.sources import direct, storage
+from cardsift.operators.joins import lookup
+from cardsift.operators.shapes import repeated
+from cardsift.sources import hidden, storage
 from cardsift.sources.workspace import materialize
 
 # The dialect of the export. A backslash escapes a quote inside quotes, and nothing else.
 DIALECT = {"sep": "|", "quote": '"', "escape": "\\", "charToEscapeQuoteEscaping": "\0"}
 
 _QUOTED = r'"(?:[^"\\]++|\\"|\\)*+"'
-# Spark's readers pass over files whose names start like this.
-_HIDDEN = ("_", ".")
 
 _HEADER_ERROR = re.compile("CSV header does not conform|Number of column in CSV header")
 
@@ -61,11 +61,11 @@ def read_folder(
     """Read deliveries that all have the same header; `folder` may also be a single file.
 
     Spark matches columns by position, so a file that has another name in the place of a column
-    that is read is made an error rather than a source of swapped values. So is a delivery that
-    Spark would pass over because its name starts with '_' or '.'.
+    that is read is made an error rather than a source of swapped values.
     """
-    reader = spark.read.options(**{**DIALECT, **(options or {})}, header=True, enforceSchema=False)
-    return reader.csv(folder if storage.is_file(spark, folder) else _deliveries(spark, folder))
+    paths, mounts = _deliveries(spark, folder)
+    reader = spark.read.options(**{**DIALECT, **(options or {}), **mounts})
+    return reader.csv(paths, header=True, enforceSchema=False)
 
 
 @contextmanager
@@ -89,10 +89,11 @@ def read_by_header(
     """Read `file_name` and `columns` from deliveries that each have their own header.
 
     A file's first line is its header, and every other line that is not blank is a row. A column
-    that a file lacks is null for its rows.
+    that a file lacks is null for its rows. The headers are found at once, by a scan that splits no
+    line. After that, one scan serves all files, however many different headers they have.
     """
-    separator = _separator(options)
-    return _pick_columns(spark, folder, _headers(spark, folder, separator), columns, separator)
+    split = _split_rows(spark, folder, columns, _separator(options))
+    return split.select("file_name", *(_field(at).alias(name) for at, name in enumerate(columns)))
 
 
 def read_mixed_deliveries(
@@ -105,37 +106,98 @@ def read_mixed_deliveries(
 
     It is made of the date and time fields if the file has both, and is taken ready-made otherwise.
     """
-    separator = _separator(options)
-    header = F.col("header")
-    has_parts = F.array_contains(header, TIME_PARTS[0]) & F.array_contains(header, TIME_PARTS[1])
-    without_ready_time = F.transform(header, lambda name: F.nullif(name, F.lit(TIME)))
-    headers = _headers(spark, folder, separator).withColumn(
-        "header", F.when(has_parts, without_ready_time).otherwise(header)
-    )
     others = [name for name in columns if name not in (TIME, *TIME_PARTS)]
-    rows = _pick_columns(spark, folder, headers, [*others, TIME, *TIME_PARTS], separator)
-    joined = F.concat(F.col(TIME_PARTS[0]), F.lit(" "), F.col(TIME_PARTS[1]))
-    return rows.select(*others, F.coalesce(joined, F.col(TIME)).alias(TIME))
+    date, time, ready = range(len(others), len(others) + 3)
+    split = _split_rows(spark, folder, [*others, *TIME_PARTS, TIME], _separator(options))
+    has_parts = (F.col("places")[date] >= 0) & (F.col("places")[time] >= 0)
+    joined = F.concat(_field(date), F.lit(" "), _field(time))
+    return split.select(
+        *(_field(at).alias(name) for at, name in enumerate(others)),
+        F.when(has_parts, joined).otherwise(_field(ready)).alias(TIME),
+    )
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file below a folder, as `file_name`, `line_no` and `line`.
 
-    `line_no` orders the lines of a file but does not count them.
+    `line_no` orders the lines of a file but does not count them. Of the files whose names start
+    with '_' or '.', only deliveries are read.
+    """
+    aliases, mounts = hidden.aliases(spark, folder, _delivery_names(spark, folder, "[_.]*"))
+    text = spark.read.options(**mounts).text([folder, *aliases], recursiveFileLookup=True)
+    return _numbered(text).select(_file_name(spark, folder), "line_no", "line")
+
+
+def _split_rows(
+    spark: SparkSession, folder: str, columns: Sequence[str], separator: str
+) -> DataFrame:
+    """Per row of a delivery: `file_name`, its `fields`, and the `places` of the columns in them.
+
+    A task cannot tell which of its lines is a file's first. But lines of the same kind as the
+    header all give the same row, so the scan drops them all, and one less is put back.
+    """
+    paths, mounts = _deliveries(spark, folder)
+    lines = _numbered(spark.read.options(**mounts).text(paths))
+    line, header = F.col("line"), F.col("header")
+    kind = _kind_of(line, columns, separator)
+    names = header_names(header, separator)
+    places = F.transform(F.lit(list(columns)), lambda name: F.array_position(names, name) - 1)
+    layout = _file_name(spark, folder), places.cast("array<int>").alias("places")
+    layouts = materialize(_headers(lines, kind).select("*", *layout))
+
+    like_header = F.when(header == "", kind == "").otherwise(line.eqNullSafe(header))
+    filled = lines.select("file_path", "line").where(~is_blank(line))
+    body = lookup(filled, layouts, ["file_path"], "inner").where(~like_header)
+    put_back = repeated(layouts.dropna(subset=["header"]), F.col("alike") - 1)
+    rows = body.select("file_name", "places", line).union(
+        put_back.select("file_name", "places", header)
+    )
+    # As the output of a generator the fields are split once, however often later steps name them.
+    fields = F.explode(F.array(_values(line, separator))).alias("fields")
+    return rows.select("file_name", "places", fields)
+
+
+def _kind_of(line: Column, columns: Sequence[str], separator: str) -> Column:
+    """The line itself if it may name one of the columns, null if it is blank, and else empty text.
+
+    Under a header that names no column, all rows are null throughout, whatever their text.
     """
-    lines = _numbered(spark.read.text(folder, recursiveFileLookup=True))
-    lines = lines.select(_file_name(spark, folder), "line_no", "line")
-    names = direct.file_names(spark, folder)
-    if hidden := [name for name in names if name.startswith(_HIDDEN) and name.endswith(".csv")]:
-        place = F.struct(F.lit(0).cast("bigint"), F.monotonically_increasing_id())
-        lines = lines.union(
-            direct.read_lines(spark, folder, hidden).select("file_name", place, "line")
-        )
-    return lines
+    spellings = (spelling for name in columns for spelling in (name, name.replace('"', '\\"')))
+    any_name, split = "|".join(map(re.escape, dict.fromkeys(spellings))), re.escape(separator)
+    enclosed = F.concat(F.lit(separator), line, F.lit(separator))
+    return F.when(enclosed.rlike(f'{split}"?(?:{any_name})"?{split}'), line).when(
+        ~is_blank(line), ""
+    )
+
+
+def _headers(lines: DataFrame, kind: Column) -> DataFrame:
+    """Per `file_path`, the kind of its first line as `header`, and how many lines are `alike`."""
+    # The first step has only numbers to aggregate, which Spark does without sorting the lines.
+    per_split = lines.groupBy("file_path", kind.alias("header"), "line_no.split_start").agg(
+        F.min("line_no.serial").alias("serial"), F.count("*").alias("alike")
+    )
+    kinds = per_split.groupBy("file_path", "header").agg(
+        F.min(F.struct("split_start", "serial")).alias("line_no"), F.sum("alike").alias("alike")
+    )
+    first = F.min_by(F.struct("header", "alike"), "line_no")
+    return kinds.groupBy("file_path").agg(first.alias("first")).select("file_path", "first.*")
+
+
+def _values(line: Column, separator: str) -> Column:
+    """The fields without their quotes. Most lines have none, and take a much cheaper way."""
+    plain = F.split(line, re.escape(separator))
+    return F.when(line.contains('"'), header_names(line, separator)).otherwise(plain)
+
+
+def _field(at: int) -> Column:
+    return empty_as_null(F.get("fields", F.col("places")[at]))
 
 
 def _numbered(text: DataFrame) -> DataFrame:
-    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    place = F.struct(
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
     return text.select("_metadata.file_path", place.alias("line_no"), F.col("value").alias("line"))
 
 
@@ -151,73 +213,25 @@ def _separator(options: Mapping[str, str] | None) -> str:
     return dialect["sep"]
 
 
-def _delivery_names(spark: SparkSession, folder: str) -> list[str]:
-    if not (names := [name for name in direct.file_names(spark, folder) if name.endswith(".csv")]):
+def _deliveries(spark: SparkSession, folder: str) -> tuple[list[str], dict[str, str]]:
+    """The paths under which a reader finds the deliveries, and the options that it needs for it."""
+    if storage.is_file(spark, folder):
+        folder, _, name = storage.qualified(spark, folder).rpartition("/")
+        names = [name]
+    elif not (names := _delivery_names(spark, folder, "*.csv")):
         raise NoDeliveriesError(f"The landing folder {folder} has no .csv file.")
-    return names
-
-
-def _headers(spark: SparkSession, folder: str, separator: str) -> DataFrame:
-    """The `header` of each delivery. Nothing beyond the first line is read."""
-    first_lines = direct.read_lines(spark, folder, _delivery_names(spark, folder), stop=1)
-    return first_lines.select("file_name", header_names(F.col("line"), separator).alias("header"))
-
-
-def _body_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `line` for all but the first line of each delivery."""
+    aliases, mounts = hidden.aliases(spark, folder, list(filter(hidden.is_hidden, names)))
+    visible = (storage.join(folder, name) for name in names if not hidden.is_hidden(name))
+    return [*map(storage.literal, visible), *aliases], mounts
 
-    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task reads each of its stretches of a file in order, so a new one shows as a change."""
-        before = None
-        for batch in filter(len, batches):
-            stretches = batch["stretch"].to_numpy()
-            is_new = np.append(stretches[0] != before, stretches[1:] != stretches[:-1])
-            is_header = is_new & (batch["start"].to_numpy() == 0)
-            before = stretches[-1]
-            yield batch.select(["file_path", "line"]).filter(~is_header)
 
-    text = spark.read.text(storage.join(folder, "*.csv")).select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("start"),
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("stretch"),
-        F.col("value").alias("line"),
-    )
-    lines = text.mapInArrow(without_headers, "file_path string, line string")
-    lines = lines.select(_file_name(spark, folder), "line")
-    if hidden := [name for name in _delivery_names(spark, folder) if name.startswith(_HIDDEN)]:
-        lines = lines.union(direct.read_lines(spark, folder, hidden, first=1))
-    return lines
-
-
-def _pick_columns(
-    spark: SparkSession, folder: str, headers: DataFrame, columns: Sequence[str], separator: str
-) -> DataFrame:
-    """Split all lines in one scan, and let each row pick its fields by its file's header."""
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
-    layouts = materialize(headers.select("file_name", places.alias("places")))
-    lines = _body_lines(spark, folder).where(~is_blank(F.col("line")))
-    # As the output of a generator the fields are split once, however often later steps name them.
-    fields = F.explode(F.array(split_line(F.col("line"), separator))).alias("fields")
-    picked = F.transform("places", lambda at: empty_as_null(_unquoted(F.get("fields", at))))
-    return (
-        lines.join(layouts, "file_name")
-        .select("file_name", "places", fields)
-        .select("file_name", F.explode(F.array(picked)).alias("values"))
-        .select("file_name", *(F.col("values")[at].alias(name) for at, name in enumerate(columns)))
-    )
-
-
-def _deliveries(spark: SparkSession, folder: str) -> str:
-    pattern = storage.join(folder, "*.csv")
-    if not storage.has_match(spark, pattern):
-        raise NoDeliveriesError(f"The landing folder {folder} has no .csv file.")
-    if hidden := storage.matches(spark, storage.join(folder, "[_.]*.csv")):
-        raise ConfigError(f"Spark skips {hidden[0]}; rename it, or set mixed_headers = true")
-    return pattern
+def _delivery_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    subfolders = {path.partition("/")[0] for path in storage.names(spark, folder, f"{pattern}/*")}
+    found = storage.names(spark, folder, pattern)
+    return [name for name in found if name.endswith(".csv") and name not in subfolders]
 
 
 def _file_name(spark: SparkSession, folder: str) -> Column:
-    """The path of a file within the folder, decoded from its URI in the column `file_path`."""
-    folder_uri = rf"\A[^/]*(//[^/]*)?(/[^/]+){{{storage.depth(spark, folder)}}}/"
-    encoded = F.regexp_replace("file_path", folder_uri, "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
+    uri = F.col("file_path")
+    name = F.coalesce(hidden.true_name(uri), storage.path_within(spark, folder, uri))
+    return name.alias("file_name")

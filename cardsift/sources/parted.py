@@ -8,7 +8,7 @@ so they see the table before a change or after it, never a mixture. There is one
 import json
 import re
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable
 from typing import Any
 from urllib.parse import unquote
 
@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsift import session
 from cardsift.sources import datasets, storage
 
 PART = "part"
@@ -78,30 +77,11 @@ class PartedTable:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         return reader.parquet(*self.folders(parts))
 
-    def replace(
-        self,
-        parts: Collection[str],
-        rows: DataFrame,
-        part: Column,
-        spread: Sequence[Column] = (),
-        rows_per_file: int = 0,
-        separate: Column | None = None,
-        **notes: Any,
-    ) -> None:
-        """In one step, drop the stored rows of `parts` and add `rows`, each under its `part`.
-
-        Rows that differ in `separate` do not share a file. Those that agree in it, in the part and
-        in `spread` are written by one task; with neither given, Spark evens out the tasks.
-        """
-        keys = {PART: part.cast("string")} | ({} if separate is None else {"piece": separate})
-        filed = rows.withColumns(keys)
-        if spread or separate is not None:
-            filed = filed.repartition(session.shuffle_partitions(self.spark), *keys, *spread)
-        else:
-            filed = filed.hint("rebalance", *keys)
+    def replace(self, parts: Collection[str], rows: DataFrame, part: Column, **notes: Any) -> None:
+        """In one step, drop the stored rows of `parts` and add `rows`, each under its `part`."""
+        filed = rows.withColumn(PART, part.cast("string")).hint("rebalance", PART)
         change = f"data/{self.version + 1}-{uuid.uuid4().hex}"
-        writer = filed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*keys)
-        writer.parquet(storage.join(self.path, change))
+        filed.write.partitionBy(PART).parquet(storage.join(self.path, change))
 
         before = self._manifest["parts"]
         after = {name: list(folders) for name, folders in before.items() if name not in parts}

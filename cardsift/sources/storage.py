@@ -1,9 +1,15 @@
-"""Listings and small marker files on any file system that Spark can reach."""
+"""Listings and small marker files on any file system that Spark can reach.
 
+Everything goes through Hadoop with the session's own settings and credentials, as Spark's readers
+and writers do.
+"""
+
+import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from cardsift.config import ConfigError
 
@@ -42,10 +48,26 @@ def refuse_nesting(spark: SparkSession, source: str, target: str) -> None:
         raise ConfigError(f"writing to {target} would damage {source}")
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of names in a path, counted from the root of its file system."""
+def path_within(spark: SparkSession, folder: str, uri: Column) -> Column:
+    """The plain path within `folder` of a file that a scan names by its escaped `uri`.
+
+    If `folder` is a file, that is its name.
+    """
+    system, location = _locate(spark, folder)
+    depth = system.makeQualified(location).depth() - system.isFile(location)
+    encoded = F.regexp_replace(uri, rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def encoded_uri(spark: SparkSession, path: str) -> str:
+    """Like `qualified`, with the escapes that a strict URI needs."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).depth()
+    return system.makeQualified(location).toUri().toString()
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
@@ -54,6 +76,13 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths within a folder that match a glob pattern."""
+    levels = pattern.count("/") + 1
+    found = matches(spark, join(literal(folder), pattern))
+    return sorted("/".join(uri.split("/")[-levels:]) for uri in found)
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a glob pattern, without fetching the names."""
     system, location = _locate(spark, pattern)
@@ -84,16 +113,28 @@ def write_chunks(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> Non
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file so that readers see it whole or not at all."""
+    """Create a small file so that readers see it whole or not at all. It must not exist yet."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_text(spark, draft, text)
-    move(spark, draft, path)
+    try:
+        move(spark, draft, path)
+    except OSError:
+        delete(spark, draft)
+        raise
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file, but never over another."""
     system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
+    destination = _locate(spark, target)[1]
+    if system.exists(destination) or not system.rename(location, destination):
+        failure = FileExistsError if system.exists(destination) else OSError
+        raise failure(f"could not move {source} to {target}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
 
 
 def delete(spark: SparkSession, folder: str) -> None:
@@ -107,5 +148,5 @@ def _lies_within(spark: SparkSession, path: str, folder: str) -> bool:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

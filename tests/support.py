@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardsift.sources import datasets, storage
+from cardsift.sources import datasets, folders, storage
 from cardsift.sources.tables import ALL_TABLES, Table
 
 
@@ -85,6 +86,18 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
     return str(folder)
 
 
+def mounted(spark: SparkSession, folder: Path) -> str:
+    """A URI for a local folder that only Hadoop can open, and only with this session's settings."""
+    table = uuid.uuid4().hex
+    spark.conf.set(f"fs.viewfs.mounttable.{table}.link./bucket", folder.as_uri())
+    return f"viewfs://{table}/bucket"
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files below a folder, with their sizes."""
+    return {file: file.stat().st_size for file in folder.rglob("*.parquet") if file.is_file()}
+
+
 @contextmanager
 def stop_before_commit(
     path_part: str, raises: type[Exception] = InterruptedError
@@ -93,7 +106,8 @@ def stop_before_commit(
     write_text = storage.write_text
 
     def write_or_stop(spark: SparkSession, path: str, text: str) -> None:
-        if path_part in path and (path.endswith(datasets.COMPLETE_MARKER) or "/manifests/" in path):
+        is_record = "/manifests/" in path or f"/{datasets.RECORDS}/" in path
+        if path_part in path and (is_record or path.endswith(folders.COMPLETE_MARKER)):
             raise InterruptedError(path)
         write_text(spark, path, text)
 

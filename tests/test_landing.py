@@ -1,16 +1,18 @@
 """Reading landing folders. The damaged lines are made up for the tests."""
 
+import csv
+import random
 from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from cardsift.config import ConfigError
 from cardsift.layout import TIME
 from cardsift.operators.conform import conform
 from cardsift.quality.deliveries import audit_files
 from cardsift.sources import landing
-from tests.support import assert_same_rows, rows_of, session_setting, write_files
+from tests.support import assert_same_rows, plan_of, rows_of, session_setting, write_files
 
 NO_DELIVERIES = {
     "notes.txt": "a|b\nno|no",
@@ -80,8 +82,67 @@ def test_hidden_names_tabs_and_a_blank_first_line_agree_with_the_audit(spark, tm
     assert_same_rows(rows, [*expected, ("_late.csv", "3", "4"), (".x.csv", "5", None)])
     audit = audit_files(landing.read_lines(spark, folder)).select("file_name", "data_lines")
     assert_same_rows(audit, rows_of(rows.groupBy("file_name").count()))
-    with pytest.raises(ConfigError, match="Spark skips"):
-        landing.read_folder(spark, folder)
+
+
+@pytest.mark.parametrize("name", ["_x.csv", ".x.csv", "_a=b 50%+é[1].csv", "_metadata.csv"])
+def test_both_readers_split_a_hidden_file_between_tasks(spark, tmp_path, name):
+    expected = [(str(n), str(-n)) for n in range(3000)]
+    folder = write_files(tmp_path, {name: "\n".join(map("|".join, [("a", "b"), *expected]))})
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
+        by_header = landing.read_by_header(spark, folder, ["a", "b"])
+        for rows in (landing.read_folder(spark, folder), by_header):
+            found = rows_of(rows.select("a", "b", F.spark_partition_id()))
+            assert_same_rows([row[:2] for row in found], expected)
+            assert len({row[2] for row in found}) > 5
+    assert by_header.first().file_name == name
+    assert [file.name for file in tmp_path.iterdir()] == [name]
+
+
+def test_hidden_and_visible_files_must_agree_on_their_header(spark, tmp_path):
+    folder = write_files(tmp_path, {"x.csv": "a|b\n1|2", "_y.csv": "a|b\n3|4", "_SUCCESS": "no"})
+    assert_same_rows(landing.read_folder(spark, folder), [("1", "2"), ("3", "4")])
+    assert_same_rows(landing.read_folder(spark, f"{folder}/_y.csv"), [("3", "4")])
+    write_files(tmp_path, {".z.csv": "b|a\n6|5"})
+    with pytest.raises(Py4JJavaError, match="header"):
+        landing.read_folder(spark, folder).collect()
+
+
+def test_names_are_no_patterns_and_folders_are_no_deliveries(spark, tmp_path):
+    files = {"x[1].csv": "a\n1", "{p,q}*.csv": "a\n2", "inner.csv/x.csv": "a\nno"}
+    folder = write_files(tmp_path, files)
+    assert_same_rows(landing.read_folder(spark, folder), [("1",), ("2",)])
+    by_header = landing.read_by_header(spark, folder, ["a"])
+    assert_same_rows(by_header, [("x[1].csv", "1"), ("{p,q}*.csv", "2")])
+    assert rows_of(landing.read_by_header(spark, f"{folder}/x[1].csv", ["a"])) == [("x[1].csv", "1")]
+
+
+def test_any_mixture_of_headers_and_lines_is_read_as_line_by_line(spark, tmp_path):
+    draw, columns = random.Random(0), ["a", "b", "c.d"]
+    choices = ["a|b", "b|a", '"c.d"|x|a', "x|y", "1|2", "3", "a", "", " ", "\t", "|", '"p|q"|4|5']
+    files = {f"{n}.csv": draw.choices(choices, k=draw.choice([1, 5, 400])) for n in range(60)}
+    expected = []
+    for name, lines in files.items():
+        header, *rows = csv.reader(lines, delimiter="|")
+        named = (dict(zip(header, row)) for row, line in zip(rows, lines[1:]) if line.strip(" "))
+        expected += [(name, *(row.get(column) or None for column in columns)) for row in named]
+    folder = write_files(tmp_path, {name: "\n".join(lines) for name, lines in files.items()})
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "512"):
+        found = landing.read_by_header(spark, folder, columns)
+        assert_same_rows(found, expected)
+    # The rows are the same when the files are divided otherwise than when their headers were read.
+    assert_same_rows(found, expected)
+
+
+def test_lines_are_scanned_once_and_never_leave_the_jvm(spark, tmp_path):
+    folder = write_files(tmp_path, {"x.csv": "a|b\n1|2\na|b", "_y.csv": "b|a\n3|4"})
+    plan = plan_of(landing.read_by_header(spark, folder, ["a", "b"]))
+    assert plan.count("FileScan text") == 1 and "hashpartitioning" not in plan
+    assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_a_file_that_repeats_its_header_very_often(spark, tmp_path):
+    folder = write_files(tmp_path, {"x.csv": "a\n" * 140_000})
+    assert landing.read_by_header(spark, folder, ["a"]).where("a = 'a'").count() == 139_999
 
 
 def test_a_long_file_is_read_by_many_tasks(spark, tmp_path, no_broadcast):

@@ -2,14 +2,12 @@
 
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from cardsift import cli, equivalent_sql
 from cardsift.config import shipped
-from cardsift.layout import TIME
 from cardsift.operators.running import with_total_before
-from cardsift.plans import compaction, queries, star
+from cardsift.plans import queries, star
 from cardsift.sources import datasets, parted, workspace
 from cardsift.sources.parted import PartedTable
 from cardsift.sources.tables import DELIVERIES, HISTORY, LABEL_UPDATES
@@ -20,7 +18,6 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     assert_same_rows,
-    at,
     frame,
     rows_of,
     session_setting,
@@ -76,31 +73,6 @@ def test_a_batch_of_a_stream_reads_only_its_own_week(spark, tmp_path, monkeypatc
     assert opened == [1] * 4
 
 
-def test_compaction_rewrites_only_untidy_categories_and_survives_a_stop(spark, tmp_path):
-    sizes = {"scattered": 12, "oversized": 45, "tidy": 2}
-    rows = [
-        {"category": name, "amt": 1.0, "is_fraud": 0, TIME: at(f"2024-01-{1 + n % days:02}")}
-        for (name, size), days in zip(sizes.items(), (12, 1, 2))
-        for n in range(size)
-    ]
-    table = PartedTable(spark, str(tmp_path))
-    table.replace(
-        (), frame(spark, HISTORY.schema, rows), F.col("category"), separate=F.to_date(TIME)
-    )
-    stored, tidy = rows_of(table.read()), table.folders(["tidy"])
-    with stop_before_commit("manifests/1"):
-        compaction.compact(table, rows_per_file=10)
-    assert_same_rows(PartedTable(spark, str(tmp_path)).read(), stored)
-
-    figures = ("category", "files_before", "files_after", "largest_file_rows")
-    found = compaction.compact(table, rows_per_file=10).select(*figures)
-    assert_same_rows(found, [("scattered", 12, 2, 10), ("oversized", 1, 5, 10), ("tidy", 2, 2, 1)])
-    assert_same_rows(table.read(), stored)
-    assert table.folders(["tidy"]) == tidy and not table.superseded()
-    compaction.compact(table, rows_per_file=10)
-    assert table.version == 1
-
-
 def test_the_daily_close_is_the_same_however_it_is_split_or_stopped(spark, tmp_path):
     whole, job_dir = tmp_path / "whole", str(tmp_path / "job")
     awkward.write_tables(whole)
@@ -114,9 +86,11 @@ def test_the_daily_close_is_the_same_however_it_is_split_or_stopped(spark, tmp_p
         )
         add_file(LABEL_UPDATES, day, tables[LABEL_UPDATES][part::2])
         if part:
-            with stop_before_commit("ledger/"):
-                queries.daily_close(spark, str(day), job_dir)
-            assert datasets.read_dataset(spark, f"{job_dir}/published").count() > 0
+            before = datasets.read_dataset(spark, f"{job_dir}/published").count()
+            for step in ("merged/_versions", "published/_versions"):
+                with stop_before_commit(step):
+                    queries.daily_close(spark, str(day), job_dir)
+                assert datasets.read_dataset(spark, f"{job_dir}/published").count() == before > 0
         report = queries.daily_close(spark, str(day), job_dir)
     assert_matches_sql(report, str(whole), equivalent_sql.load("plans", "daily_close"))
     published = datasets.read_dataset(spark, f"{job_dir}/published")
@@ -135,15 +109,6 @@ def test_star_keys_stand_for_values_and_never_change(spark, awkward_dir, tmp_pat
         assert len({row[0] for row in members}) == len(set(rows_of(history.select(*columns))))
 
 
-def test_a_failed_write_leaves_the_earlier_dataset_readable(spark, tmp_path):
-    path, rows = str(tmp_path / "published"), frame(spark, LAYOUT, [(1, "a"), (2, "b")])
-    datasets.write_dataset(rows, path, ["category"])
-    with pytest.raises(Exception, match="broken"):
-        datasets.write_dataset(rows.withColumn("amt", F.raise_error("broken").cast("int")), path)
-    assert_same_rows(datasets.read_dataset(spark, path), rows_of(rows))
-    assert [entry.name for entry in tmp_path.iterdir()] == ["published"]
-
-
 def test_running_totals_cross_ranges(spark):
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         found = with_total_before(spark.range(500), [F.desc("id")], F.col("id"), "before")
