@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 
 from cardsift import catalog
 from cardsift.config import ConfigError, load_rules, load_schema, load_settings
-from cardsift.plans import curation, masking, screening
-from cardsift.quality import deliveries, fields
+from cardsift.plans import compaction, curation, masking, screening, versions
+from cardsift.quality import deliveries, drafting, fields
 from cardsift.reports import headline
 from cardsift.session import open_session
-from cardsift.sources import datasets, landing, storage
+from cardsift.sources import datasets, folders, landing, storage
 from cardsift.sources.tables import ALL_TABLES
 
 REPORTS = {
@@ -40,8 +40,11 @@ RUN_OPTIONS = {
     "proposed_rules_file": ("--proposed-rules", str, "rules file to try out"),
     "proposed_schema_file": ("--proposed-schema", str, "schema file to try out"),
     "as_of": ("--as-of", date.fromisoformat, "the day that counts as today"),
+    "after": ("--after", date.fromisoformat, "show only the changes of later days"),
 }
 
+USER_ERRORS = (ConfigError, FileNotFoundError, FileExistsError, datasets.ConcurrentChangeError)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. A mistake that the user can mend ends in a message and status 2."""
@@ -51,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with landing.explaining_header_errors():
             arguments.action(arguments)
-    except (ConfigError, FileNotFoundError) as error:
+    except USER_ERRORS as error:
         print(f"cardsift: {error}", file=sys.stderr)
         return 2
     return 0
@@ -62,8 +65,53 @@ def _curate(arguments: argparse.Namespace) -> None:
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    path = load_settings(arguments.settings).require("optimized_data_path")
-    _print_json(REPORTS[arguments.report](datasets.read_dataset(open_session(), path)))
+    _print_json(REPORTS[arguments.report](_dataset(arguments).read(arguments.version)))
+
+
+def _versions(arguments: argparse.Namespace) -> None:
+    if arguments.numbers:
+        contents = versions.by_category(_dataset(arguments), sorted(set(arguments.numbers)))
+        _print_json(contents.orderBy("category", "version"))
+    else:
+        _print_json(versions.history(_dataset(arguments)))
+
+
+def _restore(arguments: argparse.Namespace) -> None:
+    print(_dataset(arguments).restore(arguments.number).number)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    print(compaction.compact(_dataset(arguments), arguments.rows_per_file, arguments.force).number)
+
+
+def _folders(arguments: argparse.Namespace) -> None:
+    for folder in _dataset(arguments).folders(arguments.version):
+        print(folder)
+
+
+def _superseded(arguments: argparse.Namespace) -> None:
+    for folder in _dataset(arguments).superseded(arguments.keep):
+        print(folder)
+
+
+def _export(arguments: argparse.Namespace) -> None:
+    dataset = _dataset(arguments)
+    storage.refuse_nesting(dataset.spark, dataset.path, arguments.target)
+    version = dataset.version(arguments.version)
+    rows = dataset.scan(version)
+    folders.write_folder(rows, arguments.target, version.partition_by, version.compression)
+
+
+def _dataset(arguments: argparse.Namespace) -> datasets.Dataset:
+    path = arguments.dataset or load_settings(arguments.settings).require("optimized_data_path")
+    return datasets.Dataset(open_session(), path)
+
+
+def _draft(arguments: argparse.Namespace) -> None:
+    settings = load_settings(arguments.settings)
+    folder = settings.require("raw_data_path")
+    rows = landing.read_folder(open_session(), folder, settings.csv_options)
+    _print_json(drafting.draft_schema(rows, arguments.target, "schema_draft")[1])
 
 
 def _audit(arguments: argparse.Namespace) -> None:
@@ -138,14 +186,46 @@ def _parser() -> argparse.ArgumentParser:
     all_files = argparse.ArgumentParser(add_help=False, parents=[settings])
     all_files.add_argument("--rules", help="rules file")
     all_files.add_argument("--schema", help="schema file")
+    dataset = argparse.ArgumentParser(add_help=False, parents=[settings])
+    dataset.add_argument("--dataset", help="path of a dataset other than the published one")
+    version = argparse.ArgumentParser(add_help=False, parents=[dataset])
+    version.add_argument("--version", type=int, help="a version other than the current one")
 
     curate = commands.add_parser("curate", parents=[all_files], help="publish the landing folder")
     curate.set_defaults(action=_curate)
 
-    report = commands.add_parser("report", parents=[settings], help="report on the published data")
+    report = commands.add_parser("report", parents=[version], help="report on the published data")
     report.add_argument("report", choices=REPORTS)
     report.set_defaults(action=_report)
 
+    history = commands.add_parser("versions", parents=[dataset], help="list or compare versions")
+    history.add_argument("numbers", type=int, nargs="*", help="versions to compare by category")
+    history.set_defaults(action=_versions)
+
+    restore = commands.add_parser("restore", parents=[dataset], help="go back to a version")
+    restore.add_argument("number", type=int)
+    restore.set_defaults(action=_restore)
+
+    compact = commands.add_parser("compact", parents=[dataset], help="merge small files")
+    compact.add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
+    compact.add_argument("--force", action="store_true", help="rewrite tidy partitions as well")
+    compact.set_defaults(action=_compact)
+
+    listing = commands.add_parser("folders", parents=[version], help="show where a version lies")
+    listing.set_defaults(action=_folders)
+
+    unused = commands.add_parser("superseded", parents=[dataset], help="list what may be deleted")
+    unused.add_argument("--keep", type=int, default=2, help="how many versions are still needed")
+    unused.set_defaults(action=_superseded)
+
+    export = commands.add_parser("export", parents=[version], help="copy out as plain Parquet")
+    export.add_argument("target", help="a folder that does not exist yet")
+    export.set_defaults(action=_export)
+
+    draft = commands.add_parser("draft", parents=[settings], help="draft a schema from deliveries")
+    draft.add_argument("target", help="folder for the schema file; no file in it is changed")
+    draft.set_defaults(action=_draft)
+
     audit = commands.add_parser("audit", parents=[settings], help="check the landing files")
     audit.set_defaults(action=_audit)
 

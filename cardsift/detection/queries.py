@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.config import load_rules
-from cardsift.detection import accounts, behaviour, blocking, incidents, sequences, tuning
+from cardsift.detection import (
+    accounts,
+    behaviour,
+    blocking,
+    hindsight,
+    incidents,
+    sequences,
+    tuning,
+)
 from cardsift.layout import TIME
-from cardsift.sources.tables import CARD_BILLING, CARD_STATUS_LOG, HISTORY
+from cardsift.sources.tables import CARD_BILLING, CARD_STATUS_LOG, HISTORY, LABEL_UPDATES
 
 _LISTED = ("cc_num", "trans_num", TIME, "amt", "is_fraud")
 
@@ -96,3 +104,8 @@ def blocking_policy_backtest(
 def high_value_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each high-value threshold from 0 to 20000 would catch and cost."""
     return tuning.threshold_curve(HISTORY.read(spark, data_dir))
+
+
+def fraud_known_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with the fraud of its card and merchant that was confirmed by then."""
+    return hindsight.known_fraud(HISTORY.read(spark, data_dir), LABEL_UPDATES.read(spark, data_dir))

@@ -37,8 +37,11 @@ def conform(rows: DataFrame, schema: Schema, strict: bool = False) -> DataFrame:
     """Type every text column as declared, keeping all rows.
 
     Empty text becomes null. So does malformed text, unless `strict` makes it an error. Declared
-    columns that are absent are skipped; undeclared ones and those that are typed already pass.
+    columns that are absent are skipped; undeclared ones and those that are typed already pass. A
+    time that is put together from its two fields is a timestamp unless it is declared otherwise.
     """
+    if _has_time_parts(rows) and TIME not in schema.names:
+        schema = Schema((*schema.fields, Field(TIME, "timestamp")))
     rows = merge_time(rows)
     typed = {name: _typed(schema.field(name), strict) for name in _text_fields(rows)}
     return rows.withColumns(typed)

@@ -21,6 +21,7 @@ from cardsift.plans import (
     closing,
     corrections,
     curation,
+    feed,
     impact,
     incremental,
     intake,
@@ -95,6 +96,7 @@ def republish_after_rule_change(
     delivered = DELIVERIES.read(spark, data_dir).drop(*ARRIVAL_COLUMNS)
     curation.publish(delivered, settings, load_rules(rules_file), schema)
     published = curation.publish(delivered, settings, load_rules(shipped("rules_strict")), schema)
+    datasets.Dataset(spark, target).expire()
     return published.groupBy("category").agg(
         *fraud_counts(), F.min("amt").alias("min_amt"), F.max("amt").alias("max_amt")
     )
@@ -234,9 +236,10 @@ def erase_closed_cardholders(
     status_log = CARD_STATUS_LOG.read(spark, data_dir)
     closed_by = retention.last_closing_due(status_log, as_of)
     retained = retention.erase_holders(HISTORY.read(spark, data_dir), status_log, closed_by)
-    return datasets.rewrite_and_read(retained, target).select(
-        "trans_num", "cc_num", "amt", *retention.ERASED_VALUES, "erased"
-    )
+    stored = datasets.rewrite_and_read(retained, target)
+    # Earlier versions still hold what was erased; this warns of those that it may not delete.
+    datasets.Dataset(spark, target).expire()
+    return stored.select("trans_num", "cc_num", "amt", *retention.ERASED_VALUES, "erased")
 
 
 def daily_close(
@@ -255,6 +258,26 @@ def daily_close(
     )
 
 
+def transaction_change_feed(
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
+    as_of: date | None = None,
+    after: date | None = None,
+) -> DataFrame:
+    """Feed each day's added, restated and relabelled transactions, with old and new values.
+
+    Days up to `as_of` are fed, and those `after` a given day are returned; by default all.
+    """
+    rules, schema = load_rules(rules_file), load_schema(schema_file)
+    change_feed = feed.ChangeFeed(spark, job_folder(spark, job_dir, "change-feed"))
+    tables = (table.read(spark, data_dir) for table in (HISTORY, DELIVERIES, LABEL_UPDATES))
+    change_feed.advance(*tables, rules, schema, through=as_of)
+    return change_feed.changes(after)
+
+
 def publish_star_schema(
     spark: SparkSession, data_dir: str, job_dir: str | None = None
 ) -> DataFrame:

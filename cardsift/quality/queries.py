@@ -3,11 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsift.config import load_rules, load_schema
-from cardsift.layout import EXPORT_FIELDS
+from cardsift.layout import ARRIVAL_COLUMNS, EXPORT_FIELDS
 from cardsift.operators.cleaning import usable_rows
-from cardsift.quality import amounts, deliveries, fields, labels, resends, stored
+from cardsift.quality import amounts, deliveries, drafting, fields, labels, resends, stored
 from cardsift.sources.tables import (
     DELIVERIES,
     HISTORY,
@@ -15,6 +16,7 @@ from cardsift.sources.tables import (
     LANDING_LINES,
     PROVIDER_REPORTS,
 )
+from cardsift.sources.workspace import job_folder
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,16 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.column_profile(DELIVERIES.read(spark, data_dir), EXPORT_FIELDS)
 
 
+def draft_schema_files(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Draft a schema file for the export and for the provider's reports from their text alone."""
+    folder, drafts = job_folder(spark, job_dir, "schema-drafts"), []
+    for table in (DELIVERIES, PROVIDER_REPORTS):
+        text = table.read(spark, data_dir).drop(*ARRIVAL_COLUMNS)
+        _, findings = drafting.draft_schema(text, folder, table.name)
+        drafts.append(findings.select(F.lit(table.name).alias("dataset"), "*"))
+    return drafts[0].union(drafts[1])
+
+
 def cleaning_audit(
     spark: SparkSession,
     data_dir: str,

@@ -280,3 +280,21 @@ def test_rule_change_impact(run, spark, tmp_path):
     assert_same_rows(found, expected)
     changed = spark.read.parquet(str(tmp_path / "job/changed")).select("trans_num")
     assert_same_rows(changed, [("high",), ("",), ("decimal",)])
+
+
+def test_fraud_known_at_purchase(run):
+    history = [payment(0), payment(0), payment(10), payment(20), payment(30, cc_num="b")]
+    history += [payment(40), payment(40, trans_num=None, merchant=UNKNOWN_MERCHANT), payment(None)]
+    # Id, label, decided and received: the third is news of an older decision, and changes nothing.
+    verdicts = [("t0", 1, 5, 10), ("t0", 0, 25, 30), ("t0", 1, 6, 35), ("t20", 1, None, 1)]
+    updates = [(n, id_, label, *map(after, times)) for n, (id_, label, *times) in enumerate(verdicts)]
+    found = run("fraud_known_at_purchase", {HISTORY: history, LABEL_UPDATES: updates})
+    expected = [
+        ("t0", 0, 0, 0, 0),
+        ("t10", 1, 0, 1, 0),
+        ("t20", 2, 1, 2, 1),
+        ("t30", 0, 0, 3, 2),
+        ("t40", 3, 1, 4, 1),
+        (None, 3, 1, None, None),
+    ]
+    assert_same_rows(found.drop("cc_num", "merchant", TIME), expected)

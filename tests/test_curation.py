@@ -18,6 +18,7 @@ from cardsift.sources.tables import HISTORY
 from tests.support import (
     add_file,
     assert_same_rows,
+    mounted,
     sample_data,
     session_setting,
     stop_before_commit,
@@ -63,7 +64,8 @@ def settings_file(tmp_path) -> str:
 
 
 def partitions(folder: Path) -> set[str]:
-    return {str(file.parent.relative_to(folder)) for file in folder.rglob("*.parquet")}
+    """Those of any stored version; the first two names of a path tell the writes apart."""
+    return {"/".join(file.relative_to(folder).parts[2:-1]) for file in folder.rglob("*.parquet")}
 
 
 def codecs(folder: Path) -> set[str]:
@@ -137,6 +139,8 @@ def test_a_rerun_leaves_nothing_of_the_earlier_output(spark, settings_file, tmp_
     curation.run(spark, settings_file)
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         published = curation.run(spark, settings_file, shipped("rules_strict"))
+    assert {row.category for row in published.collect()} == {"fuel", "007"}
+    assert datasets.Dataset(spark, str(tmp_path / "published")).expire() == []
     assert partitions(tmp_path / "published") == {"category=fuel", "category=007"}
     assert published.count() == 31
 
@@ -213,6 +217,60 @@ def test_mixed_headers(spark, settings_file, tmp_path):
     )
 
 
+@pytest.mark.parametrize("mixed_headers", [False, True])
+def test_everything_may_lie_on_storage_that_only_the_session_reaches(
+    spark, settings_file, tmp_path, capsys, mixed_headers
+):
+    bucket, header = mounted(spark, tmp_path), EXPORT_FIELDS[:: -1 if mixed_headers else 1]
+    settings = {
+        "raw_data_path": f"{bucket}/landing",
+        "optimized_data_path": f"{bucket}/published",
+        "mixed_headers": mixed_headers,
+    }
+    late = export({"category": "late"}, header=header)
+    write_files(tmp_path, {"remote.json": json.dumps(settings), "landing/_late.csv": late})
+    options = ("--settings", f"{bucket}/remote.json")
+    assert printed(capsys, "curate", *options) == []
+    assert ("late", 0, 0.0) in printed(capsys, "report", "by-category", *options)
+    assert printed(capsys, "audit", *options)[0][:3] == ("_late.csv", True, 1)
+    assert cli.main(["compact", "--force", *options]) == cli.main(["restore", "1", *options]) == 0
+    dataset = datasets.Dataset(spark, str(tmp_path / "published"))
+    assert [dataset.read(number).count() for number in dataset.numbers()] == [33] * 3
+
+
+def test_the_command_line_rolls_a_bad_publication_back(spark, settings_file, tmp_path, capsys):
+    def lines(*arguments: str) -> list[str]:
+        assert cli.main([*arguments, *settings]) == 0
+        return capsys.readouterr().out.splitlines()
+
+    settings = ("--settings", settings_file)
+    lines("curate")
+    lines("curate", "--rules", str(shipped("rules_strict")))
+    compared = printed(capsys, "versions", "1", "2", *settings)
+    assert [row[:2] for row in compared if row[1] == "desconhecido"] == [(1, "desconhecido")]
+    assert lines("restore", "1") == lines("compact") == ["3"]
+    assert [(*row[:3], row[-1]) for row in printed(capsys, "versions", *settings)] == [
+        (1, "publish", None, False), (2, "publish", None, False), (3, "restore", 1, True)
+    ]
+    assert printed(capsys, "report", "summary", *settings)[0][0] == 32
+    assert printed(capsys, "report", "summary", "--version", "2", *settings)[0][0] == 31
+    assert lines("folders") == lines("folders", "--version", "1") and lines("superseded") == []
+    (unused,) = lines("superseded", "--keep", "1")
+    assert all(folder.startswith(unused) for folder in lines("folders", "--version", "2"))
+
+    lines("export", str(tmp_path / "plain"))
+    assert pq.read_table(tmp_path / "plain").num_rows == 32
+    assert cli.main(["export", str(tmp_path / "plain"), *settings]) == 2
+    assert cli.main(["restore", "9", *settings]) == 2
+
+
+def test_a_drafted_schema_curates_the_deliveries(spark, settings_file, tmp_path, capsys):
+    found = printed(capsys, "draft", str(tmp_path), "--settings", settings_file)
+    assert ("amt", "double", None, True, 35, 0, 1) in found
+    published = curation.run(spark, settings_file, schema_file=tmp_path / "schema_draft.toml")
+    assert_same_rows(published.groupBy("hour_of_day").count(), [(9, 31), (None, 1)])
+
+
 def test_the_job_refuses_to_publish_over_its_input(spark, settings_file, tmp_path):
     with pytest.raises(ConfigError, match="would erase"):
         curation.run(spark, settings_file, optimized_data_path=tmp_path.as_uri())
