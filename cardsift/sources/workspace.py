@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,7 @@ FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folders_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_on_the_way: ContextVar[list[DataFrame]] = ContextVar("made_on_the_way")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,9 +58,29 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _folders_made[stored] = folder
+    _made_on_the_way.get([]).append(stored)
     return stored
 
 
+def only_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function `materialize` its result, and release all else that it has materialized."""
+
+    @wraps(compute)
+    def tidy(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        made: list[DataFrame] = []
+        outer = _made_on_the_way.set(made)
+        try:
+            materialize(compute(*arguments, **options))
+            result = made.pop()
+        finally:
+            _made_on_the_way.reset(outer)
+            release(*made)
+        _made_on_the_way.get([]).append(result)
+        return result
+
+    return tidy
+
+
 def release(*results: DataFrame) -> None:
     """Delete results of `materialize` that nothing will read again. Other frames are left alone."""
     for rows in results:
