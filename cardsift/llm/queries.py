@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.llm import jaccard, markup, mixing, neighbours, ngrams, quality, urls, warc
+from cardsift.llm import jaccard, markup, mixing, neighbours, ngrams, quality, simhash, urls, warc
 from cardsift.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from cardsift.llm.tokens import shards, unigram
 from cardsift.llm.tokens.units import tokenizer_file
@@ -102,3 +102,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are connected by sharing 90% of their three-word shingles."""
     return jaccard.similarity_components(DOCUMENTS.read(spark, data_dir), width=3, percent=90)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose SimHashes of three-word shingles are connected by steps of 3 bits."""
+    groups = simhash.simhash_components(DOCUMENTS.read(spark, data_dir), width=3, max_distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

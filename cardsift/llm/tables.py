@@ -15,3 +15,6 @@ LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
 """Dense vectors."""
+
+CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
+"""Chats, one row per turn."""

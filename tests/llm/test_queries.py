@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from cardsift.llm import queries
 from cardsift.llm.tokens.units import tokenizer_file
+from tests.llm import plain
 from tests.llm.corpus import run_sql
 from tests.support import assert_same_rows, rows_of, sample_data
 
@@ -43,6 +44,14 @@ def test_similar_documents(spark):
     assert_matches(queries.similar_documents(spark, DATA), "similarity_components")
 
 
+def test_simhash_groups(spark):
+    prints = [(doc_id, plain.simhash(text, 3)) for doc_id, text, *_ in table("documents")]
+    firsts = plain.components(prints, lambda a, b: (a ^ b).bit_count() <= 3)
+    expected = [(doc_id, f"{bits:016x}", firsts[doc_id]) for doc_id, bits in prints]
+    assert_same_rows(queries.simhash_groups(spark, DATA), expected)
+    assert len(set(firsts.values())) < len({bits for _, bits in prints})
+
+
 def test_language_scores(spark):
     ids = [row[0] for row in table("documents") if zlib.crc32(b"%d" % row[0]) % 5 == 1]
     scores = queries.language_scores(spark, DATA)
