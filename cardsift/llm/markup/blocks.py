@@ -1,21 +1,33 @@
-"""Cut HTML, however broken, into its leaf blocks of text, each with the tags above it."""
+"""Cut HTML, however broken, into its leaves of text, each with the tags above it.
+
+A leaf is the text of a block. Inline elements that say what they are for, such as an advert within
+a sentence, are leaves of their own, which go back into their line if they are kept.
+"""
 
 import re
-from collections import Counter
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd mark nobr "
-    "picture q rb rp rt ruby s samp small source span strike strong sub sup time tt u var "
-    "wbr".split()
+# The tags that end a line. As in a browser, all others are inline, whether they are known or not.
+BLOCK = frozenset(
+    "address article aside blockquote body br button caption center dd details dialog dir div dl "
+    "dt fieldset figcaption figure footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr "
+    "html label legend li main menu nav ol option p pre search section summary table tbody td "
+    "tfoot th thead tr ul".split()
 )
-VOID = frozenset("area base br col embed hr link meta param track".split())
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NEVER_SHOWN = frozenset(
-    "iframe noembed noframes noscript script select style svg template textarea title".split()
+    "annotation annotation-xml audio canvas datalist iframe noembed noframes noscript object "
+    "script select style svg template textarea title video".split()
 )
+NESTING = frozenset({"object", "svg", "template"})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 # Start tags that end an open element of these kinds. Any block ends an open paragraph.
 ENDS = {
@@ -54,11 +66,13 @@ HINTS = {
 
 # Words that tell nothing, but are often written together with one that does, as in "cookiebar".
 FILLERS = frozenset(
-    "area bar block box col container item left list page panel right section site slot unit user "
-    "wrap wrapper".split()
+    "area articles bar block box button buttons col container holder icons info inline inner item "
+    "left list message module outer page panel posts right section site slot stories thread unit "
+    "user wrap wrapper".split()
 )
 
-PATH_FEATURES = (*TAGS, *(f".{hint}" for hint in HINTS), "hidden")
+# An id such as "legal-background" may just name the subject of a section, and so is only a "topic".
+PATH_FEATURES = (*TAGS, *(f".{hint}" for hint in HINTS), "hidden", "topic")
 
 _BIT = {name: 1 << place for place, name in enumerate(PATH_FEATURES)}
 _HINT_BIT = {word: _BIT[f".{hint}"] for hint, words in HINTS.items() for word in words.split()}
@@ -67,6 +81,13 @@ _CONTAINERS = _BIT["article"] | _BIT["main"]
 
 # The ways in which a page can point out its main text.
 MAIN_MARKS = (_BIT["article"], _BIT["main"], _BIT[".content"])
+# Those in which it can point out anything else.
+CLUTTER_MARKS = sum(_BIT[f".{hint}"] for hint in HINTS if hint != "content") | sum(
+    _BIT[tag] for tag in ("aside", "button", "dialog", "footer", "form", "header", "nav")
+)
+
+# An end tag is looked for among so many open inline elements, which keeps broken pages linear.
+_INLINE_SEARCH = 32
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
@@ -79,6 +100,7 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIPTION = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _END_TAG = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE) for name in NEVER_SHOWN}
+_ANY_TAG = {name: re.compile(rf"</?{name}(?=[\s/>])[^>]*>?", re.IGNORECASE) for name in NESTING}
 _OVERLONG_REFERENCE = re.compile(r"&#0*+[0-9]{8,};?")
 _LEADING_ZEROS = re.compile(r"(?<=&#)0+(?=[0-9])")
 
@@ -94,6 +116,12 @@ class Element:
     path: int
     inner_path: int
     """The part of the path from the nearest article or main element on."""
+    inline: list[tuple[str, int]] = field(default_factory=list)
+    """The inline elements that are open in it, from the first telling one on, with their paths."""
+
+    @property
+    def inline_path(self) -> int:
+        return self.inline[-1][1] if self.inline else 0
 
 
 class Block(NamedTuple):
@@ -102,6 +130,10 @@ class Block(NamedTuple):
     link_chars: int
     closed: int
     """How many elements were closed since the block before."""
+    inline_path: int
+    line: int
+    pieces: Sequence[tuple[int, str]]
+    """The text as it was written, each stretch with its place in the line."""
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -116,14 +148,13 @@ def leaf_blocks(html: str) -> list[Block]:
         if not name:
             continue
         name = name.lower()
-        if name in INLINE:
-            if name == "a":
-                parser.in_link = not is_end
-        elif name not in NEVER_SHOWN:
+        if name in BLOCK:
             parser.on_block_tag(name, attributes, bool(is_end))
+        elif name not in NEVER_SHOWN:
+            parser.on_inline_tag(name, attributes, bool(is_end))
         elif not is_end and not (name == "svg" and attributes.endswith("/")):
-            if name not in unclosed and (end := _END_TAG[name].search(html, position)):
-                position = end.end()
+            if name not in unclosed and (end := _end_of(name, html, position)):
+                position = end
             elif name in ("script", "style"):
                 position = len(html)
             else:
@@ -133,40 +164,82 @@ def leaf_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
+def text_of(blocks: Iterable[Block]) -> str:
+    """Some leaves of a page in their order, those of one block on one line."""
+    lines = (list(leaves) for _, leaves in groupby(blocks, attrgetter("line")))
+    return "\n".join(
+        _evened(sorted(piece for leaf in line for piece in leaf.pieces)) if line[1:] else line[0].text
+        for line in lines
+    )
+
+
+def _evened(pieces: Iterable[tuple[int, str]]) -> str:
+    return " ".join("".join(text for _, text in pieces).lstrip("\ufeff").split())
+
+
+def _end_of(name: str, html: str, position: int) -> int | None:
+    """Where an element that is never shown ends, if it does."""
+    depth = 1
+    for tag in (_ANY_TAG if name in NESTING else _END_TAG)[name].finditer(html, position):
+        depth += -1 if tag[0].startswith("</") else not tag[0].endswith("/>")
+        if not depth:
+            return tag.end()
+    return None
+
+
 class _Parser:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self.in_link = False
+        self._in_link = False
         self._element = Element("", None, 0, 0, 0, 0)
         self._open: Counter[str] = Counter()
-        self._parts: list[str] = []
-        self._link_chars = self._closed = 0
+        self._parts: list[tuple[str, int, bool]] = []
+        self._closed = 0
 
     def add_text(self, text: str) -> None:
         if "&" in text:
-            text = unescape(_LEADING_ZEROS.sub("", _OVERLONG_REFERENCE.sub("�", text)))
-        self._parts.append(text)
-        if self.in_link:
-            self._link_chars += len(text)
+            text = unescape(_LEADING_ZEROS.sub("", _OVERLONG_REFERENCE.sub("\ufffd", text)))
+        self._parts.append((text, self._element.inline_path, self._in_link))
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._parts).lstrip("﻿").split()):
-            self.blocks.append(Block(text, self._element, self._link_chars, self._closed))
-            self._closed = 0
-        self._parts, self._link_chars = [], 0
+        leaves, line = defaultdict(list), len(self.blocks)
+        for place, (text, path, _) in enumerate(self._parts):
+            leaves[path].append((place, text))
+        # Mere space between inline leaves is no leaf, but must still keep their words apart.
+        spaces = leaves.pop(0) if len(leaves) > 1 and not _evened(leaves[0]) else []
+        for path, pieces in sorted(leaves.items()):
+            if text := _evened(pieces):
+                linked = sum(len(piece) for place, piece in pieces if self._parts[place][2])
+                leaf = Block(text, self._element, linked, self._closed, path, line, pieces + spaces)
+                self.blocks.append(leaf)
+                self._closed = 0
+        self._parts = []
+
+    def on_inline_tag(self, name: str, attributes: str, is_end: bool) -> None:
+        if name == "a":
+            self._in_link = not is_end
+        opened = self._element.inline
+        if opened and (is_end or name == "a"):
+            innermost = [open_name for open_name, _ in opened[: -_INLINE_SEARCH - 1 : -1]]
+            if name in innermost:
+                del opened[-innermost.index(name) - 1 :]
+        is_empty = name in VOID or (attributes.endswith("/") and name != "a")
+        if not (is_end or is_empty) and ((own := _features(name, attributes)) or opened):
+            opened.append((name, self._element.inline_path | own))
 
     def on_block_tag(self, name: str, attributes: str, is_end: bool) -> None:
         if self._parts:
             self.end_block()
         if is_end:
-            self.in_link = False
+            self._in_link = False
             if self._open[name]:
                 while self._close() != name:
                     pass
         elif name not in VOID:
             while self._element.name == "p" or self._element.name in ENDS.get(name, ()):
                 self._close()
-            parent, own = self._element, _features(name, attributes)
+            parent = self._element
+            own = _features(name, attributes) | parent.inline_path
             inner = own if own & _CONTAINERS else parent.inner_path | own
             self._element = Element(name, parent, parent.depth + 1, own, parent.path | own, inner)
             self._open[name] += 1
@@ -179,24 +252,37 @@ class _Parser:
 
 
 def _features(name: str, attributes: str) -> int:
-    own = _BIT.get(SAME_AS.get(name, name), 0)
+    own = _name_hints(name) if "-" in name else _BIT.get(SAME_AS.get(name, name), 0)
     if not attributes or name in ("html", "body"):
         return own
-    return own | (_short_hints(attributes) if len(attributes) < 200 else _hints(attributes))
+    return own | (_short_hints if len(attributes) < 200 else _hints)(attributes, name in HEADINGS)
 
 
-def _hints(attributes: str) -> int:
+def _hints(attributes: str, is_heading: bool) -> int:
     found = 0
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             found |= _BIT["hidden"]
-        elif name in ("class", "id", "role", "itemprop"):
-            for word in _NAME_PART.findall(_DESCRIPTION.sub("", value)):
-                found |= _word_hints(word.lower())
+        elif name in ("class", "id", "role", "itemprop") and (hints := _name_hints(value)):
+            is_topic = name == "id" and (is_heading or _has_own_words(value))
+            found |= _BIT["topic"] if is_topic else hints
     return found
 
 
+def _name_hints(name: str) -> int:
+    found = 0
+    for word in _NAME_PART.findall(_DESCRIPTION.sub("", name)):
+        found |= _word_hints(word.lower())
+    return found
+
+
+def _has_own_words(name: str) -> bool:
+    """Whether a name has a real word besides those with which pages name their parts."""
+    words = (word.lower() for word in _NAME_PART.findall(name))
+    return any(len(word) > 3 and word not in FILLERS and not _word_hints(word) for word in words)
+
+
 def _word_hints(word: str) -> int:
     """The hints of a known word, or of two known words that are written as one."""
     if word in _HINT_BIT:

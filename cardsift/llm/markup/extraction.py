@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable, Sequence
 from functools import cache
-from itertools import batched, compress
+from itertools import batched, combinations, compress, groupby, islice
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.markup import layouts, lstm
-from cardsift.llm.markup.blocks import Block, leaf_blocks
+from cardsift.llm.markup.blocks import Block, leaf_blocks, text_of
 from cardsift.llm.markup.features import Leaves
 from cardsift.llm.workers import Batches, map_batches, slices
 
 TRAINING_PAGES = 4000
 EPOCHS = 6
 _PAGES_PER_STEP = 24
+_CHOICES_PER_LINE = 256
 _HTML_BYTES_AT_ONCE = 2**20
 
 
@@ -25,7 +27,8 @@ def extract_main_text(pages: DataFrame, labeller: lstm.Labeller | None = None) -
 
     The text is the blocks that the labeller takes for the article, in page order, one per line.
     It is empty for null html and for pages without an article. Rows are treated on their own, ids
-    and urls pass through even if null or repeated, and other columns are ignored.
+    and urls pass through even if null or repeated, and other columns are ignored. Pages of any
+    length are read whole, and an empty table gives no rows.
     """
     model = pages.sparkSession.sparkContext.broadcast(labeller or default_labeller())
 
@@ -43,13 +46,13 @@ def main_texts(pages: Sequence[str | None], labeller: lstm.Labeller) -> list[str
     blocks = [leaf_blocks(html or "") for html in pages]
     leaves = Leaves(blocks)
     verdicts = np.split(labeller.log_odds(leaves) > 0, leaves.offsets[1:-1])
-    return ["\n".join(b.text for b in compress(*page)) for page in zip(blocks, verdicts)]
+    return [text_of(compress(*page)) for page in zip(blocks, verdicts)]
 
 
 def train_labeller(examples: DataFrame, max_pages: int = TRAINING_PAGES) -> lstm.Labeller:
     """Learn from at most `max_pages` rows, drawn repeatably, of `html` and its main `text`.
 
-    A block is main text if it is one of the lines of `text`. Rows with a null are ignored.
+    Leaves are main text if they make up one of the lines of `text`. Rows with a null are ignored.
     """
     drawn = examples.select("html", "text").dropna().orderBy(F.xxhash64("html")).limit(max_pages)
     return _fit(drawn.collect())
@@ -72,5 +75,17 @@ def _fit(examples: Iterable[tuple[str, str]]) -> lstm.Labeller:
 
 
 def _labelled(pages: Sequence[tuple[list[Block], set[str]]]) -> tuple[Leaves, np.ndarray]:
-    labels = [block.text in lines for blocks, lines in pages for block in blocks]
+    labels = [
+        label
+        for blocks, lines in pages
+        for _, leaves in groupby(blocks, attrgetter("line"))
+        for label in _line_labels(list(leaves), lines)
+    ]
     return Leaves([blocks for blocks, _ in pages]), np.array(labels, np.float32)
+
+
+def _line_labels(leaves: Sequence[Block], lines: set[str]) -> list[bool]:
+    """Which leaves of a block are main text: as many as together spell one of the `lines`."""
+    choices = (some for size in range(len(leaves), 0, -1) for some in combinations(leaves, size))
+    main = next((some for some in islice(choices, _CHOICES_PER_LINE) if text_of(some) in lines), ())
+    return [leaf in main for leaf in leaves]

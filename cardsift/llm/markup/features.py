@@ -10,11 +10,11 @@ import pyarrow as pa
 
 from cardsift.llm.buffers import offsets_of
 from cardsift.llm.hashing import hashed_words
-from cardsift.llm.markup.blocks import MAIN_MARKS, PATH_FEATURES, Block, Element
+from cardsift.llm.markup.blocks import CLUTTER_MARKS, MAIN_MARKS, PATH_FEATURES, Block, Element
 
 WORD_BUCKETS = 128
-_PATHS = 4
-_MEASURES = 19
+_PATHS = 5
+_MEASURES = 22
 WIDTH = _PATHS * len(PATH_FEATURES) + _MEASURES + WORD_BUCKETS
 
 # Elements that hold a piece of running text rather than a part of the page.
@@ -32,9 +32,7 @@ class Leaves:
     def __init__(self, pages: Sequence[Sequence[Block]]) -> None:
         self.offsets = offsets_of([len(page) for page in pages])
         blocks = [block for page in pages for block in page]
-        elements = [block.element for block in blocks]
-        paths = [(e.own, (e.parent or e).own, e.inner_path, e.path) for e in elements]
-        self._paths = np.array(paths, np.uint64).reshape(-1, _PATHS)
+        self._paths = np.array([_paths(block) for block in blocks], np.uint64).reshape(-1, _PATHS)
         words, lengths = hashed_words(pa.array([block.text for block in blocks], pa.large_string()))
         self._buckets = (words % WORD_BUCKETS).astype(np.uint8)
         self._word_offsets = offsets_of(lengths)
@@ -58,6 +56,12 @@ class Leaves:
         return np.concatenate(parts, axis=1, dtype=np.float32, casting="unsafe")
 
 
+def _paths(block: Block) -> tuple[int, ...]:
+    element = block.element
+    above = (element.parent or element).own
+    return block.inline_path, element.own, above, element.inner_path, element.path
+
+
 def _measures(page: Sequence[Block]) -> Iterator[tuple]:
     """How each block and the element around it stand among the rest of the page."""
     ancestries = [_ancestry(block.element) for block in page]
@@ -74,10 +78,17 @@ def _measures(page: Sequence[Block]) -> Iterator[tuple]:
     titled = {container for block, container in zip(page, containers) if block.element.name == "h1"}
     marks = reduce(or_, (block.element.path for block in page), 0)
     title, story = _story(page, ancestries)
+    has_menu = any(2 * block.link_chars > len(block.text) + 20 for block in page) or any(
+        links[container] > prose[container] for container in members
+    )
+    is_bare = not (has_menu or marks & CLUTTER_MARKS)
     depth, before = 0, None
     for place, (block, container) in enumerate(zip(page, containers)):
         yield (
             *(bool(marks & mark & ~block.element.path) for mark in MAIN_MARKS),
+            is_bare,
+            len(members) == 1,
+            place > 0 and page[place - 1].line == block.line,
             place < title,
             story in ancestries[place],
             min(block.link_chars / len(block.text), 1),

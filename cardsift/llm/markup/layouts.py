@@ -37,6 +37,10 @@ NEUTRAL_NAMES = ("box", "col", "container", "inner", "item", "page", "row", "sec
 BEFORE = ("notice", "header", "navigation", "advert", "form", "sidebar")
 WITHIN = ("advert", "social", "form", "sidebar", "notice", "navigation")
 AFTER = ("social", "comments", "sidebar", "advert", "form", "navigation", "footer", "notice")
+# Within a sentence, the first names mark clutter, while the others just style its words.
+INLINE_CLUTTER = ("advert", "advert", "advert", "social")
+INLINE_STYLES = ("content", "content", "meta", "header", "footer", "form", "sidebar", "notice")
+HIDING = ("hidden", 'style="display: none"')
 
 
 def labelled_pages(count: int, seed: int = 0) -> Iterator[tuple[str, str]]:
@@ -57,8 +61,12 @@ class _Page:
         self._named = draw.choice((0, 0.5, 1, 1))
         self._wordy = draw.choice((0, 0.5, 1))
         self._has_article_tag = self._chance(self._semantic)
+        self._inline = draw.choice((0, 0, 0.1, 0.4))
+        self._topical = draw.choice((0, 0, 0.3, 0.8))
 
     def html(self) -> str:
+        if self._chance(0.15):
+            return self._bare()
         before = self._clutter(BEFORE, 0.5)
         article = self._article() if self._chance(0.97) else ""
         if self._chance(0.4):
@@ -74,6 +82,18 @@ class _Page:
             body = f"<form>{body}</form>"
         return f"<html><body>{body}</body></html>"
 
+    def _bare(self) -> str:
+        """Nothing but text, however short and whether or not anything points it out."""
+        title = self._main("h1", 1, 14) if self._chance(0.1) else ""
+        longest = self._draw.choice((3, 8, 40, 150))
+        tag = self._draw.choice(("p",) * 6 + ("div", "br"))
+        count, is_plain = self._length(1, 80 if self._chance(0.2) else 8), self._chance(0.75)
+        parts = (self._article_part(tag, longest, is_plain or not n) for n in range(count))
+        body = title + "".join(parts)
+        for _ in range(self._draw.choice((0, 0, 1, 1, 2))):
+            body = f"<div>{body}</div>"
+        return body if self._chance(0.3) else f"<html><body>{body}</body></html>"
+
     def _in_table(self, article: str) -> str:
         def row(kind: str, longest: int) -> str:
             return f"<tr><td>{self._phrase(kind, longest)}</tr>" if self._chance(0.6) else ""
@@ -115,7 +135,7 @@ class _Page:
         tag, name = self._draw.choice(("section", "div", "div")), self._draw.choice(NEUTRAL_NAMES)
         sections = ["".join(some) for some in batched(parts, self._draw.choice((1, 1, 2, 3, 5)))]
         for _ in range(self._draw.choice((1, 1, 2))):
-            sections = [f'<{tag} class="{name}">{section}</{tag}>' for section in sections]
+            sections = [f'<{tag} class="{name}"{self._id()}>{one}</{tag}>' for one in sections]
         return "".join(section + self._clutter(WITHIN, 0.06, marked=True) for section in sections)
 
     def _article_part(self, tag: str, longest: int, first: bool) -> str:
@@ -127,6 +147,9 @@ class _Page:
         makers = (
             lambda: self._main(self._draw.choice(("h2", "h2", "h3", "h4")), 1, 8),
             lambda: self._main("h2", 1, 8) + self._main(tag, 5, longest),
+            lambda: f"<section{self._id()}>{self._main('h2', 1, 8)}"
+            f"{several(lambda: self._main(tag, 3, longest))}</section>",
+            lambda: f"<section{self._id()}>{self._main(tag, 3, longest)}</section>",
             lambda: f"<ul>{several(lambda: self._main('li', 1, 20))}</ul>",
             lambda: f"<ol>{several(lambda: self._main('li', 1, 20))}</ol>",
             lambda: f"<dl>{self._main('dt', 1, 4)}{self._main('dd', 3, 30)}</dl>",
@@ -136,6 +159,7 @@ class _Page:
             lambda: f"<table><tr>{several(lambda: self._main('th', 1, 3))}"
             f"<tr>{several(lambda: self._main('td', 1, 8))}</table>",
             lambda: f"<div hidden>{self._text(2, 40)}</div>",
+            lambda: self._inline_clutter() + "<br>",
             *[lambda: self._part(self._draw.choice(WITHIN), marked=True)] * 3,
             *[lambda: self._lone_note(self._draw.choice(("advert", "advert", "notice")))] * 2,
         )
@@ -148,9 +172,35 @@ class _Page:
         if len(words) > 3 and self._chance(0.2):
             linked = self._draw.randint(1, len(words) // 2)
             text = f"<a href=/>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}"
+        elif self._chance(self._inline):
+            text = self._with_inline_element(words)
         if tag == "br":
             return f"{text}<br>"
-        return f"<p>{text}<br>" if tag == "p" and self._chance(0.1) else f"<{tag}>{text}</{tag}>"
+        if tag == "p":
+            return f"<p>{text}<br>" if self._chance(0.1) else f"<p>{text}</p>"
+        return f"<{tag}{self._id()}>{text}</{tag}>"
+
+    def _with_inline_element(self, words: list[str]) -> str:
+        start, stop = sorted(self._draw.choices(range(len(words) + 1), k=2))
+        if self._chance(0.6):
+            return " ".join([*words[:stop], self._inline_clutter(), *words[stop:]])
+        kind = self._draw.choice(INLINE_STYLES)
+        if kind in ("content", "header") and self._chance(0.5):
+            start, stop = 0, len(words)
+        styled = f'<span class="{self._hint(kind)}">{" ".join(words[start:stop])}</span>'
+        return " ".join([*words[:start], styled, *words[stop:]])
+
+    def _inline_clutter(self) -> str:
+        kind, tag = self._draw.choice(INLINE_CLUTTER), self._draw.choice(("span", "a"))
+        mark = self._draw.choice(HIDING) if self._chance(0.3) else f'class="{self._hint(kind)}"'
+        return f"<{tag} {mark}>{self._phrase(kind, 40)}</{tag}>"
+
+    def _hint(self, kind: str) -> str:
+        return self._draw.choice(HINTS[kind].split())
+
+    def _id(self) -> str:
+        """Perhaps an id that names a subject, in words that could also name clutter."""
+        return f' id="{self._hint("social")}-subject"' * self._chance(self._topical)
 
     def _clutter(self, kinds: tuple[str, ...], chance: float, marked: bool = False) -> str:
         chosen = [kind for kind in kinds if self._chance(chance)]
@@ -240,13 +290,13 @@ class _Page:
             tag = self._draw.choice(("div",) * 5 + ("section",))
         name = self._draw.choice(NEUTRAL_NAMES)
         if self._chance(self._named) if is_named is None else is_named:
-            name = self._draw.choice(HINTS[hint].split())
+            name = self._hint(hint)
             name += self._draw.choice(("",) * 6 + ("-content", "-text", "-box"))
             if hint != "content" and self._chance(0.1):
                 name += self._draw.choice((" banner", " top", " bottom", " widget"))
             elif hint == "content" and tag != "div" and self._chance(0.15):
                 name += self._draw.choice((" comments-open", " top-story", " tags-news", " ads-on"))
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        return f'<{tag} class="{name}"{self._id() * self._chance(0.3)}>{inner}</{tag}>'
 
     def _phrase(self, kind: str, longest: int) -> str:
         if not self._chance(self._wordy):

@@ -1,17 +1,20 @@
+from html import escape
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from cardsift.llm import markup
 from cardsift.llm.markup import layouts
-from cardsift.llm.markup.blocks import leaf_blocks
+from cardsift.llm.markup.blocks import leaf_blocks, text_of
 from cardsift.llm.markup.extraction import main_texts
 from cardsift.llm.markup.features import Leaves
 from cardsift.llm.markup.lstm import Labeller
 from cardsift.llm.tables import PAGES
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, sample_data
 
 # The pages in this file are made up.
 STORY = (
@@ -65,6 +68,10 @@ DECEPTIVE = {
         ("<title>t</title><script>'</p><p>x'</SCRIPT><style>p{}</style><!-- <p>c -->y", ["y"]),
         ("<p title='a>b' x=\"<p>\">1 < 2 <3</p></div></p>z<svg/>!", ["1 < 2 <3", "z!"]),
         ("<ul><li>a<li>b</ul><select><option>no</select>c<script>never closed", ["a", "b", "c"]),
+        ("<p>a <my-term>b</my-term>, <math><mi>x</mi><annotation>y</annotation></math>", ["a b, x"]),
+        ("a<svg><svg/><svg><text>b</text></svg><text>c</text></svg>d", ["ad"]),
+        ("<p>a <span class=ad>b <span>c</span> d</span> e", ["a e", "b c d"]),
+        ("<p>a <span class=ad>never closed<p>b", ["a", "never closed", "b"]),
         ("a&#" + "9" * 5000 + ";<p class='open", ["a\ufffd"]),
     ],
 )
@@ -72,6 +79,11 @@ def test_blocks(html, expected):
     assert [block.text for block in leaf_blocks(html)] == expected
 
 
+def test_leaves_go_back_into_their_line():
+    html = "<p>a<b class=meta>b</b> <i class=ad>c</i>.<p><b class=meta>d</b> <i class=ad>e</i>"
+    assert text_of(leaf_blocks(html)) == "ab c.\nd e"
+
+
 @pytest.fixture(scope="module")
 def untrained():
     """Used once here, so that Arrow's slow first call does not count against an example's time."""
@@ -109,6 +121,48 @@ def test_deceptive_layouts(layout):
     assert main_texts([DECEPTIVE[layout]], markup.default_labeller()) == ["\n".join(STORY)]
 
 
+@pytest.mark.parametrize("around", ["{}", "<nav>{menu}</nav><article>{}</article>"])
+@pytest.mark.parametrize(
+    "clutter",
+    [
+        '<span class="ad">Boots at half price.</span>',
+        '<ins class="advertisement">Boots at half price, and only this week.</ins>',
+        '<a class="ad" href="/boots">Boots</a>',
+        "<span hidden>Words that nobody is meant to see.</span>",
+        "<amp-ad>Boots at half price.</amp-ad>",
+    ],
+)
+def test_inline_clutter_goes_and_its_sentence_stays_whole(around, clutter):
+    bodies = BODY.replace("old harbour", f"old {clutter} harbour"), BODY + clutter
+    pages = [around.format(body, menu=MENU) for body in bodies]
+    assert main_texts(pages, markup.default_labeller()) == ["\n".join(STORY)] * 2
+
+
+@pytest.mark.parametrize(
+    "element", ["<place-name>{}</place-name>", "<span class=author>{}</span>", "<b class=text>{}</b>"]
+)
+def test_other_inline_elements_stay_in_their_sentence(element):
+    page = f"<article>{BODY.replace('old harbour', element.format('old harbour'))}</article>"
+    assert main_texts([page], markup.default_labeller()) == ["\n".join(STORY)]
+
+
+@pytest.mark.parametrize("topic", ["legal-background", "social-impact", "search-algorithms"])
+def test_an_id_that_names_a_subject_is_no_sign_of_clutter(topic):
+    section = f'<section id="{topic}"><h2 id=search>{STORY[2]}</h2>{PARAGRAPHS[2]}</section>'
+    page = f"<nav>{MENU}</nav><article><h1>{STORY[0]}</h1>{PARAGRAPHS[0]}{section}</article>"
+    assert main_texts([page], markup.default_labeller()) == ["\n".join(STORY)]
+
+
+@pytest.mark.parametrize("around", ["{}", "<body>{}</body>", "<html><body><div>{}</div></body>"])
+def test_pages_without_clutter_come_back_whole(around):
+    texts = pq.read_table(f"{sample_data('sf0.01')}/documents.parquet")["text"].to_pylist()
+    stories = [[" ".join(s.split()) for s in text.split("\n") if s.strip()] for text in texts]
+    pages = [around.format("".join(f"<p>{escape(s)}</p>" for s in story)) for story in stories]
+    found = main_texts([*pages, around.format("<p>One.<p>Two.")], markup.default_labeller())
+    assert found.pop() == "One.\nTwo."
+    assert np.mean([text == "\n".join(story) for text, story in zip(found, stories)]) >= 0.99
+
+
 @pytest.mark.parametrize(
     ("name", "same_as"),
     [("sitefooter", "footer"), ("adbox", "ad"), ("address", "x"), ("post no-ads tag-menu", "post")],
