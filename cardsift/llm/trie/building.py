@@ -150,8 +150,11 @@ def _with_deeper_bands(sharded: DataFrame, band_turns: int) -> DataFrame:
     deep = materialize(sharded.where(depth >= band_turns))
     going_on = deep.where(is_top).select("member", above, one_child)
     counted = _node_tables(_with_counts(deep, going_on), band_turns).where(is_top)
-    tops = counted.groupBy(F.col("conv_id").alias("member"), above, (-depth).alias("height"))
-    tops = materialize(tops.agg(one_child, *summed("n_leaves", "saved_tokens")))
+    held = counted.select(F.col("conv_id").alias("member"), above, one_child, *BELOW[1:])
+    every_band = held.unionByName(going_on.drop("n_children"), allowMissingColumns=True)
+    tops = materialize(
+        every_band.groupBy("member", "depth").agg(*summed(*BELOW)).withColumn("height", -depth)
+    )
     totals = Timeline(tops, ["member"], ["height"]).with_running(
         tops, {"n_leaves": SUM, "saved_tokens": SUM}
     )
