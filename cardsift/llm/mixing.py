@@ -1,26 +1,27 @@
 """Mix sources to target weights by Sainte-Laguë apportionment of blocks of words.
 
 1. Each source gets a target: its share by weight, but no more than a few passes over its text.
-2. The blocks of the mix go to the sources by highest quotient `target / (2 * blocks won + 1)`.
-   They fill the shards in that order, so each shard has whole quotas close to the overall mix.
-   A source competes until its target is met, and its last block is as short as that takes.
+2. The blocks of the mix go to the sources by highest quotient `target / (2 * blocks won + 1)`, one
+   shard after another. That gives each shard whole quotas close to the overall mix. A source
+   competes until its target is met, and its last block is as short as that takes.
 3. A source's documents are laid end to end in a seeded order, pass after pass, and cut into
-   blocks. The source hands in as many of them as it has won.
+   blocks. Each shard draws the next ones up to its quota, and shuffles what it has drawn.
 
 Only built-in Spark functions are used, and neither the sources nor one source's documents have to
 fit into one task.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.llm.expressions import text_or_empty, whole_quotient, word_count
-from cardsift.operators.joins import broadcast_within
+from cardsift.operators.joins import broadcast_within, lookup
 from cardsift.operators.running import with_total_before
-from cardsift.sources.workspace import materialize
+from cardsift.sources.workspace import materialize, only_result
 
 Weights = Mapping[str | None, float] | Sequence[float]
 """A weight per source name, 0 for others; or weights that repeat over the sources by name."""
@@ -28,47 +29,67 @@ Weights = Mapping[str | None, float] | Sequence[float]
 # Decisions of up to this size are sent to the texts. Beyond it, the texts are shuffled to them.
 BROADCAST_BYTES = 32 * 2**20
 
+PLACE = ("shard", "position")
+
 _NUMBERS_PER_ROW = 2**16
 
 
+def sainte_lague(won: Column) -> Column:
+    """The divisor for a source that has won so many blocks. It favours neither large nor small."""
+    return 2 * won + 1
+
+
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix. Sizes and positions are in words."""
+    """A planned mix. Sizes are in words, and a `position` is the number of a block in the mix."""
 
     block_size: int
     """The length of all blocks but the last of each source, which may be shorter."""
     sources: DataFrame
     """Per `source`: `source_no`, `source_size`, `weight` and `target`."""
-    blocks: DataFrame
-    """Per block won: `source_no`, its number `block` within the source, `position` and `shard`."""
+    allotments: DataFrame
+    """Per `shard` and `source_no`: its quota of `blocks`, and how many earlier shards have `drawn`."""
     documents: DataFrame
     """Per document: `doc_id`, `size`, its `start` within its source, and the source's columns."""
     max_passes: int
+    blocks_per_shard: int
+    seed: int
 
     def quotas(self) -> DataFrame:
         """The whole number of `blocks` that each `source` has in each `shard`."""
-        won = self.blocks.groupBy("shard", "source_no").agg(F.count("*").alias("blocks"))
-        return won.join(self.sources, "source_no").select("shard", "source", "blocks")
+        names = self.sources.select("source_no", "source")
+        return lookup(self.allotments, names, ["source_no"]).select("shard", "source", "blocks")
+
+    def first_shards(self, count: int) -> "Mix":
+        """The mix of a shorter training run. Its sources are as well balanced as blocks allow."""
+        return replace(self, allotments=self.allotments.where(F.col("shard") < count))
+
+    def blocks(self) -> DataFrame:
+        """What the quotas select: `source_no`, the number `block` in it, `shard` and `position`."""
+        drawn = F.sequence("drawn", F.col("drawn") + F.col("blocks") - 1)
+        lot = F.xxhash64(F.lit(self.seed), "source_no", "block")
+        place = F.row_number().over(Window.partitionBy("shard").orderBy(lot, "source_no", "block"))
+        position = (F.col("shard") * self.blocks_per_shard + place - 1).alias("position")
+        selected = self.allotments.withColumn("block", F.explode(drawn))
+        return selected.select("source_no", "block", "shard", position)
 
     def spans(self) -> DataFrame:
         """What the blocks hold: `n_words` of a document, from its word `first_word` on."""
-        passes = self.documents.withColumn(
-            "pass_no", F.explode(F.sequence(F.lit(0), F.lit(self.max_passes - 1)))
-        )
-        begin = F.col("pass_no") * F.col("source_size") + F.col("start")
+        begin = F.col("begin")
         end = F.least(begin + F.col("size"), _words_due())
         touched = _with_numbers(
-            passes.where(begin < end),
+            self._passes(),
             "block",
             whole_quotient(begin, self.block_size),
             whole_quotient(end - 1, self.block_size),
         )
         low = F.greatest(begin, F.col("block") * self.block_size)
         high = F.least(end, (F.col("block") + 1) * self.block_size)
-        return touched.join(self.blocks, ["source_no", "block"]).select(
+        return touched.join(self.blocks(), ["source_no", "block"]).select(
             "shard",
             "position",
             "source_no",
+            "source",
             "doc_id",
             "pass_no",
             (low - begin).alias("first_word"),
@@ -76,12 +97,36 @@ class Mix:
         )
 
     def taken(self) -> DataFrame:
-        """Per document: `doc_id`, `size`, `source_size`, `target`, words `taken` and `source`."""
+        """Per document: `doc_id`, `size`, `source_size`, `target`, words `taken` and `source`.
+
+        `shard` and `position` tell where its first word first appears, and are null if it does not.
+        """
         document = F.struct("source_no", "doc_id").alias("document")
-        words = self.spans().groupBy(document).agg(F.sum("n_words").alias("taken"))
+        opens = (F.col("pass_no") == 0) & (F.col("first_word") == 0)
+        places = (F.min(F.when(opens, F.col(name))).alias(name) for name in PLACE)
+        words = self.spans().groupBy(document).agg(F.sum("n_words").alias("taken"), *places)
         joined = self.documents.select("*", document).join(words, "document", "left")
         taken = F.coalesce("taken", F.lit(0)).alias("taken")
-        return joined.select("doc_id", "size", "source_size", "target", taken, "source")
+        return joined.select("doc_id", "size", "source_size", "target", taken, "source", *PLACE)
+
+    def copies(self) -> DataFrame:
+        """The mix in whole documents: per copy `doc_id`, `source`, and where its first word is.
+
+        The one document per source in which the last block ends counts if half of it is taken, or
+        if it is all that the source gives.
+        """
+        begin, size = F.col("begin"), F.col("size")
+        is_whole = (2 * (_words_due() - begin) >= size) | (begin == 0)
+        block = whole_quotient(begin, self.block_size)
+        opening = self._passes().where(is_whole).withColumn("block", block)
+        return opening.join(self.blocks(), ["source_no", "block"]).select("doc_id", "source", *PLACE)
+
+    def _passes(self) -> DataFrame:
+        """The documents once per `pass_no` that reaches them, with their `begin` in the source."""
+        passes = F.explode(F.sequence(F.lit(0), F.lit(self.max_passes - 1)))
+        begin = F.col("pass_no") * F.col("source_size") + F.col("start")
+        laid_out = self.documents.withColumn("pass_no", passes).withColumn("begin", begin)
+        return laid_out.where((F.col("size") > 0) & (F.col("begin") < _words_due()))
 
 
 def plan_mix(
@@ -93,6 +138,7 @@ def plan_mix(
     blocks_per_shard: int = 256,
     seed: int = 0,
     max_block_size: int = 2048,
+    divisor: Callable[[Column], Column] = sainte_lague,
 ) -> Mix:
     """Plan a mix of `share` times the words in `docs`, which has `doc_id`, `text` and `source`.
 
@@ -100,7 +146,8 @@ def plan_mix(
     positive. The block size follows the corpus up to `max_block_size`, so that an average source
     wins `blocks_per_source` blocks or more. A null text has no words, and the null source is a
     source that sorts last. Rows of a source that share an id, be it null, form one document. Equal
-    quotients go to the earlier source. Other columns are ignored; an empty table gives no blocks.
+    quotients go to the earlier source. A text of any length counts whole, and may fill many blocks.
+    Other columns are ignored; an empty table gives no blocks.
     """
     size = F.sum(word_count(text_or_empty("text"))).alias("size")
     sizes = materialize(docs.groupBy("doc_id", "source").agg(size))
@@ -110,26 +157,29 @@ def plan_mix(
     wanted = sources.agg(F.sum("target")).first()[0] or 0.0
     block_size = round(wanted) // (blocks_per_source * max(n_sources, 1))
     block_size = max(1, min(block_size, max_block_size))
-    blocks = _apportion(sources, block_size, round(wanted / block_size) + n_sources)
-    blocks = blocks.withColumn("shard", whole_quotient(F.col("position"), blocks_per_shard))
-    return Mix(block_size, sources, blocks, _laid_out(sizes, sources, seed), max_passes)
+    most_blocks = round(wanted / block_size) + n_sources
+    allotments = _apportion(sources, block_size, most_blocks, blocks_per_shard, divisor)
+    documents = _laid_out(sizes, sources, seed)
+    return Mix(block_size, sources, allotments, documents, max_passes, blocks_per_shard, seed)
 
 
-def mix_documents(docs: DataFrame, weights: Weights, **options: float) -> DataFrame:
-    """The rows of `docs`, whole and with all columns, each as often as `plan_mix` takes it.
+def mix_documents(
+    docs: DataFrame, weights: Weights, with_places: bool = False, **options: Any
+) -> DataFrame:
+    """The rows of `docs`, whole and with all columns, as often and in the order that a mix has them.
 
-    The one document per source in which the last block ends is rounded to whole copies, but not to
-    none if it is all that the source gives. Documents without words are left out.
+    So every stretch of the result, and every file written from it, has the target weights. `options`
+    go to `plan_mix`, and `with_places` sets the columns `shard` and `position`. Documents without
+    words are left out, repeated rows go or stay together, and an empty table gives no rows.
     """
     document = F.struct("doc_id", "source").alias("document")
-    alone = (F.col("taken") > 0) & (F.col("taken") == _words_due())
-    rounded = F.round(F.try_divide("taken", "size")).cast("int")
-    copies = F.greatest(rounded, alone.cast("int")).alias("copies")
-    chosen = plan_mix(docs, weights, **options).taken().select(document, copies)
+    chosen = materialize(plan_mix(docs, weights, **options).copies().select(document, *PLACE))
     rows = docs.select(document, F.struct("*").alias("row"))
-    chosen = materialize(chosen.where(F.col("copies") > 0))
     joined = rows.join(broadcast_within(chosen, BROADCAST_BYTES), "document")
-    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    ordered, row = joined.orderBy("position", "document"), F.col("row")
+    if with_places:
+        row = row.withField("shard", F.col("shard")).withField("position", F.col("position"))
+    return ordered.select(row.alias("row")).select("row.*")
 
 
 def _weighted_sources(sizes: DataFrame, weights: Weights) -> DataFrame:
@@ -163,28 +213,38 @@ def _words_due() -> Column:
     return F.greatest(F.round(target).cast("bigint"), (target > 0).cast("bigint"))
 
 
-def _apportion(sources: DataFrame, block_size: int, most_blocks: int) -> DataFrame:
-    """Rank the quotients of all blocks that the sources need to meet their targets."""
+@only_result
+def _apportion(
+    sources: DataFrame,
+    block_size: int,
+    most_blocks: int,
+    blocks_per_shard: int,
+    divisor: Callable[[Column], Column],
+) -> DataFrame:
+    """Rank the quotients of all blocks that the targets need, and count each shard's winners."""
     first, last = F.lit(0).cast("bigint"), whole_quotient(_words_due() - 1, block_size)
     tasks = most_blocks // _NUMBERS_PER_ROW + 1
-    claims = _with_numbers(sources.where(_words_due() > 0), "block", first, last, tasks)
-    quotient = (F.col("target") / (2 * F.col("block") + 1)).alias("quotient")
+    claims = _with_numbers(sources.where(_words_due() > 0), "won", first, last, tasks)
+    quotient = (F.col("target") / divisor(F.col("won"))).alias("quotient")
     order = [F.desc("quotient"), "source_no"]
-    quotients = claims.select("source_no", "block", quotient)
-    return materialize(with_total_before(quotients, order, F.lit(1), "position").drop("quotient"))
+    ranked = with_total_before(claims.select("source_no", "won", quotient), order, F.lit(1), "rank")
+    shard = whole_quotient(F.col("rank"), blocks_per_shard).alias("shard")
+    return ranked.groupBy(shard, "source_no").agg(
+        F.count("*").alias("blocks"), F.min("won").alias("drawn")
+    )
 
 
+@only_result
 def _laid_out(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    # A struct is a key under which the null source matches too.
+    name = F.struct("source")
     starts = with_total_before(sources, ["source_no"], F.col("source_size"), "source_start")
-    starts = materialize(starts.withColumnRenamed("source", "name"))
-    placed = sizes.join(starts, F.col("source").eqNullSafe(F.col("name"))).withColumn(
-        "draw", F.xxhash64(F.lit(seed), "doc_id")
-    )
-    ordered = with_total_before(placed, ["source_no", "draw", "doc_id"], F.col("size"), "start")
+    starts = materialize(starts.withColumn("name", name).drop("source"))
+    placed = lookup(sizes.withColumn("name", name), starts, ["name"], "inner").drop("name")
+    drawn = placed.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+    ordered = with_total_before(drawn, ["source_no", "draw", "doc_id"], F.col("size"), "start")
     start = (F.col("start") - F.col("source_start")).alias("start")
-    return materialize(
-        ordered.select("doc_id", "size", start, "source", "source_no", "source_size", "target")
-    )
+    return ordered.select("doc_id", "size", start, "source", "source_no", "source_size", "target")
 
 
 def _with_numbers(

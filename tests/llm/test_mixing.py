@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,44 @@ def test_blocks_go_to_the_highest_quotients_shard_by_shard(spark):
     assert_same_rows(mix.taken().groupBy("source").sum("taken"), [*targets.items(), ("e", 0)])
 
 
+def test_the_divisors_decide_which_shard_gets_which_words(spark):
+    draw, outcomes = random.Random(0), []
+    texts = ["w " * draw.randrange(1, 40) for _ in range(60)]
+    docs = documents(spark, texts, "abc")
+    for divisor in (mixing.sainte_lague, lambda won: won + 1):
+        mix = mixing.plan_mix(
+            docs, (5, 2, 1), blocks_per_source=8, blocks_per_shard=5, divisor=divisor
+        )
+        streams, targets = defaultdict(list), {}
+        for row in mix.documents.orderBy("start").collect():
+            streams[row.source] += [row.doc_id] * len(texts[row.doc_id].split())
+            targets[row.source] = row.target
+        left = {source: (streams[source] * 3)[: round(targets[source])] for source in "abc"}
+        won, shards = Counter(), defaultdict(list)
+        while hungry := [source for source in "abc" if left[source]]:
+            winner = max(hungry, key=lambda source: targets[source] / divisor(won[source]))
+            for doc_id in left[winner][: mix.block_size]:
+                shards[doc_id].append(won.total() // 5)
+            left[winner], won[winner] = left[winner][mix.block_size :], won[winner] + 1
+        expected = [(n, len(shards[n]), min(shards[n], default=None)) for n in range(len(texts))]
+        assert_same_rows(mix.taken().select("doc_id", "taken", "shard"), expected)
+        in_first_shard = [(n, shards[n].count(0)) for n in range(len(texts))]
+        assert_same_rows(mix.first_shards(1).taken().select("doc_id", "taken"), in_first_shard)
+        outcomes.append((expected, in_first_shard))
+    assert all(one != other for one, other in zip(*outcomes))
+
+
+def test_every_stretch_of_the_mixed_rows_has_the_target_weights(spark):
+    docs = corpus(spark, {"a": 3000, "b": 1000})
+    docs = docs.union(docs.where("doc_id = 7"))
+    options = {"blocks_per_source": 200, "blocks_per_shard": 8}
+    mixed = mixing.mix_documents(docs, {"a": 301, "b": 100}, with_places=True, **options).collect()
+    assert sorted(row.doc_id for row in mixed) == sorted([*range(400), 7])
+    assert [row.shard for row in mixed] == sorted(row.position // 8 for row in mixed)
+    from_b = accumulate(row.source == "b" for row in mixed)
+    assert max(abs(count - rows / 4) for rows, count in enumerate(from_b, 1)) < 3
+
+
 def test_the_seed_alone_decides_which_words_are_taken(spark):
     draw = random.Random(0)
     texts = [*ODD_TEXTS, *("w " * draw.randrange(200) for _ in range(150))]
@@ -57,7 +96,7 @@ def test_the_seed_alone_decides_which_words_are_taken(spark):
     assert_same_rows(mixing.plan_mix(docs.repartition(7), (5, 2, 1)).taken(), first)
     assert set(rows_of(mixing.plan_mix(docs, (5, 2, 1), seed=1).taken())) != set(first)
     words = defaultdict(int)
-    for _, _, _, target, taken, source in first:
+    for _, _, _, target, taken, source, *_ in first:
         words[source, target] += taken
     assert all(taken == pytest.approx(target, abs=6) for (_, target), taken in words.items())
 
@@ -103,4 +142,4 @@ def test_only_a_weight_of_zero_leaves_a_source_out(spark):
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_no_words(spark, texts):
     taken = mixing.plan_mix(documents(spark, texts), (1,)).taken()
-    assert_same_rows(taken, [(n, 0, 0, 0.0, 0, "site") for n in range(len(texts))])
+    assert_same_rows(taken, [(n, 0, 0, 0.0, 0, "site", None, None) for n in range(len(texts))])
