@@ -1,11 +1,11 @@
 """Group documents whose shingle sets are similar, without missing a link.
 
 Unrelated texts are all at a Jaccard distance of nearly 1 from each other, so pivots drawn at random
-would put every document on every boundary. The first pivots are therefore found through rare
-shingles. A document joins the region of each pivot that leads one of its rarest shingles, and it
-looks at enough of them to meet every possible partner. From there on, regions are divided into
-Voronoi cells with triangle-inequality windows, recursively: across tasks while they are large
-(`regions`), and within a task once they fit (`pivots`).
+would put every document on every boundary. Rare shingles therefore say which documents can serve
+as each other's pivots, and a document looks at enough of them to be offered every possible partner.
+They decide no link. Each such neighbourhood, however small, is divided by true distance to its
+pivots into Voronoi cells with triangle-inequality windows, and so is each cell: across tasks while
+it is large (`regions`), and within a task once it fits (`pivots`).
 """
 
 import numpy as np
@@ -18,19 +18,18 @@ from cardsift.llm.buffers import offsets_of
 from cardsift.llm.expressions import whole_quotient
 from cardsift.llm.jaccard.regions import REGION_BYTES, join_regions
 from cardsift.llm.jaccard.shingles import learn_order, shingle
+from cardsift.llm.survivors import broadcast_if_few, keep_firsts
 from cardsift.llm.workers import Batches, map_batches, slices
 from cardsift.operators.graph import component_roots
 from cardsift.operators.joins import lookup
-from cardsift.sources.workspace import materialize, release
+from cardsift.sources.workspace import materialize, only_result, release
 
 # Beyond the shingles that a partner may lack, this share of a set is looked at as well. Linked
 # documents have that many in common there, which documents with just a shared passage have not.
 EXTRA_PERCENT = 5
 
-# At most so many ids are broadcast to pick rows from the corpus; more are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
-
 
+@only_result
 def similarity_components(
     docs: DataFrame, width: int = 5, percent: int = 80, region_bytes: int = REGION_BYTES
 ) -> DataFrame:
@@ -40,7 +39,8 @@ def similarity_components(
     text is one shingle. Two documents link if `100 * intersection >= percent * union`. Shingles
     are compared by 64-bit hashes. Null and wordless texts link with nothing. Rows that share an id
     are one document with the links of all its texts, and a null id gives a null component. Other
-    columns are ignored. `region_bytes` bounds the memory of a task and does not affect the result.
+    columns are ignored, texts of any length count whole, and an empty table gives no rows.
+    `region_bytes` bounds the memory of a task and does not affect the result.
     """
     texts = _texts(docs)
     profiles = _profiles(texts, width, percent)
@@ -50,11 +50,7 @@ def similarity_components(
     equal_links = _membership(profiles, originals.where("copies > 1"))
     roots = component_roots(near_links.union(equal_links)).withColumnRenamed("node", "doc_id")
     component = F.coalesce("root", "doc_id").alias("component_id")
-    result = materialize(
-        profiles.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component)
-    )
-    release(profiles, originals, members)
-    return result
+    return profiles.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component)
 
 
 def similar_pairs(
@@ -84,7 +80,7 @@ def link_counts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     """
     texts = _texts(docs).dropna(subset=["doc_id"])
     repeated = materialize(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    marked = _broadcast_if_few(repeated)
+    marked = broadcast_if_few(repeated)
     firsts = texts.join(marked, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
     unique = texts.join(marked, "doc_id", "left_anti").union(firsts)
     pairs, membership = similar_pairs(unique, width, percent)
@@ -103,18 +99,9 @@ def link_counts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Of each group of `similarity_components`, the document with the smallest id, as it came.
 
-    Of rows that share that id, the one that sorts first stays. Rows without an id all stay.
+    Of rows that share that id, the one whose text sorts first stays. Rows without an id all stay.
     """
-    groups = similarity_components(docs, width, percent).where(F.col("doc_id").isNotNull())
-    stays = (F.col("doc_id") == F.col("component_id")).alias("stays")
-    ids = groups.groupBy("doc_id", stays).count()
-    marked = materialize(ids.where("NOT stays OR count > 1").drop("count"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = rows.join(_broadcast_if_few(marked), "doc_id", "left_anti").select("row.*")
-    if (repeated := marked.where("stays")).isEmpty():
-        return kept
-    versions = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
-    return kept.union(versions.agg(F.min("row").alias("row")).select("row.*"))
+    return keep_firsts(docs, similarity_components(docs, width, percent))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -205,16 +192,12 @@ def _first_regions(originals: DataFrame, percent: int) -> DataFrame:
     return members
 
 
-def _broadcast_if_few(ids: DataFrame) -> DataFrame:
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-
-
 def _with_sets(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     def to_sets(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
             sets = [found.tobytes() for found in shingle(batch["text"], width).sets()]
             yield batch.drop_columns("text").append_column("shingles", pa.array(sets, pa.binary()))
 
-    needed = texts.join(_broadcast_if_few(members), "doc_id").select("region", "doc_id", "text")
+    needed = texts.join(broadcast_if_few(members), "doc_id").select("region", "doc_id", "text")
     sets = map_batches(needed, to_sets, "region bigint, doc_id bigint, shingles binary")
     return sets.where(F.octet_length("shingles") > 0)

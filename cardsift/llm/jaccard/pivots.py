@@ -4,12 +4,12 @@ Sets are sorted arrays of shingle hashes. Two of them link if their distance is
 `1 - percent / 100`. Links are always decided in whole numbers; distances only place documents.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 
 PIVOT_CANDIDATES = 16
-SMALLEST_SPLIT = 8
 
 # A split is made only if it leaves less than this share of the pairs to compare.
 WORTHWHILE = 0.75
@@ -59,22 +59,33 @@ def voronoi_cells(distances: np.ndarray, percent: int) -> np.ndarray:
 
 def region_links(
     sets: Sequence[np.ndarray], percent: int, every_pair: bool = False
-) -> Iterator[np.ndarray]:
-    """Arrays of index pairs that connect exactly the sets which chains of links connect.
+) -> tuple[np.ndarray, Counter[str]]:
+    """Index pairs that connect exactly the sets which chains of links connect, and what it took.
 
-    With `every_pair` they are all the links, some perhaps twice. The region is split into cells,
-    and these again, for as long as that saves comparisons.
+    With `every_pair` they are all the links. Each set is measured against a few pivots, which finds
+    all links of these. The others go to their Voronoi cells by those distances, and each cell is
+    joined in the same way. Only a crowd that no pivot divides is compared with itself.
     """
-    regions = [np.arange(len(sets))]
+    linked, work = np.eye(len(sets), dtype=bool), Counter(regions=1, documents=len(sets))
+    regions = [(np.arange(len(sets)), 1)] if len(sets) > 1 else []
     while regions:
-        region = regions.pop()
-        members = [sets[index] for index in region]
-        cells = _split(members, percent) if len(region) >= SMALLEST_SPLIT else None
-        if cells is not None:
-            regions += [region[cell] for cell in cells.T if cell.sum() > 1]
-            continue
-        _, linked = compare(members, np.arange(len(members)), percent)
-        yield region[np.argwhere(np.triu(linked, 1)) if every_pair else _stars(linked)]
+        region, depth = regions.pop()
+        count = min(PIVOT_CANDIDATES, len(region) // 2)
+        pivots = np.arange(count) * len(region) // count
+        distances, to_pivots = compare([sets[index] for index in region], pivots, percent)
+        linked[np.ix_(region, region[pivots])] = to_pivots
+        cells = voronoi_cells(distances[:, spread_pivots(distances[pivots], percent)], percent)
+        work[f"cells at depth {depth}"] += int(cells.any(axis=0).sum())
+        cells[pivots] = False
+        if (cells.sum(axis=0) ** 2).sum() < WORTHWHILE * len(region) ** 2:
+            regions += [(region[cell], depth + 1) for cell in cells.T if cell.sum() > 1]
+            work["window copies"] += int(cells.sum()) - (len(region) - count)
+        else:
+            _, within = compare([sets[index] for index in region], np.arange(len(region)), percent)
+            linked[np.ix_(region, region)] = within
+            work["documents in undivided crowds"] += len(region)
+    linked |= linked.T
+    return np.argwhere(np.triu(linked, 1)) if every_pair else _stars(linked), work
 
 
 def _stars(linked: np.ndarray) -> np.ndarray:
@@ -97,14 +108,6 @@ def reachable(linked: np.ndarray, start: int) -> np.ndarray:
     return reached
 
 
-def _split(sets: Sequence[np.ndarray], percent: int) -> np.ndarray | None:
-    count = min(PIVOT_CANDIDATES, len(sets) // 2)
-    candidates = np.arange(count) * len(sets) // count
-    distances, _ = compare(sets, candidates, percent)
-    cells = voronoi_cells(distances[:, spread_pivots(distances[candidates], percent)], percent)
-    return cells if (cells.sum(axis=0) ** 2).sum() < WORTHWHILE * len(sets) ** 2 else None
-
-
 def _window(percent: int) -> float:
     return 2 * (1 - percent / 100) + _ROUNDING
 

@@ -3,6 +3,8 @@
 A table of regions has the columns `region`, `doc_id` and `shingles`, a set of hashes as bytes.
 """
 
+import logging
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched, groupby
@@ -10,6 +12,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator, AccumulatorParam
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from cardsift.llm.jaccard import pivots
 from cardsift.llm.workers import Batches, map_batches, records, slices
 from cardsift.sources.workspace import materialize, release
 
+log = logging.getLogger(__name__)
+
 # What one task joins at a time: 8 MiB of shingles, or 1,024 short documents.
 REGION_BYTES = 2**23
 _LEAST_DOCUMENT_BYTES = 2**13
@@ -25,21 +30,34 @@ _LINKS_PER_BATCH = 2**16
 _COLUMNS = ("region", "doc_id", "shingles")
 
 
+class _Counts(AccumulatorParam):
+    def zero(self, value: Counter) -> Counter:
+        return Counter()
+
+    def addInPlace(self, value1: Counter, value2: Counter) -> Counter:
+        value1.update(value2)
+        return value1
+
+
 def join_regions(
     members: DataFrame, percent: int, region_bytes: int = REGION_BYTES, every_pair: bool = False
 ) -> DataFrame:
     """Pairs `a`, `b` that connect exactly the documents which links within regions connect.
 
-    With `every_pair` they are all those links, some perhaps more than once.
+    With `every_pair` they are all those links, some perhaps more than once. The cells, their depths
+    and the copies that the windows made are logged; a task that is run again counts twice there.
     """
-    found = []
+    found, work = [], members.sparkSession.sparkContext.accumulator(Counter(), _Counts())
     pending = materialize(members.withColumn("bytes", _bytes()))
     while True:
         crowded = _crowded_regions(pending, region_bytes)
-        found.append(_join_each(pending.join(crowded, "region", "left_anti"), percent, every_pair))
+        fitting = pending.join(crowded, "region", "left_anti")
+        found.append(_join_each(fitting, percent, every_pair, work))
         if crowded.isEmpty():
             release(pending, crowded)
+            log.info("Joined by pivots: %s", dict(sorted(work.value.items())))
             return reduce(lambda links, more: links.union(more), found)
+        work.add(Counter({"levels divided between tasks": 1}))
         placed = _place_in_cells(pending.join(crowded, "region"), percent)
         release(pending)
         divisible = _divisible_regions(placed)
@@ -48,7 +66,7 @@ def join_regions(
             undivided = undivided.withColumn("core", F.lit(None))
         else:
             found.append(materialize(_links_to_core(undivided)))
-        found.append(_join_each(_tiles(undivided, region_bytes), percent, every_pair))
+        found.append(_join_each(_tiles(undivided, region_bytes), percent, every_pair, work))
         cell = F.xxhash64("region", "cell").alias("region")
         cells = placed.join(divisible, "region").withColumn("cell", F.explode("cells"))
         pending = materialize(cells.select(cell, "doc_id", "shingles", "bytes"))
@@ -70,12 +88,13 @@ def _crowded_regions(members: DataFrame, region_bytes: int) -> DataFrame:
     return materialize(sized.where("chunks > 1 AND documents > 2").drop("documents"))
 
 
-def _join_each(members: DataFrame, percent: int, every_pair: bool) -> DataFrame:
+def _join_each(members: DataFrame, percent: int, every_pair: bool, work: Accumulator) -> DataFrame:
     def links(batches: Batches) -> Iterator[list[int]]:
         for _, rows in groupby(records(slices(batches, "shingles")), itemgetter(0)):
             _, ids, packed = zip(*rows)
-            for pairs in pivots.region_links(_sets(packed), percent, every_pair):
-                yield from np.array(ids)[pairs].tolist()
+            pairs, done = pivots.region_links(_sets(packed), percent, every_pair)
+            work.add(done)
+            yield from np.array(ids)[pairs].tolist()
 
     def join(batches: Batches) -> Batches:
         for pairs in batched(links(batches), _LINKS_PER_BATCH):

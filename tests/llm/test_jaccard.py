@@ -4,9 +4,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cardsift.llm import jaccard
-from cardsift.llm.jaccard import join, pivots
+from cardsift.llm import jaccard, survivors
+from cardsift.llm.jaccard import pivots
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, frame
 
@@ -69,7 +70,7 @@ def test_components_equal_brute_force(spark, width, percent):
 
 
 def test_crowded_regions_are_split_without_losing_links(spark, no_broadcast, monkeypatch):
-    monkeypatch.setattr(join, "BROADCAST_IDS", 0)
+    monkeypatch.setattr(survivors, "BROADCAST_IDS", 0)
     texts = families(7)
     found = jaccard.similarity_components(documents(spark, texts), 3, 90, region_bytes=2**16)
     assert_same_rows(found, brute_force(texts, 3, 90))
@@ -108,12 +109,23 @@ def test_a_region_is_joined_exactly(seed):
         draw.choice(centres) ^ set(draw.sample(range(90), draw.randrange(5))) for _ in range(90)
     ]
     arrays, expected = [np.array(sorted(one), np.uint64) for one in sets], all_links(sets, 85)
-    spanning = [pair for some in pivots.region_links(arrays, 85) for pair in some]
-    every = {tuple(pair) for some in pivots.region_links(arrays, 85, True) for pair in some}
+    spanning, _ = pivots.region_links(arrays, 85)
+    every = set(map(tuple, pivots.region_links(arrays, 85, True)[0]))
     assert components(len(sets), spanning) == components(len(sets), expected)
     assert every == set(expected)
 
 
+def test_links_across_a_cell_boundary_are_owed_to_the_windows(monkeypatch):
+    # A chain of sets that each link only with the next. The pivots are the first and the third.
+    starts = [0, 2, 6, 4]
+    arrays = [np.arange(start, start + 40, dtype=np.uint64) for start in starts]
+    links, work = pivots.region_links(arrays, 90, every_pair=True)
+    assert links.tolist() == [[0, 1], [1, 3], [2, 3]]
+    assert (work["cells at depth 1"], work["window copies"], work["cells at depth 2"]) == (2, 1, 1)
+    monkeypatch.setattr(pivots, "_window", lambda percent: 0)
+    assert pivots.region_links(arrays, 90, every_pair=True)[0].tolist() == [[0, 1], [2, 3]]
+
+
 def test_only_boundary_documents_are_copied():
     distances = np.array([[0.05, 0.9], [0.3, 0.2], [0.9, 0.1], [1.0, 1.0], [0.5, 1.0]])
     cells = [np.flatnonzero(row).tolist() for row in pivots.voronoi_cells(distances, 90)]
@@ -123,6 +135,7 @@ def test_only_boundary_documents_are_copied():
 def test_one_row_of_each_group_stays(spark):
     rows = [(5, "a b c"), (3, "A B C"), (3, "A B C"), (8, None), (9, None), (None, "a b c")]
     docs = with_clashing_columns(frame(spark, "doc_id bigint, text string", rows))
+    docs = docs.withColumn("headers", F.create_map(F.lit("id"), "doc_id"))
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text"), [rows[1], *rows[3:]])
