@@ -1,5 +1,5 @@
 """Approximate nearest neighbours with an inverted multi-index (Babenko and Lempitsky 2012)."""
 
-from cardsift.llm.neighbours.index import MultiIndex, build_index, measure_recall
+from cardsift.llm.neighbours.index import VectorIndex, build_index, measure_recall
 
-__all__ = ["MultiIndex", "build_index", "measure_recall"]
+__all__ = ["VectorIndex", "build_index", "measure_recall"]

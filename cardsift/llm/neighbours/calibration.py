@@ -13,20 +13,19 @@ from cardsift.llm.neighbours.quantiser import Quantiser, squared_distances
 from cardsift.llm.workers import Batches, map_batches, slices
 
 
-def share_for_recall(
+def cells_for_recall(
     entries: DataFrame,
     quantiser: Quantiser,
-    cell_sizes: np.ndarray,
     query_ids: np.ndarray,
     queries: np.ndarray,
     k: int,
     recall: float,
-) -> float:
-    """The share of the rows within which the `queries` find `recall` of their `k` nearest."""
+) -> int:
+    """The number of cells within which the `queries` find `recall` of their `k` nearest."""
     needed = []
     for query, cells in _cells_of_nearest(entries, query_ids, queries, k).collect():
-        needed.extend(quantiser.rows_before(queries[query], cell_sizes)[cells] + 1)
-    return float(np.quantile(needed, recall, method="higher") / cell_sizes.sum()) if needed else 1.0
+        needed.extend(quantiser.steps_to(queries[query], np.array(cells)))
+    return int(np.quantile(needed, recall, method="higher")) if needed else quantiser.n_cells
 
 
 def _cells_of_nearest(
@@ -35,7 +34,7 @@ def _cells_of_nearest(
     """Per `query`, by its place, the `cells` of its `k` nearest rows. Each task offers its best."""
 
     def nearest(batches: Batches) -> Batches:
-        gaps, cells = np.empty((len(queries), 0)), np.empty((len(queries), 0), np.int32)
+        gaps, cells = np.empty((len(queries), 0)), np.empty((len(queries), 0), np.int64)
         for batch in slices(batches, "vector"):
             points = np.frombuffer(b"".join(batch["vector"].to_pylist())).reshape(len(batch), -1)
             more = squared_distances(queries, points)
@@ -49,7 +48,7 @@ def _cells_of_nearest(
         columns = {"query": np.nonzero(found)[0], "gap": gaps[found], "cell": cells[found]}
         yield pa.record_batch(columns)
 
-    offered = map_batches(entries, nearest, "query bigint, gap double, cell int")
+    offered = map_batches(entries, nearest, "query bigint, gap double, cell bigint")
     rank = F.row_number().over(Window.partitionBy("query").orderBy("gap", "cell"))
     best = offered.withColumn("rank", rank).where(F.col("rank") <= k)
     return best.groupBy("query").agg(F.collect_list("cell").alias("cells"))

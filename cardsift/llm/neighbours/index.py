@@ -1,133 +1,87 @@
-"""Build the index as a table, and search it by sending each query to the cells nearest to it.
-
-Cells lie end to end and are cut into blocks of equal size, so a crowded cell spreads over several
-tasks. A task holds one block in memory while the queries for it stream past.
-"""
+"""Build the index as a table. The codebooks grow with it, so that cells stay small."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, groupby
-from operator import itemgetter
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift import session
-from cardsift.llm.buffers import offsets_of
-from cardsift.llm.neighbours.calibration import share_for_recall
+from cardsift.llm.neighbours.calibration import cells_for_recall
 from cardsift.llm.neighbours.quantiser import Quantiser
-from cardsift.llm.workers import Batches, map_batches, records
-from cardsift.sources.workspace import materialize
+from cardsift.llm.neighbours.search import RANKED, MultiIndex, as_matrix
+from cardsift.llm.workers import Batches, map_batches
+from cardsift.operators.shapes import small_table
+from cardsift.sources.workspace import materialize, only_result, release
+
+ROWS_PER_CELL = 8
 
-BLOCK_BYTES = 32 * 2**20
-_LEAST_BLOCK_ROWS = 256
-_QUERIES_AT_ONCE = 64
-_FOUND = "query_id bigint, vec_id bigint, score double"
+_SAMPLE_ROWS_PER_CENTROID = 100
 
 
 @dataclass(frozen=True)
-class MultiIndex:
-    entries: DataFrame
-    """Every usable row: `vec_id`, its `cell`, and the `vector` as bytes."""
-    quantiser: Quantiser
-    cell_sizes: np.ndarray
-    visit_share: float
-    """The share of all rows that a search reranks unless told otherwise."""
+class VectorIndex:
+    parts: Sequence[MultiIndex]
+    """One for each length of vector, the commonest first. Different lengths have no distance."""
 
+    @only_result
     def search(
-        self,
-        queries: DataFrame,
-        k: int = 10,
-        visit_share: float | None = None,
-        least_candidates: int = 1000,
+        self, queries: DataFrame, k: int = 10, visit_share: float | None = None
     ) -> DataFrame:
         """Each query's `k` nearest rows found: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-        The score is the exact Euclidean distance, and ties go to the smaller id. A row never finds
-        its own id. Queries are filtered as in `build_index`, and their ids should be distinct;
-        those that share an id share one ranking. A `visit_share` of 1 gives the exact answer.
+        The score is the exact Euclidean distance, and ties go to the smaller id. A query gets fewer
+        rows only if there are no more of its length, and never finds its own id. Queries are
+        filtered as in `build_index`. Without a `visit_share` of the cells the calibrated one is
+        used; a share of 1 gives the exact answer.
         """
-        total = int(self.cell_sizes.sum())
-        share = self.visit_share if visit_share is None else visit_share
-        budget = max(math.ceil(share * total), least_candidates, k + 1)
-        dimension = self.quantiser.first.shape[1] + self.quantiser.second.shape[1]
-        partitions = session.shuffle_partitions(queries.sparkSession)
-        block_rows = min(total // partitions, BLOCK_BYTES // (8 * dimension))
-        block_rows = max(block_rows, _LEAST_BLOCK_ROWS)
-
-        asking = _usable(queries).where(F.size("vector") == dimension)
-        asking = asking.repartition(partitions, "vec_id")
-        probes = _probes(asking, self.quantiser, self.cell_sizes, budget, block_rows)
-        both = self._in_blocks(block_rows).unionByName(probes, allowMissingColumns=True)
-        ordered = both.repartition(partitions, "block").sortWithinPartitions(
-            "block", F.col("cell").isNull()
-        )
-        found = map_batches(ordered, lambda batches: _rerank(batches, k), _FOUND)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
-
-    def _in_blocks(self, block_rows: int) -> DataFrame:
-        starts = F.lit(offsets_of(self.cell_sizes))
-        start, stop = starts[F.col("cell")], starts[F.col("cell") + 1]
-        place = start + F.pmod(F.xxhash64("vec_id"), stop - start)
-        block = F.floor(place / block_rows).alias("block")
-        return self.entries.select(block, "cell", "vec_id", "vector")
+        asking = materialize(_usable(queries))
+        found = (part.search(asking, k, visit_share) for part in self.parts)
+        return reduce(lambda a, b: a.union(b), found, small_table(queries.sparkSession, [], RANKED))
 
 
 def build_index(
     vectors: DataFrame,
-    sample_rows: int = 20_000,
-    centroids: int = 64,
-    recall: float = 0.96,
+    sample_rows: int = 500_000,
+    rows_per_cell: float = ROWS_PER_CELL,
+    recall: float = 0.98,
     k: int = 10,
     trial_queries: int = 300,
-) -> MultiIndex:
+) -> VectorIndex:
     """Index every row of `vectors`, which has `vec_id` and `embedding`.
 
-    The codebooks, of up to `centroids` entries each, are fitted on at most `sample_rows` rows. Of
-    these, `trial_queries` are searched by brute force in the whole index, which shows how much of
-    it a search must visit to reach `recall` among `k`.
+    There is one cell for about `rows_per_cell` rows. The codebooks are fitted on at most
+    `sample_rows` rows. Of these, `trial_queries` are searched by brute force in the whole index,
+    which shows how many cells a search must visit to reach `recall` among `k`.
 
-    Rows take no part if the id is null, or if the vector is null, all zero, holds a null or
-    non-finite value, or differs from the commonest length. Repeated rows count once, and of
-    different vectors under one id the smallest does. Without any row, searches find nothing.
+    Rows take no part if the id is null, or if the vector is null, all zero, or holds a null or
+    non-finite value. Each length of vector is indexed on its own. Repeated rows count once, and of
+    different vectors under one id the smallest does. Other columns are ignored, and without any row
+    searches find nothing.
     """
-    usable = materialize(_usable(vectors).groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    dimension = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
-    usable = usable.where(F.size("vector") == dimension)
-    drawn = usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
-    sample = _matrix(drawn["vector"].combine_chunks()) if len(drawn) else np.zeros((1, dimension))
-    quantiser = Quantiser.fit(sample, min(centroids, math.isqrt(len(sample) // 4) or 1))
-
-    def assign(batches: Batches) -> Batches:
-        for batch in batches:
-            points = _matrix(batch["vector"])
-            columns = {
-                "vec_id": batch["vec_id"],
-                "cell": quantiser.cells(points).astype(np.int32),
-                "vector": [point.tobytes() for point in points],
-            }
-            yield pa.record_batch(columns)
-
-    entries = materialize(map_batches(usable, assign, "vec_id bigint, cell int, vector binary"))
-    sizes = np.zeros(quantiser.n_cells, np.int64)
-    for cell, size in entries.groupBy("cell").count().collect():
-        sizes[cell] = size
-    trials = drawn["vec_id"].to_numpy()[:trial_queries], sample[:trial_queries].copy()
-    share = share_for_recall(entries, quantiser, sizes, *trials, k, recall)
-    return MultiIndex(entries, quantiser, sizes, share)
-
-
-def measure_recall(index: MultiIndex, queries: DataFrame, k: int = 10, **options: float) -> float:
+    usable, parts = materialize(_usable(vectors)), []
+    lengths = usable.groupBy(F.size("vector").alias("length")).count()
+    for length, n_rows in lengths.orderBy(F.desc("count"), "length").collect():
+        rows = usable.where(F.size("vector") == length)
+        centroids = math.ceil(math.sqrt(n_rows / rows_per_cell))
+        drawn = _sample(rows, n_rows, min(sample_rows, centroids * _SAMPLE_ROWS_PER_CENTROID))
+        sample = as_matrix(drawn["vector"].combine_chunks())
+        quantiser = Quantiser.fit(sample, centroids)
+        entries = _entries(rows, quantiser)
+        trials = drawn["vec_id"].to_numpy()[:trial_queries], sample[:trial_queries].copy()
+        visit_cells = cells_for_recall(entries, quantiser, *trials, k, recall)
+        parts.append(MultiIndex.of(entries, quantiser, visit_cells))
+    release(usable)
+    return VectorIndex(parts)
+
+
+def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 10, **options: float) -> float:
     """The share of the queries' true `k` nearest rows that a search with `options` finds."""
-    exact = index.search(queries, k, visit_share=1.0)
-    found = index.search(queries, k, **options).select("query_id", "vec_id", F.lit(1).alias("hit"))
-    hits, wanted = exact.join(found, ["query_id", "vec_id"], "left").agg(
-        F.count("hit"), F.count("*")
-    ).first()
+    exact, found = index.search(queries, k, visit_share=1.0), index.search(queries, k, **options)
+    hits, wanted = exact.join(found, ["query_id", "vec_id"], "left_semi").count(), exact.count()
+    release(exact, found)
     return hits / wanted if wanted else 1.0
 
 
@@ -138,76 +92,25 @@ def _usable(vectors: DataFrame) -> DataFrame:
         F.col("embedding").cast("array<double>").alias("vector"),
     )
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
-
+    valid = rows.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
+    return valid.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
+def _sample(rows: DataFrame, n_rows: int, size: int) -> pa.Table:
+    """A repeatable sample in random order. Only about twice as many rows are sorted for it."""
+    lot = F.xxhash64("vec_id")
+    return rows.where(F.pmod(lot, F.lit(n_rows)) < 2 * size + 100).orderBy(lot).limit(size).toArrow()
 
-def _probes(
-    queries: DataFrame, quantiser: Quantiser, cell_sizes: np.ndarray, budget: int, block_rows: int
-) -> DataFrame:
-    """For each query and each block that it needs, the `cells` to visit there."""
-    offsets, sizes = offsets_of(cell_sizes), cell_sizes.tolist()
-    edges = np.arange(0, offsets[-1], block_rows)
-    first_cells = np.searchsorted(offsets, edges, side="right") - 1
-    end_cells = np.searchsorted(offsets, edges + block_rows)
 
-    def nearest_cells(query: np.ndarray) -> np.ndarray:
-        visited, rows = [], 0
-        for cell in quantiser.traverse(query):
-            if sizes[cell]:
-                visited.append(cell)
-                rows += sizes[cell]
-                if rows >= budget:
-                    break
-        return np.sort(np.array(visited, np.int32))
-
-    def probe(batches: Batches) -> Batches:
+def _entries(rows: DataFrame, quantiser: Quantiser) -> DataFrame:
+    def assign(batches: Batches) -> Batches:
         for batch in batches:
-            for query_id, query in zip(batch["vec_id"].to_numpy(), _matrix(batch["vector"])):
-                cells = nearest_cells(query)
-                lows, highs = np.searchsorted(cells, first_cells), np.searchsorted(cells, end_cells)
-                blocks = np.flatnonzero(highs > lows)
-                columns = {
-                    "block": blocks,
-                    "vec_id": np.full(len(blocks), query_id),
-                    "vector": pa.array([query.tobytes()] * len(blocks), pa.binary()),
-                    "cells": pa.array(
-                        [cells[lows[b] : highs[b]].tobytes() for b in blocks], pa.binary()
-                    ),
-                }
-                yield pa.record_batch(columns)
-
-    return map_batches(queries, probe, "block bigint, vec_id bigint, vector binary, cells binary")
-
-
-def _rerank(batches: Batches, k: int) -> Batches:
-    """Rows come by block: first its entries, which have a cell, and then its probes."""
-    for _, rows in groupby(records(batches), itemgetter(0)):
-        ids = None
-        for is_probe, part in groupby(rows, lambda row: row[1] is None):
-            if not is_probe:
-                _, cells, ids, packed, _ = zip(*part)
-                cells, ids = np.array(cells), np.array(ids)
-                points = np.frombuffer(b"".join(packed)).reshape(len(ids), -1)
-            elif ids is not None:
-                for some in batched(part, _QUERIES_AT_ONCE):
-                    found = [_nearest(probe, cells, ids, points, k) for probe in some]
-                    columns = [np.concatenate(column) for column in zip(*found)]
-                    yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
-
-
-def _nearest(
-    probe: tuple, cells: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    _, _, query_id, query, visited = probe
-    rows = np.flatnonzero(np.isin(cells, np.frombuffer(visited, np.int32)) & (ids != query_id))
-    gaps = points[rows] - np.frombuffer(query)
-    distances = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
-    if len(rows) > k:
-        close = distances <= np.partition(distances, k - 1)[k - 1]
-        rows, distances = rows[close], distances[close]
-    best = np.lexsort((ids[rows], distances))[:k]
-    return np.full(len(best), query_id), ids[rows[best]], distances[best]
+            points = as_matrix(batch["vector"])
+            columns = {
+                "vec_id": batch["vec_id"],
+                "cell": quantiser.cells(points),
+                "vector": [point.tobytes() for point in points],
+            }
+            yield pa.record_batch(columns)
+
+    return materialize(map_batches(rows, assign, "vec_id bigint, cell bigint, vector binary"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _KMEANS_STEPS = 12
+_DISTANCES_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,8 @@ class Quantiser:
         return len(self.first) * len(self.second)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        first, second = self._distances(vectors)
-        return first.argmin(axis=1) * len(self.second) + second.argmin(axis=1)
+        first, second = _halves(vectors)
+        return _nearest(first, self.first) * len(self.second) + _nearest(second, self.second)
 
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells by rising sum of the two squared distances: the multi-sequence algorithm."""
@@ -41,13 +42,12 @@ class Quantiser:
             if column == 0 and row + 1 < len(rows):
                 heapq.heappush(heap, (down[row + 1] + across[0], row + 1, 0))
 
-    def rows_before(self, query: np.ndarray, cell_sizes: np.ndarray) -> np.ndarray:
-        """For each cell, how many rows a search for `query` has visited when it gets there."""
+    def steps_to(self, query: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many cells `traverse` yields until it has reached each of these."""
         first, second = (half[0] for half in self._distances(query[None]))
-        order = np.argsort(np.add.outer(first, second).ravel())
-        before = np.empty_like(cell_sizes)
-        before[order] = np.cumsum(cell_sizes[order]) - cell_sizes[order]
-        return before
+        row, column = np.divmod(cells, len(self.second))
+        room = (first[row, None] - first) + second[column, None]
+        return np.searchsorted(np.sort(second), room, side="right").sum(axis=1)
 
     def _distances(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first, second = _halves(vectors)
@@ -63,10 +63,15 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", others, others) - 2 * points @ others.T
 
 
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    parts = np.array_split(points, len(points) * len(centroids) // _DISTANCES_AT_ONCE + 1)
+    return np.concatenate([squared_distances(part, centroids).argmin(axis=1) for part in parts])
+
+
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     centroids = points[-count:].copy()
     for _ in range(_KMEANS_STEPS):
-        nearest = squared_distances(points, centroids).argmin(axis=1)
+        nearest = _nearest(points, centroids)
         sums, sizes = np.zeros_like(centroids), np.bincount(nearest, minlength=len(centroids))
         np.add.at(sums, nearest, points)
         centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]

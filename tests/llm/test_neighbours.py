@@ -37,7 +37,7 @@ def test_recall_against_brute_force(spark):
     assert_same_rows(index.search(asking, visit_share=1.0), expected)
     found = {(query, n) for query, _, n, _ in rows_of(index.search(asking))}
     recall = len(found & {(query, n) for query, _, n, _ in expected}) / len(expected)
-    assert index.visit_share < 0.7 and recall >= 0.9
+    assert index.parts[0].visit_share < 0.7 and recall >= 0.9
     assert neighbours.measure_recall(index, asking) == pytest.approx(recall)
 
 
@@ -46,9 +46,10 @@ def test_a_larger_table_is_searched_in_a_smaller_share(spark):
     table = frame(spark, EMBEDDINGS.schema, enumerate(points.tolist()))
     small = neighbours.build_index(table.where("vec_id < 1000"), sample_rows=1000)
     large = neighbours.build_index(table, sample_rows=1000)
-    assert large.visit_share < small.visit_share / 2
+    assert large.parts[0].visit_share < small.parts[0].visit_share / 2
+    assert large.parts[0].quantiser.n_cells > 25 * small.parts[0].quantiser.n_cells
     asking = table.where("vec_id % 100 = 0")
-    assert neighbours.measure_recall(large, asking, least_candidates=0) >= 0.9
+    assert neighbours.measure_recall(large, asking) >= 0.9
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
@@ -60,6 +61,19 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(found, brute_force(good, [0, 100]))
 
 
+def test_each_length_is_searched_on_its_own_until_enough_is_found(spark):
+    draw = np.random.default_rng(3)
+    # Far from the origin, a matrix product cannot tell these vectors apart.
+    short = dict(enumerate((1e9 + draw.normal(size=(300, 2))).tolist()))
+    long = dict(enumerate(draw.normal(size=(40, 5)).tolist(), 300))
+    table = frame(spark, "vec_id bigint, embedding array<double>", (short | long).items())
+    index, asking = neighbours.build_index(table), table.where("vec_id % 100 = 0")
+    expected = [*brute_force(short, [0, 100, 200], 39), *brute_force(long, [300], 39)]
+    assert_same_rows(index.search(asking, k=39, visit_share=1.0), expected)
+    narrow = index.search(asking.where("vec_id = 300"), k=39, visit_share=0.01)
+    assert_same_rows(narrow, expected[-39:])
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     table = frame(spark, EMBEDDINGS.schema, rows)
