@@ -59,7 +59,8 @@ def judge_documents(
 
     A document is `kept` if it breaks no rule and its host is not rejected. A null text is empty and
     fails. Documents without a host are judged on their own. Repeated rows each count and get the
-    same verdict. Other columns are ignored, and an empty table gives an empty result.
+    same verdict. Texts of any length are measured whole. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     judged = _judged(docs, F.struct(*carry), rules, text, host)
     return judged.select("carried.*", *MEASURES, *VERDICTS)

@@ -50,7 +50,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = F.regexp_extract(path, DOCUMENT_NUMBER, 1).try_cast("bigint").alias("doc_id")
     bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
     labelled = pages.select("url", shown).join(LABELS.read(spark, data_dir), "doc_id")
-    return urls.judge_urls(pages, labelled.select("url", bad), URL_RULES)
+    return urls.judge_urls(pages, labelled.select("url", bad), urls.rule_table(spark, URL_RULES))
 
 
 def token_files(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
@@ -88,14 +88,16 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@workspace.only_result
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten nearest vectors, among all, of each one whose id is divisible by 100."""
     vectors = EMBEDDINGS.read(spark, data_dir)
     return neighbours.build_index(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
 
 
+@workspace.only_result
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many words of each document a mix as large as the corpus takes."""
+    """Show how many words of each document a mix as large as the corpus takes, and where."""
     return mixing.plan_mix(DOCUMENTS.read(spark, data_dir), SOURCE_WEIGHTS).taken()
 
 

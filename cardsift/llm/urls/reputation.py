@@ -1,89 +1,72 @@
 """Allow or block pages by their address: by explicit rules first, then by the host's reputation.
 
 Reputation comes from pages with a known outcome. A host with few of them leans on the rest of its
-registered domain, the domain on the rest of its suffix, and the suffix on all other pages. Only
-built-in Spark functions are used.
+registered domain, the domain on the rest of its suffix, and the suffix on all other pages.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm import priors
-from cardsift.llm.expressions import ascii_lower, let, text_or_empty
-from cardsift.sources.workspace import materialize
-
-ALLOW, BLOCK = "allow", "block"
-ADDRESS = r"://([^/?#]*)([^?#]*)"
-IP_ADDRESS = r"^([0-9.]+|\[.*\])$"
-
-# Common public suffixes of more than one label. Any last label is a suffix too.
-COMPOUND_SUFFIXES = (
-    "ac.uk", "blogspot.com", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar",
-    "com.au", "com.br", "com.cn", "com.mx", "com.tr", "github.io", "gov.uk", "net.au", "org.au",
-    "org.uk",
-)
+from cardsift.llm.expressions import text_or_empty
+from cardsift.llm.urls.addresses import split_url
+from cardsift.llm.urls.rules import ALLOW, BLOCK, longest_rules
+from cardsift.llm.urls.suffixes import common_suffixes, with_domains
+from cardsift.operators.joins import lookup
+from cardsift.sources.workspace import materialize, only_result
 
 LEVELS = ("suffix", "domain", "host")
 
 
-class Rule(NamedTuple):
-    """A verdict for a host and its subdomains, on paths that start with `path`."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    def fits(self, host: Column, path: Column) -> Column:
-        on_site = (host == self.host) | host.endswith(f".{self.host}")
-        return on_site & path.startswith(self.path)
-
-
+@only_result
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: DataFrame | None = None,
     max_failure_rate: float = 0.5,
-    suffixes: Sequence[str] = COMPOUND_SUFFIXES,
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
-    """Per row of `pages`: `page_id`, `host`, `path`, `rule`, `verdict`, `rate` and `lower_bound`.
+    """Per row of `pages`: `page_id`, `host`, `path`, `rule`, `verdict`, and its host's reputation.
+
+    That is the registered `domain`, the `rate` of bad pages and its `lower_bound`. `outcomes` has
+    the `url` of labelled pages and the boolean `bad`; rows where that is null are ignored, and
+    repeated rows each count. `rules` and `suffixes` are tables of any size. The longest fitting rule
+    decides, and block wins a tie. Without a rule, a page is blocked if the lower bound is above
+    `max_failure_rate`.
 
-    `outcomes` has the `url` of labelled pages and the boolean `bad`; rows where that is null are
-    ignored, and repeated rows each count. The longest fitting rule decides, and block wins a tie.
-    Without a rule, a page is blocked if the lower bound of its host's rate of bad pages is above
-    `max_failure_rate`. A url that is null or has no `://` gets an empty host and path, has no
-    reputation and is allowed. Other columns are ignored.
+    A url that is null or has no `://` gets an empty host and path, has no reputation and is allowed.
+    Urls of any length count whole. Other columns are ignored, and no pages give no rows.
     """
-    addressed = pages.select("page_id", *split_url(text_or_empty("url")))
-    hosts = host_reputation(addressed, outcomes, suffixes).select("host", "rate", "lower_bound")
-    rule = _longest_rule(rules, F.col("host"), F.col("path"))
+    addressed = materialize(pages.select("page_id", *split_url(text_or_empty("url"))))
+    reputation = ("domain", "rate", "lower_bound")
+    hosts = host_reputation(addressed, outcomes, suffixes).select("host", *reputation)
+    judged = addressed.withColumns(dict.fromkeys(("rule", "verdict"), F.lit(None).cast("string")))
+    if rules is not None:
+        decided = longest_rules(addressed, hosts.select("host"), rules)
+        judged = lookup(addressed, decided, ["host", "path"])
     by_reputation = F.when(F.col("lower_bound") > max_failure_rate, BLOCK).otherwise(ALLOW)
-    return addressed.join(hosts, "host", "left").select(
-        "page_id",
-        "host",
-        "path",
-        rule["name"].alias("rule"),
-        F.coalesce(rule["verdict"], by_reputation).alias("verdict"),
-        "rate",
-        "lower_bound",
-    )
+    verdict = F.coalesce("verdict", by_reputation).alias("verdict")
+    columns = "page_id", "host", "path", "rule", verdict, *reputation
+    return lookup(judged, hosts, ["host"]).select(*columns)
 
 
+@only_result
 def host_reputation(
-    hosts: DataFrame, outcomes: DataFrame, suffixes: Sequence[str] = COMPOUND_SUFFIXES
+    hosts: DataFrame, outcomes: DataFrame, suffixes: DataFrame | None = None
 ) -> DataFrame:
     """The posterior `rate` of bad pages and its `lower_bound`, for each `host` of either input.
 
     A group's prior is its parent's posterior without the group's own pages, so no page counts
     twice. The strength of the prior is fitted for each level.
     """
+    suffixes = common_suffixes(hosts.sparkSession) if suffixes is None else suffixes
     labelled = outcomes.select(split_url(text_or_empty("url"))[0], "bad")
     seen = labelled.unionByName(hosts.select("host"), allowMissingColumns=True)
     counts = (F.count("bad").alias("trials"), F.count_if("bad").alias("failures"))
-    per_host = seen.where(F.col("host") != "").groupBy("host").agg(*counts)
-    tree = materialize(per_host.select("*", F.inline(F.array(_parents(F.col("host"), suffixes)))))
+    per_host = materialize(seen.where(F.col("host") != "").groupBy("host").agg(*counts))
+    tree = materialize(with_domains(per_host, suffixes))
 
     groups = _totals(tree, LEVELS[:1]).withColumn("prior_rate", F.lit(priors.overall_rate(tree)))
     strength = priors.fit_strength(groups)
@@ -94,33 +77,6 @@ def host_reputation(
     return priors.with_posterior(groups, strength)
 
 
-def split_url(url: Column) -> tuple[Column, Column]:
-    """The `host`, in lower case, and the `path`; both are empty if the url has no `://`."""
-    host, path = (F.regexp_extract(url, ADDRESS, group) for group in (1, 2))
-    return ascii_lower(host).alias("host"), path.alias("path")
-
-
-def _parents(host: Column, suffixes: Sequence[str]) -> Column:
-    """The `suffix` and registered `domain`. User names, ports and a final dot do not matter."""
-    name = F.regexp_replace(host, r"^.*@|\.?(:[0-9]*)?$", "")
-
-    def of_labels(labels: Column) -> Column:
-        def last(count: Column) -> Column:
-            count = F.least(count, F.size(labels))
-            return F.array_join(F.slice(labels, -count, count), ".")
-
-        length = F.lit(1)
-        for count in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-            length = F.when(last(F.lit(count)).isin(*suffixes), count).otherwise(length)
-        numeric = name.rlike(IP_ADDRESS)
-        return F.struct(
-            F.when(numeric, "").otherwise(last(length)).alias("suffix"),
-            F.when(numeric, name).otherwise(last(length + 1)).alias("domain"),
-        )
-
-    return let(F.split(name, r"\."), of_labels)
-
-
 def _totals(tree: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tree.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("trials", "failures")))
 
@@ -135,16 +91,5 @@ def _with_prior(
         F.col("parent.prior_rate"),
         strength,
     )
-    joined = children.join(parents.select(*keys, parent), list(keys))
+    joined = lookup(children, parents.select(*keys, parent), keys, "inner")
     return joined.withColumn("prior_rate", prior).drop("parent")
-
-
-def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
-    chosen = F.lit(None).cast("struct<name: string, verdict: string>")
-    for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule.verdict == BLOCK)):
-        if rule.verdict not in (ALLOW, BLOCK):
-            raise ValueError(f"a rule must {ALLOW} or {BLOCK}: {rule}")
-        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
-        fitting = F.struct(name.alias("name"), verdict.alias("verdict"))
-        chosen = F.when(rule.fits(host, path), fitting).otherwise(chosen)
-    return chosen

@@ -1,6 +1,7 @@
 """Slow and obvious versions of some operators, written from their definitions."""
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
 
@@ -26,6 +27,35 @@ def components[T](rows: Sequence[tuple[int, T]], linked: Callable[[T, T], bool])
     return {number: min(group) for number, group in groups.items()}
 
 
+def shrunk_rates(outcomes: Sequence[tuple[tuple, bool]]) -> dict[tuple, tuple[float, float]]:
+    """The posterior rate and its lower bound for each group, which is named by its path in a tree."""
+    levels = len(outcomes[0][0])
+    trials = Counter(name[:depth] for name, _ in outcomes for depth in range(levels + 1))
+    failures = Counter(name[:d] for name, bad in outcomes if bad for d in range(levels + 1))
+    prior = {name: (failures[()] + 0.5) / (trials[()] + 1) for name in trials if len(name) == 1}
+    for depth in range(1, levels + 1):
+        excess = room = 0
+        for name, rate in prior.items():
+            if (count := trials[name]) > 1:
+                excess += (failures[name] - count * rate) ** 2 / (count * rate * (1 - rate)) - 1
+                room += count - 1
+        strength = min(max(room / excess - 1, 2), 200) if excess > 0 else 200
+        if depth < levels:
+            prior = {
+                name: (failures[name[:-1]] - failures[name] + strength * prior[name[:-1]])
+                / (trials[name[:-1]] - trials[name] + strength)
+                for name in trials
+                if len(name) == depth + 1
+            }
+    found, z = {}, 1.645
+    for name, mean in prior.items():
+        count = trials[name] + strength
+        rate = (failures[name] + strength * mean) / count
+        spread = z * math.sqrt(z * z + 4 * count * rate * (1 - rate))
+        found[name] = rate, (2 * count * rate + z * z - spread) / (2 * (count + z * z))
+    return found
+
+
 def trie_nodes(conversations: Mapping[int, Sequence[tuple[str, str]]]) -> list[tuple]:
     """Smallest member, depth, that of the parent, the four counts, and the ids that end there."""
     members = defaultdict(list)

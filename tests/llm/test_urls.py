@@ -1,10 +1,14 @@
+import random
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardsift.llm import priors, urls
 from cardsift.llm.queries import URL_RULES
+from tests.llm import plain
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, write_files
 
 # All addresses in this file are made up.
 PAGES, OUTCOMES = "page_id bigint, url string", "url string, bad boolean"
@@ -25,10 +29,71 @@ def test_the_longest_rule_wins(spark):
         (None, "", "", None, "allow"),
     ]
     pages = with_clashing_columns(frame(spark, PAGES, [(None, case[0]) for case in cases]))
-    found = urls.judge_urls(pages, frame(spark, OUTCOMES, []), URL_RULES)
+    found = urls.judge_urls(pages, frame(spark, OUTCOMES, []), urls.rule_table(spark, URL_RULES))
     assert_same_rows(found.select("host", "path", "rule", "verdict"), [case[1:] for case in cases])
 
 
+def test_a_hundred_thousand_rules_with_ties_and_a_very_long_url(spark, tmp_path):
+    listed = "".join(f"site{n}.org\nforum.org/user/{n}/ # spam\n" for n in range(50_000))
+    folder = write_files(tmp_path, {"blocked.txt": f"# a comment\n\n{listed}Tie.org/\nb.cc/xy\n"})
+    allowed = [("forum.org", "/"), ("tie.org", "/"), ("a.b.cc", "/"), ("site7.org", "/about")]
+    rules = urls.read_rules(spark, f"{folder}/blocked.txt").union(
+        urls.rule_table(spark, [urls.Rule(urls.ALLOW, *rule) for rule in allowed])
+    )
+    cases = {
+        "www.site49999.org": ("site49999.org", "block"),
+        "site50000.org/": (None, "allow"),
+        "site7.org/about/us": ("site7.org/about", "allow"),
+        "forum.org/user/123/posts": ("forum.org/user/123/", "block"),
+        "forum.org/user/123": ("forum.org/", "allow"),
+        "tie.org/": ("tie.org/", "block"),
+        "a.b.cc/xy": ("b.cc/xy", "block"),
+        "a." * 200_000 + "forum.org/user/5/" + "x" * 10**6: ("forum.org/user/5/", "block"),
+    }
+    pages = frame(spark, PAGES, [(n, f"http://{address}") for n, address in enumerate(cases)])
+    found = urls.judge_urls(pages, frame(spark, OUTCOMES, []), rules)
+    expected = [(n, *outcome) for n, outcome in enumerate(cases.values())]
+    assert_same_rows(found.select("page_id", "rule", "verdict"), expected)
+
+
+def test_suffixes_with_wildcards_and_exceptions(spark, tmp_path):
+    listed = "// a comment\n\njp\n*.Kobe.jp\n!city.kobe.jp and a remark\n"
+    own = urls.read_suffix_list(spark, write_files(tmp_path, {"suffixes.dat": listed}))
+    cases = [
+        ("www.shop.com.sg", "com.sg", "shop.com.sg"),
+        ("me@other.com.sg.:8080", "com.sg", "other.com.sg"),
+        ("com.sg", "com.sg", "com.sg"),
+        ("a.b.c.kobe.jp", "c.kobe.jp", "b.c.kobe.jp"),
+        ("kobe.jp", "jp", "kobe.jp"),
+        ("www.city.kobe.jp", "kobe.jp", "city.kobe.jp"),
+        ("a.b.unlisted", "unlisted", "b.unlisted"),
+        ("localhost", "localhost", "localhost"),
+        ("10.0.0.1:80", "", "10.0.0.1"),
+    ]
+    hosts = frame(spark, "host string", cases)
+    assert_same_rows(urls.with_domains(hosts, urls.common_suffixes(spark).union(own)), cases)
+
+
+def test_posteriors_equal_plain_python(spark):
+    draw, outcomes = random.Random(0), []
+    for suffix, usual in (("org", 0.2), ("com.sg", 0.7), ("co.id", 0.4)):
+        for domain in range(8):
+            share = draw.betavariate(5 * usual, 5 * (1 - usual))
+            for host in range(draw.randint(1, 5)):
+                rate, name = draw.betavariate(9 * share + 0.1, 9.1 - 9 * share), (suffix, domain, host)
+                outcomes += [(name, draw.random() < rate) for _ in range(draw.randint(1, 30))]
+    rows = [("http://h{2}.d{1}.{0}/".format(*name), bad) for name, bad in outcomes]
+    expected = [
+        ("h{2}.d{1}.{0}".format(*name), "block" if bound > 0.5 else "allow", rate, bound)
+        for name, (rate, bound) in plain.shrunk_rates(outcomes).items()
+    ]
+    labelled = frame(spark, OUTCOMES, rows)
+    pages = labelled.select(F.lit(0).alias("page_id"), "url").distinct()
+    found = urls.judge_urls(pages, labelled).select("host", "verdict", "rate", "lower_bound")
+    assert_same_rows(found, expected)
+    assert {row[1] for row in expected} == {"allow", "block"}
+
+
 def test_reputation_passes_from_a_domain_to_its_hosts(spark, no_broadcast):
     records = {f"h{n}.spam.co.uk": (19, 1) for n in range(5)}
     records |= {f"h{n}.site{m}.co.uk": (1, 19) for n in range(3) for m in range(6)}
