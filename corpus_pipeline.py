@@ -1,7 +1,11 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
-folder and read again, so a lost executor never costs more than part of one stage.
+folder and read again, so a lost executor never costs more than part of one stage. A run leaves
+only its result there.
+
+Every stage reads texts of any length whole, gives no rows for an empty table, and is not confused
+by extra columns, whatever their names. All but the last pass those columns on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,26 +15,41 @@ from cardsift.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS
 from cardsift.llm.tables import DOCUMENTS
 from cardsift.llm.tokens import unigram
 from cardsift.llm.tokens.units import tokenizer_file
-from cardsift.sources.workspace import materialize, release
+from cardsift.sources.workspace import only_result, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, or whose source mostly does."""
+    """Drop the documents that break a quality rule, or whose source mostly does.
+
+    Null and empty texts go. A document without a source is judged alone. Null ids do not matter, and
+    repeated rows each count and share their verdict.
+    """
     return quality.keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that is connected by sharing 80% of five-word shingles."""
+    """Keep one document of each group that is connected by sharing 80% of five-word shingles.
+
+    The smallest id stays, once even if it is repeated. Rows without an id, and null or wordless
+    texts, are no duplicates of anything.
+    """
     return jaccard.drop_near_duplicates(docs, width=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until the sources have their target weights."""
+    """Leave out or repeat whole documents until the sources have their target weights.
+
+    The rows come shard by shard, so each stretch of them has those weights. Null and wordless texts
+    go, the null source is the last one, and rows of a source that share an id go or stay together.
+    """
     return mixing.mix_documents(docs, SOURCE_WEIGHTS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document as SentencePiece ids, and check that they decode to its text."""
+    """Encode each document as SentencePiece ids, and check that they decode to its text.
+
+    Each row is encoded on its own, even if its id is null or repeated. A null text is empty.
+    """
     return unigram.round_trip(docs, tokenizer_file(PIECE_MODEL))
 
 
@@ -46,6 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in the folder `sf_dir`."""
     docs = DOCUMENTS.read(spark, sf_dir)
     for _, stage in STAGES:
-        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, only_result(stage)(spark, docs, sf_dir)
         release(before)
     return docs
