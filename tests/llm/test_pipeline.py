@@ -1,11 +1,13 @@
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cardsift.llm.tables import DOCUMENTS
+from cardsift.sources import workspace
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import add_file
+from tests.support import add_file, assert_same_rows
 
 
 def test_each_stage_takes_effect(spark):
@@ -25,6 +27,23 @@ def test_each_stage_takes_effect(spark):
     assert encoded.agg(F.count_if("decodes_exactly")).first()[0] == 30
 
 
+def test_odd_rows_pass_all_stages_and_only_the_result_stays(spark, tmp_path):
+    def intermediates() -> set[Path]:
+        shared = workspace.shared_folder(spark).removeprefix("file:")
+        return set(Path(shared).glob("cardsift/intermediate-*"))
+
+    draw = random.Random(0)
+    long, short, other = (" ".join(prose(draw, length)) for length in (330_000, 50, 50))
+    rows = [(1, long), (2, f"{long} more"), (3, short), (3, short), (None, other), (4, None), (5, "")]
+    add_file(DOCUMENTS, tmp_path, rows)
+    workspace.shared_folder(spark)
+    before = intermediates()
+    encoded = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "decodes_exactly")
+    assert_same_rows(encoded, [(1, True), (3, True), (None, True)])
+    assert len(intermediates() - before) == 1
+
+
 def test_a_corpus_of_which_nothing_is_left(spark, tmp_path):
     add_file(DOCUMENTS, tmp_path, [{"doc_id": 1}, {"text": "too short"}])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert corpus_pipeline.STAGES[0][1](spark, documents(spark, []), "").isEmpty()
