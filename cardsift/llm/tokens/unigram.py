@@ -28,6 +28,9 @@ UNKNOWN_PENALTY = 10.0
 
 _FALLBACK = -1
 
+# Encoding and decoding a slice takes some forty times its size, and the worker keeps that memory.
+_SLICE_BYTES = 2**18
+
 
 class UnigramModel:
     """The pieces of a SentencePiece model file with their log probabilities.
@@ -129,13 +132,14 @@ def decode_pieces(
 def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
     """Per row `doc_id`, `ids`, `n_tokens`, and `decodes_exactly`: whether the ids give `text` back.
 
-    A null text counts as empty. Other columns are ignored.
+    A null text counts as empty, and one of any length is encoded whole. Rows are treated on their
+    own, whatever their id. Other columns are ignored, and an empty table gives no rows.
     """
     model_file = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
     def work(batches: Batches) -> Batches:
         model = load_model(model_file.value)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE_BYTES):
             texts = batch["text"].fill_null("")
             ids = model.encode(texts)
             exact = pc.equal(model.decode(ids), texts)
@@ -154,7 +158,7 @@ def _with_column(
 
     def work(batches: Batches) -> Batches:
         convert = getattr(load_model(model_file.value), direction)
-        for batch in slices(batches, "source"):
+        for batch in slices(batches, "source", _SLICE_BYTES):
             yield pa.record_batch({"row": batch["row"], "result": convert(batch["source"])})
 
     packed = rows.select(F.struct("*").alias("row"), F.col(source).alias("source"))

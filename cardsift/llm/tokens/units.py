@@ -21,7 +21,7 @@ SPACE = 0x20
 
 # A worker starts afresh when the units that it remembers, with their ids, take this much memory.
 REMEMBERED_BYTES = 128 * 2**20
-_SLOT_BITS = 24
+_FIRST_SLOTS = 2**16
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,7 +55,9 @@ class UnitEncoder:
 
     def _entries_of(self, units: pa.Array) -> np.ndarray:
         """A unit's hash names the entry that may be its own, and its bytes settle whether it is."""
-        slots = (hashed_strings(units) >> (64 - _SLOT_BITS)).view(np.int64)
+        if 2 * len(self._units) > len(self._entry_of_slot):
+            self._grow()
+        slots = self._slots_of(units)
         entries = self._entry_of_slot[slots]
         new = pc.indices_nonzero(pc.not_equal(self._units.take(entries), units)).to_numpy()
         if len(new):
@@ -65,9 +67,19 @@ class UnitEncoder:
             self._units.extend(unknown)
         return entries
 
+    def _slots_of(self, units: pa.Array) -> np.ndarray:
+        return (hashed_strings(units) & np.uint64(len(self._entry_of_slot) - 1)).view(np.int64)
+
+    def _grow(self) -> None:
+        """The slots follow the number of units, so a worker holds no more of them than it uses."""
+        self._entry_of_slot = np.zeros(2 << len(self._units).bit_length(), np.int32)
+        for first in range(0, len(self._units), _FIRST_SLOTS):
+            entries = np.arange(first, min(first + _FIRST_SLOTS, len(self._units)))
+            self._entry_of_slot[self._slots_of(self._units.take(entries))] = entries
+
     def _forget(self) -> None:
         """Entry 0, at which all slots start, is the empty unit without ids."""
-        self._entry_of_slot = np.zeros(2**_SLOT_BITS, np.int32)
+        self._entry_of_slot = np.zeros(_FIRST_SLOTS, np.int32)
         self._units, self._ids = GrowingStrings(), GrowingStrings()
         for strings in (self._units, self._ids):
             strings.extend(pa.array([b""]))

@@ -1,6 +1,8 @@
 """Run the library's own Python code on the executors."""
 
+import ctypes
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -64,7 +66,12 @@ def map_batches(
     ship_library(spark)
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    return rows.mapInArrow(work, schema)
+
+    def tidily(batches: Batches) -> Batches:
+        yield from work(batches)
+        _return_free_memory()
+
+    return rows.mapInArrow(tidily, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Batches:
@@ -88,6 +95,13 @@ def records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*map(_values, batch.columns))
 
 
+def _return_free_memory() -> None:
+    """A worker outlives its task, and its allocators would keep the peaks of every stage so far."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _values(column: pa.Array) -> list:
     """Arrow's own `to_pylist` makes an object for every value first; numpy need not."""
     whole_numbers = column.type == pa.int64() and not column.null_count
