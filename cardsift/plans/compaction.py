@@ -101,4 +101,5 @@ def _one_task_per_file(
 
 
 def _folder_within(dataset: Dataset, file: Column) -> Column:
-    return F.regexp_replace(storage.path_within(dataset.spark, dataset.path, file), r"/?[^/]*\z", "")
+    path = storage.path_within(dataset.spark, dataset.path, file)
+    return F.regexp_replace(path, r"/?[^/]*\z", "")

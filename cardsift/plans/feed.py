@@ -57,7 +57,8 @@ class ChangeFeed:
 
         last_day = steps.agg(F.max("day")).first()[0]
         if last_day or not self._feed.exists():
-            self._states.replace(steps.select("trans_num", "new.*").groupBy("trans_num").agg(*_best()))
+            reached = steps.select("trans_num", "new.*")
+            self._states.replace(reached.groupBy("trans_num").agg(*_best()))
             self._feed.append(
                 _changes(steps),
                 ["day"],

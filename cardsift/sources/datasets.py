@@ -250,7 +250,7 @@ class Dataset:
                 yield from unneeded(name)
 
     def _holds_other_files(self) -> bool:
-        """Whether the path is in use, but not for a whole or half-written dataset: likely a typo."""
+        """Whether the path is in use, but for no whole or half-written dataset: likely a typo."""
         if storage.is_file(self.spark, self.path):
             return True
         visible, written = "[^_.]*", f"{{{RECORDS},*=*,part-*.parquet}}"

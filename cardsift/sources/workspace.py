@@ -1,5 +1,6 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -13,6 +14,8 @@ from cardsift import session
 from cardsift.config import ConfigError
 from cardsift.sources import storage
 
+log = logging.getLogger(__name__)
+
 FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -91,3 +94,14 @@ def release(*results: DataFrame) -> None:
 def job_folder(spark: SparkSession, job_dir: str | None, job: str) -> str:
     """Where a job keeps its output and state: `job_dir`, or a new folder for a one-off run."""
     return job_dir or new_folder(spark, job)
+
+
+def run_folder(spark: SparkSession, job_dir: str | None, job: str) -> str:
+    """A new folder `run-<number>` in `job_dir`, for a job that writes all its files every time."""
+    if not job_dir:
+        return new_folder(spark, job)
+    numbers = (name.removeprefix("run-") for name in storage.names(spark, job_dir, "run-*"))
+    last = max((int(number) for number in numbers if number.isdecimal()), default=0)
+    folder = storage.join(job_dir, f"run-{last + 1}")
+    log.info("This run of %s writes to %s", job, folder)
+    return folder

@@ -6,7 +6,8 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from cardsift import catalog
-from cardsift.layout import TIME, UNKNOWN_MERCHANT, UNKNOWN_PLACE
+from cardsift.layout import TIME, UNKNOWN_CATEGORY, UNKNOWN_MERCHANT, UNKNOWN_PLACE
+from cardsift.sources.datasets import read_dataset
 from cardsift.sources.tables import (
     ALL_TABLES,
     CARD_BILLING,
@@ -14,6 +15,7 @@ from cardsift.sources.tables import (
     DELIVERIES,
     HISTORY,
     LABEL_UPDATES,
+    MERCHANT_REGISTRY,
     PROVIDER_REPORTS,
 )
 from tests.support import add_file, assert_same_rows
@@ -278,7 +280,7 @@ def test_rule_change_impact(run, spark, tmp_path):
         ("x", "published", "dropped", 1, 0, 0, 0),
     ]
     assert_same_rows(found, expected)
-    changed = spark.read.parquet(str(tmp_path / "job/changed")).select("trans_num")
+    changed = read_dataset(spark, str(tmp_path / "job/changed")).select("trans_num")
     assert_same_rows(changed, [("high",), ("",), ("decimal",)])
 
 
@@ -287,7 +289,7 @@ def test_fraud_known_at_purchase(run):
     history += [payment(40), payment(40, trans_num=None, merchant=UNKNOWN_MERCHANT), payment(None)]
     # Id, label, decided and received: the third is news of an older decision, and changes nothing.
     verdicts = [("t0", 1, 5, 10), ("t0", 0, 25, 30), ("t0", 1, 6, 35), ("t20", 1, None, 1)]
-    updates = [(n, id_, label, *map(after, times)) for n, (id_, label, *times) in enumerate(verdicts)]
+    updates = [(n, *verdict[:2], *map(after, verdict[2:])) for n, verdict in enumerate(verdicts)]
     found = run("fraud_known_at_purchase", {HISTORY: history, LABEL_UPDATES: updates})
     expected = [
         ("t0", 0, 0, 0, 0),
@@ -298,3 +300,219 @@ def test_fraud_known_at_purchase(run):
         (None, 3, 1, None, None),
     ]
     assert_same_rows(found.drop("cc_num", "merchant", TIME), expected)
+
+
+RESENT = [
+    delivered("a", zip=""),
+    delivered("a", source_file="g", delivered_at=after(-DAY)),
+    delivered("a", amt="1.0"),
+    delivered("A"),
+    delivered(""),
+    delivered(None),
+]
+
+
+def test_duplicate_keys(run):
+    assert_same_rows(run("duplicate_keys", {DELIVERIES: RESENT}), [("a", 3, 2, 2)])
+
+
+def test_drop_exact_copies(run):
+    found = run("drop_exact_copies", {DELIVERIES: RESENT})
+    expected = [("a", after(-DAY), 2), ("a", START, 1), ("A", START, 1), (None, START, 2)]
+    assert_same_rows(found.select("trans_num", "first_delivered_at", "copies"), expected)
+
+
+def test_multi_state_cards(run):
+    states = {"a": ["ny", "NY", "NY", UNKNOWN_PLACE], "b": ["NY", UNKNOWN_PLACE]}
+    history = [payment(cc_num=card, state=s, is_fraud=1) for card in states for s in states[card]]
+    assert_same_rows(run("multi_state_cards", {HISTORY: history}), [("a", 2, "NY,ny", 4, 4)])
+
+
+def test_consistency_violations(run):
+    limits = {"lat": 90.0, "long": -180.0, "unix_time": 1_704_067_200, "dob": "2024-01-01"}
+    faults = [{}, {"is_fraud": 2}, {"is_fraud": 2, "lat": 90.5}, {"unix_time": 1_704_067_201}]
+    faults += [{"dob": "2024-01-02"}, {"dob": "2024-01-02", "cc_num": "b"}, {"dob": "2030-02-30"}]
+    found = run("consistency_violations", {HISTORY: [payment(**limits | f) for f in faults]})
+    counts = {"label": (2, 1), "home_position": (1, 1), "clock": (1, 1), "birth_date": (2, 2)}
+    assert_same_rows(found, [("merchant_position", 0, 0), *((r, *n) for r, n in counts.items())])
+
+
+def test_delivery_lateness(run):
+    dates = ["2024-01-02", "2023-12-30", "2023-12-30", "2023-12-3", None]
+    rows = [delivered("t", trans_date=day) for day in dates]
+    rows.append(delivered("t", trans_date="2023-12-30", source_file="g"))
+    assert_same_rows(
+        run("delivery_lateness", {DELIVERIES: rows}), [(-1, 1, 1, 25.0), (2, 3, 2, 100.0)]
+    )
+
+
+def test_impute_missing_category(run):
+    history = [payment(category=name) for name in ("b", "b", "Z", "Z", "a")]
+    history += [payment(merchant=UNKNOWN_MERCHANT)]
+    for merchant in ("m", "M", UNKNOWN_MERCHANT):
+        history.append(payment(merchant=merchant, category=UNKNOWN_CATEGORY))
+    found = run("impute_missing_category", {HISTORY: history}).drop("trans_num", "amt")
+    unknown = [(merchant, UNKNOWN_CATEGORY, 0) for merchant in ("M", UNKNOWN_MERCHANT)]
+    assert_same_rows(found, [("m", "Z", 2), *unknown])
+
+
+# Fifteen amounts of 0 and one of 16 have the mean 1 and the deviation 4.
+ONE_OUTLIER = [*[payment(amt=0.0)] * 12, *[payment(amt=0.0, is_fraud=1)] * 3]
+ONE_OUTLIER += [payment(amt=16.0, is_fraud=1)]
+
+
+def test_outlier_filter_impact(run):
+    expected = [(n, 1, 1, 16.0, 20.0) for n in (1, 2, 3)] + [(n, 0, 0, 0.0, 25.0) for n in (4, 5)]
+    assert_same_rows(run("outlier_filter_impact", {HISTORY: ONE_OUTLIER}), expected)
+
+
+def test_category_amount_outliers(run):
+    history = [*ONE_OUTLIER, payment(amt=1e6, category="alone")]
+    found = run("category_amount_outliers", {HISTORY: history})
+    assert_same_rows(found, [("t0", "a", "fuel", 16.0, 1, 3.75)])
+
+
+def test_robust_amount_fences(run):
+    amounts = [-5.1, -5.0, 1.0, 1.0, 2.0, 2.5, 3.0, 9.0, 9.1]
+    found = run("robust_amount_fences", {HISTORY: [payment(amt=a, is_fraud=1) for a in amounts]})
+    assert_same_rows(found, [("fuel", 9, 1.0, 2.0, 3.0, 1, 1, 2)])
+
+
+def test_daily_fraud_trend(run):
+    history = [payment(0, is_fraud=1), payment(DAY - 1), payment(8 * DAY), payment(None)]
+    days = [(2, 1, 10.0, 50.0), *[(0, 0, 0.0, 50.0)] * 6, (0, 0, 0.0, None), (1, 0, 0.0, 0.0)]
+    expected = [(date(2024, 1, day), *figures) for day, figures in enumerate(days, 1)]
+    assert_same_rows(run("daily_fraud_trend", {HISTORY: history}), expected)
+
+
+def test_label_delay(run):
+    history = [payment(0, trans_num=id_) for id_ in "abcd"] + [payment(40 * DAY, trans_num="a")]
+    verdicts = [("a", 1, 7), ("a", 1, 50), ("b", 1, -3), ("c", 1, 32), ("d", 0, 1)]
+    updates = [(n, id_, label, after(days * DAY)) for n, (id_, label, days) in enumerate(verdicts)]
+    found = run("label_delay", {HISTORY: history, LABEL_UPDATES: updates})
+    assert_same_rows(found, [("2024-01", 3, 2, 2, 3, 13.0)])
+
+
+def test_fraud_cube(run):
+    history = [payment(0, state="NY", is_fraud=1), payment(None, state="NY")]
+    months = {
+        "2024-01": (1, 1, 1, 10.0, 100.0),
+        "unknown": (1, 0, 1, 10.0, 0.0),
+        None: (2, 1, 1, 20.0, 50.0),
+    }
+    expected = [
+        (category, state, month, *figures)
+        for category in ("fuel", None)
+        for state in ("NY", None)
+        for month, figures in months.items()
+    ]
+    assert_same_rows(run("fraud_cube", {HISTORY: history}), expected)
+
+
+def test_fraud_by_weekday_hour(run):
+    history = [payment(0, is_fraud=1), payment(HOUR - 1), *[payment(-1)] * 2, payment(None)]
+    found = run("fraud_by_weekday_hour", {HISTORY: history})
+    assert found.count() == 168
+    assert_same_rows(found.dropna(), [("Mon", 0, 2, 1, 50.0, 2.0), ("Sun", 23, 2, 0, 0.0, 0.0)])
+
+
+def test_fraud_by_age_gender(run):
+    holders = [("2004-01-01", "F"), ("2004-01-02", "F"), ("2024-01-02", None), ("2004-1-1", None)]
+    history = [payment(dob=dob, gender=gender) for dob, gender in holders]
+    found = run("fraud_by_age_gender", {HISTORY: history}).drop("total_fraud", "fraud_rate_pct")
+    assert_same_rows(found, [("20-29", "F", 1), ("10-19", "F", 1), ("unknown", "unknown", 2)])
+
+
+def test_fraud_by_distance(run):
+    home = {"lat": 10.0, "long": 5.0, "merch_long": 5.0}
+    history = [payment(merch_lat=latitude, **home) for latitude in (10.0, 11.0, 0.0, 91.0)]
+    found = run("fraud_by_distance", {HISTORY: history}).drop("total_fraud", "fraud_rate_pct")
+    one_degree = 6371 * math.pi / 180
+    assert_same_rows(found, [("0-10", 1, 0.0), ("50-200", 1, one_degree), ("unknown", 2, None)])
+
+
+def test_fraud_by_merchant_group(run):
+    registry = [(2, "café x", "later"), (1, "CAFÉ X ", "first"), (3, "loner", None)]
+    history = [payment(merchant=name) for name in ("Cafe\u0301  x", "café x", "loner", "stranger")]
+    found = run("fraud_by_merchant_group", {HISTORY: history, MERCHANT_REGISTRY: registry})
+    expected = [("first", 1, 2), ("(none)", 1, 1), ("(unregistered)", 1, 1)]
+    assert_same_rows(found.drop("total_fraud", "fraud_rate_pct"), expected)
+
+
+def test_top_fraud_merchants(run):
+    history = [payment(merchant=m, is_fraud=1) for m in (*"abcdefghijzz", UNKNOWN_MERCHANT)]
+    history += [payment(merchant="a", cc_num="b"), payment(merchant="A")]
+    others = [("fuel", place, name, 1, 1, 1, 100.0) for place, name in enumerate("bcdefghi", 3)]
+    expected = [("fuel", 1, "z", 2, 2, 1, 100.0), ("fuel", 2, "a", 2, 1, 1, 50.0), *others]
+    assert_same_rows(run("top_fraud_merchants", {HISTORY: history}), expected)
+
+
+def test_card_profiles(run):
+    unknown = {"merchant": UNKNOWN_MERCHANT, "category": UNKNOWN_CATEGORY}
+    history = [payment(DAY - 1), payment(DAY, amt=-4.0, category="Z")]
+    history.append(payment(None, amt=0.0, **unknown))
+    history.append(payment(None, cc_num="b", is_fraud=1, **unknown))
+    expected = [
+        ("a", 3, 0, 2.0, 10.0, after(DAY - 1), after(DAY), 2, 1, "Z"),
+        ("b", 1, 1, 10.0, 10.0, None, None, 0, 0, None),
+    ]
+    assert_same_rows(run("card_profiles", {HISTORY: history}), expected)
+
+
+def test_card_velocity(run):
+    history = [payment(0), payment(0), payment(HOUR - 1, amt=-0.125), payment(HOUR), payment(DAY)]
+    found = run("card_velocity", {HISTORY: history}).drop("cc_num", "trans_num", TIME, "amt")
+    expected = [(1, 1000, 1, 1000), (2, 987, 2, 987), (2, 987, 3, 1987), (1, 1000, 3, 1987)]
+    assert_same_rows(found, expected)
+
+
+def test_card_testing(run):
+    charges = [(0, 2.99), (1, 3.0), (2, 0.0), (5, 1.0)]
+    charges += [(5, 100.0), (HOUR, 100.0), (HOUR + 1, 100.0)]
+    found = run("card_testing", {HISTORY: [payment(time, amt=amt) for time, amt in charges]})
+    assert_same_rows(found, [("a", "t3600", after(HOUR), 100.0, 2, START)])
+
+
+def test_inactive_card_use(run):
+    states = log(("a", 1, "active"), ("a", 3, "active"), ("a", 3, "blocked"), ("a", 4, "active"))
+    history = [payment(time) for time in (None, 0, 1, 3, 3, 4)]
+    found = run("inactive_card_use", {HISTORY: history, CARD_STATUS_LOG: states})
+    expected = [("t0", "unknown", None), *[("t3", "blocked", 2)] * 2]
+    assert_same_rows(found.select("trans_num", "status", "event_id"), expected)
+
+
+def test_screening_rule_scores(run):
+    rows = [(0, 10_000.0, 1), (0, 10_000.0, 1), (9, 1.0, 0), (19, 10_000.01, 1)]
+    history = [payment(t, unix_time=t, amt=amt, is_fraud=n, state="NY") for t, amt, n in rows]
+    expected = [
+        ("high_value", 1, 0, 1, 1.0, 0.5),
+        ("fast", 0, 1, 2, 0.0, 0.0),
+        ("multi_state", 0, 0, 2, None, 0.0),
+        ("any", 1, 1, 1, 0.5, 0.5),
+    ]
+    assert_same_rows(run("screening_rule_scores", {HISTORY: history}), expected)
+
+
+def test_high_value_threshold_curve(run):
+    history = [payment(amt=100.0, is_fraud=1), payment(amt=100.5), payment(amt=-1.0, is_fraud=1)]
+    higher = [(threshold, 0, 0, 0.0, None, 0.0) for threshold in range(200, 20_001, 100)]
+    expected = [(0, 2, 1, 100.0, 0.5, 0.5), (100, 1, 0, 0.0, 0.0, 0.0), *higher]
+    assert_same_rows(run("high_value_threshold_curve", {HISTORY: history}), expected)
+
+
+def test_fraud_risk_propagation(run):
+    history = [payment(is_fraud=1), payment(), payment(cc_num="b")]
+    history.append(payment(cc_num="c", merchant="n"))
+    history.append(payment(cc_num="d", merchant=UNKNOWN_MERCHANT, is_fraud=1))
+    cards = [("card", "a", 0.75), ("card", "b", 0.25), ("card", "c", 0.0)]
+    found = run("fraud_risk_propagation", {HISTORY: history})
+    assert_same_rows(found, [*cards, ("merchant", "m", 0.5), ("merchant", "n", 0.0)])
+
+
+def test_daily_close(run):
+    history = [payment(trans_num=id_) for id_ in ("restated", "judged", "judged", None, None)]
+    rows = [delivered("restated", amt=amt) for amt in ("2", "3")]
+    rows += [delivered("held", source_file="bad", amt=amt) for amt in ("1", "x")]
+    updates = [(1, "judged", 1, after(2)), (2, "judged", 0, after(1)), (3, "restated", 0)]
+    found = run("daily_close", {HISTORY: history, DELIVERIES: rows, LABEL_UPDATES: updates})
+    assert_same_rows(found, [("fuel", 3, 1, 1, 30.0), (UNKNOWN_CATEGORY, 1, 0, 0, 3.0)])

@@ -266,7 +266,7 @@ def test_the_command_line_rolls_a_bad_publication_back(spark, settings_file, tmp
 
 def test_a_drafted_schema_curates_the_deliveries(spark, settings_file, tmp_path, capsys):
     found = printed(capsys, "draft", str(tmp_path), "--settings", settings_file)
-    assert ("amt", "double", None, True, 35, 0, 1) in found
+    assert ("amt", "int", None, True, 35, 0, 1) in found
     published = curation.run(spark, settings_file, schema_file=tmp_path / "schema_draft.toml")
     assert_same_rows(published.groupBy("hour_of_day").count(), [(9, 31), (None, 1)])
 

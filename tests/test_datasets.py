@@ -23,7 +23,7 @@ from tests.support import assert_same_rows, at, data_files, frame, rows_of, stop
 
 LAYOUT = "amt int, category string"
 OLD, NEW = [(1, "a"), (2, "007")], [(3, "007"), (4, "c")]
-ODD_CATEGORIES = ["007", "food/drink", "fee=late", "fuel ", "%41", "_x", "{a,b}*", "é+", "a:b", None]
+ODD_CATEGORIES = ["007", "a/b", "fee=late", "fuel ", "%41", "_x", "{a,b}*", "é+", "a:b", None]
 
 
 @pytest.fixture
@@ -109,7 +109,8 @@ def test_of_two_jobs_at_once_the_slower_one_changes_nothing(spark, dataset):
             dataset.append(frame(spark, LAYOUT, NEW), ["category"])
         publish_text(*arguments)
 
-    with mock.patch.object(storage, "publish_text", overtaken), pytest.raises(ConcurrentChangeError):
+    racing = mock.patch.object(storage, "publish_text", overtaken)
+    with racing, pytest.raises(ConcurrentChangeError):
         compaction.compact(dataset, force=True)
     assert_same_rows(dataset.read(), OLD + NEW)
     assert len(dataset.superseded()) == 1

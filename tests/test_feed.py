@@ -38,7 +38,8 @@ def advance(spark, tmp_path, rules, schema):
     def offer(rows=(), verdicts=(), history=None):
         feed = ChangeFeed(spark, str(tmp_path))
         stored = frame(spark, HISTORY.schema, []) if history is None else history
-        offered = frame(spark, DELIVERIES.schema, rows), frame(spark, LABEL_UPDATES.schema, verdicts)
+        delivered = frame(spark, DELIVERIES.schema, rows)
+        offered = delivered, frame(spark, LABEL_UPDATES.schema, verdicts)
         feed.advance(stored, *offered, rules, schema)
         return feed
 

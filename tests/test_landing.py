@@ -113,7 +113,8 @@ def test_names_are_no_patterns_and_folders_are_no_deliveries(spark, tmp_path):
     assert_same_rows(landing.read_folder(spark, folder), [("1",), ("2",)])
     by_header = landing.read_by_header(spark, folder, ["a"])
     assert_same_rows(by_header, [("x[1].csv", "1"), ("{p,q}*.csv", "2")])
-    assert rows_of(landing.read_by_header(spark, f"{folder}/x[1].csv", ["a"])) == [("x[1].csv", "1")]
+    single = landing.read_by_header(spark, f"{folder}/x[1].csv", ["a"])
+    assert_same_rows(single, [("x[1].csv", "1")])
 
 
 def test_any_mixture_of_headers_and_lines_is_read_as_line_by_line(spark, tmp_path):
