@@ -9,7 +9,7 @@ import pyarrow as pa
 def whole_groups(
     batches: Iterable[pa.RecordBatch], key: str, least_rows: int
 ) -> Iterator[dict[str, np.ndarray]]:
-    """The columns of about `least_rows` rows at a time, cut only where the ascending `key` changes."""
+    """The columns of about `least_rows` rows at a time, cut where the ascending `key` changes."""
     waiting: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()

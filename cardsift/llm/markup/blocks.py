@@ -168,7 +168,7 @@ def text_of(blocks: Iterable[Block]) -> str:
     """Some leaves of a page in their order, those of one block on one line."""
     lines = (list(leaves) for _, leaves in groupby(blocks, attrgetter("line")))
     return "\n".join(
-        _evened(sorted(piece for leaf in line for piece in leaf.pieces)) if line[1:] else line[0].text
+        _evened(sorted(part for leaf in line for part in leaf.pieces)) if line[1:] else line[0].text
         for line in lines
     )
 

@@ -48,7 +48,7 @@ class Mix:
     sources: DataFrame
     """Per `source`: `source_no`, `source_size`, `weight` and `target`."""
     allotments: DataFrame
-    """Per `shard` and `source_no`: its quota of `blocks`, and how many earlier shards have `drawn`."""
+    """Per `shard` and `source_no`: its quota of `blocks`, and those `drawn` by earlier shards."""
     documents: DataFrame
     """Per document: `doc_id`, `size`, its `start` within its source, and the source's columns."""
     max_passes: int
@@ -119,7 +119,8 @@ class Mix:
         is_whole = (2 * (_words_due() - begin) >= size) | (begin == 0)
         block = whole_quotient(begin, self.block_size)
         opening = self._passes().where(is_whole).withColumn("block", block)
-        return opening.join(self.blocks(), ["source_no", "block"]).select("doc_id", "source", *PLACE)
+        placed = opening.join(self.blocks(), ["source_no", "block"])
+        return placed.select("doc_id", "source", *PLACE)
 
     def _passes(self) -> DataFrame:
         """The documents once per `pass_no` that reaches them, with their `begin` in the source."""
@@ -166,11 +167,11 @@ def plan_mix(
 def mix_documents(
     docs: DataFrame, weights: Weights, with_places: bool = False, **options: Any
 ) -> DataFrame:
-    """The rows of `docs`, whole and with all columns, as often and in the order that a mix has them.
+    """The rows of `docs`, whole and with all columns, as often and in the order of a mix.
 
-    So every stretch of the result, and every file written from it, has the target weights. `options`
-    go to `plan_mix`, and `with_places` sets the columns `shard` and `position`. Documents without
-    words are left out, repeated rows go or stay together, and an empty table gives no rows.
+    So every stretch of the result, and every file written from it, has the target weights.
+    `options` go to `plan_mix`, and `with_places` sets the columns `shard` and `position`. Documents
+    without words are left out, repeated rows go or stay together, and an empty table gives no rows.
     """
     document = F.struct("doc_id", "source").alias("document")
     chosen = materialize(plan_mix(docs, weights, **options).copies().select(document, *PLACE))

@@ -99,7 +99,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _sample(rows: DataFrame, n_rows: int, size: int) -> pa.Table:
     """A repeatable sample in random order. Only about twice as many rows are sorted for it."""
     lot = F.xxhash64("vec_id")
-    return rows.where(F.pmod(lot, F.lit(n_rows)) < 2 * size + 100).orderBy(lot).limit(size).toArrow()
+    drawn = rows.where(F.pmod(lot, F.lit(n_rows)) < 2 * size + 100)
+    return drawn.orderBy(lot).limit(size).toArrow()
 
 
 def _entries(rows: DataFrame, quantiser: Quantiser) -> DataFrame:

@@ -20,7 +20,7 @@ _QUERIES_AT_ONCE = 32
 
 
 def rerank(batches: Batches, k: int) -> Batches:
-    """Rows of block, cell, id, vector and cells come by block: first its entries, then its probes."""
+    """Rows of block, cell, id, vector and cells come by block: first entries, then probes."""
     for _, rows in groupby(records(batches), itemgetter(0)):
         block = None
         for is_probe, part in groupby(rows, lambda row: row[1] is None):

@@ -1,8 +1,8 @@
 """Search an index by sending each query to the cells nearest to it.
 
-The cells that share their first centroid form a strip. Strips lie end to end and are cut into blocks
-of equal size, so a crowded cell spreads over several tasks. Only the sizes of the strips are held
-outside the table, and their number is about the square root of that of the cells.
+The cells that share their first centroid form a strip. Strips lie end to end and are cut into
+blocks of equal size, so a crowded cell spreads over several tasks. Only the sizes of the strips are
+held outside the table, and their number is about the square root of that of the cells.
 """
 
 import math
@@ -91,7 +91,8 @@ class MultiIndex:
         return ranked.where(F.col("rank") <= k)
 
     def _in_blocks(self, block_rows: int) -> DataFrame:
-        starts, strip = F.lit(self.strip_starts), F.floor(F.col("cell") / len(self.quantiser.second))
+        starts = F.lit(self.strip_starts)
+        strip = F.floor(F.col("cell") / len(self.quantiser.second))
         place = starts[strip] + F.pmod(F.xxhash64("vec_id"), starts[strip + 1] - starts[strip])
         block = F.floor(place / block_rows).alias("block")
         return self.entries.select(block, "cell", "vec_id", "vector")

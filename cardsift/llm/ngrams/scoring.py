@@ -44,7 +44,8 @@ def score_documents(
     `base_score` is that of exact token counts with a half added. `score` comes from the filter: it
     starts alike, and mixes in each longer context by how often that was seen. A null text is just
     the end mark. Rows are scored on their own, whatever their id, and other columns are ignored.
-    A model of no text gives every token the probability 1.
+    Texts of any length are scored whole, and an empty table gives no rows. A model of no text gives
+    every token the probability 1.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     scorer = _Scorer(model.order, model.n_documents, model.n_tokens, model.vocabulary_size)

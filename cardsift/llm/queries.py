@@ -35,7 +35,7 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_archive(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Store all pages as WARC files, and list what reading those files finds."""
-    folder = workspace.job_folder(spark, job_dir, "web_archive")
+    folder = workspace.run_folder(spark, job_dir, "web_archive")
     warc.archive_pages(PAGES.read(spark, data_dir), folder)
     return warc.read_archived_pages(spark, folder)
 
@@ -55,7 +55,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
     """Store all documents as compressed token ids, and list what decoding those files finds."""
-    folder = workspace.job_folder(spark, job_dir, "token_files")
+    folder = workspace.run_folder(spark, job_dir, "token_files")
     docs = DOCUMENTS.read(spark, data_dir)
     shards.write_token_files(docs, folder, tokenizer_file(BPE_TOKENIZER), END_ID)
     return shards.read_token_files(spark, folder, with_ids=False)
@@ -107,6 +107,6 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose SimHashes of three-word shingles are connected by steps of 3 bits."""
+    """Group the documents whose SimHashes of three-word shingles are linked within 3 bits."""
     groups = simhash.simhash_components(DOCUMENTS.read(spark, data_dir), width=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

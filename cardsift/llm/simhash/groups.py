@@ -31,8 +31,8 @@ def link_fingerprints(
 
     Two rows link if they differ in at most `max_distance` bits. Equal fingerprints are searched
     once, however many there are. Rows that share an id are one document with the links of them all.
-    A null id gives a null component, and a null fingerprint links with nothing. `bucket_rows` bounds
-    the work of a task and does not affect the result.
+    A null id gives a null component, and a null fingerprint links with nothing. `bucket_rows`
+    bounds the work of a task and does not affect the result.
     """
     prints = materialize(prints.select("doc_id", "fingerprint"))
     linkable = prints.dropna()
@@ -45,7 +45,7 @@ def link_fingerprints(
     equal_links = lookup(linkable, copied, ["fingerprint"], "inner").select("original", "doc_id")
     roots = component_roots(near_links(originals, max_distance, bucket_rows).union(equal_links))
     rooted = lookup(prints, roots.withColumnRenamed("node", "doc_id"), ["doc_id"])
-    return rooted.select("doc_id", "fingerprint", F.coalesce("root", "doc_id").alias("component_id"))
+    return rooted.select(*prints.columns, F.coalesce("root", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, max_distance: int = 3) -> DataFrame:

@@ -24,7 +24,7 @@ BUCKET_ROWS = 2**13
 
 _ALL_BITS = 2**64 - 1
 
-# Bit masks: the `segment` at hand, all bits `fixed` so far with their `value`, and the `uncut` rest.
+# Bit masks: the `segment` at hand, all bits `fixed` so far with their `value`, and those `uncut`.
 _SEGMENT_VALUE = ["segment", "fixed", "uncut", "value"]
 
 

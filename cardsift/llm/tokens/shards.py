@@ -45,7 +45,7 @@ def write_token_files(
 
     A block holds about `block_bytes` of text. A null text is empty and so just the end id. Null ids
     come last, and rows that share an id are all stored. Other columns are ignored. An empty table
-    gives an empty manifest. The folder must not exist yet.
+    gives an empty manifest. A very long text makes a longer block. The folder must not exist yet.
     """
     spark = docs.sparkSession
     if storage.exists(spark, folder):

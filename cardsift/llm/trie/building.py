@@ -44,7 +44,7 @@ class PrefixTrie:
     """Per `conv_id`, the `node` at which it ends and its `depth`."""
 
     def redundant(self) -> DataFrame:
-        """The `conv_id` of each conversation that another one continues, or repeats under a lower id.
+        """The `conv_id` of each conversation that another continues, or repeats under a lower id.
 
         Without them, every sequence of turns in the trie is still there.
         """
@@ -63,7 +63,8 @@ def build_trie(
     Turns are ordered by `turn`, null first. Those that tie follow the digest of their content, and
     a repeated row is one more turn. A null role or text is empty, and texts of any length count
     whole. Rows without a `conv_id` and other columns are ignored. `conv_ids` may name conversations
-    without turns, which end at the root. Without any conversation there is no node, not even a root.
+    without turns, which end at the root. Without any conversation there is no node, not even a
+    root.
 
     At most `crowd * band_turns` steps must share a shard. Neither number affects the result.
     """
@@ -136,7 +137,8 @@ def _node_tables(sharded: DataFrame, band_turns: int) -> DataFrame:
         for shard in whole_groups(batches, "subtree", _SHARD_STEPS):
             yield node_table(shard, band_turns)
 
-    return map_batches(sharded.repartition("subtree").sortWithinPartitions("subtree"), build, SCHEMA)
+    together = sharded.repartition("subtree").sortWithinPartitions("subtree")
+    return map_batches(together, build, SCHEMA)
 
 
 def _with_deeper_bands(sharded: DataFrame, band_turns: int) -> DataFrame:

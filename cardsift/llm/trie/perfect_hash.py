@@ -1,8 +1,8 @@
 """A minimal perfect hash: n distinct digests get the slots 0 to n - 1.
 
 It follows Limasset et al., "Fast and Scalable Minimal Perfect Hashing for Massive Key Sets" (2017).
-The digests are thrown into an array of bits. Those that land alone set their bit, and the others try
-again in a smaller array. A digest's slot is the number of set bits before its own.
+The digests are thrown into an array of bits. Those that land alone set their bit, and the others
+try again in a smaller array. A digest's slot is the number of set bits before its own.
 """
 
 import numpy as np

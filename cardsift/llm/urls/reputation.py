@@ -32,12 +32,12 @@ def judge_urls(
 
     That is the registered `domain`, the `rate` of bad pages and its `lower_bound`. `outcomes` has
     the `url` of labelled pages and the boolean `bad`; rows where that is null are ignored, and
-    repeated rows each count. `rules` and `suffixes` are tables of any size. The longest fitting rule
-    decides, and block wins a tie. Without a rule, a page is blocked if the lower bound is above
-    `max_failure_rate`.
+    repeated rows each count. `rules` and `suffixes` are tables of any size. The longest fitting
+    rule decides, and block wins a tie. Without a rule, a page is blocked if the lower bound is
+    above `max_failure_rate`.
 
-    A url that is null or has no `://` gets an empty host and path, has no reputation and is allowed.
-    Urls of any length count whole. Other columns are ignored, and no pages give no rows.
+    A url that is null or has no `://` gets an empty host and path, has no reputation and is
+    allowed. Urls of any length count whole. Other columns are ignored, and no pages give no rows.
     """
     addressed = materialize(pages.select("page_id", *split_url(text_or_empty("url"))))
     reputation = ("domain", "rate", "lower_bound")

@@ -1,7 +1,8 @@
 """Site rules as a table of `verdict`, `host` and `path`, applied by equality joins.
 
-A page first learns which of its parent hosts have rules, and how long their paths are. It then looks
-up its own path, cut to each of those lengths. So its cost does not depend on the number of rules.
+A page first learns which of its parent hosts have rules, and how long their paths are. It then
+looks up its own path, cut to each of those lengths. So its cost does not depend on the number of
+rules.
 """
 
 from collections.abc import Iterable
@@ -44,7 +45,7 @@ def read_rules(spark: SparkSession, path: str, verdict: str = BLOCK) -> DataFram
 
 
 def longest_rules(addresses: DataFrame, hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The deciding `rule` and its `verdict`, for each distinct `host` and `path` that any rule fits.
+    """The deciding `rule` and its `verdict`, for each distinct `host` and `path` that has one.
 
     `hosts` lists the distinct hosts of `addresses`. The longest rule decides, and block wins a tie.
     Rules with a null host or path are ignored, and an unknown verdict is an error.

@@ -40,8 +40,9 @@ def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
 def with_domains(hosts: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Add the `suffix` and the registered `domain` to distinct rows that have a `host`.
 
-    An exception decides if one fits, and else the longest suffix; any last label is one. User names,
-    ports and a final dot do not matter. A host that is a suffix, or an IP address, is its own domain.
+    An exception decides if one fits, and else the longest suffix; any last label is one. User
+    names, ports and a final dot do not matter. A host that is a suffix, or an IP address, is its
+    own domain.
     """
     spelled = ascii_lower(F.col("suffix"))
     entries = suffixes.groupBy(F.regexp_replace(spelled, r"^(!|\*\.)", "").alias("tail")).agg(

@@ -29,7 +29,8 @@ def archive_pages(
     Among equal payloads of at least `min_revisit_bytes`, the page with the largest id is a response
     and the others are revisits that refer to it. Rows that repeat that id are responses too. Null
     html is empty, a null url is `about:blank`, and a null id leaves the header `Page-ID` out. Other
-    columns are ignored. An empty table gives an empty folder. `options` go to the data source.
+    columns are ignored. Pages and urls of any length are stored whole, and an empty table gives an
+    empty folder. `options` go to the data source.
     """
     spark = pages.sparkSession
     date = F.lit(f"{(fetched_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")

@@ -2,6 +2,7 @@
 
 import io
 import struct
+import sys
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
@@ -16,7 +17,7 @@ _SIZED_HEADER = struct.Struct("<4s6xH2sHII")
 _WITH_EXTRA_FIELD = GZIP_MAGIC + b"\x08\x04"
 
 _COMPRESSION_LEVEL = 1
-_LONGEST_LINE = 2**24
+_LONGEST_FIRST_LINE = 2**10
 _ESCAPES = {code: quote(chr(code)) for code in (*range(0x20), 0x7F)}
 
 
@@ -90,13 +91,13 @@ def _records(
 
 
 def _warc_headers(stream: BinaryIO) -> dict[str, str] | None:
-    while (line := stream.readline(_LONGEST_LINE)).isspace():
+    while (line := stream.readline(_LONGEST_FIRST_LINE)).isspace():
         pass
     if not line:
         return None
     if not line.startswith(b"WARC/"):
         raise MalformedArchive(f"expected a record, found {line[:40]!r}")
-    headers, _ = _fields(stream, _LONGEST_LINE)
+    headers, _ = _fields(stream, sys.maxsize)
     if not headers.get("content-length", "").isdecimal():
         raise MalformedArchive("a record has no Content-Length")
     return headers

@@ -28,7 +28,7 @@ def components[T](rows: Sequence[tuple[int, T]], linked: Callable[[T, T], bool])
 
 
 def shrunk_rates(outcomes: Sequence[tuple[tuple, bool]]) -> dict[tuple, tuple[float, float]]:
-    """The posterior rate and its lower bound for each group, which is named by its path in a tree."""
+    """The posterior rate and its lower bound for each group, named by its path in a tree."""
     levels = len(outcomes[0][0])
     trials = Counter(name[:depth] for name, _ in outcomes for depth in range(levels + 1))
     failures = Counter(name[:d] for name, bad in outcomes if bad for d in range(levels + 1))
@@ -88,5 +88,5 @@ def runs(words: Sequence, min_length: int = 12, min_repeats: int = 2) -> list[tu
 
 
 def collapsed(words: Sequence, found: Sequence[tuple[int, int, int]]) -> list:
-    repeats = {at for start, length, period in found for at in range(start + period, start + length)}
+    repeats = {start + at for start, length, period in found for at in range(period, length)}
     return [word for at, word in enumerate(words) if at not in repeats]

@@ -68,7 +68,7 @@ DECEPTIVE = {
         ("<title>t</title><script>'</p><p>x'</SCRIPT><style>p{}</style><!-- <p>c -->y", ["y"]),
         ("<p title='a>b' x=\"<p>\">1 < 2 <3</p></div></p>z<svg/>!", ["1 < 2 <3", "z!"]),
         ("<ul><li>a<li>b</ul><select><option>no</select>c<script>never closed", ["a", "b", "c"]),
-        ("<p>a <my-term>b</my-term>, <math><mi>x</mi><annotation>y</annotation></math>", ["a b, x"]),
+        ("<p>a <my-b>b</my-b>, <math><mi>x</mi><annotation>y</annotation></math>", ["a b, x"]),
         ("a<svg><svg/><svg><text>b</text></svg><text>c</text></svg>d", ["ad"]),
         ("<p>a <span class=ad>b <span>c</span> d</span> e", ["a e", "b c d"]),
         ("<p>a <span class=ad>never closed<p>b", ["a", "never closed", "b"]),
@@ -139,7 +139,7 @@ def test_inline_clutter_goes_and_its_sentence_stays_whole(around, clutter):
 
 
 @pytest.mark.parametrize(
-    "element", ["<place-name>{}</place-name>", "<span class=author>{}</span>", "<b class=text>{}</b>"]
+    "element", ["<my-place>{}</my-place>", "<span class=author>{}</span>", "<b class=text>{}</b>"]
 )
 def test_other_inline_elements_stay_in_their_sentence(element):
     page = f"<article>{BODY.replace('old harbour', element.format('old harbour'))}</article>"

@@ -58,6 +58,33 @@ def test_base_scores_are_exact_and_both_ways_agree(spark, order):
     assert_same_rows(ngrams.score_documents(docs, model, broadcast_bytes=0), rows_of(scores))
 
 
+def test_scores_equal_those_of_quantised_counts_in_a_dictionary(spark):
+    def pairs(text):
+        words = words_of(text, lower=True)
+        return list(zip(["<start>", *words], [*words, "<end>"]))
+
+    def typical(count):
+        return float(bloom.TYPICAL_COUNT[bloom.level_of(count)])
+
+    draw = random.Random(1)
+    texts = [" ".join(prose(draw, draw.randrange(6), vocabulary=12)) for _ in range(600)]
+    bigrams = Counter(pair for text in texts[:400] for pair in pairs(text))
+    tokens = Counter(token for _, token in bigrams.elements())
+    expected = np.zeros(len(texts))
+    for number, text in enumerate(texts):
+        for before, token in pairs(text):
+            own, context = typical(tokens[token]), typical(tokens.get(before, 400))
+            alone = (own + 0.5) / (tokens.total() + 0.5 * (len(tokens) + 1))
+            together = min(typical(bigrams[before, token]), own, context) / context
+            weight = 0.5 * context / (context + 200)
+            expected[number] += math.log10((1 - weight) * alone + weight * together)
+    model = ngrams.train_model(documents(spark, texts[:400]), order=2)
+    scored = ngrams.score_documents(documents(spark, texts), model).select("doc_id", "score")
+    errors = np.abs([score for _, score in sorted(rows_of(scored))] - expected)
+    # A false positive of the filter reads a count one level too high.
+    assert np.mean(errors < 1e-9) > 0.9 and errors.max() < 0.2
+
+
 def test_word_order_matters_and_probabilities_add_up(spark):
     model = ngrams.train_model(documents(spark, ["a b c d"] * 500), order=3)
     texts = ["a b c d", "d c b a", "", "a", "b", "c", "d"]

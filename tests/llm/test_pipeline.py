@@ -34,7 +34,8 @@ def test_odd_rows_pass_all_stages_and_only_the_result_stays(spark, tmp_path):
 
     draw = random.Random(0)
     long, short, other = (" ".join(prose(draw, length)) for length in (330_000, 50, 50))
-    rows = [(1, long), (2, f"{long} more"), (3, short), (3, short), (None, other), (4, None), (5, "")]
+    rows = [(1, long), (2, f"{long} more"), (3, short), (3, short), (None, other)]
+    rows += [(4, None), (5, "")]
     add_file(DOCUMENTS, tmp_path, rows)
     workspace.shared_folder(spark)
     before = intermediates()

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 from cardsift.llm import quality
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, frame, plan_of
 
@@ -52,6 +53,13 @@ def test_a_host_is_rejected_on_strong_evidence_only(spark):
     expected = [(source, fine) for source, (_, fine) in failures.items() if source != "farm"]
     assert_same_rows(kept.groupBy("source").count(), expected)
 
+    rates = plain.shrunk_rates([((source,), text != good) for _, text, source in rows if source])
+    judged = quality.judge_documents(docs, carry=["source"]).dropna().dropDuplicates(["source"])
+    assert_same_rows(
+        judged.select("source", "host_failure_rate", "host_rejected"),
+        [(source, rate, bound > 0.5) for (source,), (rate, bound) in rates.items()],
+    )
+
 
 def test_no_documents(spark):
     assert quality.keep_good_documents(documents(spark, [])).isEmpty()

@@ -11,13 +11,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cardsift.llm import queries
+from cardsift.llm.tables import PAGES
 from cardsift.llm.tokens.units import tokenizer_file
 from tests.llm import plain
 from tests.llm.corpus import run_sql
-from tests.support import assert_same_rows, rows_of, sample_data
+from tests.support import add_file, assert_same_rows, rows_of, sample_data, write_files
 
 DATA = sample_data("sf0.01")
 
@@ -68,22 +70,35 @@ def test_main_text(spark):
     assert_same_rows(queries.main_text(spark, DATA).select("page_id", "text"), expected)
 
 
-def test_web_archive(spark):
-    expected = [(n, hashlib.sha1(page.encode()).hexdigest()) for n, _, page in table("pages")]
-    assert_same_rows(queries.web_archive(spark, DATA).select("page_id", "payload_digest"), expected)
+def test_web_archive_in_every_column_and_once_more_in_the_same_folder(spark, tmp_path):
+    given = table("pages")
+    pages = [*given, *((-n, url, page) for n, (_, url, page) in enumerate(given[::3] * 2, 1))]
+    add_file(PAGES, tmp_path, pages)
+    largest, expected = {page: n for n, _, page in sorted(pages)}, []
+    for n, url, page in pages:
+        payload = page.encode()
+        is_revisit = len(payload) >= 1000 and n != largest[page]
+        kind = ("revisit", largest[page]) if is_revisit else ("response", None)
+        expected.append((n, len(payload), hashlib.sha1(payload).hexdigest(), *kind, url))
+    queries.web_archive(spark, str(tmp_path), str(tmp_path / "job"))
+    assert_same_rows(queries.web_archive(spark, str(tmp_path), str(tmp_path / "job")), expected)
 
 
-def test_token_files(spark):
+def test_token_files_beside_those_of_a_stopped_run(spark, tmp_path):
+    job_dir = write_files(tmp_path, {"run-1/tokens-0.rans": "cut off"})
     library, start, expected = Tokenizer.from_file(tokenizer_file(queries.BPE_TOKENIZER)), 0, []
     for doc_id, text, *_ in sorted(table("documents")):
         ids = np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert_same_rows(queries.token_files(spark, DATA), expected)
+    assert_same_rows(queries.token_files(spark, DATA, job_dir), expected)
 
 
 def test_sentence_pieces(spark):
-    assert queries.sentence_pieces(spark, DATA).where("NOT decodes_exactly").isEmpty()
+    library = SentencePieceProcessor(tokenizer_file(queries.PIECE_MODEL))
+    encoded = rows_of(queries.sentence_pieces(spark, DATA))
+    decoded = [(doc_id, library.decode(ids), exact) for doc_id, ids, _, exact in encoded]
+    assert_same_rows(decoded, [(doc_id, text, True) for doc_id, text, *_ in table("documents")])
 
 
 def test_url_verdicts(spark):
@@ -100,8 +115,9 @@ def test_source_mix(spark):
     assert all(taken == pytest.approx(target, rel=0.01) for (_, target), taken in words.items())
 
 
-def test_nearest_neighbours(spark):
-    data_dir = sample_data("sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_nearest_neighbours(spark, scale):
+    data_dir = sample_data(scale)
     ids, vectors, _ = map(np.array, zip(*table("embeddings", data_dir)))
     exact = {
         (query, other)

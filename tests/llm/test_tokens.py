@@ -153,6 +153,29 @@ def test_viterbi_is_as_good_as_the_library_on_a_unigram_model():
         assert scores[0] == pytest.approx(scores[1], abs=1e-3)
 
 
+def test_viterbi_finds_the_best_of_all_segmentations():
+    model, library = unigram.load_model(PIECES), SentencePieceProcessor(model_proto=PIECES)
+    scores = {library.id_to_piece(piece): score for piece, score in model.scores.items()}
+
+    def segmentations(text):
+        yield from [0.0] * (not text)
+        for cut in range(1, len(text) + 1):
+            if text[:cut] in scores:
+                yield from (scores[text[:cut]] + rest for rest in segmentations(text[cut:]))
+
+    texts = ["unbelievable", "in the theatre", "a  b, c.", "Übergänge", "ththeringon", "x1000th"]
+    for text, ids in zip(texts, model.encode(pa.array(texts)).to_pylist()):
+        best = max(segmentations(f" {text}".replace(" ", unigram.MARKER)))
+        assert sum(model.scores[piece] for piece in ids) == pytest.approx(best)
+
+
+def test_a_text_of_several_slices_and_more_words_than_first_fit_the_memory():
+    text = " ".join(prose(random.Random(0), 350_000, vocabulary=50_000))
+    encoder, expected = bpe.load_encoder(DEFINITION), library_ids(text)
+    for _ in range(2):
+        assert encoder.encode(pa.array([text]))[0].tolist() == expected
+
+
 def test_columns_are_encoded_and_decoded(spark):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS * 2))
     encoded = unigram.encode_pieces(docs, PIECE_PATH)

@@ -21,7 +21,7 @@ DESCRIBED = ("conv_id", "depth", "parent_conv_id", *node_table.COUNTS)
 
 
 def turn_rows(conversations: dict) -> list[tuple]:
-    return [(c, 10 * at, *turn) for c, turns in conversations.items() for at, turn in enumerate(turns)]
+    return [(c, 10 * n, *turn) for c, chat in conversations.items() for n, turn in enumerate(chat)]
 
 
 def nodes_of(built: trie.PrefixTrie) -> list[tuple]:

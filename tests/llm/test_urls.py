@@ -80,7 +80,8 @@ def test_posteriors_equal_plain_python(spark):
         for domain in range(8):
             share = draw.betavariate(5 * usual, 5 * (1 - usual))
             for host in range(draw.randint(1, 5)):
-                rate, name = draw.betavariate(9 * share + 0.1, 9.1 - 9 * share), (suffix, domain, host)
+                rate = draw.betavariate(9 * share + 0.1, 9.1 - 9 * share)
+                name = suffix, domain, host
                 outcomes += [(name, draw.random() < rate) for _ in range(draw.randint(1, 30))]
     rows = [("http://h{2}.d{1}.{0}/".format(*name), bad) for name, bad in outcomes]
     expected = [

@@ -44,6 +44,14 @@ def test_pages_come_back_with_large_copies_as_revisits(spark, tmp_path, no_broad
     assert_same_rows(warc.read_archived_pages(spark, str(tmp_path / "a b")).drop("url"), expected)
 
 
+@pytest.mark.parametrize("compress", [True, False])
+def test_whatever_is_written_can_be_read_however_long_its_headers(compress):
+    uri = "http://a/" + "x" * 2**25
+    file = io.BufferedReader(io.BytesIO(record("resource", uri, b"text", compress=compress)))
+    (found,) = records.read_records(file, lambda headers: True)
+    assert (found.headers["warc-target-uri"] == uri, found.payload) == (True, b"text")
+
+
 def test_no_pages(spark, tmp_path):
     warc.archive_pages(frame(spark, PAGES.schema, []), str(tmp_path / "none"))
     assert warc.read_archived_pages(spark, str(tmp_path / "none")).isEmpty()
