@@ -21,8 +21,8 @@ from cardsift.sources.workspace import only_result, release
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, or whose source mostly does.
 
-    Null and empty texts go. A document without a source is judged alone. Null ids do not matter, and
-    repeated rows each count and share their verdict.
+    Null and empty texts go. A document without a source is judged alone. Null ids do not matter,
+    and repeated rows each count and share their verdict.
     """
     return quality.keep_good_documents(docs)
 
