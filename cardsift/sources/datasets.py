@@ -202,7 +202,11 @@ class Dataset:
         write = f"{DATA}/{WRITE}={version.number}-{uuid.uuid4().hex}"
         path, keys = self._within(write), version.partition_by
         _own_writes.add(write)
-        folders.write_folder(rows, path, keys, version.compression, rows_per_file)
+        try:
+            folders.write_folder(rows, path, keys, version.compression, rows_per_file)
+        except Exception:
+            storage.delete(self.spark, path)
+            raise
         written = folders.partitions(self.spark, path, len(keys))
         added = [f"{write}/{partition}".removesuffix("/") for partition in written]
         return self._commit(replace(version, folders=[*version.folders, *added]))

@@ -21,8 +21,7 @@ def write_folder(
 ) -> None:
     """Write rows into a folder that does not exist yet, and mark it complete as the last step.
 
-    With `rows_per_file`, the rows stay in the tasks that the caller has put them into. A write that
-    fails takes its folder away again.
+    With `rows_per_file`, the rows stay in the tasks that the caller has put them into.
     """
     spark = rows.sparkSession
     if storage.exists(spark, path):
@@ -36,11 +35,7 @@ def write_folder(
         .option("maxRecordsPerFile", rows_per_file)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     )
-    try:
-        writer.parquet(path, partitionBy=list(partition_by))
-    except Exception:
-        storage.delete(spark, path)
-        raise
+    writer.parquet(path, partitionBy=list(partition_by))
     schema = keys_last(rows.schema, partition_by)
     storage.write_text(spark, storage.join(path, SCHEMA_FILE), schema.json())
     storage.write_text(spark, storage.join(path, COMPLETE_MARKER), "")

@@ -215,14 +215,21 @@ def _separator(options: Mapping[str, str] | None) -> str:
 
 def _deliveries(spark: SparkSession, folder: str) -> tuple[list[str], dict[str, str]]:
     """The paths under which a reader finds the deliveries, and the options that it needs for it."""
+    visible = storage.join(storage.literal(folder), "[^_.]*.csv")
     if storage.is_file(spark, folder):
         folder, _, name = storage.qualified(spark, folder).rpartition("/")
-        names = [name]
-    elif not (names := _delivery_names(spark, folder, "*.csv")):
+        patterns, names = [], [name]
+    elif storage.has_match(spark, f"{visible}/*"):
+        # The pattern would take in the files of a folder that is named like a delivery.
+        patterns, names = [], _delivery_names(spark, folder, "*.csv")
+    else:
+        patterns = [visible] if storage.has_match(spark, visible) else []
+        names = _delivery_names(spark, folder, "[_.]*")
+    if not (patterns or names):
         raise NoDeliveriesError(f"The landing folder {folder} has no .csv file.")
     aliases, mounts = hidden.aliases(spark, folder, list(filter(hidden.is_hidden, names)))
-    visible = (storage.join(folder, name) for name in names if not hidden.is_hidden(name))
-    return [*map(storage.literal, visible), *aliases], mounts
+    named = (storage.join(folder, name) for name in names if not hidden.is_hidden(name))
+    return [*patterns, *map(storage.literal, named), *aliases], mounts
 
 
 def _delivery_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
