@@ -5,7 +5,7 @@
    shard after another. That gives each shard whole quotas close to the overall mix. A source
    competes until its target is met, and its last block is as short as that takes.
 3. A source's documents are laid end to end in a seeded order, pass after pass, and cut into
-   blocks. Each shard draws the next ones up to its quota, and shuffles what it has drawn.
+   blocks. Each shard draws the next ones up to its quota, into the places that they have won.
 
 Only built-in Spark functions are used, and neither the sources nor one source's documents have to
 fit into one task.
@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.expressions import text_or_empty, whole_quotient, word_count
@@ -48,17 +48,16 @@ class Mix:
     sources: DataFrame
     """Per `source`: `source_no`, `source_size`, `weight` and `target`."""
     allotments: DataFrame
-    """Per `shard` and `source_no`: its quota of `blocks`, and those `drawn` by earlier shards."""
+    """Per `shard` and `source_no`: the `positions` won there, and the blocks `drawn` before."""
     documents: DataFrame
     """Per document: `doc_id`, `size`, its `start` within its source, and the source's columns."""
     max_passes: int
-    blocks_per_shard: int
-    seed: int
 
     def quotas(self) -> DataFrame:
         """The whole number of `blocks` that each `source` has in each `shard`."""
         names = self.sources.select("source_no", "source")
-        return lookup(self.allotments, names, ["source_no"]).select("shard", "source", "blocks")
+        blocks = F.size("positions").cast("bigint").alias("blocks")
+        return lookup(self.allotments, names, ["source_no"]).select("shard", "source", blocks)
 
     def first_shards(self, count: int) -> "Mix":
         """The mix of a shorter training run. Its sources are as well balanced as blocks allow."""
@@ -66,12 +65,9 @@ class Mix:
 
     def blocks(self) -> DataFrame:
         """What the quotas select: `source_no`, the number `block` in it, `shard` and `position`."""
-        drawn = F.sequence("drawn", F.col("drawn") + F.col("blocks") - 1)
-        lot = F.xxhash64(F.lit(self.seed), "source_no", "block")
-        place = F.row_number().over(Window.partitionBy("shard").orderBy(lot, "source_no", "block"))
-        position = (F.col("shard") * self.blocks_per_shard + place - 1).alias("position")
-        selected = self.allotments.withColumn("block", F.explode(drawn))
-        return selected.select("source_no", "block", "shard", position)
+        selected = self.allotments.select("*", F.posexplode("positions").alias("nth", "position"))
+        block = (F.col("drawn") + F.col("nth")).alias("block")
+        return selected.select("source_no", block, *PLACE)
 
     def spans(self) -> DataFrame:
         """What the blocks hold: `n_words` of a document, from its word `first_word` on."""
@@ -161,7 +157,7 @@ def plan_mix(
     most_blocks = round(wanted / block_size) + n_sources
     allotments = _apportion(sources, block_size, most_blocks, blocks_per_shard, divisor)
     documents = _laid_out(sizes, sources, seed)
-    return Mix(block_size, sources, allotments, documents, max_passes, blocks_per_shard, seed)
+    return Mix(block_size, sources, allotments, documents, max_passes)
 
 
 def mix_documents(
@@ -231,7 +227,7 @@ def _apportion(
     ranked = with_total_before(claims.select("source_no", "won", quotient), order, F.lit(1), "rank")
     shard = whole_quotient(F.col("rank"), blocks_per_shard).alias("shard")
     return ranked.groupBy(shard, "source_no").agg(
-        F.count("*").alias("blocks"), F.min("won").alias("drawn")
+        F.sort_array(F.collect_list("rank")).alias("positions"), F.min("won").alias("drawn")
     )
 
 

@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cardsift.llm import queries
-from cardsift.llm.tables import PAGES
+from cardsift.llm.tables import DOCUMENTS, PAGES
 from cardsift.llm.tokens.units import tokenizer_file
 from tests.llm import plain
 from tests.llm.corpus import run_sql
@@ -46,11 +46,14 @@ def test_similar_documents(spark):
     assert_matches(queries.similar_documents(spark, DATA), "similarity_components")
 
 
-def test_simhash_groups(spark):
-    prints = [(doc_id, plain.simhash(text, 3)) for doc_id, text, *_ in table("documents")]
+def test_simhash_groups(spark, tmp_path):
+    given = [row[:2] for row in table("documents")]
+    docs = [*given, *((-1 - doc_id, f"{text} and more") for doc_id, text in given[:50])]
+    add_file(DOCUMENTS, tmp_path, docs)
+    prints = [(doc_id, plain.simhash(text, 3)) for doc_id, text in docs]
     firsts = plain.components(prints, lambda a, b: (a ^ b).bit_count() <= 3)
     expected = [(doc_id, f"{bits:016x}", firsts[doc_id]) for doc_id, bits in prints]
-    assert_same_rows(queries.simhash_groups(spark, DATA), expected)
+    assert_same_rows(queries.simhash_groups(spark, str(tmp_path)), expected)
     assert len(set(firsts.values())) < len({bits for _, bits in prints})
 
 
