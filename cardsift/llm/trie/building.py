@@ -154,9 +154,10 @@ def _with_deeper_bands(sharded: DataFrame, band_turns: int) -> DataFrame:
     counted = _node_tables(_with_counts(deep, going_on), band_turns).where(is_top)
     held = counted.select(F.col("conv_id").alias("member"), above, one_child, *BELOW[1:])
     every_band = held.unionByName(going_on.drop("n_children"), allowMissingColumns=True)
-    tops = materialize(
-        every_band.groupBy("member", "depth").agg(*summed(*BELOW)).withColumn("height", -depth)
-    )
+    # A crowded top comes from several shards, and is still one child.
+    child = F.coalesce(F.max("n_children"), F.lit(0)).alias("n_children")
+    tops = every_band.groupBy("member", "depth").agg(child, *summed(*BELOW[1:]))
+    tops = materialize(tops.withColumn("height", -depth))
     totals = Timeline(tops, ["member"], ["height"]).with_running(
         tops, {"n_leaves": SUM, "saved_tokens": SUM}
     )
