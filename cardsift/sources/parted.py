@@ -1,8 +1,8 @@
 """A table that is changed part by part, at a cost that depends only on the parts touched.
 
-Rows are filed under a part, such as a category, a week or a hash bucket. Every change writes new
-folders and then a manifest that names the folders of all parts. Readers follow the newest manifest,
-so they see the table before a change or after it, never a mixture. There is one writer at a time.
+Rows are filed under a part, such as a category or a week. Every change writes new folders and then
+a manifest that names the folders of all parts. Readers follow the newest manifest, so they see the
+table before a change or after it, never a mixture. There is one writer at a time.
 """
 
 import json
@@ -13,7 +13,6 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsift.sources import datasets, storage
@@ -23,18 +22,6 @@ PART = "part"
 # A part that appends have spread over more folders than this is written anew as one.
 MOST_FOLDERS = 8
 
-ROWS_PER_BUCKET = 2_000_000
-FEWEST_BUCKETS = 16
-MOST_BUCKETS = 2**16
-
-
-def bucket_count(rows: int) -> int:
-    return min(max(rows // ROWS_PER_BUCKET, FEWEST_BUCKETS), MOST_BUCKETS)
-
-
-def bucket_of(key: Column | str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
-
 
 def parts_of(rows: DataFrame, part: Column) -> list[str]:
     """The parts that some rows belong to."""

@@ -3,7 +3,8 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from weakref import WeakKeyDictionary
@@ -65,19 +66,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def tidying() -> Iterator[list[DataFrame]]:
+    """List what is materialized in the block, and release it at the end, even after an error."""
+    made: list[DataFrame] = []
+    outer = _made_on_the_way.set(made)
+    try:
+        yield made
+    finally:
+        _made_on_the_way.reset(outer)
+        release(*made)
+
+
 def only_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a function `materialize` its result, and release all else that it has materialized."""
 
     @wraps(compute)
     def tidy(*arguments: P.args, **options: P.kwargs) -> DataFrame:
-        made: list[DataFrame] = []
-        outer = _made_on_the_way.set(made)
-        try:
+        with tidying() as made:
             materialize(compute(*arguments, **options))
             result = made.pop()
-        finally:
-            _made_on_the_way.reset(outer)
-            release(*made)
         _made_on_the_way.get([]).append(result)
         return result
 

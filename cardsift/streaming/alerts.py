@@ -1,5 +1,6 @@
 """Alerts on the stream of stored transactions. Each job returns its output when it ends."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,8 @@ from cardsift.layout import TIME, UNKNOWN_MERCHANT
 from cardsift.operators.joins import lookup
 from cardsift.operators.screening import with_time_diff
 from cardsift.operators.sessions import CELL, cell_of, cell_span, with_session_start
-from cardsift.sources.parted import PartedTable, bucket_count, bucket_of, parts_of
-from cardsift.sources.workspace import checkpoint, materialize, release
+from cardsift.sources.parted import PartedTable, parts_of
+from cardsift.sources.workspace import checkpoint, materialize, release, tidying
 from cardsift.streaming.job import StreamJob
 
 # What a job remembers by time is filed in parts of this many seconds.
@@ -123,48 +124,66 @@ def overturned_labels(
 ) -> DataFrame:
     """Append each verdict that contradicts its transaction's label within `within_days`, once.
 
-    Either side may arrive first, at any time, so both are remembered in a table of buckets by id.
-    A batch is matched against only the buckets that it touches, and the stream holds no state.
+    Either side may arrive first, at any time, so both are remembered, each row under the week of
+    its own time. A batch reads only the weeks in which its rows can have a partner. Its cost does
+    not grow with the length of the history, and the stream holds no state.
     """
-    seen, matches = (PartedTable(job.spark, job.path(name)) for name in ("seen", "matches"))
-    stored = transactions.dropna(subset=["trans_num", TIME]).select(
+    sales, verdicts, matches = (
+        PartedTable(job.spark, job.path(name)) for name in ("sales", "verdicts", "label_matches")
+    )
+    sold = transactions.dropna(subset=["trans_num", TIME]).select(
         "trans_num", "cc_num", "amt", F.col("is_fraud").alias("previous_is_fraud"), TIME
     )
-    verdicts = updates.select("update_id", "trans_num", "is_fraud", "decided_at").dropna()
+    decided = updates.select("update_id", "trans_num", "is_fraud", "decided_at").dropna()
     is_verdict = F.col("update_id").isNotNull()
     in_time = seconds_between(F.col(TIME), F.col("decided_at")).between(0, within_days * DAY)
     overturns = in_time & (F.col("is_fraud") != F.col("previous_is_fraud"))
+    sale_week = interval_number(F.col(TIME), PART_SECONDS)
+    verdict_week = interval_number(F.col("decided_at"), PART_SECONDS)
+    reach = math.ceil(within_days * DAY / PART_SECONDS)
+
+    def new_matches(new_sales: DataFrame, new_verdicts: DataFrame) -> DataFrame:
+        before = _parts_around(new_verdicts, verdict_week, range(-reach, 1))
+        after = _parts_around(new_sales, sale_week, range(reach + 1))
+        pairs = new_sales.join(new_verdicts, "trans_num")
+        if sales.exists:
+            pairs = pairs.unionByName(sales.read(before).join(new_verdicts, "trans_num"))
+        if verdicts.exists:
+            pairs = pairs.unionByName(new_sales.join(verdicts.read(after), "trans_num"))
+        found = pairs.where(overturns).select(_OVERTURNED)
+        if not matches.exists:
+            return found.distinct()
+        return found.subtract(matches.read(after.union(parts_of(new_verdicts, verdict_week))))
 
     def match_batch(batch: DataFrame, number: int) -> None:
-        arrived = materialize(batch.distinct())
-        buckets = seen.notes.get("buckets") or bucket_count(arrived.count())
-        bucket = bucket_of("trans_num", buckets)
-        _append_once(seen, number, lambda: arrived, bucket, buckets=buckets)
-
-        def new_matches() -> DataFrame:
-            touched = parts_of(arrived, bucket)
-            known = seen.read(touched)
-            concerned = known.where(is_verdict).join(arrived, "trans_num", "left_semi")
-            judged = materialize(concerned.select(verdicts.columns).distinct())
-            pairs = known.where(~is_verdict).select(stored.columns).join(judged, "trans_num")
-            found = pairs.where(overturns).select(_OVERTURNED)
-            return found.subtract(matches.read(touched)) if matches.exists else found.distinct()
-
-        _append_once(matches, number, new_matches, bucket)
-        release(arrived)
-
-    both = stored.unionByName(verdicts, allowMissingColumns=True)
-    job.for_each_batch("matches", both, match_batch)
+        with tidying():
+            arrived = materialize(batch.distinct())
+            new_sales = arrived.where(~is_verdict).select(sold.columns)
+            new_verdicts = arrived.where(is_verdict).select(decided.columns)
+            # The batch is remembered last, so that its rows meet each other only once.
+            _append_once(
+                matches, number, lambda: new_matches(new_sales, new_verdicts), verdict_week
+            )
+            _append_once(sales, number, lambda: new_sales, sale_week)
+            _append_once(verdicts, number, lambda: new_verdicts, verdict_week)
+
+    both = sold.unionByName(decided, allowMissingColumns=True)
+    job.for_each_batch("label_matches", both, match_batch)
     job.wait()
     return matches.read() if matches.exists else job.nothing(both.select(_OVERTURNED))
 
 
 def _append_once(
-    table: PartedTable, number: int, rows: Callable[[], DataFrame], part: Column, **notes: int
+    table: PartedTable, number: int, rows: Callable[[], DataFrame], part: Column
 ) -> None:
     """Add the rows of a batch, unless an attempt before a restart has done so."""
     if table.notes.get("batch", -1) < number:
-        table.append(rows(), part, batch=number, **notes)
+        table.append(rows(), part, batch=number)
+
+
+def _parts_around(rows: DataFrame, part: Column, steps: range) -> set[str]:
+    """The numbered parts that lie one of `steps` away from the part of some row."""
+    return {str(int(own) + step) for own in parts_of(rows, part) for step in steps}
 
 
 def _span(seconds: Column, length: float) -> Column:

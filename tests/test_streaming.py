@@ -2,15 +2,18 @@
 
 import threading
 import time
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsift import catalog, equivalent_sql, session
+from cardsift.layout import TIME
 from cardsift.sources import workspace
 from cardsift.sources.batches import KeyedTable
-from cardsift.sources.tables import DELIVERIES, HISTORY
+from cardsift.sources.parted import PartedTable
+from cardsift.sources.tables import DELIVERIES, HISTORY, LABEL_UPDATES
 from cardsift.streaming import deliveries, queries
 from cardsift.streaming.job import StreamJob, thin_copies
 from tests import awkward
@@ -18,6 +21,7 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     assert_same_rows,
+    at,
     lose_last_commit,
     rows_of,
     stop_before_commit,
@@ -49,6 +53,8 @@ def test_restarts_and_replays_neither_lose_nor_double_rows(spark, tmp_path, quer
         ("stream_fast_alerts", "alerts/"),
         ("stream_card_bursts", "cells/"),
         ("stream_label_matches", "matches/"),
+        ("stream_label_matches", "sales/"),
+        ("stream_label_matches", "verdicts/"),
     ],
 )
 def test_a_batch_that_fails_while_it_is_stored_is_done_again(spark, tmp_path, name, stop_at):
@@ -91,6 +97,41 @@ def test_a_late_row_raises_the_alert_for_an_earlier_arrival_across_midnight(spar
     assert arrive(86_399, 86_396) == [(86_399,), (86_405,)]
 
 
+def test_verdicts_and_sales_meet_without_reading_the_whole_history(spark, tmp_path, monkeypatch):
+    start, rows_read = at("2023-01-01 00:00:00"), []
+
+    def sale(name: str, day: int) -> dict:
+        return {"trans_num": name, "is_fraud": 0, TIME: start + timedelta(day)}
+
+    def verdict(number: int, name: str, day: int, seconds: int = 0) -> dict:
+        decided_at = start + timedelta(day, seconds)
+        return {"update_id": number, "trans_num": name, "is_fraud": 1, "decided_at": decided_at}
+
+    def arrive(sales: list[dict], verdicts: list[dict]) -> list[int]:
+        add_file(HISTORY, tmp_path, sales)
+        add_file(LABEL_UPDATES, tmp_path, verdicts)
+        found = queries.stream_label_matches(spark, str(tmp_path), str(tmp_path / "job"))
+        return sorted(number for (number,) in rows_of(found.select("update_id")))
+
+    def counting(table, parts=None, read=PartedTable.read):
+        rows = read(table, parts)
+        if table.path.endswith("sales"):
+            rows_read.append(rows.count())
+        return rows
+
+    # One pair for each day of the week lies exactly thirty days apart, in either order of arrival.
+    week = range(7)
+    early = [verdict(day, f"late{day}", 130 + day) for day in week]
+    assert arrive([sale(f"t{day}", day) for day in range(365)], early) == []
+    monkeypatch.setattr(PartedTable, "read", counting)
+    late = [sale(f"late{day}", 100 + day) for day in week]
+    in_time = [verdict(7 + day, f"t{200 + day}", 230 + day) for day in week]
+    out_of_time = [verdict(20, "t200", 230, 1), verdict(21, "t231", 231, -1)]
+    assert arrive(late, in_time + out_of_time) == list(range(14))
+    assert arrive(late, in_time) == list(range(14))
+    assert 30 < max(rows_read) <= 7 * 7
+
+
 def test_rows_that_are_too_late_go_to_a_side_output(spark, awkward_dir, tmp_path):
     queries.stream_hourly_fraud(spark, awkward_dir, str(tmp_path))
     too_late = """
