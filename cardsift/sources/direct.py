@@ -1,11 +1,82 @@
-"""Open files from Python tasks, for what Spark's own readers cannot do."""
+"""Open files from Python tasks, for what Spark's own readers cannot do.
+
+Such a task has no Hadoop. So `locate` asks the session where a path really lies and how that
+storage is reached, and `open_path` builds the same connection with Arrow. A path then means the
+same to both, and endpoints and keys are configured once. Where the session names no keys, Arrow
+takes those of the executor's environment.
+"""
+
+from collections.abc import Mapping
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from cardsift.sources import storage
+
+Access = Mapping[str, str | bool]
+
+_S3_SCHEMES = ("s3", "s3a")
+_AZURE_SCHEMES = ("abfs", "abfss", "wasb", "wasbs")
+
+# Hadoop's settings below `fs.s3a.`, and Arrow's names for them.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
 
 
-def open_path(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(spark: SparkSession, path: str) -> tuple[str, Access]:
+    """The arguments of `open_path` for any path of the session. They may hold secret keys."""
+    uri = storage.unmounted(spark, path)
+    scheme, authority, _ = _split(uri)
+    if scheme in _S3_SCHEMES:
+        return uri, _s3_access(spark, authority)
+    if scheme in _AZURE_SCHEMES:
+        key = storage.settings(spark, "fs.azure.account.key.").get(authority.partition("@")[2])
+        return uri, {"account_key": key} if key else {}
+    return uri, {}
+
+
+def open_path(uri: str, access: Access | None = None) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a URI as Hadoop spells it, which is without escapes."""
+    scheme, authority, path = _split(uri)
+    options = dict(access or {})
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    if scheme in _S3_SCHEMES:
+        if not options.keys() & {"region", "endpoint_override"}:
+            options["region"] = fs.resolve_s3_region(authority)
+        return fs.S3FileSystem(**options), (authority + path).rstrip("/")
+    if scheme in _AZURE_SCHEMES:
+        container, _, host = authority.partition("@")
+        return fs.AzureFileSystem(host.partition(".")[0], **options), (container + path).rstrip("/")
+    system, root = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return system, root.rstrip("/") + path
+
+
+def _split(uri: str) -> tuple[str, str, str]:
+    """Scheme, authority and path. Unlike in a URL, `?`, `#` and `%` are ordinary characters."""
+    if uri.startswith("/"):
+        return "file", "", uri
     scheme, _, rest = uri.partition(":")
-    if scheme == "file" or uri.startswith("/"):
-        return fs.LocalFileSystem(), "/" + (rest if scheme == "file" else uri).lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+    authority, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest)
+    return scheme, authority, "/" + path.lstrip("/")
+
+
+def _s3_access(spark: SparkSession, bucket: str) -> Access:
+    """As in Hadoop, the settings of one bucket replace the general ones."""
+    given = storage.settings(spark, "fs.s3a.") | storage.settings(spark, f"fs.s3a.bucket.{bucket}.")
+    access = {option: given[name] for name, option in _S3_OPTIONS.items() if given.get(name)}
+    if "endpoint_override" in access:
+        access["force_virtual_addressing"] = given.get("path.style.access", "").lower() != "true"
+    if given.get("connection.ssl.enabled", "").lower() == "false":
+        access["scheme"] = "http"
+    first_provider = given.get("aws.credentials.provider", "").partition(",")[0].strip()
+    if first_provider.endswith(".AnonymousAWSCredentialsProvider"):
+        for option in ("access_key", "secret_key", "session_token"):
+            access.pop(option, None)
+        access["anonymous"] = True
+    return access

@@ -35,6 +35,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def unmounted(spark: SparkSession, path: str) -> str:
+    """Like `qualified`, but with a `viewfs` mount replaced by its target. The path may be new."""
+    system, location = _locate(spark, path)
+    location, missing = system.makeQualified(location), []
+    if location.toUri().getScheme() != "viewfs":
+        return location.toString()
+    while not system.exists(location):
+        missing.insert(0, location.getName())
+        location = location.getParent()
+    return join(system.resolvePath(location).toString(), *missing)
+
+
+def settings(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's Hadoop settings whose names start with `prefix`, by the rest of their names."""
+    return dict(spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix(prefix))
+
+
 def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
     """Fail if replacing the folder `target` would erase `source`, which is still needed."""
     if _lies_within(spark, source, target):
