@@ -15,7 +15,7 @@ from cardsift.plans import compaction, curation, masking, screening, versions
 from cardsift.quality import deliveries, drafting, fields
 from cardsift.reports import headline
 from cardsift.session import open_session
-from cardsift.sources import datasets, folders, landing, storage
+from cardsift.sources import datasets, folders, landing, storage, workspace
 from cardsift.sources.tables import ALL_TABLES
 
 REPORTS = {
@@ -132,8 +132,10 @@ def _screen(arguments: argparse.Namespace) -> None:
     storage.refuse_overlap(spark, settings.require("raw_data_path"), arguments.target)
     if settings.optimized_data_path:
         storage.refuse_nesting(spark, settings.optimized_data_path, arguments.target)
-    screened = screening.screen(curation.read_deliveries(spark, settings, schema), rules, schema)
-    datasets.write_dataset(screened, arguments.target, compression=settings.compression)
+    delivered = curation.read_deliveries(spark, settings, schema)
+    with workspace.tidying():
+        screened = screening.screen(delivered, rules, schema)
+        datasets.write_dataset(screened, arguments.target, compression=settings.compression)
     _print_json(screening.flag_counts(datasets.read_dataset(spark, arguments.target)))
 
 

@@ -39,7 +39,7 @@ from cardsift.sources.tables import (
     LABEL_UPDATES,
     PROVIDER_REPORTS,
 )
-from cardsift.sources.workspace import job_folder
+from cardsift.sources.workspace import job_folder, tidying
 
 
 def conform_to_schema(
@@ -112,8 +112,9 @@ def screen_transactions(
     """Store the deliveries, without copies, with the three fraud flags; return the flags."""
     rules, schema = load_rules(rules_file), load_schema(schema_file)
     target = join(job_folder(spark, job_dir, "screening"), "screened")
-    screened = screening.screen(DELIVERIES.read(spark, data_dir), rules, schema)
-    stored = datasets.rewrite_and_read(screened, target)
+    with tidying():
+        screened = screening.screen(DELIVERIES.read(spark, data_dir), rules, schema)
+        stored = datasets.rewrite_and_read(screened, target)
     return stored.select("trans_num", "cc_num", "unix_time", "amt", *FLAGS)
 
 

@@ -13,17 +13,21 @@ from cardsift.functions.measures import summed
 from cardsift.layout import ARRIVAL_COLUMNS
 from cardsift.operators.cleaning import usable_rows
 from cardsift.operators.screening import FLAGS, add_flags
+from cardsift.sources.workspace import materialize
 
 
 def screen(delivered: DataFrame, rules: Rules, schema: Schema) -> DataFrame:
     """The usable rows with a 0/1 flag per fraud rule.
 
     With the duplicate check on, rows of identical text count once, whichever files brought them.
+    Slicing the large cards takes several passes, so the rows are typed once and stored in the
+    shared folder. Write the result within `workspace.tidying` to have them removed afterwards.
     """
     text = delivered.drop(*ARRIVAL_COLUMNS)
     # Typing makes '5.0' and '5.00' equal; the fingerprint remembers that they were not copies.
     spelled = text.withColumn("_spelling", text_fingerprint(text.columns))
-    return add_flags(usable_rows(spelled, schema, rules), rules).drop("_spelling")
+    typed = materialize(usable_rows(spelled, schema, rules))
+    return add_flags(typed, rules).drop("_spelling")
 
 
 def flag_counts(screened: DataFrame) -> DataFrame:
