@@ -25,8 +25,8 @@ from cardsift.llm.tokens.units import UnitEncoder
 from cardsift.llm.workers import SLICE_BYTES, Batches, map_batches, records, slices
 from cardsift.operators.running import with_total_before
 from cardsift.sources import storage
-from cardsift.sources.direct import open_path
-from cardsift.sources.workspace import materialize, release
+from cardsift.sources.direct import locate, open_path
+from cardsift.sources.workspace import materialize, tidying
 
 MANIFEST = "manifest"
 _BLOCKS = "file string, block int, first_doc_id bigint, last_doc_id bigint, n_tokens bigint"
@@ -50,11 +50,11 @@ def write_token_files(
     spark = docs.sparkSession
     if storage.exists(spark, folder):
         raise FileExistsError(folder)
-    folder = storage.qualified(spark, folder)
+    uri, access = locate(spark, folder)
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def write(batches: Batches) -> Batches:
-        system, path = open_path(folder)
+        system, path = open_path(uri, access)
         system.create_dir(path)
         task, encoder = TaskContext.get().partitionId(), load_encoder(definition.value)
         blocks = _blocks(slices(batches, "text", block_bytes), encoder, end_id)
@@ -67,10 +67,10 @@ def write_token_files(
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = materialize(map_batches(ordered, write, _BLOCKS))
-    manifest = with_total_before(written, ["file", "block"], F.col("n_tokens"), "start")
-    manifest.write.parquet(storage.join(folder, MANIFEST))
-    release(written)
+    with tidying():
+        written = materialize(map_batches(ordered, write, _BLOCKS))
+        manifest = with_total_before(written, ["file", "block"], F.col("n_tokens"), "start")
+        manifest.write.parquet(storage.join(folder, MANIFEST))
 
 
 def read_token_files(
@@ -84,10 +84,10 @@ def read_token_files(
     Blocks are decoded in parallel and checked; damage raises an error. With `doc_ids`, a lowest and
     a highest id, only the blocks that may hold such documents are opened.
     """
-    folder = storage.qualified(spark, folder)
+    uri, access = locate(spark, folder)
 
     def read(batches: Batches) -> Batches:
-        system, path = open_path(folder)
+        system, path = open_path(uri, access)
         for name, wanted in groupby(records(batches), itemgetter(0)):
             with system.open_input_file(storage.join(path, name)) as file:
                 shard = ShardReader(file)

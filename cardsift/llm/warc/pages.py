@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.llm.expressions import text_or_empty
-from cardsift.llm.warc.source import WarcSource, read_warc, register
-from cardsift.sources import storage
+from cardsift.llm.warc.source import WarcSource, path_options, read_warc, register
 from cardsift.sources.workspace import materialize, release
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -67,7 +66,7 @@ def archive_pages(
     )
     register(spark)
     writer = records.write.format(WarcSource.name()).mode("append").options(**options)
-    writer.save(storage.qualified(spark, folder))
+    writer.save(**path_options(spark, folder))
     release(originals)
 
 

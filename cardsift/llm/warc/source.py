@@ -9,6 +9,7 @@ ones, `http_head` and `payload`, all but the first optional.
 """
 
 import io
+import json
 import operator
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -26,8 +27,7 @@ from pyspark.sql.types import StructType
 
 from cardsift.llm.warc.records import MalformedArchive, Record, format_record, read_records
 from cardsift.llm.workers import SLICE_BYTES, Batches, records, ship_library
-from cardsift.sources import storage
-from cardsift.sources.direct import open_path
+from cardsift.sources.direct import Access, locate, open_path
 
 HEADER_COLUMNS = {
     "record_type": "WARC-Type",
@@ -53,6 +53,9 @@ PARTITION_BYTES = 32 * 2**20
 FILE_BYTES = 256 * 2**20
 _ROWS_PER_BATCH = 4096
 
+# Spark hides an option with "secret" in its name from plans and logs.
+ACCESS_OPTION = "storageSecrets"
+
 _COMPARISONS = {
     ds.EqualTo: operator.eq,
     ds.GreaterThan: operator.gt,
@@ -73,13 +76,19 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
+def path_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """The options with which the data source reaches a path by the session's mounts and keys."""
+    uri, access = locate(spark, path)
+    return {"path": uri, ACCESS_OPTION: json.dumps(access)}
+
+
 def read_warc(
     spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), **options: int
 ) -> DataFrame:
     """One row per record. Headers that a record lacks are null."""
     register(spark)
     reader = spark.read.format(WarcSource.name()).schema(_schema(columns)).options(**options)
-    return reader.load(storage.qualified(spark, path))
+    return reader.load(**path_options(spark, path))
 
 
 class WarcSource(ds.DataSource):
@@ -94,14 +103,17 @@ class WarcSource(ds.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         size = int(self.options.get("partitionBytes", PARTITION_BYTES))
-        return WarcReader(self.options["path"], schema, size)
+        return WarcReader(self.options["path"], self._access(), schema, size)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("archives are never overwritten: append, or choose a new folder")
         compress = self.options.get("compress", "true").lower() == "true"
         size = int(self.options.get("fileBytes", FILE_BYTES))
-        return WarcWriter(self.options["path"], compress, size)
+        return WarcWriter(self.options["path"], self._access(), compress, size)
+
+    def _access(self) -> Access:
+        return json.loads(self.options.get(ACCESS_OPTION, "{}"))
 
 
 @dataclass
@@ -110,8 +122,9 @@ class Files(ds.InputPartition):
 
 
 class WarcReader(ds.DataSourceReader):
-    def __init__(self, uri: str, schema: StructType, partition_bytes: int) -> None:
-        self._uri, self._schema, self._partition_bytes = uri, schema, partition_bytes
+    def __init__(self, uri: str, access: Access, schema: StructType, partition_bytes: int) -> None:
+        self._uri, self._access = uri, access
+        self._schema, self._partition_bytes = schema, partition_bytes
         self.filters: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
@@ -120,7 +133,7 @@ class WarcReader(ds.DataSourceReader):
 
     def partitions(self) -> list[Files]:
         """Whole files, as a record's start cannot be told from a payload; small ones together."""
-        system, path = open_path(self._uri)
+        system, path = open_path(self._uri, self._access)
         files = [system.get_file_info(path)]
         if not files[0].is_file:
             listed = system.get_file_info(fs.FileSelector(path, recursive=True))
@@ -149,7 +162,7 @@ class WarcReader(ds.DataSourceReader):
         def wanted(headers: dict[str, str]) -> bool:
             return all(_holds(condition, headers) for condition in self.filters)
 
-        system, _ = open_path(self._uri)
+        system, _ = open_path(self._uri, self._access)
         for path in partition.paths:
             with io.BufferedReader(system.open_input_file(path), 2**16) as file:
                 try:
@@ -167,11 +180,12 @@ class Written(ds.WriterCommitMessage):
 class WarcWriter(ds.DataSourceArrowWriter):
     """Tasks write hidden files. Only those of the attempts that Spark accepts are made visible."""
 
-    def __init__(self, uri: str, compress: bool, file_bytes: int) -> None:
-        self._uri, self._compress, self._file_bytes = uri, compress, file_bytes
+    def __init__(self, uri: str, access: Access, compress: bool, file_bytes: int) -> None:
+        self._uri, self._access = uri, access
+        self._compress, self._file_bytes = compress, file_bytes
 
     def write(self, iterator: Batches) -> Written:
-        system, folder = open_path(self._uri)
+        system, folder = open_path(self._uri, self._access)
         system.create_dir(folder)
         rows = (dict(zip(some.schema.names, row)) for some in iterator for row in records([some]))
         formatted, names = (_as_record(row, self._compress) for row in rows), []
@@ -185,14 +199,14 @@ class WarcWriter(ds.DataSourceArrowWriter):
         return Written(names)
 
     def commit(self, messages: list[Written]) -> None:
-        system, folder = open_path(self._uri)
+        system, folder = open_path(self._uri, self._access)
         system.create_dir(folder)
         _for_each_file(
             messages, lambda name: system.move(_hidden(folder, name), f"{folder}/{name}")
         )
 
     def abort(self, messages: list[Written | None]) -> None:
-        system, folder = open_path(self._uri)
+        system, folder = open_path(self._uri, self._access)
         _for_each_file(messages, lambda name: system.delete_file(_hidden(folder, name)))
 
 

@@ -17,8 +17,9 @@ from cardsift.llm.queries import BPE_TOKENIZER, PIECE_MODEL
 from cardsift.llm.tokens import bpe, rans, shard_format, shards, unigram
 from cardsift.llm.tokens.trie import DoubleArrayTrie
 from cardsift.llm.tokens.units import tokenizer_file
+from cardsift.sources import storage, workspace
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, mounted, rows_of
 
 BPE_PATH, PIECE_PATH = tokenizer_file(BPE_TOKENIZER), tokenizer_file(PIECE_MODEL)
 LIBRARY = Tokenizer.from_file(BPE_PATH)
@@ -93,6 +94,17 @@ def test_files_hold_all_documents_in_order(spark, tmp_path):
         shards.write_token_files(docs, folder, BPE_PATH, 2)
 
 
+def test_files_go_through_a_mount_and_nothing_else_stays(spark, tmp_path):
+    def intermediate() -> list[str]:
+        return storage.names(spark, workspace.shared_folder(spark), "cardsift/intermediate-*")
+
+    folder, before = storage.join(mounted(spark, tmp_path), "new", "tokens"), intermediate()
+    shards.write_token_files(documents(spark, ["one text"]), folder, BPE_PATH, 2)
+    found = shards.read_token_files(spark, folder).select("ids")
+    assert rows_of(found) == [(library_ids("one text") + [2],)]
+    assert list(tmp_path.glob("new/tokens/*.rans")) and intermediate() == before
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     shards.write_token_files(documents(spark, []), str(tmp_path / "none"), BPE_PATH, 2)
     assert shards.read_token_files(spark, str(tmp_path / "none")).isEmpty()

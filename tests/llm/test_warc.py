@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cardsift.llm import warc
 from cardsift.llm.tables import PAGES
-from cardsift.llm.warc import records
+from cardsift.llm.warc import records, source
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows, frame, plan_of
+from tests.support import assert_same_rows, frame, mounted, plan_of
 
 # Made-up pages, one of which pretends to hold a record of its own.
 LARGE, SMALL, FORGED = "é" * 500, "é" * 499, "x\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
@@ -108,3 +108,17 @@ def test_a_cut_file_is_an_error(compress, wanted):
     cut = record("resource", "a", bytes(range(256)) * 40, compress=compress)[:-20]
     with pytest.raises(records.MalformedArchive):
         list(records.read_records(io.BytesIO(cut), lambda _: wanted))
+
+
+def test_archives_go_through_a_mount_and_plans_show_no_keys(spark, tmp_path, monkeypatch):
+    def with_key(*arguments, locate=source.locate):
+        # The key is made up for the test.
+        return locate(*arguments)[0], {"secret_key": "open-sesame"}
+
+    monkeypatch.setattr(source, "locate", with_key)
+    folder = f"{mounted(spark, tmp_path)}/new/crawl"
+    warc.archive_pages(frame(spark, PAGES.schema, [(1, "http://a/1", SMALL)]), folder)
+    found = warc.read_archived_pages(spark, folder)
+    assert_same_rows(found.select("page_id", "payload_bytes"), [(1, 998)])
+    assert list(tmp_path.glob("new/crawl/*.warc.gz"))
+    assert "open-sesame" not in found._jdf.queryExecution().toString()
