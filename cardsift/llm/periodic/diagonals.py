@@ -3,14 +3,22 @@
 The diagonal of a lag holds the matches between each word and the one so many places before it. Only
 the diagonals that match at the current word are active. Each earlier occurrence of a word lengthens
 one of them, and those that are not lengthened end. One that ends long enough is a run.
+
+A run needs at least as many matches as its lag. So the further back an occurrence lies, the longer
+the context that it must share to count. Lags are taken in a few bands, each with its own context,
+which keeps the diagonals sparse even in a text that has only two different words.
 """
 
+import heapq
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from cardsift.llm.periodic.occurrences import Occurrences, in_context, longer
+from cardsift.llm.periodic.occurrences import Occurrences, longer, repeated_contexts
+
+# The lags of a band reach this many times as far as its contexts are long.
+BAND_RATIO = 64
 
 _NO_LAGS = np.empty(0, np.int64)
 
@@ -21,42 +29,69 @@ class Run(NamedTuple):
     period: int
 
 
+class _Band(NamedTuple):
+    """The periods from `least` to below `reach`. Their runs match `context` words in a row."""
+
+    least: int
+    reach: int
+    context: int
+
+
 def scan(words: Sequence[bytes], min_length: int, min_repeats: int) -> Iterator[Run]:
     """The maximal runs with their smallest period, in the order in which they end.
 
-    The work grows with the pairs of equal stretches that are not repeats within one run. For prose
-    that is next to nothing; for a text made of very few different words it is quadratic.
+    The work is about in proportion to the text. The exception is two separate runs of the same
+    phrase that lie close together, which cost the product of their numbers of repeats.
     """
     if len(words) < min_length:
         return
-    fewest_matches = min_length - min_length // min_repeats
-    contexts = in_context(words, fewest_matches)
-    if contexts.max() + 1 == len(contexts):
-        return
-    occurrences = Occurrences(contexts)
+    bands = list(_bands(len(words), min_length - min_length // min_repeats))
+    numbered = repeated_contexts(words, (band.context for band in bands))
+    found = (
+        _scan_band(contexts, band, min_length, min_repeats)
+        for band, contexts in zip(bands, numbered)
+    )
+    yield from heapq.merge(*found, key=lambda run: run.start + run.length)
+
+
+def _bands(n_words: int, fewest_matches: int) -> Iterator[_Band]:
+    band = _Band(1, BAND_RATIO * fewest_matches, fewest_matches)
+    while 2 * band.least <= n_words:
+        yield band
+        band = _Band(band.reach, BAND_RATIO * band.reach, band.reach)
+
+
+def _scan_band(
+    contexts: np.ndarray, band: _Band, min_length: int, min_repeats: int
+) -> Iterator[Run]:
+    """Lags below the band are followed as well, as they show which stretches it must leave out."""
+    occurrences = Occurrences(contexts, band.reach)
     matches, active, previous = np.zeros(len(contexts), np.int64), _NO_LAGS, 0
-    for place in [*_turning_points(contexts, occurrences), len(contexts)]:
+    for place in [*_turning_points(contexts, occurrences, band.reach), len(contexts)]:
         matches[active] = before = matches[active] + (place - previous - 1)
         lags = _lags(place, occurrences, matches) if place < len(contexts) else _NO_LAGS
         matches[lags] += 1
         if (ended := matches[active] == before).any():
-            lengths, end = before + fewest_matches - 1 + active, place + fewest_matches - 1
+            lengths, end = before + band.context - 1 + active, place + band.context - 1
             is_run = ended & (lengths >= np.maximum(min_length, min_repeats * active))
             # A stretch that a smaller lag covers as well has that smaller period.
             is_run[1:] &= lengths[1:] > np.maximum.accumulate(lengths)[:-1]
             for length, period in zip(lengths[is_run].tolist(), active[is_run].tolist()):
-                yield Run(end - length, length, period)
+                if period >= band.least:
+                    yield Run(end - length, length, period)
             matches[active[ended]] = 0
         active, previous = lags, place
 
 
-def _turning_points(contexts: np.ndarray, occurrences: Occurrences) -> list[int]:
+def _turning_points(contexts: np.ndarray, occurrences: Occurrences, reach: int) -> list[int]:
     """The places at which a diagonal begins or ends.
 
     Every other word lengthens exactly the active diagonals, so those words are added in one step.
     """
-    going_on = Occurrences(longer(contexts, 1)).n_earlier
     counts = occurrences.n_earlier
+    if not counts.any():
+        return []
+    going_on = Occurrences(longer(contexts, 1), reach).n_earlier
     return (np.flatnonzero((counts[1:] != going_on) | (counts[:-1] != going_on)) + 1).tolist()
 
 

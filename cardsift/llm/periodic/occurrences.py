@@ -5,37 +5,42 @@ count, and leaving those out is what keeps the diagonals sparse. Words and their
 numbered through dictionaries, so no hash can make a false match.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from cardsift.llm.buffers import offsets_of
-
 
 class Occurrences:
-    """The occurrence lists of a sequence of numbers from 0, end to end."""
+    """The occurrence lists of a sequence of numbers, looking back fewer than `reach` places."""
 
-    def __init__(self, items: np.ndarray) -> None:
+    def __init__(self, items: np.ndarray, reach: int) -> None:
         self._places = np.argsort(items, kind="stable")
-        self._list_starts = offsets_of(np.bincount(items))[items]
-        self.n_earlier = np.empty(len(items), np.int64)
-        self.n_earlier[self._places] = np.arange(len(items))
-        self.n_earlier -= self._list_starts
+        self._ranks = np.empty(len(items), np.int64)
+        self._ranks[self._places] = np.arange(len(items))
+        listed = items[self._places].astype(np.int64) << 32 | self._places
+        in_reach = np.searchsorted(listed, listed - min(reach, len(items)), side="right")
+        self.n_earlier = self._ranks - in_reach[self._ranks]
 
     def earlier(self, place: int) -> np.ndarray:
         """The earlier places of the item at `place`, nearest first."""
-        start = self._list_starts[place]
-        return self._places[start : start + self.n_earlier[place]][::-1]
+        rank = self._ranks[place]
+        return self._places[rank - self.n_earlier[place] : rank][::-1]
+
 
+def repeated_contexts(words: Sequence[bytes], lengths: Iterable[int]) -> Iterator[np.ndarray]:
+    """For each of the ascending `lengths`, a number for every stretch of so many words.
 
-def in_context(words: Sequence[bytes], length: int) -> np.ndarray:
-    """A number for each stretch of `length` words. Equal stretches have equal numbers."""
+    Equal stretches have equal numbers. This ends early, at a length at which no stretch repeats.
+    """
     numbers, covered = _numbered(pa.array(words, pa.large_binary())), 1
-    while covered < length:
-        step = min(covered, length - covered)
-        numbers, covered = longer(numbers, step), covered + step
-    return numbers
+    for length in lengths:
+        while covered < length:
+            step = min(covered, length - covered)
+            numbers, covered = longer(numbers, step), covered + step
+            if numbers.max() + 1 == len(numbers):
+                return
+        yield numbers
 
 
 def longer(numbers: np.ndarray, step: int) -> np.ndarray:

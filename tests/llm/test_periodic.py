@@ -40,6 +40,40 @@ def test_nested_and_overlapping_runs(limits):
         assert scanned(words, *limits) == plain.runs(words, *limits)
 
 
+@pytest.mark.parametrize("ratio", [2, 3])
+@pytest.mark.parametrize("limits", [(2, 2), (12, 2), (10, 3)])
+def test_narrow_bands_find_the_same_runs_in_the_order_of_their_ends(monkeypatch, ratio, limits):
+    monkeypatch.setattr(diagonals, "BAND_RATIO", ratio)
+    draw = random.Random(1)
+    for _ in range(60):
+        words = nested(draw, 3)[:150] + nested(draw, 2)
+        assert scanned(words, *limits) == plain.runs(words, *limits)
+        found = diagonals.scan([word.encode() for word in words], *limits)
+        ends = [run.start + run.length for run in found]
+        assert ends == sorted(ends)
+
+
+@pytest.mark.parametrize("period", [383, 384, 385])
+def test_a_square_at_the_border_of_two_bands_is_found_once(period):
+    unit = [f"w{number}" for number in range(period)]
+    assert scanned(unit * 2) == [(0, 2 * period, period)]
+    assert scanned([*unit, *unit[:-1], "end"]) == []
+
+
+def test_a_long_mix_of_two_words_keeps_few_diagonals_active(monkeypatch):
+    counts = []
+
+    def counting(*arguments, lags=diagonals._lags):
+        found = lags(*arguments)
+        counts.append(len(found))
+        return found
+
+    monkeypatch.setattr(diagonals, "_lags", counting)
+    half = random.Random(0).choices("01", k=30_000)
+    assert (0, 60_000, 30_000) in scanned(half * 2)
+    assert sum(counts) < 10 * 60_000
+
+
 def test_a_run_is_reported_before_the_text_after_it_is_matched(monkeypatch):
     places = []
 
