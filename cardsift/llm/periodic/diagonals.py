@@ -2,7 +2,8 @@
 
 The diagonal of a lag holds the matches between each word and the one so many places before it. Only
 the diagonals that match at the current word are active. Each earlier occurrence of a word lengthens
-one of them, and those that are not lengthened end. One that ends long enough is a run.
+one of them, and those that are not lengthened end. One that ends long enough is a run. As all
+diagonals that go on grow alike, their increments are added to one shared count.
 
 A run needs at least as many matches as its lag. So the further back an occurrence lies, the longer
 the context that it must share to count. Lags are taken in a few bands, each with its own context,
@@ -10,18 +11,16 @@ which keeps the diagonals sparse even in a text that has only two different word
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from cardsift.llm.periodic.occurrences import Occurrences, longer, repeated_contexts
+from cardsift.llm.periodic.occurrences import Mismatches, Occurrences, longer, repeated_contexts
 
 # The lags of a band reach this many times as far as its contexts are long.
 BAND_RATIO = 64
 
-_NO_LAGS = np.empty(0, np.int64)
-
 
 class Run(NamedTuple):
     start: int
@@ -37,11 +36,28 @@ class _Band(NamedTuple):
     context: int
 
 
+class _Diagonals:
+    """The number of matches of each active lag."""
+
+    def __init__(self) -> None:
+        self._increments = 0
+        self._missed: dict[int, int] = {}
+
+    def begin(self, lags: Iterable[int]) -> None:
+        self._missed.update(dict.fromkeys(lags, self._increments))
+
+    def increment(self, words: int) -> None:
+        """Count so many words that have an earlier occurrence at every active lag."""
+        self._increments += words
+
+    def end(self, lag: int) -> int:
+        return self._increments - self._missed.pop(lag)
+
+
 def scan(words: Sequence[bytes], min_length: int, min_repeats: int) -> Iterator[Run]:
     """The maximal runs with their smallest period, in the order in which they end.
 
-    The work is about in proportion to the text. The exception is two separate runs of the same
-    phrase that lie close together, which cost the product of their numbers of repeats.
+    The work is about in proportion to the text, however repetitive that is.
     """
     if len(words) < min_length:
         return
@@ -66,44 +82,29 @@ def _scan_band(
 ) -> Iterator[Run]:
     """Lags below the band are followed as well, as they show which stretches it must leave out."""
     occurrences = Occurrences(contexts, band.reach)
-    matches, active, previous = np.zeros(len(contexts), np.int64), _NO_LAGS, 0
-    for place in [*_turning_points(contexts, occurrences, band.reach), len(contexts)]:
-        matches[active] = before = matches[active] + (place - previous - 1)
-        lags = _lags(place, occurrences, matches) if place < len(contexts) else _NO_LAGS
-        matches[lags] += 1
-        if (ended := matches[active] == before).any():
-            lengths, end = before + band.context - 1 + active, place + band.context - 1
-            is_run = ended & (lengths >= np.maximum(min_length, min_repeats * active))
+    if not occurrences.n_earlier.any():
+        return
+    beginning, ending = Mismatches(occurrences, -1), Mismatches(occurrences, 1)
+    active, previous = _Diagonals(), 0
+    for place in _turning_points(contexts, occurrences, band.reach):
+        active.begin(beginning.lags(previous))
+        active.increment(place - previous)
+        end, longest = place + band.context - 1, 0
+        for lag in ending.lags(place - 1):
+            length = active.end(lag) + band.context - 1 + lag
             # A stretch that a smaller lag covers as well has that smaller period.
-            is_run[1:] &= lengths[1:] > np.maximum.accumulate(lengths)[:-1]
-            for length, period in zip(lengths[is_run].tolist(), active[is_run].tolist()):
-                if period >= band.least:
-                    yield Run(end - length, length, period)
-            matches[active[ended]] = 0
-        active, previous = lags, place
+            if length > longest:
+                longest = length
+                if lag >= band.least and length >= max(min_length, min_repeats * lag):
+                    yield Run(end - length, length, lag)
+        previous = place
 
 
 def _turning_points(contexts: np.ndarray, occurrences: Occurrences, reach: int) -> list[int]:
-    """The places at which a diagonal begins or ends.
+    """The places at which a diagonal begins or ends, and the end of the text.
 
     Every other word lengthens exactly the active diagonals, so those words are added in one step.
     """
-    counts = occurrences.n_earlier
-    if not counts.any():
-        return []
-    going_on = Occurrences(longer(contexts, 1), reach).n_earlier
-    return (np.flatnonzero((counts[1:] != going_on) | (counts[:-1] != going_on)) + 1).tolist()
-
-
-def _lags(place: int, occurrences: Occurrences, matches: np.ndarray) -> np.ndarray:
-    """The ascending lags of a word's earlier occurrences.
-
-    Within the stretch that the nearest lag has matched so far, the word also stands at every
-    multiple of that lag. Those diagonals would only find the same stretch again, and are left out,
-    so that a phrase which is repeated a million times costs no more than its length.
-    """
-    earlier = occurrences.earlier(place)
-    if len(earlier) > 1:
-        nearest = place - earlier[0]
-        earlier = np.concatenate([earlier[:1], earlier[1 + matches[nearest] // nearest :]])
-    return place - earlier
+    counts, going_on = occurrences.n_earlier, Occurrences(longer(contexts, 1), reach).n_earlier
+    changes = (counts[1:] != going_on) | (counts[:-1] != going_on)
+    return [*(np.flatnonzero(changes) + 1).tolist(), len(contexts)]

@@ -15,17 +15,43 @@ class Occurrences:
     """The occurrence lists of a sequence of numbers, looking back fewer than `reach` places."""
 
     def __init__(self, items: np.ndarray, reach: int) -> None:
-        self._places = np.argsort(items, kind="stable")
-        self._ranks = np.empty(len(items), np.int64)
-        self._ranks[self._places] = np.arange(len(items))
-        listed = items[self._places].astype(np.int64) << 32 | self._places
+        self.items = items
+        self.places = np.argsort(items, kind="stable")
+        self.ranks = np.empty(len(items), np.int64)
+        self.ranks[self.places] = np.arange(len(items))
+        listed = items[self.places].astype(np.int64) << 32 | self.places
         in_reach = np.searchsorted(listed, listed - min(reach, len(items)), side="right")
-        self.n_earlier = self._ranks - in_reach[self._ranks]
+        self.n_earlier = self.ranks - in_reach[self.ranks]
 
-    def earlier(self, place: int) -> np.ndarray:
-        """The earlier places of the item at `place`, nearest first."""
+
+class Mismatches:
+    """The earlier occurrences that have another neighbour: before them if `side` is -1, else after.
+
+    Those with the same neighbour are passed a whole stretch at a time. A word in a long run has a
+    great many of them, and so costs no more than any other word.
+    """
+
+    def __init__(self, occurrences: Occurrences, side: int) -> None:
+        places = occurrences.places
+        neighbours = np.append(occurrences.items, -1)[places + side]
+        changes = np.diff(neighbours, prepend=neighbours[0]) != 0
+        stretch_starts = np.maximum.accumulate(changes * np.arange(len(places)))
+        # Single elements are read much faster from a memory view than from an array.
+        self._neighbours, self._stretch_starts = neighbours.data, stretch_starts.data
+        self._places, self._ranks = places.data, occurrences.ranks.data
+        self._n_earlier = occurrences.n_earlier.data
+
+    def lags(self, place: int) -> list[int]:
+        """How far back they lie for the item at `place`, nearest first."""
         rank = self._ranks[place]
-        return self._places[rank - self.n_earlier[place] : rank][::-1]
+        own, first, found = self._neighbours[rank], rank - self._n_earlier[place], []
+        while rank >= first:
+            if self._neighbours[rank] == own:
+                rank = self._stretch_starts[rank]
+            else:
+                found.append(place - self._places[rank])
+            rank -= 1
+        return found
 
 
 def repeated_contexts(words: Sequence[bytes], lengths: Iterable[int]) -> Iterator[np.ndarray]:

@@ -91,7 +91,8 @@ def _cut(text: bytes, runs: Sequence[Run]) -> tuple[int, bytes]:
     """How many words the runs repeat, and the text without them."""
     last_word_end = len(text.rstrip())
     words = _SPACED_WORD.findall(text, 0, last_word_end)
-    dropped = np.zeros(len(words), bool)
-    for start, length, period in runs:
-        dropped[start + period : start + length] = True
+    starts, lengths, periods = np.array(runs).T
+    repeats_until = np.zeros(len(words), np.int64)
+    np.maximum.at(repeats_until, starts + periods, starts + lengths)
+    dropped = np.maximum.accumulate(repeats_until) > np.arange(len(words))
     return int(dropped.sum()), b"".join(compress(words, (~dropped).tolist())) + text[last_word_end:]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsift.llm import periodic
 from cardsift.llm.periodic import diagonals
+from cardsift.llm.periodic.occurrences import Mismatches
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, frame, plan_of, rows_of
@@ -60,30 +61,45 @@ def test_a_square_at_the_border_of_two_bands_is_found_once(period):
     assert scanned([*unit, *unit[:-1], "end"]) == []
 
 
-def test_a_long_mix_of_two_words_keeps_few_diagonals_active(monkeypatch):
-    counts = []
+@pytest.fixture
+def visits(monkeypatch) -> list[tuple[int, int]]:
+    """Each place whose earlier occurrences a scan asks for, with how many it is given."""
+    seen = []
 
-    def counting(*arguments, lags=diagonals._lags):
-        found = lags(*arguments)
-        counts.append(len(found))
+    def watching(self, place, lags=Mismatches.lags):
+        found = lags(self, place)
+        seen.append((place, len(found)))
         return found
 
-    monkeypatch.setattr(diagonals, "_lags", counting)
+    monkeypatch.setattr(Mismatches, "lags", watching)
+    return seen
+
+
+def test_a_long_mix_of_two_words_keeps_few_diagonals_active(visits):
     half = random.Random(0).choices("01", k=30_000)
     assert (0, 60_000, 30_000) in scanned(half * 2)
-    assert sum(counts) < 10 * 60_000
+    assert sum(count for _, count in visits) < 10 * 60_000
+
+
+def test_two_long_runs_of_one_word_cost_only_their_lengths(visits):
+    words = ["a"] * 100_000 + ["b"] + ["a"] * 100_000
+    assert scanned(words) == [(0, 100_000, 1), (100_001, 100_000, 1)]
+    assert sum(count for _, count in visits) < 10 * len(words)
+
 
+def test_two_runs_that_touch_hold_a_square_of_every_odd_period(visits):
+    def stumbling(repeats: int) -> list[str]:
+        return ["a", "b"] * repeats + ["a"] + ["a", "b"] * repeats
 
-def test_a_run_is_reported_before_the_text_after_it_is_matched(monkeypatch):
-    places = []
+    assert scanned(stumbling(250)) == plain.runs(stumbling(250))
+    periods = [period for _, _, period in scanned(stumbling(20_000))]
+    assert sorted(periods) == [2, 2, *range(7, 40_000, 2)]
+    assert sum(count for _, count in visits) < 10 * 80_000
 
-    def watching(place, *rest, lags=diagonals._lags):
-        places.append(place)
-        return lags(place, *rest)
 
-    monkeypatch.setattr(diagonals, "_lags", watching)
+def test_a_run_is_reported_before_the_text_after_it_is_matched(visits):
     assert next(diagonals.scan([b"a"] * 12 + [b"b", b"c"] * 50, 12, 2)) == (0, 12, 1)
-    assert max(places) < 12
+    assert max(place for place, _ in visits) < 12
 
 
 def test_repeats_are_cut_out_and_all_else_stays(spark):
