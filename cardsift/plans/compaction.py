@@ -28,7 +28,8 @@ def compact(dataset: Dataset, rows_per_file: int = ROWS_PER_FILE, force: bool =
 
     A partition is untidy if a file is too large, or if it has over twice as many as it needs. With
     `force` all are rewritten. No row changes, the other partitions keep their files, and a stop
-    leaves the dataset as it was. Without an untidy partition no version is added.
+    leaves the dataset as it was. Without an untidy partition no version is added. Loads may go on
+    meanwhile; their files wait for the next compaction.
     """
     if rows_per_file < 1:
         raise ConfigError("a file must be able to hold a row")

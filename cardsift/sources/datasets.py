@@ -6,6 +6,9 @@
 A change writes its files into a new folder and then adds one small record. The highest number is
 the current version, so that record is the only moment of commit. Whatever fails before it leaves
 the dataset as it was, no data file is ever moved, and a reader sees one whole version.
+
+A job that finds its number taken commits under the next one, if the two changes do not conflict.
+So a compaction that runs for hours neither holds up the loads nor loses its work to them.
 """
 
 import json
@@ -14,7 +17,7 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
-from functools import reduce
+from functools import cache, reduce
 from pathlib import PurePosixPath
 from typing import Any
 
@@ -33,6 +36,10 @@ DATA = "_data"
 RECORDS = "_versions"
 WRITE = "_write"
 
+# What may overtake each action without a conflict. A compaction changes no row, and an append
+# touches no earlier file. No action may follow its own kind, so a committed write is never open.
+_MAY_FOLLOW = {"publish": {"compact"}, "append": {"compact"}, "compact": {"append"}}
+
 # The folders that this process has written, which are the only ones that it may delete.
 _own_writes: set[str] = set()
 
@@ -42,7 +49,7 @@ class NotPublishedError(FileNotFoundError):
 
 
 class ConcurrentChangeError(RuntimeError):
-    """Another job added a version while this one was writing. Nothing was changed."""
+    """Another job added a conflicting version while this one was writing. Nothing was changed."""
 
 
 @dataclass(frozen=True)
@@ -199,7 +206,7 @@ class Dataset:
 
     def _add(self, rows: DataFrame, version: Version, rows_per_file: int = 0) -> Version:
         """Write rows into a new folder, and commit them together with the version's other ones."""
-        write = f"{DATA}/{WRITE}={version.number}-{uuid.uuid4().hex}"
+        write = f"{DATA}/{WRITE}={version.number}-{version.action}-{uuid.uuid4().hex}"
         path, keys = self._within(write), version.partition_by
         _own_writes.add(write)
         try:
@@ -212,13 +219,30 @@ class Dataset:
         return self._commit(replace(version, folders=[*version.folders, *added]))
 
     def _commit(self, version: Version) -> Version:
-        version = replace(version, created_at=datetime.now(UTC).isoformat(timespec="seconds"))
-        try:
-            storage.publish_text(self.spark, self._record_path(version.number), version.to_json())
-        except FileExistsError as error:
-            taken = f"another job has written version {version.number} of {self.path}"
-            raise ConcurrentChangeError(taken) from error
-        return version
+        while True:
+            version = replace(version, created_at=datetime.now(UTC).isoformat(timespec="seconds"))
+            record = self._record_path(version.number)
+            try:
+                storage.publish_text(self.spark, record, version.to_json())
+                return version
+            except FileExistsError:
+                version = self._behind(self._record(version.number), version)
+
+    def _behind(self, faster: Version, version: Version) -> Version:
+        """The change of `version`, applied to the one that has taken its number."""
+        if not _may_follow(version.action, faster.action):
+            raise ConcurrentChangeError(
+                f"another job has written version {faster.number} of {self.path} "
+                f"({faster.action}), so this one ({version.action}) must be run again"
+            )
+        if version.action == "publish":
+            return replace(version, number=faster.number + 1)
+        before = set(self._record(version.based_on).folders)
+        removed = before - set(version.folders)
+        kept = [folder for folder in faster.folders if folder not in removed]
+        added = [folder for folder in version.folders if folder not in before]
+        notes = faster.notes if version.action == "compact" else version.notes
+        return _after(faster, version.action, folders=kept + added, notes=notes)
 
     def _record(self, number: int) -> Version:
         if number:
@@ -235,9 +259,15 @@ class Dataset:
     def _superseded(self, keep: int) -> Iterator[str]:
         if keep < 1:
             raise ConfigError("at least the current version must be kept")
-        newest = self.numbers()[-keep:]
-        needed = {folder for number in newest for folder in self._record(number).folders}
+        numbers = self.numbers()
+        needed = {folder for number in numbers[-keep:] for folder in self._record(number).folders}
         around_needed = {str(above) for name in needed for above in PurePosixPath(name).parents}
+        action_of = cache(lambda number: self._record(number).action)
+
+        def is_open(write: str) -> bool:
+            planned, action = write.partition("=")[2].split("-")[:2]
+            since = (number for number in numbers if number >= int(planned))
+            return all(_may_follow(action, action_of(number)) for number in since)
 
         def unneeded(folder: str) -> Iterator[str]:
             if folder in around_needed:
@@ -247,7 +277,7 @@ class Dataset:
                 yield folder
 
         for name in storage.names(self.spark, self.path, f"{DATA}/{WRITE}=*"):
-            if int(name.partition("=")[2].partition("-")[0]) <= max(newest, default=0):
+            if not is_open(name):
                 yield from unneeded(name)
         if folders.is_complete(self.spark, self.path) and "" not in needed:
             for name in storage.names(self.spark, self.path, "{*=*,*.parquet}"):
@@ -292,5 +322,9 @@ def _after(version: Version, action: str, **changes: Any) -> Version:
     return replace(following, **changes)
 
 
+def _may_follow(action: str, faster: str) -> bool:
+    return faster in _MAY_FOLLOW.get(action, ())
+
+
 def _types(schema: StructType) -> dict[str, str]:
     return {each.name: each.dataType.simpleString() for each in schema}

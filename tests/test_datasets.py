@@ -4,6 +4,9 @@ import json
 import random
 import subprocess
 import sys
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -22,7 +25,8 @@ from cardsift.sources.tables import DELIVERIES, HISTORY
 from tests.support import assert_same_rows, at, data_files, frame, rows_of, stop_before_commit
 
 LAYOUT = "amt int, category string"
-OLD, NEW = [(1, "a"), (2, "007")], [(3, "007"), (4, "c")]
+OLD, NEW, LATE = [(1, "a"), (2, "007")], [(3, "007"), (4, "c")], [(5, "a")]
+ACTIONS = ["publish", "append", "restore", "compact"]
 ODD_CATEGORIES = ["007", "a/b", "fee=late", "fuel ", "%41", "_x", "{a,b}*", "é+", "a:b", None]
 
 
@@ -58,15 +62,15 @@ def test_every_version_stays_readable_in_its_own_layout(spark, dataset, tmp_path
         dataset.restore(5)
 
 
-@pytest.mark.parametrize("change", ["publish", "append", "restore", "compact"])
-def test_a_failure_at_any_step_leaves_the_earlier_version(spark, dataset, change):
+@pytest.mark.parametrize("action", ACTIONS)
+def test_a_failure_at_any_step_leaves_the_earlier_version(spark, dataset, action):
     new = frame(spark, LAYOUT, NEW)
     run, afterwards = {
         "publish": (lambda: dataset.publish(new, ["category"]), NEW),
         "append": (lambda: dataset.append(new, ["category"]), OLD + NEW),
         "restore": (lambda: dataset.restore(1), OLD),
         "compact": (lambda: compaction.compact(dataset, force=True), OLD),
-    }[change]
+    }[action]
 
     def failing(step):
         def call(*arguments):
@@ -100,20 +104,93 @@ def test_a_failing_task_leaves_no_trace(spark, dataset, tmp_path):
     assert_same_rows(dataset.read(), OLD)
 
 
-def test_of_two_jobs_at_once_the_slower_one_changes_nothing(spark, dataset):
-    publish_text = storage.publish_text
+def change(dataset: Dataset, action: str, rows: list[tuple], **notes) -> None:
+    if action == "compact":
+        current = dataset.version()
+        dataset.refile(current, current.folders, dataset.scan(current).coalesce(1), 100)
+    elif action == "restore":
+        dataset.restore(1)
+    else:
+        getattr(dataset, action)(frame(dataset.spark, LAYOUT, rows), ["category"], **notes)
 
-    def overtaken(*arguments):
-        assert dataset.superseded() == []
-        with mock.patch.object(storage, "publish_text", publish_text):
-            dataset.append(frame(spark, LAYOUT, NEW), ["category"])
+
+@contextmanager
+def overtaken_by(*jobs: Callable[[], None]) -> Iterator[None]:
+    """Let the next of the jobs run just before each attempt to commit."""
+    publish_text, waiting = storage.publish_text, list(jobs)
+
+    def too_late(*arguments):
+        if waiting:
+            with mock.patch.object(storage, "publish_text", publish_text):
+                waiting.pop(0)()
         publish_text(*arguments)
 
-    racing = mock.patch.object(storage, "publish_text", overtaken)
-    with racing, pytest.raises(ConcurrentChangeError):
-        compaction.compact(dataset, force=True)
+    with mock.patch.object(storage, "publish_text", too_late):
+        yield
+
+
+@pytest.mark.parametrize("faster", ACTIONS)
+@pytest.mark.parametrize("slower", ACTIONS)
+def test_of_two_jobs_at_once_the_slower_one_follows_or_changes_nothing(dataset, slower, faster):
+    alone = {"publish": NEW, "append": OLD + NEW, "restore": OLD, "compact": OLD}
+    together = {
+        ("append", "compact"): OLD + NEW,
+        ("compact", "append"): OLD + LATE,
+        ("compact", "publish"): LATE,
+    }
+
+    def overtake():
+        assert dataset.superseded() == []
+        change(dataset, faster, NEW)
+
+    if expected := together.get((faster, slower)):
+        with overtaken_by(overtake):
+            change(dataset, slower, LATE)
+        assert [version.action for version in dataset.history()] == ["publish", faster, slower]
+        assert_same_rows(dataset.read(), expected)
+    else:
+        with overtaken_by(overtake), pytest.raises(ConcurrentChangeError):
+            change(dataset, slower, LATE)
+        assert dataset.numbers() == [1, 2]
+        assert len(dataset.superseded(keep=2)) == (0 if slower == "restore" else 1)
+    assert_same_rows(dataset.read(2), alone[faster])
+
+
+def test_a_long_compaction_outlasts_several_loads_and_their_clean_ups(dataset):
+    for day in (1, 2):
+        change(dataset, "append", [(day, "a")], last_day=day)
+
+    def load(day):
+        change(dataset, "append", [(day, "a")], last_day=day)
+        assert dataset.expire() == []
+
+    with overtaken_by(partial(load, 3), partial(load, 4)):
+        compacted = compaction.compact(dataset)
+    assert (compacted.number, compacted.based_on, compacted.notes) == (6, 5, {"last_day": 4})
+    assert len(dataset.superseded()) == 3 and dataset.expire() == []
+    assert file_rows(dataset) == [1, 1, 1, 3]
+    assert_same_rows(dataset.read(), OLD + [(day, "a") for day in (1, 2, 3, 4)])
+
+
+def test_a_load_behind_a_compaction_keeps_its_notes_and_needs_no_expired_file(dataset):
+    def compact_and_expire():
+        change(dataset, "compact", [])
+        assert dataset.expire() == []
+
+    with overtaken_by(compact_and_expire):
+        change(dataset, "append", NEW, last_day=1)
+    assert dataset.notes() == {"last_day": 1}
     assert_same_rows(dataset.read(), OLD + NEW)
-    assert len(dataset.superseded()) == 1
+
+
+def test_a_stopped_compaction_is_superseded_once_it_could_no_longer_commit(dataset):
+    with stop_before_commit("_versions/2"):
+        change(dataset, "compact", [])
+    change(dataset, "append", NEW)
+    assert dataset.superseded() == []
+    change(dataset, "compact", [])
+    (left_over,) = dataset.superseded(keep=3)
+    assert "_write=2-compact-" in left_over
 
 
 def test_an_append_must_fit_the_layout(spark, dataset):
