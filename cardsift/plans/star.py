@@ -3,15 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.operators.joins import lookup
 from cardsift.operators.running import with_total_before
 from cardsift.sources import datasets, storage
 from cardsift.sources.batches import BATCH, BatchFolder
+from cardsift.sources.workspace import tidying
 
 HOLDER_COLUMNS = (
     "cc_num", "ssn", "first", "last", "gender", "street", "city", "state", "zip", "lat", "long",
     "city_pop", "job", "dob",
 )
-DIMENSIONS = {"holder": HOLDER_COLUMNS, "merchant": ("merchant", "category")}
+# The smaller one is joined first, as finding the large keys of a join reads its input again.
+DIMENSIONS = {"merchant": ("merchant", "category"), "holder": HOLDER_COLUMNS}
 
 
 class BrokenReferenceError(RuntimeError):
@@ -31,13 +34,15 @@ class StarSchema:
         """Give keys to new members, replace the facts by `history`, and check their references.
 
         New members are numbered in the order of their values, after the highest key so far. Keys
-        therefore never collide, never change, and do not depend on the order of the rows.
+        therefore never collide, never change, and do not depend on the order of the rows. The
+        facts of a large holder or merchant are spread over many tasks.
         """
         facts = history
         for name, columns in DIMENSIONS.items():
-            self._add_members(name, history)
+            with tidying():
+                self._add_members(name, history)
             keys = self.dimension(name).select(f"{name}_key", _member(name))
-            facts = facts.withColumn("member", _member(name)).join(keys, "member", "left")
+            facts = lookup(facts.withColumn("member", _member(name)), keys, ["member"])
             facts = facts.drop("member", *columns)
         datasets.write_dataset(facts, self._facts)
         self.check()
@@ -52,7 +57,7 @@ class StarSchema:
         """The facts put together with their dimensions again."""
         rows = self.facts()
         for name in DIMENSIONS:
-            rows = rows.join(self.dimension(name), f"{name}_key")
+            rows = lookup(rows, self.dimension(name), [f"{name}_key"], "inner")
         return rows
 
     def check(self) -> None:

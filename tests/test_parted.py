@@ -1,5 +1,6 @@
 """Tables that change part by part, and the jobs that keep their state in them."""
 
+from collections import Counter
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -109,6 +110,22 @@ def test_star_keys_stand_for_values_and_never_change(spark, awkward_dir, tmp_pat
         assert len({row[0] for row in members}) == len(set(rows_of(history.select(*columns))))
 
 
+def test_the_facts_of_a_large_holder_are_spread_over_tasks(spark, tmp_path, no_broadcast):
+    cards = ["company" if n % 3 == 0 else str(n) for n in range(3000)]
+    rows = [{"cc_num": card, "trans_num": str(n)} for n, card in enumerate(cards)]
+    history, tables = frame(spark, HISTORY.schema, rows), star.StarSchema(spark, str(tmp_path))
+    shared = Path(workspace.shared_folder(spark).removeprefix("file:"))
+    stored_before = set(shared.rglob("intermediate-*"))
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        tables.publish(history)
+        found = rows_of(tables.flat().select(*history.columns, F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in found], rows_of(history))
+    written = rows_of(tables.facts().select(F.input_file_name()))
+    for tasks in (written, [row[-1] for row in found]):
+        assert max(Counter(tasks).values()) < cards.count("company")
+    assert set(shared.rglob("intermediate-*")) == stored_before
+
+
 def test_running_totals_cross_ranges(spark):
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         found = with_total_before(spark.range(500), [F.desc("id")], F.col("id"), "before")
