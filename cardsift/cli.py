@@ -76,6 +76,15 @@ def _versions(arguments: argparse.Namespace) -> None:
         _print_json(versions.history(_dataset(arguments)))
 
 
+def _diff(arguments: argparse.Namespace) -> None:
+    dataset = _dataset(arguments)
+    changed = versions.changed_rows(dataset, arguments.old, arguments.new)
+    if arguments.output:
+        storage.refuse_nesting(dataset.spark, dataset.path, arguments.output)
+        changed = datasets.rewrite_and_read(changed, arguments.output)
+    _print_json(versions.change_counts(changed))
+
+
 def _restore(arguments: argparse.Namespace) -> None:
     print(_dataset(arguments).restore(arguments.number).number)
 
@@ -204,6 +213,12 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("numbers", type=int, nargs="*", help="versions to compare by category")
     history.set_defaults(action=_versions)
 
+    diff = commands.add_parser("diff", parents=[dataset], help="compare two versions row by row")
+    diff.add_argument("old", type=int)
+    diff.add_argument("new", type=int, nargs="?", help="by default the current version")
+    diff.add_argument("--output", help="replace this folder by the rows that differ")
+    diff.set_defaults(action=_diff)
+
     restore = commands.add_parser("restore", parents=[dataset], help="go back to a version")
     restore.add_argument("number", type=int)
     restore.set_defaults(action=_restore)

@@ -29,6 +29,7 @@ from cardsift.plans import (
     retention,
     screening,
     star,
+    versions,
 )
 from cardsift.sources import datasets
 from cardsift.sources.storage import join
@@ -102,6 +103,27 @@ def republish_after_rule_change(
     )
 
 
+def changes_between_versions(
+    spark: SparkSession,
+    data_dir: str,
+    job_dir: str | None = None,
+    rules_file: str | None = None,
+    schema_file: str | None = None,
+    proposed_rules_file: str | None = None,
+) -> DataFrame:
+    """Publish by the standard and then the strict rules; list the rows that readers gain or lose.
+
+    `proposed_rules_file` takes the place of the strict rules. Both versions stay stored.
+    """
+    dataset = datasets.Dataset(spark, join(job_folder(spark, job_dir, "versions"), "published"))
+    settings, schema = load_settings(optimized_data_path=dataset.path), load_schema(schema_file)
+    delivered = DELIVERIES.read(spark, data_dir).drop(*ARRIVAL_COLUMNS)
+    proposed = load_rules(proposed_rules_file or shipped("rules_strict"))
+    for rules in (load_rules(rules_file), proposed):
+        curation.publish(delivered, settings, rules, schema)
+    return versions.changed_rows(dataset, *dataset.numbers()[-2:])
+
+
 def screen_transactions(
     spark: SparkSession,
     data_dir: str,

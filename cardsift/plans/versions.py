@@ -1,15 +1,20 @@
 """What the versions of a published dataset hold, to judge a publication or a roll-back."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.config import ConfigError
 from cardsift.functions.measures import fraud_counts, summed, total
+from cardsift.functions.parsing import column
 from cardsift.operators.shapes import small_table
 from cardsift.sources.datasets import Dataset, Version
 
+NET_COPIES = "net_copies"
+
 _HISTORY = (
     "version int, action string, based_on int, created_at string, folders int, is_current boolean"
 )
@@ -37,6 +42,48 @@ def by_category(dataset: Dataset, numbers: Iterable[int] | None = None) -> DataF
     )
 
 
+def changed_rows(dataset: Dataset, old: int, new: int | None = None) -> DataFrame:
+    """The rows that two versions do not hold equally often; `new` is by default the current one.
+
+    Each is listed once, with `net_copies`: how many copies were added, or if negative, removed. An
+    altered row is thus one removed and one added. Null equals null, a column that a version lacks
+    is null there, and one whose type has changed is compared as text.
+
+    Files that both versions have are not read, so looking at a load costs only that load. Copies
+    are counted before the one shuffle, and so make no large task.
+    """
+    before, after = dataset.version(old), dataset.version(new)
+    if NET_COPIES in (name.lower() for name in before.schema.names + after.schema.names):
+        raise ConfigError(f"{dataset.path} has a column {NET_COPIES} of its own")
+    removed = _unshared(dataset, before, after).withColumn(NET_COPIES, F.lit(-1))
+    added = _unshared(dataset, after, before).withColumn(NET_COPIES, F.lit(1))
+    both = added.unionByName(removed, allowMissingColumns=True)
+    content = (column(name) for name in both.columns if name != NET_COPIES)
+    return both.groupBy(*content).agg(*summed(NET_COPIES)).where(F.col(NET_COPIES) != 0)
+
+
+def change_counts(changed: DataFrame) -> DataFrame:
+    """One row that sums `changed_rows` up: `rows_added` and `rows_removed`."""
+    net = F.col(NET_COPIES)
+    return changed.agg(
+        total(net, where=net > 0).alias("rows_added"),
+        total(-net, where=net < 0).alias("rows_removed"),
+    )
+
+
+def _unshared(dataset: Dataset, version: Version, other: Version) -> DataFrame:
+    """The rows in the folders that the `other` version lacks, in types that both can hold."""
+
+    def comparable(name: str) -> Column:
+        own = version.schema[name].dataType
+        is_retyped = name in other.schema.names and other.schema[name].dataType != own
+        return column(name).cast("string" if is_retyped else own).alias(name)
+
+    folders = sorted(set(version.folders) - set(other.folders))
+    rows = dataset.scan(replace(version, folders=folders))
+    return rows.select(*map(comparable, rows.columns))
+
+
 def _per_file(dataset: Dataset, version: Version) -> DataFrame:
     stored = dataset.scan(version, F.col("_metadata.file_path").alias("_file"))
     figures = stored.groupBy("category", "_file").agg(
