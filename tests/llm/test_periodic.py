@@ -75,7 +75,7 @@ def visits(monkeypatch) -> list[tuple[int, int]]:
     return seen
 
 
-def test_a_long_mix_of_two_words_keeps_few_diagonals_active(visits):
+def test_a_long_mix_of_two_words_visits_few_diagonals(visits):
     half = random.Random(0).choices("01", k=30_000)
     assert (0, 60_000, 30_000) in scanned(half * 2)
     assert sum(count for _, count in visits) < 10 * 60_000
