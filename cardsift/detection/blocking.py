@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.config import Rules
-from cardsift.functions.clock import HOUR
+from cardsift.functions.clock import DAY, HOUR
 from cardsift.functions.measures import is_fraud, summed, total
 from cardsift.operators.screening import with_time_diff
 from cardsift.operators.shapes import small_table
@@ -39,10 +39,11 @@ def backtest_blocks(
     )
     start, time = F.col("start"), F.col("unix_time")
     end = start + F.col("block_hours") * HOUR
-    covered = blocks.withColumn("hour", F.explode(F.sequence(_hour(start), _hour(end - 1))))
+    covered = blocks.withColumn("day", F.explode(F.sequence(_day(start), _day(end - 1))))
+    # Spark sizes exploded rows by the few bytes they came from, and would broadcast them all.
     declined = (
-        seconds.withColumn("hour", _hour(time))
-        .join(covered, ["cc_num", "hour"])
+        seconds.withColumn("day", _day(time))
+        .join(covered.hint("merge"), ["cc_num", "day"])
         .where((time >= start) & (time < end))
         .groupBy("block_hours")
         .agg(*summed(*_DECLINED))
@@ -104,3 +105,7 @@ def _blocks(alarms: DataFrame, block_hours: Sequence[int]) -> DataFrame:
 
 def _hour(seconds: Column) -> Column:
     return F.floor(seconds / HOUR)
+
+
+def _day(seconds: Column) -> Column:
+    return F.floor(seconds / DAY)
