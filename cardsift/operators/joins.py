@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from cardsift.functions.parsing import column
 from cardsift.operators import skew
+from cardsift.operators.sieve import may_be_among
 from cardsift.sources.workspace import checkpoint
 
 _SALT = "_salt"
@@ -28,6 +29,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return SaltedRows(rows, on).join(table, how)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or left_semi `lookup` that shuffles only the rows which may have a match.
+
+    Use it where few of many wide rows match. Both sides are read several times, and must be the
+    same each time.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    may_match = may_be_among(column(key), table.select(column(key)))
+    joined = SaltedRows(rows.where(may_match), [key]).join(table, how)
+    if how == "left_semi":
+        return joined
+    return joined.unionByName(rows.where(~may_match), allowMissingColumns=True)
+
+
 def broadcast_within(table: DataFrame, limit: int) -> DataFrame:
     """The table, marked for broadcast if it measures at most `limit` bytes. Pass a stored one."""
     return F.broadcast(table) if fits_broadcast(table, limit) else table

@@ -4,6 +4,9 @@ Merged rows and verdicts are kept between runs, so a run needs only what is new
 this changes. Deliveries count as taken in the same step in which their rows are merged, and merging
 the same verdicts again changes nothing, so every step is safe to repeat after a stop. The result is
 a new version of the published dataset; until that is complete, readers see the one before.
+
+Few transactions have a second version or a verdict. Only those are shuffled by their id; the others
+go straight into the merged table, and are shuffled once, into the published categories.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +17,9 @@ from cardsift.functions.measures import fraud_counts, total
 from cardsift.functions.parsing import empty_as_null
 from cardsift.operators import cleaning
 from cardsift.operators.conform import conform
+from cardsift.operators.joins import sparse_lookup
 from cardsift.operators.ranking import top_per_group
+from cardsift.operators.sieve import may_be_among
 from cardsift.plans import corrections, curation
 from cardsift.plans.incremental import Ledger
 from cardsift.sources import datasets, storage
@@ -45,10 +50,7 @@ class DailyClose:
 
         A delivery must be complete when it is first offered; later offers of its file are ignored.
         """
-        if not self._merged.exists():
-            arrival = {"source_file": F.lit(""), "delivered_at": F.lit(None).cast("timestamp")}
-            self._merged.start(_one_per_id(cleaning.for_publication(history).withColumns(arrival)))
-        self._take_deliveries(delivered)
+        self._take_deliveries(history, delivered)
         corrections.keep_latest_verdicts(self._verdicts, updates)
         self._publish()
         return self.report()
@@ -59,7 +61,7 @@ class DailyClose:
         amount = total(F.col("amt")).alias("total_amt")
         return published.groupBy("category").agg(*fraud_counts(), relabelled, amount)
 
-    def _take_deliveries(self, delivered: DataFrame) -> None:
+    def _take_deliveries(self, history: DataFrame, delivered: DataFrame) -> None:
         delivered = self._ledger.unloaded(delivered)
         marked = cleaning.mark_incomplete(conform(delivered, self._schema), self._rules)
         passed = F.col("rows_dropped") * ROWS_PER_TOLERATED_FAULT <= F.col("rows_in")
@@ -71,17 +73,27 @@ class DailyClose:
                 number, delivered.join(files.where("NOT passed"), "source_file", "semi")
             )
             admitted = delivered.join(files.where("passed"), "source_file", "semi")
-            self._merge(cleaning.usable_rows(admitted, self._schema, self._rules), number)
+            usable = cleaning.usable_rows(admitted, self._schema, self._rules)
+            if self._merged.exists():
+                self._merge(usable, number)
+            else:
+                self._start(history, usable)
         release(files)
 
+    def _start(self, history: DataFrame, usable: DataFrame) -> None:
+        """Merge the first arrivals with the history on its way in, so that it is written once."""
+        arrival = {"source_file": F.lit(""), "delivered_at": F.lit(None).cast("timestamp")}
+        oldest = cleaning.for_publication(history).withColumns(arrival)
+        self._merged.start(_one_per_id(oldest.unionByName(usable.select(oldest.columns))), loads=1)
+
     def _merge(self, usable: DataFrame, number: int) -> None:
         """Store the arrived rows that have no id, or that beat the stored row of theirs."""
         arrived = materialize(usable.select(self._merged.columns()))
         ids = materialize(arrived.select("trans_num").dropna().distinct())
-        stored = self._merged.read(ids).withColumn("is_new", F.lit(False))
+        stored = materialize(self._merged.read(ids).withColumn("is_new", F.lit(False)))
         best = _one_per_id(arrived.withColumn("is_new", F.lit(True)).unionByName(stored))
         self._merged.replace(best.where("is_new").drop("is_new"), loads=number + 1)
-        release(arrived, ids)
+        release(arrived, ids, stored)
 
     def _loads(self) -> range:
         return range(self._merged.dataset.notes().get("loads", 0))
@@ -90,7 +102,7 @@ class DailyClose:
         labels = self._verdicts.read().select("trans_num", "new_label")
         label = F.coalesce("new_label", "is_fraud")
         merged = self._merged.read().drop("source_file", "delivered_at")
-        rows = merged.join(labels, "trans_num", "left").withColumns(
+        rows = sparse_lookup(merged, labels, "trans_num").withColumns(
             {"relabelled": label != F.col("is_fraud"), "is_fraud": label}
         )
         spreads = curation.measure(merged, self._rules)
@@ -100,6 +112,12 @@ class DailyClose:
 
 def _one_per_id(rows: DataFrame) -> DataFrame:
     has_id = empty_as_null(F.col("trans_num")).isNotNull()
+    # Hashes are shorter than ids. Different ids with one hash are told apart by the window.
+    hashed = F.xxhash64("trans_num")
+    counted = rows.where(has_id).groupBy(hashed.alias("hashed")).count()
+    repeated = materialize(counted.where(F.col("count") > 1).select("hashed"))
+    contested = has_id & may_be_among(hashed, repeated)
+    release(repeated)
     order = [*PRECEDENCE, *sorted(set(rows.columns) - {*PRECEDENCE, "is_new"})]
-    best = top_per_group(rows.where(has_id), ["trans_num"], [F.desc(name) for name in order], 1)
-    return best.drop("position").unionByName(rows.where(~has_id))
+    best = top_per_group(rows.where(contested), ["trans_num"], [F.desc(name) for name in order], 1)
+    return best.drop("position").unionByName(rows.where(~contested))

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.operators.joins import lookup
+from cardsift.operators.joins import sparse_lookup
 from cardsift.sources.datasets import Dataset
 from cardsift.sources.workspace import materialize, release
 
@@ -55,10 +55,10 @@ class LayeredTable:
         version = self.dataset.version()
         rows = stored = self.dataset.scan(version)
         if keys is not None:
-            rows = lookup(rows, keys, [self._key], "left_semi")
+            rows = sparse_lookup(rows, keys, self._key, "left_semi")
         if version.notes["layers"]:
             layers = stored.where(F.col(_LAYER) > 0).dropna(subset=[self._key])
             newest = layers.groupBy(self._key).agg(F.max(_LAYER).alias(_NEWEST))
             is_current = F.col(_NEWEST).isNull() | (F.col(_LAYER) == F.col(_NEWEST))
-            rows = lookup(rows, newest, [self._key]).where(is_current)
+            rows = sparse_lookup(rows, newest, self._key).where(is_current)
         return rows.select(stored.drop(_LAYER).columns)
