@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from cardsift.functions.parsing import column
-from cardsift.operators import skew
-from cardsift.operators.sieve import may_be_among
+from cardsift.operators import sieve, skew
 from cardsift.sources.workspace import checkpoint
 
 _SALT = "_salt"
@@ -29,16 +28,24 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return SaltedRows(rows, on).join(table, how)
 
 
-def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", store: bool = False
+) -> DataFrame:
     """A left or left_semi `lookup` that shuffles only the rows which may have a match.
 
     Use it where few of many wide rows match. Both sides are read several times, and must be the
-    same each time.
+    same each time. With `store`, the rows that may match are picked out once instead of three
+    times. That reads every column, so it pays where the caller needs most of them.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    may_match = may_be_among(column(key), table.select(column(key)))
-    joined = SaltedRows(rows.where(may_match), [key]).join(table, how)
+    count = table.count()
+    may_match = sieve.may_be_among(column(key), table.select(column(key)), count)
+    candidates = rows.where(may_match)
+    # Behind a crowded sieve, storing would copy much of the input.
+    if store and count <= sieve.CROWDED:
+        candidates = checkpoint(candidates)
+    joined = SaltedRows(candidates, [key]).join(table, how)
     if how == "left_semi":
         return joined
     return joined.unionByName(rows.where(~may_match), allowMissingColumns=True)

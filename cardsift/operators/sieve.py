@@ -14,15 +14,19 @@ MOST_WORDS = 2**20
 VALUES_PER_WORD = 2
 BITS_PER_VALUE = 3
 
+# With this many values, the largest filter lets about one in fifteen of the others through.
+CROWDED = 10 * MOST_WORDS
+
 _PLACE_BITS = 6
 
 
-def may_be_among(value: Column, values: DataFrame) -> Column:
+def may_be_among(value: Column, values: DataFrame, count: int | None = None) -> Column:
     """True if a value is in the one column of `values`, and for a few others; false for null.
 
-    `values` is read twice, so pass rows that are stored or cheap.
+    Unless their `count` is given, `values` is read twice, so pass rows that are stored or cheap.
     """
-    size = min(values.count() // VALUES_PER_WORD + 1, MOST_WORDS)
+    count = values.count() if count is None else count
+    size = min(count // VALUES_PER_WORD + 1, MOST_WORDS)
     word, bits = _marks(values[0], size)
     marked = values.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
     words = np.zeros(size, np.int64)

@@ -102,7 +102,7 @@ class DailyClose:
         labels = self._verdicts.read().select("trans_num", "new_label")
         label = F.coalesce("new_label", "is_fraud")
         merged = self._merged.read().drop("source_file", "delivered_at")
-        rows = sparse_lookup(merged, labels, "trans_num").withColumns(
+        rows = sparse_lookup(merged, labels, "trans_num", store=True).withColumns(
             {"relabelled": label != F.col("is_fraud"), "is_fraud": label}
         )
         spreads = curation.measure(merged, self._rules)

@@ -1,12 +1,15 @@
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.config import Rules, Schema, load_rules, load_schema
+from cardsift.sources.datasets import Dataset, Version
 from cardsift.sources.tables import ALL_TABLES
 from tests import awkward
-from tests.support import add_file, session_setting, start_session
+from tests.support import add_file, counting_reads, session_setting, start_session
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +42,22 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return str(folder)
 
 
+@pytest.fixture
+def layered_reads(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], int]:
+    """How many rows have been read so far from the layered table in the folder of some name."""
+    scan, counters = Dataset.scan, defaultdict(list)
+
+    def counted_scan(dataset: Dataset, version: Version) -> DataFrame:
+        rows = scan(dataset, version)
+        if "layers" in version.notes:
+            rows, reads = counting_reads(rows)
+            counters[Path(dataset.path).name].append(reads)
+        return rows
+
+    monkeypatch.setattr(Dataset, "scan", counted_scan)
+    return lambda name: sum(reads.value for reads in counters[name])
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Treat every table as too large to broadcast, as most are in production."""

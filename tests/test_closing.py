@@ -54,6 +54,13 @@ def test_a_later_close_shuffles_only_the_ids_that_it_concerns(spark, tmp_path, s
     assert max(shuffled) < 100
 
 
+def test_publishing_reads_the_merged_rows_three_times(spark, tmp_path, no_broadcast, layered_reads):
+    report = close(spark, tmp_path, "2024-01-01", range(1000), range(990, 2000), range(5))
+    assert_same_rows(report, [("fuel", 2000, 5, 5, 990 * 2.0 + 1010 * 3.0)])
+    # For the outlier bounds, for the rows that may be judged, and for the others.
+    assert layered_reads("merged") == 3 * 2000
+
+
 def test_an_overfull_sieve_changes_no_result(spark, tmp_path, no_broadcast, monkeypatch):
     monkeypatch.setattr(sieve, "MOST_WORDS", 1)
     report = close(spark, tmp_path, "2024-01-01", range(1000), range(900, 2000), range(200))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsift.operators import sieve
 from cardsift.operators.joins import sparse_lookup
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, counting_reads, frame, rows_of
 
 
 def test_all_wanted_values_pass_and_few_others(spark):
@@ -22,14 +22,28 @@ def test_the_answer_is_never_null(spark, wanted, expected):
     assert_same_rows(found, [("a", expected), (None, False)])
 
 
+@pytest.mark.parametrize("store", [False, True])
 @pytest.mark.parametrize("how", ["left", "left_semi"])
 @pytest.mark.parametrize("most_words", [1, sieve.MOST_WORDS])
-def test_a_sparse_lookup_is_the_plain_join(spark, no_broadcast, monkeypatch, how, most_words):
+def test_a_sparse_lookup_is_the_plain_join(
+    spark, no_broadcast, monkeypatch, how, most_words, store
+):
     monkeypatch.setattr(sieve, "MOST_WORDS", most_words)
     ids = [None, "", *map(str, range(1000))] * 2 + ["10"] * 500
     rows = frame(spark, "amt int, id string", enumerate(ids))
     labels = [(None, 1), ("", 2), ("absent", 3), *((str(n), n) for n in range(0, 1000, 10))]
     table = frame(spark, "id string, label int", labels)
-    found, expected = sparse_lookup(rows, table, "id", how), rows.join(table, "id", how)
+    found, expected = sparse_lookup(rows, table, "id", how, store), rows.join(table, "id", how)
     assert found.columns == expected.columns
     assert_same_rows(found, rows_of(expected))
+
+
+@pytest.mark.parametrize(("crowded", "passes"), [(sieve.CROWDED, 1), (9, 3)])
+def test_rows_are_stored_unless_the_sieve_is_crowded(
+    spark, no_broadcast, monkeypatch, crowded, passes
+):
+    monkeypatch.setattr(sieve, "CROWDED", crowded)
+    rows, reads = counting_reads(spark.range(1000))
+    found = sparse_lookup(rows, spark.range(10), "id", "left_semi", store=True)
+    assert_same_rows(found, [(n,) for n in range(10)])
+    assert reads.value == passes * 1000
