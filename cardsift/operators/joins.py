transaction_change_feed: stop reading back what a run has just written

Symptom: A run over 1.4 M input rows read 19.5 M rows, mostly its own states and intermediate tables.
Evidence: A large change was written as a layer and then folded in, which scanned the states five times and grouped the layer's ids four times; counts, the last day, distinct ids and final states each took another pass.
Fix: Fold a large change straight into the new base, take counts and the last day while writing, pick out the concerned states once, and take each id's final state from the window that is already there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 914 -> 826 s, shuffle 2.96 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 2.81 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 3151 -> 2564 s, shuffle 19.00 -> 12.57 GB, spill 0.00 -> 0.00 GB, read 31.02 -> 22.41 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 823 -> 836 s, shuffle 2.96 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 2.82 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 134 -> 101 MB.

@@ -29,17 +29,25 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def sparse_lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", store: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    store: bool = False,
+    count: int | None = None,
 ) -> DataFrame:
     """A left or left_semi `lookup` that shuffles only the rows which may have a match.
 
     Use it where few of many wide rows match. Both sides are read several times, and must be the
     same each time. With `store`, the rows that may match are picked out once instead of three
     times. That reads every column, so it pays where the caller needs most of them.
+
+    A caller that knows the table's `count` of rows, or a close upper bound, saves a pass over it.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    count = table.count()
+    if count is None or _may_fit_broadcast(table, count):
+        if fits_broadcast(table):
+            return rows.join(F.broadcast(table), key, how)
+        count = table.count() if count is None else count
     may_match = sieve.may_be_among(column(key), table.select(column(key)), count)
     candidates = rows.where(may_match)
     # Behind a crowded sieve, storing would copy much of the input.
@@ -101,6 +109,11 @@ class SaltedRows:
         return side.join(self._large_keys, self._on, "left").withColumn(_SALT, salt).drop(_SALTS)
 
 
+def _may_fit_broadcast(table: DataFrame, count: int) -> bool:
+    """False if so many rows are too large whatever they hold, at a word for each value."""
+    return count * len(table.columns) * 8 <= _broadcast_limit(table.sparkSession)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting).groups()

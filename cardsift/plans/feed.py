@@ -19,7 +19,7 @@ from cardsift.plans.corrections import verdicts_of
 from cardsift.sources import storage
 from cardsift.sources.datasets import Dataset
 from cardsift.sources.layered import LayeredTable
-from cardsift.sources.workspace import materialize, release
+from cardsift.sources.workspace import materialize_with, release
 
 COLUMNS = ("day", "trans_num", "change", "old_amt", "old_is_fraud", "new_amt", "new_is_fraud")
 
@@ -51,21 +51,20 @@ class ChangeFeed:
             arrivals = arrivals.withColumn("day", F.greatest("day", F.date_add(F.lit(fed), 1)))
         if through:
             arrivals = arrivals.where(F.col("day") <= through)
-        daily = materialize(arrivals.groupBy("trans_num", "day").agg(*_best()))
-        ids = materialize(daily.select("trans_num").distinct())
-        steps = materialize(_steps(self._states.read(ids), daily))
+        best = arrivals.groupBy("trans_num", "day").agg(*_best())
+        daily, count = materialize_with(best, F.count("*"))
+        states = self._states.read(daily.select("trans_num"), store=True, count=count)
+        steps, last_day = materialize_with(_steps(states, daily), F.max("day"))
 
-        last_day = steps.agg(F.max("day")).first()[0]
         if last_day or not self._feed.exists():
-            reached = steps.select("trans_num", "new.*")
-            self._states.replace(reached.groupBy("trans_num").agg(*_best()))
+            self._states.replace(steps.where("is_last").select("trans_num", "new.*"))
             self._feed.append(
                 _changes(steps),
                 ["day"],
                 last_day=last_day and last_day.isoformat(),
                 states=self._states.dataset.version().number,
             )
-        release(daily, ids, steps)
+        release(daily, steps)
 
     def last_day(self) -> date | None:
         """The latest day that has been fed."""
@@ -110,7 +109,7 @@ def _arrivals(usable: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _steps(states: DataFrame, daily: DataFrame) -> DataFrame:
-    """The `old` and `new` state for each id and day that brought news.
+    """The `old` and `new` state for each id and day that brought news, and which step `is_last`.
 
     An id has one row per day here, so the calendar bounds its window.
     """
@@ -121,6 +120,7 @@ def _steps(states: DataFrame, daily: DataFrame) -> DataFrame:
         .select("trans_num", "day", so_far.alias("new"))
         .withColumn("old", F.lag("new").over(by_day))
         .where(F.col("day").isNotNull() & ~F.col("new").eqNullSafe(F.col("old")))
+        .withColumn("is_last", F.lead("day").over(by_day).isNull())
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsift.operators.joins import sparse_lookup
 from cardsift.sources.datasets import Dataset
-from cardsift.sources.workspace import materialize, release
+from cardsift.sources.workspace import materialize_with, release
 
 # Folding rewrites the whole table, so it waits until the layers hold this share of the base's rows.
 FOLD_SHARE = 0.25
@@ -40,25 +40,43 @@ class LayeredTable:
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """In one step, put `rows` in the place of all stored rows that have one of their keys."""
-        changed = materialize(rows)
-        if (count := changed.count()) or notes:
+        changed, count = materialize_with(rows, F.count("*"))
+        if count or notes:
             notes = {**self.dataset.notes(), **notes}
+            stored = self.dataset.read()
+            base_rows = stored.count() - sum(notes["layers"])
             layers = notes["layers"] = [*notes["layers"], count]
-            self.dataset.append(changed.withColumn(_LAYER, F.lit(len(layers))), **notes)
-            base_rows = self.dataset.read().count() - sum(layers)
-            if sum(layers) > FOLD_SHARE * base_rows or len(layers) >= MOST_LAYERS:
-                self.start(self.read(), **notes)
+            layer = changed.withColumn(_LAYER, F.lit(len(layers)))
+            must_fold = sum(layers) > FOLD_SHARE * base_rows or len(layers) >= MOST_LAYERS
+            # A union would convert rows of other types, whereas appending refuses them.
+            if must_fold and dict(layer.dtypes) == dict(stored.dtypes):
+                above = stored.unionByName(layer) if len(layers) > 1 else layer
+                kept = self._unhidden(stored, above, sum(layers), store=True)
+                # Nothing hides the newest rows, so they go into the new base without a join.
+                self.start(kept.unionByName(changed), **notes)
+            else:
+                self.dataset.append(layer, **notes)
         release(changed)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those of some distinct `keys`, which should be stored."""
+    def read(
+        self, keys: DataFrame | None = None, store: bool = False, count: int | None = None
+    ) -> DataFrame:
+        """The current rows: all, or those of some stored `keys`, none of which is repeated often.
+
+        `store`, and the `count` of the keys, save passes as `sparse_lookup` describes.
+        """
         version = self.dataset.version()
         rows = stored = self.dataset.scan(version)
         if keys is not None:
-            rows = sparse_lookup(rows, keys, self._key, "left_semi")
-        if version.notes["layers"]:
-            layers = stored.where(F.col(_LAYER) > 0).dropna(subset=[self._key])
-            newest = layers.groupBy(self._key).agg(F.max(_LAYER).alias(_NEWEST))
-            is_current = F.col(_NEWEST).isNull() | (F.col(_LAYER) == F.col(_NEWEST))
-            rows = sparse_lookup(rows, newest, self._key).where(is_current)
+            rows = sparse_lookup(rows, keys, self._key, "left_semi", store, count)
+        if layers := version.notes["layers"]:
+            return self._unhidden(rows, stored, sum(layers), store)
         return rows.select(stored.drop(_LAYER).columns)
+
+    def _unhidden(self, rows: DataFrame, table: DataFrame, count: int, store: bool) -> DataFrame:
+        """The `rows` whose key is in no later layer of `table`. Its layers hold `count` rows."""
+        layers = table.where(F.col(_LAYER) > 0).dropna(subset=[self._key])
+        newest = layers.groupBy(self._key).agg(F.max(_LAYER).alias(_NEWEST))
+        is_current = F.col(_NEWEST).isNull() | (F.col(_LAYER) == F.col(_NEWEST))
+        found = sparse_lookup(rows, newest, self._key, store=store, count=count)
+        return found.where(is_current).select(table.drop(_LAYER).columns)

@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from typing import Any
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cardsift import session
 from cardsift.config import ConfigError
@@ -66,6 +67,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """`materialize` rows, and take an aggregate of them on the way instead of reading them back."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
+
+
 @contextmanager
 def tidying() -> Iterator[list[DataFrame]]:
     """List what is materialized in the block, and release it at the end, even after an error."""

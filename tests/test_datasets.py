@@ -317,3 +317,16 @@ def test_layers_hide_the_earlier_rows_of_their_keys_and_are_folded(spark, tmp_pa
         assert_same_rows(table.read(), expected)
         layers.append(table.dataset.notes()["layers"])
     assert layers == [[2], [2], [2, 3], [], []] and table.dataset.notes()["origin"] == "test"
+
+
+def test_a_fold_is_one_version_and_keeps_null_and_repeated_keys(spark, tmp_path, no_broadcast):
+    table = LayeredTable(spark, str(tmp_path), "category")
+    kept = [(1, None), (2, ""), *[(3, "a")] * 9]
+    table.start(frame(spark, LAYOUT, [*kept, (4, "b"), (4, "b"), (5, "c")]))
+    table.replace(frame(spark, LAYOUT, [(6, "c"), (7, "d")]))
+    changed = [(8, None), (9, "b"), (9, "b"), (10, "d")]
+    with pytest.raises(ConfigError, match="has the columns"):
+        table.replace(frame(spark, LAYOUT, changed).withColumn("category", F.lit(1)))
+    table.replace(frame(spark, LAYOUT, changed))
+    assert [each.action for each in table.dataset.history()] == ["publish", "append", "publish"]
+    assert_same_rows(table.read(), [*kept, (6, "c"), *changed])

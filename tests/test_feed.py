@@ -95,6 +95,28 @@ def test_the_feed_is_the_same_however_the_days_are_split(spark, tmp_path):
     assert_matches_sql(whole, data_dir, equivalent_sql.load("plans", "transaction_change_feed"))
 
 
+def test_a_large_change_is_folded_into_the_states_without_being_read_back(
+    spark, advance, no_broadcast, layered_reads
+):
+    stored = [{"trans_num": f"t{n}", "amt": 1.0, "is_fraud": 0} for n in range(100)]
+    rows = [row(1, f"t{n}", "2") for n in range(90, 150)]
+    assert advance(rows, history=frame(spark, HISTORY.schema, stored)).changes().count() == 60
+    # For the ids with news, for the count, for the rows that may be replaced, and for the others.
+    assert layered_reads("states") == 4 * 100
+
+
+def test_an_id_goes_on_from_its_last_news_whatever_follows_it(advance):
+    undated = row(1, "a", "7") | {"delivered_at": None}
+    rows = [undated, row(1, "a", "1"), *[row(2, "a", "2")] * 2, row(2, None, "9")]
+    advance(rows, [verdict(3, "a", 1, decided=9), verdict(4, "a", 0, decided=8)])
+    later = advance([row(5, "a", "3")]).changes(after=july(2))
+    expected = [
+        (july(3), "a", "update", 2.0, 0, 2.0, 1),
+        (july(5), "a", "update", 2.0, 1, 3.0, 1),
+    ]
+    assert_same_rows(later, expected)
+
+
 def test_a_later_run_writes_little_beside_a_large_history(spark, advance, tmp_path):
     advance(history=HISTORY.read(spark, sample_data("sf0.1")))
     before = sum(data_files(tmp_path).values())

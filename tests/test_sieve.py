@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsift.operators import sieve
 from cardsift.operators.joins import sparse_lookup
-from tests.support import assert_same_rows, counting_reads, frame, rows_of
+from tests.support import assert_same_rows, counting_reads, frame, rows_of, session_setting
 
 
 def test_all_wanted_values_pass_and_few_others(spark):
@@ -47,3 +47,12 @@ def test_rows_are_stored_unless_the_sieve_is_crowded(
     found = sparse_lookup(rows, spark.range(10), "id", "left_semi", store=True)
     assert_same_rows(found, [(n,) for n in range(10)])
     assert reads.value == passes * 1000
+
+
+def test_a_table_known_to_be_long_is_neither_measured_nor_counted(spark):
+    table, reads = counting_reads(spark.range(100))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "500"):
+        found = sparse_lookup(spark.range(90, 1000), table, "id", "left_semi", count=100)
+        assert_same_rows(found, [(n,) for n in range(90, 100)])
+    # For the sieve and for the join.
+    assert reads.value == 2 * 100
