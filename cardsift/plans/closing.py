@@ -25,7 +25,7 @@ from cardsift.plans.incremental import Ledger
 from cardsift.sources import datasets, storage
 from cardsift.sources.batches import BatchFolder
 from cardsift.sources.layered import LayeredTable
-from cardsift.sources.workspace import materialize, release
+from cardsift.sources.workspace import materialize, materialize_with, release
 
 # Which of several versions of a transaction stays: the greatest in this order.
 PRECEDENCE = ("delivered_at", "amt", "is_fraud", "category")
@@ -33,6 +33,9 @@ PRECEDENCE = ("delivered_at", "amt", "is_fraud", "category")
 # A delivery is set aside if more than one row in so many is unusable.
 ROWS_PER_TOLERATED_FAULT = 10
 
+# Up to so many failed deliveries are named in a filter; more are found by a join.
+MOST_NAMED_FILES = 1000
+
 
 class DailyClose:
     """The state and the outputs of the close: `published`, `held`, and what it remembers."""
@@ -69,9 +72,7 @@ class DailyClose:
         files = materialize(counted.withColumn("passed", passed))
         number = len(self._loads())
         if self._ledger.begin(number, files):
-            self.held.write(
-                number, delivered.join(files.where("NOT passed"), "source_file", "semi")
-            )
+            self.held.write(number, _rows_of_files(delivered, files.where("NOT passed")))
             admitted = delivered.join(files.where("passed"), "source_file", "semi")
             usable = cleaning.usable_rows(admitted, self._schema, self._rules)
             if self._merged.exists():
@@ -89,8 +90,9 @@ class DailyClose:
     def _merge(self, usable: DataFrame, number: int) -> None:
         """Store the arrived rows that have no id, or that beat the stored row of theirs."""
         arrived = materialize(usable.select(self._merged.columns()))
-        ids = materialize(arrived.select("trans_num").dropna().distinct())
-        stored = materialize(self._merged.read(ids).withColumn("is_new", F.lit(False)))
+        ids, count = materialize_with(arrived.select("trans_num").dropna().distinct(), F.count("*"))
+        known = self._merged.read(ids, store=True, count=count)
+        stored = materialize(known.withColumn("is_new", F.lit(False)))
         best = _one_per_id(arrived.withColumn("is_new", F.lit(True)).unionByName(stored))
         self._merged.replace(best.where("is_new").drop("is_new"), loads=number + 1)
         release(arrived, ids, stored)
@@ -101,7 +103,7 @@ class DailyClose:
     def _publish(self) -> None:
         labels = self._verdicts.read().select("trans_num", "new_label")
         label = F.coalesce("new_label", "is_fraud")
-        merged = self._merged.read().drop("source_file", "delivered_at")
+        merged = self._merged.read(store=True).drop("source_file", "delivered_at")
         rows = sparse_lookup(merged, labels, "trans_num", store=True).withColumns(
             {"relabelled": label != F.col("is_fraud"), "is_fraud": label}
         )
@@ -110,13 +112,21 @@ class DailyClose:
         datasets.write_dataset(curated, self.published_path, ["category"])
 
 
+def _rows_of_files(delivered: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of some deliveries. Unlike a join, a filter lets the scan skip the other ones."""
+    names = [name for (name,) in files.select("source_file").take(MOST_NAMED_FILES + 1)]
+    if len(names) > MOST_NAMED_FILES:
+        return delivered.join(files, "source_file", "semi")
+    return delivered.where(F.col("source_file").isin(names))
+
+
 def _one_per_id(rows: DataFrame) -> DataFrame:
     has_id = empty_as_null(F.col("trans_num")).isNotNull()
     # Hashes are shorter than ids. Different ids with one hash are told apart by the window.
     hashed = F.xxhash64("trans_num")
     counted = rows.where(has_id).groupBy(hashed.alias("hashed")).count()
-    repeated = materialize(counted.where(F.col("count") > 1).select("hashed"))
-    contested = has_id & may_be_among(hashed, repeated)
+    repeated, count = materialize_with(counted.where("count > 1").select("hashed"), F.count("*"))
+    contested = has_id & may_be_among(hashed, repeated, count)
     release(repeated)
     order = [*PRECEDENCE, *sorted(set(rows.columns) - {*PRECEDENCE, "is_new"})]
     best = top_per_group(rows.where(contested), ["trans_num"], [F.desc(name) for name in order], 1)

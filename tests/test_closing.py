@@ -5,9 +5,10 @@ import pytest
 
 from cardsift.operators import joins, sieve
 from cardsift.plans import closing, queries
+from cardsift.sources.batches import BatchFolder
 from cardsift.sources.layered import LayeredTable
 from cardsift.sources.tables import DELIVERIES, HISTORY, LABEL_UPDATES
-from tests.support import add_file, assert_same_rows, at, data_files, frame
+from tests.support import add_file, assert_same_rows, at, data_files, frame, plan_of
 
 
 @pytest.fixture
@@ -61,6 +62,39 @@ def test_publishing_reads_the_merged_rows_three_times(spark, tmp_path, no_broadc
     assert layered_reads("merged") == 3 * 2000
 
 
+def test_a_later_close_picks_out_the_rows_that_it_concerns_once(
+    spark, tmp_path, no_broadcast, layered_reads
+):
+    close(spark, tmp_path, "2024-01-01", range(1000), range(1000, 2000), range(5))
+    before = layered_reads("merged")
+    report = close(spark, tmp_path, "2024-01-02", (), range(10))
+    assert_same_rows(report, [("fuel", 2000, 5, 5, 990 * 2.0 + 1010 * 3.0)])
+    # Two passes merge. Publishing makes four, and four that look for layers, in which a scan that
+    # is not being counted skips the base.
+    assert layered_reads("merged") - before == 2 * 2000 + 8 * 2010
+
+
+@pytest.mark.parametrize(("most_named", "is_skipping"), [(3, True), (2, False)])
+def test_failed_deliveries_are_held_whole_and_a_few_are_named_to_the_scan(
+    spark, tmp_path, monkeypatch, most_named, is_skipping
+):
+    plans, write = {}, BatchFolder.write
+
+    def noting_plan(folder, number, rows):
+        plans[folder.path] = plan_of(rows)
+        write(folder, number, rows)
+
+    monkeypatch.setattr(BatchFolder, "write", noting_plan)
+    monkeypatch.setattr(closing, "MOST_NAMED_FILES", most_named)
+    sent = [("a", "t", "1"), ("a", None, "x"), ("a", None, "x"), ("", "", None), (None, "u", "x")]
+    names, usual = ("source_file", "trans_num", "amt"), {"cc_num": "a", "is_fraud": "0"}
+    add_file(DELIVERIES, tmp_path / "2024-01-01", [dict(zip(names, row), **usual) for row in sent])
+    assert_same_rows(close(spark, tmp_path, "2024-01-01", (), [1]), [("fuel", 1, 0, 0, 3.0)])
+    held = BatchFolder(spark, str(tmp_path / "job" / "held"))
+    assert_same_rows(held.read().select(*names), sent[:-1])
+    assert ("In(source_file" in plans[held.path]) == is_skipping
+
+
 def test_an_overfull_sieve_changes_no_result(spark, tmp_path, no_broadcast, monkeypatch):
     monkeypatch.setattr(sieve, "MOST_WORDS", 1)
     report = close(spark, tmp_path, "2024-01-01", range(1000), range(900, 2000), range(200))
